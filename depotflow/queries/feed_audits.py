@@ -1,0 +1,73 @@
+"""Audits of the three daily feeds against the tables that they fill."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotflow.layouts.feeds import ARRIVAL_FEED, FEEDS, Feed
+from depotflow.operators.keyed import union_batches
+from depotflow.queries.inputs import LAST_REPORT_DAY, rehearsal
+from depotflow.reports import feed_audit
+from depotflow.schemas import ARRIVAL_LINES, ARRIVALS, BLOCK_RIDERS, FERRY_RIDERS, RIDERSHIP_LINES, RUNTIMES, STOP_COUNTS
+from depotflow.session import run_together
+from depotflow.sources.tables import scan_table
+
+
+def missing_days_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each feed's table lacks, newest first."""
+    return union_batches(
+        feed_audit.missing_days_plan(feed, scan_table(spark, data_dir, feed.table), end=LAST_REPORT_DAY) for feed in FEEDS
+    )
+
+
+def feed_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Quarantine every feed line that cannot be stored, and list them. With ``strict``, any such line raises."""
+    warehouse = rehearsal(spark, data_dir)
+
+    def rejects_of(feed: Feed) -> DataFrame:
+        rejected = feed.check(scan_table(spark, data_dir, feed.lines)).rejected
+        return feed_audit.list_rejects(feed, warehouse.set_aside(feed.name, rejected, strict))
+
+    return union_batches(run_together(spark, *(partial(rejects_of, feed) for feed in FEEDS)))
+
+
+def reload_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of a forced arrivals reload: the rows it would insert, change or leave stale."""
+    lines, stored = scan_table(spark, data_dir, ARRIVAL_LINES), scan_table(spark, data_dir, ARRIVALS)
+    return feed_audit.reload_change_log(ARRIVAL_FEED, lines, stored)
+
+
+def half_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that count as loaded but lack rows that their feed holds."""
+    return union_batches(
+        feed_audit.half_loaded_days(feed, scan_table(spark, data_dir, feed.lines), scan_table(spark, data_dir, feed.table))
+        for feed in FEEDS
+    )
+
+
+def arrival_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals that would be lost because two stops share a block and a scheduled time."""
+    return feed_audit.arrival_key_collisions(scan_table(spark, data_dir, ARRIVAL_LINES))
+
+
+def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated and the late lines of each daily report."""
+    return union_batches(
+        feed_audit.feed_delivery_profile(feed, scan_table(spark, data_dir, feed.lines)) for feed in FEEDS
+    )
+
+
+def route_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days that are missing for a single route, in each table that has routes."""
+    tables = [(spec, "route") for spec in (ARRIVALS, RUNTIMES, STOP_COUNTS, BLOCK_RIDERS)] + [(FERRY_RIDERS, "route_id")]
+    return union_batches(
+        feed_audit.route_coverage_gaps(scan_table(spark, data_dir, spec), spec.name, route, spec.day_column)
+        for spec, route in tables
+    )
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keys, stops and bus days in the door count feed, to size a backfill."""
+    return feed_audit.approx_distinct_keys(scan_table(spark, data_dir, RIDERSHIP_LINES))

@@ -1,0 +1,151 @@
+"""The loads, run from end to end. Unless stated otherwise, each returns its table as read back afterwards."""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.layouts.feeds import ARRIVAL_FEED, FEEDS, RIDERSHIP_FEED, RUNTIME_FEED, Feed
+from depotflow.operators.days import collect_days, missing_dates
+from depotflow.operators.keyed import union_batches
+from depotflow.plans.backfill import Backfill
+from depotflow.plans.feed_load import load_feed, load_lines
+from depotflow.plans.grid_load import load_grid_deliveries
+from depotflow.plans.nightly import TABLE_OF_LOAD, WORKBOOK_LOADS, NightlyRun
+from depotflow.queries.inputs import LAST_REPORT_DAY, landed_workbooks, rehearsal
+from depotflow.schemas import (
+    ARRIVAL_LINES,
+    ARRIVALS,
+    BLOCK_RIDERS,
+    DELIVERIES,
+    RIDERSHIP_LINES,
+    RUNTIME_LINES,
+    RUNTIMES,
+    STOP_COUNTS,
+    TABLES,
+)
+from depotflow.session import run_together, scratch_folder
+from depotflow.sinks.database import embedded_database
+from depotflow.sinks.warehouse import Warehouse
+from depotflow.sources.extracts import land_daily_extracts, scan_daily_feed
+from depotflow.sources.inbox import deliveries_for, land_files, to_numbered_names
+from depotflow.sources.tables import export_path, scan_table
+from depotflow.streaming.runner import split_in_order
+
+
+def _load_feed(spark: SparkSession, data_dir: str, feed: Feed, force: bool) -> DataFrame:
+    warehouse = rehearsal(spark, data_dir, feed.table)
+    load_feed(warehouse, feed, export_path(data_dir, feed.lines), end=LAST_REPORT_DAY, force=force)
+    return warehouse.table(feed.table).read()
+
+
+def _load_workbooks(spark: SparkSession, data_dir: str, load: str) -> DataFrame:
+    spec = TABLE_OF_LOAD[load]
+    warehouse, folder = run_together(
+        spark, partial(rehearsal, spark, data_dir, spec), partial(landed_workbooks, spark, data_dir, load)
+    )
+    WORKBOOK_LOADS[load](warehouse, folder)
+    return warehouse.table(spec).read()
+
+
+def load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the arrival reports of the days that the arrivals table lacks."""
+    return _load_feed(spark, data_dir, ARRIVAL_FEED, force=False)
+
+
+def load_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bus run reports of the days that the runtimes table lacks."""
+    return _load_feed(spark, data_dir, RUNTIME_FEED, force=False)
+
+
+def load_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the door count reports of the days that the stop counts table lacks."""
+    return _load_feed(spark, data_dir, RIDERSHIP_FEED, force=False)
+
+
+def force_reload_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload every arrival report, to take in corrections and finish half-loaded days."""
+    return _load_feed(spark, data_dir, ARRIVAL_FEED, force=True)
+
+
+def force_reload_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload every bus run report, to take in corrected sign-offs and late runs."""
+    return _load_feed(spark, data_dir, RUNTIME_FEED, force=True)
+
+
+def force_reload_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload every door count report, to take in recounts and late rows."""
+    return _load_feed(spark, data_dir, RIDERSHIP_FEED, force=True)
+
+
+def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply recounted boardings and alightings while stored rows keep their positions."""
+    warehouse = rehearsal(spark, data_dir, STOP_COUNTS)
+    load_lines(warehouse, RIDERSHIP_FEED, scan_table(spark, data_dir, RIDERSHIP_LINES), only=["boardings", "alightings"])
+    return warehouse.table(STOP_COUNTS).read()
+
+
+def database_load_runtimes(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Run the bus run load against the database at ``url``; by default, one inside this process."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), url or embedded_database(spark))
+    table = warehouse.table(RUNTIMES)
+    table.upsert(scan_table(spark, data_dir, RUNTIMES))
+    load_feed(warehouse, RUNTIME_FEED, export_path(data_dir, RUNTIME_LINES), end=LAST_REPORT_DAY)
+    return table.read()
+
+
+def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill an empty stop counts table, stop halfway and resume. Returns the account of every report."""
+    root, lines = scratch_folder(spark, "warehouse"), scan_table(spark, data_dir, RIDERSHIP_LINES)
+    stopped = Backfill(Warehouse(spark, root), RIDERSHIP_FEED, lines)
+    stopped.run(stop_after=math.ceil(len(stopped.reports) / 2))
+
+    resumed = Backfill(Warehouse(spark, root), RIDERSHIP_FEED, lines)
+    resumed.run()
+    return resumed.account()
+
+
+def scan_daily_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the arrival reports as daily CSV extracts. Returns the lines of the days still to load."""
+    root = scratch_folder(spark, "extracts")
+    land_daily_extracts(scan_table(spark, data_dir, ARRIVAL_LINES), root)
+    wanted = missing_dates(scan_table(spark, data_dir, ARRIVALS), ARRIVALS.day_column, end=LAST_REPORT_DAY)
+    return scan_daily_feed(spark, root, ARRIVAL_LINES, collect_days(wanted), "csv")
+
+
+def load_ridership_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the monthly ridership workbooks into the table of riders per day, route and block."""
+    return _load_workbooks(spark, data_dir, "grids")
+
+
+def load_operator_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the dispatch workbooks to the table of who drove which bus and block."""
+    return _load_workbooks(spark, data_dir, "dispatch")
+
+
+def load_ferry_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ferry trip logs into the table of riders per route and day."""
+    return _load_workbooks(spark, data_dir, "ferry")
+
+
+def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Let all grid deliveries reach a folder in order, over several runs. Returns what became of each."""
+    root, folder = rehearsal(spark, data_dir, BLOCK_RIDERS).root, scratch_folder(spark, "grids")
+    deliveries = to_numbered_names(deliveries_for(scan_table(spark, data_dir, DELIVERIES), "grids"))
+    outcomes = []
+    for arrives_now in split_in_order([deliveries], F.col("delivery_id"), runs):
+        land_files(deliveries.where(arrives_now), folder)
+        outcomes.append(load_grid_deliveries(Warehouse(spark, root), folder).where(arrives_now))
+    inbox_path = F.concat(F.lit("grids/"), "file_name").alias("file_path")
+    return union_batches(outcomes).select("delivery_id", inbox_path, "sha256", "outcome", "keys_written")
+
+
+def nightly_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all six loads against one warehouse. Returns the state of each table."""
+    landings = [partial(landed_workbooks, spark, data_dir, load) for load in WORKBOOK_LOADS]
+    warehouse, *folders = run_together(spark, partial(rehearsal, spark, data_dir, *TABLES), *landings)
+    reports = {feed.name: export_path(data_dir, feed.lines) for feed in FEEDS}
+    return NightlyRun(warehouse, end=LAST_REPORT_DAY).run(reports | dict(zip(WORKBOOK_LOADS, folders)))

@@ -1,0 +1,39 @@
+"""The estimates and forecasts made from the loaded tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotflow.models import demand_clusters, dwell, forecast, lateness, origin_destination, uncounted
+from depotflow.schemas import ARRIVALS, BLOCK_RIDERS, STOP_COUNTS
+from depotflow.sources.tables import scan_table, scan_tables
+
+
+def dwell_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the seconds that each person boarding or alighting adds to a stop."""
+    return dwell.dwell_time_regression(*scan_tables(spark, data_dir, ARRIVALS, STOP_COUNTS))
+
+
+def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a bus reaches a stop late, from what is known before it, on the latest days."""
+    return lateness.late_arrival_classifier(scan_table(spark, data_dir, ARRIVALS))
+
+
+def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus route's forecast daily riders beside the actual ones, on the latest days."""
+    return forecast.ridership_forecast(scan_table(spark, data_dir, BLOCK_RIDERS))
+
+
+def stop_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops grouped by the time of day at which people board."""
+    return demand_clusters.stop_demand_clusters(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def impute_uncounted_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated boardings for every bus day, so that totals include buses without a counter."""
+    return uncounted.impute_uncounted_boardings(*scan_tables(spark, data_dir, ARRIVALS, STOP_COUNTS))
+
+
+def origin_destination_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated riders from each stop to each other stop of a route."""
+    return origin_destination.origin_destination_fit(scan_table(spark, data_dir, STOP_COUNTS))

@@ -1,0 +1,174 @@
+"""The reports on the six loaded tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotflow.reports import crew, door_counts, fleet, network, punctuality, ridership, stops, trips
+from depotflow.schemas import ARRIVALS, BLOCK_RIDERS, FERRY_RIDERS, OPERATORS, RUNTIMES, STOP_COUNTS
+from depotflow.sources.tables import scan_table, scan_tables
+
+
+def on_time_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time percentage by route and month, with route and network totals."""
+    return punctuality.on_time_percentage(scan_table(spark, data_dir, ARRIVALS))
+
+
+def stop_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact distribution of arrival delay at each stop of each route."""
+    return punctuality.stop_delay_percentiles(scan_table(spark, data_dir, ARRIVALS))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick delay quantiles by hour of day, for each route and for the network."""
+    return punctuality.approx_delay_quantiles(scan_table(spark, data_dir, ARRIVALS))
+
+
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between buses at each stop: their mean, bunching, and the wait a rider can expect."""
+    return punctuality.headway_regularity(scan_table(spark, data_dir, ARRIVALS))
+
+
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against scheduled running time between consecutive stops, to retime the timetable."""
+    return punctuality.segment_travel_times(scan_table(spark, data_dir, ARRIVALS))
+
+
+def missed_stop_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a block served or reported none of its stops."""
+    return punctuality.missed_stop_streaks(scan_table(spark, data_dir, ARRIVALS))
+
+
+def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders who get off at a stop wait for a bus of another route."""
+    return network.transfer_waits(scan_table(spark, data_dir, ARRIVALS))
+
+
+def fastest_ride_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least scheduled riding time from the hub to every stop that can be reached."""
+    return network.fastest_ride_from_hub(scan_table(spark, data_dir, ARRIVALS))
+
+
+def route_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's regular stops in the order in which buses serve them."""
+    return trips.route_stop_order(scan_table(spark, data_dir, ARRIVALS))
+
+
+def reconstruct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every duty split into trips, despite detours and missing rows."""
+    return trips.reconstruct_trips(scan_table(spark, data_dir, ARRIVALS))
+
+
+def vehicle_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that each bus was in service per day, overlapping sign-ons counted once."""
+    return fleet.vehicle_service_hours(scan_table(spark, data_dir, RUNTIMES))
+
+
+def peak_fleet_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most buses in service at once on each day, to size the fleet."""
+    return fleet.peak_fleet_in_service(scan_table(spark, data_dir, RUNTIMES))
+
+
+def riders_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riders of each bus run, from the door counts taken during it."""
+    return fleet.riders_per_run(*scan_tables(spark, data_dir, RUNTIMES, STOP_COUNTS))
+
+
+def route_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings per bus hour for each route and month."""
+    return fleet.route_productivity(*scan_tables(spark, data_dir, RUNTIMES, STOP_COUNTS))
+
+
+def dispatch_vs_runtime_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buses that ran without a dispatched operator, and dispatched buses that never signed on."""
+    return fleet.dispatch_vs_runtime_audit(*scan_tables(spark, data_dir, OPERATORS, RUNTIMES))
+
+
+def ride_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable one-in-twenty sample of each route's monthly runs, to verify the door counters."""
+    return fleet.ride_check_sample(scan_table(spark, data_dir, RUNTIMES))
+
+
+def operator_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operators listed on two or more buses in the same half day."""
+    return crew.operator_double_booking(scan_table(spark, data_dir, OPERATORS))
+
+
+def operator_work_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's workload and longest stretch without a day off."""
+    return crew.operator_work_streaks(scan_table(spark, data_dir, OPERATORS))
+
+
+def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's monthly on-time percentage."""
+    return crew.operator_punctuality(*scan_tables(spark, data_dir, OPERATORS, ARRIVALS))
+
+
+def operator_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed spellings of operators' names, resolved to one name per person."""
+    return crew.operator_name_clusters(scan_table(spark, data_dir, OPERATORS))
+
+
+def block_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each duty's punctuality, hand count and operators, side by side."""
+    return crew.block_day_summary(*scan_tables(spark, data_dir, ARRIVALS, BLOCK_RIDERS, OPERATORS))
+
+
+def ridership_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and alightings by route, weekday and hour, with every subtotal."""
+    return ridership.ridership_cube(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stops with the most boardings on each route in each month."""
+    return ridership.busiest_stops(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def system_monthly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ridership of buses and ferries, with the change from the month before."""
+    return ridership.system_monthly_ridership(*scan_tables(spark, data_dir, BLOCK_RIDERS, STOP_COUNTS, FERRY_RIDERS))
+
+
+def rolling_ridership_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken daily series for each bus and ferry route, with 7-day and 28-day means."""
+    return ridership.rolling_ridership_trend(*scan_tables(spark, data_dir, BLOCK_RIDERS, FERRY_RIDERS))
+
+
+def ridership_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days far from the route's usual figure for that weekday: typing errors, storms and events."""
+    return ridership.ridership_anomaly_days(*scan_tables(spark, data_dir, BLOCK_RIDERS, FERRY_RIDERS))
+
+
+def manual_vs_counted_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand counts reconciled with door counts, per route and day."""
+    return ridership.manual_vs_counted_riders(*scan_tables(spark, data_dir, BLOCK_RIDERS, STOP_COUNTS))
+
+
+def onboard_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people are on each bus after every stop, to find crowding."""
+    return door_counts.onboard_load_profile(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def passenger_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle and passenger kilometres per route and day."""
+    return door_counts.passenger_distance(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def counter_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty door counters, from each bus's monthly gap between people counted on and off."""
+    return door_counts.counter_imbalance(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def match_counts_to_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observed arrival with the door count nearest in time."""
+    return door_counts.match_counts_to_arrivals(*scan_tables(spark, data_dir, ARRIVALS, STOP_COUNTS))
+
+
+def stop_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A list of stops with positions from noisy bus fixes, and the number of strays."""
+    return stops.stop_positions(scan_table(spark, data_dir, STOP_COUNTS))
+
+
+def merge_stop_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop names that denote one place, grouped under one name."""
+    return stops.merge_stop_aliases(scan_table(spark, data_dir, STOP_COUNTS))

@@ -1,0 +1,33 @@
+"""Plain DuckDB statements of what the queries return, written for clarity rather than scale.
+
+``<query>.sql`` states a query, and ``views/<name>.sql`` a step that several of them share.
+The tests run both engines over the same tables and compare the results.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from importlib.resources import files
+
+
+@cache
+def _statements(*folder: str) -> dict[str, str]:
+    entries = files(__name__).joinpath(*folder).iterdir()
+    return {entry.name[:-4]: entry.read_text("utf-8").strip() for entry in entries if entry.name.endswith(".sql")}
+
+
+def _views_used(statement: str) -> list[str]:
+    """The shared views that a statement needs, each after those that it needs itself."""
+    views = _statements("views")
+    named = [word for word in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement) if word in views]
+    return list(dict.fromkeys(needed for name in named for needed in (*_views_used(views[name]), name)))
+
+
+def equivalent_sql() -> dict[str, str]:
+    """A self-contained statement per query name, over tables registered under their own names."""
+    complete = {}
+    for name, statement in sorted(_statements().items()):
+        views = ",\n".join(f"{view} AS (\n{_statements('views')[view]}\n)" for view in _views_used(statement))
+        complete[name] = f"WITH {views}\nSELECT * FROM (\n{statement}\n)" if views else statement
+    return complete

@@ -1,0 +1 @@
+SELECT * FROM runtimes_after_load

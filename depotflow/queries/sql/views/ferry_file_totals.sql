@@ -1,0 +1,4 @@
+SELECT route_id, service_date, file_path, sum(boardings)::BIGINT AS riders
+FROM ferry_trips
+WHERE service_date IS NOT NULL
+GROUP BY ALL

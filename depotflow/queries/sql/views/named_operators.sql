@@ -1,0 +1,3 @@
+SELECT *, upper(replace(trim(regexp_replace(operator_name, ' +', ' ', 'g'), ' '), 'ß', 'ss')) AS driver
+FROM stored_operators
+WHERE driver <> ''

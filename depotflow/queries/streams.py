@@ -1,0 +1,71 @@
+"""The stream jobs, fed a whole feed in several drops with a restart for each. Each returns its final table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from depotflow.layouts.feeds import ARRIVAL_FEED
+from depotflow.queries.inputs import rehearsal
+from depotflow.schemas import ARRIVAL_LINES, ARRIVALS, DELIVERIES, FERRY_RIDERS, RIDERSHIP_LINES, RUNTIME_LINES, Schema
+from depotflow.sources.tables import scan_tables
+from depotflow.streaming import routes, upserts, vehicles
+from depotflow.streaming.runner import replay
+
+
+def _replay_feeds(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *feeds: Schema) -> None:
+    replay(scan_tables(spark, data_dir, *feeds), F.unix_date("report_date"), start)
+
+
+def stream_arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals table, kept current so that later corrections replace earlier values."""
+    warehouse = rehearsal(spark, data_dir, ARRIVALS)
+    _replay_feeds(spark, data_dir, partial(upserts.start_feed_upsert, warehouse, ARRIVAL_FEED), ARRIVAL_LINES)
+    return warehouse.table(ARRIVALS).read()
+
+
+def stream_ferry_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ferry riders, updated as each log is delivered, with the delivery that supplied each."""
+    warehouse = rehearsal(spark, data_dir, FERRY_RIDERS)
+    deliveries = scan_tables(spark, data_dir, DELIVERIES)
+    replay(deliveries, F.col("delivery_id"), partial(upserts.start_ferry_upsert, warehouse))
+    return warehouse.table(upserts.DELIVERED_FERRY_RIDERS).read()
+
+
+def stream_hourly_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly boardings per route, in which a recount replaces the earlier figure."""
+    warehouse = rehearsal(spark, data_dir)
+    _replay_feeds(spark, data_dir, partial(routes.start_hourly_boardings, warehouse), RIDERSHIP_LINES)
+    return warehouse.table(routes.HOURLY_BOARDINGS).read()
+
+
+def stream_late_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each sliding hour in which most arrivals of a route are late."""
+    warehouse = rehearsal(spark, data_dir)
+    _replay_feeds(spark, data_dir, partial(routes.start_late_route_alerts, warehouse), ARRIVAL_LINES)
+    return warehouse.table(routes.LATE_ROUTE_ALERTS).read()
+
+
+def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's spells of activity, from its door counts rather than from sign-ons."""
+    warehouse = rehearsal(spark, data_dir)
+    _replay_feeds(spark, data_dir, partial(vehicles.start_vehicle_sessions, warehouse), RIDERSHIP_LINES)
+    return vehicles.read_vehicle_sessions(warehouse)
+
+
+def stream_counts_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each door count beside the run during which it was taken, to check the route signed on to."""
+    warehouse = rehearsal(spark, data_dir)
+    _replay_feeds(spark, data_dir, partial(vehicles.start_counts_in_runs, warehouse), RIDERSHIP_LINES, RUNTIME_LINES)
+    return warehouse.table(vehicles.COUNTS_IN_RUNS).read()
+
+
+def stream_vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's last known position, from counts that arrive late and out of order."""
+    warehouse = rehearsal(spark, data_dir)
+    _replay_feeds(spark, data_dir, partial(vehicles.start_last_positions, warehouse), RIDERSHIP_LINES)
+    return warehouse.table(vehicles.LAST_POSITIONS).read()

@@ -1,0 +1,89 @@
+"""Queries on the delivered workbooks and on the workbooks that arrive as exported cells."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.layouts import dispatch, ferry, grids
+from depotflow.queries.inputs import dispatch_cells, ferry_cells, grid_cells
+from depotflow.reports import workbook_audit
+from depotflow.schemas import DELIVERIES, OPERATORS
+from depotflow.sources.inbox import spread_files
+from depotflow.sources.tables import scan_table
+from depotflow.sources.workbooks import only_cells, scan_workbook_cells, unreadable_files
+
+
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_files(scan_table(spark, data_dir, DELIVERIES).where(F.col("file_path").endswith(".xlsx")))
+
+
+def decode_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed cells of every delivered workbook. ``unreadable_workbooks`` lists those that give none."""
+    return only_cells(scan_workbook_cells(_workbooks(spark, data_dir).select("delivery_id", "file_bytes")))
+
+
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that are named as workbooks but do not open, each with the error, to ask for again."""
+    return unreadable_files(scan_workbook_cells(_workbooks(spark, data_dir).drop("delivered_at"), width=0))
+
+
+def workbook_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inbox path: which load takes it, how often it was sent and whether its latest version opens."""
+    return workbook_audit.workbook_inbox_manifest(spread_files(scan_table(spark, data_dir, DELIVERIES)))
+
+
+def grid_sheet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ridership sheet loads, fails for want of dates, or is cut off by such a failure."""
+    return grids.require_date_header(grid_cells(spark, data_dir))
+
+
+def grid_unpivot_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridership grids as one record per route, block and day, each traceable to its cell."""
+    return grids.grid_records(grid_cells(spark, data_dir))
+
+
+def grid_overwritten_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand counts that exist in several versions, and the version that wins."""
+    return workbook_audit.grid_overwritten_counts(grid_cells(spark, data_dir))
+
+
+def grid_dropped_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that the grid load loses because their column is nearly empty."""
+    return workbook_audit.grid_dropped_days(grid_cells(spark, data_dir))
+
+
+def grid_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grids' stated subtotals against the block rows above them."""
+    return workbook_audit.grid_subtotal_check(grid_cells(spark, data_dir))
+
+
+def dispatch_normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staffed dispatch row with its bus, block and shift normalised, and why it cannot load, if so."""
+    return dispatch.assignments(dispatch_cells(spark, data_dir)).withColumnRenamed("reason", "reject_reason")
+
+
+def dispatch_append_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch keys that are repeated or already stored, and so would fail a strict append."""
+    operators = scan_table(spark, data_dir, OPERATORS)
+    return workbook_audit.dispatch_append_clashes(dispatch_cells(spark, data_dir), operators)
+
+
+def ferry_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ferry logs as clean trip rows, with unreadable dates left visible for repair."""
+    return ferry.trip_rows(ferry_cells(spark, data_dir))
+
+
+def ferry_daily_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people rode each ferry route each day."""
+    return ferry.daily_riders(ferry_cells(spark, data_dir))
+
+
+def ferry_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ferry totals that lose to an earlier file with the same route and day."""
+    return workbook_audit.ferry_file_conflicts(ferry_cells(spark, data_dir))
+
+
+def ferry_series_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ferry totals as one day-to-riders map per route."""
+    return ferry.daily_series_map(ferry_daily_riders(spark, data_dir))

@@ -1,0 +1,65 @@
+"""Listings and small marker files on whatever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take ``[``, ``{`` or ``*`` as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder that need not exist yet. Nothing here overwrites or removes a file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def empty_files(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._entries() if entry.getLen() == 0 and entry.isFile()]
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Create a file that readers see whole or not at all. False if the name is taken."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self.has(name) and self._file_system.rename(draft, self._child(name))
+
+    def _child(self, name: str):
+        return self._to_path(self._path, name)
+
+    def _entries(self):
+        return self._file_system.listStatus(self._path) if self.exists() else ()
