@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions import ColumnOrName
-from depotflow.operators.constraints import Checked, split_on_reason
 
 
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
@@ -84,8 +83,8 @@ def key_clashes(batch: DataFrame, stored: DataFrame, keys: Sequence[str], positi
     return key_usage(batch, stored, keys, position).where(F.col("already_stored") | (F.col("batch_rows") > 1))
 
 
-def split_repeats(batch: DataFrame, stored: DataFrame, keys: Sequence[str], position: Sequence[str]) -> Checked:
-    """Keep the first row of each new key; reject the others as ``repeated_key`` or ``already_stored``.
+def flag_repeats(batch: DataFrame, stored: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:
+    """Add a ``reason``: null on the first row of each new key, else ``repeated_key`` or ``already_stored``.
 
     ``position`` must be unique per row. Verdicts are joined back on it, not on the key, so the
     copies of a much-repeated key stay spread over the cluster.
@@ -93,5 +92,4 @@ def split_repeats(batch: DataFrame, stored: DataFrame, keys: Sequence[str], posi
     firsts = key_usage(batch, stored, keys, position).select(*position, "already_stored")
     stored_flag = F.col("already_stored")
     reason = F.when(stored_flag.isNull(), "repeated_key").when(stored_flag, "already_stored")
-    judged = batch.join(firsts, list(position), "left").select(*batch.columns, reason.alias("reason"))
-    return split_on_reason(judged)
+    return batch.join(firsts, list(position), "left").select(*batch.columns, reason.alias("reason"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from depotflow.functions.labels import ROUTE_NAMES
 from depotflow.layouts import dispatch
 from depotflow.operators.constraints import refuse, split_on_reason
@@ -36,9 +38,9 @@ def load_operator_assignments(
     decoded = stage(scan_workbook_cells(files, dispatch.DATED_SHEET, width=len(dispatch.COLUMNS)))
     storable, unfit = split_on_reason(checkpoint(dispatch.assignments(only_cells(decoded), routes)))
 
-    table = warehouse.table(OPERATORS)
-    new, repeats = table.split_repeats(storable, ROW)
-    if fail_on_repeats:
-        refuse(repeats)
-    warehouse.set_aside(LOAD, union_batches([unfit, repeats, unreadable_files(decoded)]), strict)
-    table.upsert(checkpoint(new.select(*OPERATORS.columns)))
+    def set_aside(repeats: DataFrame) -> None:
+        if fail_on_repeats:
+            refuse(repeats)
+        warehouse.set_aside(LOAD, union_batches([unfit, repeats, unreadable_files(decoded)]), strict)
+
+    warehouse.table(OPERATORS).append_strict(storable, ROW, on_repeats=set_aside)

@@ -7,9 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.queries import feed_audits, loads, models, reports, streams, workbooks
+from depotflow.queries import (
+    feed_audits,
+    field_steps,
+    loads,
+    models,
+    reports,
+    sheet_steps,
+    streams,
+    table_steps,
+    workbooks,
+)
 
-MODULES = (loads, workbooks, feed_audits, reports, models, streams)
+MODULES = (loads, workbooks, feed_audits, reports, models, streams, table_steps, sheet_steps, field_steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,0 +1,76 @@
+"""How each hand-typed value in the workbooks is read, for spotting spellings that are misread.
+
+Each query is named for the function that it shows. It lists every distinct raw value with the
+number of times it occurs and what the function makes of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.functions import counts, dates, labels
+from depotflow.queries import sheet_steps
+from depotflow.schemas import DELIVERIES
+from depotflow.sources.tables import scan_table
+
+
+def _readings(rows: DataFrame, function: Callable[..., Column], *raw: str) -> DataFrame:
+    return rows.groupBy(*raw).agg(F.count("*").alias("occurrences")).withColumn("read_as", function(*raw))
+
+
+def block_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grids' block labels as block numbers."""
+    return _readings(sheet_steps.drop_subtotal_rows(spark, data_dir), labels.block_number, "block_text")
+
+
+def truncate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grids' numbers as whole riders."""
+    return _readings(sheet_steps.keep_measure_cells(spark, data_dir), counts.truncate_count, "val")
+
+
+def bus_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatchers' bus texts as the tracker's bus ids."""
+    return _readings(sheet_steps.keep_bus_rows(spark, data_dir), labels.bus_id, "bus_text")
+
+
+def vehicle_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatchers' bus texts as the numbers that riders see."""
+    return _readings(sheet_steps.keep_bus_rows(spark, data_dir), labels.vehicle_label, "bus_text")
+
+
+def route_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatchers' block texts as route names."""
+    return _readings(sheet_steps.keep_bus_rows(spark, data_dir), labels.route_name, "block_text")
+
+
+def block_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatchers' block texts as block codes."""
+    return _readings(sheet_steps.keep_bus_rows(spark, data_dir), labels.block_code, "block_text")
+
+
+def shift_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatchers' block texts as morning or afternoon shifts."""
+    return _readings(sheet_steps.keep_bus_rows(spark, data_dir), labels.shift_of_day, "block_text")
+
+
+def sheet_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of dispatch sheets as days."""
+    return _readings(sheet_steps.keep_dated_sheets(spark, data_dir), dates.sheet_date, "sheet_name")
+
+
+def route_id_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox's paths as ferry route numbers."""
+    return _readings(scan_table(spark, data_dir, DELIVERIES), labels.route_id_from_path, "file_path")
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates in ferry logs as days."""
+    return _readings(sheet_steps.take_until_blank(spark, data_dir), dates.parse_date, "date_text")
+
+
+def lenient_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boardings in ferry logs as counts."""
+    return _readings(sheet_steps.take_until_blank(spark, data_dir), counts.lenient_count, "count_kind", "count_text")

@@ -13,6 +13,7 @@ from depotflow.session import run_together, scratch_folder
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import LOADER_PATHS, deliveries_for, land_files, latest_deliveries
 from depotflow.sources.tables import scan_table
+from depotflow.sources.workbooks import readable, scan_files, scan_workbook_cells
 
 # Queries load up to a fixed day instead of yesterday, so that their results do not depend on the clock.
 LAST_REPORT_DAY = date(2024, 12, 31)
@@ -37,6 +38,11 @@ def landed_workbooks(spark: SparkSession, data_dir: str, loader: str) -> str:
     return folder
 
 
+def delivered_cells(spark: SparkSession, data_dir: str, loader: str) -> DataFrame:
+    """The cells and sheet markers of the latest readable workbooks that a load takes."""
+    return readable(scan_workbook_cells(scan_files(spark, landed_workbooks(spark, data_dir, loader))))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, CELLS).where(F.col("file_path").startswith("grids/"))
 

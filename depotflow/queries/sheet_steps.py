@@ -1,0 +1,142 @@
+"""Single steps of the workbook loads, for finding where a cell got lost or changed.
+
+Each query is named for the operator that it shows, and returns the workbooks as they stand after it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.layouts import dispatch, ferry, grids
+from depotflow.layouts.grids import LABELS, MONTHLY_GRID
+from depotflow.operators import sheets
+from depotflow.queries.inputs import delivered_cells, dispatch_cells, ferry_cells, grid_cells, landed_workbooks
+from depotflow.schemas import DELIVERIES
+from depotflow.sources import workbooks
+from depotflow.sources.tables import scan_table
+
+
+def _flat(rows: DataFrame) -> DataFrame:
+    """Show each ``<name>_cell`` struct as the columns ``<name>_kind`` and ``<name>_text``."""
+    for column in (name for name in rows.columns if name.endswith("_cell")):
+        name = column.removesuffix("_cell")
+        rows = rows.withColumns({f"{name}_kind": F.col(column)["kind"], f"{name}_text": F.col(column)["val"]})
+        rows = rows.drop(column)
+    return rows
+
+
+def _sheet_sizes(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*sheets.SHEET, "sheet_name").agg(F.count("*").alias("cells"))
+
+
+def scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the dispatch load finds in its folder, empty and damaged ones included."""
+    files = workbooks.scan_files(spark, landed_workbooks(spark, data_dir, "dispatch"))
+    size = F.length("file_bytes").cast("bigint")
+    return files.select("file_path", size.alias("size_bytes"), F.sha2("file_bytes", 256).alias("sha256"))
+
+
+def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that the ferry load decodes from its folder."""
+    return workbooks.only_cells(delivered_cells(spark, data_dir, "ferry"))
+
+
+def exclude_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid sheets that are not left out by name, with their sizes."""
+    return _sheet_sizes(sheets.exclude_sheets(grid_cells(spark, data_dir), MONTHLY_GRID.skipped_sheets))
+
+
+def trim_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells between banner and footer, each marked as header or body."""
+    return grids.trimmed_grids(grid_cells(spark, data_dir))
+
+
+def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells that remain once nearly empty columns are gone."""
+    return sheets.drop_sparse_columns(trim_sheet(spark, data_dir), MONTHLY_GRID.min_column_cells)
+
+
+def label_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grid row with the route and block that are written on it."""
+    return grids.grid_rows(grid_cells(spark, data_dir)).drop("cells")
+
+
+def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grid row with its route and block, blanks being filled from above."""
+    return sheets.forward_fill(label_leading_columns(spark, data_dir), LABELS)
+
+
+def drop_subtotal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid rows that count a block."""
+    return grids.drop_subtotal_rows(forward_fill(spark, data_dir))
+
+
+def unpivot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the block rows, text and row totals included, each with the day that stands over it."""
+    return sheets.unpivot_dates(grids.block_rows(grid_cells(spark, data_dir)))
+
+
+def keep_measure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells that are taken as counts, as they were typed."""
+    return grids.keep_measure_cells(unpivot_dates(spark, data_dir))
+
+
+def require_date_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of each sheet of the delivered ridership workbooks."""
+    return grids.require_date_header(delivered_cells(spark, data_dir, "grids"))
+
+
+def keep_dated_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch sheets that are named like a day, with their sizes."""
+    return _sheet_sizes(dispatch.keep_dated_sheets(dispatch_cells(spark, data_dir)))
+
+
+def bind_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bus, block and operator cells of every dispatch row."""
+    return _flat(dispatch.dispatch_rows(dispatch_cells(spark, data_dir)))
+
+
+def keep_bus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch rows that name a bus, staffed or not."""
+    return _flat(dispatch.keep_bus_rows(dispatch.dispatch_rows(dispatch_cells(spark, data_dir))))
+
+
+def keep_staffed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatch rows that name an operator, with a bus or not."""
+    return _flat(dispatch.keep_staffed_rows(dispatch.dispatch_rows(dispatch_cells(spark, data_dir))))
+
+
+def keep_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries, in any folder, that are named like a ferry route's monthly log."""
+    return ferry.keep_route_files(scan_table(spark, data_dir, DELIVERIES)).drop("file_bytes")
+
+
+def bind_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and boardings cells of every ferry log row."""
+    return _flat(ferry.log_rows(ferry_cells(spark, data_dir)))
+
+
+def take_until_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ferry log rows above each sheet's first blank date."""
+    return _flat(sheets.take_until_blank(ferry.log_rows(ferry_cells(spark, data_dir)), "date_cell"))
+
+
+def split_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ferry trips that are set aside because their date cannot be read."""
+    return ferry.split_bad_dates(ferry.trip_rows(ferry_cells(spark, data_dir))).rejected.drop("service_date")
+
+
+def sum_daily_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ferry log's own total per day, before files are compared."""
+    return ferry.sum_daily_boardings(ferry.trip_rows(ferry_cells(spark, data_dir)))
+
+
+def first_file_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered log that supplies each ferry route's total for each day."""
+    return ferry.daily_riders(delivered_cells(spark, data_dir, "ferry"))
+
+
+def daily_series_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ferry totals gathered into a map per route and flattened again into rows for loading."""
+    return ferry.flatten_series_map(ferry.daily_series_map(ferry.daily_riders(ferry_cells(spark, data_dir))))

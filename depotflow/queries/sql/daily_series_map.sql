@@ -1,0 +1 @@
+SELECT route_id, service_date, riders FROM ferry_totals

@@ -1,0 +1 @@
+SELECT * FROM dispatch_bus_rows

@@ -1,0 +1 @@
+SELECT * FROM grid_labels

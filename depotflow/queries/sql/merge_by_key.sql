@@ -1,0 +1 @@
+SELECT * FROM hand_counts_after_merge

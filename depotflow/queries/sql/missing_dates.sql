@@ -1,0 +1 @@
+SELECT day FROM missing_days WHERE feed = 'runtimes'

@@ -1,0 +1 @@
+SELECT * EXCLUDE (fault) FROM arrival_lines

@@ -1,0 +1 @@
+SELECT busid, starttime FROM stored_runtimes

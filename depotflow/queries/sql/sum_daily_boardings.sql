@@ -1,0 +1 @@
+SELECT * FROM ferry_file_totals

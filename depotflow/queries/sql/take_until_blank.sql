@@ -1,0 +1 @@
+SELECT * FROM ferry_rows_read

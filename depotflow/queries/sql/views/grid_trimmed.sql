@@ -1,0 +1,4 @@
+SELECT c.*
+FROM (SELECT *, 'body' AS zone FROM grid_body UNION ALL SELECT *, 'header' FROM workbook_cells WHERE row_idx = 7) c
+JOIN grid_sheets USING (file_path, sheet_idx)
+WHERE NOT skipped

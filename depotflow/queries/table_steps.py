@@ -1,0 +1,155 @@
+"""Single steps of the feed loads and of the table writers, for tracing a surprising row to its cause.
+
+Each query is named for the operator that it shows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.functions import dates
+from depotflow.layouts import dispatch, feeds, ferry, grids
+from depotflow.layouts.feeds import FEEDS, RUNTIME_FEED
+from depotflow.operators import constraints, days, keyed
+from depotflow.operators.sheets import CELL, ROW
+from depotflow.queries.inputs import LAST_REPORT_DAY, dispatch_cells, ferry_cells, grid_cells, rehearsal
+from depotflow.schemas import (
+    ARRIVAL_LINES,
+    ARRIVALS,
+    BLOCK_RIDERS,
+    FERRY_RIDERS,
+    LINE_ID,
+    OPERATORS,
+    RIDERSHIP_LINES,
+    RUNTIME_LINES,
+    RUNTIMES,
+    STOP_COUNTS,
+)
+from depotflow.session import checkpoint
+from depotflow.sinks.database import DatabaseTable, embedded_database
+from depotflow.sources import extracts, tables
+
+
+def loaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stop counts table has any row."""
+    return days.loaded_dates(tables.scan_table(spark, data_dir, STOP_COUNTS), STOP_COUNTS.day_column)
+
+
+def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the runtimes table has no row."""
+    return days.missing_dates(tables.scan_table(spark, data_dir, RUNTIMES), RUNTIMES.day_column, end=LAST_REPORT_DAY)
+
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day that the loads cover, with the number of arrivals stored for it."""
+    stored = tables.scan_table(spark, data_dir, ARRIVALS).groupBy(F.col("service_date").alias("day"))
+    spine = days.date_spine(spark, end=LAST_REPORT_DAY)
+    return spine.join(stored.agg(F.count("*").alias("arrivals")), "day", "left").fillna({"arrivals": 0})
+
+
+def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that have an arrival report, in the order in which a backfill takes them."""
+    return days.newest_first(days.loaded_dates(tables.scan_table(spark, data_dir, ARRIVAL_LINES), "report_date"))
+
+
+def calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus run line with the day under which it is stored, which need not be its report's."""
+    lines = tables.scan_table(spark, data_dir, RUNTIME_LINES)
+    return lines.select(*LINE_ID, "start_time", dates.calendar_day(lines, "start_time").alias("day"))
+
+
+def scan_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bus run lines that the next load will read."""
+    wanted = days.collect_days(missing_dates(spark, data_dir))
+    return extracts.scan_daily_feed(spark, tables.export_path(data_dir, RUNTIME_LINES), RUNTIME_LINES, wanted)
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all three feeds in one list, to follow a bus through them. Runs have no stop."""
+
+    def shared_columns(feed: feeds.Feed) -> DataFrame:
+        names = [name for name in (*LINE_ID, "vehicle", "route", "stop") if name in feed.lines.columns]
+        return tables.scan_table(spark, data_dir, feed.lines).select(F.lit(feed.name).alias("feed"), *names)
+
+    return keyed.union_batches(map(shared_columns, FEEDS))
+
+
+def missing_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual times and the vehicle of each arrival line, with null for the export's NaT and NaN."""
+    columns = ["actualarrivaltime", "actualdeparturetime", "vehicle"]
+    return feeds.missing_to_null(tables.scan_table(spark, data_dir, ARRIVAL_LINES).select(*LINE_ID, *columns), columns)
+
+
+def project_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival line in the arrivals table's terms, before any check."""
+    return feeds.project_arrivals(tables.scan_table(spark, data_dir, ARRIVAL_LINES))
+
+
+def project_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bus run line in the runtimes table's terms, before any check."""
+    return feeds.project_runtimes(tables.scan_table(spark, data_dir, RUNTIME_LINES))
+
+
+def project_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every door count line in the stop counts table's terms, before any check."""
+    return feeds.project_stop_ridership(tables.scan_table(spark, data_dir, RIDERSHIP_LINES))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported grid records that break the hand count table's key or length limits."""
+    return constraints.check_constraints(grids.grid_records(grid_cells(spark, data_dir)), BLOCK_RIDERS).rejected
+
+
+def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bus run in the feed, the line whose values a load keeps."""
+    return RUNTIME_FEED.winners(RUNTIME_FEED.check(tables.scan_table(spark, data_dir, RUNTIME_LINES)).good)
+
+
+def _exported_hand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = grids.check_grid_records(grids.grid_records(grid_cells(spark, data_dir))).good
+    return keyed.last_write_wins(records, BLOCK_RIDERS.keys, CELL).select(*BLOCK_RIDERS.columns)
+
+
+def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the hand count table as it would be with the exported grids merged in."""
+    stored = tables.scan_table(spark, data_dir, BLOCK_RIDERS)
+    return keyed.merge_by_key(stored, _exported_hand_counts(spark, data_dir), BLOCK_RIDERS.keys)
+
+
+def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The exported grids upserted into a database copy of the hand count table, read back from there."""
+    table = DatabaseTable(spark, BLOCK_RIDERS, url or embedded_database(spark))
+    table.ensure()
+    table.upsert(tables.scan_table(spark, data_dir, BLOCK_RIDERS))
+    table.upsert(_exported_hand_counts(spark, data_dir))
+    return table.read()
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported ferry logs upserted into a copy of the ferry table, read back from there."""
+    table = rehearsal(spark, data_dir, FERRY_RIDERS).table(FERRY_RIDERS)
+    totals = ferry.split_overflows(ferry.daily_riders(ferry_cells(spark, data_dir))).good
+    table.upsert(checkpoint(totals.drop("file_path")))
+    return table.read()
+
+
+def append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported dispatch rows, less their clashes, appended to a copy of the operators table."""
+    warehouse = rehearsal(spark, data_dir, OPERATORS)
+    storable = constraints.split_on_reason(dispatch.assignments(dispatch_cells(spark, data_dir))).good
+    warehouse.table(OPERATORS).append_strict(checkpoint(storable), ROW, on_repeats=warehouse.quarantine("dispatch").add)
+    return warehouse.table(OPERATORS).read()
+
+
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each table after a warehouse that held only the hand counts has been completed."""
+    return keyed.union_batches(
+        table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("stored_rows"))
+        for table in rehearsal(spark, data_dir, BLOCK_RIDERS).ensure_tables()
+    )
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the stored bus runs. Only those two columns are read."""
+    return tables.scan_table(spark, data_dir, RUNTIMES).select(*RUNTIMES.keys)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.constraints import Checked, refuse
+from depotflow.operators.constraints import refuse, split_on_reason
 from depotflow.operators.days import collect_days, loaded_dates
-from depotflow.operators.keyed import split_repeats
+from depotflow.operators.keyed import flag_repeats
 from depotflow.schemas import TableSpec
+from depotflow.session import checkpoint
 
 
 class KeyedTable(ABC):
@@ -53,14 +54,14 @@ class KeyedTable(ABC):
         """The days of this table that a batch touches."""
         return collect_days(loaded_dates(batch, self.spec.day_column))
 
-    def split_repeats(self, batch: DataFrame, position: Sequence[str]) -> Checked:
-        """Split a batch into the first row of each new key and the rows that an append must refuse."""
-        return split_repeats(batch, self.read(self.days_of(batch)), self.spec.keys, position)
+    def append_strict(
+        self, batch: DataFrame, position: Sequence[str], on_repeats: Callable[[DataFrame], object] = refuse
+    ) -> None:
+        """Append the first row, by the unique ``position`` columns, of each new key. Stored rows never change.
 
-    def append_strict(self, batch: DataFrame, position: Sequence[str]) -> None:
-        """Append a batch whose keys are all new and distinct; otherwise raise and write nothing.
-
-        ``position`` names the columns that tell the batch's rows apart.
+        The other rows go to ``on_repeats`` beforehand. By default any of them raises, and nothing is written.
         """
-        refuse(self.split_repeats(batch, position).rejected)
-        self.upsert(batch.select(*self.spec.columns))
+        judged = checkpoint(flag_repeats(batch, self.read(self.days_of(batch)), self.spec.keys, position))
+        new, repeats = split_on_reason(judged)
+        on_repeats(repeats)
+        self.upsert(new.select(*self.spec.columns))
