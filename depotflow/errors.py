@@ -6,4 +6,4 @@ class RejectedRowsError(ValueError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a table first. Nothing was lost; run the load again."""
+    """Another job changed a table or its input during a write. Nothing was lost; run the load again."""

@@ -26,6 +26,14 @@ ARRIVAL_NAMES = {
 RUNTIME_NAMES = {"vehicle": "busid", "start_time": "starttime", "end_time": "endtime"}
 RIDERSHIP_NAMES = {"entries": "boardings", "exits": "alightings"}
 
+# A load takes reports newest first, each from top to bottom, and the last line written for a key stays.
+WRITE_ORDER = ("report_age", "seq")
+
+
+def with_write_order(lines: DataFrame) -> DataFrame:
+    """Add the ``report_age`` of ``WRITE_ORDER``, which is higher for an older report."""
+    return lines.withColumn("report_age", -F.unix_date("report_date"))
+
 
 def missing_to_null(rows: DataFrame, columns: Sequence[str], markers: Sequence[str] = ("NaT", "NaN")) -> DataFrame:
     """Turn an export's stand-ins for a missing value into null: NaN in numbers, ``markers`` in text."""
@@ -78,14 +86,9 @@ class Feed:
             rejected.select("line.*", "bad_column", "reason").replace(own_names, subset="bad_column"),
         )
 
-    @staticmethod
-    def write_order() -> list[Column]:
-        """Reports count as written newest first, each from top to bottom."""
-        return [-F.unix_date("report_date"), F.col("seq")]
-
     def winners(self, rows: DataFrame) -> DataFrame:
         """One row per key, the last written: the last line of the earliest report that holds the key."""
-        return last_write_wins(rows, self.table.keys, self.write_order())
+        return last_write_wins(with_write_order(rows), self.table.keys, WRITE_ORDER).select(*rows.columns)
 
 
 ARRIVAL_FEED = Feed("arrivals", schemas.ARRIVAL_LINES, schemas.ARRIVALS, ARRIVAL_NAMES, project_arrivals)

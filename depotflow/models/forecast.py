@@ -21,7 +21,7 @@ def ridership_forecast(block_riders: DataFrame, history_days: int = 56) -> DataF
 
     A forecast is the route's level over its last ``history_days`` known days times the network's
     factor for the weekday, blended with the route's own median for that weekday. Medians keep a
-    mistyped count from lifting it.
+    mistyped count from lifting it. A route without any earlier day gets no forecast.
     """
     daily = checkpoint(daily_bus_riders(block_riders).withColumn("weekday", F.weekday("service_date")))
     is_test = F.col("service_date") >= F.lit(first_test_day(daily))
@@ -38,7 +38,8 @@ def ridership_forecast(block_riders: DataFrame, history_days: int = 56) -> DataF
         series.join(F.broadcast(_weekday_factors(series)), "weekday", "left")
         .fillna({"factor": 1.0})
         .withColumn("forecast", (own_days * own + PRIOR_DAYS * level * factor) / (own_days + PRIOR_DAYS))
-        .where(is_test)
+        .withColumn("known_days", F.count("known").over(route))
+        .where(is_test & (F.col("known_days") > 0))
         .select("route", "service_date", "riders", "forecast")
     )
 

@@ -46,7 +46,7 @@ def impute_uncounted_boardings(arrivals: DataFrame, stop_counts: DataFrame, hold
 
 def _bus_days(arrivals: DataFrame, stop_counts: DataFrame) -> DataFrame:
     """Stops served and boardings counted per bus day, in total and for each of up to 24 ``hours``."""
-    served = arrivals.where(F.col("actual_arrival_time").isNotNull()).select(
+    served = arrivals.dropna(subset=["vehicle", "actual_arrival_time"]).select(
         *BUS_DAY, clock_hour("actual_arrival_time").alias("hour"), F.lit(1).alias("stops")
     )
     counted = stop_counts.withColumn("service_date", F.col("counted_at").cast("date")).select(

@@ -63,6 +63,6 @@ def day_ranges(days: Iterable[date]) -> list[tuple[date, date]]:
 
 
 def on_days(column: str, days: Iterable[date]) -> Column:
-    """A filter on a date column, stated as ranges so that scans can skip folders and row groups."""
-    ranges = (f"`{column}` BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in day_ranges(days))
+    """A filter on a date or timestamp column, stated as ranges so that scans can skip folders and row groups."""
+    ranges = (f"CAST(`{column}` AS DATE) BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in day_ranges(days))
     return F.expr(" OR ".join(ranges) or "false")

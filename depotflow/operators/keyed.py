@@ -1,7 +1,7 @@
 """Keyed rows: one winner per key, merges into a table, and clashes before an append.
 
-Repeats of a key are always settled by an aggregate, which Spark runs before the shuffle as well
-as after it, so a key that is repeated without end costs one row per task.
+Each task settles its own repeats of a key before the shuffle, so a key that is repeated without
+end costs one row per task.
 """
 
 from __future__ import annotations
@@ -9,37 +9,37 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions import ColumnOrName
-
 
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     """Gather frames into one by column name. A column that a frame lacks is null in its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def last_write_wins(batch: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Of the rows that share a key, keep the whole row that comes last in ``order``."""
-    values = [name for name in batch.columns if name not in keys]
-    if not values:
-        return batch.distinct()
-    winners = batch.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*batch.columns)
+def last_write_wins(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of the rows that share a key, keep the whole row that comes last by the ``order`` columns.
+
+    Spark runs a filter on the first rank as a group limit on both sides of the shuffle. That is as
+    safe against a hot key as ``max_by``, and it is faster because no row is packed into a struct.
+    """
+    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return batch.withColumn("_place", F.row_number().over(last_first)).where("_place = 1").drop("_place")
 
 
 def pair_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key of either side, with its other columns in the structs ``stored`` and ``batch``.
+    """Each key of either side, with its other columns as ``old_<name>`` and ``new_<name>``.
 
-    A struct is null where that side lacks the key. Both sides must have one row per key.
+    ``is_old`` and ``is_new`` are true where that side has the key, and null where it does not.
+    Both sides must have one row per key.
     """
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        values = [name for name in rows.columns if name not in keys]
-        return rows.select(*keys, F.struct(*values).alias(side))
+    def marked(rows: DataFrame, side: str) -> DataFrame:
+        columns = (f"`{name}`" if name in keys else f"`{name}` AS `{side}_{name}`" for name in rows.columns)
+        return rows.selectExpr(*columns, f"true AS is_{side}")
 
-    return packed(stored, "stored").join(packed(batch, "batch"), list(keys), "full_outer")
+    return marked(stored, "old").join(marked(batch, "new"), list(keys), "full_outer")
 
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
@@ -51,21 +51,22 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], versi
     With ``version`` columns, a batch row does not replace a stored row of a higher version, so
     that batches can be applied in any order. A stored row without a version is always replaced.
     """
-    unknown = set(batch.columns) - set(stored.columns)
+    supplied = set(batch.columns)
+    unknown = supplied - set(stored.columns)
     if unknown:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
 
-    batch_wins = "batch IS NOT NULL"
+    batch_wins = "is_new"
     if version:
-        new, old = (", ".join(f"{side}.`{name}`" for name in version) for side in ("batch", "stored"))
+        new, old = (", ".join(f"`{side}_{name}` AS `{name}`" for name in version) for side in ("new", "old"))
         batch_wins += f" AND struct({new}) >= struct({old})"
 
     def merged(name: str) -> str:
         if name in keys:
             return f"`{name}`"
-        if name in batch.columns:
-            return f"if({batch_wins}, batch.`{name}`, stored.`{name}`) AS `{name}`"
-        return f"stored.`{name}`"
+        if name in supplied:
+            return f"if({batch_wins}, `new_{name}`, `old_{name}`) AS `{name}`"
+        return f"`old_{name}` AS `{name}`"
 
     return pair_by_key(stored, batch, keys).selectExpr(*map(merged, stored.columns))
 

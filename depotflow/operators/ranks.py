@@ -1,4 +1,4 @@
-"""Exact percentiles and exact-size samples, without sorting a whole group in one task."""
+"""Exact percentiles, exact-size samples and even splits, without sorting a whole group in one task."""
 
 from __future__ import annotations
 
@@ -53,6 +53,15 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str, bucket: Col
     return ranked.where(holds_median).select(*keys, value, "rows")
 
 
+def split_in_order(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Filters that cut rows into at most ``parts`` stretches of similar size along a column without nulls."""
+    shares = [part / parts for part in range(1, parts)]
+    cuts = sorted(set(rows.select(F.percentile_approx(column, shares, 100)).first()[0] or [])) if shares else []
+    above = [F.lit(True), *(F.col(column) > cut for cut in cuts)]
+    up_to = [*(F.col(column) <= cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(above, up_to)]
+
+
 def sample_per_group(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], one_in: int, seed: int, bucket_bits: int = 12
 ) -> DataFrame:

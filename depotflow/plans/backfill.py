@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.layouts.feeds import Feed
+from depotflow.layouts.feeds import WRITE_ORDER, Feed, with_write_order
 from depotflow.operators.days import collect_days, loaded_dates, on_days
 from depotflow.operators.keyed import union_batches
 from depotflow.schemas import LINE_COLUMNS, LINE_ID
@@ -68,7 +68,7 @@ class Backfill:
         log.info("%s: backfilling %s back to %s", self.feed.name, reports[0], reports[-1])
         good, rejected = self.feed.check(self.lines.where(on_days("report_date", reports)))
         rejected = self.warehouse.quarantine(self.feed.name).add(rejected)
-        self.table.upsert(self.feed.winners(good))
+        self.table.upsert(with_write_order(good), WRITE_ORDER)
 
         lines = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
         tally = lines.groupBy("report_date").agg(

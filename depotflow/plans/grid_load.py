@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.layouts.grids import MONTHLY_GRID, GridLayout, check_grid_records, grid_records, require_date_header
-from depotflow.operators.keyed import last_write_wins, union_batches
+from depotflow.operators.keyed import union_batches
 from depotflow.operators.sheets import SHEET
 from depotflow.schemas import BLOCK_RIDERS
 from depotflow.session import checkpoint, stage
@@ -20,6 +20,7 @@ LEDGER_SCHEMA = "file_name string, sha256 string"
 
 # A workbook is known by its name and its content, so a correction under an old name is new.
 VERSION = ["file_name", "sha256"]
+WRITE_ORDER = ("file_order", "sheet_idx", "row_idx", "col_idx")
 
 
 def load_ridership_grids(
@@ -73,8 +74,7 @@ def ingest_files_once(
     damaged = unreadable_files(decoded).select("file_path", "reason", "detail")
     warehouse.set_aside(LOAD, union_batches([rejected.drop("file_order"), failed_sheets, damaged]), strict)
 
-    winners = last_write_wins(good, BLOCK_RIDERS.keys, ["file_order", "sheet_idx", "row_idx", "col_idx"])
-    warehouse.table(BLOCK_RIDERS).upsert(winners.select(*BLOCK_RIDERS.columns))
+    warehouse.table(BLOCK_RIDERS).upsert(good.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
     ledger.add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
 
     keys_written = good.groupBy("file_path").agg(F.count_distinct(*BLOCK_RIDERS.keys).alias("keys_written"))

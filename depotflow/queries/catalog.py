@@ -19,14 +19,14 @@ from depotflow.queries import (
     workbooks,
 )
 
-MODULES = (loads, workbooks, feed_audits, reports, models, streams, table_steps, sheet_steps, field_steps)
+GROUPS = (loads, workbooks, feed_audits, reports, models, streams, table_steps, sheet_steps, field_steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function that a query module defines."""
+    """Every public function that a group of queries defines."""
     return {
         name: member
-        for module in MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        for group in GROUPS
+        for name, member in vars(group).items()
+        if inspect.isfunction(member) and member.__module__ == group.__name__ and not name.startswith("_")
     }

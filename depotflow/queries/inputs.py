@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from depotflow.schemas import CELLS, DELIVERIES, TableSpec
 from depotflow.session import run_together, scratch_folder
+from depotflow.sinks.partitions import Period
 from depotflow.sinks.warehouse import Warehouse
+from depotflow.sources.folder import Folder
 from depotflow.sources.inbox import LOADER_PATHS, deliveries_for, land_files, latest_deliveries
 from depotflow.sources.tables import scan_table
 from depotflow.sources.workbooks import readable, scan_files, scan_workbook_cells
@@ -21,10 +23,11 @@ LAST_REPORT_DAY = date(2024, 12, 31)
 
 def rehearsal(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
     """A new warehouse that starts with written copies of the given stored tables."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    period = Period.suiting(Folder(spark, data_dir).size_bytes())
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), period)
 
     def copy(spec: TableSpec) -> None:
-        warehouse.parquet_table(spec).replace_days(scan_table(spark, data_dir, spec))
+        warehouse.parquet_table(spec).overwrite(scan_table(spark, data_dir, spec))
 
     run_together(spark, *(partial(copy, spec) for spec in specs))
     return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.layouts.feeds import ARRIVAL_FEED, FEEDS, RIDERSHIP_FEED, RUNTIME_FEED, Feed
 from depotflow.operators.days import collect_days, missing_dates
 from depotflow.operators.keyed import union_batches
+from depotflow.operators.ranks import split_in_order
 from depotflow.plans.backfill import Backfill
 from depotflow.plans.feed_load import load_feed, load_lines
 from depotflow.plans.grid_load import load_grid_deliveries
@@ -29,11 +31,9 @@ from depotflow.schemas import (
 )
 from depotflow.session import run_together, scratch_folder
 from depotflow.sinks.database import embedded_database
-from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.extracts import land_daily_extracts, scan_daily_feed
 from depotflow.sources.inbox import deliveries_for, land_files, to_numbered_names
 from depotflow.sources.tables import export_path, scan_table
-from depotflow.streaming.runner import split_in_order
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: Feed, force: bool) -> DataFrame:
@@ -90,7 +90,7 @@ def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load_runtimes(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Run the bus run load against the database at ``url``; by default, one inside this process."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), url or embedded_database(spark))
+    warehouse = replace(rehearsal(spark, data_dir), database_url=url or embedded_database(spark))
     table = warehouse.table(RUNTIMES)
     table.upsert(scan_table(spark, data_dir, RUNTIMES))
     load_feed(warehouse, RUNTIME_FEED, export_path(data_dir, RUNTIME_LINES), end=LAST_REPORT_DAY)
@@ -99,11 +99,11 @@ def database_load_runtimes(spark: SparkSession, data_dir: str, url: str | None =
 
 def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an empty stop counts table, stop halfway and resume. Returns the account of every report."""
-    root, lines = scratch_folder(spark, "warehouse"), scan_table(spark, data_dir, RIDERSHIP_LINES)
-    stopped = Backfill(Warehouse(spark, root), RIDERSHIP_FEED, lines)
+    warehouse, lines = rehearsal(spark, data_dir), scan_table(spark, data_dir, RIDERSHIP_LINES)
+    stopped = Backfill(warehouse, RIDERSHIP_FEED, lines)
     stopped.run(stop_after=math.ceil(len(stopped.reports) / 2))
 
-    resumed = Backfill(Warehouse(spark, root), RIDERSHIP_FEED, lines)
+    resumed = Backfill(warehouse, RIDERSHIP_FEED, lines)
     resumed.run()
     return resumed.account()
 
@@ -133,12 +133,12 @@ def load_ferry_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Let all grid deliveries reach a folder in order, over several runs. Returns what became of each."""
-    root, folder = rehearsal(spark, data_dir, BLOCK_RIDERS).root, scratch_folder(spark, "grids")
+    warehouse, folder = rehearsal(spark, data_dir, BLOCK_RIDERS), scratch_folder(spark, "grids")
     deliveries = to_numbered_names(deliveries_for(scan_table(spark, data_dir, DELIVERIES), "grids"))
     outcomes = []
-    for arrives_now in split_in_order([deliveries], F.col("delivery_id"), runs):
+    for arrives_now in split_in_order(deliveries, "delivery_id", runs):
         land_files(deliveries.where(arrives_now), folder)
-        outcomes.append(load_grid_deliveries(Warehouse(spark, root), folder).where(arrives_now))
+        outcomes.append(load_grid_deliveries(warehouse, folder).where(arrives_now))
     inbox_path = F.concat(F.lit("grids/"), "file_name").alias("file_path")
     return union_batches(outcomes).select("delivery_id", inbox_path, "sha256", "outcome", "keys_written")
 

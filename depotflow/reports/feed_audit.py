@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.dates import calendar_day, month_start
-from depotflow.layouts.feeds import ARRIVAL_FEED, Feed
+from depotflow.layouts.feeds import ARRIVAL_FEED, WRITE_ORDER, Feed, with_write_order
 from depotflow.operators.days import FIRST_REPORT_DAY, loaded_dates, missing_dates, newest_first
 from depotflow.operators.keyed import pair_by_key, union_batches
 from depotflow.schemas import LINE_ID, STOP_COUNTS
@@ -34,9 +34,9 @@ def reload_change_log(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFr
     """
     keys = feed.table.keys
     values = [name for name in feed.table.columns if name not in keys]
-    old, new = F.col("stored"), F.col("batch")
-    changed = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in values))
-    change = F.when(old.isNull(), "insert").when(new.isNotNull() & (changed != ""), "update")
+    old, new = F.col("is_old"), F.col("is_new")
+    changed = F.concat_ws(",", *(F.when(~F.equal_null(f"old_{name}", f"new_{name}"), name) for name in values))
+    change = F.when(old.isNull(), "insert").when(new & (changed != ""), "update")
     # One row per calendar day, so it is safe to broadcast.
     reported = F.broadcast(loaded_dates(lines, "report_date"))
     return (
@@ -72,13 +72,13 @@ def arrival_key_collisions(lines: DataFrame) -> DataFrame:
     The stop is not part of the key, so only ``kept_stop`` reaches the table.
     """
     keys = ARRIVAL_FEED.table.keys
-    distinct_lines = ARRIVAL_FEED.check(lines).good.select(*keys, *LINE_ID, "stop").distinct()
+    distinct_lines = with_write_order(ARRIVAL_FEED.check(lines).good).select(*keys, *WRITE_ORDER, "stop").distinct()
     return (
         distinct_lines.groupBy(*keys)
         .agg(
             F.count_distinct("stop").alias("stops"),
             F.count("*").alias("lines"),
-            F.max_by("stop", F.struct(*ARRIVAL_FEED.write_order())).alias("kept_stop"),
+            F.max_by("stop", F.struct(*WRITE_ORDER)).alias("kept_stop"),
         )
         .where(F.col("stops") > 1)
     )

@@ -80,17 +80,17 @@ def grid_subtotal_check(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) ->
 
     The load discards subtotals, but one that disagrees points to a mistyped count.
     """
-    numbers = grids.keep_measure_cells(sheets.unpivot_dates(grids.grid_rows(cells, layout))).withColumns(
-        {
-            "stated": F.col("val").try_cast("decimal(20,4)"),
-            "is_subtotal": F.col("block_text").eqNullSafe(layout.subtotal_label),
-        }
+    above = Window.partitionBy(*sheets.SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (
+        grids.grid_rows(cells, layout)
+        .withColumn("is_subtotal", F.col("block_text").eqNullSafe(layout.subtotal_label))
+        .withColumn("section", F.count_if("is_subtotal").over(above))
     )
-    above = Window.partitionBy(*sheets.COLUMN).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
     block_sum = F.sum(F.when(F.col("is_subtotal"), 0).otherwise(F.col("stated")))
     computed = block_sum.over(Window.partitionBy(*sheets.COLUMN, "section")).try_cast("decimal(20,4)")
     return (
-        numbers.withColumn("section", F.count_if("is_subtotal").over(above))
+        grids.keep_measure_cells(sheets.unpivot_dates(rows))
+        .withColumn("stated", F.col("val").try_cast("decimal(20,4)"))
         .withColumn("computed", computed)
         .where("is_subtotal")
         .select(*sheets.CELL, "service_date", "stated", "computed")

@@ -19,15 +19,17 @@ class Schema:
 
 
 @dataclass(frozen=True)
-class TableSpec(Schema):
-    """A table with a primary key.
+class DatedSchema(Schema):
+    """Columns of which ``day_column``, a date or timestamp, decides the calendar day that a row belongs to."""
+
+    day_column: str
 
-    ``day_column`` is the date or timestamp that decides which calendar day a row belongs to.
-    ``max_lengths`` gives the most characters that a text column may hold.
-    """
+
+@dataclass(frozen=True)
+class TableSpec(DatedSchema):
+    """A table with a primary key. ``max_lengths`` gives the most characters that a text column may hold."""
 
     keys: tuple[str, ...]
-    day_column: str
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
     def with_columns(self, **columns: str) -> TableSpec:

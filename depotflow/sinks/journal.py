@@ -1,35 +1,69 @@
-"""Append-only Parquet logs, for rejected input and for records of finished work."""
+"""Append-only Parquet logs: of rejected input, of finished work, and of the lines that a stream has seen."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from depotflow.operators.days import collect_days, loaded_dates, on_days
+from depotflow.schemas import DatedSchema
+from depotflow.session import run_together
+from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 from depotflow.sources.folder import Folder, literal_path
 
 
+@dataclass(frozen=True)
 class Journal:
     """A folder with a subfolder per entry."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def has(self, entry: str) -> bool:
-        return Folder(self.spark, f"{self.path}/{entry}").has("_SUCCESS")
+    spark: SparkSession
+    path: str
 
     def add(self, rows: DataFrame, entry: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as written. A named entry is written once, however often it is added."""
-        entry = entry or uuid.uuid4().hex
-        if not self.has(entry):
-            rows.write.parquet(f"{self.path}/{entry}", mode="append")
-        return self.spark.read.schema(rows.schema).parquet(literal_path(f"{self.path}/{entry}"))
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """All entries, with the columns of ``schema``. A journal that was never written is empty."""
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        folder = f"{self.path}/{entry or uuid.uuid4().hex}"
+        if not Folder(self.spark, folder).has("_SUCCESS"):
+            rows.write.parquet(folder, mode="append")
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+    def read(self, ddl: str | None = None) -> DataFrame:
+        """All entries. Given their columns as ``ddl``, a journal that was never written reads as empty."""
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if ddl is None:
+            return reader.parquet(literal_path(self.path), mergeSchema=True)
         if not Folder(self.spark, self.path).exists():
-            return reader.parquet().limit(0)
-        return reader.parquet(literal_path(self.path))
+            return reader.schema(ddl).parquet().limit(0)
+        return reader.schema(ddl).parquet(literal_path(self.path))
+
+
+@dataclass(frozen=True)
+class DayLog:
+    """Rows filed by their own day, so that a few days can be read back without the rest.
+
+    Nothing is ever rewritten. A batch that is added twice is there twice, so readers settle repeats.
+    """
+
+    spark: SparkSession
+    schema: DatedSchema
+    path: str
+    period: Period = Period.DAY
+
+    def add(self, rows: DataFrame) -> list[date]:
+        """Write the log's columns of the rows that have a day, and return their days."""
+        day_column = self.schema.day_column
+        dated = rows.select(*self.schema.columns).dropna(subset=[day_column])
+        days, _ = run_together(
+            self.spark,
+            lambda: collect_days(loaded_dates(dated, day_column)),
+            lambda: write_partitions(dated, day_column, self.period, self.path),
+        )
+        return days
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        wanted = {name for period in Period for name in period.partitions(days)}
+        folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name in wanted]
+        return read_partitions(self.spark, self.schema, folders).where(on_days(self.schema.day_column, days))

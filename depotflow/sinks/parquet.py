@@ -1,41 +1,48 @@
-"""Keyed tables as Parquet folders, partitioned by day.
+"""Keyed tables as partitioned Parquet folders.
 
 Overwriting partitions in place loses rows if a job stops between removing the old files and moving
-in the new. So a write puts the days it changes in a new folder, ``data/<write id>/day=yyyy-MM-dd``,
-and then adds one small file, ``versions/<number>.json``, that says which write holds each day.
-Until that file exists, readers see the table as it was.
+in the new. So Spark writes the partitions that change to a new folder, ``data/<write id>``, and
+one small file, ``versions/<number>.json``, then says which write holds each partition. Until that
+file exists, readers see the table as it was.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
+from depotflow.operators.days import loaded_dates, on_days
 from depotflow.operators.keyed import merge_by_key
 from depotflow.schemas import TableSpec
+from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 from depotflow.sinks.table import KeyedTable
-from depotflow.sources.folder import Folder, literal_path
+from depotflow.sources.folder import Folder
 
 
 class _Version(NamedTuple):
     number: int
-    write_of_day: dict[date, str]
+    period: Period
+    write_of_partition: dict[str, str]
 
 
 class ParquetTable(KeyedTable):
-    """A keyed table for one writer at a time. A write costs only the days that it touches."""
+    """A keyed table for one writer at a time. A write costs only the partitions that it touches.
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
+    ``period`` applies when the table is created; an existing table keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, period: Period = Period.DAY):
         super().__init__(spark, spec)
         self.path = path
+        self._period = Period(period)
         self._versions = Folder(spark, f"{path}/versions")
 
     def exists(self) -> bool:
@@ -43,70 +50,95 @@ class ParquetTable(KeyedTable):
 
     def ensure(self) -> None:
         if not self.exists():
-            self._publish(_Version(1, {}))
-
-    def days(self) -> list[date]:
-        return sorted(self._current().write_of_day)
+            self._publish(_Version(1, self._period, {}))
 
     def loaded_dates(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"day": pa.array(self.days(), pa.date32())}))
+        version = self._current()
+        if version.period is not Period.DAY:
+            return loaded_dates(self.read(), self.spec.day_column)
+        days = [date.fromisoformat(name.removeprefix("day=")) for name in version.write_of_partition]
+        return self.spark.createDataFrame(pa.table({"day": pa.array(days, pa.date32())}))
 
     def folders(self) -> list[str]:
-        """The day folders that make up the table now. Any other folder under ``data`` is history."""
-        return self._folders(self._current(), None)
+        """The plain Parquet folders that make up the table now. Any other folder under ``data`` is history."""
+        version = self._current()
+        return self._folders(version, version.write_of_partition)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._read(self._current(), days)
-
-    def upsert(self, batch: DataFrame) -> None:
-        self.merge(batch)
-
-    def merge(self, batch: DataFrame, version: Sequence[str] = ()) -> list[date]:
-        """Upsert, sparing stored rows whose ``version`` columns are higher. Returns the days touched."""
-        days = self.days_of(batch)
-        if days:
-            base = self._current()
-            self._write(base, merge_by_key(self._read(base, days), batch, self.spec.keys, version), days)
-        return days
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Make ``rows`` the whole content of their own days, and empty those of ``days`` that they lack."""
-        self._write(self._current(), rows, days)
+        version = self._current()
+        if days is None:
+            return self._read(version, version.write_of_partition)
+        return self._read(version, version.period.partitions(days)).where(on_days(self.spec.day_column, days))
+
+    def upsert(self, batch: DataFrame, order: Sequence[str] = (), keep_later: bool = False) -> None:
+        """See ``KeyedTable.upsert``.
+
+        With ``keep_later``, the table must store the ``order`` columns, and a stored row that comes
+        later than the batch's is spared. Batches can then be applied in any order.
+        """
+        version = self._current()
+        touched = version.period.partitions(self.days_of(batch))
+        if touched:
+            stored, winners = self._read(version, touched), self._winners(batch, order)
+            merged = merge_by_key(stored, winners, self.spec.keys, version=order if keep_later else ())
+            self._write(version, merged, replaced=touched)
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make the ``rows`` that fall on ``days`` the whole content of those days. Other days stay as they are."""
+        version = self._current()
+        touched = version.period.partitions(days)
+        if touched:
+            is_replaced = on_days(self.spec.day_column, days)
+            content = self.conform(rows).where(is_replaced)
+            if version.period is not Period.DAY:
+                content = content.unionByName(self._read(version, touched).where(~is_replaced))
+            self._write(version, content, replaced=touched)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which have one row per key, the whole table."""
+        version = self._current()
+        self._write(version, self.conform(rows), replaced=version.write_of_partition)
 
     def _current(self) -> _Version:
-        numbers = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
-        if not numbers:
-            return _Version(0, {})
-        saved = json.loads(self._versions.read_text(f"{max(numbers)}.json"))
+        number = self._last_number()
+        if number == 0:
+            return _Version(0, self._period, {})
+        saved = json.loads(self._versions.read_text(f"{number}.json"))
         if saved["keys"] != list(self.spec.keys):
             raise ValueError(f"the table at {self.path} has the key {saved['keys']}, not {list(self.spec.keys)}")
-        return _Version(max(numbers), {date.fromisoformat(day): write for day, write in saved["days"].items()})
+        return _Version(number, Period(saved["period"]), saved["partitions"])
+
+    def _last_number(self) -> int:
+        """Found by bisection, because a stream leaves too many versions to list for every batch."""
+
+        def is_unused(number: int) -> bool:
+            return not self._versions.has(f"{number}.json")
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
 
-    def _folders(self, version: _Version, days: Iterable[date] | None) -> list[str]:
-        writes = version.write_of_day
-        wanted = writes.keys() if days is None else writes.keys() & set(days)
-        return [f"{self.path}/data/{writes[day]}/day={day}" for day in sorted(wanted)]
+    def _folders(self, version: _Version, partitions: Iterable[str]) -> list[str]:
+        writes = version.write_of_partition
+        return [f"{self.path}/data/{writes[name]}/{name}" for name in sorted(partitions) if name in writes]
 
-    def _read(self, version: _Version, days: Iterable[date] | None) -> DataFrame:
-        folders = [literal_path(folder) for folder in self._folders(version, days)]
-        rows = self.spark.read.schema(self.spec.ddl).parquet(*folders)
-        return rows if folders else rows.limit(0)
+    def _read(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
+        return read_partitions(self.spark, self.spec, self._folders(version, partitions))
 
-    def _write(self, base: _Version, rows: DataFrame, replaced: Iterable[date]) -> None:
+    def _write(self, base: _Version, rows: DataFrame, replaced: Collection[str]) -> None:
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        dated = self.conform(rows).withColumn("day", F.col(self.spec.day_column).cast("date"))
-        # Rebalancing splits a big day over many tasks and packs small days into one.
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        write_partitions(rows, self.spec.day_column, base.period, folder)
 
-        names = Folder(self.spark, folder).names()
-        written = [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
-        kept = {day: base.write_of_day[day] for day in base.write_of_day.keys() - set(replaced)}
-        self._publish(_Version(base.number + 1, kept | dict.fromkeys(written, write_id)))
+        written = {name: write_id for name in Folder(self.spark, folder).names() if name.startswith(base.period)}
+        kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}
+        if kept.keys() & written.keys():
+            raise ConcurrentWriteError(f"the batch for {self.path} changed while it was being written")
+        self._publish(_Version(base.number + 1, base.period, kept | written))
 
     def _publish(self, version: _Version) -> None:
-        days = {day.isoformat(): write for day, write in sorted(version.write_of_day.items())}
-        text = json.dumps({"columns": dict(self.spec.columns), "keys": self.spec.keys, "days": days}, indent=1)
-        if not self._versions.create_text(f"{version.number}.json", text):
+        saved = {"keys": self.spec.keys, "period": version.period, "partitions": version.write_of_partition}
+        if not self._versions.create_text(f"{version.number}.json", json.dumps(saved, indent=1, sort_keys=True)):
             raise ConcurrentWriteError(f"another writer made version {version.number} of {self.path}")

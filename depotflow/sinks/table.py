@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators.constraints import refuse, split_on_reason
 from depotflow.operators.days import collect_days, loaded_dates
-from depotflow.operators.keyed import flag_repeats
+from depotflow.operators.keyed import flag_repeats, last_write_wins
 from depotflow.schemas import TableSpec
 from depotflow.session import checkpoint
 
@@ -28,32 +28,21 @@ class KeyedTable(ABC):
 
     @abstractmethod
     def loaded_dates(self) -> DataFrame:
-        """Each ``day`` on which the table has a row, found without bringing its rows to Spark."""
+        """Each ``day`` on which the table has a row."""
 
     @abstractmethod
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only its rows on ``days``."""
 
     @abstractmethod
-    def upsert(self, batch: DataFrame) -> None:
+    def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite the supplied columns of stored ones, even with null.
 
-        The batch must have one row per key (see ``last_write_wins``) and may leave out non-key
-        columns. Upserting it again changes nothing.
+        The batch must have passed ``check_constraints`` and may leave out non-key columns. Of its
+        rows that share a key, the last by the ``order`` columns wins; without those, it must have
+        one row per key. Upserting it again changes nothing.
         """
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Cast rows to the table's types, refusing columns that the table does not have."""
-        types = self.spec.columns
-        unknown = set(rows.columns) - types.keys()
-        if unknown:
-            raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
-        return rows.selectExpr(*(f"CAST(`{name}` AS {types[name]})" for name in types if name in rows.columns))
-
-    def days_of(self, batch: DataFrame) -> list[date]:
-        """The days of this table that a batch touches."""
-        return collect_days(loaded_dates(batch, self.spec.day_column))
-
     def append_strict(
         self, batch: DataFrame, position: Sequence[str], on_repeats: Callable[[DataFrame], object] = refuse
     ) -> None:
@@ -65,3 +54,20 @@ class KeyedTable(ABC):
         new, repeats = split_on_reason(judged)
         on_repeats(repeats)
         self.upsert(new.select(*self.spec.columns))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Cast rows to the table's types, refusing columns that the table does not have."""
+        types, names = self.spec.columns, rows.columns
+        unknown = set(names) - types.keys()
+        if unknown:
+            raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
+        return rows.selectExpr(*(f"CAST(`{name}` AS {types[name]})" for name in types if name in names))
+
+    def days_of(self, batch: DataFrame) -> list[date]:
+        """The days of this table that a batch touches."""
+        return collect_days(loaded_dates(batch, self.spec.day_column))
+
+    def _winners(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+        """One row per key in the table's types, without the columns that only served to order the batch."""
+        winners = last_write_wins(batch, self.spec.keys, order) if order else batch
+        return self.conform(winners.drop(*(name for name in order if name not in self.spec.columns)))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators.constraints import refuse
-from depotflow.schemas import TABLES, TableSpec
+from depotflow.schemas import TABLES, DatedSchema, TableSpec
 from depotflow.sinks.database import DatabaseTable
-from depotflow.sinks.journal import Journal
+from depotflow.sinks.journal import DayLog, Journal
 from depotflow.sinks.parquet import ParquetTable
+from depotflow.sinks.partitions import Period
 from depotflow.sinks.table import KeyedTable
 
 
@@ -19,12 +20,14 @@ from depotflow.sinks.table import KeyedTable
 class Warehouse:
     """A shared folder. With ``database_url``, a JDBC connection string, the loads' tables are kept there.
 
-    The object holds no state, so a restarted job knows exactly what was written and nothing more.
+    New Parquet tables get a partition per ``period``. The object holds no state, so a restarted
+    job knows exactly what was written and nothing more.
     """
 
     spark: SparkSession
     root: str
-    database_url: str | None = None
+    period: Period = Period.DAY
+    database_url: str | None = field(default=None, repr=False)
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """The table, created empty if it was absent."""
@@ -36,7 +39,7 @@ class Warehouse:
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
         """As ``table``, but always in the folder. Streams keep their tables here."""
-        table = ParquetTable(self.spark, spec, f"{self.root}/{spec.name}")
+        table = ParquetTable(self.spark, spec, f"{self.root}/{spec.name}", self.period)
         table.ensure()
         return table
 
@@ -46,6 +49,9 @@ class Warehouse:
     def journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/journals/{name}")
 
+    def day_log(self, schema: DatedSchema) -> DayLog:
+        return DayLog(self.spark, schema, f"{self.root}/logs/{schema.name}", Period(self.period))
+
     def quarantine(self, load: str) -> Journal:
         return Journal(self.spark, f"{self.root}/quarantine/{load}")
 

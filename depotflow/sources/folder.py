@@ -32,6 +32,9 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as reports and workbooks arrive.
 
 Corrections come weeks late, so no job sets a watermark, which would drop them. What a job must
-remember about single lines is therefore kept in a table partitioned by day rather than in the
-state store, where it would grow without end. A batch reads and rewrites only the days it touches,
-and each step gives the same result when repeated, so replays and restarts are harmless.
+remember about single lines is therefore appended to a log that is filed by day, rather than kept
+in the state store, where it would grow without end. A batch works out afresh only the days that
+it touches, which gives the same result when repeated, so replays and restarts are harmless.
 """

@@ -10,23 +10,30 @@ from depotflow.functions.clock import add_seconds, clock_seconds, clock_time, ho
 from depotflow.functions.counts import usable_count
 from depotflow.functions.labels import JUDGED_STATUSES, LATE, arrival_status
 from depotflow.layouts.feeds import RIDERSHIP_FEED
-from depotflow.operators.days import on_days, shifted_days
-from depotflow.schemas import LINE_COLUMNS, LINE_ID, STOP_COUNTS, TableSpec
+from depotflow.operators.days import shifted_days
+from depotflow.operators.keyed import last_write_wins
+from depotflow.schemas import LINE_COLUMNS, LINE_ID, STOP_COUNTS, DatedSchema, TableSpec
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.streaming.runner import start_stream
-from depotflow.streaming.upserts import apply_lines
+
+COUNTS = ("boardings", "alightings")
+
+REPORTED_COUNTS = DatedSchema(
+    "reported_counts",
+    {**LINE_COLUMNS, **{name: STOP_COUNTS.columns[name] for name in (*STOP_COUNTS.keys, *COUNTS)}},
+    day_column="counted_at",
+)
 
 HOURLY_BOARDINGS = TableSpec(
     "hourly_boardings",
-    {"route": "string", "hour_start": "timestamp_ntz", "visits": "bigint", "boardings": "bigint", "alightings": "bigint"},
+    {"route": "string", "hour_start": "timestamp_ntz", "visits": "bigint", **dict.fromkeys(COUNTS, "bigint")},
     keys=("route", "hour_start"),
     day_column="hour_start",
 )
 
-JUDGED_LINES = TableSpec(
+JUDGED_LINES = DatedSchema(
     "judged_arrival_lines",
     {**LINE_COLUMNS, "due_at": "timestamp_ntz", "route": "string", "is_late": "boolean"},
-    keys=(*LINE_ID, "due_at"),
     day_column="due_at",
 )
 
@@ -38,49 +45,57 @@ LATE_ROUTE_ALERTS = TableSpec(
 )
 
 
-def start_hourly_boardings(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the stop counts table and ``HOURLY_BOARDINGS`` current from a stream of door count lines.
+def hourly_boardings(reported: DataFrame) -> DataFrame:
+    """Totals per route and hour, in which only the latest report of each count takes part."""
+    counts = last_write_wins(reported, STOP_COUNTS.keys, LINE_ID)
+    return counts.groupBy("route", hour_start("counted_at").alias("hour_start")).agg(
+        F.count("*").alias("visits"), *(F.sum(usable_count(name)).alias(name) for name in COUNTS)
+    )
 
-    Totals are summed afresh from the corrected counts, so a recount replaces the earlier figure.
-    """
+
+def start_hourly_boardings(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep ``HOURLY_BOARDINGS`` current from a stream of door count lines. A recount replaces the earlier figure."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = apply_lines(warehouse, RIDERSHIP_FEED, batch, f"{HOURLY_BOARDINGS.name}-{batch_id}")
-        counts = warehouse.parquet_table(STOP_COUNTS).read(days)
-        totals = counts.groupBy("route", hour_start("counted_at").alias("hour_start")).agg(
-            F.count("*").alias("visits"),
-            *(F.sum(usable_count(name)).alias(name) for name in ("boardings", "alightings")),
-        )
-        warehouse.parquet_table(HOURLY_BOARDINGS).replace_days(totals, days)
+        good, rejected = RIDERSHIP_FEED.check(batch)
+        warehouse.quarantine(RIDERSHIP_FEED.name).add(rejected, f"{HOURLY_BOARDINGS.name}-{batch_id}")
+        reported = warehouse.day_log(REPORTED_COUNTS)
+        days = reported.add(good)
+        warehouse.parquet_table(HOURLY_BOARDINGS).replace_days(hourly_boardings(reported.read(days)), days)
 
     return start_stream(warehouse, HOURLY_BOARDINGS.name, lines, handle, every)
 
 
-def start_late_route_alerts(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None, min_lines: int = 5
-) -> StreamingQuery:
-    """Keep ``LATE_ROUTE_ALERTS``: each hour, sliding by the quarter, in which most of a route's calls are late.
-
-    An alert is withdrawn if lines that come later tip the balance back.
-    """
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """The arrival lines that have a route, a scheduled instant ``due_at`` and a verdict."""
     status = arrival_status("ontimestatus")
     due_at = add_seconds("service_date", clock_seconds(clock_time("scheduledarrivaltime")))
-    judged = lines.where(status.isin(*JUDGED_STATUSES)).select(
+    return lines.where(F.col("route").isNotNull() & status.isin(*JUDGED_STATUSES)).select(
         *LINE_ID, due_at.alias("due_at"), "route", (status == LATE).alias("is_late")
     )
 
+
+def late_route_alerts(judged: DataFrame, min_lines: int) -> DataFrame:
+    """Each hour, sliding by the quarter, with at least ``min_lines`` lines of a route, most of them late."""
+    return (
+        judged.distinct()
+        .groupBy("route", F.window("due_at", "60 minutes", "15 minutes"))
+        .agg(F.count("*").alias("lines"), F.count_if("is_late").alias("late_lines"))
+        .where((F.col("lines") >= min_lines) & (2 * F.col("late_lines") > F.col("lines")))
+        .select("route", F.col("window.start").alias("window_start"), "lines", "late_lines")
+    )
+
+
+def start_late_route_alerts(
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, min_lines: int = 5
+) -> StreamingQuery:
+    """Keep ``LATE_ROUTE_ALERTS`` current. An alert is withdrawn if lines that come later tip the balance back."""
+
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        seen = warehouse.parquet_table(JUDGED_LINES)
+        seen = warehouse.day_log(JUDGED_LINES)
         # An hour that starts before midnight also covers the first lines of the next day.
-        days = shifted_days(seen.merge(batch.distinct()), -1, 0)
-        alerts = (
-            seen.read(shifted_days(days, 0, 1))
-            .groupBy("route", F.window("due_at", "60 minutes", "15 minutes"))
-            .agg(F.count("*").alias("lines"), F.count_if("is_late").alias("late_lines"))
-            .where((F.col("lines") >= min_lines) & (2 * F.col("late_lines") > F.col("lines")))
-            .select("route", F.col("window.start").alias("window_start"), "lines", "late_lines")
-            .withColumn("day", F.col("window_start").cast("date"))
-        )
-        warehouse.parquet_table(LATE_ROUTE_ALERTS).replace_days(alerts.where(on_days("day", days)).drop("day"), days)
-
-    return start_stream(warehouse, LATE_ROUTE_ALERTS.name, judged.dropna(), handle, every)
+        days = shifted_days(seen.add(batch), -1, 0)
+        alerts = late_route_alerts(seen.read(shifted_days(days, 0, 1)), min_lines)
+        warehouse.parquet_table(LATE_ROUTE_ALERTS).replace_days(alerts, days)
+
+    return start_stream(warehouse, LATE_ROUTE_ALERTS.name, judged_lines(lines), handle, every)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from depotflow.operators.keyed import union_batches
+from depotflow.operators.ranks import split_in_order
 from depotflow.session import run_together, scratch_folder
 from depotflow.sinks.warehouse import Warehouse
 
@@ -38,22 +37,15 @@ def start_stream(
     return writer.option("checkpointLocation", warehouse.stream_progress(name)).start()
 
 
-def split_in_order(tables: Sequence[DataFrame], position: Column, parts: int) -> list[Column]:
-    """Filters that cut tables into ``parts`` stretches of similar size along a numeric ``position``."""
-    positions = union_batches(table.select(position.alias("position")) for table in tables)
-    cuts = positions.approxQuantile("position", [part / parts for part in range(1, parts)], 0.01)
-    part_of_row = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    return [part_of_row == part for part in range(parts)]
-
-
-def replay(tables: Sequence[DataFrame], position: Column, start: Callable[..., StreamingQuery], drops: int = 3) -> None:
-    """Feed whole tables through a stream job as they would have arrived, in order of ``position``.
+def replay(tables: Sequence[DataFrame], order: str, start: Callable[..., StreamingQuery], drops: int = 3) -> None:
+    """Feed whole tables through a stream job as they would have arrived, ascending by the column ``order``.
 
     ``start`` takes one stream per table. The job is started after each drop, works it off and
     stops, so every drop but the first is handled by a restart from saved progress.
     """
     spark = tables[0].sparkSession
     landing = [(table, scratch_folder(spark, "landing")) for table in tables]
-    for in_drop in split_in_order(tables, position, drops):
-        run_together(spark, *(partial(table.where(in_drop).write.parquet, folder, "append") for table, folder in landing))
+    for in_drop in split_in_order(tables[0], order, drops):
+        writes = (partial(table.where(in_drop).write.parquet, folder, "append") for table, folder in landing)
+        run_together(spark, *writes)
         start(*(watch_folder(spark, folder, table.schema) for table, folder in landing)).awaitTermination()

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.layouts.feeds import Feed
 from depotflow.layouts.ferry import split_overflows
-from depotflow.operators.keyed import last_write_wins, union_batches
+from depotflow.operators.keyed import union_batches
 from depotflow.plans.ferry_load import read_ferry_logs
 from depotflow.schemas import FERRY_RIDERS, LINE_COLUMNS, LINE_ID
 from depotflow.session import checkpoint
@@ -21,15 +19,14 @@ from depotflow.streaming.runner import start_stream
 DELIVERED_FERRY_RIDERS = FERRY_RIDERS.with_columns(delivery_id="bigint")
 
 
-def apply_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_name: str) -> list[date]:
-    """Upsert one batch of a feed, in which the latest report's last line wins. Returns the days touched."""
+def apply_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_name: str) -> None:
+    """Upsert one batch of a feed, in which the latest report's last line wins."""
     good, rejected = feed.check(lines)
     warehouse.quarantine(feed.name).add(rejected, batch_name)
-    table = warehouse.parquet_table(feed.table.with_columns(**LINE_COLUMNS))
-    return table.merge(last_write_wins(good, feed.table.keys, LINE_ID), version=LINE_ID)
+    warehouse.parquet_table(feed.table.with_columns(**LINE_COLUMNS)).upsert(good, LINE_ID, keep_later=True)
 
 
-def start_feed_upsert(warehouse: Warehouse, feed: Feed, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_feed_upsert(warehouse: Warehouse, lines: DataFrame, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Keep a feed's table current from a stream of its lines, so that corrections replace earlier values."""
     name = f"{feed.name}_upsert"
 
@@ -48,8 +45,7 @@ def apply_ferry_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_na
     totals, overflows = split_overflows(checkpoint(numbered))
 
     warehouse.quarantine("ferry").add(union_batches([unread, overflows]), batch_name)
-    latest = last_write_wins(totals.drop("file_path"), FERRY_RIDERS.keys, ["delivery_id"])
-    warehouse.parquet_table(DELIVERED_FERRY_RIDERS).merge(latest, version=["delivery_id"])
+    warehouse.parquet_table(DELIVERED_FERRY_RIDERS).upsert(totals.drop("file_path"), ["delivery_id"], keep_later=True)
 
 
 def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from depotflow.functions.clock import DAY_S, HOUR_S, add_seconds, epoch_seconds
 from depotflow.functions.geo import valid_fix
 from depotflow.operators.days import shifted_days
 from depotflow.operators.keyed import union_batches
-from depotflow.schemas import LINE_COLUMNS, LINE_ID, RUNTIME_LINES, TableSpec
+from depotflow.schemas import LINE_COLUMNS, LINE_ID, RUNTIME_LINES, DatedSchema, TableSpec
 from depotflow.session import run_together
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.streaming.runner import start_stream
@@ -32,12 +32,7 @@ LAST_POSITIONS = TableSpec(
     day_column="counted_at",
 )
 
-VISITS = TableSpec(
-    "vehicle_visits",
-    {"vehicle": "string", "counted_at": "timestamp_ntz"},
-    keys=("vehicle", "counted_at"),
-    day_column="counted_at",
-)
+VISITS = DatedSchema("vehicle_visits", {"vehicle": "string", "counted_at": "timestamp_ntz"}, day_column="counted_at")
 
 DAILY_SESSIONS = TableSpec(
     "vehicle_daily_sessions",
@@ -46,14 +41,13 @@ DAILY_SESSIONS = TableSpec(
     day_column="session_start",
 )
 
-COUNT_LINES = TableSpec(
+COUNT_LINES = DatedSchema(
     "count_lines",
     {**LINE_COLUMNS, "vehicle": "string", "route": "string", "counted_at": "timestamp_ntz", "entries": "int"},
-    keys=(*LINE_ID, "counted_at"),
     day_column="counted_at",
 )
 
-RUN_LINES = TableSpec("run_lines", RUNTIME_LINES.columns, keys=(*LINE_ID, "start_time"), day_column="start_time")
+RUN_LINES = DatedSchema("run_lines", RUNTIME_LINES.columns, day_column="start_time")
 
 COUNTS_IN_RUNS = TableSpec(
     "counts_in_runs",
@@ -82,12 +76,20 @@ def start_last_positions(warehouse: Warehouse, lines: DataFrame, every: str | No
     positions = fixes.groupBy("vehicle").agg(latest.alias("latest")).select("latest.*")
 
     def handle(fleet: DataFrame, _batch_id: int) -> None:
-        table = warehouse.parquet_table(LAST_POSITIONS)
-        table.replace_days(fleet, table.days())
+        warehouse.parquet_table(LAST_POSITIONS).overwrite(fleet)
 
     return start_stream(warehouse, LAST_POSITIONS.name, positions, handle, every, output_mode="complete")
 
 
+def daily_sessions(visits: DataFrame) -> DataFrame:
+    """Each bus's spells of activity within a day. Counts at the same instant are one visit."""
+    at = F.col("counted_at")
+    instants = visits.distinct().withColumns(
+        {"day": at.cast("date"), "session_start": at, "session_end": at, "visits": F.lit(1)}
+    )
+    return _join_spells(instants, "vehicle", "day")
+
+
 def start_vehicle_sessions(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each bus's spells of activity, day by day; ``read_vehicle_sessions`` gives them whole.
 
@@ -95,13 +97,9 @@ def start_vehicle_sessions(warehouse: Warehouse, lines: DataFrame, every: str |
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        visits = warehouse.parquet_table(VISITS)
-        days = visits.merge(batch.distinct())
-        at = F.col("counted_at")
-        instants = visits.read(days).withColumns(
-            {"day": at.cast("date"), "session_start": at, "session_end": at, "visits": F.lit(1)}
-        )
-        warehouse.parquet_table(DAILY_SESSIONS).replace_days(_join_spells(instants, "vehicle", "day"), days)
+        visits = warehouse.day_log(VISITS)
+        days = visits.add(batch)
+        warehouse.parquet_table(DAILY_SESSIONS).replace_days(daily_sessions(visits.read(days)), days)
 
     return start_stream(warehouse, DAILY_SESSIONS.name, lines.select(*VISITS.columns).dropna(), handle, every)
 
@@ -140,24 +138,18 @@ def start_counts_in_runs(
     both = union_batches([count_lines.select(*COUNT_LINES.columns), runs]).where(F.col("vehicle").isNotNull())
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        def remember(spec: TableSpec) -> list:
-            own = batch.where(F.col(spec.day_column).isNotNull()).select(*spec.columns)
-            return warehouse.parquet_table(spec).merge(own.distinct())
-
-        count_days, run_days = run_together(warehouse.spark, lambda: remember(COUNT_LINES), lambda: remember(RUN_LINES))
+        count_log, run_log = warehouse.day_log(COUNT_LINES), warehouse.day_log(RUN_LINES)
+        count_days, run_days = run_together(warehouse.spark, lambda: count_log.add(batch), lambda: run_log.add(batch))
         # A run can reach into the day after the one on which it starts.
         days = {*count_days, *shifted_days(run_days, 0, 1)}
-        pairs = _pair_with_runs(
-            warehouse.parquet_table(COUNT_LINES).read(days),
-            warehouse.parquet_table(RUN_LINES).read(shifted_days(days, -1, 0)),
-        )
+        pairs = pair_with_runs(count_log.read(days).distinct(), run_log.read(shifted_days(days, -1, 0)).distinct())
         warehouse.parquet_table(COUNTS_IN_RUNS).replace_days(pairs, days)
 
     return start_stream(warehouse, COUNTS_IN_RUNS.name, both, handle, every)
 
 
-def _pair_with_runs(counts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Join on the bus and the hour, so that a count meets only the runs that touch its own hour."""
+def pair_with_runs(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each count line beside each run line that covers it. A count meets only the runs that touch its own hour."""
 
     def hour_no(instant: str) -> Column:
         return F.floor(epoch_seconds(instant) / HOUR_S)
@@ -166,7 +158,8 @@ def _pair_with_runs(counts: DataFrame, runs: DataFrame) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{side}_{name}" for name in (*LINE_ID, "route")})
 
     counts = prefixed(counts, "count").withColumn("hour_no", hour_no("counted_at"))
-    runs = prefixed(runs, "run").withColumn("hour_no", F.explode(F.sequence(hour_no("start_time"), hour_no("end_time"))))
+    hours_touched = F.sequence(hour_no("start_time"), hour_no("end_time"))
+    runs = prefixed(runs, "run").withColumn("hour_no", F.explode(hours_touched))
     return (
         counts.join(runs, ["vehicle", "hour_no"])
         .where((F.col("start_time") <= F.col("counted_at")) & (F.col("counted_at") < F.col("end_time")))
