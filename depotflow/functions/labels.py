@@ -35,7 +35,7 @@ def block_number(text: ColumnOrName) -> Column:
 
 def block_code(text: ColumnOrName, routes: Sequence[str] = ROUTE_NAMES) -> Column:
     """A route's initial and one digit: ``Green 12`` is ``G1``, while ``Green12`` is ``G2``."""
-    initials = "".join(re.escape(route[0]) for route in routes)
+    initials = "".join(re.escape(route[0].upper()) for route in routes)
     pattern = rf"^([{initials}])[\w\p{{L}}]* ?(\d)"
     upper = F.upper(text)
     return F.concat(F.substring(upper, 1, 1), _extract(upper, pattern, 2))
@@ -43,7 +43,7 @@ def block_code(text: ColumnOrName, routes: Sequence[str] = ROUTE_NAMES) -> Colum
 
 def route_name(text: ColumnOrName, routes: Sequence[str] = ROUTE_NAMES) -> Column:
     """The leftmost route name in the text, in upper case."""
-    return _extract(F.upper(text), f"({'|'.join(map(re.escape, routes))})")
+    return _extract(F.upper(text), f"({'|'.join(re.escape(route.upper()) for route in routes)})")
 
 
 def shift_of_day(text: ColumnOrName) -> Column:

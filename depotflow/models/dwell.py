@@ -13,8 +13,8 @@ from depotflow.reports.door_counts import calls_with_counts
 VARIABLES = ("boardings", "alightings", "dwell_s")
 PAIRS = tuple(combinations_with_replacement(VARIABLES, 2))
 
-# The moments are exact integers, so a determinant this small is rounding error around zero.
-SINGULAR_BELOW = 1e-14
+# The moments are exact integers, so a difference of their products that is this small a part of them is zero.
+ROUNDING_ERROR = 1e-14
 
 
 def dwell_time_regression(
@@ -39,7 +39,7 @@ def dwell_time_regression(
 
     on_on, on_off, on_dwell, off_off, off_dwell, dwell_dwell = (F.col(f"{a}_{b}") for a, b in PAIRS)
     determinant = on_on * off_off - on_off * on_off
-    determinant = F.when(determinant > SINGULAR_BELOW * on_on * off_off, determinant)
+    determinant = F.when(determinant > ROUNDING_ERROR * on_on * off_off, determinant)
     solved = moments.withColumns(
         {
             "per_boarding_s": (on_dwell * off_off - off_dwell * on_off) / determinant,
@@ -48,7 +48,8 @@ def dwell_time_regression(
     )
     per_on, per_off, n = F.col("per_boarding_s"), F.col("per_alighting_s"), F.col("visits")
     base = (F.col("dwell_s") - per_on * F.col("boardings") - per_off * F.col("alightings")) / n
-    rmse = F.sqrt(F.abs(dwell_dwell - per_on * on_dwell - per_off * off_dwell)) / n
+    unexplained = dwell_dwell - per_on * on_dwell - per_off * off_dwell
+    rmse = F.when(unexplained <= ROUNDING_ERROR * dwell_dwell, 0.0).otherwise(F.sqrt(unexplained) / n)
     return solved.select("route", "visits", base.alias("base_s"), per_on, per_off, rmse.alias("rmse_s"))
 
 

@@ -15,24 +15,28 @@ ORIGINS_PER_STRIP = 256
 
 
 def origin_destination_factors(stop_counts: DataFrame, sweeps: int = 20) -> DataFrame:
-    """The fitted matrix in compact form: riders from one stop to another are ``leaving`` times ``reaching``.
+    """The fitted matrix in compact form: riders from one stop to another are exp(``leaving`` + ``reaching``).
 
     Iterative proportional fitting only ever rescales whole rows and columns, so it needs two factors
-    per stop rather than a value per pair. A task sees one row per stop of a route.
+    per stop rather than a value per pair. A task sees one row per stop of a route. The factors are
+    logarithms because, beside one dominant stop, they outgrow the range of a double.
     """
 
     def scale_to(totals: np.ndarray, factors: np.ndarray) -> np.ndarray:
         # Adding the others up, rather than subtracting from the sum, stays exact beside a huge factor.
-        before = np.append(0.0, np.cumsum(factors)[:-1])
-        after = np.append(np.cumsum(factors[::-1])[::-1][1:], 0.0)
-        return np.divide(totals, before + after, out=np.zeros(len(totals)), where=before + after > 0)
+        before = np.append(-np.inf, np.logaddexp.accumulate(factors)[:-1])
+        after = np.append(np.logaddexp.accumulate(factors[::-1])[::-1][1:], -np.inf)
+        others, scaled = np.logaddexp(before, after), np.full(len(totals), -np.inf)
+        has_rides = (totals > 0) & np.isfinite(others)
+        scaled[has_rides] = np.log(totals[has_rides]) - others[has_rides]
+        return scaled
 
     def fit(stops: pd.DataFrame) -> pd.DataFrame:
         stops = stops.sort_values("stop")
         boardings, alightings = stops["boardings"].to_numpy(float), stops["alightings"].to_numpy(float)
-        leaving, reaching = np.sign(boardings), np.sign(alightings)
+        leaving, reaching = (np.where(totals > 0, 0.0, -np.inf) for totals in (boardings, alightings))
         for _ in range(sweeps):
-            reaching = scale_to(alightings, leaving / (leaving.max() or 1.0))
+            reaching = scale_to(alightings, leaving)
             leaving = scale_to(boardings, reaching)
         return stops.assign(leaving=leaving, reaching=reaching, stop_no=np.arange(len(stops)), route_stops=len(stops))
 
@@ -59,5 +63,5 @@ def origin_destination_fit(stop_counts: DataFrame, sweeps: int = 20) -> DataFram
     return (
         origins.join(destinations, ["route", "strip"])
         .where(F.col("from_stop") != F.col("to_stop"))
-        .select("route", "from_stop", "to_stop", (F.col("leaving") * F.col("reaching")).alias("riders"))
+        .select("route", "from_stop", "to_stop", F.exp(F.col("leaving") + F.col("reaching")).alias("riders"))
     )

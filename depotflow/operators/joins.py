@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import add_seconds
+from depotflow.functions.clock import DAY_S, epoch_seconds
 from depotflow.operators.keyed import union_batches
 
 
@@ -25,15 +25,18 @@ def salted_join(
 
 
 def day_slices(rows: DataFrame, instant: str, before_s: int = 0, after_s: int = 0) -> DataFrame:
-    """Give each row the ``slice`` of its own day, and copy it into a neighbouring day's if that needs it.
+    """Give each row its ``second`` and the ``slice`` of its day, and copy it into a neighbouring slice that needs it.
 
     A slice also holds the rows from up to ``before_s`` seconds before it and ``after_s`` after it,
     with ``at_home`` false. A window that looks no further than that can then be partitioned by
     slice, so that the whole history of a key never meets in one task.
     """
-    first, last = (add_seconds(instant, shift).cast("date") for shift in (-after_s, before_s))
-    sliced = rows.withColumn("slice", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
-    return sliced.withColumn("at_home", F.col("slice") == F.unix_date(F.col(instant).cast("date")))
+    first, own, last = (F.floor((F.col("second") + shift) / DAY_S) for shift in (-after_s, 0, before_s))
+    return (
+        rows.withColumn("second", epoch_seconds(instant))
+        .withColumn("slice", F.explode(F.sequence(first, last)) if before_s or after_s else own)
+        .withColumn("at_home", F.col("slice") == own)
+    )
 
 
 def join_nearest(

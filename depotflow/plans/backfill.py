@@ -28,7 +28,8 @@ class Backfill:
     """Loads all reports in ``lines``, newest first, so that recent days are usable soonest.
 
     A report also holds late rows of older days, so the days in the table do not tell which reports
-    are done. A journal does, and each table row names the report line that it came from.
+    are done. A journal does. Each table row names the report line that it came from, so the
+    earliest report wins whichever run loads it.
     """
 
     warehouse: Warehouse
@@ -37,7 +38,7 @@ class Backfill:
 
     @property
     def table(self) -> ParquetTable:
-        return self.warehouse.parquet_table(self.feed.table.with_columns(**LINE_COLUMNS))
+        return self.warehouse.parquet_table(self.feed.table.with_columns(**LINE_COLUMNS, report_age="int"))
 
     @property
     def progress(self) -> Journal:
@@ -68,7 +69,7 @@ class Backfill:
         log.info("%s: backfilling %s back to %s", self.feed.name, reports[0], reports[-1])
         good, rejected = self.feed.check(self.lines.where(on_days("report_date", reports)))
         rejected = self.warehouse.quarantine(self.feed.name).add(rejected)
-        self.table.upsert(with_write_order(good), WRITE_ORDER)
+        self.table.upsert(with_write_order(good), WRITE_ORDER, keep_later=True)
 
         lines = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
         tally = lines.groupBy("report_date").agg(

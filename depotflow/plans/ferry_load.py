@@ -21,7 +21,7 @@ def read_ferry_logs(files: DataFrame, measure: str = ferry.BOARDINGS_HEADER) ->
     cells = only_cells(decoded)
     trips, undated = ferry.split_bad_dates(checkpoint(ferry.trip_rows(cells, measure)))
     rejected = union_batches([undated, ferry.sheets_without_dates(cells), unreadable_files(decoded)])
-    return Checked(ferry.sum_daily_boardings(trips), rejected)
+    return Checked(checkpoint(ferry.sum_daily_boardings(trips)), rejected)
 
 
 def load_ferry_ridership(
@@ -33,6 +33,6 @@ def load_ferry_ridership(
     or stored fails the load instead of going to the quarantine.
     """
     per_file, unread = read_ferry_logs(scan_files(warehouse.spark, path, "HC*.xlsx"), measure)
-    totals, overflows = ferry.split_overflows(checkpoint(ferry.first_file_wins(per_file)))
+    totals, overflows = ferry.split_overflows(ferry.first_file_wins(per_file))
     warehouse.set_aside(LOAD, union_batches([unread, overflows]), strict)
     warehouse.table(FERRY_RIDERS).upsert(totals.select(*FERRY_RIDERS.columns))

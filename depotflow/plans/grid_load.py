@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from depotflow.layouts.grids import MONTHLY_GRID, GridLayout, check_grid_records, grid_records, require_date_header
 from depotflow.operators.keyed import union_batches
-from depotflow.operators.sheets import SHEET
 from depotflow.schemas import BLOCK_RIDERS
-from depotflow.session import checkpoint, stage
+from depotflow.session import checkpoint, run_together, stage
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import from_numbered_names
-from depotflow.sources.workbooks import readable, scan_files, scan_workbook_cells, unreadable_files
+from depotflow.sources.workbooks import decoded_files, readable, scan_files, scan_workbook_cells
 
 LOAD = "grids"
 LEDGER = "grid_files"
@@ -64,15 +63,15 @@ def ingest_files_once(
     pending = files.join(ledger.read(LEDGER_SCHEMA), VERSION, "left_anti")
     decoded = stage(scan_workbook_cells(pending, layout.sheet_pattern))
 
-    sheet_status = checkpoint(require_date_header(readable(decoded), layout))
-    attempts = checkpoint(_attempts(decoded, sheet_status))
-    usable_sheets = sheet_status.where(F.col("status") == "loaded").join(attempts, "file_path")
-    records = grid_records(readable(decoded), layout).join(usable_sheets.select(*SHEET, "file_order"), list(SHEET))
-    good, rejected = check_grid_records(checkpoint(records))
-
-    failed_sheets = sheet_status.where(F.col("status") == "failed").select(*SHEET, F.lit("no_dates").alias("reason"))
-    damaged = unreadable_files(decoded).select("file_path", "reason", "detail")
-    warehouse.set_aside(LOAD, union_batches([rejected.drop("file_order"), failed_sheets, damaged]), strict)
+    attempts, records = run_together(
+        warehouse.spark,
+        lambda: checkpoint(_first_attempts(_judge_files(decoded, layout))),
+        lambda: stage(grid_records(readable(decoded), layout)),
+    )
+    before_failure = F.col("failed_sheet").isNull() | (F.col("sheet_idx") < F.col("failed_sheet"))
+    usable = records.join(attempts, "file_path").where(before_failure).select(*records.columns, "file_order")
+    good, rejected = check_grid_records(usable)
+    warehouse.set_aside(LOAD, union_batches([rejected.drop("file_order"), _failures(attempts)]), strict)
 
     warehouse.table(BLOCK_RIDERS).upsert(good.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
     ledger.add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
@@ -86,16 +85,23 @@ def ingest_files_once(
     )
 
 
-def _attempts(decoded: DataFrame, sheet_status: DataFrame) -> DataFrame:
-    """The ``outcome`` of each decoded file, less the later copies of a version that loads."""
-    failures = union_batches(
-        [
-            sheet_status.where(F.col("status") == "failed").select("file_path", F.col("status").alias("outcome")),
-            unreadable_files(decoded).select("file_path", F.col("reason").alias("outcome")),
-        ]
-    )
-    files = decoded.where((F.col("row_idx") < 0) & (F.col("sheet_idx") <= 0)).select("file_path", "file_order", *VERSION)
-    judged = files.join(failures, "file_path", "left").fillna({"outcome": "loaded"})
-    own_attempt = F.when(F.col("outcome") != "loaded", F.col("file_path"))
-    first = F.min(F.struct("file_order", "file_path")).alias("first")
-    return judged.groupBy(*VERSION, "outcome", own_attempt).agg(first).select("first.*", *VERSION, "outcome")
+def _judge_files(decoded: DataFrame, layout: GridLayout) -> DataFrame:
+    """Each decoded file's ``outcome`` on its own, with its ``failed_sheet`` or the ``detail`` of its damage."""
+    failures = require_date_header(readable(decoded), layout).where(F.col("status") == "failed")
+    failed_sheets = failures.select("file_path", F.col("sheet_idx").alias("failed_sheet"))
+    outcome = F.when(F.isnotnull("detail"), "unreadable").when(F.isnotnull("failed_sheet"), "failed")
+    files = decoded_files(decoded).join(failed_sheets, "file_path", "left")
+    return files.withColumn("outcome", outcome.otherwise("loaded"))
+
+
+def _first_attempts(judged: DataFrame) -> DataFrame:
+    """Leave out the later copies of a version that loads. Every copy of one that does not is tried."""
+    tried_alone = F.when(F.col("outcome") != "loaded", F.col("file_path"))
+    first = F.min_by(F.struct("*"), "file_order").alias("first")
+    return judged.groupBy(*VERSION, tried_alone).agg(first).select("first.*")
+
+
+def _failures(attempts: DataFrame) -> DataFrame:
+    reason = F.when(F.col("outcome") == "failed", "no_dates").otherwise(F.col("outcome"))
+    failed = attempts.where(F.col("outcome") != "loaded")
+    return failed.select("file_path", F.col("failed_sheet").alias("sheet_idx"), reason.alias("reason"), "detail")

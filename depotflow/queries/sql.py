@@ -22,7 +22,7 @@ def _statements(package: str, *folder: str) -> dict[str, str]:
 def _views_used(statement: str) -> dict[str, str]:
     """The shared views that a statement needs, each after those that it needs itself."""
     views, used = _statements(__package__, "views"), {}
-    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement, re.IGNORECASE):
         if name in views:
             used |= _views_used(views[name]) | {name: views[name]}
     return used

@@ -25,7 +25,7 @@ def decode_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that are named as workbooks but do not open, each with the error, to ask for again."""
-    return unreadable_files(scan_workbook_cells(_workbooks(spark, data_dir).drop("delivered_at"), width=0))
+    return unreadable_files(scan_workbook_cells(_workbooks(spark, data_dir).drop("delivered_at")))
 
 
 def workbook_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def transfer_waits(arrivals: DataFrame, walk_s: int = 60, longest_wait_s: int =
     second, however many buses call there, and every arrival looks up its own second in it.
     """
     calls = observed_calls(arrivals).select("stop", "arrived_at", "route")
-    onward = _onward_buses(calls, walk_s, longest_wait_s)
+    # The timeline can be as long as the table, which Spark's size estimate does not see.
+    onward = _onward_buses(calls, walk_s, longest_wait_s).hint("merge")
     departure = F.when(F.col("only_route") == F.col("route"), F.col("other_route_s")).otherwise(F.col("second"))
     wait = departure - epoch_seconds("arrived_at")
     return (
@@ -48,8 +49,7 @@ def _onward_buses(calls: DataFrame, walk_s: int, longest_wait_s: int) -> DataFra
     route_changes = ~F.lag("only_route").over(backwards).eqNullSafe(F.col("only_route"))
     catchable = backwards.rangeBetween(Window.unboundedPreceding, -walk_s)
     return (
-        timeline.withColumn("second", epoch_seconds("arrived_at"))
-        .withColumn("change_s", F.when(route_changes, F.lag("second").over(backwards)))
+        timeline.withColumn("change_s", F.when(route_changes, F.lag("second").over(backwards)))
         .withColumn("other_route_s", F.min("change_s").over(backwards))
         .withColumn("onward", F.last(F.struct("second", "only_route", "other_route_s")).over(catchable))
         .where("at_home")

@@ -184,3 +184,4 @@ FERRY_RIDERS = TableSpec(
 )
 
 TABLES = (ARRIVALS, RUNTIMES, STOP_COUNTS, BLOCK_RIDERS, OPERATORS, FERRY_RIDERS)
+INPUTS = (ARRIVAL_LINES, RUNTIME_LINES, RIDERSHIP_LINES, DELIVERIES, CELLS, *TABLES)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -72,7 +72,7 @@ class DatabaseTable(KeyedTable):
         query = f'SELECT DISTINCT CAST("{self.spec.day_column}" AS DATE) AS "day" FROM "{self.spec.name}"'
         return self.spark.read.jdbc(self.url, f"({query}) q")
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, with the days shared out among the connections."""
         days = collect_days(self.loaded_dates()) if days is None else sorted(set(days))
         share = max(math.ceil(len(days) / self.connections), 1)
@@ -84,8 +84,8 @@ class DatabaseTable(KeyedTable):
         query = f'(SELECT {columns} FROM "{self.spec.name}") q'
         return self.conform(self.spark.read.jdbc(self.url, query, predicates=predicates or ["1 = 0"]))
 
-    def upsert(self, batch: DataFrame) -> None:
-        batch = self.conform(batch)
+    def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
+        batch = self._winners(batch, order)
         as_text = {name: F.col(name).cast("string") for name, sql_type in batch.dtypes if sql_type == "timestamp_ntz"}
         staged = batch.withColumns(as_text | {name: F.length(key) for name, key in self._length_of.items()})
         landed, distinct = (f"staged_{uuid.uuid4().hex}" for _ in range(2))
@@ -131,8 +131,12 @@ class DatabaseTable(KeyedTable):
 
     def _on_days(self, days: list[date]) -> str:
         column = f'"{self.spec.day_column}"'
-        ranges = day_ranges(days)
-        return " OR ".join(f"({column} >= '{a}' AND {column} < '{b + timedelta(days=1)}')" for a, b in ranges)
+
+        def within(first: date, last: date) -> str:
+            until = f" AND {column} < '{last + timedelta(days=1)}'" if last < date.max else ""
+            return f"({column} >= '{first}'{until})"
+
+        return " OR ".join(within(first, last) for first, last in day_ranges(days))
 
     def _connect(self):
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url))

@@ -35,13 +35,14 @@ class Period(StrEnum):
 def write_partitions(rows: DataFrame, day_column: str, period: Period, folder: str) -> None:
     """Add rows to the partitions under ``folder``.
 
-    Rebalancing splits a big day over many tasks and packs small days into one, so the number of
-    files follows the amount of data.
+    Every task writes a file for each partition that it has rows of. Months are few enough for that.
+    Days are rebalanced first, which splits a big day over many tasks and gives a small one to one.
     """
-    by_day = rows.withColumn("day", F.col(day_column).cast("date")).hint("rebalance", "day")
-    if period is Period.MONTH:
-        by_day = by_day.withColumn("month", month_start("day")).drop("day")
-    by_day.write.partitionBy(period.value).parquet(folder, mode="append")
+    if period is Period.DAY:
+        placed = rows.withColumn("day", F.col(day_column).cast("date")).hint("rebalance", "day")
+    else:
+        placed = rows.withColumn("month", month_start(F.col(day_column).cast("date")))
+    placed.write.partitionBy(period.value).parquet(folder, mode="append")
 
 
 def read_partitions(spark: SparkSession, schema: Schema, folders: Iterable[str]) -> DataFrame:

@@ -21,6 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A header or a value that does not fit the schema fails the read, instead of loading wrong data.
+STRICT_CSV = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
 
 def land_daily_extracts(lines: DataFrame, root: str) -> None:
     """Add feed lines to ``root`` as CSV extracts.
@@ -28,7 +31,7 @@ def land_daily_extracts(lines: DataFrame, root: str) -> None:
     CSV with line breaks cannot be split for reading, so a big day is written as several files.
     """
     writer = lines.hint("rebalance", "report_date").write.partitionBy("report_date")
-    writer.options(**CSV_DIALECT).csv(root, mode="append")
+    writer.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(root, mode="append")
 
 
 def scan_daily_feed(
@@ -42,7 +45,7 @@ def scan_daily_feed(
     """
     if file_format == "csv":
         # With its default null marker the reader would also turn quoted empty text into null.
-        options = {**CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", **options}
+        options = {**STRICT_CSV, "nullValue": uuid.uuid4().hex, **options}
     reader = spark.read.format(file_format).schema(schema.ddl).options(**options)
 
     landed = {name for name in Folder(spark, root).names() if name.startswith("report_date=")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from functools import partial
@@ -33,11 +34,14 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFram
     Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. Percent escapes in a
     name, which ``land_files`` uses for characters that file systems dislike, are undone.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(literal_path(path))
+    # Only a recursive scan keeps Spark from taking subfolders for partitions; the filter prunes them unread.
+    folder = Folder(spark, path)
+    files = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    files = files.where(F.regexp_count("_metadata.file_path", F.lit("/+")) <= len(re.split("/+", folder.uri)))
     files = files.select(F.substring_index("path", "/", -1).alias("name"), F.col("content").alias("file_bytes"))
 
     # Spark's scan passes over empty files, but an empty delivery is a failure that must be reported.
-    empty = [name for name in Folder(spark, path).empty_files() if fnmatchcase(name, glob) and name[0] not in "_."]
+    empty = [name for name in folder.empty_files() if fnmatchcase(name, glob) and name[0] not in "_."]
     if empty:
         files = files.union(spark.createDataFrame(pa.table({"name": empty, "file_bytes": [b""] * len(empty)})))
 
@@ -46,7 +50,7 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFram
 
 
 def scan_workbook_cells(
-    files: DataFrame, sheet_pattern: str = "", width: int | None = None, na_values: Sequence[str] = NA_VALUES
+    files: DataFrame, sheet_pattern: str = "", width: int = xlsx.ALL_COLUMNS, na_values: Sequence[str] = NA_VALUES
 ) -> DataFrame:
     """Decode ``file_bytes`` into one row per non-empty cell; the other columns of ``files`` are kept.
 
@@ -100,7 +104,13 @@ def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") != xlsx.UNREADABLE)
 
 
+def decoded_files(decoded: DataFrame) -> DataFrame:
+    """One row per file. ``detail`` is the error for a file that did not open, and null for the others."""
+    first_markers = decoded.where((F.col("row_idx") < 0) & (F.col("sheet_idx") <= 0))
+    detail = F.when(F.col("kind") == xlsx.UNREADABLE, F.col("val"))
+    return first_markers.withColumn("detail", detail).drop(*xlsx.RAW_CELL.names)
+
+
 def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """The files that did not open, with the ``reason`` ``unreadable`` and the error as ``detail``."""
-    markers = decoded.where(F.col("kind") == xlsx.UNREADABLE)
-    return markers.withColumns({"reason": F.col("kind"), "detail": F.col("val")}).drop(*xlsx.RAW_CELL.names)
+    """The files that did not open, with the error as ``detail`` and the ``reason`` ``unreadable``."""
+    return decoded_files(decoded).where(F.isnotnull("detail")).withColumn("reason", F.lit(xlsx.UNREADABLE))

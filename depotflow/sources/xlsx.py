@@ -11,7 +11,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -30,14 +33,20 @@ RAW_CELL = pa.schema(
 SHEET_MARKER = "sheet"
 UNREADABLE = "unreadable"
 
-# From the Office Open XML standard: the cell types, and the built-in date and time number formats.
+# From the Office Open XML standard: the cell types, the built-in date and time formats, and a sheet's width.
 CELL_KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "b": "bool", "d": "iso_date"}
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+ALL_COLUMNS = 16_384
 
 # The parts of a format code that say nothing about dates: quotes, escapes, padding and colours.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+# What unzipping a damaged file raises, and what reading damaged XML does.
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_XML_ERRORS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError, OverflowError)
+
+_CELLS_PER_BATCH = 50_000
 
 
 def is_date_format(code: str) -> bool:
@@ -71,35 +80,44 @@ def _string(item: ElementTree.Element, ns: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
+
+
+def _rows(sheet: IO[bytes], row_tag: str) -> Iterator[ElementTree.Element]:
+    """A sheet's rows, of which only a few are in memory at a time."""
+    parser = ElementTree.XMLPullParser()
+    while chunk := sheet.read(1 << 16):
+        parser.feed(chunk)
+        for row in [element for _, element in parser.read_events() if element.tag == row_tag]:
+            yield row
+            row.clear()
+    parser.close()
 
 
-def _sheet_cells(sheet, ns: str, strings: list[str], date_kinds: dict[str, str], width: int | None) -> Iterator[tuple]:
-    row_tag, value_tag, inline_tag = f"{ns}row", f"{ns}v", f"{ns}is"
-    row_idx = -1
-    for _, row in ElementTree.iterparse(sheet):
-        if row.tag != row_tag:
-            continue
+def _sheet_cells(
+    sheet: IO[bytes], ns: str, strings: list[str], date_kinds: dict[str, str], width: int
+) -> Iterator[tuple]:
+    value_tag, inline_tag = f"{ns}v", f"{ns}is"
+    row_idx, columns = -1, {}
+    for row in _rows(sheet, f"{ns}row"):
         row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
         for cell in row:
-            address, cell_type = cell.get("r"), cell.get("t", "n")
-            col_idx = _column_index(address) if address else col_idx + 1
-            if width is not None and col_idx >= width:
+            letters, cell_type = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
+            if letters and letters not in columns:
+                columns[letters] = _column_index(letters)
+            col_idx = columns.get(letters, col_idx + 1)
+            if col_idx >= width:
                 break
-            inline = cell.find(inline_tag)
+            inline = cell.find(inline_tag) if cell_type == "inlineStr" else None
             value = cell.findtext(value_tag) if inline is None else _string(inline, ns)
             if value and cell_type == "n":
                 yield row_idx, col_idx, date_kinds.get(cell.get("s", "0"), "number"), value
             elif value and cell_type in CELL_KINDS:
                 yield row_idx, col_idx, CELL_KINDS[cell_type], strings[int(value)] if cell_type == "s" else value
-        row.clear()
 
 
-def raw_cells(content: bytes, sheet_pattern: str = "", width: int | None = None) -> Iterator[tuple]:
+def raw_cells(content: bytes, sheet_pattern: str, width: int) -> Iterator[tuple]:
     """``RAW_CELL`` rows: a marker for every sheet, and the first ``width`` columns of the matching ones."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_part = _linked_parts(archive, "")["officeDocument"]
@@ -115,24 +133,29 @@ def raw_cells(content: bytes, sheet_pattern: str = "", width: int | None = None)
         for sheet_idx, sheet in enumerate(sheets):
             tab = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             yield sheet_idx, tab["name"], -1, -1, SHEET_MARKER, ""
-            if re.match(sheet_pattern, tab["name"]):
-                with archive.open(parts[tab["id"]]) as part:
+            with archive.open(parts[tab["id"]]) as part:
+                if width and re.match(sheet_pattern, tab["name"], re.ASCII):
                     for cell in _sheet_cells(part, ns, strings, date_kinds, width):
                         yield sheet_idx, tab["name"], *cell
+                else:
+                    # Whether a file opens must not depend on which of its sheets are wanted.
+                    expat.ParserCreate().ParseFile(part)
 
 
-def decode_files(files: Iterable[pa.RecordBatch], sheet_pattern: str, width: int | None) -> Iterator[pa.RecordBatch]:
+def decode_files(files: Iterable[pa.RecordBatch], sheet_pattern: str, width: int) -> Iterator[pa.RecordBatch]:
     """Replace ``file_bytes`` by raw cells. A file with any damage gives only an ``UNREADABLE`` marker."""
     for batch in files:
         labels = batch.drop_columns(["file_bytes"])
         for index, content in enumerate(batch["file_bytes"]):
             try:
-                cells = _as_columns(raw_cells(content.as_py(), sheet_pattern, width))
-            except _DAMAGE as error:
-                cells = _as_columns([(-1, "", -1, -1, UNREADABLE, f"{type(error).__name__}: {error}")])
-            repeated = [pa.repeat(label[index], len(cells[0])) for label in labels.columns]
-            yield pa.record_batch(repeated + cells, names=labels.schema.names + RAW_CELL.names)
+                chunks = list(_as_columns(raw_cells(content.as_py(), sheet_pattern, width)))
+            except (*_ZIP_ERRORS, *_XML_ERRORS) as error:
+                chunks = _as_columns(iter([(-1, "", -1, -1, UNREADABLE, f"{type(error).__name__}: {error}")]))
+            for cells in chunks:
+                repeated = [pa.repeat(label[index], len(cells[0])) for label in labels.columns]
+                yield pa.record_batch(repeated + cells, names=labels.schema.names + RAW_CELL.names)
 
 
-def _as_columns(rows: Iterable[tuple]) -> list[pa.Array]:
-    return [pa.array(values, field.type) for values, field in zip(zip(*rows), RAW_CELL)]
+def _as_columns(rows: Iterator[tuple]) -> Iterator[list[pa.Array]]:
+    while chunk := list(islice(rows, _CELLS_PER_BATCH)):
+        yield [pa.array(values, field.type) for values, field in zip(zip(*chunk), RAW_CELL)]

@@ -13,6 +13,7 @@ from depotflow.layouts.feeds import RIDERSHIP_FEED
 from depotflow.operators.days import shifted_days
 from depotflow.operators.keyed import last_write_wins
 from depotflow.schemas import LINE_COLUMNS, LINE_ID, STOP_COUNTS, DatedSchema, TableSpec
+from depotflow.session import run_together
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.streaming.runner import start_stream
 
@@ -58,9 +59,9 @@ def start_hourly_boardings(warehouse: Warehouse, lines: DataFrame, every: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, rejected = RIDERSHIP_FEED.check(batch)
-        warehouse.quarantine(RIDERSHIP_FEED.name).add(rejected, f"{HOURLY_BOARDINGS.name}-{batch_id}")
-        reported = warehouse.day_log(REPORTED_COUNTS)
-        days = reported.add(good)
+        reported, quarantine = warehouse.day_log(REPORTED_COUNTS), warehouse.quarantine(RIDERSHIP_FEED.name)
+        entry = f"{HOURLY_BOARDINGS.name}-{batch_id}"
+        days, _ = run_together(warehouse.spark, lambda: reported.add(good), lambda: quarantine.add(rejected, entry))
         warehouse.parquet_table(HOURLY_BOARDINGS).replace_days(hourly_boardings(reported.read(days)), days)
 
     return start_stream(warehouse, HOURLY_BOARDINGS.name, lines, handle, every)

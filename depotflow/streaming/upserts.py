@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.layouts.feeds import Feed
 from depotflow.layouts.ferry import split_overflows
+from depotflow.operators.constraints import Checked
 from depotflow.operators.keyed import union_batches
-from depotflow.plans.ferry_load import read_ferry_logs
-from depotflow.schemas import FERRY_RIDERS, LINE_COLUMNS, LINE_ID
-from depotflow.session import checkpoint
+from depotflow.plans import ferry_load
+from depotflow.schemas import FERRY_RIDERS, LINE_COLUMNS, LINE_ID, TableSpec
+from depotflow.session import run_together
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import deliveries_for, spread_files
 from depotflow.streaming.runner import start_stream
@@ -19,40 +22,45 @@ from depotflow.streaming.runner import start_stream
 DELIVERED_FERRY_RIDERS = FERRY_RIDERS.with_columns(delivery_id="bigint")
 
 
-def apply_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch_name: str) -> None:
-    """Upsert one batch of a feed, in which the latest report's last line wins."""
-    good, rejected = feed.check(lines)
-    warehouse.quarantine(feed.name).add(rejected, batch_name)
-    warehouse.parquet_table(feed.table.with_columns(**LINE_COLUMNS)).upsert(good, LINE_ID, keep_later=True)
-
-
 def start_feed_upsert(warehouse: Warehouse, lines: DataFrame, feed: Feed, every: str | None = None) -> StreamingQuery:
-    """Keep a feed's table current from a stream of its lines, so that corrections replace earlier values."""
-    name = f"{feed.name}_upsert"
+    """Keep a feed's table current from a stream of its lines. The last line of the latest report wins."""
+    spec = feed.table.with_columns(**LINE_COLUMNS)
+    return _start_upsert(warehouse, feed.name, lines, feed.check, spec, LINE_ID, every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_lines(warehouse, feed, batch, f"{name}-{batch_id}")
 
-    return start_stream(warehouse, name, lines, handle, every)
+def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Update ferry riders as each log is delivered. A day that a newer or broken log lacks keeps its value."""
+    logs = deliveries_for(deliveries, ferry_load.LOAD)
+    return _start_upsert(warehouse, ferry_load.LOAD, logs, _ferry_totals, DELIVERED_FERRY_RIDERS, ["delivery_id"], every)
 
 
-def apply_ferry_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch_name: str) -> None:
-    """Upsert the daily totals of one batch of ferry logs. Per route and day the highest delivery wins."""
+def _ferry_totals(deliveries: DataFrame) -> Checked:
     # Each delivery stands in a folder of its own number, which keeps those of one path apart.
     own_path = F.concat_ws("/", "delivery_id", "file_path").alias("file_path")
-    per_file, unread = read_ferry_logs(spread_files(deliveries_for(deliveries, "ferry")).select(own_path, "file_bytes"))
+    per_file, unread = ferry_load.read_ferry_logs(spread_files(deliveries).select(own_path, "file_bytes"))
     numbered = per_file.withColumn("delivery_id", F.substring_index("file_path", "/", 1).cast("bigint"))
-    totals, overflows = split_overflows(checkpoint(numbered))
+    totals, overflows = split_overflows(numbered)
+    return Checked(totals.drop("file_path"), union_batches([unread, overflows]))
 
-    warehouse.quarantine("ferry").add(union_batches([unread, overflows]), batch_name)
-    warehouse.parquet_table(DELIVERED_FERRY_RIDERS).upsert(totals.drop("file_path"), ["delivery_id"], keep_later=True)
 
-
-def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Update ferry riders as each log is delivered. A day that a newer or broken log lacks keeps its value."""
-    name = "ferry_upsert"
+def _start_upsert(
+    warehouse: Warehouse,
+    load: str,
+    stream: DataFrame,
+    check: Callable[[DataFrame], Checked],
+    spec: TableSpec,
+    order: Sequence[str],
+    every: str | None,
+) -> StreamingQuery:
+    name = f"{load}_upsert"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_ferry_deliveries(warehouse, batch, f"{name}-{batch_id}")
-
-    return start_stream(warehouse, name, deliveries, handle, every)
+        good, rejected = check(batch)
+        # If either write fails, the whole batch is replayed, so neither has to wait for the other.
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.parquet_table(spec).upsert(good, order, keep_later=True),
+            lambda: warehouse.quarantine(load).add(rejected, f"{name}-{batch_id}"),
+        )
+
+    return start_stream(warehouse, name, stream, handle, every)

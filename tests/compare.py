@@ -5,16 +5,12 @@ from collections import Counter
 
 import duckdb
 
-from depotflow import schemas
+from depotflow.queries.sql import equivalent_sql
+from depotflow.schemas import INPUTS
+from tests import delivered
 
-INPUTS = (
-    schemas.ARRIVAL_LINES,
-    schemas.RUNTIME_LINES,
-    schemas.RIDERSHIP_LINES,
-    schemas.DELIVERIES,
-    schemas.CELLS,
-    *schemas.TABLES,
-)
+STATEMENTS = equivalent_sql()
+EXACT_QUERIES = [*STATEMENTS, *delivered.STATEMENTS]
 
 SPARK_TYPES = {
     "varchar": "string",
@@ -25,39 +21,43 @@ SPARK_TYPES = {
 
 
 def connect(data_dir):
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for schema in INPUTS:
         connection.execute(f"CREATE VIEW {schema.name} AS SELECT * FROM '{data_dir}/{schema.name}.parquet'")
     return connection
 
 
-def _exact_part(row):
-    """A row as text, with each float reduced to the fact that it is one."""
-    values = (sorted(value.items()) if isinstance(value, dict) else value for value in row)
-    return repr(["float" if isinstance(value, float) else value for value in values])
+def expected_result(connection, data_dir, name):
+    """What the query of that name must return, as a DuckDB relation."""
+    if name in STATEMENTS:
+        return connection.sql(STATEMENTS[name])
+    return delivered.expected_result(connection, data_dir, name)
 
 
-def _floats(row):
-    return [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+def _split(table):
+    """Each row as the text of its exact values, beside its floats."""
+    for row in zip(*(column.to_pylist() for column in table.columns)):
+        exact = repr([float if isinstance(value, float) else value for value in row])
+        yield exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
 
 def assert_same_rows(actual, expected):
-    """The same rows, as often, in any order. Floats may differ by rounding."""
-    found, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
+    """Two Arrow tables have the same rows, as often, in any order. Floats may differ by rounding."""
+    actual, expected = sorted(_split(actual)), sorted(_split(expected))
+    found, wanted = (Counter(exact for exact, _ in rows) for rows in (actual, expected))
     extra, lacking = list(found - wanted), list(wanted - found)
     assert not extra and not lacking, f"{len(extra)} unexpected: {extra[:3]}\n{len(lacking)} missing: {lacking[:3]}"
 
-    def in_order(rows):
-        return sorted((_exact_part(row), floats) for row in rows if (floats := _floats(row)))
-
-    for (row, found), (_, wanted) in zip(in_order(actual), in_order(expected)):
+    for (row, found), (_, wanted) in zip(actual, expected):
         close = (math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7) for a, b in zip(found, wanted))
         assert all(close), f"{row}: {found} is not {wanted}"
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(sql_type).lower(), str(sql_type).lower()) for sql_type in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(frame.collect(), expected.fetchall())
+def assert_matches(dataframe, relation):
+    """A DataFrame has the column names, types and rows of a DuckDB relation. Returns their number."""
+    types = [str(sql_type).lower() for sql_type in relation.types]
+    wanted = [(name, SPARK_TYPES.get(sql_type, sql_type)) for name, sql_type in zip(relation.columns, types)]
+    assert dataframe.dtypes == wanted, f"{dataframe.dtypes} is not {wanted}"
+    expected = relation.to_arrow_table()
+    assert_same_rows(dataframe.toArrow(), expected)
+    return len(expected)
