@@ -14,11 +14,11 @@ from depotflow.plans.backfill import Backfill
 from depotflow.plans.nightly import FEED_LOADS, TABLE_OF_LOAD, NightlyRun
 from depotflow.queries.catalog import all_queries
 from depotflow.session import build_session
+from depotflow.sinks.database import Database
 from depotflow.sinks.partitions import Period
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.extracts import scan_daily_feed
-from depotflow.streaming.jobs import STREAM_JOBS
-from depotflow.streaming.runner import watch_folder
+from depotflow.streaming.jobs import STREAM_JOBS, watch_input
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,6 +53,14 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--force", action="store_true", help="also reload the days that the tables already have")
     load.add_argument("--strict", action="store_true", help="fail on unfit input instead of quarantining it")
     load.add_argument("--database-url", help="JDBC connection string of a database to keep the tables in")
+    load.add_argument(
+        "--database-name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE[.COLUMN]", "NAME"),
+        help="what the database calls a table or a column; may be repeated",
+    )
     load.add_argument("--run-id", help="name of this run; repeat it to resume a run that was stopped")
 
     backfill = add_command("backfill", _backfill, target, reports)
@@ -61,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = add_command("stream", _stream, target)
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("folders", nargs="+", help="for each of the job's inputs, the folder in which Parquet lands")
+    stream.add_argument("folders", nargs="+", help="for each of the job's inputs, the folder in which it lands")
     stream.add_argument("--every", help='keep running, with a batch every so often, such as "5 minutes"')
 
     query = add_command("query", _query)
@@ -78,7 +86,8 @@ def _load(args: argparse.Namespace) -> None:
     inputs = {name: getattr(args, name) for name in TABLE_OF_LOAD if getattr(args, name)}
     if not inputs:
         args.error("give the path of at least one load")
-    warehouse = Warehouse(build_session(), args.warehouse, args.period, args.database_url)
+    database = Database(args.database_url, dict(args.database_name)) if args.database_url else None
+    warehouse = Warehouse(build_session(), args.warehouse, args.period, database)
     run_id = {"run_id": args.run_id} if args.run_id else {}
     _preview(NightlyRun(warehouse, args.start, args.end, args.force, args.strict, args.format, **run_id).run(inputs))
 
@@ -99,7 +108,7 @@ def _stream(args: argparse.Namespace) -> None:
     if len(args.folders) != len(job.inputs):
         args.error(f"give one folder for each of {[schema.name for schema in job.inputs]}")
     spark = build_session()
-    streams = (watch_folder(spark, folder, schema.ddl) for folder, schema in zip(args.folders, job.inputs))
+    streams = (watch_input(spark, folder, schema) for folder, schema in zip(args.folders, job.inputs))
     job.start(Warehouse(spark, args.warehouse, args.period), *streams, every=args.every).awaitTermination()
 
 

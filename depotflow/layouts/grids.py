@@ -43,8 +43,8 @@ def trimmed_grids(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFr
     return sheets.trim_sheet(counted, layout.banner_rows, layout.footer_rows)
 
 
-def grid_rows(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFrame:
-    """Body rows with the ``route`` and ``block_text`` written on them, and their other ``cells``."""
+def labelled_cells(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFrame:
+    """Body cells with their column's day, and the ``route`` and ``block_text`` written on their row."""
     dense = sheets.drop_sparse_columns(trimmed_grids(cells, layout), layout.min_column_cells)
     return sheets.label_leading_columns(dense, LABELS)
 
@@ -54,9 +54,9 @@ def drop_subtotal_rows(rows: DataFrame, layout: GridLayout = MONTHLY_GRID) -> Da
     return rows.where(F.col("block_text") != layout.subtotal_label)
 
 
-def block_rows(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFrame:
-    """The rows that count a block. A route is written only on its first row, so labels fill downward."""
-    return drop_subtotal_rows(sheets.forward_fill(grid_rows(cells, layout), LABELS), layout)
+def block_cells(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFrame:
+    """The cells of the rows that count a block. A route stands only on its first row, so labels fill downward."""
+    return drop_subtotal_rows(sheets.forward_fill(labelled_cells(cells, layout), LABELS), layout)
 
 
 def keep_measure_cells(cells: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def keep_measure_cells(cells: DataFrame) -> DataFrame:
 
 def grid_records(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> DataFrame:
     """One record per route, block and day, with the position of its cell. Nothing is checked or merged."""
-    return keep_measure_cells(sheets.unpivot_dates(block_rows(cells, layout))).select(
+    return keep_measure_cells(sheets.unpivot_dates(block_cells(cells, layout))).select(
         *CELL,
         "service_date",
         *LABELS,
@@ -85,7 +85,7 @@ def require_date_header(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) ->
     columns = sheets.profile_columns(sheets.mark_zones(cells, layout.banner_rows, layout.footer_rows))
     kept = F.col("body_cells") >= layout.min_column_cells
     placed = columns.withColumn("place", F.count_if(kept).over(Window.partitionBy(*SHEET).orderBy("col_idx")))
-    dated = kept & (F.col("place") > len(LABELS)) & (F.col("header.kind") == "datetime")
+    dated = kept & (F.col("place") > len(LABELS)) & F.col("service_date").isNotNull()
     counted = placed.groupBy(*SHEET, "sheet_name").agg(
         F.count_if(kept).cast("int").alias("kept_columns"), F.count_if(dated).cast("int").alias("date_columns")
     )

@@ -22,10 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where(F.col("a") != F.col("b"))
     links = checkpoint(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    while True:
+    while not _only_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
+    return links
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node that has a root takes part in no other link."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    return ends.groupBy("node").agg((F.bool_or("has_root") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
@@ -35,17 +40,14 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the lowest node that its root points to."""
     joined = salted_join(links, _lowest_roots(links).withColumnRenamed("node", "root"), ["root"], ["node"], "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved"))
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Where a node has several roots, hang the others from the lowest."""
     joined = salted_join(links, _lowest_roots(links), ["node"], ["root"])
-    extra = F.col("root") != F.col("lowest")
-    node = F.when(extra, F.col("root")).otherwise(F.col("node"))
-    return joined.groupBy(node.alias("node"), F.col("lowest").alias("root")).agg(
-        F.bool_or(F.col("moved") | extra).alias("moved")
-    )
+    node = F.when(F.col("root") != F.col("lowest"), F.col("root")).otherwise(F.col("node"))
+    return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def name_components(members: DataFrame, edges: DataFrame, name: str, weight: str) -> DataFrame:

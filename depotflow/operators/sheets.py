@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SHEET = ("file_path", "sheet_idx")
@@ -26,6 +26,16 @@ def _in_zone(zone: str) -> Column:
     return F.col("zone") == zone
 
 
+def _whole_sheet(order: str) -> WindowSpec:
+    """A window over all of a sheet. Naming the order that the next step needs saves Spark a second sort."""
+    return Window.partitionBy(*SHEET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _header_date() -> Column:
+    """The day of a header cell that is a real date. A date typed as text does not count."""
+    return F.when(_in_zone("header") & (F.col("kind") == "datetime"), F.substring("val", 1, 10).try_cast("date"))
+
+
 def prefix_pattern(prefixes: Sequence[str]) -> str:
     """A regular expression for text that starts with one of ``prefixes``, in any case."""
     return f"^(?i:{'|'.join(map(re.escape, prefixes))})" if prefixes else "(?!)"
@@ -41,7 +51,7 @@ def mark_zones(cells: DataFrame, skip: int = 0, footer: int = 0) -> DataFrame:
     row = F.col("row_idx")
     zone = F.when(row < skip, "banner").when(row == skip, "header")
     if footer:
-        zone = zone.when(row > F.max(row).over(Window.partitionBy(*SHEET)) - footer, "footer")
+        zone = zone.when(row > F.max(row).over(_whole_sheet("col_idx")) - footer, "footer")
     return cells.withColumn("zone", zone.otherwise("body"))
 
 
@@ -51,9 +61,9 @@ def trim_sheet(cells: DataFrame, skip: int = 0, footer: int = 0) -> DataFrame:
 
 
 def profile_columns(cells: DataFrame) -> DataFrame:
-    """Per sheet column: its ``header`` cell, its ``body_cells`` and the ``number_cells`` among them."""
+    """Per sheet column: the ``service_date`` over it, its ``body_cells`` and the ``number_cells`` among them."""
     return cells.groupBy(*COLUMN, "sheet_name").agg(
-        F.max(F.when(_in_zone("header"), _cell())).alias("header"),
+        F.max(_header_date()).alias("service_date"),
         F.count_if(_in_zone("body")).cast("int").alias("body_cells"),
         F.count_if(_in_zone("body") & (F.col("kind") == "number")).cast("int").alias("number_cells"),
     )
@@ -66,30 +76,25 @@ def drop_sparse_columns(cells: DataFrame, min_values: int) -> DataFrame:
 
 
 def label_leading_columns(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per body row, in which the sheet's first remaining columns become the text columns ``names``.
+    """Give each body cell its row's labels: the text in the sheet's first remaining columns, as ``names``.
 
-    The rest of the row is the array ``cells``, each entry with the header that stands over it.
+    Each cell also gets the ``service_date`` over it, which is null under any other header.
+    ``is_label`` marks the cells of those first columns themselves.
     """
-    header = F.max(F.when(_in_zone("header"), _cell())).over(Window.partitionBy(*COLUMN))
+    day = F.max(_header_date()).over(Window.partitionBy(*COLUMN))
     place = F.dense_rank().over(Window.partitionBy(*SHEET).orderBy("col_idx"))
-    body = cells.withColumns({"header": header, "place": place}).where(_in_zone("body"))
-    labels = [F.max(F.when(F.col("place") == n, F.col("val"))).alias(name) for n, name in enumerate(names, 1)]
-    others = F.collect_list(F.when(F.col("place") > len(names), F.struct("col_idx", "header", "kind", "val")))
-    return body.groupBy(*ROW).agg(*labels, others.alias("cells"))
+    body = cells.withColumns({"service_date": day, "place": place}).where(_in_zone("body"))
+    labels = {
+        name: F.max(F.when(F.col("place") == number, F.col("val"))).over(Window.partitionBy(*ROW))
+        for number, name in enumerate(names, 1)
+    }
+    is_label = (F.col("place") <= len(names)).alias("is_label")
+    return body.withColumns(labels).select(*ROW, *names, "col_idx", "kind", "val", "service_date", is_label)
 
 
-def unpivot_dates(rows: DataFrame) -> DataFrame:
-    """One row per entry of ``cells``, with the ``service_date`` over it (null under any other header)."""
-    return (
-        rows.select("*", F.inline("cells"))
-        .withColumn("service_date", header_date(F.col("header")))
-        .drop("cells", "header")
-    )
-
-
-def header_date(header: Column) -> Column:
-    """The day of a header cell that is a real date. A date typed as text does not count."""
-    return F.when(header["kind"] == "datetime", F.substring(header["val"], 1, 10).try_cast("date"))
+def unpivot_dates(labelled: DataFrame) -> DataFrame:
+    """The long form of a sheet with a column per day: each cell beside the labels, which are no longer rows."""
+    return labelled.where(~F.col("is_label")).drop("is_label")
 
 
 def forward_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,7 +120,7 @@ def bind_by_header(cells: DataFrame, required: Mapping[str, str], optional: Mapp
     wins. A sheet without a required header gives no rows; a missing optional one gives nulls.
     """
     headers = {**required, **optional}
-    column, sheet = F.col("col_idx"), Window.partitionBy(*SHEET)
+    column, sheet = F.col("col_idx"), _whole_sheet("row_idx")
     located = cells.withColumns(
         {
             name: F.min(F.when(_in_zone("header") & (F.col("val") == text), column)).over(sheet)

@@ -30,8 +30,7 @@ def load_ridership_grids(
     Where workbooks disagree, the one whose name sorts last wins. Returns the status of each file,
     as described at ``ingest_files_once``.
     """
-    name = F.col("file_path")
-    files = scan_files(warehouse.spark, path).withColumns({"file_name": name, "file_order": name})
+    files = in_name_order(scan_files(warehouse.spark, path))
     return ingest_files_once(warehouse, files, layout, strict).drop("file_name", "file_order")
 
 
@@ -46,6 +45,11 @@ def load_grid_deliveries(warehouse: Warehouse, folder: str, layout: GridLayout =
     return status.withColumnRenamed("file_order", "delivery_id")
 
 
+def in_name_order(files: DataFrame) -> DataFrame:
+    """Prepare the files of one folder for ``ingest_files_once``, so that a later name wins."""
+    return files.withColumns({"file_name": F.col("file_path"), "file_order": F.col("file_path")})
+
+
 def ingest_files_once(
     warehouse: Warehouse, files: DataFrame, layout: GridLayout = MONTHLY_GRID, strict: bool = False
 ) -> DataFrame:

@@ -89,11 +89,12 @@ class NightlyRun:
 
 
 def _table_state(table: KeyedTable, rows_before: int) -> DataFrame:
-    per_day = table.read().groupBy(F.col(table.spec.day_column).cast("date").alias("day")).count()
-    return per_day.agg(
+    # Rows and days are counted apart, which a Parquet table can do without decoding a column.
+    rows = table.read().agg(F.count("*").alias("rows"))
+    return union_batches([rows, table.loaded_dates()]).agg(
         F.lit(table.spec.name).alias("table_name"),
         F.lit(rows_before).cast("bigint").alias("rows_before"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("rows_after"),
-        F.count("*").alias("days_after"),
+        F.sum("rows").alias("rows_after"),
+        F.count("day").alias("days_after"),
         F.max("day").alias("last_day"),
     )

@@ -30,7 +30,7 @@ from depotflow.schemas import (
     TABLES,
 )
 from depotflow.session import run_together, scratch_folder
-from depotflow.sinks.database import embedded_database
+from depotflow.sinks.database import Database
 from depotflow.sources.extracts import land_daily_extracts, scan_daily_feed
 from depotflow.sources.inbox import deliveries_for, land_files, to_numbered_names
 from depotflow.sources.tables import export_path, scan_table
@@ -90,7 +90,7 @@ def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load_runtimes(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Run the bus run load against the database at ``url``; by default, one inside this process."""
-    warehouse = replace(rehearsal(spark, data_dir), database_url=url or embedded_database(spark))
+    warehouse = replace(rehearsal(spark, data_dir), database=Database(url) if url else Database.embedded(spark))
     table = warehouse.table(RUNTIMES)
     table.upsert(scan_table(spark, data_dir, RUNTIMES))
     load_feed(warehouse, RUNTIME_FEED, export_path(data_dir, RUNTIME_LINES), end=LAST_REPORT_DAY)
@@ -131,7 +131,7 @@ def load_ferry_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_workbooks(spark, data_dir, "ferry")
 
 
-def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Let all grid deliveries reach a folder in order, over several runs. Returns what became of each."""
     warehouse, folder = rehearsal(spark, data_dir, BLOCK_RIDERS), scratch_folder(spark, "grids")
     deliveries = to_numbered_names(deliveries_for(scan_table(spark, data_dir, DELIVERIES), "grids"))

@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from depotflow.layouts import dispatch, ferry, grids
 from depotflow.layouts.grids import LABELS, MONTHLY_GRID
 from depotflow.operators import sheets
-from depotflow.queries.inputs import delivered_cells, dispatch_cells, ferry_cells, grid_cells, landed_workbooks
-from depotflow.schemas import DELIVERIES
+from depotflow.plans.grid_load import LEDGER, LEDGER_SCHEMA
+from depotflow.queries.inputs import (
+    delivered_cells,
+    dispatch_cells,
+    ferry_cells,
+    grid_cells,
+    landed_workbooks,
+    rehearsal,
+)
+from depotflow.schemas import BLOCK_RIDERS, DELIVERIES
 from depotflow.sources import workbooks
 from depotflow.sources.tables import scan_table
+from depotflow.streaming.workbooks import start_grid_ingest
 
 
 def _flat(rows: DataFrame) -> DataFrame:
@@ -42,6 +51,13 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.only_cells(delivered_cells(spark, data_dir, "ferry"))
 
 
+def ingest_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grids that a watched folder has imported in full, and will therefore not load again."""
+    warehouse, folder = rehearsal(spark, data_dir, BLOCK_RIDERS), landed_workbooks(spark, data_dir, "grids")
+    start_grid_ingest(warehouse, workbooks.watch_files(spark, folder)).awaitTermination()
+    return warehouse.journal(LEDGER).read(LEDGER_SCHEMA)
+
+
 def exclude_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid sheets that are not left out by name, with their sizes."""
     return _sheet_sizes(sheets.exclude_sheets(grid_cells(spark, data_dir), MONTHLY_GRID.skipped_sheets))
@@ -59,7 +75,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid row with the route and block that are written on it."""
-    return grids.grid_rows(grid_cells(spark, data_dir)).drop("cells")
+    return grids.labelled_cells(grid_cells(spark, data_dir)).select(*sheets.ROW, *LABELS).distinct()
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +90,7 @@ def drop_subtotal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the block rows, text and row totals included, each with the day that stands over it."""
-    return sheets.unpivot_dates(grids.block_rows(grid_cells(spark, data_dir)))
+    return sheets.unpivot_dates(grids.block_cells(grid_cells(spark, data_dir)))
 
 
 def keep_measure_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from depotflow.schemas import (
     STOP_COUNTS,
 )
 from depotflow.session import checkpoint
-from depotflow.sinks.database import DatabaseTable, embedded_database
+from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sources import extracts, tables
 
 
@@ -119,7 +119,7 @@ def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The exported grids upserted into a database copy of the hand count table, read back from there."""
-    table = DatabaseTable(spark, BLOCK_RIDERS, url or embedded_database(spark))
+    table = DatabaseTable(spark, BLOCK_RIDERS, Database(url) if url else Database.embedded(spark))
     table.ensure()
     table.upsert(tables.scan_table(spark, data_dir, BLOCK_RIDERS))
     table.upsert(_exported_hand_counts(spark, data_dir))

@@ -70,8 +70,8 @@ def grid_dropped_days(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) -> Da
     """Days that the grid load loses without a word, because their column is nearly empty."""
     return (
         sheets.profile_columns(grids.trimmed_grids(cells, layout))
-        .where((F.col("header.kind") == "datetime") & (F.col("body_cells") < layout.min_column_cells))
-        .select(*sheets.COLUMN, sheets.header_date(F.col("header")).alias("service_date"), "body_cells", "number_cells")
+        .where(F.col("service_date").isNotNull() & (F.col("body_cells") < layout.min_column_cells))
+        .select(*sheets.COLUMN, "service_date", "body_cells", "number_cells")
     )
 
 
@@ -80,16 +80,16 @@ def grid_subtotal_check(cells: DataFrame, layout: GridLayout = MONTHLY_GRID) ->
 
     The load discards subtotals, but one that disagrees points to a mistyped count.
     """
-    above = Window.partitionBy(*sheets.SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
-    rows = (
-        grids.grid_rows(cells, layout)
+    above = Window.partitionBy(*sheets.SHEET).orderBy("row_idx").rangeBetween(Window.unboundedPreceding, -1)
+    sections = (
+        grids.labelled_cells(cells, layout)
         .withColumn("is_subtotal", F.col("block_text").eqNullSafe(layout.subtotal_label))
         .withColumn("section", F.count_if("is_subtotal").over(above))
     )
     block_sum = F.sum(F.when(F.col("is_subtotal"), 0).otherwise(F.col("stated")))
     computed = block_sum.over(Window.partitionBy(*sheets.COLUMN, "section")).try_cast("decimal(20,4)")
     return (
-        grids.keep_measure_cells(sheets.unpivot_dates(rows))
+        grids.keep_measure_cells(sheets.unpivot_dates(sections))
         .withColumn("stated", F.col("val").try_cast("decimal(20,4)"))
         .withColumn("computed", computed)
         .where("is_subtotal")

@@ -94,6 +94,8 @@ DELIVERIES = Schema(
     },
 )
 
+WORKBOOKS = Schema("workbooks", {"file_path": "string", "file_bytes": "binary"})
+
 # One row per non-empty cell. A DataFrame has no order, so the zero-based position is data.
 CELLS = Schema(
     "workbook_cells",

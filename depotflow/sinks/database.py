@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from depotflow.operators.days import collect_days, day_ranges
 from depotflow.schemas import TableSpec
 from depotflow.sinks.table import KeyedTable
 
+TIMESTAMP_TEXT = "VARCHAR(26)"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -35,116 +37,147 @@ class Dialect:
 
 # By the name that follows "jdbc:". Derby's own timestamps skip the JVM's daylight-saving gap.
 DIALECTS = {
-    "derby": Dialect(long_text="VARCHAR(32672)", timestamp="VARCHAR(26)", ignores_trailing_spaces=True),
+    "derby": Dialect(long_text="VARCHAR(32672)", timestamp=TIMESTAMP_TEXT, ignores_trailing_spaces=True),
     "sqlserver": Dialect("NVARCHAR({})", "NVARCHAR(MAX)", "DATETIME2(6)", ignores_trailing_spaces=True, merge_end=";"),
 }
 
 
-def embedded_database(spark: SparkSession) -> str:
-    """The connection string of a new in-memory database. Only this process sees it, so it needs local mode."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:depotflow{uuid.uuid4().hex};create=true"
+@dataclass(frozen=True)
+class Database:
+    """A JDBC connection string, to be used over at most ``connections`` connections per table.
+
+    ``names`` is for a database that already has the tables under other names. It maps a table, as
+    in ``stored_arrivals``, or a column, as in ``stored_arrivals.service_date``, to its name there.
+    """
+
+    url: str = field(repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 8
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new in-memory database. Only this process sees it, so it needs local mode."""
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(f"jdbc:derby:memory:depotflow{uuid.uuid4().hex};create=true")
+
+    @property
+    def dialect(self) -> Dialect:
+        return DIALECTS.get(self.url.split(":")[1], Dialect())
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        with self._connect(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def has(self, spark: SparkSession, table: str, column: str = "%") -> bool:
+        """Whether the table exists, and has the column if one is named."""
+        with self._connect(spark) as connection:
+            return connection.getMetaData().getColumns(None, connection.getSchema(), table, column).next()
+
+    def _connect(self, spark: SparkSession):
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url))
 
 
 class DatabaseTable(KeyedTable):
-    """A table with a primary key, read and written over at most ``connections`` connections.
+    """A database table with a primary key.
 
-    Where the database takes ``'CC1'`` and ``'CC1 '`` as equal, each text key has a companion
-    ``<name>_length`` column in the primary key, so that keys still compare exactly.
+    Where the database takes ``'CC1'`` and ``'CC1 '`` as equal, a table created here has a companion
+    ``<name>_length`` column for each text key in its primary key, so that keys still compare exactly.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, url: str, connections: int = 8):
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: Database):
         super().__init__(spark, spec)
-        self.url = url
-        self.connections = connections
-        self.dialect = DIALECTS.get(url.split(":")[1], Dialect())
-        padded = [key for key in spec.keys if self.dialect.ignores_trailing_spaces and spec.columns[key] == "string"]
-        self._length_of = {f"{key}_length": key for key in padded}
-        self._types = {name: self._type_of(name) for name in spec.columns} | dict.fromkeys(self._length_of, "INT")
+        self.database = database
+        self.name = database.names.get(spec.name, spec.name)
+        text_keys = [key for key in spec.keys if spec.columns[key] == "string"]
+        self._length_of = {f"{key}_length": key for key in text_keys if database.dialect.ignores_trailing_spaces}
         # The day leads the primary key, so that its index also serves reads of a range of days.
         self._primary_key = list(dict.fromkeys([spec.day_column, *spec.keys, *self._length_of]))
 
     def ensure(self) -> None:
-        if not self._exists(self.spec.name):
-            self._execute(self.create_statement())
+        if not self.database.has(self.spark, self.name):
+            self.database.execute(self.spark, self.create_statement())
 
     def loaded_dates(self) -> DataFrame:
-        query = f'SELECT DISTINCT CAST("{self.spec.day_column}" AS DATE) AS "day" FROM "{self.spec.name}"'
-        return self.spark.read.jdbc(self.url, f"({query}) q")
+        query = f'SELECT DISTINCT CAST({self._column(self.spec.day_column)} AS DATE) AS "day" FROM "{self.name}"'
+        return self.spark.read.jdbc(self.database.url, f"({query}) q")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, with the days shared out among the connections."""
         days = collect_days(self.loaded_dates()) if days is None else sorted(set(days))
-        share = max(math.ceil(len(days) / self.connections), 1)
+        share = max(math.ceil(len(days) / self.database.connections), 1)
         predicates = [self._on_days(days[first : first + share]) for first in range(0, len(days), share)]
-        columns = ", ".join(
-            f'CAST("{name}" AS VARCHAR(26)) AS "{name}"' if sql_type == "timestamp_ntz" else f'"{name}"'
-            for name, sql_type in self.spec.columns.items()
-        )
-        query = f'(SELECT {columns} FROM "{self.spec.name}") q'
-        return self.conform(self.spark.read.jdbc(self.url, query, predicates=predicates or ["1 = 0"]))
+
+        def fetched(name: str, sql_type: str) -> str:
+            return f'CAST({self._column(name)} AS {sql_type}) AS "{name}"'
+
+        as_text = {name: TIMESTAMP_TEXT for name, kind in self.spec.columns.items() if kind == "timestamp_ntz"}
+        columns = ", ".join(fetched(name, as_text.get(name, self._type(name))) for name in self.spec.columns)
+        query = f'(SELECT {self._column(self.spec.day_column)} AS filed_at, {columns} FROM "{self.name}") q'
+        rows = self.spark.read.jdbc(self.database.url, query, predicates=predicates or ["1 = 0"])
+        return self.conform(rows.drop("filed_at"))
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        batch = self._winners(batch, order)
-        as_text = {name: F.col(name).cast("string") for name, sql_type in batch.dtypes if sql_type == "timestamp_ntz"}
-        staged = batch.withColumns(as_text | {name: F.length(key) for name, key in self._length_of.items()})
+        spark, database = self.spark, self.database
+        rows = self._winners(batch, order)
+        as_text = {name: F.col(name).cast("string") for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"}
+        lengths = {name: F.length(key) for name, key in self._length_of.items() if database.has(spark, self.name, name)}
+        rows = rows.withColumns(as_text | lengths)
+
         landed, distinct = (f"staged_{uuid.uuid4().hex}" for _ in range(2))
         try:
-            staged.write.option("numPartitions", self.connections).jdbc(self.url, f'"{landed}"')
+            rows.write.option("numPartitions", database.connections).jdbc(database.url, f'"{landed}"')
             # A task that is retried after its commit lands its rows twice, which MERGE would refuse.
-            casts = ", ".join(f'CAST("{name}" AS {self._types[name]})' for name in staged.columns)
-            self._execute(f'CREATE TABLE "{distinct}" ({self._definitions(staged.columns)})')
-            self._execute(f'INSERT INTO "{distinct}" SELECT DISTINCT {casts} FROM "{landed}"')
-            self._execute(self.merge_statement(distinct, staged.columns))
+            typed = ", ".join(f'CAST("{name}" AS {self._type(name)})' for name in rows.columns)
+            database.execute(spark, f'CREATE TABLE "{distinct}" ({self._definitions(rows.columns)})')
+            database.execute(spark, f'INSERT INTO "{distinct}" SELECT DISTINCT {typed} FROM "{landed}"')
+            database.execute(spark, self.merge_statement(distinct, rows.columns))
         finally:
-            for table in filter(self._exists, (landed, distinct)):
-                self._execute(f'DROP TABLE "{table}"')
+            for table in (landed, distinct):
+                if database.has(spark, table):
+                    database.execute(spark, f'DROP TABLE "{table}"')
 
     def create_statement(self) -> str:
-        key = ", ".join(f'"{name}"' for name in self._primary_key)
-        return f'CREATE TABLE "{self.spec.name}" ({self._definitions(self._types)}, PRIMARY KEY ({key}))'
-
-    def merge_statement(self, source: str, columns: list[str]) -> str:
-        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in self._primary_key)
-        updates = ", ".join(f'"{name}" = s."{name}"' for name in columns if name not in self._primary_key)
-        names, values = (", ".join(f'{prefix}"{name}"' for name in columns) for prefix in ("", "s."))
+        definitions = self._definitions([*self.spec.columns, *self._length_of])
+        key = ", ".join(map(self._column, self._primary_key))
+        return f'CREATE TABLE "{self.name}" ({definitions}, PRIMARY KEY ({key}))'
+
+    def merge_statement(self, source: str, supplied: Sequence[str]) -> str:
+        keys = [self._column(name) for name in supplied if name in self._primary_key]
+        values = [self._column(name) for name in supplied if name not in self._primary_key]
+        same_key = " AND ".join(f"t.{key} = s.{key}" for key in keys)
+        updates = ", ".join(f"{value} = s.{value}" for value in values)
+        inserted = ", ".join(f"s.{column}" for column in keys + values)
         return (
-            f'MERGE INTO "{self.spec.name}" t USING "{source}" s ON {same_key}'
+            f'MERGE INTO "{self.name}" t USING "{source}" s ON {same_key}'
             + (f" WHEN MATCHED THEN UPDATE SET {updates}" if updates else "")
-            + f" WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values}){self.dialect.merge_end}"
+            + f" WHEN NOT MATCHED THEN INSERT ({', '.join(keys + values)}) VALUES ({inserted})"
+            + self.database.dialect.merge_end
         )
 
-    def _type_of(self, name: str) -> str:
-        sql_type = self.spec.columns[name]
+    def _column(self, name: str) -> str:
+        own_name = self.database.names.get(f"{self.spec.name}.{name}", name)
+        return f'"{own_name}"'
+
+    def _type(self, name: str) -> str:
+        sql_type, dialect = "int" if name in self._length_of else self.spec.columns[name], self.database.dialect
         if sql_type == "timestamp_ntz":
-            return self.dialect.timestamp
+            return dialect.timestamp
         if sql_type != "string":
             return sql_type.upper()
         if name in self.spec.max_lengths or name in self.spec.keys:
             # Limits are in characters, and a database may count two units for one.
-            return self.dialect.short_text.format(2 * self.spec.max_lengths.get(name, 50))
-        return self.dialect.long_text
+            return dialect.short_text.format(2 * self.spec.max_lengths.get(name, 50))
+        return dialect.long_text
 
-    def _definitions(self, columns: Iterable[str]) -> str:
+    def _definitions(self, names: Iterable[str]) -> str:
         required = dict.fromkeys(self._primary_key, " NOT NULL")
-        return ", ".join(f'"{name}" {self._types[name]}{required.get(name, "")}' for name in columns)
+        return ", ".join(f"{self._column(name)} {self._type(name)}{required.get(name, '')}" for name in names)
 
-    def _on_days(self, days: list[date]) -> str:
-        column = f'"{self.spec.day_column}"'
+    def _on_days(self, days: Iterable[date]) -> str:
+        midnight = "" if self.spec.columns[self.spec.day_column] == "date" else " 00:00:00"
 
         def within(first: date, last: date) -> str:
-            until = f" AND {column} < '{last + timedelta(days=1)}'" if last < date.max else ""
-            return f"({column} >= '{first}'{until})"
+            until = f" AND filed_at < '{last + timedelta(days=1)}{midnight}'" if last < date.max else ""
+            return f"(filed_at >= '{first}{midnight}'{until})"
 
         return " OR ".join(within(first, last) for first, last in day_ranges(days))
-
-    def _connect(self):
-        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url))
-
-    def _exists(self, table: str) -> bool:
-        with self._connect() as connection:
-            return connection.getMetaData().getTables(None, connection.getSchema(), table, None).next()
-
-    def _execute(self, statement: str) -> None:
-        with self._connect() as connection:
-            connection.createStatement().executeUpdate(statement)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators.constraints import refuse
 from depotflow.schemas import TABLES, DatedSchema, TableSpec
-from depotflow.sinks.database import DatabaseTable
+from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sinks.journal import DayLog, Journal
 from depotflow.sinks.parquet import ParquetTable
 from depotflow.sinks.partitions import Period
@@ -18,7 +18,7 @@ from depotflow.sinks.table import KeyedTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A shared folder. With ``database_url``, a JDBC connection string, the loads' tables are kept there.
+    """A shared folder. With a ``database``, the loads' tables are kept there instead.
 
     New Parquet tables get a partition per ``period``. The object holds no state, so a restarted
     job knows exactly what was written and nothing more.
@@ -27,13 +27,13 @@ class Warehouse:
     spark: SparkSession
     root: str
     period: Period = Period.DAY
-    database_url: str | None = field(default=None, repr=False)
+    database: Database | None = None
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """The table, created empty if it was absent."""
-        if self.database_url is None:
+        if self.database is None:
             return self.parquet_table(spec)
-        table = DatabaseTable(self.spark, spec, self.database_url)
+        table = DatabaseTable(self.spark, spec, self.database)
         table.ensure()
         return table
 

@@ -9,9 +9,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from depotflow.functions.clock import DAY_S, add_seconds
@@ -27,6 +28,8 @@ NA_VALUES = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 # The day that a date cell counts from, and the count at which the year 9999 ends, per date system.
 DATE_SYSTEMS = {"serial_1900": ("1899-12-30", 2_958_466), "serial_1904": ("1904-01-01", 2_957_004)}
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """One file, or the files directly in a folder, as ``file_path`` (the name) and ``file_bytes``.
@@ -34,17 +37,33 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFram
     Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. Percent escapes in a
     name, which ``land_files`` uses for characters that file systems dislike, are undone.
     """
-    # Only a recursive scan keeps Spark from taking subfolders for partitions; the filter prunes them unread.
-    folder = Folder(spark, path)
-    files = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    files = files.where(F.regexp_count("_metadata.file_path", F.lit("/+")) <= len(re.split("/+", folder.uri)))
-    files = files.select(F.substring_index("path", "/", -1).alias("name"), F.col("content").alias("file_bytes"))
-
+    files = _files_directly_in(spark, spark.read, path, glob)
     # Spark's scan passes over empty files, but an empty delivery is a failure that must be reported.
-    empty = [name for name in folder.empty_files() if fnmatchcase(name, glob) and name[0] not in "_."]
+    empty = [name for name in Folder(spark, path).empty_files() if fnmatchcase(name, glob) and name[0] not in "_."]
     if empty:
         files = files.union(spark.createDataFrame(pa.table({"name": empty, "file_bytes": [b""] * len(empty)})))
+    return _unescape_names(files)
+
+
+def watch_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """As ``scan_files``, but a stream in which each name appears once, when it first has a file with content."""
+    return _unescape_names(_files_directly_in(spark, spark.readStream, folder, glob))
+
+
+def _files_directly_in(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, glob: str
+) -> DataFrame:
+    # Only a recursive scan keeps Spark from taking subfolders for partitions; the filter prunes them unread.
+    reader = reader.schema(BINARY_FILE).options(pathGlobFilter=glob, recursiveFileLookup=True)
+    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
+    return (
+        reader.load(literal_path(path), "binaryFile")
+        .where(depth <= len(re.split("/+", Folder(spark, path).uri)))
+        .select(F.substring_index("path", "/", -1).alias("name"), F.col("content").alias("file_bytes"))
+    )
+
 
+def _unescape_names(files: DataFrame) -> DataFrame:
     unescaped = F.try_url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
     return files.select(F.coalesce(unescaped, "name").alias("file_path"), "file_bytes")
 

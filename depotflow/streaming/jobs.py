@@ -6,11 +6,14 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.layouts.feeds import FEEDS
-from depotflow.schemas import ARRIVAL_LINES, DELIVERIES, RIDERSHIP_LINES, RUNTIME_LINES, Schema
-from depotflow.streaming import routes, upserts, vehicles
+from depotflow.schemas import ARRIVAL_LINES, DELIVERIES, RIDERSHIP_LINES, RUNTIME_LINES, WORKBOOKS, Schema
+from depotflow.sources.workbooks import watch_files
+from depotflow.streaming import routes, upserts, vehicles, workbooks
+from depotflow.streaming.runner import watch_folder
 
 
 class StreamJob(NamedTuple):
@@ -23,9 +26,15 @@ class StreamJob(NamedTuple):
 STREAM_JOBS = {
     **{f"{feed.name}_upsert": StreamJob(partial(upserts.start_feed_upsert, feed=feed), [feed.lines]) for feed in FEEDS},
     "ferry_upsert": StreamJob(upserts.start_ferry_upsert, [DELIVERIES]),
+    "grid_ingest": StreamJob(workbooks.start_grid_ingest, [WORKBOOKS]),
     "hourly_boardings": StreamJob(routes.start_hourly_boardings, [RIDERSHIP_LINES]),
     "late_route_alerts": StreamJob(routes.start_late_route_alerts, [ARRIVAL_LINES]),
     "vehicle_sessions": StreamJob(vehicles.start_vehicle_sessions, [RIDERSHIP_LINES]),
     "last_positions": StreamJob(vehicles.start_last_positions, [RIDERSHIP_LINES]),
     "counts_in_runs": StreamJob(vehicles.start_counts_in_runs, [RIDERSHIP_LINES, RUNTIME_LINES]),
 }
+
+
+def watch_input(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """A job's input as a stream. Workbooks land as they are, and every other input as Parquet."""
+    return watch_files(spark, folder) if schema is WORKBOOKS else watch_folder(spark, folder, schema.ddl)

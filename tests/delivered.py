@@ -38,6 +38,10 @@ ON_LATEST_DELIVERIES = {
     "scan_workbook_cells": f"{BY_NAME} FROM workbook_cells WHERE row_idx >= 0 AND file_path LIKE 'ferry/%'",
     "require_date_header": f"{BY_NAME} FROM grid_statuses",
     "first_file_wins": f"{BY_NAME} FROM ferry_totals",
+    "ingest_files_once": f"""
+        SELECT split_part(file_path, '/', 2) AS file_name, sha256(file_bytes) AS sha256
+        FROM workbook_files JOIN grid_statuses USING (file_path)
+        WHERE {LATEST} GROUP BY ALL HAVING bool_and(status <> 'failed')""",
     "workbook_inbox_manifest": rf"""
         SELECT file_path, count(*) OVER path AS deliveries, count(DISTINCT file_bytes) OVER path AS versions,
             delivery_id, octet_length(file_bytes) AS size_bytes, sha256(file_bytes) AS sha256,

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError, RejectedRowsError
-from depotflow.schemas import RUNTIMES, STOP_COUNTS, TABLES
+from depotflow.schemas import ARRIVALS, RUNTIMES, STOP_COUNTS, TABLES
 from depotflow.sinks import parquet
-from depotflow.sinks.database import DatabaseTable, embedded_database
+from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sinks.partitions import Period
 from depotflow.sources.tables import scan_table
 from tests.frames import frame, rows_of
@@ -22,7 +22,7 @@ NUMBERED_RUNS = RUNTIMES.with_columns(line="int")
 @pytest.fixture(params=["day", "month", "database"])
 def any_warehouse(request, warehouse):
     if request.param == "database":
-        return replace(warehouse, database_url=embedded_database(warehouse.spark))
+        return replace(warehouse, database=Database.embedded(warehouse.spark))
     return replace(warehouse, period=Period(request.param))
 
 
@@ -198,12 +198,37 @@ def test_a_day_log_gives_back_the_days_asked_for(spark, parquet_warehouse):
 
 
 def test_rows_that_a_retried_task_landed_twice_are_merged_once(spark):
-    table = DatabaseTable(spark, RUNTIMES, embedded_database(spark))
+    table = DatabaseTable(spark, RUNTIMES, Database.embedded(spark))
     table.ensure()
     table.upsert(runs(spark, ("a", "Green", MARCH), ("a", "Green", MARCH)))
     assert content(table) == [("a", "Green", MARCH)]
 
 
+@pytest.mark.parametrize(
+    ("spec", "row", "own_types"),
+    [
+        (RUNTIMES, ("CC1", "Green", MARCH, None), ["VARCHAR(10)", "VARCHAR(99)", "TIMESTAMP", "TIMESTAMP"]),
+        (
+            ARRIVALS,
+            (MARCH.date(), "Green", "Hub", "G_1", "08:05:00", "08:06:30", "08:05:00", None, "Late", "CC1"),
+            ["DATE", *["VARCHAR(50)"] * 3, *["TIME"] * 4, "VARCHAR(10)", "VARCHAR(20)"],
+        ),
+    ],
+    ids=["runs", "arrivals"],
+)
+def test_a_table_that_exists_with_its_own_names_and_types_can_be_loaded(spark, warehouse, spec, row, own_types):
+    own = {name: f"OWN_{name.upper()}" for name in spec.columns}
+    names = {spec.name: "OLD_TABLE", **{f"{spec.name}.{name}": own[name] for name in own}}
+    database = replace(Database.embedded(spark), names=names)
+    columns = ", ".join(map(" ".join, zip(own.values(), own_types)))
+    database.execute(spark, f"CREATE TABLE OLD_TABLE ({columns}, PRIMARY KEY ({', '.join(map(own.get, spec.keys))}))")
+
+    table = replace(warehouse, database=database).table(spec)
+    for _ in range(2):
+        table.upsert(frame(spark, spec, [row]))
+    assert rows_of(table.read()) == [row] and not database.has(spark, spec.name)
+
+
 @pytest.mark.parametrize(
     ("url", "key_definition", "merge_end"),
     [
@@ -212,6 +237,7 @@ def test_rows_that_a_retried_task_landed_twice_are_merged_once(spark):
     ],
 )
 def test_statements_follow_the_connection_string(spark, url, key_definition, merge_end):
-    table = DatabaseTable(spark, RUNTIMES, url)
-    assert key_definition in table.create_statement() and 'PRIMARY KEY ("starttime", "busid"' in table.create_statement()
+    table = DatabaseTable(spark, RUNTIMES, Database(url))
+    assert key_definition in table.create_statement()
+    assert 'PRIMARY KEY ("starttime", "busid"' in table.create_statement()
     assert table.merge_statement("batch", list(RUNTIMES.columns)).endswith(merge_end)
