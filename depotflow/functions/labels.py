@@ -19,7 +19,7 @@ BUS_WITH_SHORT_NUMBER = r"CC\d{4}\((\d{2})\)"
 # A ferry log is named for its route and month, like "HC2 03.2024.xlsx".
 FERRY_FILE_NAME = r"HC(\d+) \d{1,2}\.\d{4}\.xlsx"
 
-# The tracker's verdicts, as ``arrival_status`` spells them. The first three judge a seen arrival.
+# The tracker's verdicts, as ``arrival_status`` spells them. The first three are for arrivals that it saw.
 ON_TIME, EARLY, LATE, MISSING = "on time", "early", "late", "missing"
 JUDGED_STATUSES = (ON_TIME, EARLY, LATE)
 

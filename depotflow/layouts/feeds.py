@@ -60,8 +60,8 @@ def project_runtimes(lines: DataFrame) -> DataFrame:
 def project_stop_ridership(lines: DataFrame) -> DataFrame:
     """Door count lines with the table's names. A coordinate that is NaN or does not fit becomes null."""
     types = schemas.STOP_COUNTS.columns
-    rows = lines.withColumnsRenamed(RIDERSHIP_NAMES)
-    return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in ("latitude", "longitude", "counted_at")})
+    typed = {name: F.col(name).try_cast(types[name]) for name in ("latitude", "longitude", "counted_at")}
+    return lines.withColumnsRenamed(RIDERSHIP_NAMES).withColumns(typed)
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,8 @@ def late_arrival_classifier(arrivals: DataFrame) -> DataFrame:
 
 def _band(seconds: Column, step_s: int, bands: int) -> Column:
     """The band from 0 to ``bands`` - 1 that ``seconds`` falls in, and -1 for null."""
-    return F.when(seconds.isNull(), -1).otherwise(F.least(F.greatest(F.floor(seconds / step_s), F.lit(0)), F.lit(bands - 1)))
+    band = F.least(F.greatest(F.floor(seconds / step_s), F.lit(0)), F.lit(bands - 1))
+    return F.when(seconds.isNull(), -1).otherwise(band)
 
 
 def _situations(arrivals: DataFrame) -> DataFrame:

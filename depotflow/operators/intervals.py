@@ -67,23 +67,27 @@ def latest_open_span(spans: DataFrame, key: str, start: str, end: str) -> DataFr
     pieces = split_by_day(spans.select(key, start, end), start, end)
     edges = pieces.select(key, "service_date", F.explode(F.array("since", "until")).alias("at"), start, "until")
     in_order = Window.partitionBy(key, "service_date").orderBy("at", start)
-    edges = edges.withColumns(
-        {"opens_day": F.lag("at").over(in_order).isNull(), "settles": ~F.lead("at").over(in_order).eqNullSafe(F.col("at"))}
-    ).sortWithinPartitions(key, "service_date", "at", start)
+    marks = {
+        "first_of_day": F.lag("at").over(in_order).isNull(),
+        "last_of_instant": ~F.lead("at").over(in_order).eqNullSafe(F.col("at")),
+    }
+    edges = edges.withColumns(marks).sortWithinPartitions(key, "service_date", "at", start)
+    moment = [key, "service_date", "at"]
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_spans = []
         for batch in batches:
-            columns = (batch[name].cast(pa.int64()).to_pylist() for name in ("opens_day", "at", start, "until"))
+            columns = (batch[name].cast(pa.int64()).to_pylist() for name in ("first_of_day", "at", start, "until"))
             latest = []
-            for opens_day, at, began, until in zip(*columns):
-                if opens_day:
+            for first_of_day, at, began, until in zip(*columns):
+                if first_of_day:
                     open_spans.clear()
-                open_spans.append((began, until))
+                if at < until:
+                    open_spans.append((began, until))
                 while open_spans and open_spans[-1][1] <= at:
                     open_spans.pop()
                 latest.append(open_spans[-1][0] if open_spans else None)
-            timeline = batch.select([key, "service_date", "at"]).append_column(start, pa.array(latest, batch[start].type))
-            yield timeline.filter(batch["settles"])
+            timeline = batch.select(moment).append_column(start, pa.array(latest, batch[start].type))
+            yield timeline.filter(batch["last_of_instant"])
 
-    return edges.mapInArrow(sweep, edges.select(key, "service_date", "at").schema.add(start, "timestamp_ntz"))
+    return edges.mapInArrow(sweep, edges.select(*moment).schema.add(start, "timestamp_ntz"))

@@ -36,7 +36,8 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 def ground_cell(latitude: str, longitude: str, radius_m: float) -> Column:
     """The cube of space that holds a position, small enough that all within it are within the radius."""
     side = 0.99 * radius_m / math.sqrt(3)
-    return F.struct(*(F.floor(metres / side).alias(axis) for axis, metres in space_position(latitude, longitude).items()))
+    metres = space_position(latitude, longitude)
+    return F.struct(*(F.floor(metres[axis] / side).alias(axis) for axis in AXES))
 
 
 def nearby_cell_links(points: DataFrame, radius_m: float) -> DataFrame:

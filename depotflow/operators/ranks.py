@@ -39,10 +39,11 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str, bucket: Col
     """Each group's lower median and its ``rows``, from frequencies ``n`` of a value with a wide range.
 
     ``bucket`` is a coarse, ascending function of the value. One pass finds the bucket that holds
-    the median, and only that bucket's values are ranked.
+    the median, and only that bucket's values are ranked. Null keys and values are left out.
     """
     # With the null filter that the join implies stated here, both passes share one shuffle of ``counts``.
-    bucketed = counts.withColumn("bucket", bucket).where(" AND ".join(f"{key} IS NOT NULL" for key in (*keys, "bucket")))
+    has_keys = " AND ".join(f"`{key}` IS NOT NULL" for key in (*keys, "bucket"))
+    bucketed = counts.withColumn("bucket", bucket).where(has_keys)
     coarse = with_ranks(bucketed.groupBy(*keys, "bucket").agg(F.sum("n").alias("n")), keys, "bucket")
     middle = coarse.withColumn("position", F.ceil(F.col("total") / 2) - (F.col("up_to") - F.col("n")))
     middle = middle.where(F.col("position").between(1, F.col("n")))

@@ -67,13 +67,16 @@ class Backfill:
 
     def _commit(self, reports: list[date], run_no: int) -> None:
         log.info("%s: backfilling %s back to %s", self.feed.name, reports[0], reports[-1])
-        good, rejected = self.feed.check(self.lines.where(on_days("report_date", reports)))
+        lines = self.lines.where(on_days("report_date", reports))
+        good, rejected = self.feed.check(lines)
         rejected = self.warehouse.quarantine(self.feed.name).add(rejected)
         self.table.upsert(with_write_order(good), WRITE_ORDER, keep_later=True)
 
-        lines = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
-        tally = lines.groupBy("report_date").agg(
-            F.lit(run_no).alias("run_no"), F.count("*").alias("lines_read"), F.count("reason").alias("lines_rejected")
+        seen = union_batches([lines.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
+        tally = seen.groupBy("report_date").agg(
+            F.lit(run_no).alias("run_no"),
+            F.count_if(F.isnull("reason")).alias("lines_read"),
+            F.count("reason").alias("lines_rejected"),
         )
         # Recorded after the rows, and as one file, so that the reports count as done together or not at all.
         self.progress.add(tally.repartition(1))

@@ -10,15 +10,24 @@ from depotflow.layouts.feeds import ARRIVAL_FEED, FEEDS, Feed
 from depotflow.operators.keyed import union_batches
 from depotflow.queries.inputs import LAST_REPORT_DAY, rehearsal
 from depotflow.reports import feed_audit
-from depotflow.schemas import ARRIVAL_LINES, ARRIVALS, BLOCK_RIDERS, FERRY_RIDERS, RIDERSHIP_LINES, RUNTIMES, STOP_COUNTS
+from depotflow.schemas import (
+    ARRIVAL_LINES,
+    ARRIVALS,
+    BLOCK_RIDERS,
+    FERRY_RIDERS,
+    RIDERSHIP_LINES,
+    RUNTIMES,
+    STOP_COUNTS,
+)
 from depotflow.session import run_together
-from depotflow.sources.tables import scan_table
+from depotflow.sources.tables import scan_table, scan_tables
 
 
 def missing_days_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each feed's table lacks, newest first."""
     return union_batches(
-        feed_audit.missing_days_plan(feed, scan_table(spark, data_dir, feed.table), end=LAST_REPORT_DAY) for feed in FEEDS
+        feed_audit.missing_days_plan(feed, scan_table(spark, data_dir, feed.table), end=LAST_REPORT_DAY)
+        for feed in FEEDS
     )
 
 
@@ -42,8 +51,7 @@ def reload_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that count as loaded but lack rows that their feed holds."""
     return union_batches(
-        feed_audit.half_loaded_days(feed, scan_table(spark, data_dir, feed.lines), scan_table(spark, data_dir, feed.table))
-        for feed in FEEDS
+        feed_audit.half_loaded_days(feed, *scan_tables(spark, data_dir, feed.lines, feed.table)) for feed in FEEDS
     )
 
 
@@ -61,7 +69,8 @@ def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days that are missing for a single route, in each table that has routes."""
-    tables = [(spec, "route") for spec in (ARRIVALS, RUNTIMES, STOP_COUNTS, BLOCK_RIDERS)] + [(FERRY_RIDERS, "route_id")]
+    tables = [(spec, "route") for spec in (ARRIVALS, RUNTIMES, STOP_COUNTS, BLOCK_RIDERS)]
+    tables.append((FERRY_RIDERS, "route_id"))
     return union_batches(
         feed_audit.route_coverage_gaps(scan_table(spark, data_dir, spec), spec.name, route, spec.day_column)
         for spec, route in tables

@@ -83,8 +83,8 @@ def force_reload_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame
 
 def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply recounted boardings and alightings while stored rows keep their positions."""
-    warehouse = rehearsal(spark, data_dir, STOP_COUNTS)
-    load_lines(warehouse, RIDERSHIP_FEED, scan_table(spark, data_dir, RIDERSHIP_LINES), only=["boardings", "alightings"])
+    warehouse, lines = rehearsal(spark, data_dir, STOP_COUNTS), scan_table(spark, data_dir, RIDERSHIP_LINES)
+    load_lines(warehouse, RIDERSHIP_FEED, lines, only=["boardings", "alightings"])
     return warehouse.table(STOP_COUNTS).read()
 
 

@@ -5,6 +5,7 @@ WITH duties AS (
     FROM timed_calls GROUP BY service_date, route, block_id)
 SELECT d.* EXCLUDE (vehicles), riders, (
     SELECT count(DISTINCT operator_name) FROM stored_operators o
-    WHERE o.service_date = d.service_date AND o.block = replace(d.block_id, '_', '') AND list_contains(d.vehicles, o.bus)
+    WHERE o.service_date = d.service_date AND o.block = replace(d.block_id, '_', '')
+        AND list_contains(d.vehicles, o.bus)
 ) AS drivers
 FROM duties d LEFT JOIN stored_block_riders USING (service_date, route, block_number)

@@ -7,7 +7,8 @@ FROM (
         'CC' || regexp_extract(bus_text, '\d{3,4}') AS bus,
         'Bus ' || nullif(regexp_extract(upper(bus_text), 'CC\d{4}\((\d{2})\)', 1), '') AS vehicle,
         nullif(regexp_extract(upper(block_text), 'ORANGE|PURPLE|BANNER|GREEN'), '') AS route,
-        left(upper(block_text), 1) || nullif(regexp_extract(upper(block_text), '^[POBG][\pL\d_]* ?(\d)', 1), '') AS block,
+        left(upper(block_text), 1)
+            || nullif(regexp_extract(upper(block_text), '^[POBG][\pL\d_]* ?(\d)', 1), '') AS block,
         operator_text AS operator_name,
         CASE WHEN regexp_full_match(sheet_name, '\d\d?\.\d\d?\.\d\d *')
             THEN try_strptime(trim(sheet_name), '%m.%d.%y')::DATE END AS service_date,

@@ -9,13 +9,13 @@ from depotflow.layouts import dispatch, ferry, grids
 from depotflow.queries.inputs import dispatch_cells, ferry_cells, grid_cells
 from depotflow.reports import workbook_audit
 from depotflow.schemas import DELIVERIES, OPERATORS
-from depotflow.sources.inbox import spread_files
+from depotflow.session import spread
 from depotflow.sources.tables import scan_table
 from depotflow.sources.workbooks import only_cells, scan_workbook_cells, unreadable_files
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_files(scan_table(spark, data_dir, DELIVERIES).where(F.col("file_path").endswith(".xlsx")))
+    return spread(scan_table(spark, data_dir, DELIVERIES).where(F.col("file_path").endswith(".xlsx")))
 
 
 def decode_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inbox path: which load takes it, how often it was sent and whether its latest version opens."""
-    return workbook_audit.workbook_inbox_manifest(spread_files(scan_table(spark, data_dir, DELIVERIES)))
+    return workbook_audit.workbook_inbox_manifest(spread(scan_table(spark, data_dir, DELIVERIES)))
 
 
 def grid_sheet_status(spark: SparkSession, data_dir: str) -> DataFrame:

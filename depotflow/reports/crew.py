@@ -57,7 +57,8 @@ def operator_punctuality(operators: DataFrame, arrivals: DataFrame) -> DataFrame
     """Each operator's monthly on-time percentage, over the calls of their bus in their half day."""
     keys = ["bus", "service_date", "time_of_day"]
     status = arrival_status("on_time_status")
-    calls = arrivals.withColumns({"bus": F.col("vehicle"), "time_of_day": half_of_day(clock_hour("scheduled_arrival_time"))})
+    half_day = half_of_day(clock_hour("scheduled_arrival_time"))
+    calls = arrivals.withColumns({"bus": F.col("vehicle"), "time_of_day": half_day})
     return (
         calls.groupBy(*keys, "on_time_status")
         .count()

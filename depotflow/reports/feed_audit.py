@@ -56,7 +56,8 @@ def half_loaded_days(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFra
         F.bool_or(F.isnotnull("in_table")).alias("in_table"), F.bool_or(F.isnull("in_table")).alias("in_feed")
     )
     return (
-        presence.groupBy(F.lit(feed.name).alias("feed"), calendar_day(stored, feed.table.day_column).alias("service_date"))
+        presence.withColumns({"feed": F.lit(feed.name), "service_date": calendar_day(stored, feed.table.day_column)})
+        .groupBy("feed", "service_date")
         .agg(
             F.count_if("in_table").alias("stored_rows"),
             F.count_if("in_feed").alias("feed_keys"),

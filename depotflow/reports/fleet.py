@@ -95,7 +95,9 @@ def riders_per_run(runs: DataFrame, stop_counts: DataFrame) -> DataFrame:
 def route_productivity(runs: DataFrame, stop_counts: DataFrame) -> DataFrame:
     """Boardings per bus hour for each route and month. A bus's overlapping runs on a route count once."""
     service = _covered(runs.where(F.col("route").isNotNull()), "busid", "route").select(
-        "route", month_start("service_date").alias("month_start"), seconds_between("fresh_since", "until").alias("seconds")
+        "route",
+        month_start("service_date").alias("month_start"),
+        seconds_between("fresh_since", "until").alias("seconds"),
     )
     riders = stop_counts.select("route", month_start("counted_at").alias("month_start"), "boardings")
     return (

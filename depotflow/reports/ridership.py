@@ -95,7 +95,8 @@ def rolling_ridership_trend(block_riders: DataFrame, ferry_riders: DataFrame) ->
         _daily_by_mode(block_riders, ferry_riders)
         .withColumn("days_to_next", days_to_next)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
-        .withColumns({"service_date": F.date_add("service_date", offset), "riders": F.when(offset == 0, F.col("riders"))})
+        .withColumn("service_date", F.date_add("service_date", offset))
+        .withColumn("riders", F.when(offset == 0, F.col("riders")))
         .drop("days_to_next", "offset")
     )
     return series.withColumns({f"mean_{n}d": F.avg("riders").over(in_order.rowsBetween(1 - n, 0)) for n in (7, 28)})
@@ -132,7 +133,9 @@ def manual_vs_counted_riders(block_riders: DataFrame, stop_counts: DataFrame) ->
     """Hand counts against door counts per route and day; they ``agree`` within a tenth of the hand count."""
     by_hand = block_riders.select("route", "service_date", usable_count("riders").alias("manual_riders"))
     by_door = stop_counts.select(
-        "route", F.col("counted_at").cast("date").alias("service_date"), usable_count("boardings").alias("counted_riders")
+        "route",
+        F.col("counted_at").cast("date").alias("service_date"),
+        usable_count("boardings").alias("counted_riders"),
     )
     manual, counted = F.col("manual_riders"), F.col("counted_riders")
     verdict = (

@@ -17,7 +17,8 @@ COORDINATES = ("latitude", "longitude")
 
 def median_positions(stop_counts: DataFrame) -> DataFrame:
     """Per stop with valid ``fixes``, the lower median of each coordinate, which stray fixes cannot drag."""
-    degrees = stop_counts.where(valid_fix()).select("stop", F.posexplode(F.array(*COORDINATES)).alias("axis", "degrees"))
+    fixes = stop_counts.where(valid_fix())
+    degrees = fixes.select("stop", F.posexplode(F.array(*COORDINATES)).alias("axis", "degrees"))
     counts = degrees.groupBy("stop", "axis", "degrees").agg(F.count("*").alias("n"))
     medians = lower_median(counts, ["stop", "axis"], "degrees", bucket=F.floor(F.col("degrees") * 100))
     return medians.groupBy("stop").agg(

@@ -51,10 +51,14 @@ def reconstruct_trips(arrivals: DataFrame) -> DataFrame:
     ``trip_complete`` says whether the trip has all of the route's regular stops.
     """
     calls = salted_join(_timetable(arrivals), stage(route_stop_order(arrivals)), ["route", "stop"], DUTY, "left")
-    order, set_off = F.col("stop_order"), F.col("scheduled_s") - F.col("offset_s")
+    order = F.col("stop_order")
+    # Each regular call tells when its trip must have left the terminal.
+    set_off = F.col("scheduled_s") - F.col("offset_s")
     turns = (order <= last_before(order)) | (set_off - last_before(set_off) > F.col("route_span_s"))
-    marked = calls.withColumn("regular", F.when(order.isNotNull(), F.struct(turns.alias("turns"), set_off.alias("set_off_s"))))
+    regular = F.when(order.isNotNull(), F.struct(turns.alias("turns"), set_off.alias("set_off_s")))
+    marked = calls.withColumn("regular", regular)
 
+    # An irregular call between two trips belongs to the later one if that had already set off.
     coming = F.expr("lead(regular) IGNORE NULLS").over(along_duty())
     joins_next = order.isNull() & F.col("coming.turns") & (F.col("scheduled_s") >= F.col("coming.set_off_s"))
     trip_no = 1 + F.count_if("regular.turns").over(along_duty()) + F.when(joins_next, 1).otherwise(0)

@@ -67,6 +67,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores. A scan that has plenty of tasks is left as it is.
+
+    Spark sizes tasks by bytes, which is too coarse where rows take far longer to work on than to move.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent jobs side by side, so that none leaves the cluster idle for the others.
 

@@ -49,15 +49,6 @@ def from_numbered_names(files: DataFrame) -> DataFrame:
     return numbered.withColumns({"delivery_id": number.try_cast("bigint"), "file_name": name})
 
 
-def spread_files(deliveries: DataFrame) -> DataFrame:
-    """Deal a scan of deliveries out to all cores, unless it has enough tasks as it is.
-
-    Spark sizes tasks by bytes, but a compressed workbook takes far longer to decode than to move.
-    """
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return deliveries if deliveries.rdd.getNumPartitions() > cores else deliveries.repartition(cores, "delivery_id")
-
-
 def land_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each row's ``file_bytes`` into ``folder``, under the name in its ``file_path``.
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from depotflow.operators.ranks import split_in_order
-from depotflow.session import run_together, scratch_folder
+from depotflow.session import run_together, scratch_folder, spread
 from depotflow.sinks.warehouse import Warehouse
 
 
@@ -46,6 +46,6 @@ def replay(tables: Sequence[DataFrame], order: str, start: Callable[..., Streami
     spark = tables[0].sparkSession
     landing = [(table, scratch_folder(spark, "landing")) for table in tables]
     for in_drop in split_in_order(tables[0], order, drops):
-        writes = (partial(table.where(in_drop).write.parquet, folder, "append") for table, folder in landing)
+        writes = (partial(spread(table.where(in_drop)).write.parquet, folder, "append") for table, folder in landing)
         run_together(spark, *writes)
         start(*(watch_folder(spark, folder, table.schema) for table, folder in landing)).awaitTermination()

@@ -14,9 +14,9 @@ from depotflow.operators.constraints import Checked
 from depotflow.operators.keyed import union_batches
 from depotflow.plans import ferry_load
 from depotflow.schemas import FERRY_RIDERS, LINE_COLUMNS, LINE_ID, TableSpec
-from depotflow.session import run_together
+from depotflow.session import run_together, spread
 from depotflow.sinks.warehouse import Warehouse
-from depotflow.sources.inbox import deliveries_for, spread_files
+from depotflow.sources.inbox import deliveries_for
 from depotflow.streaming.runner import start_stream
 
 DELIVERED_FERRY_RIDERS = FERRY_RIDERS.with_columns(delivery_id="bigint")
@@ -30,14 +30,14 @@ def start_feed_upsert(warehouse: Warehouse, lines: DataFrame, feed: Feed, every:
 
 def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Update ferry riders as each log is delivered. A day that a newer or broken log lacks keeps its value."""
-    logs = deliveries_for(deliveries, ferry_load.LOAD)
-    return _start_upsert(warehouse, ferry_load.LOAD, logs, _ferry_totals, DELIVERED_FERRY_RIDERS, ["delivery_id"], every)
+    logs, order = deliveries_for(deliveries, ferry_load.LOAD), ["delivery_id"]
+    return _start_upsert(warehouse, ferry_load.LOAD, logs, _ferry_totals, DELIVERED_FERRY_RIDERS, order, every)
 
 
 def _ferry_totals(deliveries: DataFrame) -> Checked:
     # Each delivery stands in a folder of its own number, which keeps those of one path apart.
     own_path = F.concat_ws("/", "delivery_id", "file_path").alias("file_path")
-    per_file, unread = ferry_load.read_ferry_logs(spread_files(deliveries).select(own_path, "file_bytes"))
+    per_file, unread = ferry_load.read_ferry_logs(spread(deliveries).select(own_path, "file_bytes"))
     numbered = per_file.withColumn("delivery_id", F.substring_index("file_path", "/", 1).cast("bigint"))
     totals, overflows = split_overflows(numbered)
     return Checked(totals.drop("file_path"), union_batches([unread, overflows]))

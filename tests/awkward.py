@@ -23,7 +23,8 @@ NOTICES = ['Detour, use "Mill"\nnot Quay', "a\r\nb", "c\rd", " \\N ", '""', "#1"
 BUSES = ["CC1001", "CC1001", "CC1002", "CC1002 ", "cc1002", "\U0001f68c" * 10]
 BLOCKS = ["O_1", "O_1", "O_2", "O__2", "relief", "9" * 20]
 STATUSES = ["On Time", "Late", "Late", "Late", "Early", "Missing", " LATE ", "on time", "Late\t", "Cancelled", ""]
-NAMES = ["Ann Lee", " ann  lee ", "Anne Lee", "Anne Le", "Anna Le", "Zoé Ray", "ZOE RAY", "Bo", "B", "Q", " ", "Nan Lee"]
+NAMES = ["Ann Lee", " ann  lee ", "Anne Lee", "Anne Le", "Anna Le", "Zoé Ray", "ZOE RAY"]
+NAMES += ["Bo", "B", "Q", " ", "Nan Lee"]
 COUNTS = [0, 0, 1, 2, 3, 5, 8, 13, 100, 101, -4, 2**31 - 1]
 PLACES = [(39.0, -76.0), (39.0002, -76.0), (39.0004, -76.0), (39.002, -76.0), (0.0, 179.99995), (0.0, -179.99995)]
 BAD_PLACES = [(0.0, 0.0), (90.000001, 5.0), (-90.0, 180.0), (None, 5.0), (5.0, -180.5)]
@@ -80,7 +81,8 @@ class Maker(Random):
         return tuple(Decimal(f"{value:.6f}") if isinstance(value, float) else value for value in row)
 
     def hand_count(self, *labels):
-        return date(2024, 1, 20) + timedelta(self.randrange(60)), *labels, self.pick([100, 101, 104], [None, *COUNTS], 0.3)
+        day = date(2024, 1, 20) + timedelta(self.randrange(60))
+        return day, *labels, self.pick([100, 101, 104], [None, *COUNTS], 0.3)
 
     def assignment(self):
         day = self.day() + timedelta(self.choice([0, 0, 0, 1, 2]))

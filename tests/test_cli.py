@@ -32,7 +32,9 @@ def test_load_options_and_their_defaults():
     assert (forced.start, forced.end, forced.force) == (DAY, DAY, True)
 
 
-@pytest.mark.parametrize("command", ["load --warehouse w", "stream counts_in_runs one --warehouse w", "query nothing d"])
+@pytest.mark.parametrize(
+    "command", ["load --warehouse w", "stream counts_in_runs one_folder --warehouse w", "query nothing tables"]
+)
 def test_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())

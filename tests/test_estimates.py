@@ -110,12 +110,14 @@ def test_a_lateness_prediction_does_not_see_its_own_outcome(spark, data_dirs):
     before = rows_of(late_arrival_classifier(arrivals), *CALL, "p_late")
     is_changed = F.lead("route").over(along_duty()).isNull() & (F.col("service_date") >= before[0][0])
     outcome = {"actual_arrival_time": "03:00:00", "actual_departure_time": "03:00:00", "on_time_status": "Late"}
-    changed = arrivals.withColumns({name: F.when(is_changed, new).otherwise(F.col(name)) for name, new in outcome.items()})
+    changed = arrivals.withColumns(
+        {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in outcome.items()}
+    )
     assert set(before) <= set(rows_of(late_arrival_classifier(changed), *CALL, "p_late"))
 
 
 @pytest.mark.parametrize(("tables", "share_of_baseline"), [("long sample", 0.8), ("sample", 1), ("awkward", 1)])
-def test_the_forecast_beats_each_routes_mean_and_clearly_so_after_four_weeks(spark, data_dirs, tables, share_of_baseline):
+def test_the_forecast_beats_each_routes_mean_clearly_after_four_weeks(spark, data_dirs, tables, share_of_baseline):
     data_dir = data_dirs[tables]
     daily = marking_test_days("FROM daily_route_riders WHERE mode = 'bus'")
     wanted = sql(
@@ -144,7 +146,8 @@ def test_the_forecast_learns_the_week_from_earlier_days_alone(spark):
 def test_boardings_are_estimated_for_every_day_of_a_known_bus(spark, data_dirs, data_dir):
     bus_days = """
         SELECT *, counted IS NOT NULL AND day(service_date) % 4 = 0
-        FROM (SELECT vehicle, route, service_date, count(actual_arrival_time) AS stops FROM stored_arrivals GROUP BY ALL)
+        FROM (SELECT vehicle, route, service_date, count(actual_arrival_time) AS stops
+            FROM stored_arrivals GROUP BY ALL)
         LEFT JOIN (SELECT vehicle, route, service_date, sum(ons)::BIGINT AS counted FROM door_counts GROUP BY ALL)
             USING (vehicle, route, service_date)
         WHERE vehicle IS NOT NULL AND stops > 0"""
@@ -235,5 +238,6 @@ def test_the_fit_of_lopsided_routes_and_of_one_longer_than_a_strip(spark):
     stops = [("lone", 0, 5, 5), ("no exits", 0, 5, 0), ("no exits", 1, 5, None), ("one exit", 0, 5, 9)]
     stops += [("one exit", 1, 2, 0), ("hub", 0, 10**9, 10**9), ("hub", 1, 1, 1), ("hub", 2, 3, 1)]
     stops += [("long", stop, stop + 1, 3 * (stop % 100 == 0)) for stop in range(ORIGINS_PER_STRIP + 50)]
-    counts = frame(spark, "route string, stop string, boardings int, alightings int", [(r, str(s), *n) for r, s, *n in stops])
+    rows = [(route, str(stop), on, off) for route, stop, on, off in stops]
+    counts = frame(spark, "route string, stop string, boardings int, alightings int", rows)
     check_fit(origin_destination_fit(counts), records_of(counts))
