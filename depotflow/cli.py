@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,18 +13,22 @@ from depotflow.operators.days import FIRST_REPORT_DAY, collect_days, date_spine
 from depotflow.plans.backfill import Backfill
 from depotflow.plans.nightly import FEED_LOADS, TABLE_OF_LOAD, NightlyRun
 from depotflow.queries.catalog import all_queries
+from depotflow.schemas import TABLES
 from depotflow.session import build_session
 from depotflow.sinks.database import Database
 from depotflow.sinks.partitions import Period
 from depotflow.sinks.warehouse import Warehouse
-from depotflow.sources.extracts import scan_daily_feed
-from depotflow.streaming.jobs import STREAM_JOBS, watch_input
+from depotflow.sources.extracts import CSV_OUTPUT, scan_daily_feed
+from depotflow.sources.tables import scan_table
+from depotflow.streaming.jobs import STREAM_JOBS, STREAM_TABLES, watch_input
+
+EXPORTABLE = {spec.name: spec for spec in (*TABLES, *STREAM_TABLES)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("depotflow").setLevel(logging.INFO if args.verbose else logging.WARNING)
+    logging.getLogger("depotflow").setLevel(logging.WARNING if args.quiet else logging.INFO)
     args.command(args)
 
 
@@ -39,10 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--format", default="parquet", help="file format of the daily extracts (%(default)s)")
 
     parser = argparse.ArgumentParser(prog="depotflow", description="Load and report on bus and ferry operating data.")
-    parser.add_argument("--verbose", action="store_true", help="log each job's progress")
+    parser.add_argument("--quiet", action="store_true", help="do not log each job's progress")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command, error=added.error)
         return added
@@ -77,6 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet exports")
     query.add_argument("--output", help="new folder for the whole result as Parquet; otherwise a preview is printed")
 
+    export = add_command("export", _export)
+    export.add_argument("table", choices=EXPORTABLE)
+    export.add_argument("warehouse")
+    export.add_argument("output", help="new folder for the files")
+    export.add_argument("--format", default="parquet", help="file format (%(default)s)")
+
     add_command("list", _list)
     return parser
 
@@ -121,6 +131,12 @@ def _query(args: argparse.Namespace) -> None:
         _preview(result)
 
 
+def _export(args: argparse.Namespace) -> None:
+    """Copy a table as it is now to a plain folder of files, for other tools."""
+    rows = scan_table(build_session(), args.warehouse, EXPORTABLE[args.table])
+    rows.write.save(args.output, args.format, **(CSV_OUTPUT if args.format == "csv" else {}))
+
+
 def _list(_args: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():

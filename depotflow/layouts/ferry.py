@@ -33,12 +33,9 @@ def sheets_without_dates(cells: DataFrame) -> DataFrame:
     return found.where(~F.col("found")).select(*sheets.SHEET, F.lit("no_date_column").alias("reason"))
 
 
-def trip_rows(cells: DataFrame, measure: str = BOARDINGS_HEADER) -> DataFrame:
-    """One row per trip, down to each sheet's first blank date; what follows that is notes and totals.
-
-    A date that cannot be read leaves ``service_date`` null and ``date_text`` there for repair.
-    """
-    return sheets.take_until_blank(log_rows(cells, measure), "date_cell").select(
+def read_trips(rows: DataFrame) -> DataFrame:
+    """Log rows as trips. A date that cannot be read leaves ``service_date`` null and ``date_text`` for repair."""
+    return rows.select(
         *sheets.ROW,
         route_id_from_path("file_path").alias("route_id"),
         F.col("date_cell.val").alias("date_text"),
@@ -47,6 +44,11 @@ def trip_rows(cells: DataFrame, measure: str = BOARDINGS_HEADER) -> DataFrame:
     )
 
 
+def trip_rows(cells: DataFrame, measure: str = BOARDINGS_HEADER) -> DataFrame:
+    """One row per trip, down to each sheet's first blank date; what follows that is taken for notes and totals."""
+    return read_trips(sheets.take_until_blank(log_rows(cells, measure), "date_cell"))
+
+
 def split_bad_dates(trips: DataFrame) -> Checked:
     return split_on_reason(trips.withColumn("reason", F.when(F.col("service_date").isNull(), "bad_date")))
 

@@ -19,7 +19,8 @@ def salted_join(
     ``spread_by`` names columns of ``rows`` that vary within a key. The salt also gives both sides
     a shuffle of their own, which adaptive execution needs in order to split whatever is still big.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(ways)))
+    # A salt that cannot be null adds no filter below the join, where it would keep Spark from reusing a shuffle.
+    salted = rows.withColumn("salt", F.coalesce(F.pmod(F.hash(*spread_by), F.lit(ways)), F.lit(0)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

@@ -131,15 +131,15 @@ def bind_by_header(cells: DataFrame, required: Mapping[str, str], optional: Mapp
     return wanted.groupBy(*ROW).agg(*(F.max(F.when(column == F.col(name), _cell())).alias(name) for name in headers))
 
 
-def take_until_blank(rows: DataFrame, column: str, first_row: int = 1) -> DataFrame:
-    """Keep each sheet's rows from ``first_row`` up to the first that is blank in ``column``.
+def mark_until_blank(rows: DataFrame, column: str, first_row: int = 1) -> DataFrame:
+    """The rows that have ``column``, with ``above_blank``: whether every row from ``first_row`` down to them has it.
 
     A wholly empty row is absent from the cell table, so the test is that no row number was skipped.
     """
     filled_above = F.row_number().over(Window.partitionBy(*SHEET).orderBy("row_idx")) - 1
-    return (
-        rows.where(F.col(column).isNotNull())
-        .withColumn("unbroken", filled_above == F.col("row_idx") - first_row)
-        .where("unbroken")
-        .drop("unbroken")
-    )
+    return rows.where(F.col(column).isNotNull()).withColumn("above_blank", filled_above == F.col("row_idx") - first_row)
+
+
+def take_until_blank(rows: DataFrame, column: str, first_row: int = 1) -> DataFrame:
+    """Keep each sheet's rows from ``first_row`` up to the first that is blank in ``column``."""
+    return mark_until_blank(rows, column, first_row).where("above_blank").drop("above_blank")

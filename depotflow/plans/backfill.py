@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from depotflow.layouts.feeds import WRITE_ORDER, Feed, with_write_order
 from depotflow.operators.days import collect_days, loaded_dates, on_days
 from depotflow.operators.keyed import union_batches
-from depotflow.schemas import LINE_COLUMNS, LINE_ID
+from depotflow.schemas import LINE_COLUMNS, LINE_ID, Schema
 from depotflow.sinks.journal import Journal
 from depotflow.sinks.parquet import ParquetTable
 from depotflow.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PROGRESS_SCHEMA = "report_date date, run_no int, lines_read bigint, lines_rejected bigint"
+PROGRESS = Schema(
+    "backfill", {"report_date": "date", "run_no": "int", "lines_read": "bigint", "lines_rejected": "bigint"}
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Backfill:
 
     @property
     def progress(self) -> Journal:
-        return self.warehouse.journal(f"{self.feed.name}_backfill")
+        return self.warehouse.journal(f"{self.feed.name}_{PROGRESS.name}")
 
     @cached_property
     def reports(self) -> list[date]:
@@ -53,7 +55,7 @@ class Backfill:
 
         A crash costs at most the work on ``reports_per_commit`` reports. Returns the reports loaded.
         """
-        done = dict(self.progress.read(PROGRESS_SCHEMA).select("report_date", "run_no").collect())
+        done = dict(self.progress.read(PROGRESS).select("report_date", "run_no").collect())
         run_no = max(done.values(), default=0) + 1
         pending = [day for day in reversed(self.reports) if day not in done][:stop_after]
         for first in range(0, len(pending), reports_per_commit):
@@ -63,7 +65,7 @@ class Backfill:
     def account(self) -> DataFrame:
         """Per finished report: the run that loaded it, its lines, its rejects and its rows still in the table."""
         kept = self.table.read().groupBy("report_date").agg(F.count("*").alias("rows_kept"))
-        return self.progress.read(PROGRESS_SCHEMA).join(kept, "report_date", "left").fillna({"rows_kept": 0})
+        return self.progress.read(PROGRESS).join(kept, "report_date", "left").fillna({"rows_kept": 0})
 
     def _commit(self, reports: list[date], run_no: int) -> None:
         log.info("%s: backfilling %s back to %s", self.feed.name, reports[0], reports[-1])

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from depotflow.layouts.grids import MONTHLY_GRID, GridLayout, check_grid_records, grid_records, require_date_header
 from depotflow.operators.keyed import union_batches
-from depotflow.schemas import BLOCK_RIDERS
+from depotflow.schemas import BLOCK_RIDERS, Schema
 from depotflow.session import checkpoint, run_together, stage
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import from_numbered_names
 from depotflow.sources.workbooks import decoded_files, readable, scan_files, scan_workbook_cells
 
 LOAD = "grids"
-LEDGER = "grid_files"
-LEDGER_SCHEMA = "file_name string, sha256 string"
 
 # A workbook is known by its name and its content, so a correction under an old name is new.
 VERSION = ["file_name", "sha256"]
+LEDGER = Schema("grid_files", dict.fromkeys(VERSION, "string"))
+
 WRITE_ORDER = ("file_order", "sheet_idx", "row_idx", "col_idx")
 
 
@@ -45,6 +45,11 @@ def load_grid_deliveries(warehouse: Warehouse, folder: str, layout: GridLayout =
     return status.withColumnRenamed("file_order", "delivery_id")
 
 
+def processed_grids(warehouse: Warehouse) -> DataFrame:
+    """The ledger: the name and content hash of each workbook that was imported in full."""
+    return warehouse.journal(LEDGER.name).read(LEDGER)
+
+
 def in_name_order(files: DataFrame) -> DataFrame:
     """Prepare the files of one folder for ``ingest_files_once``, so that a later name wins."""
     return files.withColumns({"file_name": F.col("file_path"), "file_order": F.col("file_path")})
@@ -62,9 +67,8 @@ def ingest_files_once(
     was loaded before, ``unreadable``, ``failed`` if a sheet stopped it (its earlier sheets are
     kept) or ``loaded``. Only loaded files enter the ledger, so the others are tried again.
     """
-    ledger = warehouse.journal(LEDGER)
     files = files.withColumn("sha256", F.sha2("file_bytes", 256))
-    pending = files.join(ledger.read(LEDGER_SCHEMA), VERSION, "left_anti")
+    pending = files.join(processed_grids(warehouse), VERSION, "left_anti")
     decoded = stage(scan_workbook_cells(pending, layout.sheet_pattern))
 
     attempts, records = run_together(
@@ -78,7 +82,7 @@ def ingest_files_once(
     warehouse.set_aside(LOAD, union_batches([rejected.drop("file_order"), _failures(attempts)]), strict)
 
     warehouse.table(BLOCK_RIDERS).upsert(good.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
-    ledger.add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
+    warehouse.journal(LEDGER.name).add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
 
     keys_written = good.groupBy("file_path").agg(F.count_distinct(*BLOCK_RIDERS.keys).alias("keys_written"))
     return (

@@ -63,6 +63,7 @@ class NightlyRun:
         unknown = inputs.keys() - TABLE_OF_LOAD.keys()
         if unknown or not inputs:
             raise ValueError(f"name one or more of the loads {list(TABLE_OF_LOAD)}, not {sorted(unknown)}")
+        log.info("run %s: loading %s", self.run_id, ", ".join(inputs))
         self.warehouse.ensure_tables()
         loads = [partial(self._run_once, load, path) for load, path in inputs.items()]
         return union_batches(run_together(self.warehouse.spark, *loads))
@@ -78,6 +79,7 @@ class NightlyRun:
         else:
             self._load(load, path)
             progress.create_text(finished, path)
+            log.info("%s: finished", load)
         return _table_state(table, rows_before=int(progress.read_text(started)))
 
     def _load(self, load: str, path: str) -> None:

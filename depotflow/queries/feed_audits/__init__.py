@@ -60,6 +60,13 @@ def arrival_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.arrival_key_collisions(scan_table(spark, data_dir, ARRIVAL_LINES))
 
 
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which later reports correct values that even a forced reload takes from the earliest one."""
+    return union_batches(
+        feed_audit.ignored_corrections(feed, scan_table(spark, data_dir, feed.lines)) for feed in FEEDS
+    )
+
+
 def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and the late lines of each daily report."""
     return union_batches(

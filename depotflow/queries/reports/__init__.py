@@ -14,6 +14,11 @@ def on_time_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.on_time_percentage(scan_table(spark, data_dir, ARRIVALS))
 
 
+def status_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tracker's on-time verdicts agree with its own arrival times."""
+    return punctuality.status_vs_delay(scan_table(spark, data_dir, ARRIVALS))
+
+
 def stop_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of arrival delay at each stop of each route."""
     return punctuality.stop_delay_percentiles(scan_table(spark, data_dir, ARRIVALS))
@@ -39,6 +44,11 @@ def missed_stop_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.missed_stop_streaks(scan_table(spark, data_dir, ARRIVALS))
 
 
+def vehicle_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duties that another bus took over, with the service that was lost in between."""
+    return punctuality.vehicle_swaps(scan_table(spark, data_dir, ARRIVALS))
+
+
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long riders who get off at a stop wait for a bus of another route."""
     return network.transfer_waits(scan_table(spark, data_dir, ARRIVALS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from depotflow.layouts import dispatch, ferry, grids
 from depotflow.layouts.grids import LABELS, MONTHLY_GRID
 from depotflow.operators import sheets
-from depotflow.plans.grid_load import LEDGER, LEDGER_SCHEMA
+from depotflow.plans.grid_load import processed_grids
 from depotflow.queries.inputs import (
     delivered_cells,
     dispatch_cells,
@@ -55,7 +55,7 @@ def ingest_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grids that a watched folder has imported in full, and will therefore not load again."""
     warehouse, folder = rehearsal(spark, data_dir, BLOCK_RIDERS), landed_workbooks(spark, data_dir, "grids")
     start_grid_ingest(warehouse, workbooks.watch_files(spark, folder)).awaitTermination()
-    return warehouse.journal(LEDGER).read(LEDGER_SCHEMA)
+    return processed_grids(warehouse)
 
 
 def exclude_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,11 @@ def ferry_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook_audit.ferry_file_conflicts(ferry_cells(spark, data_dir))
 
 
+def ferry_unread_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ferry trips that the load loses because they stand below a blank date."""
+    return workbook_audit.ferry_unread_trips(ferry_cells(spark, data_dir))
+
+
 def ferry_series_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ferry totals as one day-to-riders map per route."""
     return ferry.daily_series_map(ferry_daily_riders(spark, data_dir))

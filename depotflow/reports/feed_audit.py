@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from depotflow.functions.dates import calendar_day, month_start
 from depotflow.layouts.feeds import ARRIVAL_FEED, WRITE_ORDER, Feed, with_write_order
 from depotflow.operators.days import FIRST_REPORT_DAY, loaded_dates, missing_dates, newest_first
-from depotflow.operators.keyed import pair_by_key, union_batches
+from depotflow.operators.joins import salted_join
+from depotflow.operators.keyed import pair_by_key
 from depotflow.schemas import LINE_ID, STOP_COUNTS
 
 
@@ -50,20 +51,18 @@ def reload_change_log(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFr
 
 def half_loaded_days(feed: Feed, lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Days that count as loaded but lack keys which the feed holds; only a forced reload finishes them."""
-    keys = feed.table.keys
-    sides = [stored.select(*keys, F.lit(True).alias("in_table")), feed.check(lines).good.select(*keys)]
-    presence = union_batches(sides).groupBy(*keys).agg(
-        F.bool_or(F.isnotnull("in_table")).alias("in_table"), F.bool_or(F.isnull("in_table")).alias("in_feed")
-    )
+    keys, day = list(feed.table.keys), calendar_day(stored, feed.table.day_column).alias("day")
+    # One row per calendar day, so it is safe to broadcast. Lines of other days then never reach a shuffle.
+    loaded = F.broadcast(stored.groupBy(day).agg(F.count("*").alias("stored_rows")))
+    feed_keys = feed.check(lines).good.select(*keys, day).join(loaded, "day")
     return (
-        presence.withColumns({"feed": F.lit(feed.name), "service_date": calendar_day(stored, feed.table.day_column)})
-        .groupBy("feed", "service_date")
-        .agg(
-            F.count_if("in_table").alias("stored_rows"),
-            F.count_if("in_feed").alias("feed_keys"),
-            F.count_if(~F.col("in_table")).alias("missing_keys"),
-        )
-        .where((F.col("stored_rows") > 0) & (F.col("missing_keys") > 0))
+        feed_keys.groupBy(*keys)
+        .agg(F.max("stored_rows").alias("stored_rows"))
+        .join(stored.select(*keys, F.lit(True).alias("is_stored")).hint("merge"), keys, "left")
+        .groupBy(F.lit(feed.name).alias("feed"), day, "stored_rows")
+        .agg(F.count("*").alias("feed_keys"), F.count_if(F.isnull("is_stored")).alias("missing_keys"))
+        .where(F.col("missing_keys") > 0)
+        .withColumnRenamed("day", "service_date")
     )
 
 
@@ -73,9 +72,13 @@ def arrival_key_collisions(lines: DataFrame) -> DataFrame:
     The stop is not part of the key, so only ``kept_stop`` reaches the table.
     """
     keys = ARRIVAL_FEED.table.keys
-    distinct_lines = with_write_order(ARRIVAL_FEED.check(lines).good).select(*keys, *WRITE_ORDER, "stop").distinct()
+    good = with_write_order(ARRIVAL_FEED.check(lines).good)
+    distinct_lines = good.select(*keys, *WRITE_ORDER, "stop").distinct().withColumn("key_hash", F.xxhash64(*keys))
+    # Most keys have a single line. Counting hashes rules them out cheaply, and a clash only lets one more through.
+    repeated = distinct_lines.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        distinct_lines.groupBy(*keys)
+        salted_join(distinct_lines, repeated, ["key_hash"], WRITE_ORDER)
+        .groupBy(*keys)
         .agg(
             F.count_distinct("stop").alias("stops"),
             F.count("*").alias("lines"),
@@ -85,6 +88,27 @@ def arrival_key_collisions(lines: DataFrame) -> DataFrame:
     )
 
 
+def ignored_corrections(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Per day, the keys whose latest report differs from the earliest, which is the one that a load keeps.
+
+    ``max_days_later`` is the longest that such a correction took to come. The feed's stream applies them.
+    """
+    keys = feed.table.keys
+    content = F.struct(*(name for name in feed.table.columns if name not in keys))
+    versions = with_write_order(feed.check(lines).good)
+    return (
+        versions.groupBy(*keys)
+        .agg(
+            F.max_by(content, F.struct(*WRITE_ORDER)).alias("kept"),
+            F.max_by(content, F.struct(*LINE_ID)).alias("latest"),
+            F.date_diff(F.max("report_date"), F.min("report_date")).alias("days_later"),
+        )
+        .where(F.col("kept") != F.col("latest"))
+        .groupBy(F.lit(feed.name).alias("feed"), calendar_day(versions, feed.table.day_column).alias("service_date"))
+        .agg(F.count("*").alias("corrected_keys"), F.max("days_later").alias("max_days_later"))
+    )
+
+
 def feed_delivery_profile(feed: Feed, lines: DataFrame) -> DataFrame:
     """Repeats and lateness per report. The greatest ``max_days_late`` is how far back a reload must reach."""
     rows = feed.project(lines)

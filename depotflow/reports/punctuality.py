@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.clock import HOUR_S, clock_hour
@@ -11,7 +11,7 @@ from depotflow.functions.dates import month_start
 from depotflow.functions.labels import EARLY, LATE, MISSING, ON_TIME, arrival_status
 from depotflow.operators import ranks
 from depotflow.operators.joins import day_slices
-from depotflow.reports.calls import DUTY, along_duty, legs, observed_calls, with_delay
+from depotflow.reports.calls import CALL, DUTY, LONGEST_LEG_S, along_duty, legs, observed_calls, with_delay
 
 DELAY_PERCENTS = (50, 90, 99)
 
@@ -34,6 +34,22 @@ def on_time_percentage(arrivals: DataFrame) -> DataFrame:
     return totals.select("level", "route", "month_start", "scheduled", *verdicts, share.alias("on_time_pct"))
 
 
+def status_vs_delay(arrivals: DataFrame, early_over_s: int = 60, late_over_s: int = 300) -> DataFrame:
+    """The tracker's verdicts against those that its own times give, per route.
+
+    The loads copy the verdict as it is, so this shows how far the on-time percentage can be trusted.
+    """
+    delay = F.col("delay_s")
+    measured = F.when(delay.isNull(), MISSING).when(delay < -early_over_s, EARLY).when(delay > late_over_s, LATE)
+    return (
+        with_delay(arrivals)
+        .withColumns({"status": arrival_status("on_time_status"), "measured_status": measured.otherwise(ON_TIME)})
+        .groupBy("route", "status", "measured_status")
+        .agg(F.count("*").alias("calls"), F.min(delay).alias("least_delay_s"), F.max(delay).alias("greatest_delay_s"))
+        .withColumn("agrees", F.equal_null("status", "measured_status"))
+    )
+
+
 def stop_delay_percentiles(arrivals: DataFrame) -> DataFrame:
     """The mean and the exact 50th, 90th and 99th percentiles of delay per route and stop."""
     keys = ["route", "stop"]
@@ -119,3 +135,32 @@ def missed_stop_streaks(arrivals: DataFrame, min_stops: int = 3) -> DataFrame:
         .where(F.col("missed_stops") >= min_stops)
         .drop("calls_seen")
     )
+
+
+def vehicle_swaps(arrivals: DataFrame) -> DataFrame:
+    """Each call at which another bus took over a duty, with the calls and seconds since the last one was seen.
+
+    A swap with calls in between points to a breakdown rather than a planned relief. A new bus after
+    a break in the duty, such as the night, is not a swap.
+    """
+
+    def step(value: Column) -> Column:
+        return value - F.lag(value).over(along_duty())
+
+    numbered = (
+        with_delay(arrivals)
+        .withColumn("after_break", step(F.col("scheduled_s")) > LONGEST_LEG_S)
+        .withColumn("call_no", F.row_number().over(along_duty()))
+        .withColumn("breaks", F.count_if("after_break").over(along_duty()))
+    )
+    sightings = numbered.dropna(subset=["vehicle", "delay_s"]).select(
+        *CALL,
+        "stop",
+        F.lag("vehicle").over(along_duty()).alias("from_vehicle"),
+        F.col("vehicle").alias("to_vehicle"),
+        (step(F.col("call_no")) - 1).alias("calls_between"),
+        step(F.col("scheduled_s") + F.col("delay_s")).alias("gap_s"),
+        step(F.col("breaks")).alias("breaks_between"),
+    )
+    is_swap = (F.col("from_vehicle") != F.col("to_vehicle")) & (F.col("breaks_between") == 0)
+    return sightings.where(is_swap).drop("breaks_between")

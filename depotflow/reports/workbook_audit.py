@@ -113,3 +113,14 @@ def ferry_file_conflicts(cells: DataFrame) -> DataFrame:
         .where(F.col("file_path") != F.col("kept_path"))
         .select(*ferry.ROUTE_DAY, "file_path", "riders", "kept_path", "kept_riders")
     )
+
+
+def ferry_unread_trips(cells: DataFrame) -> DataFrame:
+    """Per sheet, the dated trips and their riders that the load never reaches because a blank date stands above."""
+    unread = sheets.mark_until_blank(ferry.log_rows(cells), "date_cell").where(~F.col("above_blank"))
+    return (
+        ferry.read_trips(unread)
+        .where(F.col("service_date").isNotNull())
+        .groupBy(*sheets.SHEET)
+        .agg(F.min("row_idx").alias("first_row_idx"), F.count("*").alias("trips"), F.sum("boardings").alias("riders"))
+    )

@@ -125,7 +125,7 @@ class DatabaseTable(KeyedTable):
 
         landed, distinct = (f"staged_{uuid.uuid4().hex}" for _ in range(2))
         try:
-            rows.write.option("numPartitions", database.connections).jdbc(database.url, f'"{landed}"')
+            rows.repartition(database.connections).write.jdbc(database.url, f'"{landed}"')
             # A task that is retried after its commit lands its rows twice, which MERGE would refuse.
             typed = ", ".join(f'CAST("{name}" AS {self._type(name)})' for name in rows.columns)
             database.execute(spark, f'CREATE TABLE "{distinct}" ({self._definitions(rows.columns)})')

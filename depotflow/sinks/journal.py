@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators.days import collect_days, loaded_dates, on_days
-from depotflow.schemas import DatedSchema
+from depotflow.schemas import DatedSchema, Schema
 from depotflow.session import run_together
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 from depotflow.sources.folder import Folder, literal_path
@@ -30,14 +30,11 @@ class Journal:
             rows.write.parquet(folder, mode="append")
         return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
-    def read(self, ddl: str | None = None) -> DataFrame:
-        """All entries. Given their columns as ``ddl``, a journal that was never written reads as empty."""
-        reader = self.spark.read.option("recursiveFileLookup", "true")
-        if ddl is None:
-            return reader.parquet(literal_path(self.path), mergeSchema=True)
-        if not Folder(self.spark, self.path).exists():
-            return reader.schema(ddl).parquet().limit(0)
-        return reader.schema(ddl).parquet(literal_path(self.path))
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """All entries. Given their ``schema``, a journal that was never written reads as empty."""
+        if schema is None:
+            return self.spark.read.parquet(literal_path(self.path), recursiveFileLookup=True, mergeSchema=True)
+        return read_partitions(self.spark, schema, [self.path] if Folder(self.spark, self.path).exists() else [])
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,9 @@ def write_partitions(rows: DataFrame, day_column: str, period: Period, folder: s
 
 
 def read_partitions(spark: SparkSession, schema: Schema, folders: Iterable[str]) -> DataFrame:
-    """Read the given partition folders, of which there may be none. No other folder is listed."""
+    """Read all that lies under the given folders, of which there may be none. No other folder is listed."""
     paths = sorted(map(literal_path, folders))
-    rows = spark.read.schema(schema.ddl).parquet(*paths)
-    return rows if paths else rows.limit(0)
+    if not paths:
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+    return spark.read.schema(schema.ddl).parquet(*paths, recursiveFileLookup=True)

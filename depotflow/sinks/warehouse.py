@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from depotflow.sinks.parquet import ParquetTable
 from depotflow.sinks.partitions import Period
 from depotflow.sinks.table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -60,7 +63,10 @@ class Warehouse:
         if strict:
             refuse(rejected)
             return rejected.limit(0)
-        return self.quarantine(load).add(rejected)
+        written = self.quarantine(load).add(rejected)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rejects written to %s", load, written.count(), self.quarantine(load).path)
+        return written
 
     def stream_progress(self, stream: str) -> str:
         return f"{self.root}/streams/{stream}"

@@ -21,6 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# By default Spark would cut instants to milliseconds.
+CSV_OUTPUT = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # A header or a value that does not fit the schema fails the read, instead of loading wrong data.
 STRICT_CSV = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
@@ -31,7 +34,7 @@ def land_daily_extracts(lines: DataFrame, root: str) -> None:
     CSV with line breaks cannot be split for reading, so a big day is written as several files.
     """
     writer = lines.hint("rebalance", "report_date").write.partitionBy("report_date")
-    writer.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(root, mode="append")
+    writer.options(**CSV_OUTPUT).csv(root, mode="append")
 
 
 def scan_daily_feed(

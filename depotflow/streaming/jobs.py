@@ -34,6 +34,15 @@ STREAM_JOBS = {
     "counts_in_runs": StreamJob(vehicles.start_counts_in_runs, [RIDERSHIP_LINES, RUNTIME_LINES]),
 }
 
+# What the jobs keep current besides the loads' own tables.
+STREAM_TABLES = (
+    routes.HOURLY_BOARDINGS,
+    routes.LATE_ROUTE_ALERTS,
+    vehicles.DAILY_SESSIONS,
+    vehicles.LAST_POSITIONS,
+    vehicles.COUNTS_IN_RUNS,
+)
+
 
 def watch_input(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """A job's input as a stream. Workbooks land as they are, and every other input as Parquet."""

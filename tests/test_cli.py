@@ -49,7 +49,10 @@ def test_a_report_reads_the_warehouse_that_a_load_filled(spark, warehouse, run_r
     log = tmp_path / "HC2 03.2024.xlsx"
     log.write_bytes(FERRY_LOG)
     main(["load", "--warehouse", warehouse.root, "--runtimes", run_reports, "--ferry", str(log)])
-    assert rows_of(warehouse.table(FERRY_RIDERS).read()) == [(2, DAY, 40)]
+
+    main(["export", FERRY_RIDERS.name, warehouse.root, str(tmp_path / "ferry"), "--format", "csv"])
+    (exported,) = tmp_path.glob("ferry/*.csv")
+    assert exported.read_text() == f"route_id,service_date,riders\n2,{DAY},40\n"
 
     main(["query", "vehicle_service_hours", warehouse.root, "--output", str(tmp_path / "hours")])
     assert rows_of(spark.read.parquet(str(tmp_path / "hours"))) == [("CC1", DAY, 1, 3.0, 3.0)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError, RejectedRowsError
-from depotflow.schemas import ARRIVALS, RUNTIMES, STOP_COUNTS, TABLES
+from depotflow.schemas import ARRIVALS, RUNTIMES, STOP_COUNTS, TABLES, Schema
 from depotflow.sinks import parquet
 from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sinks.partitions import Period
@@ -183,8 +183,9 @@ def test_the_latest_of_many_versions_is_read(spark, warehouse):
 
 
 def test_a_named_journal_entry_is_written_once(spark, warehouse):
-    journal, rows = warehouse.journal("notes"), frame(spark, "note string", [("seen",)])
-    assert rows_of(journal.read("note string")) == []
+    notes = Schema("notes", {"note": "string"})
+    journal, rows = warehouse.journal(notes.name), frame(spark, notes, [("seen",)])
+    assert rows_of(journal.read(notes)) == []
     for entry in ("batch-0", "batch-0", None):
         journal.add(rows, entry)
     assert rows_of(journal.read()) == [("seen",), ("seen",)]
