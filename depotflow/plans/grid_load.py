@@ -19,6 +19,9 @@ LOAD = "grids"
 VERSION = ["file_name", "sha256"]
 LEDGER = Schema("grid_files", dict.fromkeys(VERSION, "string"))
 
+# Files whose sheets before a failure are stored. Writing those again would undo later corrections.
+PARTLY_STORED = Schema("grid_failures", {"file_path": "string", "sha256": "string", "failed_sheet": "int"})
+
 WRITE_ORDER = ("file_order", "sheet_idx", "row_idx", "col_idx")
 
 
@@ -73,16 +76,14 @@ def ingest_files_once(
 
     attempts, records = run_together(
         warehouse.spark,
-        lambda: checkpoint(_first_attempts(_judge_files(decoded, layout))),
+        lambda: checkpoint(_first_attempts(_file_outcomes(decoded, layout))),
         lambda: stage(grid_records(readable(decoded), layout)),
     )
     before_failure = F.col("failed_sheet").isNull() | (F.col("sheet_idx") < F.col("failed_sheet"))
-    usable = records.join(attempts, "file_path").where(before_failure).select(*records.columns, "file_order")
-    good, rejected = check_grid_records(usable)
-    warehouse.set_aside(LOAD, union_batches([rejected.drop("file_order"), _failures(attempts)]), strict)
-
-    warehouse.table(BLOCK_RIDERS).upsert(good.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
-    warehouse.journal(LEDGER.name).add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
+    good, rejected = check_grid_records(records.join(attempts, "file_path").where(before_failure))
+    unfit = rejected.select(*records.columns, "bad_column", "reason")
+    warehouse.set_aside(LOAD, union_batches([unfit, _failures(attempts)]), strict)
+    _store(warehouse, good, attempts)
 
     keys_written = good.groupBy("file_path").agg(F.count_distinct(*BLOCK_RIDERS.keys).alias("keys_written"))
     return (
@@ -93,7 +94,16 @@ def ingest_files_once(
     )
 
 
-def _judge_files(decoded: DataFrame, layout: GridLayout) -> DataFrame:
+def _store(warehouse: Warehouse, records: DataFrame, attempts: DataFrame) -> None:
+    """Upsert the records, and only then put their files on record."""
+    failures, failure_id = warehouse.journal(PARTLY_STORED.name), list(PARTLY_STORED.columns)
+    new = records.join(failures.read(PARTLY_STORED), failure_id, "left_anti")
+    warehouse.table(BLOCK_RIDERS).upsert(new.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
+    failures.add(attempts.where(F.col("outcome") == "failed").select(*failure_id))
+    warehouse.journal(LEDGER.name).add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
+
+
+def _file_outcomes(decoded: DataFrame, layout: GridLayout) -> DataFrame:
     """Each decoded file's ``outcome`` on its own, with its ``failed_sheet`` or the ``detail`` of its damage."""
     failures = require_date_header(readable(decoded), layout).where(F.col("status") == "failed")
     failed_sheets = failures.select("file_path", F.col("sheet_idx").alias("failed_sheet"))
@@ -102,11 +112,11 @@ def _judge_files(decoded: DataFrame, layout: GridLayout) -> DataFrame:
     return files.withColumn("outcome", outcome.otherwise("loaded"))
 
 
-def _first_attempts(judged: DataFrame) -> DataFrame:
+def _first_attempts(outcomes: DataFrame) -> DataFrame:
     """Leave out the later copies of a version that loads. Every copy of one that does not is tried."""
     tried_alone = F.when(F.col("outcome") != "loaded", F.col("file_path"))
     first = F.min_by(F.struct("*"), "file_order").alias("first")
-    return judged.groupBy(*VERSION, tried_alone).agg(first).select("first.*")
+    return outcomes.groupBy(*VERSION, tried_alone).agg(first).select("first.*")
 
 
 def _failures(attempts: DataFrame) -> DataFrame:

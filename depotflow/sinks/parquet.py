@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
 from depotflow.operators.days import loaded_dates, on_days
@@ -130,7 +131,8 @@ class ParquetTable(KeyedTable):
     def _write(self, base: _Version, rows: DataFrame, replaced: Collection[str]) -> None:
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        write_partitions(rows, self.spec.day_column, base.period, folder)
+        required = {key: F.expr(f"coalesce(`{key}`, raise_error('null key column {key}'))") for key in self.spec.keys}
+        write_partitions(rows.withColumns(required), self.spec.day_column, base.period, folder)
 
         written = {name: write_id for name in Folder(self.spark, folder).names() if name.startswith(base.period)}
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}
@@ -139,6 +141,11 @@ class ParquetTable(KeyedTable):
         self._publish(_Version(base.number + 1, base.period, kept | written))
 
     def _publish(self, version: _Version) -> None:
-        saved = {"keys": self.spec.keys, "period": version.period, "partitions": version.write_of_partition}
+        saved = {
+            "columns": self.spec.ddl,
+            "keys": self.spec.keys,
+            "period": version.period,
+            "partitions": version.write_of_partition,
+        }
         if not self._versions.create_text(f"{version.number}.json", json.dumps(saved, indent=1, sort_keys=True)):
             raise ConcurrentWriteError(f"another writer made version {version.number} of {self.path}")

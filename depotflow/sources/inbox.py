@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.labels import FERRY_FILE_NAME
 from depotflow.operators.keyed import last_write_wins
 from depotflow.sources.folder import Folder
+from depotflow.sources.workbooks import storable_name
 
 # The paths, relative to the inbox, that each workbook load takes.
 LOADER_PATHS = {
@@ -52,8 +53,7 @@ def from_numbered_names(files: DataFrame) -> DataFrame:
 def land_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each row's ``file_bytes`` into ``folder``, under the name in its ``file_path``.
 
-    Names must be distinct; a retried task then only writes the same bytes again. Characters that
-    would hide a file from Spark or depend on the locale are percent-escaped.
+    Names must be distinct; a retried task then only writes the same bytes again.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -62,10 +62,8 @@ def land_files(files: DataFrame, folder: str) -> None:
     def write(rows: Iterable[Row]) -> None:
         file_system, root = FileSystem.from_uri(uri)
         for row in rows:
-            name = quote(row.name, safe=" ()$&+,@")
-            if name.startswith(("_", ".")):
-                name = f"%{ord(name[0]):02X}{name[1:]}"
-            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            with file_system.open_output_stream(f"{root}/{row.name}", compression=None) as stream:
                 stream.write(row.file_bytes)
 
-    files.select(F.substring_index("file_path", "/", -1).alias("name"), "file_bytes").foreachPartition(write)
+    name = storable_name(F.substring_index("file_path", "/", -1))
+    files.select(name.alias("name"), "file_bytes").foreachPartition(write)

@@ -9,7 +9,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -30,12 +30,21 @@ DATE_SYSTEMS = {"serial_1900": ("1899-12-30", 2_958_466), "serial_1904": ("1904-
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Names that every file system takes and Spark does not hide, and the mark of one that had to be escaped.
+PLAIN_NAME = r"^(?![_.])[\w .()$&+,@~-]+\z"
+ESCAPED = "%%"
+
+
+def storable_name(name: Column) -> Column:
+    """A file name as it is, or escaped if Spark would hide it or a file system might refuse it."""
+    return F.when(name.rlike(PLAIN_NAME), name).otherwise(F.concat(F.lit(ESCAPED), F.url_encode(name)))
+
 
 def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """One file, or the files directly in a folder, as ``file_path`` (the name) and ``file_bytes``.
 
-    Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. Percent escapes in a
-    name, which ``land_files`` uses for characters that file systems dislike, are undone.
+    Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. A name made by
+    ``storable_name`` is turned back into the original.
     """
     files = _files_directly_in(spark, spark.read, path, glob)
     # Spark's scan passes over empty files, but an empty delivery is a failure that must be reported.
@@ -64,8 +73,9 @@ def _files_directly_in(
 
 
 def _unescape_names(files: DataFrame) -> DataFrame:
-    unescaped = F.try_url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(unescaped, "name").alias("file_path"), "file_bytes")
+    name = F.col("name")
+    original = F.when(name.startswith(ESCAPED), F.try_url_decode(F.substr(name, F.lit(len(ESCAPED) + 1))))
+    return files.select(F.coalesce(original, name).alias("file_path"), "file_bytes")
 
 
 def scan_workbook_cells(

@@ -106,6 +106,13 @@ def test_a_batch_that_fails_in_its_tasks_changes_nothing(spark, any_warehouse):
     assert content(table) == [("a", "stored", MARCH)]
 
 
+def test_a_null_key_is_refused(spark, any_warehouse):
+    table = any_warehouse.table(RUNTIMES)
+    with pytest.raises(Exception, match="(?i)null key column busid|'busid' +cannot accept a null"):
+        table.upsert(runs(spark, ("a", None, MARCH), (None, None, MARCH)))
+    assert content(table) == []
+
+
 def after_next_write(monkeypatch, event):
     """Let ``event`` happen once, when a write's files are in place and before it is published."""
     write = parquet.write_partitions

@@ -126,7 +126,7 @@ def test_the_unreadable_deliveries_are_those_that_the_plain_reader_cannot_open(s
 
 
 def test_landed_files_are_found_under_their_own_names(spark, tmp_path):
-    names = ["März 50%+.xlsx", "_hidden.xlsx", ".hidden.xlsx", "a: [1]*.xlsx", "%41.xlsx", "~$lock.xlsx"]
+    names = ["März 50%+.xlsx", "_hidden.xlsx", ".hidden.xlsx", "a: [1]*.xlsx", "%%%41.xlsx", "~$lock.xlsx"]
     files = sorted([(name, name.encode()) for name in names] + [("empty.xlsx", b"")])
     folder = str(tmp_path / "in box [1]")
     land_files(frame(spark, FILES, files), folder)
@@ -134,8 +134,8 @@ def test_landed_files_are_found_under_their_own_names(spark, tmp_path):
 
 
 def test_a_scan_takes_one_file_or_a_folder_without_its_subfolders(spark, tmp_path):
-    for name in ("a.xlsx", "b.xlsx", "c.csv", "old/d.xlsx", "year=2023/e.xlsx"):
+    for name in ("%62.xlsx", "b.xlsx", "c.csv", "old/d.xlsx", "year=2023/e.xlsx"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(b"content")
-    assert rows_of(scan_files(spark, str(tmp_path)), "file_path") == [("a.xlsx",), ("b.xlsx",)]
+    assert rows_of(scan_files(spark, str(tmp_path)), "file_path") == [("%62.xlsx",), ("b.xlsx",)]
     assert rows_of(scan_files(spark, str(tmp_path / "b.xlsx")), "file_path") == [("b.xlsx",)]
