@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.labels import JUDGED_STATUSES, LATE, arrival_status
 from depotflow.models.holdout import first_test_day
-from depotflow.reports.calls import CALL, last_before, with_delay
+from depotflow.reports.calls import CALL, along_duty, last_before, with_delay
 
 DELAY_STEP_S, DELAY_BANDS = 15, 80
 AHEAD_STEP_S, AHEAD_BANDS = 600, 6
@@ -41,8 +41,8 @@ def _situations(arrivals: DataFrame) -> DataFrame:
     status, scheduled = arrival_status("on_time_status"), F.col("scheduled_s")
     history = with_delay(arrivals).withColumns(
         {
-            "last_delay_s": last_before("delay_s"),
-            "ahead_s": scheduled - last_before(F.when(F.col("delay_s").isNotNull(), scheduled)),
+            "last_delay_s": last_before("delay_s", along_duty()),
+            "ahead_s": scheduled - last_before(F.when(F.col("delay_s").isNotNull(), scheduled), along_duty()),
         }
     )
     lays_over = F.col("scheduled_departure_time") != F.col("scheduled_arrival_time")

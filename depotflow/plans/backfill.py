@@ -50,7 +50,7 @@ class Backfill:
     def reports(self) -> list[date]:
         return collect_days(loaded_dates(self.lines, "report_date"))
 
-    def run(self, stop_after: int | None = None, reports_per_commit: int = 366) -> list[date]:
+    def run(self, stop_after: int | None = None, reports_per_commit: int = 31) -> list[date]:
         """Load the reports that no earlier run finished, or only the newest ``stop_after`` of them.
 
         A crash costs at most the work on ``reports_per_commit`` reports. Returns the reports loaded.

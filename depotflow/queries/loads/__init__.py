@@ -101,10 +101,11 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an empty stop counts table, stop halfway and resume. Returns the account of every report."""
     warehouse, lines = rehearsal(spark, data_dir), scan_table(spark, data_dir, RIDERSHIP_LINES)
     stopped = Backfill(warehouse, RIDERSHIP_FEED, lines)
-    stopped.run(stop_after=math.ceil(len(stopped.reports) / 2))
+    half = max(math.ceil(len(stopped.reports) / 2), 1)
+    stopped.run(stop_after=half, reports_per_commit=half)
 
     resumed = Backfill(warehouse, RIDERSHIP_FEED, lines)
-    resumed.run()
+    resumed.run(reports_per_commit=half)
     return resumed.account()
 
 

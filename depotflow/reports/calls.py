@@ -20,9 +20,9 @@ def along_duty() -> WindowSpec:
     return Window.partitionBy(*DUTY).orderBy("scheduled_arrival_time")
 
 
-def last_before(column: Column | str) -> Column:
-    """The latest non-null value among the duty's earlier calls."""
-    return F.last(column, ignorenulls=True).over(along_duty().rowsBetween(Window.unboundedPreceding, -1))
+def last_before(column: Column | str, in_order: WindowSpec) -> Column:
+    """The latest non-null value among the earlier rows."""
+    return F.last(column, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def with_delay(arrivals: DataFrame) -> DataFrame:

@@ -6,15 +6,19 @@ all its duties, so detour notices, unnamed stops and missing rows do not sway it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import clock_seconds
+from depotflow.functions.clock import DAY_S, HOUR_S, clock_seconds
 from depotflow.operators import ranks
 from depotflow.operators.joins import salted_join
-from depotflow.reports.calls import CALL, DUTY, LONGEST_LEG_S, along_duty, last_before
+from depotflow.reports.calls import CALL, LONGEST_LEG_S, last_before
 from depotflow.session import stage
 
+# Calls before this hour end the previous evening's duty, so a trip through midnight stays whole.
+OPERATING_DAY_STARTS_S = 4 * HOUR_S
+WHOLE_DUTY = ("operating_day", "route", "block_id")
+
 
 def route_stop_order(arrivals: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Each route's regular stops in ``stop_order``, with their usual ``offset_s`` from the terminal.
@@ -23,10 +27,9 @@ def route_stop_order(arrivals: DataFrame, min_share: float = 0.25) -> DataFrame:
     ``min_share`` as many calls as the terminal. ``route_stops`` and ``route_span_s`` describe the route.
     """
     calls = _timetable(arrivals)
-    marked = salted_join(calls, stage(_terminals(calls)), ["route"], DUTY)
-    at_terminal = F.col("stop") == F.col("terminal")
-    left_terminal_s = F.max(F.when(at_terminal, F.col("scheduled_s"))).over(along_duty())
-    timed = marked.withColumn("offset_s", F.col("scheduled_s") - left_terminal_s).dropna(subset=["stop", "offset_s"])
+    marked = salted_join(calls, stage(_terminals(calls)), ["route"], WHOLE_DUTY)
+    left_terminal_s = F.max(F.when(F.col("stop") == F.col("terminal"), F.col("due_s"))).over(_in_duty_order())
+    timed = marked.withColumn("offset_s", F.col("due_s") - left_terminal_s).dropna(subset=["stop", "offset_s"])
 
     keys = ["route", "stop", "terminal_calls"]
     stops = ranks.histogram(timed, keys, "offset_s").groupBy(*keys)
@@ -43,50 +46,57 @@ def route_stop_order(arrivals: DataFrame, min_share: float = 0.25) -> DataFrame:
 
 
 def reconstruct_trips(arrivals: DataFrame) -> DataFrame:
-    """Every call with its ``trip_no`` within the duty and its ``call_no`` within the trip.
+    """Every call with its ``trip_no`` within the block's ``operating_day``, and its ``call_no`` within the trip.
 
     A trip ends when the bus comes back to a stop no further along than the last one, or when so
     much time has passed that it must have gone around unseen or taken a break. A call at an
     irregular stop has no ``stop_order`` and goes to the trip in whose time it falls.
     ``trip_complete`` says whether the trip has all of the route's regular stops.
     """
-    calls = salted_join(_timetable(arrivals), stage(route_stop_order(arrivals)), ["route", "stop"], DUTY, "left")
-    order = F.col("stop_order")
+    calls = salted_join(_timetable(arrivals), stage(route_stop_order(arrivals)), ["route", "stop"], WHOLE_DUTY, "left")
+    duty, order = _in_duty_order(), F.col("stop_order")
     # Each regular call tells when its trip must have left the terminal.
-    set_off = F.col("scheduled_s") - F.col("offset_s")
-    turns = (order <= last_before(order)) | (set_off - last_before(set_off) > F.col("route_span_s"))
+    set_off = F.col("due_s") - F.col("offset_s")
+    turns = (order <= last_before(order, duty)) | (set_off - last_before(set_off, duty) > F.col("route_span_s"))
     regular = F.when(order.isNotNull(), F.struct(turns.alias("turns"), set_off.alias("set_off_s")))
     marked = calls.withColumn("regular", regular)
 
     # An irregular call between two trips belongs to the later one if that had already set off.
-    coming = F.expr("lead(regular) IGNORE NULLS").over(along_duty())
-    joins_next = order.isNull() & F.col("coming.turns") & (F.col("scheduled_s") >= F.col("coming.set_off_s"))
-    trip_no = 1 + F.count_if("regular.turns").over(along_duty()) + F.when(joins_next, 1).otherwise(0)
+    coming = F.expr("lead(regular) IGNORE NULLS").over(duty)
+    joins_next = order.isNull() & F.col("coming.turns") & (F.col("due_s") >= F.col("coming.set_off_s"))
+    trip_no = 1 + F.count_if("regular.turns").over(duty) + F.when(joins_next, 1).otherwise(0)
     numbered = marked.withColumn("coming", coming).withColumn("trip_no", trip_no.cast("int"))
 
-    trip = Window.partitionBy(*DUTY, "trip_no")
+    trip = Window.partitionBy(*WHOLE_DUTY, "trip_no")
     return numbered.select(
         *CALL,
         "stop",
         "stop_order",
+        "operating_day",
         "trip_no",
-        F.row_number().over(trip.orderBy("scheduled_arrival_time")).alias("call_no"),
+        F.row_number().over(trip.orderBy("due_s")).alias("call_no"),
         F.count(order).over(trip).eqNullSafe(F.max("route_stops").over(trip)).alias("trip_complete"),
     )
 
 
+def _in_duty_order() -> WindowSpec:
+    return Window.partitionBy(*WHOLE_DUTY).orderBy("due_s")
+
+
 def _timetable(arrivals: DataFrame) -> DataFrame:
-    return arrivals.select(*CALL, "stop", clock_seconds("scheduled_arrival_time").alias("scheduled_s"))
+    """The calls with their ``operating_day`` and ``due_s``, the scheduled seconds since that day began."""
+    calls = arrivals.withColumn("due_s", clock_seconds("scheduled_arrival_time") - OPERATING_DAY_STARTS_S)
+    operating_day = F.date_sub("service_date", (F.col("due_s") < 0).cast("int"))
+    return calls.select(*CALL, "stop", operating_day.alias("operating_day"), F.pmod("due_s", DAY_S).alias("due_s"))
 
 
 def _terminals(calls: DataFrame) -> DataFrame:
-    # A duty's first call just after midnight continues the evening before, so it gets no vote.
-    after_break = F.col("scheduled_s") - F.lag("scheduled_s", default=0).over(along_duty()) > LONGEST_LEG_S
+    since_last_call = F.col("due_s") - F.lag("due_s").over(_in_duty_order())
     votes = (
-        calls.withColumn("after_break", after_break)
+        calls.withColumn("takes_up_work", F.coalesce(since_last_call > LONGEST_LEG_S, F.lit(True)))
         .where(F.col("stop").isNotNull())
         .groupBy("route", "stop")
-        .agg(F.count_if("after_break").alias("starts"), F.count("*").alias("terminal_calls"))
+        .agg(F.count_if("takes_up_work").alias("starts"), F.count("*").alias("terminal_calls"))
     )
     best = F.min(F.struct(-F.col("starts"), -F.col("terminal_calls"), "stop", "terminal_calls")).alias("best")
     return votes.groupBy("route").agg(best).select("route", F.col("best.stop").alias("terminal"), "best.terminal_calls")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only save time.
+# No result depends on these settings; they only save time and space.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads and streams run the same plans again and again, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

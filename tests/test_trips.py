@@ -1,6 +1,6 @@
 """Stop orders and trips are recovered from a timetable whose true trips are known."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import groupby, product
 from random import Random
 from statistics import fmean
@@ -9,7 +9,7 @@ import pytest
 
 from depotflow.queries import reports
 from depotflow.reports.calls import CALL
-from depotflow.reports.trips import reconstruct_trips, route_stop_order
+from depotflow.reports.trips import WHOLE_DUTY, reconstruct_trips, route_stop_order
 from depotflow.schemas import ARRIVALS
 from depotflow.sources.tables import scan_table
 from tests.frames import frame, rows_of
@@ -19,14 +19,17 @@ LEG_MINUTES, LOOP_MINUTES, TRIPS_PER_DUTY = 5, 40, 8
 
 
 def timetable(spoilt_share):
-    """Calls with their ``true_trip``. A share of them is missing, unnamed or replaced by a detour notice."""
+    """Calls with their ``true_trip``. A share of them is missing, unnamed or replaced by a detour notice.
+
+    Each route has a morning block and one that runs past midnight.
+    """
     random, calls = Random(1), []
-    for route, day, block, trip in product(LOOPS, range(1, 6), (1, 2), range(TRIPS_PER_DUTY)):
+    for route, day, first_hour, trip in product(LOOPS, range(1, 6), (6, 21), range(TRIPS_PER_DUTY)):
         for place, stop in enumerate(LOOPS[route]):
-            minute = 360 + 13 * block + trip * LOOP_MINUTES + place * LEG_MINUTES
-            key = (date(2024, 3, day), route, f"B_{block}", f"{minute // 60:02}:{minute % 60:02}:00")
-            shown = random.choice([[], [None], [f"Detour {minute}"]]) if random.random() < spoilt_share else [stop]
-            calls += [{**dict(zip(CALL, key)), "stop": name, "true_trip": trip + 1} for name in shown]
+            due = datetime(2024, 3, day, first_hour, 7) + timedelta(minutes=trip * LOOP_MINUTES + place * LEG_MINUTES)
+            key = dict(zip(CALL, (due.date(), route, f"B_{first_hour}", str(due.time()))))
+            shown = random.choice([[], [None], [f"Detour {due}"]]) if random.random() < spoilt_share else [stop]
+            calls += [{**key, "stop": name, "true_trip": (date(2024, 3, day), trip + 1)} for name in shown]
     return calls
 
 
@@ -38,17 +41,17 @@ def test_stop_orders_and_trips_are_recovered(spark, spoilt_share):
         (route, *numbered) for route, stops in LOOPS.items() for numbered in enumerate(stops, 1)
     ]
 
-    trips = rows_of(reconstruct_trips(arrivals), *CALL, "trip_no", "trip_complete")
-    assert [row[:-1] for row in trips] == sorted(tuple(call[name] for name in (*CALL, "true_trip")) for call in calls)
+    trips = rows_of(reconstruct_trips(arrivals), *CALL, "operating_day", "trip_no", "trip_complete")
+    assert [row[:-1] for row in trips] == sorted((*map(call.get, CALL), *call["true_trip"]) for call in calls)
     assert {row[-1] for row in trips} == ({True, False} if spoilt_share else {True})
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_every_call_lies_in_one_trip_that_never_turns_back(spark, data_dirs, tables):
     trips = reports.reconstruct_trips(spark, data_dirs[tables])
-    calls = rows_of(trips, *CALL, "trip_no", "call_no", "stop_order", "trip_complete")
-    assert [call[:4] for call in calls] == rows_of(scan_table(spark, data_dirs[tables], ARRIVALS), *CALL)
-    for _, trip in groupby(calls, key=lambda call: (*call[:3], call[4])):
+    assert rows_of(trips, *CALL) == rows_of(scan_table(spark, data_dirs[tables], ARRIVALS), *CALL)
+    calls = rows_of(trips, *WHOLE_DUTY, "trip_no", "call_no", "stop_order", "trip_complete")
+    for _, trip in groupby(calls, key=lambda call: call[:4]):
         *_, numbers, orders, _ = zip(*trip)
         regular = [order for order in orders if order is not None]
         assert numbers == tuple(range(1, len(numbers) + 1)) and regular == sorted(set(regular))
