@@ -33,14 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--warehouse", required=True, help="shared folder for tables, quarantines and progress")
-    target.add_argument("--period", type=Period, choices=list(Period), default="day", help="partitions of new tables")
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--warehouse", required=True, help="shared folder for tables, quarantines and progress")
+    writing.add_argument("--period", type=Period, choices=list(Period), default="day", help="partitions of new tables")
+    writing.add_argument("--format", default="parquet", help="file format of the daily extracts (%(default)s)")
 
-    reports = argparse.ArgumentParser(add_help=False)
-    reports.add_argument("--start", type=date.fromisoformat, default=FIRST_REPORT_DAY, help="first day (%(default)s)")
-    reports.add_argument("--end", type=date.fromisoformat, help="last day, included (yesterday)")
-    reports.add_argument("--format", default="parquet", help="file format of the daily extracts (%(default)s)")
+    day_range = argparse.ArgumentParser(add_help=False)
+    day_range.add_argument("--start", type=date.fromisoformat, default=FIRST_REPORT_DAY, help="first day (%(default)s)")
+    day_range.add_argument("--end", type=date.fromisoformat, help="last day, included (yesterday)")
 
     parser = argparse.ArgumentParser(prog="depotflow", description="Load and report on bus and ferry operating data.")
     parser.add_argument("--quiet", action="store_true", help="do not log each job's progress")
@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command, error=added.error)
         return added
 
-    load = add_command("load", _load, target, reports)
+    load = add_command("load", _load, writing, day_range)
     for name, spec in TABLE_OF_LOAD.items():
         load.add_argument(f"--{name}", metavar="PATH", help=f"load {spec.name} from this file or folder")
     load.add_argument("--force", action="store_true", help="also reload the days that the tables already have")
@@ -67,11 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--run-id", help="name of this run; repeat it to resume a run that was stopped")
 
-    backfill = add_command("backfill", _backfill, target, reports)
+    backfill = add_command("backfill", _backfill, writing, day_range)
     backfill.add_argument("feed", choices=FEED_LOADS)
     backfill.add_argument("path", help="folder of the feed's daily extracts")
 
-    stream = add_command("stream", _stream, target)
+    stream = add_command("stream", _stream, writing)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folders", nargs="+", help="for each of the job's inputs, the folder in which it lands")
     stream.add_argument("--every", help='keep running, with a batch every so often, such as "5 minutes"')
@@ -118,7 +118,7 @@ def _stream(args: argparse.Namespace) -> None:
     if len(args.folders) != len(job.inputs):
         args.error(f"give one folder for each of {[schema.name for schema in job.inputs]}")
     spark = build_session()
-    streams = (watch_input(spark, folder, schema) for folder, schema in zip(args.folders, job.inputs))
+    streams = (watch_input(spark, folder, schema, args.format) for folder, schema in zip(args.folders, job.inputs))
     job.start(Warehouse(spark, args.warehouse, args.period), *streams, every=args.every).awaitTermination()
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.folder import Folder
 from depotflow.layouts.feeds import FEEDS
 from depotflow.operators.days import FIRST_REPORT_DAY
 from depotflow.operators.keyed import union_batches
@@ -21,7 +22,6 @@ from depotflow.schemas import BLOCK_RIDERS, FERRY_RIDERS, OPERATORS
 from depotflow.session import run_together
 from depotflow.sinks.table import KeyedTable
 from depotflow.sinks.warehouse import Warehouse
-from depotflow.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.folder import Folder
 from depotflow.schemas import CELLS, DELIVERIES, TableSpec
 from depotflow.session import run_together, scratch_folder
 from depotflow.sinks.partitions import Period
 from depotflow.sinks.warehouse import Warehouse
-from depotflow.sources.folder import Folder
 from depotflow.sources.inbox import LOADER_PATHS, deliveries_for, land_files, latest_deliveries
 from depotflow.sources.tables import scan_table
 from depotflow.sources.workbooks import readable, scan_files, scan_workbook_cells

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -17,6 +19,11 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """An empty frame that Spark knows to be empty, and so plans away."""
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+
 
 @dataclass(frozen=True)
 class DatedSchema(Schema):

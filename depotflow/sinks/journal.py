@@ -9,11 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.folder import Folder, literal_path
 from depotflow.operators.days import collect_days, loaded_dates, on_days
 from depotflow.schemas import DatedSchema, Schema
 from depotflow.session import run_together
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
-from depotflow.sources.folder import Folder, literal_path
 
 
 @dataclass(frozen=True)

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
+from depotflow.folder import Folder
 from depotflow.operators.days import loaded_dates, on_days
 from depotflow.operators.keyed import merge_by_key
 from depotflow.schemas import TableSpec
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 from depotflow.sinks.table import KeyedTable
-from depotflow.sources.folder import Folder
 
 
 class _Version(NamedTuple):

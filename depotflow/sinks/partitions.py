@@ -9,9 +9,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.folder import literal_path
 from depotflow.functions.dates import month_start
 from depotflow.schemas import Schema
-from depotflow.sources.folder import literal_path
 
 # With less data than this, a few years of daily partitions are mostly small files.
 DAILY_FROM_BYTES = 100 * 1024**3
@@ -48,7 +48,4 @@ def write_partitions(rows: DataFrame, day_column: str, period: Period, folder: s
 def read_partitions(spark: SparkSession, schema: Schema, folders: Iterable[str]) -> DataFrame:
     """Read all that lies under the given folders, of which there may be none. No other folder is listed."""
     paths = sorted(map(literal_path, folders))
-    if not paths:
-        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.columns.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
-    return spark.read.schema(schema.ddl).parquet(*paths, recursiveFileLookup=True)
+    return spark.read.schema(schema.ddl).parquet(*paths, recursiveFileLookup=True) if paths else schema.no_rows(spark)

@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.folder import Folder, literal_path
 from depotflow.operators.days import on_days
 from depotflow.schemas import Schema
-from depotflow.sources.folder import Folder, literal_path
 
 # CSV in which quotes, line breaks and outer spaces survive. Null is nothing and empty text is "".
 CSV_DIALECT = {
@@ -24,8 +24,14 @@ CSV_DIALECT = {
 # By default Spark would cut instants to milliseconds.
 CSV_OUTPUT = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# A header or a value that does not fit the schema fails the read, instead of loading wrong data.
-STRICT_CSV = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
+def read_options(file_format: str) -> dict[str, str]:
+    """Reader options under which a CSV header or value that does not fit fails, instead of loading wrong data."""
+    if file_format != "csv":
+        return {}
+    strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+    # With its default null marker the reader would also turn quoted empty text into null.
+    return {**CSV_DIALECT, **strict, "nullValue": uuid.uuid4().hex}
 
 
 def land_daily_extracts(lines: DataFrame, root: str) -> None:
@@ -46,14 +52,10 @@ def scan_daily_feed(
     must hold ``report_date`` themselves, and the days are pushed down to the scan as a filter.
     ``options`` go to Spark's reader.
     """
-    if file_format == "csv":
-        # With its default null marker the reader would also turn quoted empty text into null.
-        options = {**STRICT_CSV, "nullValue": uuid.uuid4().hex, **options}
-    reader = spark.read.format(file_format).schema(schema.ddl).options(**options)
-
+    reader = spark.read.format(file_format).schema(schema.ddl).options(**(read_options(file_format) | options))
     landed = {name for name in Folder(spark, root).names() if name.startswith("report_date=")}
     if not landed:
         return reader.load(literal_path(root)).where(on_days("report_date", days))
-    wanted = sorted(landed & {f"report_date={day}" for day in days})
-    lines = reader.option("basePath", root).load([literal_path(f"{root}/{name}") for name in wanted])
-    return lines.select(*schema.columns)
+
+    wanted = [literal_path(f"{root}/{name}") for name in sorted(landed & {f"report_date={day}" for day in days})]
+    return reader.option("basePath", root).load(wanted).select(*schema.columns) if wanted else schema.no_rows(spark)

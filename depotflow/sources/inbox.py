@@ -9,9 +9,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from depotflow.folder import Folder
 from depotflow.functions.labels import FERRY_FILE_NAME
 from depotflow.operators.keyed import last_write_wins
-from depotflow.sources.folder import Folder
 from depotflow.sources.workbooks import storable_name
 
 # The paths, relative to the inbox, that each workbook load takes.

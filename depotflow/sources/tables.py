@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.folder import literal_path
 from depotflow.schemas import Schema, TableSpec
 from depotflow.sinks.parquet import ParquetTable
-from depotflow.sources.folder import literal_path
 
 
 def export_path(data_dir: str, schema: Schema) -> str:

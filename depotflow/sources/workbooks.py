@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from depotflow.folder import Folder, literal_path
 from depotflow.functions.clock import DAY_S, add_seconds
 from depotflow.sources import xlsx
-from depotflow.sources.folder import Folder, literal_path
 
 # The decoder travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)

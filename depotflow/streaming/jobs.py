@@ -44,6 +44,6 @@ STREAM_TABLES = (
 )
 
 
-def watch_input(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """A job's input as a stream. Workbooks land as they are, and every other input as Parquet."""
-    return watch_files(spark, folder) if schema is WORKBOOKS else watch_folder(spark, folder, schema.ddl)
+def watch_input(spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
+    """A job's input as a stream. Workbooks land as they are, and every other input in ``file_format``."""
+    return watch_files(spark, folder) if schema is WORKBOOKS else watch_folder(spark, folder, schema.ddl, file_format)

@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 from depotflow.operators.ranks import split_in_order
 from depotflow.session import run_together, scratch_folder, spread
 from depotflow.sinks.warehouse import Warehouse
+from depotflow.sources.extracts import read_options
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of at most ``max_files`` files per batch."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
+) -> DataFrame:
+    """The rows of the files that land in a folder, as a stream of at most ``max_files`` files per batch."""
+    reader = spark.readStream.format(file_format).schema(schema).options(**read_options(file_format))
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
 
 
 def start_stream(

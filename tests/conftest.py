@@ -11,6 +11,9 @@ from depotflow.sinks.warehouse import Warehouse
 from tests import awkward
 from tests.frames import write_tables
 
+# Thousands of tiny jobs gain nothing from the optimising compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Chicago -XX:TieredStopAtLevel=1 "
-        "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Chicago {SHORT_RUN_JVM}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -9,6 +9,7 @@ from depotflow.cli import build_parser, main
 from depotflow.plans.nightly import NightlyRun
 from depotflow.queries.catalog import all_queries
 from depotflow.schemas import FERRY_RIDERS, RUNTIME_LINES, RUNTIMES
+from depotflow.sources.extracts import land_daily_extracts
 from tests.frames import frame, rows_of
 from tests.workbooks import workbook
 
@@ -59,8 +60,10 @@ def test_a_report_reads_the_warehouse_that_a_load_filled(spark, warehouse, run_r
 
 
 @pytest.mark.parametrize("command", ["backfill runtimes", "stream runtimes_upsert"])
-def test_backfills_and_streams_fill_the_same_table(warehouse, run_reports, command):
-    main([*command.split(), run_reports, "--warehouse", warehouse.root])
+def test_backfills_and_streams_fill_the_same_table(spark, warehouse, tmp_path, command):
+    extracts = str(tmp_path / "extracts")
+    land_daily_extracts(frame(spark, RUNTIME_LINES, [(DAY, 1, *RUN)]), extracts)
+    main([*command.split(), extracts, "--format", "csv", "--warehouse", warehouse.root])
     assert rows_of(warehouse.table(RUNTIMES).read()) == [RUN]
 
 
