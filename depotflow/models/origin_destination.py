@@ -44,7 +44,9 @@ def origin_destination_factors(stop_counts: DataFrame, sweeps: int = 20) -> Data
         *(F.sum(usable_count(name)).alias(name) for name in ("boardings", "alightings"))
     )
     fitted = f"{totals.schema.toDDL()}, leaving double, reaching double, stop_no bigint, route_stops bigint"
-    return totals.groupBy("route").applyInPandas(fit, fitted)
+    # The totals are so few bytes that Spark would fit all routes in one task.
+    by_route = totals.repartition(stop_counts.sparkSession.sparkContext.defaultParallelism, "route")
+    return by_route.groupBy("route").applyInPandas(fit, fitted)
 
 
 def origin_destination_fit(stop_counts: DataFrame, sweeps: int = 20) -> DataFrame:

@@ -25,14 +25,14 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def day_slices(rows: DataFrame, instant: str, before_s: int = 0, after_s: int = 0) -> DataFrame:
-    """Give each row its ``second`` and the ``slice`` of its day, and copy it into a neighbouring slice that needs it.
+def time_slices(rows: DataFrame, instant: str, before_s: int = 0, after_s: int = 0, slice_s: int = DAY_S) -> DataFrame:
+    """Give each row its ``second`` and its ``slice`` of time, and copy it into any other slice that needs it.
 
     A slice also holds the rows from up to ``before_s`` seconds before it and ``after_s`` after it,
     with ``at_home`` false. A window that looks no further than that can then be partitioned by
     slice, so that the whole history of a key never meets in one task.
     """
-    first, own, last = (F.floor((F.col("second") + shift) / DAY_S) for shift in (-after_s, 0, before_s))
+    first, own, last = (F.floor((F.col("second") + shift) / slice_s) for shift in (-after_s, 0, before_s))
     return (
         rows.withColumn("second", epoch_seconds(instant))
         .withColumn("slice", F.explode(F.sequence(first, last)) if before_s or after_s else own)
@@ -53,7 +53,7 @@ def join_nearest(
     offering = right.dropna(subset=list(keys)).select(
         *keys, F.col(right_time).alias("at"), F.struct(*found).alias("offers")
     )
-    timeline = union_batches([day_slices(asking, "at"), day_slices(offering, "at", within_s, within_s)])
+    timeline = union_batches([time_slices(asking, "at"), time_slices(offering, "at", within_s, within_s)])
 
     in_order = Window.partitionBy(*keys, "slice").orderBy("at")
     flanked = timeline.withColumns(

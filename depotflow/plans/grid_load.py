@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotflow.layouts.grids import MONTHLY_GRID, GridLayout, check_grid_records, grid_records, require_date_header
 from depotflow.operators.keyed import union_batches
 from depotflow.schemas import BLOCK_RIDERS, Schema
-from depotflow.session import checkpoint, run_together, stage
+from depotflow.session import run_together, stage
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import from_numbered_names
 from depotflow.sources.workbooks import decoded_files, readable, scan_files, scan_workbook_cells
@@ -76,7 +76,7 @@ def ingest_files_once(
 
     attempts, records = run_together(
         warehouse.spark,
-        lambda: checkpoint(_first_attempts(_file_outcomes(decoded, layout))),
+        lambda: stage(_first_attempts(_file_outcomes(decoded, layout))),
         lambda: stage(grid_records(readable(decoded), layout)),
     )
     before_failure = F.col("failed_sheet").isNull() | (F.col("sheet_idx") < F.col("failed_sheet"))

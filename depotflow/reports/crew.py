@@ -12,7 +12,7 @@ from depotflow.functions.labels import EARLY, JUDGED_STATUSES, LATE, ON_TIME, ar
 from depotflow.operators.graphs import name_components
 from depotflow.operators.proximity import one_edit_links
 from depotflow.reports.calls import DUTY
-from depotflow.session import checkpoint
+from depotflow.session import checkpoint, spread
 
 
 def _named(operators: DataFrame, column: str = "driver") -> DataFrame:
@@ -107,5 +107,5 @@ def operator_name_clusters(operators: DataFrame) -> DataFrame:
     """One name per person: spellings joined by chains of one-character slips take the most used one."""
     spellings = checkpoint(_named(operators, "spelling").groupBy("spelling").agg(F.count("*").alias("assignments")))
     members = spellings.withColumn("node", F.col("spelling"))
-    people = name_components(members, one_edit_links(spellings, "spelling"), "spelling", "assignments")
+    people = name_components(members, one_edit_links(spread(spellings), "spelling"), "spelling", "assignments")
     return people.withColumnsRenamed({"leader": "person_name", "size": "person_spellings"})

@@ -5,25 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import HOUR_S, epoch_seconds
+from depotflow.functions.clock import HOUR_S
 from depotflow.operators.graphs import shortest_paths
-from depotflow.operators.joins import day_slices
+from depotflow.operators.joins import time_slices
 from depotflow.reports.calls import legs, observed_calls
 
 
-def transfer_waits(arrivals: DataFrame, walk_s: int = 60, longest_wait_s: int = HOUR_S) -> DataFrame:
+def transfer_waits(
+    arrivals: DataFrame, walk_s: int = 60, longest_wait_s: int = HOUR_S, slice_s: int = 4 * HOUR_S
+) -> DataFrame:
     """Per stop and arriving route, the wait for the next bus of any other route that a rider can catch.
 
-    Arrivals are never paired with each other. Each stop gets a timeline with at most one row per
-    second, however many buses call there, and every arrival looks up its own second in it.
+    Arrivals are never paired with each other: one pass back through time carries the answer along.
+    Each stop is cut into slices of ``slice_s`` seconds, which spreads a year of the hub over
+    thousands of groups and does not change the result.
     """
-    calls = observed_calls(arrivals).select("stop", "arrived_at", "route")
-    # The timeline can be as long as the table, which Spark's size estimate does not see.
-    onward = _onward_buses(calls, walk_s, longest_wait_s).hint("merge")
-    departure = F.when(F.col("only_route") == F.col("route"), F.col("other_route_s")).otherwise(F.col("second"))
-    wait = departure - epoch_seconds("arrived_at")
+    calls = time_slices(observed_calls(arrivals), "arrived_at", after_s=longest_wait_s, slice_s=slice_s)
+    backwards = Window.partitionBy("stop", "slice").orderBy(F.desc("second"))
+    in_turn = backwards.orderBy(F.desc("second"), "route")
+    catchable = backwards.rangeBetween(Window.unboundedPreceding, -walk_s)
+
+    # Each bus notes when the next of another route comes, for riders who find that it is their own route again.
+    route_changes = F.lag("route").over(in_turn) != F.col("route")
+    onward = (
+        calls.withColumn("change_s", F.when(route_changes, F.lag("second").over(in_turn)))
+        .withColumn("other_route_s", F.min("change_s").over(in_turn))
+        .withColumn("next", F.last(F.struct("second", "route", "other_route_s")).over(catchable))
+    )
+    departure = F.when(F.col("next.route") == F.col("route"), F.col("next.other_route_s"))
+    wait = departure.otherwise(F.col("next.second")) - F.col("second")
     return (
-        calls.join(onward, ["stop", "arrived_at"], "left")
+        onward.where("at_home")
         .withColumn("wait_s", F.when(wait <= longest_wait_s, wait).cast("int"))
         .groupBy("stop", "route")
         .agg(
@@ -35,28 +47,6 @@ def transfer_waits(arrivals: DataFrame, walk_s: int = 60, longest_wait_s: int =
     )
 
 
-def _onward_buses(calls: DataFrame, walk_s: int, longest_wait_s: int) -> DataFrame:
-    """For each instant with an arrival, the first ``second`` at which a bus can be caught.
-
-    If all buses of that second are of one route, it is ``only_route``, and riders who came on that
-    route must wait until ``other_route_s``.
-    """
-    only_route = F.when(F.min("route") == F.max("route"), F.min("route"))
-    instants = calls.groupBy("stop", "arrived_at").agg(only_route.alias("only_route"))
-    timeline = day_slices(instants, "arrived_at", after_s=longest_wait_s)
-
-    backwards = Window.partitionBy("stop", "slice").orderBy(F.desc("second"))
-    route_changes = ~F.lag("only_route").over(backwards).eqNullSafe(F.col("only_route"))
-    catchable = backwards.rangeBetween(Window.unboundedPreceding, -walk_s)
-    return (
-        timeline.withColumn("change_s", F.when(route_changes, F.lag("second").over(backwards)))
-        .withColumn("other_route_s", F.min("change_s").over(backwards))
-        .withColumn("onward", F.last(F.struct("second", "only_route", "other_route_s")).over(catchable))
-        .where("at_home")
-        .select("stop", "arrived_at", "onward.*")
-    )
-
-
 def fastest_ride_from_hub(arrivals: DataFrame) -> DataFrame:
     """The least scheduled riding time from the busiest stop to every stop it reaches; changing is free."""
     calls_per_stop = arrivals.where(F.col("stop").isNotNull()).groupBy(F.col("stop").alias("node")).count()

@@ -10,7 +10,7 @@ from depotflow.functions.counts import sum_where
 from depotflow.functions.dates import month_start
 from depotflow.functions.labels import EARLY, LATE, MISSING, ON_TIME, arrival_status
 from depotflow.operators import ranks
-from depotflow.operators.joins import day_slices
+from depotflow.operators.joins import time_slices
 from depotflow.reports.calls import CALL, DUTY, LONGEST_LEG_S, along_duty, legs, observed_calls, with_delay
 
 DELAY_PERCENTS = (50, 90, 99)
@@ -82,7 +82,7 @@ def headway_regularity(arrivals: DataFrame, bunched_under_s: int = 300, break_ov
     ``expected_wait_s`` is what a rider who turns up at random waits. It exceeds half the mean gap
     when buses bunch, because more people arrive during the long gaps.
     """
-    calls = day_slices(observed_calls(arrivals), "arrived_at", before_s=break_over_s)
+    calls = time_slices(observed_calls(arrivals), "arrived_at", before_s=break_over_s)
     previous = F.lag("arrived_at").over(Window.partitionBy("route", "stop", "slice").orderBy("arrived_at"))
     gap = F.col("gap_s")
     return (

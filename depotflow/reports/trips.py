@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.clock import DAY_S, HOUR_S, clock_seconds
 from depotflow.operators import ranks
 from depotflow.operators.joins import salted_join
+from depotflow.operators.keyed import last_write_wins
 from depotflow.reports.calls import CALL, LONGEST_LEG_S, last_before
 from depotflow.session import stage
 
@@ -23,17 +24,16 @@ WHOLE_DUTY = ("operating_day", "route", "block_id")
 def route_stop_order(arrivals: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Each route's regular stops in ``stop_order``, with their usual ``offset_s`` from the terminal.
 
-    The terminal is where buses most often take up work. A stop is regular if it has at least
-    ``min_share`` as many calls as the terminal. ``route_stops`` and ``route_span_s`` describe the route.
+    The terminal is the stop from which buses take up most of their work. A stop is regular if it has
+    at least ``min_share`` as many calls as the terminal. ``route_stops`` and ``route_span_s`` describe the route.
     """
-    calls = _timetable(arrivals)
-    marked = salted_join(calls, stage(_terminals(calls)), ["route"], WHOLE_DUTY)
-    left_terminal_s = F.max(F.when(F.col("stop") == F.col("terminal"), F.col("due_s"))).over(_in_duty_order())
-    timed = marked.withColumn("offset_s", F.col("due_s") - left_terminal_s).dropna(subset=["stop", "offset_s"])
-
-    keys = ["route", "stop", "terminal_calls"]
-    stops = ranks.histogram(timed, keys, "offset_s").groupBy(*keys)
-    usual = stops.agg(F.sum("n").alias("calls"), ranks.percentile("offset_s", 50).alias("offset_s"))
+    keys = ["route", "start_stop", "stop"]
+    offsets = ranks.histogram(_timed_from_start_stop(_timetable(arrivals)), keys, "offset_s").groupBy(*keys)
+    stops = stage(offsets.agg(F.sum("n").alias("calls"), ranks.percentile("offset_s", 50).alias("offset_s")))
+
+    candidates = stops.where(F.col("stop") == F.col("start_stop")).withColumnRenamed("calls", "terminal_calls")
+    terminals = last_write_wins(candidates, ["route"], ["terminal_calls", "stop"]).drop("stop", "offset_s")
+    usual = stops.join(terminals, ["route", "start_stop"])
     route = Window.partitionBy("route")
     return usual.where(F.col("calls") >= min_share * F.col("terminal_calls")).select(
         "route",
@@ -90,13 +90,14 @@ def _timetable(arrivals: DataFrame) -> DataFrame:
     return calls.select(*CALL, "stop", operating_day.alias("operating_day"), F.pmod("due_s", DAY_S).alias("due_s"))
 
 
-def _terminals(calls: DataFrame) -> DataFrame:
-    since_last_call = F.col("due_s") - F.lag("due_s").over(_in_duty_order())
-    votes = (
-        calls.withColumn("takes_up_work", F.coalesce(since_last_call > LONGEST_LEG_S, F.lit(True)))
-        .where(F.col("stop").isNotNull())
-        .groupBy("route", "stop")
-        .agg(F.count_if("takes_up_work").alias("starts"), F.count("*").alias("terminal_calls"))
+def _timed_from_start_stop(calls: DataFrame) -> DataFrame:
+    """Add the ``start_stop`` at which the bus last took up work, and the ``offset_s`` since it last passed there."""
+    duty = _in_duty_order()
+    takes_up_work = F.coalesce(F.col("due_s") - F.lag("due_s").over(duty) > LONGEST_LEG_S, F.lit(True))
+    last_pass_s = F.max(F.when(F.col("stop") == F.col("start_stop"), F.col("due_s"))).over(duty)
+    return (
+        calls.withColumn("start", F.when(takes_up_work, F.struct("stop")))
+        .withColumn("start_stop", F.last("start", ignorenulls=True).over(duty)["stop"])
+        .withColumn("offset_s", F.col("due_s") - last_pass_s)
+        .dropna(subset=["stop", "start_stop"])
     )
-    best = F.min(F.struct(-F.col("starts"), -F.col("terminal_calls"), "stop", "terminal_calls")).alias("best")
-    return votes.groupBy("route").agg(best).select("route", F.col("best.stop").alias("terminal"), "best.terminal_calls")

@@ -27,12 +27,12 @@ SHUFFLE_BUDGETS = {
     "approx_delay_quantiles": 1,
     "on_time_percentage": 2,
     "headway_regularity": 2,
+    "transfer_waits": 2,
     "stop_delay_percentiles": 2,
     "dwell_time_regression": 2,
     "ferry_daily_riders": 3,
     "reload_change_log": 3,
     "peak_fleet_in_service": 4,
-    "transfer_waits": 5,
 }
 
 
