@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.layouts.feeds import ARRIVAL_FEED, FEEDS, Feed
+from depotflow.operators.days import FIRST_REPORT_DAY
 from depotflow.operators.keyed import union_batches
 from depotflow.queries.inputs import LAST_REPORT_DAY, rehearsal
 from depotflow.reports import feed_audit
@@ -23,11 +25,19 @@ from depotflow.session import run_together
 from depotflow.sources.tables import scan_table, scan_tables
 
 
-def missing_days_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each feed's table lacks, newest first."""
+def missing_days_plan(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FIRST_REPORT_DAY,
+    end: date | None = LAST_REPORT_DAY,
+    force: bool = False,
+) -> DataFrame:
+    """The days that each feed's table lacks, newest first.
+
+    An ``end`` of None stands for yesterday, as in the loads.
+    """
     return union_batches(
-        feed_audit.missing_days_plan(feed, scan_table(spark, data_dir, feed.table), end=LAST_REPORT_DAY)
-        for feed in FEEDS
+        feed_audit.missing_days_plan(feed, scan_table(spark, data_dir, feed.table), start, end, force) for feed in FEEDS
     )
 
 

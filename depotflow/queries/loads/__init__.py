@@ -1,4 +1,7 @@
-"""The loads, run from end to end. Unless stated otherwise, each returns its table as read back afterwards."""
+"""The loads, run from end to end. Unless stated otherwise, each returns its table as read back afterwards.
+
+Keyword ``options`` go to the load itself: ``start``, ``end`` and ``force`` for a feed, ``strict`` for any load.
+"""
 
 from __future__ import annotations
 
@@ -36,49 +39,49 @@ from depotflow.sources.inbox import deliveries_for, land_files, to_numbered_name
 from depotflow.sources.tables import export_path, scan_table
 
 
-def _load_feed(spark: SparkSession, data_dir: str, feed: Feed, force: bool) -> DataFrame:
+def _load_feed(spark: SparkSession, data_dir: str, feed: Feed, **options) -> DataFrame:
     warehouse = rehearsal(spark, data_dir, feed.table)
-    load_feed(warehouse, feed, export_path(data_dir, feed.lines), end=LAST_REPORT_DAY, force=force)
+    load_feed(warehouse, feed, export_path(data_dir, feed.lines), **{"end": LAST_REPORT_DAY, **options})
     return warehouse.table(feed.table).read()
 
 
-def _load_workbooks(spark: SparkSession, data_dir: str, load: str) -> DataFrame:
+def _load_workbooks(spark: SparkSession, data_dir: str, load: str, **options) -> DataFrame:
     spec = TABLE_OF_LOAD[load]
     warehouse, folder = run_together(
         spark, partial(rehearsal, spark, data_dir, spec), partial(landed_workbooks, spark, data_dir, load)
     )
-    WORKBOOK_LOADS[load](warehouse, folder)
+    WORKBOOK_LOADS[load](warehouse, folder, **options)
     return warehouse.table(spec).read()
 
 
-def load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_arrivals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the arrival reports of the days that the arrivals table lacks."""
-    return _load_feed(spark, data_dir, ARRIVAL_FEED, force=False)
+    return _load_feed(spark, data_dir, ARRIVAL_FEED, **options)
 
 
-def load_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_runtimes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the bus run reports of the days that the runtimes table lacks."""
-    return _load_feed(spark, data_dir, RUNTIME_FEED, force=False)
+    return _load_feed(spark, data_dir, RUNTIME_FEED, **options)
 
 
-def load_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stop_ridership(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the door count reports of the days that the stop counts table lacks."""
-    return _load_feed(spark, data_dir, RIDERSHIP_FEED, force=False)
+    return _load_feed(spark, data_dir, RIDERSHIP_FEED, **options)
 
 
 def force_reload_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every arrival report, to take in corrections and finish half-loaded days."""
-    return _load_feed(spark, data_dir, ARRIVAL_FEED, force=True)
+    return load_arrivals(spark, data_dir, force=True)
 
 
 def force_reload_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every bus run report, to take in corrected sign-offs and late runs."""
-    return _load_feed(spark, data_dir, RUNTIME_FEED, force=True)
+    return load_runtimes(spark, data_dir, force=True)
 
 
 def force_reload_stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every door count report, to take in recounts and late rows."""
-    return _load_feed(spark, data_dir, RIDERSHIP_FEED, force=True)
+    return load_stop_ridership(spark, data_dir, force=True)
 
 
 def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,19 +120,19 @@ def scan_daily_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_daily_feed(spark, root, ARRIVAL_LINES, collect_days(wanted), "csv")
 
 
-def load_ridership_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ridership_grids(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the monthly ridership workbooks into the table of riders per day, route and block."""
-    return _load_workbooks(spark, data_dir, "grids")
+    return _load_workbooks(spark, data_dir, "grids", **options)
 
 
-def load_operator_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_operator_assignments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Append the dispatch workbooks to the table of who drove which bus and block."""
-    return _load_workbooks(spark, data_dir, "dispatch")
+    return _load_workbooks(spark, data_dir, "dispatch", **options)
 
 
-def load_ferry_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ferry_ridership(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the ferry trip logs into the table of riders per route and day."""
-    return _load_workbooks(spark, data_dir, "ferry")
+    return _load_workbooks(spark, data_dir, "ferry", **options)
 
 
 def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

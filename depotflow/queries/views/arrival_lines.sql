@@ -1,3 +1,4 @@
+-- Arrival lines in the table's terms, with the first fault that keeps each from being stored.
 SELECT *, CASE
     WHEN service_date IS NULL THEN 'service_date null_key'
     WHEN route IS NULL THEN 'route null_key'

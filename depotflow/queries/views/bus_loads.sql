@@ -1,3 +1,4 @@
+-- Door counts with the people on board afterwards, worked out count by count.
 SELECT *,
     list_reduce(list(ons - offs) OVER bus_day, lambda aboard, change: greatest(aboard + change, 0), 0::BIGINT)
         AS on_board

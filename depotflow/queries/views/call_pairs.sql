@@ -1,3 +1,4 @@
+-- Rides between neighbouring calls of a duty.
 SELECT route, scheduled_s, stop AS from_stop, lead(stop) OVER duty AS to_stop,
     lead(scheduled_s) OVER duty - scheduled_s AS planned_s,
     (lead(actual_s) OVER duty - actual_s + 129600) % 86400 - 43200 AS observed_s

@@ -1,3 +1,4 @@
+-- Staffed dispatch rows in the table's terms, with the reason why any cannot load.
 SELECT *, CASE
     WHEN service_date IS NULL THEN 'bad_date'
     WHEN block IS NULL THEN 'bad_block'

@@ -1,3 +1,4 @@
+-- The first three cells of each row of the dated dispatch sheets.
 SELECT file_path, sheet_idx, row_idx, sheet_name,
     max(kind) FILTER (col_idx = 0) AS bus_kind, max(val) FILTER (col_idx = 0) AS bus_text,
     max(kind) FILTER (col_idx = 1) AS block_kind, max(val) FILTER (col_idx = 1) AS block_text,

@@ -1,3 +1,4 @@
+-- Every ferry log row with its date and count read, wherever in its sheet it stands.
 SELECT file_path, sheet_idx, row_idx, try_cast(regexp_extract(file_path, '\d+') AS BIGINT) AS route_id, date_text,
     CASE
         WHEN regexp_full_match(d, '\d{4}-\d\d-\d\d') THEN try_strptime(d, '%Y-%m-%d')

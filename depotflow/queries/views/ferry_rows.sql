@@ -1,3 +1,4 @@
+-- The date and boardings cells of each ferry log row.
 WITH cells AS (SELECT * FROM workbook_cells WHERE regexp_full_match(file_path, 'ferry/HC\d+ \d{1,2}\.\d{4}\.xlsx')),
 headers AS (
     SELECT file_path, sheet_idx, min(col_idx) FILTER (val = 'Date') AS date_col,

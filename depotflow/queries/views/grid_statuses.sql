@@ -1,3 +1,4 @@
+-- Whether each grid sheet is loaded, skipped, failed or cut off by a failure.
 WITH counted AS (
     SELECT file_path, sheet_idx, sheet_name, skipped, count(place)::INT AS kept_columns,
         (count(service_date) FILTER (place > 2))::INT AS date_columns

@@ -1,3 +1,4 @@
+-- The hand count table after an upsert of the exported grids.
 WITH winners AS (
     SELECT service_date, route, block_number, riders FROM grid_records
     WHERE length(route) <= 10 AND block_number IS NOT NULL AND riders IS NOT NULL

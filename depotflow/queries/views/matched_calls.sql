@@ -1,3 +1,4 @@
+-- Observed calls, each with the nearest door count of its bus at its stop.
 SELECT a.*, c.counted_at, c.boardings, c.alightings
 FROM timed_calls a
 LEFT JOIN stored_stop_counts c ON c.vehicle = a.vehicle AND c.route = a.route AND c.stop = a.stop

@@ -1,3 +1,4 @@
+-- The operators table after an append of the new dispatch rows.
 SELECT * FROM stored_operators
 UNION ALL
 SELECT bus, vehicle, route, block, operator_name, service_date, time_of_day

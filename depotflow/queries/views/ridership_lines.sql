@@ -1,3 +1,4 @@
+-- Door count lines in the table's terms, with the first fault that keeps each from being stored.
 SELECT report_date, seq, vehicle, route, stop,
     try_cast(latitude::VARCHAR AS DECIMAL(9, 6)) AS latitude,
     try_cast(longitude::VARCHAR AS DECIMAL(9, 6)) AS longitude,

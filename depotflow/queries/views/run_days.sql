@@ -1,3 +1,4 @@
+-- Finished runs, cut at every midnight.
 SELECT busid, route, midnight::DATE AS service_date, greatest(starttime, midnight) AS since,
     least(endtime, midnight + INTERVAL 1 DAY) AS until
 FROM (

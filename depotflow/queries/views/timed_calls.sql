@@ -1,3 +1,4 @@
+-- Stored arrivals with their times in seconds, their delay and their instant.
 SELECT *, service_date + to_seconds(scheduled_s + delay_s) AS arrived_at
 FROM (
     SELECT *, epoch(scheduled_arrival_time::TIME)::INT AS scheduled_s,

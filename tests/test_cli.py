@@ -1,15 +1,20 @@
 """The command line, and the nightly run behind it."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from depotflow.cli import build_parser, main
-from depotflow.plans.nightly import NightlyRun
+from depotflow.layouts.feeds import FEEDS
+from depotflow.plans.nightly import WORKBOOK_LOADS, NightlyRun
 from depotflow.queries.catalog import all_queries
-from depotflow.schemas import FERRY_RIDERS, RUNTIME_LINES, RUNTIMES
+from depotflow.queries.inputs import landed_workbooks
+from depotflow.schemas import FERRY_RIDERS, RUNTIME_LINES, RUNTIMES, TABLES
+from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sources.extracts import land_daily_extracts
+from depotflow.sources.tables import export_path
 from tests.frames import frame, rows_of
 from tests.workbooks import workbook
 
@@ -80,6 +85,20 @@ def test_a_resumed_run_does_only_the_loads_that_had_not_finished(warehouse, run_
     assert warehouse.table(RUNTIMES).folders() == finished
 
 
+def test_all_six_loads_fill_a_database_as_they_fill_parquet(spark, warehouse, data_dirs):
+    data_dir = data_dirs["awkward"]
+    inputs = {feed.name: export_path(data_dir, feed.lines) for feed in FEEDS}
+    inputs |= {load: landed_workbooks(spark, data_dir, load) for load in WORKBOOK_LOADS}
+    NightlyRun(warehouse).run(inputs)
+
+    database = replace(Database.embedded(spark), names={"stored_runtimes": "bus_runs"})
+    options = [f"--{load}={path}" for load, path in inputs.items()]
+    options += ["--database-url", database.url, "--database-name", "stored_runtimes", "bus_runs"]
+    main(["load", "--warehouse", f"{warehouse.root}-with-database", *options])
+    for spec in TABLES:
+        assert rows_of(DatabaseTable(spark, spec, database).read()) == rows_of(warehouse.table(spec).read()) != []
+
+
 def test_an_unknown_load_is_refused(warehouse):
     with pytest.raises(ValueError, match="trams"):
         NightlyRun(warehouse).run({"trams": "anywhere"})
