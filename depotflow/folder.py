@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``[``, ``{`` or ``*`` as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class Folder:
@@ -18,7 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._to_path(path)
+        self._path = self._to_path(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -41,6 +41,11 @@ class Folder:
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def last_name(self, glob: str) -> str | None:
+        """The matching name that sorts last, without fetching the others from the JVM."""
+        matches = self._file_system.globStatus(self._to_path(literal_path(self.uri), glob))
+        return matches[-1].getPath().getName() if matches else None
+
     def empty_files(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._entries() if entry.getLen() == 0 and entry.isFile()]
 

@@ -58,4 +58,5 @@ def to_hours(seconds: Column) -> Column:
 
 
 def half_of_day(hour: Column) -> Column:
+    """``AM`` or ``PM``, as dispatch names its shifts."""
     return F.when(hour < 12, "AM").otherwise("PM")

@@ -72,4 +72,5 @@ def operator_key(name: ColumnOrName) -> Column:
 
 
 def arrival_status(status: ColumnOrName) -> Column:
+    """A verdict without its differences in case and outer spaces."""
     return F.lower(F.trim(status))

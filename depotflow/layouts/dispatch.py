@@ -18,6 +18,7 @@ COLUMNS = ("bus_cell", "block_cell", "operator_cell")
 
 
 def keep_dated_sheets(cells: DataFrame) -> DataFrame:
+    """Keep the sheets whose name starts like a day, and drop templates and notes."""
     return cells.where(F.col("sheet_name").rlike(DATED_SHEET))
 
 

@@ -50,6 +50,7 @@ def trip_rows(cells: DataFrame, measure: str = BOARDINGS_HEADER) -> DataFrame:
 
 
 def split_bad_dates(trips: DataFrame) -> Checked:
+    """Set aside the trips whose date cannot be read, such as a row of totals."""
     return split_on_reason(trips.withColumn("reason", F.when(F.col("service_date").isNull(), "bad_date")))
 
 

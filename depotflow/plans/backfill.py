@@ -74,6 +74,7 @@ class Backfill:
         rejected = self.warehouse.quarantine(self.feed.name).add(rejected)
         self.table.upsert(with_write_order(good), WRITE_ORDER, keep_later=True)
 
+        # Every line is here once without a reason, and a rejected one a second time with its reason.
         seen = union_batches([lines.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
         tally = seen.groupBy("report_date").agg(
             F.lit(run_no).alias("run_no"),

@@ -137,11 +137,13 @@ class DatabaseTable(KeyedTable):
                     database.execute(spark, f'DROP TABLE "{table}"')
 
     def create_statement(self) -> str:
+        """The ``CREATE TABLE`` that ``ensure`` runs."""
         definitions = self._definitions([*self.spec.columns, *self._length_of])
         key = ", ".join(map(self._column, self._primary_key))
         return f'CREATE TABLE "{self.name}" ({definitions}, PRIMARY KEY ({key}))'
 
     def merge_statement(self, source: str, supplied: Sequence[str]) -> str:
+        """The ``MERGE`` that applies the ``supplied`` columns of the table ``source``."""
         keys = [self._column(name) for name in supplied if name in self._primary_key]
         values = [self._column(name) for name in supplied if name not in self._primary_key]
         same_key = " AND ".join(f"t.{key} = s.{key}" for key in keys)

@@ -61,6 +61,7 @@ class DayLog:
         return days
 
     def read(self, days: Collection[date]) -> DataFrame:
+        """All that was ever added for ``days``."""
         wanted = {name for period in Period for name in period.partitions(days)}
         folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name in wanted]
         return read_partitions(self.spark, self.schema, folders).where(on_days(self.schema.day_column, days))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -47,7 +46,7 @@ class ParquetTable(KeyedTable):
         self._versions = Folder(spark, f"{path}/versions")
 
     def exists(self) -> bool:
-        return self._versions.has("1.json")
+        return self._versions.last_name("*.json") is not None
 
     def ensure(self) -> None:
         if not self.exists():
@@ -79,8 +78,9 @@ class ParquetTable(KeyedTable):
         later than the batch's is spared. Batches can then be applied in any order.
         """
         version = self._current()
-        touched = version.period.partitions(self.days_of(batch))
-        if touched:
+        is_empty = not version.write_of_partition
+        touched = set() if is_empty else version.period.partitions(self.days_of(batch))
+        if touched or is_empty:
             stored, winners = self._read(version, touched), self._winners(batch, order)
             merged = merge_by_key(stored, winners, self.spec.keys, version=order if keep_later else ())
             self._write(version, merged, replaced=touched)
@@ -102,24 +102,13 @@ class ParquetTable(KeyedTable):
         self._write(version, self.conform(rows), replaced=version.write_of_partition)
 
     def _current(self) -> _Version:
-        number = self._last_number()
-        if number == 0:
+        name = self._versions.last_name("*.json")
+        if name is None:
             return _Version(0, self._period, {})
-        saved = json.loads(self._versions.read_text(f"{number}.json"))
+        saved = json.loads(self._versions.read_text(name))
         if saved["keys"] != list(self.spec.keys):
             raise ValueError(f"the table at {self.path} has the key {saved['keys']}, not {list(self.spec.keys)}")
-        return _Version(number, Period(saved["period"]), saved["partitions"])
-
-    def _last_number(self) -> int:
-        """Found by bisection, because a stream leaves too many versions to list for every batch."""
-
-        def is_unused(number: int) -> bool:
-            return not self._versions.has(f"{number}.json")
-
-        limit = 1
-        while not is_unused(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
+        return _Version(int(name.removesuffix(".json")), Period(saved["period"]), saved["partitions"])
 
     def _folders(self, version: _Version, partitions: Iterable[str]) -> list[str]:
         writes = version.write_of_partition
@@ -147,5 +136,5 @@ class ParquetTable(KeyedTable):
             "period": version.period,
             "partitions": version.write_of_partition,
         }
-        if not self._versions.create_text(f"{version.number}.json", json.dumps(saved, indent=1, sort_keys=True)):
+        if not self._versions.create_text(f"{version.number:010}.json", json.dumps(saved, indent=1, sort_keys=True)):
             raise ConcurrentWriteError(f"another writer made version {version.number} of {self.path}")

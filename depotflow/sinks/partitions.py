@@ -25,6 +25,7 @@ class Period(StrEnum):
 
     @classmethod
     def suiting(cls, size_bytes: int) -> Period:
+        """The period for a warehouse of about this size."""
         return cls.DAY if size_bytes >= DAILY_FROM_BYTES else cls.MONTH
 
     def partitions(self, days: Iterable[date]) -> set[str]:

@@ -47,6 +47,7 @@ class Warehouse:
         return table
 
     def ensure_tables(self, specs: Iterable[TableSpec] = TABLES) -> list[KeyedTable]:
+        """Create the tables that are missing, and leave the others alone."""
         return [self.table(spec) for spec in specs]
 
     def journal(self, name: str) -> Journal:
@@ -56,6 +57,7 @@ class Warehouse:
         return DayLog(self.spark, schema, f"{self.root}/logs/{schema.name}", Period(self.period))
 
     def quarantine(self, load: str) -> Journal:
+        """Where a load keeps the input that it could not store, with an entry per run."""
         return Journal(self.spark, f"{self.root}/quarantine/{load}")
 
     def set_aside(self, load: str, rejected: DataFrame, strict: bool = False) -> DataFrame:
@@ -69,4 +71,5 @@ class Warehouse:
         return written
 
     def stream_progress(self, stream: str) -> str:
+        """The folder in which Spark saves how far a stream has got."""
         return f"{self.root}/streams/{stream}"

@@ -28,11 +28,13 @@ def loader_of(path: Column) -> Column:
 
 
 def deliveries_for(deliveries: DataFrame, loader: str) -> DataFrame:
+    """The deliveries that a load takes. The folder test lets the scan skip those of other loads."""
     path = F.col("file_path")
     return deliveries.where(path.startswith(f"{loader}/") & path.rlike(LOADER_PATHS[loader]))
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The delivery with the highest number of each path."""
     return last_write_wins(deliveries, ["file_path"], ["delivery_id"])
 
 

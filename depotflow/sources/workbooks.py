@@ -125,6 +125,7 @@ def _typed(raw: DataFrame) -> DataFrame:
 
 
 def only_cells(decoded: DataFrame) -> DataFrame:
+    """The cells without any markers."""
     return decoded.where(F.col("row_idx") >= 0)
 
 

@@ -50,6 +50,7 @@ _CELLS_PER_BATCH = 50_000
 
 
 def is_date_format(code: str) -> bool:
+    """Whether a number format shows a date or a time."""
     return re.search("[dmyhs]", _FORMAT_DECORATION.sub("", code), re.IGNORECASE) is not None
 
 

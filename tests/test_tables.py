@@ -182,11 +182,13 @@ def test_a_table_keeps_its_period_and_refuses_another_key(spark, warehouse):
         warehouse.table(replace(RUNTIMES, keys=("route", "starttime"))).read()
 
 
-def test_the_latest_of_many_versions_is_read(spark, warehouse):
-    table = warehouse.table(RUNTIMES)
-    for month in range(1, 10):
-        table.overwrite(runs(spark, ("a", None, datetime(2024, month, 1))))
-        assert table.folders()[0].endswith(f"month=2024-0{month}-01")
+def test_a_table_needs_only_its_latest_version_file(spark, warehouse, tmp_path):
+    warehouse = replace(warehouse, root=str(tmp_path / "odd [name]"))
+    for month in range(1, 11):
+        warehouse.table(RUNTIMES).overwrite(runs(spark, ("a", None, datetime(2024, month, 1))))
+    for expired in sorted(tmp_path.glob("*/*/versions/[0-9]*.json"))[:-1]:
+        expired.unlink()
+    assert content(warehouse.table(RUNTIMES)) == [("a", None, datetime(2024, 10, 1))]
 
 
 def test_a_named_journal_entry_is_written_once(spark, warehouse):
