@@ -23,21 +23,25 @@ from depotflow.sinks.table import KeyedTable
 
 TIMESTAMP_TEXT = "VARCHAR(26)"
 
+# A primary key needs a limit, even where the table declares none.
+DEFAULT_KEY_LENGTH = 50
+
 
 @dataclass(frozen=True)
 class Dialect:
     """Where a database departs from standard SQL."""
 
-    short_text: str = "VARCHAR({})"
-    long_text: str = "VARCHAR"
+    sized_text: str = "VARCHAR({})"
+    unlimited_text: str = "VARCHAR"
     timestamp: str = "TIMESTAMP"
+    longest_text: int | None = None
     ignores_trailing_spaces: bool = False
     merge_end: str = ""
 
 
 # By the name that follows "jdbc:". Derby's own timestamps skip the JVM's daylight-saving gap.
 DIALECTS = {
-    "derby": Dialect(long_text="VARCHAR(32672)", timestamp=TIMESTAMP_TEXT, ignores_trailing_spaces=True),
+    "derby": Dialect(timestamp=TIMESTAMP_TEXT, longest_text=32_672, ignores_trailing_spaces=True),
     "sqlserver": Dialect("NVARCHAR({})", "NVARCHAR(MAX)", "DATETIME2(6)", ignores_trailing_spaces=True, merge_end=";"),
 }
 
@@ -118,11 +122,7 @@ class DatabaseTable(KeyedTable):
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         spark, database = self.spark, self.database
-        rows = self._winners(batch, order)
-        as_text = {name: F.col(name).cast("string") for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"}
-        lengths = {name: F.length(key) for name, key in self._length_of.items() if database.has(spark, self.name, name)}
-        rows = rows.withColumns(as_text | lengths)
-
+        rows = self._for_transfer(self._winners(batch, order))
         landed, distinct = (f"staged_{uuid.uuid4().hex}" for _ in range(2))
         try:
             rows.repartition(database.connections).write.jdbc(database.url, f'"{landed}"')
@@ -156,20 +156,33 @@ class DatabaseTable(KeyedTable):
             + self.database.dialect.merge_end
         )
 
+    def _for_transfer(self, rows: DataFrame) -> DataFrame:
+        """Add the table's companion columns, and fail on text that the database would cut short without a word."""
+        companions = [name for name in self._length_of if self.database.has(self.spark, self.name, name)]
+        columns = {name: F.length(self._length_of[name]) for name in companions}
+        for name, sql_type in rows.dtypes:
+            if sql_type == "timestamp_ntz":
+                columns[name] = F.col(name).cast("string")
+            elif sql_type == "string" and (size := self._text_size(name)):
+                too_long = F.octet_length(F.encode(name, "UTF-16BE")) > 2 * size
+                columns[name] = F.when(too_long, F.raise_error(f"{name} is too long to store")).otherwise(F.col(name))
+        return rows.withColumns(columns)
+
     def _column(self, name: str) -> str:
         own_name = self.database.names.get(f"{self.spec.name}.{name}", name)
         return f'"{own_name}"'
 
     def _type(self, name: str) -> str:
-        sql_type, dialect = "int" if name in self._length_of else self.spec.columns[name], self.database.dialect
-        if sql_type == "timestamp_ntz":
-            return dialect.timestamp
-        if sql_type != "string":
-            return sql_type.upper()
-        if name in self.spec.max_lengths or name in self.spec.keys:
-            # Limits are in characters, and a database may count two units for one.
-            return dialect.short_text.format(2 * self.spec.max_lengths.get(name, 50))
-        return dialect.long_text
+        sql_type, dialect = self.spec.columns.get(name, "int"), self.database.dialect
+        if sql_type == "string":
+            size = self._text_size(name)
+            return dialect.sized_text.format(size) if size else dialect.unlimited_text
+        return dialect.timestamp if sql_type == "timestamp_ntz" else sql_type.upper()
+
+    def _text_size(self, name: str) -> int | None:
+        """The UTF-16 units that a text column holds. A character can take two."""
+        characters = self.spec.max_lengths.get(name, DEFAULT_KEY_LENGTH if name in self.spec.keys else None)
+        return 2 * characters if characters else self.database.dialect.longest_text
 
     def _definitions(self, names: Iterable[str]) -> str:
         required = dict.fromkeys(self._primary_key, " NOT NULL")

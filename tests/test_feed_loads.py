@@ -99,7 +99,7 @@ def test_coordinates_take_six_decimals_or_become_null(spark):
 
 
 def test_any_text_survives_the_csv_extracts(spark, tmp_path):
-    texts = [None, "", " ", "NaT", "NaN", "null", '"', "\r", "\n", "\ufeff", "Café \U0001f68c", *awkward.NOTICES]
+    texts = [None, "", " ", "NaT", "NaN", "null", '"', "\r", "\n", "\0", "\ufeff", "Café \U0001f68c", *awkward.NOTICES]
     rows = [{"report_date": FIRST, "seq": seq, "stop": text, "vehicle": text} for seq, text in enumerate(texts)]
     lines = frame(spark, ARRIVAL_LINES, rows * 2)
     land_daily_extracts(lines, str(tmp_path))

@@ -207,6 +207,15 @@ def test_a_day_log_gives_back_the_days_asked_for(spark, parquet_warehouse):
     assert rows_of(log.read([FEBRUARY.date(), MARCH.date()]), "busid") == [("a",), ("a",)]
 
 
+def test_text_that_a_database_cannot_hold_is_refused_rather_than_cut(spark, warehouse):
+    table = replace(warehouse, database=Database.embedded(spark)).table(RUNTIMES)
+    longest = "x" * table.database.dialect.longest_text
+    table.upsert(runs(spark, ("a", longest, MARCH)))
+    with pytest.raises(Exception, match="route is too long"):
+        table.upsert(runs(spark, ("a", f"y{longest}", MARCH)))
+    assert content(table) == [("a", longest, MARCH)]
+
+
 def test_rows_that_a_retried_task_landed_twice_are_merged_once(spark):
     table = DatabaseTable(spark, RUNTIMES, Database.embedded(spark))
     table.ensure()
