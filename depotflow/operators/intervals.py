@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions import ColumnOrName, as_column
+from depotflow.functions.clock import DAY_S, add_seconds
 
 
 def last_instant(end: ColumnOrName) -> Column:
@@ -57,15 +58,21 @@ def trim_overlaps(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def latest_open_span(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def latest_open_span(spans: DataFrame, key: str, start: str, end: str, slice_s: int = DAY_S) -> DataFrame:
     """A timeline per ``key`` and ``service_date`` of which open span began last.
 
     Each row says that from the instant ``at`` until the next row, that is the span which began at
     ``start``; null means that none is open. Starts must be unique within a key. When a span ends,
     an older one may surface again, which takes a stack rather than a window to follow.
+
+    The state is repeated every ``slice_s`` seconds, so that each such slice can be read on its own.
     """
     pieces = split_by_day(spans.select(key, start, end), start, end)
-    edges = pieces.select(key, "service_date", F.explode(F.array("since", "until")).alias("at"), start, "until")
+    instants = F.array("since", "until")
+    if slice_s < DAY_S:
+        cuts = F.transform(F.lit(list(range(0, DAY_S, slice_s))), lambda second: add_seconds("service_date", second))
+        instants = F.concat(instants, F.filter(cuts, lambda at: (F.col("since") < at) & (at < F.col("until"))))
+    edges = pieces.withColumn("at", F.explode(instants)).drop(end)
     in_order = Window.partitionBy(key, "service_date").orderBy("at", start)
     marks = {
         "first_of_day": F.lag("at").over(in_order).isNull(),
@@ -77,12 +84,13 @@ def latest_open_span(spans: DataFrame, key: str, start: str, end: str) -> DataFr
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_spans = []
         for batch in batches:
-            columns = (batch[name].cast(pa.int64()).to_pylist() for name in ("first_of_day", "at", start, "until"))
+            names = ("first_of_day", "at", start, "since", "until")
+            columns = (batch[name].cast(pa.int64()).to_pylist() for name in names)
             latest = []
-            for first_of_day, at, began, until in zip(*columns):
+            for first_of_day, at, began, since, until in zip(*columns):
                 if first_of_day:
                     open_spans.clear()
-                if at < until:
+                if at == since:
                     open_spans.append((began, until))
                 while open_spans and open_spans[-1][1] <= at:
                     open_spans.pop()

@@ -2,32 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import seconds_between
+from depotflow.functions.clock import DAY_S, seconds_between
 from depotflow.functions.counts import sum_where, usable_count
 from depotflow.functions.dates import month_start
 from depotflow.functions.geo import distance_m, valid_fix
-from depotflow.operators.joins import join_nearest
+from depotflow.operators.joins import join_nearest, slice_length, time_slices
 from depotflow.reports.calls import CALL, observed_calls
 
-
-def _along_bus_day() -> WindowSpec:
-    return Window.partitionBy("vehicle", "service_date").orderBy("counted_at", "route", "stop")
+BUS_SLICE = ["vehicle", "service_date", "slice"]
+COUNT_ORDER = ("counted_at", "route", "stop")
+LEG_END = ("counted_at", "route", "latitude", "longitude")
 
 
 def _with_load(stop_counts: DataFrame) -> DataFrame:
-    """Add ``on_board``, a running balance that is reset to 0 whenever it would go below.
+    """Add ``on_board``, ``unexplained_exits`` and the ``next`` count of the bus's day.
 
-    That equals the plain running balance less its lowest point below 0 so far, which two windows give.
+    The load is a running balance that is reset to 0 whenever it would go below. That equals the
+    plain running balance less its lowest point below 0 so far, which two windows give.
     """
-    so_far = _along_bus_day().rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        stop_counts.withColumn("service_date", F.col("counted_at").cast("date"))
-        .withColumn("balance", F.sum(usable_count("boardings") - usable_count("alightings")).over(so_far))
-        .withColumn("shortfall", -F.least(F.min("balance").over(so_far), F.lit(0)))
-        .withColumn("on_board", F.col("balance") + F.col("shortfall"))
+    slice_s = slice_length(stop_counts, "vehicle", "counted_at")
+    counts = time_slices(stop_counts, "counted_at", slice_s=slice_s).withColumns(
+        {
+            "service_date": F.col("counted_at").cast("date"),
+            "change": usable_count("boardings") - usable_count("alightings"),
+        }
+    )
+    in_order = Window.partitionBy(*BUS_SLICE).orderBy(*COUNT_ORDER)
+    running = (
+        counts.withColumn("next", F.struct(*(F.lead(name).over(in_order).alias(name) for name in LEG_END)))
+        .withColumn("balance", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("earlier_low", F.min("balance").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    if slice_s < DAY_S:
+        running = _carry_across_slices(running)
+    low_before = F.least("earlier_low", F.lit(0))
+    low = F.least(low_before, "balance")
+    return running.withColumns({"on_board": F.col("balance") - low, "unexplained_exits": low_before - low})
+
+
+def _carry_across_slices(running: DataFrame) -> DataFrame:
+    """Turn figures that start afresh in each slice into those of the whole day, by way of one row per slice."""
+    slices = running.groupBy(*BUS_SLICE).agg(
+        F.sum("change").alias("net"),
+        F.min("balance").alias("low"),
+        F.min_by(F.struct(*LEG_END), F.struct(*COUNT_ORDER)).alias("first"),
+    )
+    in_order = Window.partitionBy("vehicle", "service_date").orderBy("slice")
+    opening, earlier = F.col("opening"), in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.withColumn("opening", F.coalesce(F.sum("net").over(earlier), F.lit(0))).select(
+        *BUS_SLICE,
+        opening,
+        F.min(opening + F.col("low")).over(earlier).alias("opening_low"),
+        F.lead("first").over(in_order).alias("after_slice"),
+    )
+    return running.join(carried.hint("merge"), BUS_SLICE).withColumns(
+        {
+            "balance": opening + F.col("balance"),
+            "earlier_low": F.least("opening_low", opening + F.col("earlier_low")),
+            "next": F.nvl2("next.counted_at", "next", "after_slice"),
+        }
     )
 
 
@@ -36,23 +72,20 @@ def onboard_load_profile(stop_counts: DataFrame) -> DataFrame:
 
     ``unexplained_exits`` are people counted off who were never counted on.
     """
-    unexplained = F.col("shortfall") - F.lag("shortfall", default=0).over(_along_bus_day())
-    return _with_load(stop_counts).select(
-        "vehicle", "route", "stop", "counted_at", "on_board", unexplained.alias("unexplained_exits")
-    )
+    return _with_load(stop_counts).select("vehicle", "route", "stop", "counted_at", "on_board", "unexplained_exits")
 
 
 def passenger_distance(stop_counts: DataFrame, longest_leg_s: int = 1800) -> DataFrame:
     """Vehicle and passenger kilometres per route and day, over legs between neighbouring valid fixes."""
-    fix = F.when(valid_fix(), F.struct("route", "counted_at", "latitude", "longitude"))
-    paired = _with_load(stop_counts).withColumn("next", F.lead(fix).over(_along_bus_day()))
     is_leg = (
         valid_fix()
+        & valid_fix("next.latitude", "next.longitude")
         & (F.col("next.route") == F.col("route"))
         & (seconds_between("counted_at", "next.counted_at") <= longest_leg_s)
     )
     return (
-        paired.where(is_leg)
+        _with_load(stop_counts)
+        .where(is_leg)
         .withColumn("km", distance_m("latitude", "longitude", "next.latitude", "next.longitude") / 1000)
         .groupBy("route", "service_date")
         .agg(

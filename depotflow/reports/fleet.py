@@ -9,6 +9,7 @@ from depotflow.functions.clock import half_of_day, seconds_between, to_hours
 from depotflow.functions.counts import usable_count
 from depotflow.functions.dates import month_start
 from depotflow.operators.intervals import last_instant, latest_open_span, split_by_day, trim_overlaps
+from depotflow.operators.joins import slice_length, time_slices
 from depotflow.operators.keyed import union_batches
 from depotflow.operators.ranks import sample_per_group
 
@@ -71,18 +72,13 @@ def riders_per_run(runs: DataFrame, stop_counts: DataFrame) -> DataFrame:
 
     Counts are sorted into each bus's timeline of runs, instead of being tried against every run.
     """
-    timeline = latest_open_span(runs, "busid", "starttime", "endtime").withColumn("run", F.struct("starttime"))
-    counts = stop_counts.select(
-        F.col("vehicle").alias("busid"),
-        F.col("counted_at").cast("date").alias("service_date"),
-        F.col("counted_at").alias("at"),
-        "boardings",
-        "alightings",
-    )
-    in_order = Window.partitionBy("busid", "service_date").orderBy("at", F.isnull("run"))
+    slice_s = slice_length(stop_counts, "vehicle", "counted_at")
+    timeline = latest_open_span(runs, "busid", "starttime", "endtime", slice_s).withColumn("run", F.struct("starttime"))
+    counts = stop_counts.withColumnsRenamed({"vehicle": "busid", "counted_at": "at"})
+    in_order = Window.partitionBy("busid", "slice").orderBy("at", F.isnull("run"))
     current_run = F.last("run", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     totals = (
-        union_batches([timeline, counts])
+        time_slices(union_batches([timeline, counts]), "at", slice_s=slice_s)
         .withColumn("starttime", current_run["starttime"])
         .where(F.col("run").isNull())
         .groupBy("busid", "starttime")

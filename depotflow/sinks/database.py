@@ -173,7 +173,9 @@ class DatabaseTable(KeyedTable):
         return f'"{own_name}"'
 
     def _type(self, name: str) -> str:
-        sql_type, dialect = self.spec.columns.get(name, "int"), self.database.dialect
+        if name in self._length_of:
+            return "INT"
+        sql_type, dialect = self.spec.columns[name], self.database.dialect
         if sql_type == "string":
             size = self._text_size(name)
             return dialect.sized_text.format(size) if size else dialect.unlimited_text

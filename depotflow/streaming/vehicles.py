@@ -82,12 +82,14 @@ def start_last_positions(warehouse: Warehouse, lines: DataFrame, every: str | No
 
 
 def daily_sessions(visits: DataFrame) -> DataFrame:
-    """Each bus's spells of activity within a day. Counts at the same instant are one visit."""
-    at = F.col("counted_at")
-    instants = visits.distinct().withColumns(
-        {"day": at.cast("date"), "session_start": at, "session_end": at, "visits": F.lit(1)}
-    )
-    return _join_spells(instants, "vehicle", "day")
+    """Each bus's spells of activity within a day. Counts at the same instant are one visit.
+
+    Spells are formed hour by hour first, so that even a crowded day is never sorted in one task.
+    """
+    at, start = F.col("counted_at"), F.col("session_start")
+    instants = visits.distinct().withColumns({"session_start": at, "session_end": at, "visits": F.lit(1)})
+    hourly = _join_spells(instants.withColumn("hour", F.floor(epoch_seconds(at) / HOUR_S)), "vehicle", "hour")
+    return _join_spells(hourly.withColumn("day", start.cast("date")), "vehicle", "day")
 
 
 def start_vehicle_sessions(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:

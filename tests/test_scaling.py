@@ -7,9 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from depotflow.operators import joins
 from depotflow.queries.catalog import all_queries
 from depotflow.session import checkpoint, shared_folder, stage
 from depotflow.sinks.partitions import Period
+from tests.compare import assert_matches, connect, expected_result
 
 # The most shuffles that each of these queries may take. None of them needs Python on the executors.
 SHUFFLE_BUDGETS = {
@@ -64,6 +66,14 @@ def test_no_window_holds_the_whole_history_of_a_stop(plan_of, name):
     assert windows and all("slice#" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["onboard_load_profile", "passenger_distance", "riders_per_run"])
+def test_cutting_crowded_days_into_slices_changes_no_result(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(joins, "CROWDED_DAY_ROWS", 10)
+    data_dir = data_dirs["awkward"]
+    with connect(data_dir) as connection:
+        assert_matches(all_queries()[name](spark, data_dir), expected_result(connection, data_dir, name))
+
+
 def test_scans_read_only_the_rows_and_columns_that_are_needed(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_date", plan_of("scan_daily_feed", "formatted"))
     assert re.search(r"PushedFilters: .*StringStartsWith\(file_path,ferry/", plan_of("ferry_trip_rows", "formatted"))
