@@ -61,8 +61,8 @@ def trim_overlaps(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_open_span(spans: DataFrame, key: str, start: str, end: str, slice_s: int = DAY_S) -> DataFrame:
     """A timeline per ``key`` and ``service_date`` of which open span began last.
 
-    Each row says that from the instant ``at`` until the next row, that is the span which began at
-    ``start``; null means that none is open. Starts must be unique within a key. When a span ends,
+    Each row says that from the instant ``at`` until the day's next row, that is the span which began
+    at ``start``; null means that none is open. Starts must be unique within a key. When a span ends,
     an older one may surface again, which takes a stack rather than a window to follow.
 
     The state is repeated every ``slice_s`` seconds, so that each such slice can be read on its own.
@@ -72,13 +72,14 @@ def latest_open_span(spans: DataFrame, key: str, start: str, end: str, slice_s:
     if slice_s < DAY_S:
         cuts = F.transform(F.lit(list(range(0, DAY_S, slice_s))), lambda second: add_seconds("service_date", second))
         instants = F.concat(instants, F.filter(cuts, lambda at: (F.col("since") < at) & (at < F.col("until"))))
-    edges = pieces.withColumn("at", F.explode(instants)).drop(end)
+    # Midnight belongs to the next day, whose own pieces say what is open then.
+    edges = pieces.withColumn("at", F.explode(instants)).where(F.col("at").cast("date") == F.col("service_date"))
     in_order = Window.partitionBy(key, "service_date").orderBy("at", start)
     marks = {
         "first_of_day": F.lag("at").over(in_order).isNull(),
         "last_of_instant": ~F.lead("at").over(in_order).eqNullSafe(F.col("at")),
     }
-    edges = edges.withColumns(marks).sortWithinPartitions(key, "service_date", "at", start)
+    edges = edges.drop(end).withColumns(marks).sortWithinPartitions(key, "service_date", "at", start)
     moment = [key, "service_date", "at"]
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

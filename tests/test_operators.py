@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions.geo import EARTH_RADIUS_M
-from depotflow.operators import graphs, joins, proximity, ranks
+from depotflow.operators import graphs, intervals, joins, proximity, ranks
 from tests.frames import frame, rows_of
 
 MIDNIGHT = datetime(2024, 3, 10)
@@ -109,6 +109,21 @@ def test_the_nearest_row_is_found_across_midnight(spark):
     assert Counter(rows_of(found)) == Counter((*event, nearest(*event)) for event in left)
 
 
+@pytest.mark.parametrize("slice_s", [86400, 900])
+def test_a_timeline_names_the_latest_open_span_once_per_instant(spark, tiny_batches, slice_s):
+    random = Random(7)
+    starts = [MIDNIGHT + timedelta(minutes=10 * step) for step in random.sample(range(-60, 60), 25)]
+    spans = [("a", start, start + timedelta(minutes=random.choice([-10, 0, 10, 50, 400]))) for start in starts]
+    given = frame(spark, "key string, began timestamp_ntz, ended timestamp_ntz", spans)
+
+    timeline = rows_of(intervals.latest_open_span(given, "key", "began", "ended", slice_s), "at", "began")
+    instants = {at for at, _ in timeline}
+    assert instants >= {MIDNIGHT, *(at for _, began, ended in spans if began < ended for at in (began, ended))}
+    assert timeline == [
+        (at, max((began for _, began, ended in spans if began <= at < ended), default=None)) for at in sorted(instants)
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     rows = frame(spark, "key string, n int", [(key, n) for n, key in enumerate(["hot"] * 50 + ["rare", "new", None])])
