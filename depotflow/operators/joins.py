@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.clock import DAY_S, epoch_seconds
@@ -29,6 +29,20 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column, having: str = "true"
+) -> DataFrame:
+    """Give each row the ``totals`` of its key, as a window would, but without gathering the key in one task.
+
+    Each key is split up to 64 ways by ``spread_by``, and its totals are copied only to the parts
+    that have rows, so small keys cost nothing extra. Keys that are null or fail ``having`` are left out.
+    """
+    salted = rows.withColumn("salt", F.hash(*spread_by).bitwiseAND(63))
+    groups = salted.groupBy(*keys).agg(*totals, F.expr("bit_or(shiftleft(1L, salt))").alias("salts")).where(having)
+    used = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda salt: F.getbit("salts", salt) == 1)
+    return salted.join(groups.withColumn("salt", F.explode(used)).drop("salts"), [*keys, "salt"]).drop("salt")
+
+
 def slice_length(rows: DataFrame, key: str, instant: str) -> int:
     """The seconds of a key that one window should hold: a day, or a quarter hour if any key's day is crowded."""
     days = rows.groupBy(key, F.col(instant).cast("date")).count()

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from depotflow.folder import Folder
 from depotflow.functions.labels import FERRY_FILE_NAME
 from depotflow.operators.keyed import last_write_wins
 from depotflow.sources.workbooks import storable_name
+from depotflow.task_files import TaskFolder
 
 # The paths, relative to the inbox, that each workbook load takes.
 LOADER_PATHS = {
@@ -57,15 +56,12 @@ def land_files(files: DataFrame, folder: str) -> None:
 
     Names must be distinct; a retried task then only writes the same bytes again.
     """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    uri = quote(target.uri.replace("s3a://", "s3://", 1), safe="/:@")
+    Folder(files.sparkSession, folder).create()
+    target = TaskFolder.at(files.sparkSession, folder)
 
     def write(rows: Iterable[Row]) -> None:
-        file_system, root = FileSystem.from_uri(uri)
         for row in rows:
-            with file_system.open_output_stream(f"{root}/{row.name}", compression=None) as stream:
-                stream.write(row.file_bytes)
+            target.write(row.name, row.file_bytes)
 
     name = storable_name(F.substring_index("file_path", "/", -1))
     files.select(name.alias("name"), "file_bytes").foreachPartition(write)
