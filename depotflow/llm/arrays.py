@@ -94,3 +94,14 @@ def match_lengths(symbols: np.ndarray, first: np.ndarray, second: np.ndarray, li
         differs[:, -1] = True
         lengths[part] = differs.argmax(axis=1)
     return np.minimum(lengths, limits)
+
+
+def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the lowest node that the links connect it with."""
+    roots = np.arange(count)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

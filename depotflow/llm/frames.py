@@ -43,6 +43,11 @@ def wrapped(rows: DataFrame, *without: str) -> Column:
     return F.struct(*(f"`{name}`" for name in names)).alias("row")
 
 
+def unwrapped(rows: DataFrame, like: DataFrame, *outside: str) -> DataFrame:
+    """The columns of ``like`` in their order, taken from the struct ``row`` unless they are named as ``outside``."""
+    return rows.select(*((F.col(name) if name.lower() in outside else rows.row[name]).alias(name) for name in like.columns))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -76,7 +81,7 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
 
 
 def _layout(rows: DataFrame, passed: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:
-    fields = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(schema)])
+    fields = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(schema)]).toNullable()
     return fields, to_arrow_schema(fields)
 
 

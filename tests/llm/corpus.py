@@ -14,6 +14,12 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
     return " ".join(f"{rng.choice('wéñß')}{rng.randrange(vocabulary)}" for _ in range(words))
 
 
+def junk(rng: random.Random) -> str:
+    """Deliberately spoilt text: stuffed with one word, shouted, or laid out as a menu."""
+    words = prose(rng, rng.randrange(20, 200)).split()
+    return rng.choice([" ".join(words[:1] * len(words)), "!! ".join(words).upper(), " | ".join(words)])
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
@@ -47,3 +53,14 @@ def documents(spark, rows, clashing=False):
 
 def ordered(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def lowest_reachable(ids, links):
+    """For each row, the lowest id that is not null among the rows that pairs of row numbers connect it with."""
+    groups = [{row} for row in range(len(ids))]
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            for row in merged:
+                groups[row] = merged
+    return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
