@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.folder import literal_path
+from depotflow.llm.decontamination import PositionalIndex, contamination
+from depotflow.llm.embedding_dedup import near_duplicate_vectors
+from depotflow.llm.frames import materialize
+from depotflow.llm.html_extraction import ContentModel, labelled_by_markup
+from depotflow.llm.minhash_dedup import TensoredMinHash
+from depotflow.llm.packing import pack_pieces, token_pieces
+from depotflow.llm.quality import FtrlTrainer
 from depotflow.llm.substring_dedup import remove_repeated_passages
 from depotflow.llm.suffix_dedup import remove_repeated_bytes
+from depotflow.llm.token_shards import write_token_shards
+from depotflow.llm.tokens import Vocabulary
+from depotflow.llm.warc import WebArchive
+from depotflow.operators.joins import join_totals
+from depotflow.session import scratch_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# The id that follows each document in packed sequences, and the tokenizer's own end-of-text id.
+SEPARATOR_ID, END_OF_TEXT_ID = 2, 50256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +43,75 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies (five-word shingles, similarity 0.75), and whether it is the one to keep."""
+    return TensoredMinHash().components(read_table(spark, data_dir, "documents")).drop("doc", "root")
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a third of the ids are held out, to measure the model on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = FtrlTrainer().fit(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by weights learnt from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = ContentModel.fit(labelled_by_markup(pages)).extract(pages)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten words of a benchmark item, and a digest of those items."""
+    index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
+    return contamination(index, read_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as packed id matrices of 2,048 columns, and say where each piece went."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "shards")
+    return write_token_shards(docs, folder, Vocabulary.from_file(TOKENIZER_FILE, END_OF_TEXT_ID))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.from_file(TOKENIZER_FILE, SEPARATOR_ID))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and describe each record as read back. A revisit takes its size from its response."""
+    archive = WebArchive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archive"))
+    records = archive.read().selectExpr(
+        "page_id",
+        "payload_digest",
+        "record_type",
+        "bigint(length(payload)) AS stored_bytes",
+        "coalesce(refers_to_record, record_id) AS response",
+    )
+    is_response = F.col("record_type") == "response"
+    size, original = F.max("stored_bytes"), F.max(F.when(is_response, F.col("page_id")))
+    totals = size.alias("payload_bytes"), original.alias("original")
+    resolved = join_totals(materialize(records), ["response"], ["page_id"], *totals)
+    refers_to = F.when(~is_response, F.col("original")).alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
