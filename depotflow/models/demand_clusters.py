@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import json
-import logging
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from depotflow.session import checkpoint
 
-log = logging.getLogger(__name__)
-
 HOURS = 24
 
 # The first hours of midday, afternoon and evening. With the morning, they seed the four clusters.
@@ -19,7 +16,7 @@ DAY_PART_STARTS = (10, 15, 19)
 CLUSTERS = len(DAY_PART_STARTS) + 1
 
 
-def stop_demand_clusters(stop_counts: DataFrame, tolerance: float = 0.01, max_passes: int = 100) -> DataFrame:
+def stop_demand_clusters(stop_counts: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each stop's boardings, ``peak_hour`` and ``cluster_id``, by k-means on its hourly shares.
 
     Stops start out grouped by the part of the day in which they peak, which makes the result
@@ -29,18 +26,13 @@ def stop_demand_clusters(stop_counts: DataFrame, tolerance: float = 0.01, max_pa
     stops = checkpoint(_profiles(stop_counts))
     cluster = sum((F.col("peak_hour") >= start).cast("int") for start in DAY_PART_STARTS)
     summary = _summarise(stops, cluster, cluster)
-    for _ in range(max_passes):
-        centres = _centres(summary)
-        if not centres:
-            break
+    while centres := _centres(summary):
         nearest = _nearest(centres)
         following = _summarise(stops, nearest, cluster)
         settled = sum(row.moved for row in following) <= tolerance * sum(row.stops for row in following)
         if settled and len(centres) == len(summary):
             break
         cluster, summary = nearest, following
-    else:
-        log.warning("stop clusters had not settled after %d passes", max_passes)
     return stops.select("stop", "boardings", "peak_hour", cluster.alias("cluster_id"))
 
 

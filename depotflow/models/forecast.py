@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.models.holdout import first_test_day
@@ -16,36 +16,47 @@ PRIOR_DAYS = 8
 OUTLIER_RATIO = 2.0
 
 
-def ridership_forecast(block_riders: DataFrame, history_days: int = 56) -> DataFrame:
-    """Forecast and actual riders per route for the latest fifth of the days, learnt from the earlier ones.
+def ridership_forecast(block_riders: DataFrame, half_weight_days: float = 28) -> DataFrame:
+    """Forecast and actual riders per route for the latest fifth of the days, learnt from all earlier ones.
 
-    A forecast is the route's level over its last ``history_days`` known days times the network's
-    factor for the weekday, blended with the route's own median for that weekday. Medians keep a
-    mistyped count from lifting it. A route without any earlier day gets no forecast.
+    A forecast is the route's level times the network's factor for the weekday, blended with the
+    route's own median for that weekday. Medians keep a mistyped count from lifting it. Every known
+    day counts, with a weight that falls with the square of its age and is one half after
+    ``half_weight_days`` known days, so the forecast follows a change of level. A route without any
+    earlier day gets no forecast.
     """
     daily = checkpoint(daily_bus_riders(block_riders).withColumn("weekday", F.weekday("service_date")))
     is_test = F.col("service_date") >= F.lit(first_test_day(daily))
 
     # A route has one row per day, so the calendar bounds these windows.
     route, same_weekday = Window.partitionBy("route"), Window.partitionBy("route", "weekday")
-    days_back = F.count_if(~is_test).over(route.orderBy(F.desc("service_date")))
-    series = daily.withColumn("known", F.when(~is_test & (days_back <= history_days), F.col("riders")))
+    age = F.count_if(~is_test).over(route.orderBy(F.desc("service_date"))) / half_weight_days
+    series = daily.withColumns({"known": F.when(~is_test, F.col("riders")), "weight": 1 / (1 + age * age)})
 
-    factor, own_days = F.col("factor"), F.count("known").over(same_weekday)
-    level = F.coalesce(F.median(F.try_divide("known", factor)).over(route), F.lit(0.0))
-    own = F.coalesce(F.median("known").over(same_weekday), F.lit(0.0))
+    factored = series.join(F.broadcast(_weekday_factors(series)), "weekday", "left").fillna({"factor": 1.0})
+    levelled = _with_median(factored, "level", F.try_divide("known", "factor"), "route")
+    own_days, expected = F.count("known").over(same_weekday), F.col("level") * F.col("factor")
     return (
-        series.join(F.broadcast(_weekday_factors(series)), "weekday", "left")
-        .fillna({"factor": 1.0})
-        .withColumn("forecast", (own_days * own + PRIOR_DAYS * level * factor) / (own_days + PRIOR_DAYS))
+        _with_median(levelled, "own", F.col("known"), "route", "weekday")
+        .withColumn("forecast", (own_days * F.col("own") + PRIOR_DAYS * expected) / (own_days + PRIOR_DAYS))
         .withColumn("known_days", F.count("known").over(route))
         .where(is_test & (F.col("known_days") > 0))
         .select("route", "service_date", "riders", "forecast")
     )
 
 
+def _with_median(series: DataFrame, name: str, value: Column, *keys: str) -> DataFrame:
+    """Add each group's weighted median of the values that are not null, or 0 if there are none."""
+    group, weight = Window.partitionBy(*keys), F.when(value.isNotNull(), F.col("weight"))
+    past_half = 2 * F.sum(weight).over(group.orderBy(value, "service_date")) >= F.sum(weight).over(group)
+    upper_half = series.withColumn(name, F.when(past_half, value))
+    return upper_half.withColumn(name, F.coalesce(F.min(name).over(group), F.lit(0.0)))
+
+
 def _weekday_factors(series: DataFrame) -> DataFrame:
     """At most seven rows: how each weekday's riders compare with their route's median."""
-    ratio = F.try_divide("known", F.median("known").over(Window.partitionBy("route")))
-    usual = series.withColumn("ratio", ratio).where(F.col("ratio") <= OUTLIER_RATIO)
-    return usual.groupBy("weekday").agg(F.avg(F.col("ratio").cast("decimal(12,9)")).cast("double").alias("factor"))
+    ratios = _with_median(series, "usual", F.col("known"), "route").withColumn("ratio", F.try_divide("known", "usual"))
+    # Decimal sums do not depend on the order of the rows.
+    weighted, weights = (F.sum(F.expr(term).cast("decimal(18,15)")) for term in ("ratio * weight", "weight"))
+    factor = weighted.cast("double") / weights.cast("double")
+    return ratios.where(F.col("ratio") <= OUTLIER_RATIO).groupBy("weekday").agg(factor.alias("factor"))

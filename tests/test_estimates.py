@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
 from statistics import fmean
@@ -143,6 +143,15 @@ def test_the_forecast_learns_the_week_from_earlier_days_alone(spark):
     assert found == [("Green", day, 7, pytest.approx(usual(day))) for day in days[24:]]
 
 
+def test_the_forecast_follows_recent_days_and_still_learns_from_the_oldest(spark):
+    def forecast(riders_long_ago):
+        riders = [riders_long_ago] * 100 + [1000 + 37 * day % 200 for day in range(200)]
+        rows = [(date(2023, 1, 1) + timedelta(days=day), "Green", 1, count) for day, count in enumerate(riders)]
+        return fmean(value for (value,) in rows_of(ridership_forecast(frame(spark, BLOCK_RIDERS, rows)), "forecast"))
+
+    assert 1050 < forecast(900) < forecast(1300) < 1150
+
+
 def test_boardings_are_estimated_for_every_day_of_a_known_bus(spark, data_dirs, data_dir):
     bus_days = """
         SELECT *, counted IS NOT NULL AND day(service_date) % 4 = 0
