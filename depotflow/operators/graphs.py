@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.operators.joins import salted_join
-from depotflow.session import checkpoint
+from depotflow.session import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,38 +58,17 @@ def name_components(members: DataFrame, edges: DataFrame, name: str, weight: str
     return salted_join(placed, components, ["root"], [name]).drop("node", "root")
 
 
-def shortest_paths(links: DataFrame, origins: DataFrame, region: str) -> DataFrame:
-    """The least ``cost``, and then the fewest ``hops``, from the origins to each reachable text ``node``.
+def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """The least ``cost``, and then the fewest ``hops``, from the origins to each reachable ``node``.
 
-    ``links`` has ``node``, ``target`` and a ``length`` that is not negative. In each pass, tasks
-    settle every batch of links on its own and an aggregate keeps each node's best offer. Links of
-    one ``region`` are batched together, so passes count changes of region rather than links. The
-    batching affects only speed: a region may span any number of batches and tasks.
+    ``links`` has ``node``, ``target`` and a ``length`` that is not negative. Each pass follows only
+    the links out of the nodes that the pass before it improved.
     """
-    links = checkpoint(links.select(region, "node", "target", "length"))
-    best = origins.select("node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"))
-    best = checkpoint(best.withColumn("improved", F.lit(True)))
-
-    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            onward, queue, reached = defaultdict(list), [], {}
-            for node, target, length, cost, hops in zip(*(column.to_pylist() for column in batch.columns)):
-                onward[node].append((target, length))
-                if cost is not None:
-                    heapq.heappush(queue, (cost + length, hops + 1, target))
-            while queue:
-                cost, hops, node = heapq.heappop(queue)
-                if node not in reached:
-                    reached[node] = {"node": node, "cost": cost, "hops": hops}
-                    for target, length in onward[node]:
-                        heapq.heappush(queue, (cost + length, hops + 1, target))
-            yield pa.RecordBatch.from_pylist(list(reached.values()), batch.select(["node", "cost", "hops"]).schema)
-
+    links = stage(links.groupBy("node", "target").agg(F.min("length").alias("length")))
+    best = checkpoint(origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved"))
     while not best.where("improved").isEmpty():
-        seeded = links.join(best.where("improved"), "node", "left").hint("rebalance", region)
-        batched = seeded.sortWithinPartitions(region).select("node", "target", "length", "cost", "hops")
-        offers = batched.mapInArrow(settle, "node string, cost bigint, hops int")
-        known = best.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
+        offers = best.where("improved").join(links, "node").selectExpr("target", "cost + length", "hops + 1", "true")
+        known = best.withColumn("improved", F.lit(False)).union(offers)
         least = F.min(F.struct("cost", "hops", "improved")).alias("least")
         best = checkpoint(known.groupBy("node").agg(least).select("node", "least.*"))
     return best.drop("improved")

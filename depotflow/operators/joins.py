@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from depotflow.functions.clock import DAY_S, epoch_seconds
 from depotflow.operators.keyed import union_batches
 
-# No real bus has this many rows in a day, but a placeholder id can.
-CROWDED_DAY_ROWS = 250_000
-SHORT_SLICE_S = 900
-
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner", ways: int = 8
@@ -43,12 +39,6 @@ def join_totals(
     return salted.join(groups.withColumn("salt", F.explode(used)).drop("salts"), [*keys, "salt"]).drop("salt")
 
 
-def slice_length(rows: DataFrame, key: str, instant: str) -> int:
-    """The seconds of a key that one window should hold: a day, or a quarter hour if any key's day is crowded."""
-    days = rows.groupBy(key, F.col(instant).cast("date")).count()
-    return DAY_S if days.where(F.col("count") > CROWDED_DAY_ROWS).isEmpty() else SHORT_SLICE_S
-
-
 def time_slices(rows: DataFrame, instant: str, before_s: int = 0, after_s: int = 0, slice_s: int = DAY_S) -> DataFrame:
     """Give each row its ``second`` and its ``slice`` of time, and copy it into any other slice that needs it.
 

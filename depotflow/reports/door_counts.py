@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import DAY_S, seconds_between
+from depotflow.functions.clock import HOUR_S, seconds_between
 from depotflow.functions.counts import sum_where, usable_count
 from depotflow.functions.dates import month_start
 from depotflow.functions.geo import distance_m, valid_fix
-from depotflow.operators.joins import join_nearest, slice_length, time_slices
+from depotflow.operators.joins import join_nearest, time_slices
 from depotflow.reports.calls import CALL, observed_calls
 
 BUS_SLICE = ["vehicle", "service_date", "slice"]
@@ -17,13 +17,13 @@ COUNT_ORDER = ("counted_at", "route", "stop")
 LEG_END = ("counted_at", "route", "latitude", "longitude")
 
 
-def _with_load(stop_counts: DataFrame) -> DataFrame:
+def _with_load(stop_counts: DataFrame, slice_s: int) -> DataFrame:
     """Add ``on_board``, ``unexplained_exits`` and the ``next`` count of the bus's day.
 
     The load is a running balance that is reset to 0 whenever it would go below. That equals the
-    plain running balance less its lowest point below 0 so far, which two windows give.
+    plain running balance less its lowest point below 0 so far, which two windows give. They cover
+    ``slice_s`` seconds at a time, so that not even a placeholder bus's day meets in one task.
     """
-    slice_s = slice_length(stop_counts, "vehicle", "counted_at")
     counts = time_slices(stop_counts, "counted_at", slice_s=slice_s).withColumns(
         {
             "service_date": F.col("counted_at").cast("date"),
@@ -36,11 +36,10 @@ def _with_load(stop_counts: DataFrame) -> DataFrame:
         .withColumn("balance", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("earlier_low", F.min("balance").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    if slice_s < DAY_S:
-        running = _carry_across_slices(running)
     low_before = F.least("earlier_low", F.lit(0))
     low = F.least(low_before, "balance")
-    return running.withColumns({"on_board": F.col("balance") - low, "unexplained_exits": low_before - low})
+    figures = {"on_board": F.col("balance") - low, "unexplained_exits": low_before - low}
+    return _carry_across_slices(running).withColumns(figures)
 
 
 def _carry_across_slices(running: DataFrame) -> DataFrame:
@@ -67,15 +66,16 @@ def _carry_across_slices(running: DataFrame) -> DataFrame:
     )
 
 
-def onboard_load_profile(stop_counts: DataFrame) -> DataFrame:
+def onboard_load_profile(stop_counts: DataFrame, slice_s: int = HOUR_S) -> DataFrame:
     """The people on board after every stop, for a bus that starts each day empty.
 
     ``unexplained_exits`` are people counted off who were never counted on.
     """
-    return _with_load(stop_counts).select("vehicle", "route", "stop", "counted_at", "on_board", "unexplained_exits")
+    loads = _with_load(stop_counts, slice_s)
+    return loads.select("vehicle", "route", "stop", "counted_at", "on_board", "unexplained_exits")
 
 
-def passenger_distance(stop_counts: DataFrame, longest_leg_s: int = 1800) -> DataFrame:
+def passenger_distance(stop_counts: DataFrame, longest_leg_s: int = 1800, slice_s: int = HOUR_S) -> DataFrame:
     """Vehicle and passenger kilometres per route and day, over legs between neighbouring valid fixes."""
     is_leg = (
         valid_fix()
@@ -84,7 +84,7 @@ def passenger_distance(stop_counts: DataFrame, longest_leg_s: int = 1800) -> Dat
         & (seconds_between("counted_at", "next.counted_at") <= longest_leg_s)
     )
     return (
-        _with_load(stop_counts)
+        _with_load(stop_counts, slice_s)
         .where(is_leg)
         .withColumn("km", distance_m("latitude", "longitude", "next.latitude", "next.longitude") / 1000)
         .groupBy("route", "service_date")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import half_of_day, seconds_between, to_hours
+from depotflow.functions.clock import epoch_seconds, half_of_day, seconds_between, to_hours
 from depotflow.functions.counts import usable_count
 from depotflow.functions.dates import month_start
-from depotflow.operators.intervals import last_instant, latest_open_span, split_by_day, trim_overlaps
-from depotflow.operators.joins import slice_length, time_slices
+from depotflow.operators.intervals import last_instant, split_by_day, trim_overlaps
 from depotflow.operators.keyed import union_batches
 from depotflow.operators.ranks import sample_per_group
 
@@ -67,24 +66,37 @@ def peak_fleet_in_service(runs: DataFrame) -> DataFrame:
     )
 
 
-def riders_per_run(runs: DataFrame, stop_counts: DataFrame) -> DataFrame:
+def riders_per_run(runs: DataFrame, stop_counts: DataFrame, slice_s: int = 900) -> DataFrame:
     """Every run with the door counts taken during it. Where runs overlap, the later sign-on gets the count.
 
-    Counts are sorted into each bus's timeline of runs, instead of being tried against every run.
+    A count meets only the runs of its bus that start or end in its own ``slice_s`` seconds, and
+    the latest of those that last through them.
     """
-    slice_s = slice_length(stop_counts, "vehicle", "counted_at")
-    timeline = latest_open_span(runs, "busid", "starttime", "endtime", slice_s).withColumn("run", F.struct("starttime"))
-    counts = stop_counts.withColumnsRenamed({"vehicle": "busid", "counted_at": "at"})
-    in_order = Window.partitionBy("busid", "slice").orderBy("at", F.isnull("run"))
-    current_run = F.last("run", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    def slice_of(instant: str) -> Column:
+        return F.floor(epoch_seconds(instant) / slice_s)
+
+    def inside(instant: str) -> Column:
+        return F.when(slice_of(instant) == F.col("slice"), F.col(instant))
+
+    at, measures = F.col("counted_at"), ["visits", "boardings", "alightings"]
+    pieces = (
+        runs.where(F.col("endtime") > F.col("starttime"))
+        .withColumn("slice", F.explode(F.sequence(slice_of("starttime"), slice_of("endtime"))))
+        .groupBy("busid", "slice", inside("starttime").alias("since"), inside("endtime").alias("until"))
+        .agg(F.max("starttime").alias("starttime"))
+    )
     totals = (
-        time_slices(union_batches([timeline, counts]), "at", slice_s=slice_s)
-        .withColumn("starttime", current_run["starttime"])
-        .where(F.col("run").isNull())
+        stop_counts.groupBy(F.col("vehicle").alias("busid"), at)
+        .agg(F.count("*").alias("visits"), *(F.sum(usable_count(name)).alias(name) for name in measures[1:]))
+        .withColumn("slice", slice_of("counted_at"))
+        .join(pieces, ["busid", "slice"])
+        .where((F.isnull("since") | (F.col("since") <= at)) & (F.isnull("until") | (at < F.col("until"))))
+        .groupBy("busid", "slice", at, *measures)
+        .agg(F.max("starttime").alias("starttime"))
         .groupBy("busid", "starttime")
-        .agg(F.count("*").alias("visits"), *(F.sum(usable_count(c)).alias(c) for c in ("boardings", "alightings")))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    measures = ["visits", "boardings", "alightings"]
     return runs.join(totals, ["busid", "starttime"], "left").select(*runs.columns, *measures).fillna(0, measures)
 
 

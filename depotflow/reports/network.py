@@ -16,26 +16,31 @@ def transfer_waits(
 ) -> DataFrame:
     """Per stop and arriving route, the wait for the next bus of any other route that a rider can catch.
 
-    Arrivals are never paired with each other: one pass back through time carries the answer along.
-    Each stop is cut into slices of ``slice_s`` seconds, which spreads a year of the hub over
-    thousands of groups and does not change the result.
+    Arrivals are never paired with each other. They are reduced to one row per stop and second, and
+    one pass back through time carries the answer along. That pass covers ``slice_s`` seconds at a
+    time, so its groups are bounded however many routes serve the hub.
     """
-    calls = time_slices(observed_calls(arrivals), "arrived_at", after_s=longest_wait_s, slice_s=slice_s)
+    calls = observed_calls(arrivals).select("stop", "arrived_at", "route")
+    # A second in which several routes arrive has a null route: it suits every rider.
+    only_route = F.when(F.min("route") == F.max("route"), F.min("route")).alias("route")
+    seconds = calls.groupBy("stop", "arrived_at").agg(only_route)
     backwards = Window.partitionBy("stop", "slice").orderBy(F.desc("second"))
-    in_turn = backwards.orderBy(F.desc("second"), "route")
     catchable = backwards.rangeBetween(Window.unboundedPreceding, -walk_s)
 
-    # Each bus notes when the next of another route comes, for riders who find that it is their own route again.
-    route_changes = F.lag("route").over(in_turn) != F.col("route")
+    # Each second notes when another route next comes, for riders who find that it is their own route again.
+    route_changes = ~F.lag("route").over(backwards).eqNullSafe(F.col("route"))
     onward = (
-        calls.withColumn("change_s", F.when(route_changes, F.lag("second").over(in_turn)))
-        .withColumn("other_route_s", F.min("change_s").over(in_turn))
+        time_slices(seconds, "arrived_at", after_s=longest_wait_s, slice_s=slice_s)
+        .withColumn("change_s", F.when(route_changes, F.lag("second").over(backwards)))
+        .withColumn("other_route_s", F.min("change_s").over(backwards))
         .withColumn("next", F.last(F.struct("second", "route", "other_route_s")).over(catchable))
+        .where("at_home")
+        .select("stop", "arrived_at", "second", "next")
     )
     departure = F.when(F.col("next.route") == F.col("route"), F.col("next.other_route_s"))
     wait = departure.otherwise(F.col("next.second")) - F.col("second")
     return (
-        onward.where("at_home")
+        calls.join(onward, ["stop", "arrived_at"])
         .withColumn("wait_s", F.when(wait <= longest_wait_s, wait).cast("int"))
         .groupBy("stop", "route")
         .agg(
@@ -51,10 +56,6 @@ def fastest_ride_from_hub(arrivals: DataFrame) -> DataFrame:
     """The least scheduled riding time from the busiest stop to every stop it reaches; changing is free."""
     calls_per_stop = arrivals.where(F.col("stop").isNotNull()).groupBy(F.col("stop").alias("node")).count()
     hub = calls_per_stop.orderBy(F.desc("count"), "node").limit(1)
-    links = (
-        legs(arrivals)
-        .where(F.col("from_stop") != F.col("to_stop"))
-        .groupBy(F.col("from_stop").alias("node"), F.col("to_stop").alias("target"), "route")
-        .agg(F.min("planned_s").alias("length"))
-    )
-    return shortest_paths(links, hub, region="route").toDF("stop", "ride_s", "links")
+    rides = legs(arrivals).where(F.col("from_stop") != F.col("to_stop"))
+    links = rides.selectExpr("from_stop AS node", "to_stop AS target", "planned_s AS length")
+    return shortest_paths(links, hub).toDF("stop", "ride_s", "links")

@@ -32,7 +32,7 @@ def stop_positions(stop_counts: DataFrame, stray_over_m: float = 100) -> DataFra
     centres = stage(median_positions(stop_counts).select("stop", F.struct(*COORDINATES).alias("centre")))
     is_stray = valid_fix() & (distance_m(*COORDINATES, "centre.latitude", "centre.longitude") > stray_over_m)
     return (
-        salted_join(stop_counts, centres, ["stop"], COORDINATES, "left")
+        salted_join(stop_counts, centres, ["stop"], ["vehicle", "counted_at"], "left", ways=256)
         .groupBy("stop")
         .agg(
             F.count("*").alias("visits"),

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.folder import Folder
+
 T = TypeVar("T")
 
+_LIBRARY_ARCHIVE = "depotflow-for-tasks.zip"
+_shipping = threading.Lock()
+
 # No result depends on these settings; they only save time and space.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -51,6 +60,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it without its being installed there."""
+    with _shipping:
+        if any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content, pending = io.BytesIO(), [(__package__, files(__package__))]
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            while pending:
+                name, entry = pending.pop()
+                if entry.is_dir():
+                    pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+                elif name.endswith(".py"):
+                    archive.writestr(name, entry.read_bytes())
+        folder = scratch_folder(spark, "library")
+        Folder(spark, folder).create_file(_LIBRARY_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{_LIBRARY_ARCHIVE}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -68,13 +95,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan out to all cores. A scan that has plenty of tasks is left as it is.
-
-    Spark sizes tasks by bytes, which is too coarse where rows take far longer to work on than to move.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, for work that takes far longer than moving them. Spark sizes tasks by bytes alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Iterable
 from datetime import date
 from enum import StrEnum
@@ -13,9 +14,6 @@ from depotflow.folder import literal_path
 from depotflow.functions.dates import month_start
 from depotflow.schemas import Schema
 
-# With less data than this, a few years of daily partitions are mostly small files.
-DAILY_FROM_BYTES = 100 * 1024**3
-
 
 class Period(StrEnum):
     """The time that one partition covers. It is also the least that an upsert rewrites."""
@@ -23,16 +21,20 @@ class Period(StrEnum):
     DAY = "day"
     MONTH = "month"
 
-    @classmethod
-    def suiting(cls, size_bytes: int) -> Period:
-        """The period for a warehouse of about this size."""
-        return cls.DAY if size_bytes >= DAILY_FROM_BYTES else cls.MONTH
-
     def partitions(self, days: Iterable[date]) -> set[str]:
         """The names of the partition folders that hold ``days``."""
         return {f"{self}={day if self is Period.DAY else day.replace(day=1)}" for day in days}
 
 
+def partition_days(name: str) -> list[date]:
+    """The days that the partition folder of this name holds."""
+    period, _, text = name.partition("=")
+    first = date.fromisoformat(text)
+    if period == Period.DAY:
+        return [first]
+    return [first.replace(day=number + 1) for number in range(monthrange(first.year, first.month)[1])]
+
+
 def write_partitions(rows: DataFrame, day_column: str, period: Period, folder: str) -> None:
     """Add rows to the partitions under ``folder``.
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from depotflow.session import build_session
-from depotflow.sinks.partitions import Period
 from depotflow.sinks.warehouse import Warehouse
 from tests import awkward
 from tests.frames import write_tables
@@ -36,15 +35,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), Period.MONTH)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+class DataFolders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01", "long sample": "sf0.1"}[name])
 
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of input tables: realistic ones, ones full of edge cases, and ones without any row."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "long sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )

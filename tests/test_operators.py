@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions.geo import EARTH_RADIUS_M
-from depotflow.operators import graphs, intervals, joins, proximity, ranks
+from depotflow.operators import graphs, joins, proximity, ranks
+from depotflow.reports.fleet import riders_per_run
+from depotflow.schemas import RUNTIMES, STOP_COUNTS
 from tests.frames import frame, rows_of
 
 MIDNIGHT = datetime(2024, 3, 10)
@@ -25,15 +27,7 @@ def components(links):
     return sorted(sorted(group) for group in groups if len(group) > 1)
 
 
-@pytest.fixture
-def tiny_batches(spark):
-    """Make every group of rows span several Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark, tiny_batches):
+def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     random = Random(1)
     chain = random.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((599, leaf) for leaf in range(300, 600))]
@@ -42,18 +36,18 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, tiny_batch
     assert rows_of(found, "node", "root") == sorted((node, root) for root, *rest in components(links) for node in rest)
 
 
-def test_shortest_paths_cross_regions_and_prefer_fewer_hops(spark, tiny_batches):
+def test_shortest_paths_prefer_fewer_hops(spark):
     random = Random(2)
     nodes = [f"n{number}" for number in range(40)]
-    links = [(random.randrange(5), *random.sample(nodes, 2), random.randrange(4)) for _ in range(110)]
+    links = [(*random.sample(nodes, 2), random.randrange(4)) for _ in range(110)]
     best = {"n0": (0, 0)}
-    for _, (_, node, target, length) in product(nodes, links):
+    for _, (node, target, length) in product(nodes, links):
         if node in best:
             offer = (best[node][0] + length, best[node][1] + 1)
             best[target] = min(offer, best.get(target, offer))
 
-    given = frame(spark, "region int, node string, target string, length int", links)
-    found = graphs.shortest_paths(given, frame(spark, "node string", [("n0",)]), "region")
+    given = frame(spark, "node string, target string, length int", links)
+    found = graphs.shortest_paths(given, frame(spark, "node string", [("n0",)]))
     assert rows_of(found) == sorted((node, *path) for node, path in best.items())
 
 
@@ -110,18 +104,24 @@ def test_the_nearest_row_is_found_across_midnight(spark):
 
 
 @pytest.mark.parametrize("slice_s", [86400, 900])
-def test_a_timeline_names_the_latest_open_span_once_per_instant(spark, tiny_batches, slice_s):
+def test_a_count_belongs_to_the_latest_run_that_is_open(spark, slice_s):
     random = Random(7)
     starts = [MIDNIGHT + timedelta(minutes=10 * step) for step in random.sample(range(-60, 60), 25)]
-    spans = [("a", start, start + timedelta(minutes=random.choice([-10, 0, 10, 50, 400]))) for start in starts]
-    given = frame(spark, "key string, began timestamp_ntz, ended timestamp_ntz", spans)
-
-    timeline = rows_of(intervals.latest_open_span(given, "key", "began", "ended", slice_s), "at", "began")
-    instants = {at for at, _ in timeline}
-    assert instants >= {MIDNIGHT, *(at for _, began, ended in spans if began < ended for at in (began, ended))}
-    assert timeline == [
-        (at, max((began for _, began, ended in spans if began <= at < ended), default=None)) for at in sorted(instants)
-    ]
+    spans = [(start, start + timedelta(minutes=random.choice([-10, 0, 10, 50, 400]))) for start in starts]
+    instants = [MIDNIGHT + timedelta(minutes=5 * step) for step in range(-130, 210)]
+    owners = Counter(max((began for began, ended in spans if began <= at < ended), default=None) for at in instants)
+
+    runs = frame(spark, RUNTIMES, [("a", None, *span) for span in spans])
+    counts = frame(spark, STOP_COUNTS, [{"vehicle": "a", "counted_at": at} for at in instants])
+    found = rows_of(riders_per_run(runs, counts, slice_s), "starttime", "visits")
+    assert found == [(start, owners[start]) for start in sorted(starts)]
+
+
+def test_joined_totals_are_those_of_a_window(spark):
+    keys = ["hot"] * 500 + ["two", "two", "one", None]
+    rows = frame(spark, "key string, n int", [(key, n) for n, key in enumerate(keys)])
+    found = joins.join_totals(rows, ["key"], ["n"], F.count("*").alias("size"), having="size > 1")
+    assert rows_of(found) == [*(("hot", n, 500) for n in range(500)), ("two", 500, 2), ("two", 501, 2)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

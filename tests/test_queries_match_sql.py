@@ -25,7 +25,8 @@ WITHOUT_EXACT_RESULT = {
 }
 
 
-def compare(spark, data_dir, name):
+def compare(spark, data_dirs, tables, name):
+    data_dir = data_dirs[tables]
     with connect(data_dir) as connection:
         return assert_matches(QUERIES[name](spark, data_dir), expected_result(connection, data_dir, name))
 
@@ -35,7 +36,7 @@ def comparisons(request, spark, data_dirs):
     """The selected comparisons, running side by side, because one small query keeps few cores busy."""
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(c["name"], c["tables"]): pool.submit(compare, spark, data_dirs[c["tables"]], c["name"]) for c in cases}
+    yield {(c["name"], c["tables"]): pool.submit(compare, spark, data_dirs, **c) for c in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -7,11 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from depotflow.operators import joins
 from depotflow.queries.catalog import all_queries
+from depotflow.reports.door_counts import onboard_load_profile, passenger_distance
+from depotflow.reports.fleet import riders_per_run
+from depotflow.reports.network import transfer_waits
+from depotflow.schemas import ARRIVALS, RUNTIMES, STOP_COUNTS
 from depotflow.session import checkpoint, shared_folder, stage
-from depotflow.sinks.partitions import Period
+from depotflow.sources.tables import scan_tables
 from tests.compare import assert_matches, connect, expected_result
+from tests.frames import read_records, write_tables
 
 # The most shuffles that each of these queries may take. None of them needs Python on the executors.
 SHUFFLE_BUDGETS = {
@@ -22,19 +26,20 @@ SHUFFLE_BUDGETS = {
     "dispatch_normalize_rows": 1,
     "ferry_trip_rows": 1,
     "missed_stop_streaks": 1,
-    "onboard_load_profile": 1,
     "vehicle_service_hours": 1,
     "match_counts_to_arrivals": 1,
     "manual_vs_counted_riders": 1,
     "approx_delay_quantiles": 1,
     "on_time_percentage": 2,
     "headway_regularity": 2,
-    "transfer_waits": 2,
     "stop_delay_percentiles": 2,
     "dwell_time_regression": 2,
     "ferry_daily_riders": 3,
     "reload_change_log": 3,
     "peak_fleet_in_service": 4,
+    "onboard_load_profile": 4,
+    "riders_per_run": 4,
+    "transfer_waits": 4,
 }
 
 
@@ -66,12 +71,42 @@ def test_no_window_holds_the_whole_history_of_a_stop(plan_of, name):
     assert windows and all("slice#" in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["onboard_load_profile", "passenger_distance", "riders_per_run"])
-def test_cutting_crowded_days_into_slices_changes_no_result(spark, data_dirs, monkeypatch, name):
-    monkeypatch.setattr(joins, "CROWDED_DAY_ROWS", 10)
+@pytest.mark.parametrize("slice_s", [61, 200_000])
+@pytest.mark.parametrize(
+    ("report", "tables"),
+    [
+        (onboard_load_profile, [STOP_COUNTS]),
+        (passenger_distance, [STOP_COUNTS]),
+        (riders_per_run, [RUNTIMES, STOP_COUNTS]),
+        (transfer_waits, [ARRIVALS]),
+    ],
+)
+def test_the_length_of_a_slice_changes_no_result(spark, data_dirs, report, tables, slice_s):
     data_dir = data_dirs["awkward"]
+    found = report(*scan_tables(spark, data_dir, *tables), slice_s=slice_s)
     with connect(data_dir) as connection:
-        assert_matches(all_queries()[name](spark, data_dir), expected_result(connection, data_dir, name))
+        assert_matches(found, expected_result(connection, data_dir, report.__name__))
+
+
+@pytest.fixture(scope="module")
+def lopsided(data_dirs, tmp_path_factory):
+    """The sample tables with every other row moved to one stop and one bus."""
+
+    def crowded(spec):
+        hot = {name: "Hot" for name in ("stop", "vehicle", "busid") if name in spec.columns}
+        rows = [row | hot if number % 2 else row for number, row in enumerate(read_records(data_dirs["sample"], spec))]
+        return list({tuple(map(row.get, spec.keys)): row for row in rows}.values())
+
+    tables = {spec.name: crowded(spec) for spec in (ARRIVALS, RUNTIMES, STOP_COUNTS)}
+    return write_tables(tmp_path_factory.mktemp("lopsided"), tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["riders_per_run", "transfer_waits", "stop_positions", "fastest_ride_from_hub", "onboard_load_profile"]
+)
+def test_one_stop_and_one_bus_may_hold_half_of_all_rows(spark, lopsided, name):
+    with connect(lopsided) as connection:
+        assert_matches(all_queries()[name](spark, lopsided), expected_result(connection, lopsided, name))
 
 
 def test_scans_read_only_the_rows_and_columns_that_are_needed(plan_of):
@@ -80,10 +115,6 @@ def test_scans_read_only_the_rows_and_columns_that_are_needed(plan_of):
     assert "struct<service_date:date,route:string,on_time_status:string>" in plan_of("on_time_percentage", "formatted")
 
 
-def test_big_tables_get_daily_partitions():
-    assert (Period.suiting(1024**3), Period.suiting(1024**4)) == (Period.MONTH, Period.DAY)
-
-
 def test_intermediate_results_lie_in_the_folder_that_the_cluster_shares(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
