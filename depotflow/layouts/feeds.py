@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from depotflow import schemas
 from depotflow.functions.clock import clock_time
-from depotflow.operators.constraints import Checked, check_constraints
+from depotflow.operators.constraints import Checked, flag_constraints, split_on_reason
 from depotflow.operators.keyed import last_write_wins
-from depotflow.schemas import LINE_ID, Schema, TableSpec
+from depotflow.schemas import LINE_COLUMNS, LINE_ID, Schema, TableSpec
+from depotflow.session import stage
 
 # The tracker's column names where they differ from the tables'.
 ARRIVAL_NAMES = {
@@ -74,12 +75,21 @@ class Feed:
     names: Mapping[str, str]
     project: Callable[[DataFrame], DataFrame]
 
-    def check(self, lines: DataFrame) -> Checked:
+    @property
+    def traced_table(self) -> TableSpec:
+        """The table with the line that last wrote each row, by which loads, backfills and streams can share it."""
+        return self.table.with_columns(**LINE_COLUMNS, report_age="int")
+
+    def check(self, lines: DataFrame, staged: bool = False) -> Checked:
         """Split lines into table rows, which keep ``report_date`` and ``seq``, and rejects.
 
         Rejected lines stay whole and as delivered, and ``bad_column`` uses the report's own names.
+        If ``staged``, the lines are read and checked once, now, however often the two parts are used.
         """
-        good, rejected = check_constraints(self.project(lines.withColumn("line", F.struct("*"))), self.table)
+        judged = flag_constraints(self.project(lines.withColumn("line", F.struct("*"))), self.table)
+        if staged:
+            judged = stage(judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+        good, rejected = split_on_reason(judged)
         own_names = {stored: reported for reported, stored in self.names.items()}
         return Checked(
             good.select(*LINE_ID, *self.table.columns),

@@ -25,10 +25,15 @@ def split_on_reason(rows: DataFrame) -> Checked:
 
 
 def check_constraints(rows: DataFrame, spec: TableSpec) -> Checked:
-    """Set aside rows with a null key column or over-long text.
+    """Set aside rows with a null key column or over-long text, with the columns of ``flag_constraints``."""
+    good, rejected = split_on_reason(flag_constraints(rows, spec))
+    return Checked(good.drop("bad_column"), rejected)
 
-    Rejected rows gain ``bad_column``, the first failing column in table order, and ``reason``,
-    which is ``null_key`` or ``too_long``. Non-key columns that ``rows`` lacks are not checked.
+
+def flag_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``bad_column``, the first failing column in table order, and ``reason``: ``null_key`` or ``too_long``.
+
+    Both are null for a row that can be stored. Non-key columns that ``rows`` lacks are not checked.
     """
     failures = []
     for name in spec.columns:
@@ -38,10 +43,7 @@ def check_constraints(rows: DataFrame, spec: TableSpec) -> Checked:
             failures.append((f"length(`{name}`) > {spec.max_lengths[name]}", name, "too_long"))
     cases = " ".join(f"WHEN {test} THEN array('{name}', '{reason}')" for test, name, reason in failures)
     failure = F.expr(f"CASE {cases} END")
-    return Checked(
-        rows.where(failure.isNull()),
-        rows.where(failure.isNotNull()).withColumns({"bad_column": failure[0], "reason": failure[1]}),
-    )
+    return rows.withColumns({"bad_column": failure[0], "reason": failure[1]})
 
 
 def refuse(rejected: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import groupby
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.dates import calendar_day
+from depotflow.session import checkpoint
 
 # The first day for which the tracker has reports.
 FIRST_REPORT_DAY = date(2020, 3, 1)
@@ -66,3 +68,35 @@ def on_days(column: str, days: Iterable[date]) -> Column:
     """A filter on a date or timestamp column, stated as ranges so that scans can skip folders and row groups."""
     ranges = (f"CAST(`{column}` AS DATE) BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in day_ranges(days))
     return F.expr(" OR ".join(ranges) or "false")
+
+
+@dataclass(frozen=True)
+class DayGroups:
+    """Groups of rows, such as a route on a day: ``pairs`` of a key and a ``day``, and the ``days`` among them."""
+
+    pairs: DataFrame
+    days: set[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, day_column: str) -> DayGroups:
+        """The groups that ``rows`` touch."""
+        pairs = checkpoint(rows.select(key, calendar_day(rows, day_column).alias("day")).dropna().distinct())
+        return cls(pairs, set(collect_days(loaded_dates(pairs, "day"))))
+
+    def __or__(self, other: DayGroups) -> DayGroups:
+        return DayGroups(self.pairs.unionByName(other.pairs), self.days | other.days)
+
+    def shifted(self, *offsets: int) -> DayGroups:
+        """The same keys, with each day moved by each of ``offsets``."""
+        moved = F.explode(F.array(*(F.date_add("day", offset) for offset in offsets)))
+        return DayGroups(self.pairs.withColumn("day", moved), shifted_days(self.days, *offsets))
+
+    def inside(self, rows: DataFrame, day_column: str) -> DataFrame:
+        return self._join(rows, day_column, "left_semi")
+
+    def outside(self, rows: DataFrame, day_column: str) -> DataFrame:
+        return self._join(rows, day_column, "left_anti")
+
+    def _join(self, rows: DataFrame, day_column: str, how: str) -> DataFrame:
+        dated = rows.withColumn("day", calendar_day(rows, day_column))
+        return dated.join(self.pairs, self.pairs.columns, how).select(*rows.columns)

@@ -50,25 +50,20 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], versi
 
     With ``version`` columns, a batch row does not replace a stored row of a higher version, so
     that batches can be applied in any order. A stored row without a version is always replaced.
+
+    Stored rows only meet the batch's keys, so they are not shuffled when those can be broadcast.
     """
-    supplied = set(batch.columns)
-    unknown = supplied - set(stored.columns)
+    keys, unknown = list(keys), set(batch.columns) - set(stored.columns)
     if unknown:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
 
-    batch_wins = "is_new"
+    untouched, matched = (stored.join(batch.select(*keys), keys, how) for how in ("left_anti", "left_semi"))
+    if unsupplied := [name for name in stored.columns if name not in batch.columns]:
+        batch = batch.join(matched.select(*keys, *unsupplied), keys, "left")
     if version:
-        new, old = (", ".join(f"`{side}_{name}` AS `{name}`" for name in version) for side in ("new", "old"))
-        batch_wins += f" AND struct({new}) >= struct({old})"
-
-    def merged(name: str) -> str:
-        if name in keys:
-            return f"`{name}`"
-        if name in supplied:
-            return f"if({batch_wins}, `new_{name}`, `old_{name}`) AS `{name}`"
-        return f"`old_{name}` AS `{name}`"
-
-    return pair_by_key(stored, batch, keys).selectExpr(*map(merged, stored.columns))
+        contenders = union_batches([matched, batch.withColumn("_is_new", F.lit(True))])
+        batch = last_write_wins(contenders, keys, [*version, "_is_new"]).drop("_is_new")
+    return untouched.unionByName(batch).select(*stored.columns)
 
 
 def key_usage(batch: DataFrame, stored: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:

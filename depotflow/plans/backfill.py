@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.layouts.feeds import WRITE_ORDER, Feed, with_write_order
 from depotflow.operators.days import collect_days, loaded_dates, on_days
 from depotflow.operators.keyed import union_batches
-from depotflow.schemas import LINE_COLUMNS, LINE_ID, Schema
+from depotflow.schemas import LINE_ID, Schema
 from depotflow.sinks.journal import Journal
 from depotflow.sinks.parquet import ParquetTable
 from depotflow.sinks.warehouse import Warehouse
@@ -40,7 +40,7 @@ class Backfill:
 
     @property
     def table(self) -> ParquetTable:
-        return self.warehouse.parquet_table(self.feed.table.with_columns(**LINE_COLUMNS, report_age="int"))
+        return self.warehouse.parquet_table(self.feed.traced_table)
 
     @property
     def progress(self) -> Journal:
@@ -69,17 +69,13 @@ class Backfill:
 
     def _commit(self, reports: list[date], run_no: int) -> None:
         log.info("%s: backfilling %s back to %s", self.feed.name, reports[0], reports[-1])
-        lines = self.lines.where(on_days("report_date", reports))
-        good, rejected = self.feed.check(lines)
-        rejected = self.warehouse.quarantine(self.feed.name).add(rejected)
+        good, rejected = self.feed.check(self.lines.where(on_days("report_date", reports)), staged=True)
         self.table.upsert(with_write_order(good), WRITE_ORDER, keep_later=True)
+        self.warehouse.set_aside(self.feed.name, rejected, day_column="report_date")
 
-        # Every line is here once without a reason, and a rejected one a second time with its reason.
-        seen = union_batches([lines.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
+        seen = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
         tally = seen.groupBy("report_date").agg(
-            F.lit(run_no).alias("run_no"),
-            F.count_if(F.isnull("reason")).alias("lines_read"),
-            F.count("reason").alias("lines_rejected"),
+            F.lit(run_no).alias("run_no"), F.count("*").alias("lines_read"), F.count("reason").alias("lines_rejected")
         )
         # Recorded after the rows, and as one file, so that the reports count as done together or not at all.
         self.progress.add(tally.repartition(1))

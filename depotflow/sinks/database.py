@@ -61,6 +61,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory database. Only this process sees it, so it needs local mode."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("each executor would get its own empty database; give a connection string instead")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:depotflow{uuid.uuid4().hex};create=true")
 
@@ -97,8 +99,11 @@ class DatabaseTable(KeyedTable):
         # The day leads the primary key, so that its index also serves reads of a range of days.
         self._primary_key = list(dict.fromkeys([spec.day_column, *spec.keys, *self._length_of]))
 
+    def exists(self) -> bool:
+        return self.database.has(self.spark, self.name)
+
     def ensure(self) -> None:
-        if not self.database.has(self.spark, self.name):
+        if not self.exists():
             self.database.execute(self.spark, self.create_statement())
 
     def loaded_dates(self) -> DataFrame:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.folder import Folder, literal_path
-from depotflow.operators.days import collect_days, loaded_dates, on_days
+from depotflow.operators.days import DayGroups, collect_days, loaded_dates, on_days
 from depotflow.schemas import DatedSchema, Schema
 from depotflow.session import run_together
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
@@ -30,11 +28,26 @@ class Journal:
             rows.write.parquet(folder, mode="append")
         return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
+    def add_new(self, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+        """Write the rows that no entry holds yet, and return them. Copies within ``rows`` all count.
+
+        Given a ``day_column`` that is never null, only the history of the rows' own days is compared.
+        """
+        if not self.exists():
+            return self.add(rows)
+        history = self.read(Schema(self.path, dict(rows.dtypes)))
+        if day_column:
+            history = history.where(on_days(day_column, collect_days(loaded_dates(rows, day_column))))
+        return self.add(rows.exceptAll(history))
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
     def read(self, schema: Schema | None = None) -> DataFrame:
         """All entries. Given their ``schema``, a journal that was never written reads as empty."""
         if schema is None:
             return self.spark.read.parquet(literal_path(self.path), recursiveFileLookup=True, mergeSchema=True)
-        return read_partitions(self.spark, schema, [self.path] if Folder(self.spark, self.path).exists() else [])
+        return read_partitions(self.spark, schema, [self.path] if self.exists() else [])
 
 
 @dataclass(frozen=True)
@@ -49,19 +62,19 @@ class DayLog:
     path: str
     period: Period = Period.DAY
 
-    def add(self, rows: DataFrame) -> list[date]:
-        """Write the log's columns of the rows that have a day, and return their days."""
+    def add(self, rows: DataFrame, key: str) -> DayGroups:
+        """Write the log's columns of the rows that have a day, and return the groups of ``key`` that they touch."""
         day_column = self.schema.day_column
         dated = rows.select(*self.schema.columns).dropna(subset=[day_column])
-        days, _ = run_together(
+        groups, _ = run_together(
             self.spark,
-            lambda: collect_days(loaded_dates(dated, day_column)),
+            lambda: DayGroups.of(dated, key, day_column),
             lambda: write_partitions(dated, day_column, self.period, self.path),
         )
-        return days
+        return groups
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """All that was ever added for ``days``."""
-        wanted = {name for period in Period for name in period.partitions(days)}
+    def read(self, groups: DayGroups) -> DataFrame:
+        """All that was ever added to ``groups``."""
+        wanted = {name for period in Period for name in period.partitions(groups.days)}
         folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name in wanted]
-        return read_partitions(self.spark, self.schema, folders).where(on_days(self.schema.day_column, days))
+        return groups.inside(read_partitions(self.spark, self.schema, folders), self.schema.day_column)

@@ -9,6 +9,7 @@ file exists, readers see the table as it was.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
 from depotflow.folder import Folder
-from depotflow.operators.days import loaded_dates, on_days
-from depotflow.operators.keyed import merge_by_key
+from depotflow.operators.days import DayGroups, loaded_dates, on_days
+from depotflow.operators.keyed import merge_by_key, union_batches
 from depotflow.schemas import TableSpec
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 from depotflow.sinks.table import KeyedTable
@@ -31,12 +32,15 @@ class _Version(NamedTuple):
     number: int
     period: Period
     write_of_partition: dict[str, str]
+    # The declared columns, and any others that earlier writers have stored.
+    spec: TableSpec
 
 
 class ParquetTable(KeyedTable):
     """A keyed table for one writer at a time. A write costs only the partitions that it touches.
 
-    ``period`` applies when the table is created; an existing table keeps its own.
+    ``period`` applies when the table is created; an existing table keeps its own. It also keeps
+    the columns that other writers have stored and ``spec`` does not list.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, period: Period = Period.DAY):
@@ -50,7 +54,7 @@ class ParquetTable(KeyedTable):
 
     def ensure(self) -> None:
         if not self.exists():
-            self._publish(_Version(1, self._period, {}))
+            self._publish(_Version(1, self._period, {}, self.spec))
 
     def loaded_dates(self) -> DataFrame:
         version = self._current()
@@ -67,9 +71,13 @@ class ParquetTable(KeyedTable):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
         version = self._current()
-        if days is None:
-            return self._read(version, version.write_of_partition)
-        return self._read(version, version.period.partitions(days)).where(on_days(self.spec.day_column, days))
+        partitions = version.write_of_partition if days is None else version.period.partitions(days)
+        rows = read_partitions(self.spark, self.spec, self._folders(version, partitions))
+        return rows if days is None else rows.where(on_days(self.spec.day_column, days))
+
+    def writes(self) -> dict[str, str]:
+        """The write that holds each partition. A partition has changed exactly if its write has."""
+        return self._current().write_of_partition
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = (), keep_later: bool = False) -> None:
         """See ``KeyedTable.upsert``.
@@ -88,13 +96,17 @@ class ParquetTable(KeyedTable):
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make the ``rows`` that fall on ``days`` the whole content of those days. Other days stay as they are."""
         version = self._current()
-        touched = version.period.partitions(days)
-        if touched:
+        if touched := version.period.partitions(days):
             is_replaced = on_days(self.spec.day_column, days)
-            content = self.conform(rows).where(is_replaced)
-            if version.period is not Period.DAY:
-                content = content.unionByName(self._read(version, touched).where(~is_replaced))
-            self._write(version, content, replaced=touched)
+            others = self._read(version, () if version.period is Period.DAY else touched).where(~is_replaced)
+            self._write(version, union_batches([others, self.conform(rows).where(is_replaced)]), replaced=touched)
+
+    def replace_groups(self, rows: DataFrame, groups: DayGroups) -> None:
+        """Make the ``rows`` that fall in ``groups`` the whole content of those groups. Others stay as they are."""
+        version, day_column = self._current(), self.spec.day_column
+        if touched := version.period.partitions(groups.days):
+            others = groups.outside(self._read(version, touched), day_column)
+            self._write(version, union_batches([others, groups.inside(self.conform(rows), day_column)]), touched)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
@@ -104,18 +116,20 @@ class ParquetTable(KeyedTable):
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         if name is None:
-            return _Version(0, self._period, {})
+            return _Version(0, self._period, {}, self.spec)
         saved = json.loads(self._versions.read_text(name))
         if saved["keys"] != list(self.spec.keys):
             raise ValueError(f"the table at {self.path} has the key {saved['keys']}, not {list(self.spec.keys)}")
-        return _Version(int(name.removesuffix(".json")), Period(saved["period"]), saved["partitions"])
+        stored = re.findall(r"`([^`]+)` (.+?)(?=, `|$)", saved["columns"])
+        spec = self.spec.with_columns(**{column: kind for column, kind in stored if column not in self.spec.columns})
+        return _Version(int(name.removesuffix(".json")), Period(saved["period"]), saved["partitions"], spec)
 
     def _folders(self, version: _Version, partitions: Iterable[str]) -> list[str]:
         writes = version.write_of_partition
         return [f"{self.path}/data/{writes[name]}/{name}" for name in sorted(partitions) if name in writes]
 
     def _read(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
-        return read_partitions(self.spark, self.spec, self._folders(version, partitions))
+        return read_partitions(self.spark, version.spec, self._folders(version, partitions))
 
     def _write(self, base: _Version, rows: DataFrame, replaced: Collection[str]) -> None:
         write_id = uuid.uuid4().hex
@@ -127,11 +141,11 @@ class ParquetTable(KeyedTable):
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}
         if kept.keys() & written.keys():
             raise ConcurrentWriteError(f"the batch for {self.path} changed while it was being written")
-        self._publish(_Version(base.number + 1, base.period, kept | written))
+        self._publish(_Version(base.number + 1, base.period, kept | written, base.spec))
 
     def _publish(self, version: _Version) -> None:
         saved = {
-            "columns": self.spec.ddl,
+            "columns": version.spec.ddl,
             "keys": self.spec.keys,
             "period": version.period,
             "partitions": version.write_of_partition,

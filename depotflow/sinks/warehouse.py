@@ -41,7 +41,9 @@ class Warehouse:
         return table
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
-        """As ``table``, but always in the folder. Streams keep their tables here."""
+        """As ``table``, for jobs that need it in the folder. Refused for a table that belongs in the database."""
+        if self.database is not None and any(spec.name == loaded.name for loaded in TABLES):
+            raise ValueError(f"{spec.name} is kept in the database, but this job works only on Parquet tables")
         table = ParquetTable(self.spark, spec, f"{self.root}/{spec.name}", self.period)
         table.ensure()
         return table
@@ -60,15 +62,14 @@ class Warehouse:
         """Where a load keeps the input that it could not store, with an entry per run."""
         return Journal(self.spark, f"{self.root}/quarantine/{load}")
 
-    def set_aside(self, load: str, rejected: DataFrame, strict: bool = False) -> DataFrame:
-        """Quarantine a load's rejected input and return it as written. If ``strict``, any of it raises."""
+    def set_aside(self, load: str, rejected: DataFrame, strict: bool = False, day_column: str | None = None) -> None:
+        """Quarantine a load's rejected input, unless an earlier run has. If ``strict``, any of it raises instead."""
         if strict:
             refuse(rejected)
-            return rejected.limit(0)
-        written = self.quarantine(load).add(rejected)
+            return
+        written = self.quarantine(load).add_new(rejected, day_column)
         if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rejects written to %s", load, written.count(), self.quarantine(load).path)
-        return written
+            log.info("%s: %d new rejects written to %s", load, written.count(), self.quarantine(load).path)
 
     def stream_progress(self, stream: str) -> str:
         """The folder in which Spark saves how far a stream has got."""

@@ -2,6 +2,7 @@
 
 Corrections come weeks late, so no job sets a watermark, which would drop them. What a job must
 remember about single lines is therefore appended to a log that is filed by day, rather than kept
-in the state store, where it would grow without end. A batch works out afresh only the days that
-it touches, which gives the same result when repeated, so replays and restarts are harmless.
+in the state store, where it would grow without end. A batch works out afresh only the routes
+or buses that it touches, on the days that it touches them. That gives the same result when repeated,
+so replays and restarts are harmless.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,6 @@ from depotflow.functions.clock import add_seconds, clock_seconds, clock_time, ho
 from depotflow.functions.counts import usable_count
 from depotflow.functions.labels import JUDGED_STATUSES, LATE, arrival_status
 from depotflow.layouts.feeds import RIDERSHIP_FEED
-from depotflow.operators.days import shifted_days
 from depotflow.operators.keyed import last_write_wins
 from depotflow.schemas import LINE_COLUMNS, LINE_ID, STOP_COUNTS, DatedSchema, TableSpec
 from depotflow.session import run_together
@@ -58,11 +59,12 @@ def start_hourly_boardings(warehouse: Warehouse, lines: DataFrame, every: str |
     """Keep ``HOURLY_BOARDINGS`` current from a stream of door count lines. A recount replaces the earlier figure."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, rejected = RIDERSHIP_FEED.check(batch)
+        good, rejected = RIDERSHIP_FEED.check(batch, staged=True)
         reported, quarantine = warehouse.day_log(REPORTED_COUNTS), warehouse.quarantine(RIDERSHIP_FEED.name)
         entry = f"{HOURLY_BOARDINGS.name}-{batch_id}"
-        days, _ = run_together(warehouse.spark, lambda: reported.add(good), lambda: quarantine.add(rejected, entry))
-        warehouse.parquet_table(HOURLY_BOARDINGS).replace_days(hourly_boardings(reported.read(days)), days)
+        writes = partial(reported.add, good, "route"), partial(quarantine.add, rejected, entry)
+        touched, _ = run_together(warehouse.spark, *writes)
+        warehouse.parquet_table(HOURLY_BOARDINGS).replace_groups(hourly_boardings(reported.read(touched)), touched)
 
     return start_stream(warehouse, HOURLY_BOARDINGS.name, lines, handle, every)
 
@@ -95,8 +97,8 @@ def start_late_route_alerts(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         seen = warehouse.day_log(JUDGED_LINES)
         # An hour that starts before midnight also covers the first lines of the next day.
-        days = shifted_days(seen.add(batch), -1, 0)
-        alerts = late_route_alerts(seen.read(shifted_days(days, 0, 1)), min_lines)
-        warehouse.parquet_table(LATE_ROUTE_ALERTS).replace_days(alerts, days)
+        touched = seen.add(batch, "route").shifted(-1, 0)
+        alerts = late_route_alerts(seen.read(touched.shifted(0, 1)), min_lines)
+        warehouse.parquet_table(LATE_ROUTE_ALERTS).replace_groups(alerts, touched)
 
     return start_stream(warehouse, LATE_ROUTE_ALERTS.name, judged_lines(lines), handle, every)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from depotflow.folder import Folder
 from depotflow.operators.ranks import split_in_order
 from depotflow.session import run_together, scratch_folder, spread
 from depotflow.sinks.warehouse import Warehouse
@@ -18,9 +19,17 @@ from depotflow.sources.extracts import read_options
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The rows of the files that land in a folder, as a stream of at most ``max_files`` files per batch."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**read_options(file_format))
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
+    """The rows of the files that land in a folder, as a stream of at most ``max_files`` files per batch.
+
+    Reports land in ``report_date=`` folders, none of which need exist yet. CSV files may hold that
+    column themselves instead if one of them is there at the start.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    is_flat = Folder(spark, path).last_name(f"*.{file_format}*") is not None
+    # Spark gives a column that comes from a folder's name last, wherever it is declared.
+    declared = schema if is_flat else StructType(sorted(schema, key=lambda field: field.name == "report_date"))
+    reader = spark.readStream.format(file_format).schema(declared).options(**read_options(file_format))
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path).select(*schema.names)
 
 
 def start_stream(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depotflow.layouts.feeds import Feed
+from depotflow.layouts.feeds import Feed, with_write_order
 from depotflow.layouts.ferry import split_overflows
 from depotflow.operators.constraints import Checked
 from depotflow.operators.keyed import union_batches
 from depotflow.plans import ferry_load
-from depotflow.schemas import FERRY_RIDERS, LINE_COLUMNS, LINE_ID, TableSpec
+from depotflow.schemas import FERRY_RIDERS, LINE_ID, TableSpec
 from depotflow.session import run_together, spread
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import deliveries_for
@@ -24,8 +24,12 @@ DELIVERED_FERRY_RIDERS = FERRY_RIDERS.with_columns(delivery_id="bigint")
 
 def start_feed_upsert(warehouse: Warehouse, lines: DataFrame, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Keep a feed's table current from a stream of its lines. The last line of the latest report wins."""
-    spec = feed.table.with_columns(**LINE_COLUMNS)
-    return _start_upsert(warehouse, feed.name, lines, feed.check, spec, LINE_ID, every)
+
+    def check(batch: DataFrame) -> Checked:
+        good, rejected = feed.check(batch, staged=True)
+        return Checked(with_write_order(good), rejected)
+
+    return _start_upsert(warehouse, feed.name, lines, check, feed.traced_table, LINE_ID, every)
 
 
 def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,14 +56,14 @@ def _start_upsert(
     order: Sequence[str],
     every: str | None,
 ) -> StreamingQuery:
-    name = f"{load}_upsert"
+    name, table = f"{load}_upsert", warehouse.parquet_table(spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, rejected = check(batch)
         # If either write fails, the whole batch is replayed, so neither has to wait for the other.
         run_together(
             warehouse.spark,
-            lambda: warehouse.parquet_table(spec).upsert(good, order, keep_later=True),
+            lambda: table.upsert(good, order, keep_later=True),
             lambda: warehouse.quarantine(load).add(rejected, f"{name}-{batch_id}"),
         )
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.clock import DAY_S, HOUR_S, add_seconds, epoch_seconds
 from depotflow.functions.geo import valid_fix
-from depotflow.operators.days import shifted_days
 from depotflow.operators.keyed import union_batches
 from depotflow.schemas import LINE_COLUMNS, LINE_ID, RUNTIME_LINES, DatedSchema, TableSpec
 from depotflow.session import run_together
@@ -100,8 +101,8 @@ def start_vehicle_sessions(warehouse: Warehouse, lines: DataFrame, every: str |
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         visits = warehouse.day_log(VISITS)
-        days = visits.add(batch)
-        warehouse.parquet_table(DAILY_SESSIONS).replace_days(daily_sessions(visits.read(days)), days)
+        touched = visits.add(batch, "vehicle")
+        warehouse.parquet_table(DAILY_SESSIONS).replace_groups(daily_sessions(visits.read(touched)), touched)
 
     return start_stream(warehouse, DAILY_SESSIONS.name, lines.select(*VISITS.columns).dropna(), handle, every)
 
@@ -140,12 +141,12 @@ def start_counts_in_runs(
     both = union_batches([count_lines.select(*COUNT_LINES.columns), runs]).where(F.col("vehicle").isNotNull())
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        count_log, run_log = warehouse.day_log(COUNT_LINES), warehouse.day_log(RUN_LINES)
-        count_days, run_days = run_together(warehouse.spark, lambda: count_log.add(batch), lambda: run_log.add(batch))
+        count_log, run_log = logs = warehouse.day_log(COUNT_LINES), warehouse.day_log(RUN_LINES)
+        counted, started = run_together(warehouse.spark, *(partial(log.add, batch, "vehicle") for log in logs))
         # A run can reach into the day after the one on which it starts.
-        days = {*count_days, *shifted_days(run_days, 0, 1)}
-        pairs = pair_with_runs(count_log.read(days).distinct(), run_log.read(shifted_days(days, -1, 0)).distinct())
-        warehouse.parquet_table(COUNTS_IN_RUNS).replace_days(pairs, days)
+        touched = counted | started.shifted(0, 1)
+        pairs = pair_with_runs(count_log.read(touched).distinct(), run_log.read(touched.shifted(-1, 0)).distinct())
+        warehouse.parquet_table(COUNTS_IN_RUNS).replace_groups(pairs, touched)
 
     return start_stream(warehouse, COUNTS_IN_RUNS.name, both, handle, every)
 

@@ -15,7 +15,7 @@ from depotflow.schemas import ARRIVAL_LINES, LINE_ID, RIDERSHIP_LINES, RUNTIME_L
 from depotflow.sinks.journal import Journal
 from depotflow.sinks.partitions import Period
 from depotflow.sources.extracts import land_daily_extracts, scan_daily_feed
-from depotflow.sources.tables import scan_table
+from depotflow.sources.tables import export_path, scan_table
 from tests import awkward
 from tests.frames import frame, rows_of
 
@@ -67,15 +67,40 @@ def test_a_load_fills_missing_days_and_a_forced_one_corrects_the_others(spark, w
     assert stored_routes(warehouse) == [*LOADED, ("CC9", "stale")]
 
 
-def test_rejected_lines_are_quarantined_whole(warehouse, run_lines):
-    load_lines(warehouse, RUNTIME_FEED, run_lines.repartition(3))
+def test_rejected_lines_are_quarantined_whole_and_only_as_often_as_they_were_delivered(warehouse, run_lines):
+    for _ in range(2):
+        load_lines(warehouse, RUNTIME_FEED, run_lines.union(run_lines.where("vehicle IS NULL")).repartition(3))
     assert stored_routes(warehouse) == LOADED
     assert rows_of(warehouse.quarantine("runtimes").read()) == [
+        (*RUN_LINES[5], "vehicle", "null_key"),
         (*RUN_LINES[5], "vehicle", "null_key"),
         (*RUN_LINES[7], "vehicle", "too_long"),
     ]
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_second_forced_load_changes_neither_table_nor_quarantine(warehouse, data_dirs, feed):
+    states = []
+    for _ in range(2):
+        load_feed(warehouse, feed, export_path(data_dirs["awkward"], feed.lines), force=True)
+        stores = warehouse.table(feed.table), warehouse.quarantine(feed.name)
+        states.append(repr([rows_of(store.read()) for store in stores]))
+    assert states[0] == states[1] and "null_key" in states[0]
+
+
+def test_a_load_passes_over_its_lines_once(spark, warehouse, run_lines):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    load_lines(warehouse, RUNTIME_FEED, run_lines)
+    load_lines(warehouse, RUNTIME_FEED, run_lines.mapInArrow(counted, run_lines.schema))
+    assert seen.value == len(RUN_LINES)
+
+
 def test_a_strict_load_fails_before_it_writes(warehouse, run_lines):
     with pytest.raises(RejectedRowsError, match="no bus"):
         load_lines(warehouse, RUNTIME_FEED, run_lines, strict=True)
@@ -151,6 +176,15 @@ def test_a_backfill_repeats_reports_that_it_wrote_but_did_not_record(warehouse,
     monkeypatch.undo()
     assert backfill.run() == [THIRD, SECOND, FIRST]
     assert stored_routes(warehouse) == LOADED
+    assert rows_of(warehouse.quarantine("runtimes").read(), *LINE_ID) == [(SECOND, 3), (THIRD, 2)]
+
+
+def test_a_backfill_can_still_account_for_its_rows_after_a_load(spark, warehouse, run_lines):
+    backfill = Backfill(warehouse, RUNTIME_FEED, run_lines)
+    backfill.run()
+    later = [(FOURTH, 1, "CC7", "other bus", datetime(2024, 3, 1, 9), None), (FOURTH, 2, *RUN_LINES[6][2:])]
+    load_lines(warehouse, RUNTIME_FEED, frame(spark, RUNTIME_LINES, later))
+    assert rows_of(backfill.account(), "report_date", "rows_kept") == [(FIRST, 1), (SECOND, 1), (THIRD, 0)]
 
 
 def test_a_report_that_lands_after_a_backfill_does_not_outrank_older_ones(warehouse, run_lines):

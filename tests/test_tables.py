@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,7 +175,7 @@ def test_replacing_days_empties_them_and_spares_their_neighbours(spark, parquet_
 
 
 def test_a_table_keeps_its_period_and_refuses_another_key(spark, warehouse):
-    warehouse.table(RUNTIMES)
+    replace(warehouse, period=Period.MONTH).table(RUNTIMES)
     reopened = replace(warehouse, period=Period.DAY).table(RUNTIMES)
     reopened.overwrite(runs(spark, ("a", None, LATER_IN_MARCH)))
     assert [folder.rpartition("/")[2] for folder in reopened.folders()] == ["month=2024-03-01"]
@@ -200,11 +201,40 @@ def test_a_named_journal_entry_is_written_once(spark, warehouse):
     assert rows_of(journal.read()) == [("seen",), ("seen",)]
 
 
-def test_a_day_log_gives_back_the_days_asked_for(spark, parquet_warehouse):
+def test_a_day_log_gives_back_the_groups_asked_for(spark, parquet_warehouse):
     log = parquet_warehouse.day_log(RUNTIMES)
-    rows = runs(spark, ("a", None, MARCH), ("b", None, LATER_IN_MARCH), ("undated", None, None))
-    assert log.add(rows) == log.add(rows) == [MARCH.date(), LATER_IN_MARCH.date()]
-    assert rows_of(log.read([FEBRUARY.date(), MARCH.date()]), "busid") == [("a",), ("a",)]
+    rows = runs(spark, ("a", None, MARCH), ("b", None, MARCH), ("a", None, LATER_IN_MARCH), ("undated", None, None))
+    assert log.add(rows, "busid").days == {MARCH.date(), LATER_IN_MARCH.date()}
+    touched = log.add(runs(spark, ("a", None, MARCH)), "busid")
+    assert rows_of(log.read(touched.shifted(-1, 0)), "busid", "starttime") == [("a", MARCH), ("a", MARCH)]
+
+
+def test_an_upsert_keeps_the_columns_that_its_own_spec_does_not_list(spark, parquet_warehouse):
+    parquet_warehouse.table(NUMBERED_RUNS).upsert(runs(spark, ("a", "old", MARCH, 1), ("b", "old", MARCH, 2)))
+    for _ in range(2):
+        parquet_warehouse.table(RUNTIMES).upsert(runs(spark, ("b", "new", MARCH), ("c", "new", MARCH)))
+    stored = rows_of(parquet_warehouse.table(NUMBERED_RUNS).read(), "busid", "route", "line")
+    assert stored == [("a", "old", 1), ("b", "new", 2), ("c", "new", None)]
+
+
+@pytest.mark.parametrize("keep_later", [False, True])
+def test_an_upsert_has_no_full_outer_join_and_new_days_have_no_join(spark, warehouse, monkeypatch, keep_later):
+    plans, write = [], parquet.write_partitions
+
+    def note_plan(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *arguments)
+
+    monkeypatch.setattr(parquet, "write_partitions", note_plan)
+    for line in (1, 2):
+        warehouse.table(NUMBERED_RUNS).upsert(runs(spark, ("a", None, MARCH, line)), ["line"], keep_later)
+    assert "Join" not in plans[0] and "LeftAnti" in plans[1] and "FullOuter" not in plans[1]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_an_embedded_database_is_refused_on_a_cluster(master):
+    with pytest.raises(RuntimeError, match="connection string"):
+        Database.embedded(SimpleNamespace(sparkContext=SimpleNamespace(master=master)))
 
 
 def test_text_that_a_database_cannot_hold_is_refused_rather_than_cut(spark, warehouse):
