@@ -32,9 +32,6 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def size_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._path).getLength()
-
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
@@ -46,9 +43,6 @@ class Folder:
         matches = self._file_system.globStatus(self._to_path(literal_path(self.uri), glob))
         return matches[-1].getPath().getName() if matches else None
 
-    def empty_files(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._entries() if entry.getLen() == 0 and entry.isFile()]
-
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -57,11 +51,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Create a file that readers see whole or not at all. False if the name is taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.has(name) and self._file_system.rename(draft, self._child(name))

@@ -11,13 +11,21 @@ from depotflow.schemas import BLOCK_RIDERS, Schema
 from depotflow.session import run_together, stage
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.inbox import from_numbered_names
-from depotflow.sources.workbooks import decoded_files, readable, scan_files, scan_workbook_cells
+from depotflow.sources.workbooks import (
+    STAMP,
+    decoded_files,
+    only_files,
+    readable,
+    scan_stamped_files,
+    scan_workbook_cells,
+)
 
 LOAD = "grids"
 
 # A workbook is known by its name and its content, so a correction under an old name is new.
+# The ledger also has the stamp of each file that held the version, so that it need not be hashed again.
 VERSION = ["file_name", "sha256"]
-LEDGER = Schema("grid_files", dict.fromkeys(VERSION, "string"))
+LEDGER = Schema("grid_files", dict.fromkeys(VERSION, "string") | STAMP)
 
 # Files whose sheets before a failure are stored. Writing those again would undo later corrections.
 PARTLY_STORED = Schema("grid_failures", {"file_path": "string", "sha256": "string", "failed_sheet": "int"})
@@ -33,7 +41,7 @@ def load_ridership_grids(
     Where workbooks disagree, the one whose name sorts last wins. Returns the status of each file,
     as described at ``ingest_files_once``.
     """
-    files = in_name_order(scan_files(warehouse.spark, path))
+    files = in_name_order(scan_stamped_files(warehouse.spark, path))
     return ingest_files_once(warehouse, files, layout, strict).drop("file_name", "file_order")
 
 
@@ -43,14 +51,14 @@ def load_grid_deliveries(warehouse: Warehouse, folder: str, layout: GridLayout =
     Deliveries take effect in the order of their numbers, so one run can handle many deliveries
     of the same workbook just as if they had come one by one.
     """
-    deliveries = from_numbered_names(scan_files(warehouse.spark, folder))
+    deliveries = from_numbered_names(scan_stamped_files(warehouse.spark, folder))
     status = ingest_files_once(warehouse, deliveries.withColumnRenamed("delivery_id", "file_order"), layout)
     return status.withColumnRenamed("file_order", "delivery_id")
 
 
 def processed_grids(warehouse: Warehouse) -> DataFrame:
     """The ledger: the name and content hash of each workbook that was imported in full."""
-    return warehouse.journal(LEDGER.name).read(LEDGER)
+    return warehouse.journal(LEDGER.name).read(LEDGER).select(*VERSION).distinct()
 
 
 def in_name_order(files: DataFrame) -> DataFrame:
@@ -63,16 +71,24 @@ def ingest_files_once(
 ) -> DataFrame:
     """Upsert the counts of the workbooks that the ledger of processed files does not list yet.
 
-    ``files`` has a unique ``file_path``, a ``file_name``, a ``file_order`` and ``file_bytes``. Of
-    several counts for one key, the last by file order, sheet, row and column wins.
+    ``files`` are stamped files with a ``file_name`` and a ``file_order``. Only those whose stamp is
+    new are read. Of several counts for one key, the last by file order, sheet, row and column wins.
 
     Returns each file's ``sha256``, ``keys_written`` and ``outcome``: ``skipped`` if the same version
     was loaded before, ``unreadable``, ``failed`` if a sheet stopped it (its earlier sheets are
     kept) or ``loaded``. Only loaded files enter the ledger, so the others are tried again.
     """
-    files = files.withColumn("sha256", F.sha2("file_bytes", 256))
-    pending = files.join(processed_grids(warehouse), VERSION, "left_anti")
-    decoded = stage(scan_workbook_cells(pending, layout.sheet_pattern))
+    ledger = warehouse.journal(LEDGER.name)
+    known = ledger.read(LEDGER).groupBy(*STAMP).agg(F.max("sha256").alias("sha256"))
+    listed = stage(files.drop("file_bytes").join(known, list(STAMP), "left"))
+    changed = only_files(files, listed.where("sha256 IS NULL")).withColumn("sha256", F.sha2("file_bytes", 256))
+    pending = changed.select("file_path", "file_order", *VERSION, "file_bytes")
+    pending = pending.join(processed_grids(warehouse), VERSION, "left_anti")
+    hashed, decoded = run_together(
+        warehouse.spark,
+        lambda: stage(changed.drop("file_bytes")),
+        lambda: stage(scan_workbook_cells(pending, layout.sheet_pattern)),
+    )
 
     attempts, records = run_together(
         warehouse.spark,
@@ -84,10 +100,13 @@ def ingest_files_once(
     unfit = rejected.select(*records.columns, "bad_column", "reason")
     warehouse.set_aside(LOAD, union_batches([unfit, _failures(attempts)]), strict)
     _store(warehouse, good, attempts)
+    imported = attempts.where(F.col("outcome") == "loaded").select(*VERSION).union(processed_grids(warehouse))
+    ledger.add(hashed.join(imported, VERSION, "left_semi").select(*LEDGER.columns))
 
     keys_written = good.groupBy("file_path").agg(F.count_distinct(*BLOCK_RIDERS.keys).alias("keys_written"))
     return (
-        files.drop("file_bytes")
+        union_batches([listed.where("sha256 IS NOT NULL"), hashed])
+        .select("file_path", "file_order", *VERSION)
         .join(attempts.select("file_path", "outcome"), "file_path", "left")
         .join(keys_written, "file_path", "left")
         .fillna({"outcome": "skipped", "keys_written": 0})
@@ -95,12 +114,11 @@ def ingest_files_once(
 
 
 def _store(warehouse: Warehouse, records: DataFrame, attempts: DataFrame) -> None:
-    """Upsert the records, and only then put their files on record."""
+    """Upsert the records, and only then note the files that were stored in part."""
     failures, failure_id = warehouse.journal(PARTLY_STORED.name), list(PARTLY_STORED.columns)
     new = records.join(failures.read(PARTLY_STORED), failure_id, "left_anti")
     warehouse.table(BLOCK_RIDERS).upsert(new.select(*BLOCK_RIDERS.columns, *WRITE_ORDER), WRITE_ORDER)
     failures.add(attempts.where(F.col("outcome") == "failed").select(*failure_id))
-    warehouse.journal(LEDGER.name).add(attempts.where(F.col("outcome") == "loaded").select(*VERSION))
 
 
 def _file_outcomes(decoded: DataFrame, layout: GridLayout) -> DataFrame:

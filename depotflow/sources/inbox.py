@@ -58,10 +58,12 @@ def land_files(files: DataFrame, folder: str) -> None:
     """
     Folder(files.sparkSession, folder).create()
     target = TaskFolder.at(files.sparkSession, folder)
+    file_system, root = target.file_system, target.root
 
     def write(rows: Iterable[Row]) -> None:
         for row in rows:
-            target.write(row.name, row.file_bytes)
+            with file_system.open_output_stream(f"{root}/{row.name}", compression=None) as stream:
+                stream.write(row.file_bytes)
 
     name = storable_name(F.substring_index("file_path", "/", -1))
     files.select(name.alias("name"), "file_bytes").foreachPartition(write)

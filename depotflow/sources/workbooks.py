@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
 from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +32,12 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 PLAIN_NAME = r"^(?![_.])[\w .()$&+,@~-]+\z"
 ESCAPED = "%%"
 
+# What a listing tells about a file. While all of it stays the same, the file is taken to be unchanged.
+STAMP = {"file_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+
+# File names are hashed to this many slots, which bounds the list that ``only_files`` collects.
+_SLOTS = 1 << 18
+
 
 def storable_name(name: Column) -> Column:
     """A file name as it is, or escaped if Spark would hide it or a file system might refuse it."""
@@ -46,36 +50,65 @@ def scan_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFram
     Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark. A name made by
     ``storable_name`` is turned back into the original.
     """
-    files = _files_directly_in(spark, spark.read, path, glob)
-    # Spark's scan passes over empty files, but an empty delivery is a failure that must be reported.
-    empty = [name for name in Folder(spark, path).empty_files() if fnmatchcase(name, glob) and name[0] not in "_."]
-    if empty:
-        files = files.union(spark.createDataFrame(pa.table({"name": empty, "file_bytes": [b""] * len(empty)})))
-    return _unescape_names(files)
+    return scan_stamped_files(spark, path, glob).select("file_path", "file_bytes")
+
+
+def scan_stamped_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """As ``scan_files``, with each file's ``STAMP`` and ``slot``. No file is opened unless its bytes are used."""
+    scan = _binary_files(spark.read, path, glob)
+    files = _named(scan.where(_directly_in(spark, path, "_metadata.file_path")), "_metadata.file_name")
+
+    # The scan passes over empty files, but an empty delivery must be reported. Its listing still has them.
+    listed = _listing(scan).where(_directly_in(spark, path, "value")).selectExpr(
+        "url_decode(replace(value, '+', '%2B')) AS path", "NULL AS modificationTime", "0L AS length", "X'' AS content"
+    )
+    return files.unionByName(_named(listed, "path").join(files.select("file_path"), "file_path", "left_anti"))
 
 
 def watch_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """As ``scan_files``, but a stream in which each name appears once, when it first has a file with content."""
-    return _unescape_names(_files_directly_in(spark, spark.readStream, folder, glob))
+    """As ``scan_stamped_files``, but a stream in which each name appears once, when it first has content."""
+    stream = _binary_files(spark.readStream, folder, glob)
+    return _named(stream.where(_directly_in(spark, folder, "_metadata.file_path")), "_metadata.file_name")
 
 
-def _files_directly_in(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, glob: str
-) -> DataFrame:
-    # Only a recursive scan keeps Spark from taking subfolders for partitions; the filter prunes them unread.
+def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of the stamped ``files`` that are among ``wanted``.
+
+    A join alone would read every file first. A filter on the slots prunes the listing instead, so
+    that another file is opened only in the rare case that it shares a slot with a wanted one.
+    """
+    slots = ", ".join(map(str, [-1, *wanted.select("slot").distinct().toArrow()["slot"].to_pylist()]))
+    return files.where(f"slot IN ({slots})").join(wanted.select("file_path"), "file_path", "left_semi")
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, path: str, glob: str) -> DataFrame:
+    # Only a recursive scan keeps Spark from taking subfolders for partitions; ``_directly_in`` prunes them unread.
     reader = reader.schema(BINARY_FILE).options(pathGlobFilter=glob, recursiveFileLookup=True)
-    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
-    return (
-        reader.load(literal_path(path), "binaryFile")
-        .where(depth <= len(re.split("/+", Folder(spark, path).uri)))
-        .select(F.substring_index("path", "/", -1).alias("name"), F.col("content").alias("file_bytes"))
-    )
+    return reader.load(literal_path(path), "binaryFile")
+
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The URI of each file that Spark has listed for a scan, as ``value``. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 
-def _unescape_names(files: DataFrame) -> DataFrame:
-    name = F.col("name")
+
+def _directly_in(spark: SparkSession, path: str, uri: str) -> Column:
+    return F.regexp_count(uri, F.lit("/+")) <= len(re.split("/+", Folder(spark, path).uri))
+
+
+def _named(files: DataFrame, slot_by: str) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
     original = F.when(name.startswith(ESCAPED), F.try_url_decode(F.substr(name, F.lit(len(ESCAPED) + 1))))
-    return files.select(F.coalesce(original, name).alias("file_path"), "file_bytes")
+    return files.select(
+        F.coalesce(original, name).alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.hash(slot_by).bitwiseAND(_SLOTS - 1).alias("slot"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def scan_workbook_cells(

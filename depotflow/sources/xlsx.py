@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import IO
 from xml.etree import ElementTree
-from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -33,10 +32,10 @@ RAW_CELL = pa.schema(
 SHEET_MARKER = "sheet"
 UNREADABLE = "unreadable"
 
-# From the Office Open XML standard: the cell types, the built-in date and time formats, and a sheet's width.
+# From the Office Open XML standard: the cell types, the built-in date and time formats, and a sheet's size.
 CELL_KINDS = {"s": "text", "str": "text", "inlineStr": "text", "n": "number", "b": "bool", "d": "iso_date"}
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
-ALL_COLUMNS = 16_384
+ALL_ROWS, ALL_COLUMNS = 1_048_576, 16_384
 
 # The parts of a format code that say nothing about dates: quotes, escapes, padding and colours.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
@@ -44,7 +43,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
 
 # What unzipping a damaged file raises, and what reading damaged XML does.
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
-_XML_ERRORS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError, OverflowError)
+_XML_ERRORS = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 _CELLS_PER_BATCH = 50_000
 
@@ -96,9 +95,7 @@ def _rows(sheet: IO[bytes], row_tag: str) -> Iterator[ElementTree.Element]:
     parser.close()
 
 
-def _sheet_cells(
-    sheet: IO[bytes], ns: str, strings: list[str], date_kinds: dict[str, str], width: int
-) -> Iterator[tuple]:
+def _sheet_cells(sheet: IO[bytes], ns: str, strings: list[str], date_kinds: dict[str, str]) -> Iterator[tuple]:
     value_tag, inline_tag = f"{ns}v", f"{ns}is"
     row_idx, columns = -1, {}
     for row in _rows(sheet, f"{ns}row"):
@@ -108,8 +105,8 @@ def _sheet_cells(
             if letters and letters not in columns:
                 columns[letters] = _column_index(letters)
             col_idx = columns.get(letters, col_idx + 1)
-            if col_idx >= width:
-                break
+            if not (0 <= row_idx < ALL_ROWS and 0 <= col_idx < ALL_COLUMNS):
+                raise ValueError("a cell lies outside its sheet")
             inline = cell.find(inline_tag) if cell_type == "inlineStr" else None
             value = cell.findtext(value_tag) if inline is None else _string(inline, ns)
             if value and cell_type == "n":
@@ -134,13 +131,12 @@ def raw_cells(content: bytes, sheet_pattern: str, width: int) -> Iterator[tuple]
         for sheet_idx, sheet in enumerate(sheets):
             tab = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             yield sheet_idx, tab["name"], -1, -1, SHEET_MARKER, ""
+            wanted = width if re.match(sheet_pattern, tab["name"], re.ASCII) else 0
             with archive.open(parts[tab["id"]]) as part:
-                if width and re.match(sheet_pattern, tab["name"], re.ASCII):
-                    for cell in _sheet_cells(part, ns, strings, date_kinds, width):
+                # Every cell is read, because whether a file opens must not depend on which are wanted.
+                for cell in _sheet_cells(part, ns, strings, date_kinds):
+                    if cell[1] < wanted:
                         yield sheet_idx, tab["name"], *cell
-                else:
-                    # Whether a file opens must not depend on which of its sheets are wanted.
-                    expat.ParserCreate().ParseFile(part)
 
 
 def decode_files(files: Iterable[pa.RecordBatch], sheet_pattern: str, width: int) -> Iterator[pa.RecordBatch]:

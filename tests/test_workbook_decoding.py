@@ -110,6 +110,7 @@ def test_a_damaged_file_is_listed_and_gives_no_cells(spark, options):
         "empty": b"",
         "other archive": zipped({"notes.txt": "text"}),
         "second sheet broken": zipped(parts | {"xl/worksheets/sheet1.xml": "<worksheet><sheetData>"}),
+        "string missing": workbook({"First": [[1]], "Second": [[2, Xml('t="s"><v>9</v>')]]}),
     }
     decoded = decode(spark, damaged | {"sound": zipped(parts)}, **options)
     listed = rows_of(unreadable_files(decoded), "file_path", "reason", "detail")
@@ -127,7 +128,8 @@ def test_the_unreadable_deliveries_are_those_that_the_plain_reader_cannot_open(s
 
 def test_landed_files_are_found_under_their_own_names(spark, tmp_path):
     names = ["März 50%+.xlsx", "_hidden.xlsx", ".hidden.xlsx", "a: [1]*.xlsx", "%%%41.xlsx", "~$lock.xlsx"]
-    files = sorted([(name, name.encode()) for name in names] + [("empty.xlsx", b"")])
+    empty = ["empty.xlsx", "no + bytes.xlsx", "là 5%.xlsx"]
+    files = sorted([(name, name.encode()) for name in names] + [(name, b"") for name in empty])
     folder = str(tmp_path / "in box [1]")
     land_files(frame(spark, FILES, files), folder)
     assert rows_of(scan_files(spark, folder)) == files
