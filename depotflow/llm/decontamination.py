@@ -23,6 +23,7 @@ from depotflow.folder import literal_path
 from depotflow.llm.arrays import merge_spans, offsets_of, owners_of, portions, ranges
 from depotflow.llm.frames import Columns, document_key, map_stream, materialize, utf8
 from depotflow.llm.texts import NOT_ALPHANUMERIC, Words, binary_array, flat_bytes, small_batches
+from depotflow.session import ship_library
 
 _ENTRIES = "segment bigint, base bigint, n_words bigint, term string, gaps binary"
 _LOW, _NOWHERE = 0xFFFFFFFF, 1 << 31
@@ -79,6 +80,7 @@ class PositionalIndex:
         """
         if window < 1 or slop < 0:
             raise ValueError("need a window of at least one word, and a slop that is not negative")
+        ship_library(items.sparkSession)
         items = items.select("item_id", utf8()).distinct()
         blocks = (items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) // block_bytes + 1
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
@@ -89,7 +91,8 @@ class PositionalIndex:
         spark, block = items.sparkSession, items.toArrow()
         terms, words, counts = _terms(block["text"])
         phrases = spark.sparkContext.broadcast(_Phrases(block["item_id"], terms, words, counts, window, slop))
-        postings = self.postings.join(F.broadcast(spark.createDataFrame(pa.table({"term": terms}))), "term", "left_semi")
+        wanted = F.broadcast(spark.createDataFrame(pa.table({"term": terms})))
+        postings = self.postings.join(wanted, "term", "left_semi")
         schema = StructType.fromDDL("start bigint, end bigint, segment bigint, base bigint")
         schema = StructType([self.entries.schema["doc_id"], items.schema["item_id"], *schema]).toNullable()
         segments = postings.groupBy("segment").cogroup(self.documents.toDF(*self.documents.columns).groupBy("segment"))
@@ -151,7 +154,8 @@ class _Phrases:
         starts = ends = np.zeros(0, np.int64)
         for width in np.unique(widths[items]):
             chosen = np.flatnonzero(widths[items] == width)
-            for row, start, end in self._occurrences(lists, list_of[self.words[firsts[chosen, None] + np.arange(width)]]):
+            words = self.words[firsts[chosen, None] + np.arange(width)]
+            for row, start, end in self._occurrences(lists, list_of[words]):
                 inside = end <= limits[np.searchsorted(bases, start, "right") - 1]
                 item = items[chosen[row[inside]]] << 32
                 starts, ends = merge_spans(np.append(starts, item | start[inside]), np.append(ends, item | end[inside]))
@@ -183,7 +187,7 @@ class _Phrases:
 
 
 def contamination(index: PositionalIndex, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """For each indexed row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that occur, and their ``spans``.
+    """For each indexed row: ``doc_id``, ``n_words``, ``n_hit``, the ``item_ids`` that occur, and their ``spans``.
 
     A word is hit if any occurrence covers it (see ``PositionalIndex.search``), and a document is
     ``contaminated`` if any word is. Null and blank texts have no words, on either side; long ones

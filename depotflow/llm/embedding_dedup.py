@@ -135,7 +135,8 @@ def near_duplicate_vectors(
         dealt = nodes.select("*", F.posexplode("cells").alias("deal", "cell"))
         dealt = join_totals(dealt, ["deal", "cell"], ["node"], F.ceil(F.count("*") / (2 * cell_rows)).alias("blocks"))
         tiles = into_tiles(dealt, block_of(F.col("blocks")), F.col("blocks"))
-        found = keep(map_groups(tiles, ["deal", "cell", "low", "high"], plan.link, "node binary, links bigint, b binary"))
+        schema = "node binary, links bigint, b binary"
+        found = keep(map_groups(tiles, ["deal", "cell", "low", "high"], plan.link, schema))
 
         links = found.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
         links = links.groupBy("node").agg(F.sum("links").alias("n_links"))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from depotflow.llm.texts import small_batches
-from depotflow.session import scratch_folder
+from depotflow.session import scratch_folder, ship_library
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,7 +45,8 @@ def wrapped(rows: DataFrame, *without: str) -> Column:
 
 def unwrapped(rows: DataFrame, like: DataFrame, *outside: str) -> DataFrame:
     """The columns of ``like`` in their order, taken from the struct ``row`` unless they are named as ``outside``."""
-    return rows.select(*((F.col(name) if name.lower() in outside else rows.row[name]).alias(name) for name in like.columns))
+    columns = (F.col(name) if name.lower() in outside else rows["row"][name] for name in like.columns)
+    return rows.select(*columns).toDF(*like.columns)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -92,6 +93,7 @@ def map_stream(
     passed: Sequence[str] = (),
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns: those named in ``passed``, then those of ``schema``."""
+    ship_library(rows.sparkSession)
     fields, layout = _layout(rows, passed, schema)
     return rows.mapInArrow(lambda batches: (pa.record_batch(list(x), schema=layout) for x in function(batches)), fields)
 
@@ -105,6 +107,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply a function to each group. The caller must have bounded the groups' size."""
+    ship_library(rows.sparkSession)
     fields, layout = _layout(rows, (), schema)
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
     return dealt.applyInArrow(lambda group: pa.table(list(function(group)), schema=layout), fields)

@@ -37,8 +37,8 @@ Feature = tuple[str, str]
 def _read(page: str) -> list[tuple[Feature, int, int, str]]:
     """Each token's kind and zone, its number of words (1 for a tag), its start, and what it adds to the text."""
     found = list(markup.tokens(page))
-    marked = max((place & ~markup.LINK for name, place, _, _ in found if not name and not place & markup.FURNITURE), default=0)
-    marked = marked & markup.ARTICLE or marked
+    places = {place for name, place, _, _ in found if not name and not place & markup.FURNITURE}
+    marked = max((place & mark for place in places for mark in (markup.MAIN, markup.ARTICLE)), default=0)
     read = []
     for name, place, start, end in found:
         zone = "inside" if place & marked else "outside" if marked else "anywhere"

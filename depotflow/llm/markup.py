@@ -44,7 +44,8 @@ def _place_inside(name: str, attributes: str, place: int) -> int:
     if name in ("html", "body"):
         return 0
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display:\s*none", values.get("style", "")):
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    if is_hidden or re.search(r"display:\s*none", values.get("style", "")):
         return place | FURNITURE
     if name == "main" or values.get("role") == "main":
         return place & ~FURNITURE | MAIN

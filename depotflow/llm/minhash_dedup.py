@@ -172,7 +172,8 @@ class TensoredMinHash:
         nodes = members.select("node", "root").distinct().join(sets, "node")
         shingles = nodes.select("node", "root", "size", F.explode("shingles").alias("shingle"))
         foreign = join_totals(shingles, ["shingle"], ["node"], *roots, having=mixed).groupBy("node", "size").count()
-        return members.join(foreign.where(100 * F.col("count") >= self.min_percent * F.col("size")), "node", "left_semi")
+        enough = 100 * F.col("count") >= self.min_percent * F.col("size")
+        return members.join(foreign.where(enough), "node", "left_semi")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Pair the blocks of each star, except that those of its heaviest component need not meet each other."""

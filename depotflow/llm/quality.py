@@ -32,7 +32,8 @@ def hashed_features(texts: pa.Array, bits: int, max_gram: int) -> tuple[np.ndarr
     adds one feature for the share of its n-grams that are repeats. Feature 0 is the intercept.
     """
     words, everyone = Words.of(texts), np.arange(len(texts))
-    rows, shapes = owners_of(words.counts), mix(_SHAPE[words.data[words.starts]] << 8 | _SHAPE[words.data[words.ends - 1]])
+    rows = owners_of(words.counts)
+    shapes = mix(_SHAPE[words.data[words.starts]] << 8 | _SHAPE[words.data[words.ends - 1]])
     families = [(tokens, size) for tokens in (words.hashes(), shapes) for size in range(1, max_gram + 1)]
     entries = [(everyone, np.zeros_like(everyone), np.ones(len(texts)))]
     for family, (tokens, size) in enumerate(families, 1):
@@ -125,7 +126,8 @@ class FtrlTrainer:
             keys, place = np.unique(rows << 32 | features, return_inverse=True)
             features, values = keys.astype(np.int32), np.bincount(place, values).astype(np.float32)
             edges = pairwise(np.searchsorted(keys >> 32, np.arange(len(batch) + 1)))
-            examples += [(features[a:b], values[a:b], label) for (a, b), label in zip(edges, batch["label"].to_pylist())]
+            labels = batch["label"].to_pylist()
+            examples += [(features[start:end], values[start:end], label) for (start, end), label in zip(edges, labels)]
 
         pull, squares = np.zeros((2, 1 << self.bits))
         for features, values, label in examples * self.epochs:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,21 +82,21 @@ class RepeatFinder(ABC):
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
         """The maximal ``spans`` of symbols that repeated windows cover, for each ``doc`` that may have any."""
-        texts = docs.select(document_key(), utf8())
-        with workspace(docs.sparkSession) as keep:
+        spark, texts = docs.sparkSession, docs.select(document_key(), utf8())
+        with workspace(spark) as keep:
             schema = "doc binary, bucket bigint, start int, lead int, windows int, copies bigint"
             seeds = keep(map_texts(texts, self._winnow, schema))
             totals = F.count("*").alias("size"), F.sum("copies").alias("seen")
             shared = keep(join_totals(seeds, ["bucket"], ["doc", "start"], *totals, having="seen > 1").drop("seen"))
             stretches = self._in_small_buckets(keep(self._fetch(texts, shared)), keep)
 
-            dealt = stretches.repartition(shuffle_partitions(docs.sparkSession), "bucket").sortWithinPartitions("bucket")
+            dealt = stretches.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
             unmatched = map_stream(dealt, self._unmatched, "doc binary, start bigint, end bigint")
             suspects = shared.selectExpr("doc", "bigint(start) AS start", "start + copies * windows AS end")
             # With its ends swapped, a range of windows cancels that part of a suspect range.
             marks = suspects.union(unmatched.select("doc", "end", "start"))
             marks = marks.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("marks"))
-            return materialize(map_stream(marks, lambda batches: map(self._cover, batches), f"doc binary, spans {SPANS}"))
+            return materialize(map_stream(marks, partial(map, self._cover), f"doc binary, spans {SPANS}"))
 
     def _winnow(self, batch: pa.RecordBatch) -> Columns:
         """One seed per stretch. Equal stretches in a row, as in periodic text, are one seed with several copies."""
@@ -115,7 +116,8 @@ class RepeatFinder(ABC):
         is_new[alike] = match_lengths(symbols.values, starts[alike - 1], starts[alike], sizes) < sizes
         new = np.flatnonzero(is_new)
         rows, copies = rows[new], np.diff(new, append=len(is_new))
-        return batch["doc"].take(rows), buckets[new], starts[new] - symbols.offsets[rows], leads[new], windows[new], copies
+        within = starts[new] - symbols.offsets[rows]
+        return batch["doc"].take(rows), buckets[new], within, leads[new], windows[new], copies
 
     def _fetch(self, texts: DataFrame, seeds: DataFrame) -> DataFrame:
         """Give each seed the text of its stretch."""
@@ -125,7 +127,8 @@ class RepeatFinder(ABC):
             rows, wanted = owners_of(batch["seeds"].value_lengths().to_numpy()), batch["seeds"].flatten()
             starts = wanted.field("start").to_numpy()
             ends = starts + wanted.field("windows").to_numpy() + self.window - 1
-            return batch["doc"].take(rows), *wanted.flatten(), substrings(*self.locate(batch["text"], rows, starts, ends))
+            stretches = substrings(*self.locate(batch["text"], rows, starts, ends))
+            return batch["doc"].take(rows), *wanted.flatten(), stretches
 
         by_doc = seeds.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("seeds"))
         schema = "doc binary, bucket bigint, start int, lead int, windows int, copies bigint, size bigint, text binary"
@@ -145,7 +148,8 @@ class RepeatFinder(ABC):
                 return small.union(distinct)
             sized = keep(join_totals(distinct, ["bucket"], ["doc", "start"], F.count("*").alias("size")))
             leads = -(-leads // _SPLIT_WAYS)
-            small, crowded = small.union(sized.where(is_small).select(*_STRETCH)), self._split(sized.where(~is_small), leads)
+            small = small.union(sized.where(is_small).select(*_STRETCH))
+            crowded = self._split(sized.where(~is_small), leads)
         return small
 
     def _split(self, stretches: DataFrame, leads: int) -> DataFrame:
@@ -169,7 +173,7 @@ class RepeatFinder(ABC):
     def _unmatched(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """The ranges of windows that occur only once. Reporting these lets merged copies forget their documents."""
         for batch in _whole_buckets(small_batches(batches, "text", 1 << 21)):
-            buckets, leads, windows = (batch[name].to_numpy().astype(np.int64) for name in ("bucket", "lead", "windows"))
+            buckets, leads, windows = (np.asarray(batch[name], np.int64) for name in ("bucket", "lead", "windows"))
             lone = np.repeat(batch["copies"].to_numpy() == 1, windows)
             rows, starts, ends = true_runs(lone & ~self.match(batch["text"], buckets, leads, windows), windows)
             origins = batch["start"].to_numpy()[rows]
@@ -181,7 +185,8 @@ class RepeatFinder(ABC):
         starts, ends = (np.sort(origins + field.to_numpy()) for field in marks.flatten())
         starts, ends = merge_spans(starts[starts < ends], ends[starts < ends] + self.window - 1)
         spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
-        return batch["doc"], pa.ListArray.from_arrays(offsets_of(np.bincount(starts >> 32, minlength=len(batch))), spans)
+        offsets = offsets_of(np.bincount(starts >> 32, minlength=len(batch)))
+        return batch["doc"], pa.ListArray.from_arrays(offsets, spans)
 
 
 def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

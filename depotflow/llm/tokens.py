@@ -94,7 +94,8 @@ def _byte_kinds(definition: dict) -> bytes:
     by_pattern = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
     specials = [token["content"].encode() for token in added]
     spacious = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if definition.get("normalizer") or not by_pattern or spacious or any(token.split() != [token] for token in specials):
+    spacious |= any(token.split() != [token] for token in specials)
+    if definition.get("normalizer") or not by_pattern or spacious:
         return bytes(256)
     kinds = np.where(np.arange(256) > 32, _SOLID, 0).astype(np.uint8)
     kinds[list(b" \n")] = _BREAK

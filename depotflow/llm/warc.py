@@ -109,7 +109,9 @@ class WebArchive:
                         records = [_parse(data[e["offset"] : e["offset"] + e["length"]]) for e in entries]
                         yield list(map(list, zip(*records)))
 
-        entries = self.index if wanted is None else self.index.join(wanted.select("record_id"), "record_id", "left_semi")
+        entries = self.index
+        if wanted is not None:
+            entries = entries.join(wanted.select("record_id"), "record_id", "left_semi")
         entries = entries.select("bundle", "frame", "offset", "length")
         # Neighbouring frames go to one task, which then reads their bundle's seek table once.
         dealt = entries.repartition(shuffle_partitions(self.spark), "bundle", F.expr("frame div 16"))
@@ -124,7 +126,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"].alias("first")
     is_revisit = (F.col("first") != F.col("record_id")) & (F.length("html") >= min_revisit_bytes)
     original = F.when(is_revisit, F.col("first")).alias("original")
-    return join_totals(rows, ["payload"], ["page_id", "url"], first).select("record_id", "page_id", "url", "html", original)
+    rows = join_totals(rows, ["payload"], ["page_id", "url"], first)
+    return rows.select("record_id", "page_id", "url", "html", original)
 
 
 def _as_urn(bits: Column) -> Column:

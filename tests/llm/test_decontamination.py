@@ -59,8 +59,9 @@ def test_texts_of_few_words_match_brute_force(spark, slop):
 
 
 def test_a_stored_index_gives_spans_however_the_items_are_blocked(spark, tmp_path):
-    PositionalIndex.build(documents(spark, [(1, "the quick brown fox"), (2, "fox, quick fox")]), str(tmp_path / "index"))
-    index, items = PositionalIndex.open(spark, str(tmp_path / "index")), frame(spark, ITEMS, [(7, "quick fox"), (8, "the")])
+    folder = str(tmp_path / "index")
+    PositionalIndex.build(documents(spark, [(1, "the quick brown fox"), (2, "fox, quick fox")]), folder)
+    index, items = PositionalIndex.open(spark, folder), frame(spark, ITEMS, [(7, "quick fox"), (8, "the")])
     spans = ("doc_id", "item_id", "start", "end")
     assert rows_of(index.search(items, block_bytes=12), *spans) == [(1, 8, 0, 1), (2, 7, 1, 3)]
     assert rows_of(index.search(items, slop=1), *spans) == [(1, 7, 1, 4), (1, 8, 0, 1), (2, 7, 1, 3)]

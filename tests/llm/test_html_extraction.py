@@ -22,7 +22,8 @@ CASES = {
         "Fish & chips\nOne two 3xy\nfour\nFive\nSix."
     ),
     f"""<body class="sidebar"><div><div><ul>{MENU}</ul></div></div><div class="has-sidebar"><h2>A story</h2>
-    <p>It has a <a href=x>link</a> in its first paragraph.<p>And it has a second one.</div><div><div>Tiny</div></div>""": (
+    <p>It has a <a href=x>link</a> in its first paragraph.<p>And it has a second one.</div>
+    <div><div>Tiny</div></div>""": (
         "A story\nIt has a link in its first paragraph.\nAnd it has a second one."
     ),
     "<article></b></div><p>Cut off here <a href='": "Cut off here",

@@ -48,10 +48,14 @@ def test_a_bundle_is_plain_zstandard_with_a_true_seek_table(spark, pages, tmp_pa
 
 
 def test_equal_payloads_revisit_the_lowest_id(spark, tmp_path):
-    rows = [(7, "u", "same"), (3, "a b\r\nX: é", "same"), (None, None, "same"), (7, "u", "same"), (4, "u", None), (5, "u", "")]
+    rows = [(7, "u", "same"), (3, "a b\r\nX: é", "same"), (None, None, "same"), (7, "u", "same")]
+    rows += [(4, "u", None), (5, "u", "")]
     records = records_of(archive_of(spark, rows, tmp_path).read())
     page_of = {record["record_id"]: record["page_id"] for record in records}
-    found = [(r["page_id"] or 0, r["url"], r["record_type"], page_of.get(r["refers_to_record"]), r["payload"]) for r in records]
+    found = [
+        (each["page_id"] or 0, each["url"], each["record_type"], page_of.get(each["refers_to_record"]), each["payload"])
+        for each in records
+    ]
     assert sorted(found) == [
         (0, "about:blank", "revisit", 3, None),
         (3, "a%20b%0D%0AX:%20%C3%A9", "response", None, b"same"),
