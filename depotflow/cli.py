@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from depotflow.operators.days import FIRST_REPORT_DAY, collect_days, date_spine
 from depotflow.plans.backfill import Backfill
+from depotflow.plans.export import export_tables
 from depotflow.plans.nightly import FEED_LOADS, TABLE_OF_LOAD, NightlyRun
+from depotflow.plans.scorecard import SCORECARD, refresh_scorecard
 from depotflow.queries.catalog import all_queries
 from depotflow.schemas import TABLES
 from depotflow.session import build_session
@@ -22,7 +25,11 @@ from depotflow.sources.extracts import CSV_OUTPUT, scan_daily_feed
 from depotflow.sources.tables import scan_table
 from depotflow.streaming.jobs import STREAM_JOBS, STREAM_TABLES, watch_input
 
-EXPORTABLE = {spec.name: spec for spec in (*TABLES, *STREAM_TABLES)}
+EXPORTABLE = {spec.name: spec for spec in (*TABLES, *STREAM_TABLES, SCORECARD)}
+SOURCE_HELP = "a warehouse, a folder of <table>.parquet exports, or a connection string that starts with jdbc:"
+
+# The options of a feed that are not text.
+FEED_OPTION_TYPES = {"start": date.fromisoformat, "end": date.fromisoformat, "force": json.loads, "strict": json.loads}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,6 +49,16 @@ def build_parser() -> argparse.ArgumentParser:
     day_range.add_argument("--start", type=date.fromisoformat, default=FIRST_REPORT_DAY, help="first day (%(default)s)")
     day_range.add_argument("--end", type=date.fromisoformat, help="last day, included (yesterday)")
 
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument(
+        "--database-name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE[.COLUMN]", "NAME"),
+        help="what the database calls a table or a column; may be repeated",
+    )
+
     parser = argparse.ArgumentParser(prog="depotflow", description="Load and report on bus and ferry operating data.")
     parser.add_argument("--quiet", action="store_true", help="do not log each job's progress")
     commands = parser.add_subparsers(required=True)
@@ -51,19 +68,20 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command, error=added.error)
         return added
 
-    load = add_command("load", _load, writing, day_range)
+    load = add_command("load", _load, writing, day_range, database)
+    load.add_argument("--database-url", help="JDBC connection string of a database to keep the tables in")
     for name, spec in TABLE_OF_LOAD.items():
         load.add_argument(f"--{name}", metavar="PATH", help=f"load {spec.name} from this file or folder")
     load.add_argument("--force", action="store_true", help="also reload the days that the tables already have")
     load.add_argument("--strict", action="store_true", help="fail on unfit input instead of quarantining it")
-    load.add_argument("--database-url", help="JDBC connection string of a database to keep the tables in")
+    load.add_argument("--fail-on-repeats", action="store_true", help="fail on a repeated or stored dispatch key")
     load.add_argument(
-        "--database-name",
-        nargs=2,
+        "--feed-option",
+        nargs=3,
         action="append",
         default=[],
-        metavar=("TABLE[.COLUMN]", "NAME"),
-        help="what the database calls a table or a column; may be repeated",
+        metavar=("FEED", "NAME", "VALUE"),
+        help="start, end, force, file_format or an option of Spark's reader, for one feed; may be repeated",
     )
     load.add_argument("--run-id", help="name of this run; repeat it to resume a run that was stopped")
 
@@ -76,17 +94,23 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("folders", nargs="+", help="for each of the job's inputs, the folder in which it lands")
     stream.add_argument("--every", help='keep running, with a batch every so often, such as "5 minutes"')
 
-    query = add_command("query", _query)
+    query = add_command("query", _query, database)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` prints")
-    query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet exports")
+    query.add_argument("source", help=SOURCE_HELP)
     query.add_argument("--output", help="new folder for the whole result as Parquet; otherwise a preview is printed")
 
-    export = add_command("export", _export)
+    export = add_command("export", _export, database)
     export.add_argument("table", choices=EXPORTABLE)
-    export.add_argument("warehouse")
+    export.add_argument("source", help=SOURCE_HELP)
     export.add_argument("output", help="new folder for the files")
     export.add_argument("--format", default="parquet", help="file format (%(default)s)")
 
+    copy = add_command("copy-database", _copy_database, database)
+    copy.add_argument("url", help="JDBC connection string")
+    copy.add_argument("warehouse", help="folder whose tables are replaced")
+    copy.add_argument("--table", choices=[spec.name for spec in TABLES], help="copy only this table")
+
+    add_command("scorecard", _scorecard).add_argument("warehouse")
     add_command("list", _list)
     return parser
 
@@ -98,8 +122,14 @@ def _load(args: argparse.Namespace) -> None:
         args.error("give the path of at least one load")
     database = Database(args.database_url, dict(args.database_name)) if args.database_url else None
     warehouse = Warehouse(build_session(), args.warehouse, args.period, database)
+    options = {"dispatch": {"fail_on_repeats": args.fail_on_repeats}}
+    for feed, name, value in args.feed_option:
+        if feed not in FEED_LOADS:
+            args.error(f"the feeds are {list(FEED_LOADS)}, not {feed}")
+        options.setdefault(feed, {})[name] = FEED_OPTION_TYPES.get(name, str)(value)
     run_id = {"run_id": args.run_id} if args.run_id else {}
-    _preview(NightlyRun(warehouse, args.start, args.end, args.force, args.strict, args.format, **run_id).run(inputs))
+    run = NightlyRun(warehouse, args.start, args.end, args.force, args.strict, args.format, options, **run_id)
+    _preview(run.run(inputs))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -124,7 +154,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a report, an audit, a model or a rehearsal of a load."""
-    result = all_queries()[args.name](build_session(), args.data_dir)
+    result = all_queries()[args.name](build_session(), _source(args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -133,10 +163,28 @@ def _query(args: argparse.Namespace) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Copy a table as it is now to a plain folder of files, for other tools."""
-    rows = scan_table(build_session(), args.warehouse, EXPORTABLE[args.table])
+    rows = scan_table(build_session(), _source(args), EXPORTABLE[args.table])
     rows.write.save(args.output, args.format, **(CSV_OUTPUT if args.format == "csv" else {}))
 
 
+def _copy_database(args: argparse.Namespace) -> None:
+    """Replace a warehouse's tables by those of a database, and profile each column that was written."""
+    database, specs = Database(args.url, dict(args.database_name)), [EXPORTABLE[args.table]] if args.table else TABLES
+    profile = export_tables(database, Warehouse(build_session(), args.warehouse), specs)
+    profile.show(sum(len(spec.columns) for spec in specs), truncate=40)
+
+
+def _scorecard(args: argparse.Namespace) -> None:
+    """Bring the daily scorecard up to date with the tables."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    days = refresh_scorecard(warehouse)
+    _preview(warehouse.table(SCORECARD).read(days))
+
+
+def _source(args: argparse.Namespace) -> str | Database:
+    return Database(args.source, dict(args.database_name)) if args.source.startswith("jdbc:") else args.source
+
+
 def _list(_args: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():

@@ -43,8 +43,10 @@ TABLE_OF_LOAD = {
 class NightlyRun:
     """One run of some or all of the six loads.
 
-    ``start``, ``end``, ``force`` and ``file_format`` apply to the three feeds. A run that is started
-    again with the same ``run_id`` skips the loads that it had finished.
+    ``start``, ``end``, ``force`` and ``file_format`` apply to the three feeds. ``options`` gives a
+    load, by name, arguments of its own, which override these: its days, ``force``, options for the
+    report reader, ``fail_on_repeats`` and so on. A run that is started again with the same
+    ``run_id`` skips the loads that it had finished.
     """
 
     warehouse: Warehouse
@@ -53,6 +55,7 @@ class NightlyRun:
     force: bool = False
     strict: bool = False
     file_format: str = "parquet"
+    options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def run(self, inputs: Mapping[str, str]) -> DataFrame:
@@ -60,7 +63,7 @@ class NightlyRun:
 
         Returns, per table, its rows before and after and the number and the last of its days.
         """
-        unknown = inputs.keys() - TABLE_OF_LOAD.keys()
+        unknown = {*inputs, *self.options} - TABLE_OF_LOAD.keys()
         if unknown or not inputs:
             raise ValueError(f"name one or more of the loads {list(TABLE_OF_LOAD)}, not {sorted(unknown)}")
         log.info("run %s: loading %s", self.run_id, ", ".join(inputs))
@@ -83,11 +86,12 @@ class NightlyRun:
         return _table_state(table, rows_before=int(progress.read_text(started)))
 
     def _load(self, load: str, path: str) -> None:
+        options = {"strict": self.strict, **self.options.get(load, {})}
         if load in WORKBOOK_LOADS:
-            WORKBOOK_LOADS[load](self.warehouse, path, strict=self.strict)
+            WORKBOOK_LOADS[load](self.warehouse, path, **options)
         else:
-            days = (self.start, self.end, self.force)
-            load_feed(self.warehouse, FEED_LOADS[load], path, *days, strict=self.strict, file_format=self.file_format)
+            common = {"start": self.start, "end": self.end, "force": self.force, "file_format": self.file_format}
+            load_feed(self.warehouse, FEED_LOADS[load], path, **(common | options))
 
 
 def _table_state(table: KeyedTable, rows_before: int) -> DataFrame:

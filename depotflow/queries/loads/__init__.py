@@ -17,9 +17,11 @@ from depotflow.operators.days import collect_days, missing_dates
 from depotflow.operators.keyed import union_batches
 from depotflow.operators.ranks import split_in_order
 from depotflow.plans.backfill import Backfill
+from depotflow.plans.export import export_tables
 from depotflow.plans.feed_load import load_feed, load_lines
 from depotflow.plans.grid_load import load_grid_deliveries
 from depotflow.plans.nightly import TABLE_OF_LOAD, WORKBOOK_LOADS, NightlyRun
+from depotflow.plans.scorecard import FIGURES, SCORECARD, refresh_scorecard
 from depotflow.queries.inputs import LAST_REPORT_DAY, landed_workbooks, rehearsal
 from depotflow.schemas import (
     ARRIVAL_LINES,
@@ -34,6 +36,7 @@ from depotflow.schemas import (
 )
 from depotflow.session import run_together, scratch_folder
 from depotflow.sinks.database import Database
+from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.extracts import land_daily_extracts, scan_daily_feed
 from depotflow.sources.inbox import deliveries_for, land_files, to_numbered_names
 from depotflow.sources.tables import export_path, scan_table
@@ -147,9 +150,34 @@ def ingest_grid_folder_once(spark: SparkSession, data_dir: str, runs: int = 3) -
     return union_batches(outcomes).select("delivery_id", inbox_path, "sha256", "outcome", "keys_written")
 
 
-def nightly_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all six loads against one warehouse. Returns the state of each table."""
+def _nightly_inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[str, str]]:
     landings = [partial(landed_workbooks, spark, data_dir, load) for load in WORKBOOK_LOADS]
     warehouse, *folders = run_together(spark, partial(rehearsal, spark, data_dir, *TABLES), *landings)
     reports = {feed.name: export_path(data_dir, feed.lines) for feed in FEEDS}
-    return NightlyRun(warehouse, end=LAST_REPORT_DAY).run(reports | dict(zip(WORKBOOK_LOADS, folders)))
+    return warehouse, reports | dict(zip(WORKBOOK_LOADS, folders))
+
+
+def nightly_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all six loads against one warehouse. Returns the state of each table."""
+    warehouse, inputs = _nightly_inputs(spark, data_dir)
+    return NightlyRun(warehouse, end=LAST_REPORT_DAY).run(inputs)
+
+
+def refresh_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily scorecard, run the loads with arrivals forced, and refresh it. Says how each day fared."""
+    warehouse, inputs = _nightly_inputs(spark, data_dir)
+    refresh_scorecard(warehouse)
+    before = warehouse.table(SCORECARD).read().select("service_date", F.struct(*FIGURES).alias("before"))
+    NightlyRun(warehouse, end=LAST_REPORT_DAY, options={ARRIVAL_FEED.name: {"force": True}}).run(inputs)
+    refresh_scorecard(warehouse)
+    state = F.when(F.isnull("before"), "new").when(F.col("before") != F.struct(*FIGURES), "changed").otherwise("same")
+    after = warehouse.table(SCORECARD).read().join(before, "service_date", "left")
+    return after.select(*SCORECARD.columns, state.alias("day_state"))
+
+
+def export_database_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Fill the database at ``url``, by default one in this process, export it, and profile the written columns."""
+    files, database = rehearsal(spark, data_dir), Database(url) if url else Database.embedded(spark)
+    tables = replace(files, database=database).ensure_tables()
+    run_together(spark, *(partial(table.upsert, scan_table(spark, data_dir, table.spec)) for table in tables))
+    return export_tables(database, files)

@@ -1,4 +1,4 @@
-"""Reading a named table from a folder of tables."""
+"""Reading a named table from a folder of tables or from a database."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.folder import literal_path
 from depotflow.schemas import Schema, TableSpec
+from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sinks.parquet import ParquetTable
 
 
@@ -13,8 +14,12 @@ def export_path(data_dir: str, schema: Schema) -> str:
     return f"{data_dir}/{schema.name}.parquet"
 
 
-def scan_table(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
-    """Read a table, with its declared schema, from a warehouse or a folder of ``<name>.parquet`` exports."""
+def scan_table(spark: SparkSession, data_dir: str | Database, schema: Schema) -> DataFrame:
+    """Read a table with its declared schema from a warehouse, a folder of ``<name>.parquet`` exports or a database."""
+    if isinstance(data_dir, Database):
+        if not isinstance(schema, TableSpec) or not DatabaseTable(spark, schema, data_dir).exists():
+            raise LookupError(f"the database has no table {schema.name}")
+        return DatabaseTable(spark, schema, data_dir).read()
     if isinstance(schema, TableSpec):
         table = ParquetTable(spark, schema, f"{data_dir}/{schema.name}")
         if table.exists():
@@ -22,5 +27,5 @@ def scan_table(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema.ddl).parquet(literal_path(export_path(data_dir, schema)))
 
 
-def scan_tables(spark: SparkSession, data_dir: str, *schemas: Schema) -> list[DataFrame]:
+def scan_tables(spark: SparkSession, data_dir: str | Database, *schemas: Schema) -> list[DataFrame]:
     return [scan_table(spark, data_dir, schema) for schema in schemas]

@@ -75,6 +75,34 @@ ON_LATEST_DELIVERIES["nightly_load_all"] = " UNION ALL ".join(
     for table, day, loaded in TABLES_AFTER_LOADS
 )
 
+
+def _scorecard(tables):
+    """The daily figures of six statements that stand for the tables, in the order of ``TABLES_AFTER_LOADS``."""
+    taken = ["1 AS call, on_time_status", "busid", "operator_name", "boardings", "riders by_hand", "riders by_ferry"]
+    parts = (
+        f"SELECT {day}::DATE AS service_date, {columns} FROM ({rows})"
+        for (_, day, _), columns, rows in zip(TABLES_AFTER_LOADS, taken, tables)
+    )
+    return f"""
+        SELECT service_date, count(call) AS scheduled,
+            count(*) FILTER (lower(trim(on_time_status, ' ')) = 'on time') AS on_time,
+            count(DISTINCT busid) AS buses, count(DISTINCT operator_name) AS drivers,
+            sum(greatest(boardings, 0))::BIGINT AS boardings, sum(greatest(by_hand, 0))::BIGINT AS hand_counted,
+            sum(greatest(by_ferry, 0))::BIGINT AS ferry_riders
+        FROM ({" UNION ALL BY NAME ".join(parts)}) GROUP BY ALL"""
+
+
+FORCED_ARRIVALS = """
+    SELECT * FROM arrival_winners UNION ALL
+    SELECT * FROM stored_arrivals
+    ANTI JOIN arrival_winners USING (service_date, route, block_id, scheduled_arrival_time)"""
+ON_LATEST_DELIVERIES["refresh_daily_scorecard"] = f"""
+    SELECT later.*,
+        if(earlier.service_date IS NULL, 'new', if(earlier = later, 'same', 'changed')) AS day_state
+    FROM ({_scorecard([FORCED_ARRIVALS, *(loaded for _, _, loaded in TABLES_AFTER_LOADS[1:])])}) later
+    LEFT JOIN ({_scorecard([f"SELECT * FROM {table}" for table, _, _ in TABLES_AFTER_LOADS])}) earlier
+        ON earlier.service_date = later.service_date"""
+
 ON_EVERY_DELIVERY = {
     "ingest_grid_folder_once": f"""
         SELECT delivery_id, file_path, sha256,

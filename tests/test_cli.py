@@ -7,14 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from depotflow.cli import build_parser, main
-from depotflow.layouts.feeds import FEEDS
+from depotflow.errors import RejectedRowsError
+from depotflow.layouts.feeds import FEEDS, RUNTIME_FEED
+from depotflow.plans.backfill import Backfill
 from depotflow.plans.nightly import WORKBOOK_LOADS, NightlyRun
+from depotflow.plans.scorecard import SCORECARD
 from depotflow.queries.catalog import all_queries
 from depotflow.queries.inputs import landed_workbooks
 from depotflow.schemas import FERRY_RIDERS, RUNTIME_LINES, RUNTIMES, TABLES
 from depotflow.sinks.database import Database, DatabaseTable
 from depotflow.sources.extracts import land_daily_extracts
 from depotflow.sources.tables import export_path
+from depotflow.streaming.jobs import STREAM_JOBS, watch_input
 from tests.frames import frame, rows_of
 from tests.workbooks import workbook
 
@@ -64,13 +68,53 @@ def test_a_report_reads_the_warehouse_that_a_load_filled(spark, warehouse, run_r
     assert rows_of(spark.read.parquet(str(tmp_path / "hours"))) == [("CC1", DAY, 1, 3.0, 3.0)]
 
 
-@pytest.mark.parametrize("command", ["backfill runtimes", "stream runtimes_upsert"])
-def test_backfills_and_streams_fill_the_same_table(spark, warehouse, tmp_path, command):
+@pytest.mark.parametrize("step", [1, -1], ids=["backfill first", "stream first"])
+def test_backfills_loads_and_streams_share_one_table(spark, warehouse, tmp_path, step):
     extracts = str(tmp_path / "extracts")
     land_daily_extracts(frame(spark, RUNTIME_LINES, [(DAY, 1, *RUN)]), extracts)
-    main([*command.split(), extracts, "--format", "csv", "--warehouse", warehouse.root])
+    for command in ["backfill runtimes", "load --force --runtimes", "stream runtimes_upsert"][::step]:
+        main([*command.split(), extracts, "--format", "csv", "--warehouse", warehouse.root])
+        assert rows_of(warehouse.table(RUNTIMES).read()) == [RUN]
+    main(["scorecard", warehouse.root])
+    assert rows_of(warehouse.table(SCORECARD).read(), "service_date", "buses") == [(DAY, 1)]
+
+
+def test_each_load_takes_its_own_options(warehouse, tmp_path):
+    report = tmp_path / "runs" / f"report_date={DAY}" / "runs.csv"
+    report.parent.mkdir(parents=True)
+    report.write_text("seq;vehicle;route;start_time;end_time\n1;CC1;Green;2024-03-01 06:00:00;2024-03-01 09:00:00\n")
+    own = " ".join(f"--feed-option runtimes {option}" for option in ("file_format csv", "sep ;", f"end {DAY}")).split()
+    main(["load", "--warehouse", warehouse.root, "--end", "2020-03-01", "--runtimes", str(tmp_path / "runs"), *own])
     assert rows_of(warehouse.table(RUNTIMES).read()) == [RUN]
 
+    # A made-up sheet with one unfit row, which alone must not fail the load.
+    sheet = [["Bus", "Block", "Operator"], ["CC1211", "Purple 1", "Ann"], ["CC1212", "Relief", "Bo"]]
+    (tmp_path / "week.xlsx").write_bytes(workbook({"3.1.24": sheet}))
+    command = ["load", "--warehouse", warehouse.root, "--dispatch", str(tmp_path / "week.xlsx"), "--fail-on-repeats"]
+    main(command)
+    with pytest.raises(RejectedRowsError, match="already_stored"):
+        main(command)
+
+
+def test_a_database_is_read_or_refused_but_never_passed_over(spark, warehouse, run_reports, tmp_path):
+    database = Database.embedded(spark)
+    with pytest.raises(LookupError, match=RUNTIMES.name):
+        main(["copy-database", database.url, warehouse.root, "--table", RUNTIMES.name])
+    main(["load", "--warehouse", str(tmp_path / "state"), "--database-url", database.url, "--runtimes", run_reports])
+
+    main(["export", RUNTIMES.name, database.url, str(tmp_path / "exported")])
+    main(["query", "vehicle_service_hours", database.url, "--output", str(tmp_path / "hours")])
+    for _ in range(2):
+        main(["copy-database", database.url, warehouse.root, "--table", RUNTIMES.name])
+    assert rows_of(spark.read.parquet(str(tmp_path / "exported"))) == rows_of(warehouse.table(RUNTIMES).read()) == [RUN]
+    assert rows_of(spark.read.parquet(str(tmp_path / "hours"))) == [("CC1", DAY, 1, 3.0, 3.0)]
+
+    with_database = replace(warehouse, database=database)
+    with pytest.raises(ValueError, match="kept in the database"):
+        Backfill(with_database, RUNTIME_FEED, spark.read.parquet(run_reports)).run()
+    with pytest.raises(ValueError, match="kept in the database"):
+        STREAM_JOBS["runtimes_upsert"].start(with_database, watch_input(spark, run_reports, RUNTIME_LINES))
+
 
 def test_a_resumed_run_does_only_the_loads_that_had_not_finished(warehouse, run_reports, tmp_path):
     log = tmp_path / "HC2 03.2024.xlsx"
