@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -66,21 +67,24 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """A function that materializes rows until the block ends. Only the folder that was made for them is removed."""
-    root, kept = scratch_folder(spark, "work"), []
-
-    def keep(rows: DataFrame) -> DataFrame:
-        kept.append(materialize(rows, f"{root}/{len(kept)}"))
-        return kept[-1]
-
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again when the block ends."""
+    folder = scratch_folder(spark, "work")
     try:
-        yield keep
+        yield folder
     finally:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(root)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A function that materializes rows until the block ends."""
+    with passing_folder(spark) as folder:
+        numbers = count()
+        yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
+
+
 def _layout(rows: DataFrame, passed: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:
     fields = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(schema)]).toNullable()
     return fields, to_arrow_schema(fields)
