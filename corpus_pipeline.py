@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.decontamination import PositionalIndex, contamination
-from depotflow.llm.frames import materialize, unwrapped, without_documents, workspace, wrapped
+from depotflow.llm.frames import materialize, passing_folder, unwrapped, without_documents, workspace, wrapped
 from depotflow.llm.minhash_dedup import TensoredMinHash
 from depotflow.llm.packing import pack_pieces, token_pieces
 from depotflow.llm.quality import FtrlTrainer
@@ -56,8 +56,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item. Each row is judged by its own text."""
-    found = contamination(PositionalIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
-    return without_documents(docs, found.where("contaminated"))
+    with passing_folder(spark) as folder:
+        found = contamination(PositionalIndex.build(docs, folder), read_table(spark, sf_dir, "benchmark"))
+        return without_documents(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
