@@ -22,33 +22,45 @@ from depotflow.llm import markup
 from depotflow.llm.frames import Columns, map_stream, utf8, wrapped
 from depotflow.llm.texts import small_batches
 
-# The kinds of token, with the chance of being content that is assumed before any page is seen.
-_PROSE_TAGS = "a b blockquote br code em figcaption figure h1 h2 h3 h4 h5 h6 i img p pre span strong sub sup".split()
-_LIST_TAGS = "dd dl dt li ol table tbody td th thead tr ul".split()
-_PRIORS = {"word": 0.6, "linked word": 0.1, "div": 0.1, "section": 0.3, "other tag": 0.1}
-_PRIORS |= dict.fromkeys(_PROSE_TAGS, 0.9) | dict.fromkeys(_LIST_TAGS, 0.7)
-# The same for tokens inside and outside the article or main element of a page that has one.
-_ZONE_PRIORS = {"inside": 0.999, "outside": 0.001}
+# A token's feature is its kind, which is a tag's name or what holds a word, and its zone. A page with an article
+# or main element is parted into "inside" and "outside" that, and any page into its "densest" box and "elsewhere".
+Feature = tuple[str, str]
+
+_PROSE_TAGS = frozenset("b blockquote br code em figure h1 h2 h3 h4 h5 h6 i img p pre strong sub sup".split())
+_TAG_KINDS = _PROSE_TAGS | frozenset("a dd div dl dt li ol section span table tbody td th tr ul".split())
+
+# The chances of being content that are assumed before any page is seen, and how many tokens they count for.
+_ZONE_PRIORS = {"inside": 0.999, "outside": 0.001, "densest": 0.95}
+_PRIORS_ELSEWHERE = {f"{box} word": 0.2 for box in markup.BOXES} | {"h1 word": 0.8} | dict.fromkeys(_PROSE_TAGS, 0.5)
 _PRIOR_TOKENS = 20
 
-Feature = tuple[str, str]
+# No amount of evidence from other pages makes one token decisive.
+_LEAST_DOUBT = {"inside": 0.001, "outside": 0.001, "densest": 0.05, "elsewhere": 0.02}
+
+
+class _Page:
+    """A page's tags and visible texts: their ``kinds``, word ``counts`` (1 for a tag), ``starts`` and ``texts``."""
 
+    def __init__(self, page: str):
+        rows, words_by_box, mark = [], Counter(), 0
+        for name, place, box, start, end in markup.tokens(page):
+            if name:
+                breaks = name not in markup.INLINE and (name in _TAG_KINDS or not place & markup.FURNITURE)
+                rows.append((name if name in _TAG_KINDS else "other tag", 1, start, "\n" * breaks, place, box))
+            elif not place & markup.FURNITURE:
+                text = html.unescape(page[start:end]).replace("\n", " ")
+                holder = "a" if place & markup.LINK else "h1" if place & markup.HEADLINE else box[0]
+                rows.append((f"{holder} word", words := len(text.split()), start, text, place, box))
+                if words:
+                    words_by_box[box] += words * (holder != "a")
+                    mark = max(mark, place & markup.MAIN, place & markup.ARTICLE)
+        self.kinds, self.counts, self.starts, self.texts, places, boxes = zip(*rows) if rows else [()] * 6
 
-def _read(page: str) -> list[tuple[Feature, int, int, str]]:
-    """Each token's kind and zone, its number of words (1 for a tag), its start, and what it adds to the text."""
-    found = list(markup.tokens(page))
-    places = {place for name, place, _, _ in found if not name and not place & markup.FURNITURE}
-    marked = max((place & mark for place in places for mark in (markup.MAIN, markup.ARTICLE)), default=0)
-    read = []
-    for name, place, start, end in found:
-        zone = "inside" if place & marked else "outside" if marked else "anywhere"
-        if name:
-            breaks = name not in markup.INLINE and (name in _PRIORS or not place & markup.FURNITURE)
-            read.append(((name if name in _PRIORS and name != "word" else "other tag", zone), 1, start, "\n" * breaks))
-        elif not place & markup.FURNITURE:
-            text = html.unescape(page[start:end]).replace("\n", " ")
-            read.append((("linked word" if place & markup.LINK else "word", zone), len(text.split()), start, text))
-    return read
+        self.marked_zones = ["inside" if place & mark else "outside" for place in places] if mark else []
+        self.density_zones = ["elsewhere"] * len(rows)
+        for box, _ in words_by_box.most_common(1):
+            first, last = boxes.index(box), len(boxes) - boxes[::-1].index(box)
+            self.density_zones[first:last] = ["densest"] * (last - first)
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -63,8 +75,8 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def _pages(batch: pa.RecordBatch) -> list[str]:
-    return [page.decode(errors="replace") for page in batch["html"].to_pylist()]
+def _pages(batch: pa.RecordBatch) -> Iterator[_Page]:
+    return (_Page(page.decode(errors="replace")) for page in batch["html"].to_pylist())
 
 
 def labelled_by_markup(pages: DataFrame) -> DataFrame:
@@ -94,26 +106,24 @@ class ContentModel:
             for batch in small_batches(batches, "html"):
                 for page, first, last in zip(_pages(batch), *(batch[n].to_pylist() for n in batch.schema.names[1:])):
                     if first is not None and last is not None:
-                        for feature, times, start, _ in _read(page):
-                            seen[feature, first <= start < last] += times
-            rows = [(*feature, times, times * is_content) for (feature, is_content), times in seen.items()]
+                        for zones in (page.marked_zones, page.density_zones):
+                            for kind, zone, start, times in zip(page.kinds, zones, page.starts, page.counts):
+                                seen[kind, zone, first <= start < last] += times
+            rows = [(kind, zone, times, times * is_content) for (kind, zone, is_content), times in seen.items()]
             if rows:
                 yield list(map(list, zip(*rows)))
 
         pages = labelled.select(utf8("html"), "content_start", "content_end")
         counted = map_stream(pages, count, "kind string, zone string, seen bigint, content bigint")
-        # What marked pages teach about a kind of token also serves for the pages without such marks.
-        counted = counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("anywhere")))))
         totals = counted.groupBy("kind", "zone").sum("seen", "content").collect()
         return cls({(kind, zone): (seen, content) for kind, zone, seen, content in totals})
 
     def weight(self, feature: Feature) -> float:
         """For a word, the surprise of its not being content; for a tag, minus the surprise of its being content."""
         (kind, zone), (seen, content) = feature, self.counts.get(feature, (0, 0))
-        chance = (content + _PRIOR_TOKENS * _ZONE_PRIORS.get(zone, _PRIORS[kind])) / (seen + _PRIOR_TOKENS)
-        # No amount of evidence from other pages makes one token decisive.
-        doubt = 0.001 if zone in _ZONE_PRIORS else 0.05
-        chance = min(max(chance, doubt), 1 - doubt)
+        doubt = _LEAST_DOUBT[zone]
+        prior = _ZONE_PRIORS.get(zone) or _PRIORS_ELSEWHERE.get(kind, doubt)
+        chance = min(max((content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS), doubt), 1 - doubt)
         return -math.log(1 - chance) if kind.endswith("word") else math.log(chance)
 
     def extract(self, pages: DataFrame) -> DataFrame:
@@ -130,10 +140,10 @@ class ContentModel:
         def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             weight = cache(self.weight)
 
-            def main_text(page: str) -> str:
-                read = _read(page)
-                content = read[best_run([weight(feature) * times for feature, times, _, _ in read])]
-                blocks = "".join([token[3] for token in content]).split("\n")
+            def main_text(page: _Page) -> str:
+                features = zip(page.kinds, page.marked_zones or page.density_zones)
+                content = best_run([weight(feature) * times for feature, times in zip(features, page.counts)])
+                blocks = "".join(page.texts[content]).split("\n")
                 return "\n".join(filter(None, [" ".join(block.split()) for block in blocks]))
 
             for batch in small_batches(batches, "html"):

@@ -7,7 +7,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 # Where a token stands, as bits. Furniture is what the markup itself declares not to be the article.
-FURNITURE, LINK, MAIN, ARTICLE = 1, 2, 4, 8
+FURNITURE, LINK, HEADLINE, MAIN, ARTICLE = 1, 2, 4, 8, 16
+_PLACES = {"a": LINK, "h1": HEADLINE, "article": ARTICLE}
+
+# The name and start of the nearest layout element around a token.
+Box = tuple[str, int]
 
 # HTML's elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,6 +20,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s "
     "samp small span strike strong sub sup svg time tt u var wbr".split()
 )
+BOXES = frozenset("article body div main section td".split())
 _SIBLINGS = frozenset("a dd dt li option p td th tr".split())
 
 # Elements, and words in class names, ids and roles, that mark page furniture.
@@ -54,18 +59,18 @@ def _place_inside(name: str, attributes: str, place: int) -> int:
     is_site_header = (name == "header" or "header" in words) and not place & (ARTICLE | MAIN)
     if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS or is_site_header:
         return place | FURNITURE
-    return place | (ARTICLE if name == "article" else LINK if name == "a" else 0)
+    return place | _PLACES.get(name, 0)
 
 
-def tokens(page: str) -> Iterator[tuple[str, int, int, int]]:
-    """The name (empty for a text), place, start and end of each tag and text, in linear time.
+def tokens(page: str) -> Iterator[tuple[str, int, Box, int, int]]:
+    """The name (empty for a text), place, box, start and end of each tag and text, in linear time.
 
     Comments, scripts, styles and the like are skipped. An end tag also closes the elements left
-    open inside it, and one without a start is ignored.
+    open inside it, and one without a start closes nothing.
     """
-    stack, depths, at, place = [], {}, 0, 0
+    stack, depths, at, place, box = [], {}, 0, 0, ("body", -1)
 
-    def close(name: str) -> int:
+    def close(name: str) -> tuple[int, Box]:
         while True:
             closed, outer = stack.pop()
             depths[closed] -= 1
@@ -75,28 +80,29 @@ def tokens(page: str) -> Iterator[tuple[str, int, int, int]]:
     while tag := _TAG.search(page, at):
         start, end = tag.span()
         if start > at:
-            yield "", place, at, start
+            yield "", place, box, at, start
         at, (closing, name, attributes) = end, tag.groups()
         if name is None:
             continue
         name = name.lower()
         if closing:
-            yield name, place, start, end
+            yield name, place, box, start, end
             if depths.get(name):
-                place = close(name)
+                place, box = close(name)
         elif name in _OPAQUE_ENDS:
             if not attributes.endswith("/"):
                 at = ending.end() if (ending := _OPAQUE_ENDS[name].search(page, at)) else len(page)
         elif name in _VOID or (attributes.endswith("/") and name not in _SIBLINGS):
-            yield name, place, start, end
+            yield name, place, box, start, end
         else:
             if depths.get("p") and name not in INLINE and not depths.get("svg"):
-                place = close("p")
+                place, box = close("p")
             if stack and stack[-1][0] == name and name in _SIBLINGS:
-                place = close(name)
-            stack.append((name, place))
+                place, box = close(name)
+            stack.append((name, (place, box)))
             depths[name] = depths.get(name, 0) + 1
             place = _place_inside(name, attributes if _TELLING.search(attributes) else "", place)
-            yield name, place, start, end
+            box = (name, start) if name in BOXES else box
+            yield name, place, box, start, end
     if at < len(page):
-        yield "", place, at, len(page)
+        yield "", place, box, at, len(page)

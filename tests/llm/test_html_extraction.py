@@ -46,6 +46,24 @@ def test_worked_examples_with_and_without_training(spark):
         assert rows_of(model.extract(pages), "page_id", "text") == list(enumerate(CASES.values()))
 
 
+def test_weights_from_marked_pages_serve_layouts_that_give_no_hint(spark):
+    rng, pages, stories = random.Random(3), [], []
+    layouts = [
+        "<nav>{menu}</nav><div>{notice}</div><article>{headline}{body}</article><div>{remarks}</div>",
+        "<div><ul>{menu}</ul></div><div>{notice}</div><div>{headline}<div>{body}</div></div><div>{remarks}</div>",
+        "<table><tr><td>{menu}</td><td>{headline}{body}</td><td><div>{notice}</div>{remarks}</td></tr></table>",
+    ]
+    for layout in layouts * 20:
+        headline, *blocks = story = [prose(rng, words) for words in (6, 80, 3, 50, 1)]
+        parts = {"menu": MENU, "notice": prose(rng, 12), "headline": f"<h1>{headline}</h1>"}
+        parts["remarks"] = "".join(f"<div><p>{prose(rng, 20)}</p></div>" for _ in range(3))
+        pages.append(layout.format(body="".join(f"<p>{block}</p>" for block in blocks), **parts))
+        stories.append("\n".join(story))
+    pages = frame(spark, PAGES, list(enumerate(pages)))
+    for model in (ContentModel(), ContentModel.fit(labelled_by_markup(pages))):
+        assert rows_of(model.extract(pages), "page_id", "text") == list(enumerate(stories))
+
+
 def test_labels_teach_which_tags_are_boilerplate(spark):
     rng, rows, truth = random.Random(2), [], []
     for page_id in range(60):
