@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from depotflow.folder import literal_path
 from depotflow.llm.arrays import merge_spans, offsets_of, owners_of, portions, ranges
 from depotflow.llm.frames import Columns, document_key, map_stream, materialize, utf8
 from depotflow.llm.texts import NOT_ALPHANUMERIC, Words, binary_array, flat_bytes, small_batches
+from depotflow.operators.keyed import union_batches
 from depotflow.session import ship_library
 
 _ENTRIES = "segment bigint, base bigint, n_words bigint, term string, gaps binary"
@@ -38,8 +38,9 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """One table with a row per document and a row per segment and term. A term is a run of ASCII
-    letters, digits and non-ASCII characters, with A to Z lowered.
+    """One table with a row per document and a row per segment and term.
+
+    A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z lowered.
     """
 
     entries: DataFrame
@@ -84,8 +85,7 @@ class PositionalIndex:
         items = items.select("item_id", utf8()).distinct()
         blocks = (items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) // block_bytes + 1
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        found = (self._search_block(items.where(block == number), window, slop) for number in range(blocks))
-        return reduce(lambda some, more: some.union(more), found)
+        return union_batches(self._search_block(items.where(block == number), window, slop) for number in range(blocks))
 
     def _search_block(self, items: DataFrame, window: int, slop: int) -> DataFrame:
         spark, block = items.sparkSession, items.toArrow()

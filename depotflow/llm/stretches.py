@@ -39,15 +39,7 @@ from depotflow.operators.joins import join_totals
 SPANS = "array<struct<start: bigint, end: bigint>>"
 _STRETCH = ("bucket", "lead", "windows", "text", "copies", "doc", "start")
 _SPLIT_WAYS = 4
-
-
-@dataclass(frozen=True)
-class Symbols:
-    """Some texts as one array of symbols, parted by ``offsets``, with the hash of the gram at each symbol."""
-
-    values: np.ndarray
-    offsets: np.ndarray
-    grams: np.ndarray
+_WINDOWS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -63,8 +55,12 @@ class RepeatFinder(ABC):
             raise ValueError("need 1 <= gram <= window, and buckets of at least one row")
 
     @abstractmethod
-    def symbols(self, texts: pa.Array) -> Symbols:
-        """Split texts into symbols."""
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts as numbers, and the offsets between texts."""
+
+    @abstractmethod
+    def grams(self, symbols: np.ndarray) -> np.ndarray:
+        """The hash of every run of ``gram`` symbols."""
 
     @abstractmethod
     def locate(
@@ -85,7 +81,7 @@ class RepeatFinder(ABC):
         spark, texts = docs.sparkSession, docs.select(document_key(), utf8())
         with workspace(spark) as keep:
             schema = "doc binary, bucket bigint, start int, lead int, windows int, copies bigint"
-            seeds = keep(map_texts(texts, self._winnow, schema))
+            seeds = keep(map_stream(texts, self._seeds, schema))
             totals = F.count("*").alias("size"), F.sum("copies").alias("seen")
             shared = keep(join_totals(seeds, ["bucket"], ["doc", "start"], *totals, having="seen > 1").drop("seen"))
             stretches = self._in_small_buckets(keep(self._fetch(texts, shared)), keep)
@@ -98,26 +94,33 @@ class RepeatFinder(ABC):
             marks = marks.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("marks"))
             return materialize(map_stream(marks, partial(map, self._cover), f"doc binary, spans {SPANS}"))
 
-    def _winnow(self, batch: pa.RecordBatch) -> Columns:
+    def _seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in small_batches(batches, "text", _WINDOWS_AT_ONCE):
+            symbols, offsets = self.symbols(batch["text"])
+            # Only a text that is a batch of its own takes more than one step.
+            for origin in range(0, len(symbols), _WINDOWS_AT_ONCE):
+                end = origin + _WINDOWS_AT_ONCE + self.window - 1
+                yield self._winnow(batch["doc"], symbols[origin:end], offsets - origin)
+
+    def _winnow(self, docs: pa.Array, symbols: np.ndarray, offsets: np.ndarray) -> Columns:
         """One seed per stretch. Equal stretches in a row, as in periodic text, are one seed with several copies."""
-        symbols = self.symbols(batch["text"])
-        anchors = _window_minima(symbols.grams, self.window - self.gram + 1)
+        grams = self.grams(symbols)
+        anchors = _window_minima(grams, self.window - self.gram + 1)
         opens = np.append(run_starts(anchors), True)
-        opens[np.minimum(symbols.offsets, len(anchors))] = True
+        opens[np.clip(offsets, 0, len(anchors))] = True
         edges = np.flatnonzero(opens)
-        rows = np.searchsorted(symbols.offsets, edges[:-1], "right") - 1
-        windows = np.minimum(edges[1:], symbols.offsets[rows + 1] - self.window + 1) - edges[:-1]
+        rows = np.searchsorted(offsets, edges[:-1], "right") - 1
+        windows = np.minimum(edges[1:], offsets[rows + 1] - self.window + 1) - edges[:-1]
         rows, starts, windows = rows[windows > 0], edges[:-1][windows > 0], windows[windows > 0]
-        buckets, leads = symbols.grams[anchors[starts]].view(np.int64), anchors[starts] - starts
+        buckets, leads = grams[anchors[starts]].view(np.int64), anchors[starts] - starts
 
         is_new = run_starts(rows, buckets, leads, windows)
         alike = np.flatnonzero(~is_new)
         sizes = windows[alike] + self.window - 1
-        is_new[alike] = match_lengths(symbols.values, starts[alike - 1], starts[alike], sizes) < sizes
+        is_new[alike] = match_lengths(symbols, starts[alike - 1], starts[alike], sizes) < sizes
         new = np.flatnonzero(is_new)
         rows, copies = rows[new], np.diff(new, append=len(is_new))
-        within = starts[new] - symbols.offsets[rows]
-        return batch["doc"].take(rows), buckets[new], within, leads[new], windows[new], copies
+        return docs.take(rows), buckets[new], starts[new] - offsets[rows], leads[new], windows[new], copies
 
     def _fetch(self, texts: DataFrame, seeds: DataFrame) -> DataFrame:
         """Give each seed the text of its stretch."""

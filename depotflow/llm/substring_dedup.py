@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import gram_hashes, match_lengths, offsets_of, ranges, run_starts
 from depotflow.llm.frames import Columns, document_key, map_texts, utf8, wrapped
-from depotflow.llm.stretches import SPANS, RepeatFinder, Symbols, flat_spans
+from depotflow.llm.stretches import SPANS, RepeatFinder, flat_spans
 from depotflow.llm.texts import Words, flat_bytes, without_spans
 
 
 class SeedAndExtend(RepeatFinder):
     """Words are the symbols, and the white space between them does not count."""
 
-    def symbols(self, texts: pa.Array) -> Symbols:
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        hashes = words.hashes()
-        return Symbols(hashes, words.offsets, gram_hashes(hashes, self.gram))
+        return words.hashes(), words.offsets
+
+    def grams(self, symbols: np.ndarray) -> np.ndarray:
+        return gram_hashes(symbols, self.gram)
 
     def locate(
         self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import chain, mix, offsets_of
 from depotflow.llm.frames import Columns, document_key, map_texts, utf8, wrapped
-from depotflow.llm.stretches import SPANS, RepeatFinder, Symbols, flat_spans
+from depotflow.llm.stretches import SPANS, RepeatFinder, flat_spans
 from depotflow.llm.suffix_sort import sort_suffixes
 from depotflow.llm.texts import flat_bytes, octets, without_spans
 
@@ -25,9 +25,11 @@ from depotflow.llm.texts import flat_bytes, octets, without_spans
 class SuffixArrays(RepeatFinder):
     """Bytes are the symbols."""
 
-    def symbols(self, texts: pa.Array) -> Symbols:
-        data, offsets = flat_bytes(texts)
-        return Symbols(data, offsets, _byte_grams(data, self.gram))
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flat_bytes(texts)
+
+    def grams(self, symbols: np.ndarray) -> np.ndarray:
+        return _byte_grams(symbols, self.gram)
 
     def locate(
         self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray

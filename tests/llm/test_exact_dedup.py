@@ -79,6 +79,16 @@ def test_bytes_from_two_letters_match_however_buckets_are_split(spark, bucket_ro
     assert_bytes_match(spark, list(enumerate(texts)), 12, anchor_bytes=3, bucket_rows=bucket_rows)
 
 
+def test_texts_of_millions_of_bytes_are_searched_whole(spark):
+    unique = " ".join(f"w{number}" for number in range(600_000))
+    # These lie across the 2 ** 19th byte and word, where one step of the search ends.
+    in_bytes, in_words = unique[524_200:524_400], " ".join(unique.split()[524_270:524_305])
+    docs = documents(spark, [(1, unique), (2, in_bytes), (3, in_words), (4, "a" * 2_000_000), (5, "b " * 600_000)])
+    assert rows_of(remove_repeated_passages(docs), "n_removed") == [(0,), (0,), (35,), (35,), (600_000,)]
+    removed = [200 + len(in_words), 200, len(in_words), 2_000_000, 1_200_000]
+    assert rows_of(remove_repeated_bytes(docs), "doc_id", "n_removed") == list(enumerate(removed, 1))
+
+
 def test_a_repeat_must_reach_the_full_length(spark):
     rows = [(1, "a b c d X e f g"), (2, "a b c d Y e f g")]
     found = remove_repeated_passages(documents(spark, rows), 4, 2)
