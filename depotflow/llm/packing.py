@@ -87,9 +87,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     columns pass unchanged unless they have a result's name, and an empty table gives an empty one.
     """
     spark = pieces.sparkSession
-    # The salt is written down with its row, so it stays the same when a later task is repeated.
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark))).alias("salt")
-    rows = materialize(pieces.select(wrapped(pieces, "sequence_id", "offset"), F.col("length").cast("bigint"), salt))
+    # The serial number is written down with its row, so a task that is repeated later gives it the same place.
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(pieces.select(wrapped(pieces, "sequence_id", "offset"), F.col("length").cast("bigint"), serial))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(shuffle_partitions(spark))))
     if not rows.where(F.col("length").isNull() | ~F.col("length").between(1, capacity)).isEmpty():
         raise ValueError(f"every length must lie between 1 and {capacity}")
     places = _places(dict(rows.groupBy("length").count().collect()), capacity)
@@ -97,7 +98,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # Ranking a length in salted parts keeps a common one, such as that of full pieces, out of any single task.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = rows.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "salt").orderBy("salt")) - 1
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
     ranked = rows.join(parts, ["length", "salt"]).withColumn("rank", rank)
     placed = ranked.join(F.broadcast(spark.createDataFrame(places)), "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
