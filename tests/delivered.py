@@ -78,7 +78,7 @@ ON_LATEST_DELIVERIES["nightly_load_all"] = " UNION ALL ".join(
 
 def _scorecard(tables):
     """The daily figures of six statements that stand for the tables, in the order of ``TABLES_AFTER_LOADS``."""
-    taken = ["1 AS call, on_time_status", "busid", "operator_name", "boardings", "riders by_hand", "riders by_ferry"]
+    taken = ["1 AS call, on_time_status", "busid", "boardings", "operator_name", "riders by_hand", "riders by_ferry"]
     parts = (
         f"SELECT {day}::DATE AS service_date, {columns} FROM ({rows})"
         for (_, day, _), columns, rows in zip(TABLES_AFTER_LOADS, taken, tables)

@@ -2,18 +2,21 @@
 
 import io
 import re
+import zipfile
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from depotflow.queries.catalog import all_queries
 from depotflow.reports.door_counts import onboard_load_profile, passenger_distance
 from depotflow.reports.fleet import riders_per_run
 from depotflow.reports.network import transfer_waits
 from depotflow.schemas import ARRIVALS, RUNTIMES, STOP_COUNTS
-from depotflow.session import checkpoint, shared_folder, stage
+from depotflow.session import checkpoint, shared_folder, ship_library, stage
 from depotflow.sources.tables import scan_tables
+from depotflow.task_files import TaskFolder
 from tests.compare import assert_matches, connect, expected_result
 from tests.frames import read_records, write_tables
 
@@ -125,3 +128,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_library_is_sent_to_the_executors_once(spark):
+    for _ in range(2):
+        ship_library(spark)
+    (archive,) = [path.rpartition("/")[2] for path in spark.sparkContext.listFiles]
+    assert "depotflow/operators/joins.py" in zipfile.ZipFile(SparkFiles.get(archive)).namelist()
+
+
+def test_tasks_reach_a_shared_folder_or_the_job_fails_before_they_start(spark, tmp_path):
+    folder = TaskFolder.at(spark, str(tmp_path))
+    folder.write("note", b"written whole")
+    assert folder.open("note").read_at(5, 8) == b"whole" and [path.name for path in tmp_path.iterdir()] == ["note"]
+    with pytest.raises(ValueError, match="cannot reach"):
+        TaskFolder.at(spark, "http://example.org/shared")
