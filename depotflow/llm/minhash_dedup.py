@@ -4,10 +4,10 @@ A document gets a few *half keys* of a few minhashes each, and every pair of hal
 of one hash table (Andoni and Indyk, 2005). The defaults make 378 tables of six minhashes out of 84
 minhashes instead of 2,268, and miss a pair at the threshold with a chance of 5 in a million.
 
-Candidates are never listed as pairs. All buckets with the same lowest member, their *pivot*, form a
-*star*. A star's sets are sent to one task, which confirms its candidates and returns only enough
-links to connect them. A star that is too big for that is cut into blocks, and only what the blocks
-leave unconnected is then compared across them.
+Candidates are never listed as pairs. Each bucket takes its best-connected member as its *pivot*, and
+all buckets of one pivot form a *star*. A star's sets are sent to one task, which confirms its
+candidates and returns only enough links to connect them. A star that is too big for that is cut
+into blocks, and only what the blocks leave unconnected is then compared across them.
 """
 
 from __future__ import annotations
@@ -75,13 +75,15 @@ class TensoredMinHash:
             schema = "n_shingles bigint, node binary, halves array<bigint>"
             profiles = keep(map_texts(texts, self._profile, schema, ["doc_id", "doc"]))
             # Documents with equal sets are one node from here on.
-            nodes = profiles.where("n_shingles > 0").groupBy("node")
+            nodes = profiles.where("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size"))
             nodes = keep(nodes.agg(F.min("doc").alias("doc"), F.first("halves").alias("halves")))
-            stars = keep(self._stars(nodes, keep))
+            stars = keep(self._stars(nodes, keep).join(nodes.drop("halves"), "node"))
 
-            wanted = texts.join(keep(nodes.join(stars, "node", "left_semi").select("doc", "node")), "doc")
-            sets = map_texts(wanted.select("node", "text"), self._set, "shingles array<bigint>, size bigint", ["node"])
-            roots = self._connect(stars, keep(sets.dropDuplicates(["node"])), keep)
+            # Only the texts of candidates are shingled again. A hash join spares the others a sort.
+            wanted = texts.join(stars.select("doc", "node").distinct().hint("shuffle_hash"), "doc")
+            wanted = wanted.dropDuplicates(["doc"]).select("node", "text")
+            sets = keep(map_texts(wanted, self._set, "shingles array<bigint>, size bigint", ["node"]))
+            roots = self._connect(stars, sets, keep)
             named = with_component_ids(profiles.drop("halves"), roots, "doc_id")
             return materialize(named.select("doc_id", "n_shingles", "component_id", "kept", "doc", "root"))
 
@@ -129,19 +131,23 @@ class TensoredMinHash:
         # A half key that no other node has cannot be part of a collision, so it enters no table.
         halves = nodes.select("node", F.posexplode("halves").alias("half", "key"))
         halves = join_totals(halves, ["key"], ["node"], members, having="members > 1")
-        halves = halves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("half", "key"))).alias("halves"))
+        halves = halves.groupBy("node").agg(
+            F.sort_array(F.collect_list(F.struct("half", "key"))).alias("halves"), F.sum("members").alias("reach")
+        )
+        table = "xxhash64(one.key, two.key) AS bucket", "(1L << one.half) | (1L << two.half) AS mask"
         buckets = (
-            halves.selectExpr("node", "halves", "posexplode(halves) AS (place, one)")
-            .selectExpr("node", "one", "explode(slice(halves, 1, place)) AS two")
-            .selectExpr("node", "xxhash64(one.key, two.key) AS bucket", "(1L << one.half) | (1L << two.half) AS mask")
+            halves.selectExpr("node", "reach", "halves", "posexplode(halves) AS (place, one)")
+            .selectExpr("node", "reach", "one", "explode(slice(halves, 1, place)) AS two")
+            .selectExpr("node", "reach", *table)
         )
-        pivot = F.min("node").alias("pivot")
+        # The original of some near copies is the pivot of nearly all their buckets, so each copy is in few stars.
+        pivot = F.max(F.struct("reach", "node"))["node"].alias("pivot")
         buckets = join_totals(keep(buckets), ["bucket"], ["node"], members, pivot, having="members > 1")
         return buckets.groupBy("pivot", "node").agg(F.bit_or("mask").alias("mask"))
 
     def _connect(self, stars: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
         """The ``root`` of each ``node`` that confirmed links lead away from."""
-        weighed = stars.join(sets.select("node", (F.col("size") + _SET_WEIGHT).alias("weight")), "node")
+        weighed = stars.select("pivot", "node", "mask", (F.col("size") + _SET_WEIGHT).alias("weight"))
         blocks = F.ceil(F.sum("weight") / self.block_weight).alias("blocks")
         members = keep(join_totals(weighed, ["pivot"], ["node"], blocks))
 
@@ -150,30 +156,27 @@ class TensoredMinHash:
         block = F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(own))
         dealt = members.select("pivot", "node", "mask", F.col("node").alias("root"), block.alias("block"))
         links = map_groups(dealt.join(sets, "node"), ["pivot", "block"], self._confirm, "a binary, b binary")
-        roots = keep(connected_components(keep(links)))
-
-        split = members.where("blocks > 1 AND node != pivot")
+        roots, split = connected_components(keep(links)), members.where("blocks > 1 AND node != pivot")
         if split.isEmpty():
             return roots
+
         split = keep(split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        tiles = self._tiles(keep(self._linkable(split, sets, keep))).join(sets, "node")
+        unsettled = keep(_between_roots(split, "pivot").select("node", "root").distinct().join(sets, "node"))
+        tiles = self._tiles(keep(split.join(self._linkable(unsettled), "node", "left_semi")))
+        tiles = tiles.join(unsettled, ["node", "root"])
         links = map_groups(tiles, ["pivot", "low", "high"], self._confirm, "a binary, b binary")
         merged = connected_components(keep(links))
         moved = salted_join(roots, merged.toDF("root", "new_root"), ["root"], ["node"], "left")
         return keep(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
 
-    def _linkable(self, members: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
-        """Drop the members that share too few shingles with all other components together to link with any.
+    def _linkable(self, sets: DataFrame) -> DataFrame:
+        """The nodes that share enough shingles with all other components together for a link with any.
 
         This empties the stars that are only held together by a common passage.
         """
-        roots, mixed = (F.min("root").alias("first"), F.max("root").alias("last")), "first < last"
-        members = keep(join_totals(members, ["pivot"], ["node"], *roots, having=mixed).select(members.columns))
-        nodes = members.select("node", "root").distinct().join(sets, "node")
-        shingles = nodes.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-        foreign = join_totals(shingles, ["shingle"], ["node"], *roots, having=mixed).groupBy("node", "size").count()
-        enough = 100 * F.col("count") >= self.min_percent * F.col("size")
-        return members.join(foreign.where(enough), "node", "left_semi")
+        shingles = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+        foreign = _between_roots(shingles, "shingle").groupBy("node", "size").count()
+        return foreign.where(100 * F.col("count") >= self.min_percent * F.col("size"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Pair the blocks of each star, except that those of its heaviest component need not meet each other."""
@@ -190,7 +193,8 @@ class TensoredMinHash:
         return tiles.select("pivot", "low", "high", "block", "node", "root", "mask")
 
     def _confirm(self, tile: pa.Table) -> Columns:
-        """Compare the full sets of the candidates that are not connected yet, and link their roots."""
+        """Compare the full sets of the candidates that are not connected yet, and link each root to the lowest."""
+        tile = tile.sort_by("root")
         roots, sets = tile["root"].combine_chunks().dictionary_encode(), tile["shingles"].combine_chunks()
         masks, sizes, blocks = (tile[name].to_numpy() for name in ("mask", "size", "block"))
         turns = blocks if blocks.min() < blocks.max() else np.arange(len(tile))
@@ -204,6 +208,14 @@ class TensoredMinHash:
                 found = holder[shingles[ranges(offsets[others], sizes[others])]] == row
                 common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
                 similar = others[100 * common >= self.min_percent * (sizes[row] + sizes[others] - common)]
-                merged[np.isin(merged, labels[similar])] = labels[row]
+                joined = np.zeros(len(merged), bool)
+                joined[labels[similar]] = joined[labels[row]] = True
+                merged[joined[merged]] = joined.argmax()
         moved = np.flatnonzero(merged != np.arange(len(merged)))
         return roots.dictionary.take(moved), roots.dictionary.take(merged[moved])
+
+
+def _between_roots(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` also occurs with another ``root``."""
+    bounds = F.min("root").alias("first"), F.max("root").alias("last")
+    return join_totals(rows, [key], ["node"], *bounds, having="first < last")
