@@ -6,15 +6,17 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from depotflow.llm.arrays import owners_of, ranges
+from depotflow.llm.arrays import offsets_of, owners_of, ranges
 from depotflow.llm.texts import binary_array, flat_bytes
 
 _BREAK, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
@@ -46,19 +48,21 @@ class Vocabulary:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-class _CachingEncoder:
+class CachingEncoder:
     """Gives the tokenizer's own ids, but asks it only once for each word.
 
     A byte-level tokenizer never merges across the edges of its split pattern, so a text can be cut
     where the pattern is sure to have an edge. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = 96 << 20):
+    def __init__(self, definition: str, cache_bytes: int = 64 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._kinds, self._cache_bytes = _byte_kinds(json.loads(definition)), cache_bytes
+        numbers = range(self.tokenizer.get_vocab_size())
+        self._token_bytes = np.array([len(self.tokenizer.id_to_token(number) or "") for number in numbers])
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -77,16 +81,34 @@ class _CachingEncoder:
 
     def _look_up(self, chunks: list[bytes]) -> pa.Array:
         if self._known_bytes > self._cache_bytes:
-            self._known, self._known_bytes = {}, 0
-        new = list(set(chunks).difference(self._known))
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._known.update(zip(some, [array("I", each.ids).tobytes() for each in encoded]))
-        self._known_bytes += 120 * len(new) + 3 * sum(map(len, new))
+            # The commonest words are met first, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _cached_size(self._known)
+        new, kinds = set(chunks).difference(self._known), self._kinds
+        words = [chunk for chunk in new if len(chunk) > 1 and kinds[chunk[0]] == _BREAK and kinds[chunk[1]] & _SOLID]
+        for pending, encode in ((words, self._encode_joined), (list(new.difference(words)), self._encode_each)):
+            for start in range(0, len(pending), 256):
+                self._known.update(zip(pending[start : start + 256], encode(pending[start : start + 256])))
+        self._known_bytes += _cached_size(new)
         return pa.array(list(map(self._known.__getitem__, chunks)), pa.large_binary())
 
+    def _encode_each(self, chunks: list[bytes]) -> list[bytes]:
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", each.ids).tobytes() for each in encoded]
+
+    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
+        """Chunks that start with a cut do not affect each other, and one long text costs half as much as many."""
+        ids = np.frombuffer(self._encode_each([b"".join(words)])[0], np.uint32)
+        token_edges, word_edges = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words)))
+        if token_edges[-1] != word_edges[-1]:
+            return self._encode_each(words)
+        return binary_array(ids, np.searchsorted(token_edges, word_edges)).to_numpy(False).tolist()
+
+
+def _cached_size(chunks: Collection[bytes]) -> int:
+    return 120 * len(chunks) + 3 * sum(map(len, chunks))
+
 
 def _byte_kinds(definition: dict) -> bytes:
     """What each byte means for cutting: before the last blank ahead of a word, or between a letter and a stop."""
@@ -106,9 +128,9 @@ def _byte_kinds(definition: dict) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _CachingEncoder:
+def _encoder(definition: str) -> CachingEncoder:
     """One encoder per Python worker, so that its words stay known from task to task."""
-    return _CachingEncoder(definition)
+    return CachingEncoder(definition)
 
 
 def cut(sizes: np.ndarray, capacity: int, short_first: bool) -> tuple[np.ndarray, ...]:

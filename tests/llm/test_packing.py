@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from depotflow.llm.packing import best_two_fit, pack_pieces, token_pieces
 from depotflow.llm.token_shards import best_fit_decreasing, write_token_shards
-from depotflow.llm.tokens import Vocabulary
+from depotflow.llm.tokens import Vocabulary, CachingEncoder
 from tests.frames import frame, records_of
 from tests.llm.corpus import documents, odd_rows, ordered, prose
 
@@ -45,6 +45,13 @@ def test_cached_encoding_equals_the_tokenizer(name):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [[*each.ids, 2] for each in expected]
 
 
+def test_a_full_cache_changes_no_id(vocabulary, rows):
+    encoder = CachingEncoder(vocabulary.definition, cache_bytes=5000)
+    for _, text in rows:
+        ids, _ = encoder.encode(pa.array([text], pa.string()))
+        assert ids.tolist() == encoder.tokenizer.encode(text or "").ids
+
+
 def test_two_pieces_replace_the_smallest_where_they_fit_better():
     # First-fit-decreasing would make 5+4, 4+3+2 and 2.
     assert list(best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]
