@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 import numpy as np
@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from depotflow.folder import literal_path
 from depotflow.llm.texts import small_batches
 from depotflow.session import scratch_folder, ship_library
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# No result depends on these settings; they only save disk and memory.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000k",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Keep = Callable[[DataFrame], DataFrame]
@@ -57,13 +62,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to a new folder, by default a shared one, free the shuffles behind them, and read them back."""
     spark = rows.sparkSession
-    folder, cleanup = folder or scratch_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    folder = folder or scratch_folder(spark, "corpus")
+    with ExitStack() as afterwards:
+        for name, value in _WHILE_WRITING.items():
+            afterwards.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.option("parquet.block.size", 32 << 20).parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager
