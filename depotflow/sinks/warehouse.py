@@ -62,14 +62,17 @@ class Warehouse:
         """Where a load keeps the input that it could not store, with an entry per run."""
         return Journal(self.spark, f"{self.root}/quarantine/{load}")
 
-    def set_aside(self, load: str, rejected: DataFrame, strict: bool = False, day_column: str | None = None) -> None:
-        """Quarantine a load's rejected input, unless an earlier run has. If ``strict``, any of it raises instead."""
+    def set_aside(
+        self, load: str, rejected: DataFrame, strict: bool = False, day_column: str | None = None
+    ) -> DataFrame:
+        """Quarantine the rejects that no earlier run has, and return those. If ``strict``, any reject raises."""
         if strict:
             refuse(rejected)
-            return
+            return rejected.limit(0)
         written = self.quarantine(load).add_new(rejected, day_column)
         if log.isEnabledFor(logging.INFO):
             log.info("%s: %d new rejects written to %s", load, written.count(), self.quarantine(load).path)
+        return written
 
     def stream_progress(self, stream: str) -> str:
         """The folder in which Spark saves how far a stream has got."""

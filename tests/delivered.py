@@ -6,7 +6,7 @@ statements then apply the same shared views that serve for exported cells.
 
 from functools import cache
 
-from depotflow.queries.sql import with_views
+from depotflow.queries.sql import equivalent_sql, with_views
 from depotflow.schemas import DELIVERIES
 from tests.frames import arrow_table, read_records
 from tests.workbooks import read_workbook
@@ -78,7 +78,7 @@ ON_LATEST_DELIVERIES["nightly_load_all"] = " UNION ALL ".join(
 
 def _scorecard(tables):
     """The daily figures of six statements that stand for the tables, in the order of ``TABLES_AFTER_LOADS``."""
-    taken = ["1 AS call, on_time_status", "busid", "boardings", "operator_name", "riders by_hand", "riders by_ferry"]
+    taken = ["1 AS call, on_time_status", "busid", "boardings", "riders by_hand", "operator_name", "riders by_ferry"]
     parts = (
         f"SELECT {day}::DATE AS service_date, {columns} FROM ({rows})"
         for (_, day, _), columns, rows in zip(TABLES_AFTER_LOADS, taken, tables)
@@ -92,10 +92,7 @@ def _scorecard(tables):
         FROM ({" UNION ALL BY NAME ".join(parts)}) GROUP BY ALL"""
 
 
-FORCED_ARRIVALS = """
-    SELECT * FROM arrival_winners UNION ALL
-    SELECT * FROM stored_arrivals
-    ANTI JOIN arrival_winners USING (service_date, route, block_id, scheduled_arrival_time)"""
+FORCED_ARRIVALS = equivalent_sql()["force_reload_arrivals"]
 ON_LATEST_DELIVERIES["refresh_daily_scorecard"] = f"""
     SELECT later.*,
         if(earlier.service_date IS NULL, 'new', if(earlier = later, 'same', 'changed')) AS day_state
