@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import lowest_connected, portions
-from depotflow.llm.frames import Columns, digest, map_groups, map_stream, materialize, workspace
+from depotflow.llm.frames import Columns, Keep, digest, map_groups, map_stream, materialize, workspace
 from depotflow.llm.groups import block_of, into_tiles, with_component_ids
 from depotflow.operators.graphs import connected_components
 from depotflow.operators.joins import join_totals, salted_join
+from depotflow.operators.keyed import union_batches
 
 # A window reaches this many standard deviations of the projected distance of a pair at the threshold.
 _REACH = 1.5
 
+# Each deal shuffles a copy of the table, and a job's shuffles are freed before the next one starts.
+_DEALS_PER_JOB = 3
+
 
 @dataclass(frozen=True)
 class CollisionPlan:
@@ -108,6 +113,24 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _compare(nodes: DataFrame, plan: CollisionPlan, block_rows: int, keep: Keep) -> DataFrame:
+    """The results of ``CollisionPlan.link`` for all tiles of all cells."""
+    # Cells are sized on the ids alone, so that each copy of a vector is shuffled only once.
+    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
+    places = nodes.select("node", F.posexplode("cells").alias("deal", "cell"))
+    crowded = join_totals(places, ["deal", "cell"], ["node"], blocks, having="blocks > 1").groupBy("node")
+    crowded = crowded.agg(F.map_from_entries(F.collect_list(F.struct("deal", "blocks"))).alias("blocks"))
+    nodes, found = keep(nodes.join(crowded, "node", "left")), []
+
+    deal, blocks = F.col("deal"), F.coalesce(F.try_element_at("blocks", "deal"), F.lit(1))
+    for first in range(0, plan.deals, _DEALS_PER_JOB):
+        dealt = nodes.withColumn("deal", F.explode(F.lit(list(range(first, plan.deals))[:_DEALS_PER_JOB])))
+        tiles = into_tiles(dealt.withColumn("cell", F.get("cells", deal)), block_of(blocks), blocks).drop("blocks")
+        links = map_groups(tiles, ["deal", "cell", "low", "high"], plan.link, "node binary, links bigint, b binary")
+        found.append(keep(links))
+    return union_batches(found)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, lines: int = 32, cell_rows: int = 512
 ) -> DataFrame:
@@ -130,13 +153,8 @@ def near_duplicate_vectors(
         nodes = rows.where("usable").groupBy("node")
         nodes = keep(nodes.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
         plan = CollisionPlan.calibrated(nodes.count(), min_cosine, recall, lines, cell_rows)
-        nodes = keep(map_stream(nodes, lambda batches: map(plan.cells, batches), "cells array<bigint>", nodes.columns))
-
-        dealt = nodes.select("*", F.posexplode("cells").alias("deal", "cell"))
-        dealt = join_totals(dealt, ["deal", "cell"], ["node"], F.ceil(F.count("*") / (2 * cell_rows)).alias("blocks"))
-        tiles = into_tiles(dealt, block_of(F.col("blocks")), F.col("blocks"))
-        schema = "node binary, links bigint, b binary"
-        found = keep(map_groups(tiles, ["deal", "cell", "low", "high"], plan.link, schema))
+        nodes = keep(map_stream(nodes, partial(map, plan.cells), "cells array<bigint>", nodes.columns))
+        found = _compare(nodes, plan, 2 * cell_rows, keep)
 
         links = found.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
         links = links.groupBy("node").agg(F.sum("links").alias("n_links"))
