@@ -42,7 +42,13 @@ def pair_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return marked(stored, "old").join(marked(batch, "new"), list(keys), "full_outer")
 
 
-def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def merge_by_key(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    candidates: DataFrame | None = None,
+) -> DataFrame:
     """The table after an upsert of ``batch``, which has one row per key.
 
     New keys are inserted. For a stored key, each column that the batch supplies is overwritten,
@@ -52,12 +58,14 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], versi
     that batches can be applied in any order. A stored row without a version is always replaced.
 
     Stored rows only meet the batch's keys, so they are not shuffled when those can be broadcast.
+    ``candidates`` may give just those of its keys that can be stored, if they are cheaper to get.
     """
     keys, unknown = list(keys), set(batch.columns) - set(stored.columns)
     if unknown:
         raise ValueError(f"the table has no columns {sorted(unknown)}")
 
-    untouched, matched = (stored.join(batch.select(*keys), keys, how) for how in ("left_anti", "left_semi"))
+    candidates = batch.select(*keys) if candidates is None else candidates
+    untouched, matched = (stored.join(candidates, keys, how) for how in ("left_anti", "left_semi"))
     if unsupplied := [name for name in stored.columns if name not in batch.columns]:
         batch = batch.join(matched.select(*keys, *unsupplied), keys, "left")
     if version:

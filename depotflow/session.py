@@ -34,10 +34,19 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tasks and listings are cheap, so even small work is shared among the cores.
+ONE_MACHINE_TUNING = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.hadoop.parquet.block.row.count.limit": "25000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("depotflow").config(map={**TUNING, **(settings or {})})
+    tuning = TUNING | ONE_MACHINE_TUNING if (master or "").startswith("local") else TUNING
+    builder = SparkSession.builder.appName("depotflow").config(map={**tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -87,10 +87,13 @@ class ParquetTable(KeyedTable):
         """
         version = self._current()
         is_empty = not version.write_of_partition
-        touched = set() if is_empty else version.period.partitions(self.days_of(batch))
-        if touched or is_empty:
+        days = [] if is_empty else self.days_of(batch)
+        if days or is_empty:
+            touched, keys = version.period.partitions(days), self.spec.keys
+            stored_days = [day for day in days if version.period.partitions([day]) <= version.write_of_partition.keys()]
+            candidates = self.conform(batch.where(on_days(self.spec.day_column, stored_days)).select(*keys)).distinct()
             stored, winners = self._read(version, touched), self._winners(batch, order)
-            merged = merge_by_key(stored, winners, self.spec.keys, version=order if keep_later else ())
+            merged = merge_by_key(stored, winners, keys, order if keep_later else (), candidates)
             self._write(version, merged, replaced=touched)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
