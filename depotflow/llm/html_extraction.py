@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -41,26 +41,66 @@ _LEAST_DOUBT = {"inside": 0.001, "outside": 0.001, "densest": 0.05, "elsewhere":
 class _Page:
     """A page's tags and visible texts: their ``kinds``, word ``counts`` (1 for a tag), ``starts`` and ``texts``."""
 
-    def __init__(self, page: str):
-        rows, words_by_box, mark = [], Counter(), 0
-        for name, place, box, start, end in markup.tokens(page):
+    def __init__(self, page: str, wrappers: Container[int] = ()):
+        rows, self._plain_words, self._headlines, self._doubted_headlines = [], Counter(), Counter(), []
+        self._box_places: dict[markup.Box, int] = {}
+        for name, place, box, start, end in markup.tokens(page, wrappers):
             if name:
                 breaks = name not in markup.INLINE and (name in _TAG_KINDS or not place & markup.FURNITURE)
                 rows.append((name if name in _TAG_KINDS else "other tag", 1, start, "\n" * breaks, place, box))
             elif not place & markup.FURNITURE:
                 text = html.unescape(page[start:end]).replace("\n", " ")
-                holder = "a" if place & markup.LINK else "h1" if place & markup.HEADLINE else box[0]
+                holder = "a" if place & markup.LINK else "h1" if place & markup.HEADLINE else box.name
                 rows.append((f"{holder} word", words := len(text.split()), start, text, place, box))
                 if words:
-                    words_by_box[box] += words * (holder != "a")
-                    mark = max(mark, place & markup.MAIN, place & markup.ARTICLE)
+                    (self._headlines if place & markup.HEADLINE else self._plain_words)[box] += words * (holder != "a")
+                    self._box_places[box] = place
+            elif place & markup.HEADLINE and place & markup.DOUBTFUL:
+                self._doubted_headlines.append(box)
         self.kinds, self.counts, self.starts, self.texts, places, boxes = zip(*rows) if rows else [()] * 6
+        self.marked_zones, self.density_zones = self._marked_zones(places, boxes), self._density_zones(boxes)
 
-        self.marked_zones = ["inside" if place & mark else "outside" for place in places] if mark else []
-        self.density_zones = ["elsewhere"] * len(rows)
-        for box, _ in words_by_box.most_common(1):
-            first, last = boxes.index(box), len(boxes) - boxes[::-1].index(box)
-            self.density_zones[first:last] = ["densest"] * (last - first)
+    @classmethod
+    def read(cls, source: str) -> _Page:
+        """Doubtful furniture that holds a headline and most of the page's words is only a wrapper."""
+        page, wrappers = cls(source), set()
+        for box in page._doubted_headlines:
+            while box and box.start not in wrappers:
+                wrappers.add(box.start)
+                box = box.parent
+        unwrapped = cls(source, wrappers) if wrappers else page
+        return unwrapped if unwrapped._plain_words.total() > 2 * page._plain_words.total() else page
+
+    def _own_article(self) -> int | None:
+        """The start of the article that is no comment or teaser: that with headline and text, or else the longest."""
+        articles, longest_outside = Counter(), 0
+        for box, place in self._box_places.items():
+            if place & markup.ARTICLE:
+                articles[box.story] += self._plain_words[box]
+            else:
+                longest_outside = max(longest_outside, self._plain_words[box])
+        headed = {box.story for box in self._headlines}
+        own = max(articles, key=lambda start: (start in headed and articles[start] > 0, articles[start]), default=None)
+        is_teaser = headed and headed.isdisjoint(articles) and articles[own] < longest_outside
+        return None if is_teaser else own
+
+    def _marked_zones(self, places: Sequence[int], boxes: Sequence[markup.Box]) -> list[str]:
+        if (article := self._own_article()) is not None:
+            return ["inside" if box.story == article else "outside" for box in boxes]
+        if any(place & markup.MAIN for place in self._box_places.values()):
+            marks = markup.MAIN | markup.ARTICLE
+            return ["inside" if place & marks == markup.MAIN else "outside" for place in places]
+        return []
+
+    def _density_zones(self, boxes: Sequence[markup.Box]) -> list[str]:
+        """The densest zone is the box with the most words, or the whole story of which that is a part."""
+        zones = ["elsewhere"] * len(boxes)
+        if self._box_places:
+            densest = max(self._box_places, key=lambda box: self._plain_words[box] + self._headlines[box])
+            story = densest.story
+            held = [at for at, box in enumerate(boxes) if (box is densest if story is None else box.story == story)]
+            zones[held[0] : held[-1] + 1] = ["densest"] * (held[-1] + 1 - held[0])
+        return zones
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -76,7 +116,7 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def _pages(batch: pa.RecordBatch) -> Iterator[_Page]:
-    return (_Page(page.decode(errors="replace")) for page in batch["html"].to_pylist())
+    return (_Page.read(page.decode(errors="replace")) for page in batch["html"].to_pylist())
 
 
 def labelled_by_markup(pages: DataFrame) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
-# Where a token stands, as bits. Furniture is what the markup itself declares not to be the article.
-FURNITURE, LINK, HEADLINE, MAIN, ARTICLE = 1, 2, 4, 8, 16
-_PLACES = {"a": LINK, "h1": HEADLINE, "article": ARTICLE}
-
-# The name and start of the nearest layout element around a token.
-Box = tuple[str, int]
+# Where a token stands, as bits. Furniture is what the markup itself declares not to be the article. It is
+# doubtful where the same markup is also used to wrap whole pages. A story is an element named like an article.
+FURNITURE, LINK, HEADLINE, MAIN, ARTICLE, STORY, CODE, DOUBTFUL = (1 << bit for bit in range(8))
+_PLACES = {"a": LINK, "h1": HEADLINE, "article": ARTICLE, "code": CODE, "pre": CODE}
 
 # HTML's elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,17 +19,21 @@ INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s "
     "samp small span strike strong sub sup svg time tt u var wbr".split()
 )
-BOXES = frozenset("article body div main section td".split())
+BOXES = frozenset("article body div form main section td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SIBLINGS = frozenset("a dd dt li option p td th tr".split())
 
 # Elements, and words in class names, ids and roles, that mark page furniture.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_ELEMENTS = frozenset("aside button dialog footer menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
+    "commentlist complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead modal "
+    "navbar navigation newsletter notice pagination popup promo related replies sidenav sponsor sponsored subscribe "
+    "toolbar topbar topnav".split()
 )
+# Words that mark furniture as well, but also the wrappers that make room for it, as in "sidebar-left".
+_DOUBTFUL_WORDS = frozenset("ads comments menu nav share sharing sidebar social widget".split())
+_STORY_WORDS = frozenset("article entry post story".split())
 # Class names that start like this describe a wrapper's surroundings or an article's topic.
 _DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -41,34 +44,61 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile("class|id|role|style", re.IGNORECASE)
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}(?![\w-])[^>]*+>?", re.IGNORECASE) for name in _OPAQUE}
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# The whole text of a heading that opens readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\s\d]*+(?:(?:readers?'? )?comments|leave a (?:comment|reply)|kommentare|commentaires|comentarios)[\s\d():]*+</h",
+    re.IGNORECASE,
+)
+
+
+@dataclass(eq=False, repr=False, slots=True)
+class Box:
+    """A layout element. ``story`` is the start of the nearest article around it, or else of the outermost story."""
+
+    name: str
+    start: int
+    parent: Box | None = None
+    story: int | None = None
+
+    def child(self, name: str, start: int, place: int) -> Box:
+        opens_story = name == "article" or (place & STORY and self.story is None)
+        return Box(name, start, self, start if opens_story else self.story)
 
 
 @lru_cache(maxsize=4096)
-def _place_inside(name: str, attributes: str, place: int) -> int:
+def _place_inside(name: str, attributes: str, place: int, is_wrapper: bool) -> int:
     """The place of an element's content, given the element's own."""
     if name in ("html", "body"):
         return 0
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if is_hidden or re.search(r"display:\s*none", values.get("style", "")):
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+    if is_hidden or re.search(r"(?i)display:\s*none", values.get("style", "")):
         return place | FURNITURE
-    if name == "main" or values.get("role") == "main":
-        return place & ~FURNITURE | MAIN
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = {word for each in names if not each.startswith(_DESCRIPTIONS) for word in re.findall("[a-z]+", each)}
-    is_site_header = (name == "header" or "header" in words) and not place & (ARTICLE | MAIN)
+    if name == "main" or values.get("role", "").lower() == "main":
+        return place & ~(FURNITURE | DOUBTFUL) | MAIN
+    # Classes in code are those of a syntax highlighter, and the id of a heading is made of its own words.
+    keys = () if place & CODE else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    names = [each for key in keys for each in values.get(key, "").split() if not each.startswith(_DESCRIPTIONS)]
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    place |= _PLACES.get(name, 0) | (STORY if words & _STORY_WORDS else 0)
+    is_site_header = (name == "header" or "header" in words) and not place & (ARTICLE | MAIN | STORY)
     if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS or is_site_header:
         return place | FURNITURE
-    return place | _PLACES.get(name, 0)
+    if (name == "form" or words & _DOUBTFUL_WORDS) and not is_wrapper:
+        return place | FURNITURE | DOUBTFUL
+    return place
 
 
-def tokens(page: str) -> Iterator[tuple[str, int, Box, int, int]]:
+def tokens(page: str, wrappers: Container[int] = ()) -> Iterator[tuple[str, int, Box, int, int]]:
     """The name (empty for a text), place, box, start and end of each tag and text, in linear time.
 
     Comments, scripts, styles and the like are skipped. An end tag also closes the elements left
-    open inside it, and one without a start closes nothing.
+    open inside it, and one without a start closes nothing. Elements that start at ``wrappers`` get
+    the benefit of the doubt. A heading over readers' comments makes the rest of its parent furniture.
     """
-    stack, depths, at, place, box = [], {}, 0, 0, ("body", -1)
+    stack, depths, at, place, box = [], {}, 0, 0, Box("body", -1)
 
     def close(name: str) -> tuple[int, Box]:
         while True:
@@ -99,10 +129,12 @@ def tokens(page: str) -> Iterator[tuple[str, int, Box, int, int]]:
                 place, box = close("p")
             if stack and stack[-1][0] == name and name in _SIBLINGS:
                 place, box = close(name)
+            if name in _HEADINGS and name != "h1" and _COMMENTS_HEADING.match(page, at):
+                place |= FURNITURE
             stack.append((name, (place, box)))
             depths[name] = depths.get(name, 0) + 1
-            place = _place_inside(name, attributes if _TELLING.search(attributes) else "", place)
-            box = (name, start) if name in BOXES else box
+            place = _place_inside(name, attributes if _TELLING.search(attributes) else "", place, start in wrappers)
+            box = box.child(name, start, place) if name in BOXES else box
             yield name, place, box, start, end
     if at < len(page):
         yield "", place, box, at, len(page)

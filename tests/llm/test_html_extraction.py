@@ -27,9 +27,28 @@ CASES = {
         "A story\nIt has a link in its first paragraph.\nAnd it has a second one."
     ),
     "<article></b></div><p>Cut off here <a href='": "Cut off here",
+    "<form><div><h1>word</h1>" * 20_000 + "<main>story": "story",
     "<article>" + "<p><b>word " * 20_000: "\n".join(["word"] * 20_000),
 }
 
+TOLD = "The ferry left the pier an hour late, and nobody on board seemed to mind."
+STORY, REMARK = f"<h1>Late</h1><p>{TOLD}</p>", "<p>I was there and I did mind.</p>"
+
+# Layouts whose markup misleads or says little. Each has the same story as its main text.
+LAYOUTS = {
+    "a form around the page": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>Legal</footer></form>",
+    "a wrapper named after its sidebar": f'<div class="sidebar-left"><div class="sidebar">{REMARK}</div>{STORY}</div>',
+    "an article named after its state": f'<article class="comments-open">{STORY}<div id="comments">{REMARK * 9}',
+    "comments as articles": f"<article>{STORY}</article><article>{REMARK * 9}</article><article>{REMARK}</article>",
+    "comments as nested articles": f"<article>{STORY}<section><article>{REMARK * 9}</article></section></article>",
+    "only a teaser as article": f"<div>{STORY}</div><div><article>{REMARK}</article></div>",
+    "comments known by their heading": f"<main>{STORY}<div><h2>12 Comments</h2>{REMARK * 12}</div></main>",
+    "names in camel case": f'<main><p class="cookieBar">Accept</p>{STORY}<div id="commentList">{REMARK}</div></main>',
+    "a story in several boxes": f'<div class="post"><div class="post-header"><h1>Late</h1></div><div>{TOLD}</div>',
+    "an anchor that sounds like furniture": f'<article><h1 id="late-notice">Late</h1><p>{TOLD}</article>',
+    "highlighted code": f'<article><h1>Late</h1><pre><span class="comment">{TOLD}</span></pre></article>',
+}
+
 
 def test_the_scan_finds_the_best_run():
     rng = random.Random(1)
@@ -46,6 +65,19 @@ def test_worked_examples_with_and_without_training(spark):
         assert rows_of(model.extract(pages), "page_id", "text") == list(enumerate(CASES.values()))
 
 
+def test_misleading_layouts_give_the_story_and_nothing_else(spark):
+    pages = frame(spark, "layout string, html string", list(LAYOUTS.items()))
+    for model in (ContentModel(), ContentModel.fit(labelled_by_markup(pages))):
+        assert dict(rows_of(model.extract(pages))) == dict.fromkeys(LAYOUTS, f"Late\n{TOLD}")
+
+
+def test_a_headline_alone_does_not_make_furniture_the_story(spark):
+    notice = f'<div class="cookie-notice"><h1>Your privacy</h1>{REMARK}</div>'
+    beside = f'<div class="sidebar"><h1>About</h1>{REMARK}</div><div>{STORY}</div>'
+    texts = ContentModel().extract(frame(spark, PAGES, [(1, notice), (2, beside)]))
+    assert rows_of(texts) == [(1, ""), (2, f"Late\n{TOLD}")]
+
+
 def test_weights_from_marked_pages_serve_layouts_that_give_no_hint(spark):
     rng, pages, stories = random.Random(3), [], []
     layouts = [
