@@ -7,6 +7,9 @@ from the wanted recall, have their cosine computed.
 A window always holds a fixed share of its line, so counting over a whole table would be quadratic.
 The table is therefore first dealt, several times over, into cells of a fixed mean size by random
 hyperplanes. The chance that a pair shares no cell is part of the same recall budget.
+
+Only a byte for each line travels to the cells. A vector itself, which may be a hundred times that
+size, is fetched only where it has a candidate that no earlier deal has shown it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from depotflow.llm.arrays import lowest_connected, portions
 from depotflow.llm.frames import Columns, Keep, digest, map_groups, map_stream, materialize, workspace
 from depotflow.llm.groups import block_of, into_tiles, with_component_ids
+from depotflow.llm.texts import binary_array, flat_bytes
 from depotflow.operators.graphs import connected_components
 from depotflow.operators.joins import join_totals, salted_join
 from depotflow.operators.keyed import union_batches
@@ -30,8 +34,14 @@ from depotflow.operators.keyed import union_batches
 # A window reaches this many standard deviations of the projected distance of a pair at the threshold.
 _REACH = 1.5
 
-# Each deal shuffles a copy of the table, and a job's shuffles are freed before the next one starts.
-_DEALS_PER_JOB = 3
+# Projections of unit vectors are standard normal, so in these steps a byte holds four standard deviations.
+_STEPS_PER_UNIT = 32
+
+# Each deal shuffles a copy of the sketches, and a job's shuffles are freed before the next one starts.
+_DEALS_PER_JOB = 8
+
+_TILE = ("deal", "cell", "low", "high")
+_SEATS = "deal int, cell bigint, low bigint, high bigint, block bigint, node binary"
 
 
 @dataclass(frozen=True)
@@ -42,7 +52,7 @@ class CollisionPlan:
     planes: int
     deals: int
     lines: int
-    half_width: float
+    half_width: int
     min_collisions: int
 
     @classmethod
@@ -55,47 +65,65 @@ class CollisionPlan:
         deals = math.ceil(math.log(allowed) / math.log(parted)) if parted else 1
         hit = math.erf(_REACH / math.sqrt(2))
         at_most = np.cumsum([math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)])
-        half_width = _REACH * math.sqrt(2 - 2 * min_cosine + 1e-12)
+        # Rounded up, a window keeps every collision that the exact projections would have.
+        half_width = math.ceil(_STEPS_PER_UNIT * _REACH * math.sqrt(2 - 2 * min_cosine + 1e-12))
         return cls(min_cosine, planes, deals, lines, half_width, int(np.searchsorted(at_most, allowed)))
 
-    def cells(self, batch: pa.RecordBatch) -> Columns:
-        """The batch with each vector's cell in every deal. Vectors of different lengths never share one."""
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """Where each vector's direction falls on each line, in whole steps."""
+        directions = np.random.default_rng(2).standard_normal((self.lines, vectors.shape[1]))
+        steps = _STEPS_PER_UNIT * (vectors @ directions.T) / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return np.clip(np.rint(steps), -127, 127).astype(np.int8)
+
+    def sketch(self, batch: pa.RecordBatch) -> Columns:
+        """The batch with each vector's cell in every deal, and its projections. Unequal lengths share no cell."""
         lengths, cells = batch["embedding"].value_lengths().to_numpy(), np.zeros((len(batch), self.deals), np.int64)
+        sketches, edges = np.zeros((len(batch), self.lines), np.int8), np.arange(len(batch) + 1)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
+            vectors = _matrix(batch["embedding"].take(rows))
             normals = np.random.default_rng(1).standard_normal((length, self.deals * self.planes))
-            sides = (_matrix(batch["embedding"].take(rows)) @ normals > 0).reshape(len(rows), self.deals, self.planes)
+            sides = (vectors @ normals > 0).reshape(len(rows), self.deals, self.planes)
             cells[rows] = sides @ (1 << np.arange(self.planes)) + (length << self.planes)
-        return *batch.columns, pa.ListArray.from_arrays(np.arange(len(batch) + 1) * self.deals, cells.ravel())
+            sketches[rows] = self.project(vectors)
+        cells = pa.ListArray.from_arrays(edges * self.deals, cells.ravel())
+        return *batch.columns, cells, binary_array(sketches.ravel(), edges * self.lines)
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For unit vectors, the number of lines on which each of ``others`` lies in each query's window."""
-        directions = np.random.default_rng(2).standard_normal((self.lines, queries.shape[1]))
+        """For projected vectors, the number of lines on which each of ``others`` lies in each query's window."""
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.lines))
         ranks = np.empty(len(others), np.min_scalar_type(len(others)))
-        for centres, line in zip(directions @ queries.T, directions @ others.T):
-            order = np.argsort(line)
+        for centres, line in zip(queries.T.astype(np.int16), others.T):
+            order = np.argsort(line, kind="stable")
             ranks[order] = np.arange(len(order))
-            edges = np.searchsorted(line[order], [centres - self.half_width, centres + self.half_width])
+            edges = np.searchsorted(line[order], [centres - self.half_width, centres + self.half_width + 1])
             first, beyond = edges.astype(ranks.dtype)[:, :, None]
             # Unsigned, a rank below the window wraps round to one above it.
             counts += (ranks - first < beyond - first).view(np.uint8)
         return counts
 
-    def link(self, tile: pa.Table) -> Columns:
-        """Each linked node's number of linked rows in this tile, and a node that it is connected with."""
-        vectors, nodes = _matrix(tile["embedding"].combine_chunks()), tile["node"].combine_chunks()
-        norms, blocks, copies = np.linalg.norm(vectors, axis=1), tile["block"].to_numpy(), tile["copies"].to_numpy()
+    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a tile's rows that collide often enough. A pair counts only in its first common cell."""
         deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-        queries, others, unit = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high), vectors / norms[:, None]
-
-        passed = self.collisions(unit[queries], unit[others]) >= self.min_collisions
+        sketches, blocks = flat_bytes(tile["sketch"])[0].view(np.int8).reshape(len(tile), -1), tile["block"].to_numpy()
+        queries, others = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        passed = self.collisions(sketches[queries], sketches[others]) >= self.min_collisions
         a, b = np.nonzero(np.triu(passed, 1) if low == high else passed)
         a, b = queries[a], others[b]
-        # A pair counts only in the first deal that puts it in one cell.
-        for earlier in tile["cells"].combine_chunks().flatten().to_numpy().reshape(-1, self.deals).T[:deal]:
+        for earlier in tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), deal).T:
             apart = earlier[a] != earlier[b]
             a, b = a[apart], b[apart]
+        return a, b
+
+    def suspects(self, tile: pa.Table) -> Columns:
+        """The seats in this tile of the nodes that have a candidate there. The pairs themselves are never listed."""
+        rows = np.flatnonzero(np.bincount(np.concatenate(self.candidates(tile))))
+        return [tile[name].take(rows) for name in (*_TILE, "block", "node")]
+
+    def link(self, tile: pa.Table) -> Columns:
+        """Each linked node's number of linked rows in this tile, and a node that it is connected with."""
+        vectors, nodes = _matrix(tile["embedding"].combine_chunks()), tile["node"].combine_chunks()
+        norms, copies, (a, b) = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy(), self.candidates(tile)
         linked = np.zeros(len(a), bool)
         for part in portions(np.full(len(a), vectors.shape[1]), 1 << 18):
             dots = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
@@ -115,19 +143,21 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
 
 def _compare(nodes: DataFrame, plan: CollisionPlan, block_rows: int, keep: Keep) -> DataFrame:
     """The results of ``CollisionPlan.link`` for all tiles of all cells."""
-    # Cells are sized on the ids alone, so that each copy of a vector is shuffled only once.
     blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
     places = nodes.select("node", F.posexplode("cells").alias("deal", "cell"))
     crowded = join_totals(places, ["deal", "cell"], ["node"], blocks, having="blocks > 1").groupBy("node")
     crowded = crowded.agg(F.map_from_entries(F.collect_list(F.struct("deal", "blocks"))).alias("blocks"))
-    nodes, found = keep(nodes.join(crowded, "node", "left")), []
+    sketches, found = keep(nodes.select("node", "cells", "sketch").join(crowded, "node", "left")), []
 
     deal, blocks = F.col("deal"), F.coalesce(F.try_element_at("blocks", "deal"), F.lit(1))
+    earlier_cells = F.slice("cells", 1, deal)
     for first in range(0, plan.deals, _DEALS_PER_JOB):
-        dealt = nodes.withColumn("deal", F.explode(F.lit(list(range(first, plan.deals))[:_DEALS_PER_JOB])))
-        tiles = into_tiles(dealt.withColumn("cell", F.get("cells", deal)), block_of(blocks), blocks).drop("blocks")
-        links = map_groups(tiles, ["deal", "cell", "low", "high"], plan.link, "node binary, links bigint, b binary")
-        found.append(keep(links))
+        dealt = sketches.withColumn("deal", F.explode(F.lit(list(range(first, plan.deals))[:_DEALS_PER_JOB])))
+        tiles = into_tiles(dealt.withColumn("cell", F.get("cells", deal)), block_of(blocks), blocks)
+        tiles = tiles.select(*_TILE, "block", "node", "sketch", earlier_cells.alias("cells"))
+        suspects = keep(map_groups(tiles, _TILE, plan.suspects, _SEATS))
+        tiles = suspects.join(nodes, "node").withColumn("cells", earlier_cells)
+        found.append(keep(map_groups(tiles, _TILE, plan.link, "node binary, links bigint, b binary")))
     return union_batches(found)
 
 
@@ -148,12 +178,14 @@ def near_duplicate_vectors(
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     node = F.when(F.col("usable"), digest("embedding")).otherwise(digest("vec_id", "usable"))
+    vectors = embeddings.select("vec_id", "embedding", usable.alias("usable")).withColumn("node", node)
     with workspace(embeddings.sparkSession) as keep:
-        rows = keep(embeddings.select("vec_id", "embedding", usable.alias("usable")).withColumn("node", node))
-        nodes = rows.where("usable").groupBy("node")
-        nodes = keep(nodes.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
-        plan = CollisionPlan.calibrated(nodes.count(), min_cosine, recall, lines, cell_rows)
-        nodes = keep(map_stream(nodes, partial(map, plan.cells), "cells array<bigint>", nodes.columns))
+        rows = keep(vectors.drop("embedding"))
+        distinct = rows.where("usable").select("node").distinct().count()
+        plan = CollisionPlan.calibrated(distinct, min_cosine, recall, lines, cell_rows)
+        nodes = vectors.where("usable").groupBy("node")
+        nodes = nodes.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        nodes = keep(map_stream(nodes, partial(map, plan.sketch), "cells array<bigint>, sketch binary", nodes.columns))
         found = _compare(nodes, plan, 2 * cell_rows, keep)
 
         links = found.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))

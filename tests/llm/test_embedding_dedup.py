@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from depotflow.llm.embedding_dedup import CollisionPlan, near_duplicate_vectors
+from depotflow.llm.frames import map_groups
 from tests.frames import rows_of
 from tests.llm.corpus import CLASHING, lowest_reachable
 
@@ -46,12 +47,26 @@ def test_recall_at_the_threshold_is_as_calibrated(spark):
 
 
 def test_few_unrelated_pairs_reach_the_count():
-    vectors = unit(np.random.default_rng(3).standard_normal((600, 64)))
     plan = CollisionPlan.calibrated(600, 0.95, 0.999, 32, 512)
+    vectors = plan.project(np.random.default_rng(3).standard_normal((600, 64)))
     assert (plan.collisions(vectors[:300], vectors[300:]) >= plan.min_collisions).mean() < 0.001
     assert (plan.collisions(vectors, vectors).diagonal() == 32).all()
 
 
+def test_a_vector_travels_only_to_the_first_cell_in_which_it_has_a_candidate(spark, monkeypatch):
+    rng, sent = np.random.default_rng(4), []
+    spread = unit(rng.standard_normal((1000, 64)))
+
+    def counting(rows, *arguments):
+        sent.append(rows.count() if "embedding" in rows.columns else 0)
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("depotflow.llm.embedding_dedup.map_groups", counting)
+    rows = table(spark, list(enumerate(np.vstack([spread, turned(rng, spread[:100], 0.99)]).tolist())))
+    assert near_duplicate_vectors(rows, lines=64, cell_rows=128).where("n_links = 1").count() == 200
+    assert 200 <= sum(sent) <= 220
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
