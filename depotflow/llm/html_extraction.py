@@ -73,16 +73,20 @@ class _Page:
 
     def _own_article(self) -> int | None:
         """The start of the article that is no comment or teaser: that with headline and text, or else the longest."""
-        articles, longest_outside = Counter(), 0
+        articles, outside, headed = Counter(), Counter(), {box.story for box in self._headlines}
         for box, place in self._box_places.items():
             if place & markup.ARTICLE:
                 articles[box.story] += self._plain_words[box]
             else:
-                longest_outside = max(longest_outside, self._plain_words[box])
-        headed = {box.story for box in self._headlines}
+                outside[box] = self._plain_words[box]
         own = max(articles, key=lambda start: (start in headed and articles[start] > 0, articles[start]), default=None)
-        is_teaser = headed and headed.isdisjoint(articles) and articles[own] < longest_outside
-        return None if is_teaser else own
+        if own is None or not headed.isdisjoint(articles):
+            return own
+        # The articles are only teasers if the headline leads into a longer text outside them.
+        for box, words in outside.most_common(1):
+            if words > articles[own] and (box in self._headlines or box.parent in self._headlines and box.start < own):
+                return None
+        return own
 
     def _marked_zones(self, places: Sequence[int], boxes: Sequence[markup.Box]) -> list[str]:
         if (article := self._own_article()) is not None:
@@ -170,8 +174,10 @@ class ContentModel:
         """Each row of ``pages`` with its main ``text`` in place of its ``html``.
 
         Character references are decoded, white space within a block becomes one space, and the
-        trimmed blocks are joined by line breaks; ``<br>`` ends a block. Null html, or html without a
-        word outside its furniture, gives an empty text. Pages of any size are read whole, however
+        trimmed blocks are joined by line breaks; ``<br>`` ends a block. Of several article elements
+        only the page's own counts as content; the others are taken for comments or teasers.
+
+        Null html, or html of nothing but furniture, gives an empty text. Pages of any size are read whole, however
         broken, and of equally good runs the first wins. Rows are independent, so repeated ones give
         the same text. Other columns pass unchanged, nulls included, except that one named ``text``
         is replaced, and an empty table gives an empty one.

@@ -80,8 +80,10 @@ def _place_inside(name: str, attributes: str, place: int, is_wrapper: bool) -> i
         return place & ~(FURNITURE | DOUBTFUL) | MAIN
     # Classes in code are those of a syntax highlighter, and the id of a heading is made of its own words.
     keys = () if place & CODE else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
-    names = [each for key in keys for each in values.get(key, "").split() if not each.startswith(_DESCRIPTIONS)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    names = " ".join(values.get(key, "") for key in keys).split()
+    names = " ".join(each for each in names if not each.lower().startswith(_DESCRIPTIONS))
+    # A name in camel case is read both ways: "cookieBar" tells by a part, and "sideBar" as a whole.
+    words = {word.lower() for word in _NAME_WORD.findall(f"{names} {names.lower()}")}
     place |= _PLACES.get(name, 0) | (STORY if words & _STORY_WORDS else 0)
     is_site_header = (name == "header" or "header" in words) and not place & (ARTICLE | MAIN | STORY)
     if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS or is_site_header:

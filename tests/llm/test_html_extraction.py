@@ -26,6 +26,7 @@ CASES = {
     <div><div>Tiny</div></div>""": (
         "A story\nIt has a link in its first paragraph.\nAnd it has a second one."
     ),
+    "<h1>Site</h1><article><p>A short story.</article><div>A remark that is longer than that</div>": "A short story.",
     "<article></b></div><p>Cut off here <a href='": "Cut off here",
     "<form><div><h1>word</h1>" * 20_000 + "<main>story": "story",
     "<article>" + "<p><b>word " * 20_000: "\n".join(["word"] * 20_000),
@@ -44,6 +45,7 @@ LAYOUTS = {
     "only a teaser as article": f"<div>{STORY}</div><div><article>{REMARK}</article></div>",
     "comments known by their heading": f"<main>{STORY}<div><h2>12 Comments</h2>{REMARK * 12}</div></main>",
     "names in camel case": f'<main><p class="cookieBar">Accept</p>{STORY}<div id="commentList">{REMARK}</div></main>',
+    "one word in camel case": f'<main>{STORY}<div class="sideBar">{REMARK}</div></main>',
     "a story in several boxes": f'<div class="post"><div class="post-header"><h1>Late</h1></div><div>{TOLD}</div>',
     "an anchor that sounds like furniture": f'<article><h1 id="late-notice">Late</h1><p>{TOLD}</article>',
     "highlighted code": f'<article><h1>Late</h1><pre><span class="comment">{TOLD}</span></pre></article>',
