@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -17,10 +18,15 @@ from depotflow.session import checkpoint
 FIRST_REPORT_DAY = date(2020, 3, 1)
 
 
-def date_spine(spark: SparkSession, start: date = FIRST_REPORT_DAY, end: date | None = None) -> DataFrame:
-    """Every ``day`` from ``start`` to ``end`` (by default yesterday); none if the end comes first."""
+def days_between(start: date = FIRST_REPORT_DAY, end: date | None = None) -> list[date]:
+    """Every day from ``start`` to ``end`` (by default yesterday); none if the end comes first."""
     end = end or date.today() - timedelta(days=1)
-    offsets = spark.range(0, max((end - start).days + 1, 0), numPartitions=1)
+    return list(map(date.fromordinal, range(start.toordinal(), end.toordinal() + 1)))
+
+
+def date_spine(spark: SparkSession, start: date = FIRST_REPORT_DAY, end: date | None = None) -> DataFrame:
+    """The ``days_between`` two days, as a column ``day``."""
+    offsets = spark.range(0, len(days_between(start, end)), numPartitions=1)
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
 
 
@@ -51,6 +57,13 @@ def collect_days(days: DataFrame) -> list[date]:
     return sorted(row.day for row in days.select("day").collect())
 
 
+def bytes_per_day(keys: DataFrame, day_column: str) -> Counter[date]:
+    """For each day, no less than the bytes that its rows of ``keys``, which has no nested column, take in a join."""
+    sizes = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in keys.dtypes if kind in ("string", "binary"))
+    size = F.expr(" + ".join([f"{16 * (len(keys.columns) + 1)}L", *sizes]))
+    return Counter(dict(keys.groupBy(calendar_day(keys, day_column).alias("day")).agg(F.sum(size)).dropna().collect()))
+
+
 def shifted_days(days: Iterable[date], *offsets: int) -> set[date]:
     """Each of ``days`` moved by each of ``offsets``, without leaving the calendar."""
     ordinals = {day.toordinal() + offset for day in days for offset in offsets}
@@ -72,24 +85,30 @@ def on_days(column: str, days: Iterable[date]) -> Column:
 
 @dataclass(frozen=True)
 class DayGroups:
-    """Groups of rows, such as a route on a day: ``pairs`` of a key and a ``day``, and the ``days`` among them."""
+    """Groups of rows, such as a route on a day: ``pairs`` of a key and a ``day``, and their ``sizes`` by day."""
 
     pairs: DataFrame
-    days: set[date]
+    sizes: Counter[date]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, day_column: str) -> DayGroups:
         """The groups that ``rows`` touch."""
         pairs = checkpoint(rows.select(key, calendar_day(rows, day_column).alias("day")).dropna().distinct())
-        return cls(pairs, set(collect_days(loaded_dates(pairs, "day"))))
+        return cls(pairs, bytes_per_day(pairs, "day"))
+
+    @property
+    def days(self) -> set[date]:
+        return set(self.sizes)
 
     def __or__(self, other: DayGroups) -> DayGroups:
-        return DayGroups(self.pairs.unionByName(other.pairs), self.days | other.days)
+        return DayGroups(self.pairs.unionByName(other.pairs), self.sizes + other.sizes)
 
     def shifted(self, *offsets: int) -> DayGroups:
         """The same keys, with each day moved by each of ``offsets``."""
-        moved = F.explode(F.array(*(F.date_add("day", offset) for offset in offsets)))
-        return DayGroups(self.pairs.withColumn("day", moved), shifted_days(self.days, *offsets))
+        moved, sizes = F.explode(F.array(*(F.date_add("day", offset) for offset in offsets))), Counter()
+        for day, size in self.sizes.items():
+            sizes.update(dict.fromkeys(shifted_days([day], *offsets), size))
+        return DayGroups(self.pairs.withColumn("day", moved), sizes)
 
     def inside(self, rows: DataFrame, day_column: str) -> DataFrame:
         return self._join(rows, day_column, "left_semi")

@@ -42,36 +42,37 @@ def pair_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return marked(stored, "old").join(marked(batch, "new"), list(keys), "full_outer")
 
 
-def merge_by_key(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str] = (),
-    candidates: DataFrame | None = None,
-) -> DataFrame:
-    """The table after an upsert of ``batch``, which has one row per key.
+def split_by_key(stored: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key is not a row of ``wanted``, and those whose key is."""
+    return stored.join(wanted, wanted.columns, "left_anti"), stored.join(wanted, wanted.columns, "left_semi")
 
-    New keys are inserted. For a stored key, each column that the batch supplies is overwritten,
-    even with null, and the others stay. Nothing is deleted.
 
-    With ``version`` columns, a batch row does not replace a stored row of a higher version, so
-    that batches can be applied in any order. A stored row without a version is always replaced.
+def upserted_rows(matched: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """The row that each key of ``batch`` has after ``merge_by_key``, given the stored rows of those keys.
 
-    Stored rows only meet the batch's keys, so they are not shuffled when those can be broadcast.
-    ``candidates`` may give just those of its keys that can be stored, if they are cheaper to get.
+    These are read only if the batch lacks a column or has a ``version``.
     """
-    keys, unknown = list(keys), set(batch.columns) - set(stored.columns)
-    if unknown:
+    if unknown := set(batch.columns) - set(matched.columns):
         raise ValueError(f"the table has no columns {sorted(unknown)}")
-
-    candidates = batch.select(*keys) if candidates is None else candidates
-    untouched, matched = (stored.join(candidates, keys, how) for how in ("left_anti", "left_semi"))
-    if unsupplied := [name for name in stored.columns if name not in batch.columns]:
-        batch = batch.join(matched.select(*keys, *unsupplied), keys, "left")
+    if unsupplied := [name for name in matched.columns if name not in batch.columns]:
+        batch = batch.join(matched.select(*keys, *unsupplied), list(keys), "left")
     if version:
         contenders = union_batches([matched, batch.withColumn("_is_new", F.lit(True))])
         batch = last_write_wins(contenders, keys, [*version, "_is_new"]).drop("_is_new")
-    return untouched.unionByName(batch).select(*stored.columns)
+    return batch
+
+
+def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """The table after an upsert of ``batch``, which has one row per key.
+
+    New keys are inserted. For a stored key, each column that the batch supplies is overwritten,
+    even with null, and the others stay. Nothing is deleted.
+
+    With ``version`` columns, a batch row does not replace a stored row of a higher version, so
+    that batches can be applied in any order. A stored row without a version is always replaced.
+    """
+    untouched, matched = split_by_key(stored, batch.select(*keys))
+    return untouched.unionByName(upserted_rows(matched, batch, keys, version)).select(*stored.columns)
 
 
 def key_usage(batch: DataFrame, stored: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:

@@ -4,6 +4,9 @@ Overwriting partitions in place loses rows if a job stops between removing the o
 in the new. So Spark writes the partitions that change to a new folder, ``data/<write id>``, and
 one small file, ``versions/<number>.json``, then says which write holds each partition. Until that
 file exists, readers see the table as it was.
+
+Most rows of a rewritten partition do not change. They are *carried* over: filtered by a broadcast
+of the keys that do change, and written by the tasks that read them. Only the batch is shuffled.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,12 +26,15 @@ from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
 from depotflow.folder import Folder
-from depotflow.operators.days import DayGroups, loaded_dates, on_days
-from depotflow.operators.keyed import merge_by_key, union_batches
+from depotflow.operators.days import DayGroups, bytes_per_day, days_between, loaded_dates, on_days
+from depotflow.operators.keyed import split_by_key, union_batches, upserted_rows
 from depotflow.schemas import TableSpec
-from depotflow.sinks.partitions import Period, read_partitions, write_partitions
+from depotflow.sinks.partitions import Period, full_tasks, read_partitions, write_partitions
 from depotflow.sinks.table import KeyedTable
 
+# Each partition costs a task one more file, however few its rows.
+_PARTITIONS_PER_TASK = 4
+
 
 class _Version(NamedTuple):
     number: int
@@ -36,16 +44,37 @@ class _Version(NamedTuple):
     spec: TableSpec
 
 
+class _Stored(NamedTuple):
+    """The rows of the partitions that a write touches."""
+
+    # Those with a key of the batch.
+    matched: DataFrame
+    # The others: still in the tasks that read them, or shuffled because their partition had too many keys.
+    carried: DataFrame
+    shuffled: DataFrame
+
+
 class ParquetTable(KeyedTable):
     """A keyed table for one writer at a time. A write costs only the partitions that it touches.
 
     ``period`` applies when the table is created; an existing table keeps its own. It also keeps
     the columns that other writers have stored and ``spec`` does not list.
+
+    A write broadcasts at most ``broadcast_bytes`` of keys, starting with the partitions that get the
+    fewest. The other partitions, such as a big day that is loaded again, meet theirs in a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, period: Period = Period.DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        path: str,
+        period: Period = Period.DAY,
+        broadcast_bytes: int = 64 << 20,
+    ):
         super().__init__(spark, spec)
         self.path = path
+        self.broadcast_bytes = broadcast_bytes
         self._period = Period(period)
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -63,6 +92,12 @@ class ParquetTable(KeyedTable):
         days = [date.fromisoformat(name.removeprefix("day=")) for name in version.write_of_partition]
         return self.spark.createDataFrame(pa.table({"day": pa.array(days, pa.date32())}))
 
+    def missing_days(self, start: date, end: date | None) -> list[date]:
+        version = self._current()
+        if version.period is not Period.DAY:
+            return super().missing_days(start, end)
+        return [day for day in days_between(start, end) if Period.DAY.partition(day) not in version.write_of_partition]
+
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now. Any other folder under ``data`` is history."""
         version = self._current()
@@ -85,31 +120,34 @@ class ParquetTable(KeyedTable):
         With ``keep_later``, the table must store the ``order`` columns, and a stored row that comes
         later than the batch's is spared. Batches can then be applied in any order.
         """
-        version = self._current()
-        is_empty = not version.write_of_partition
-        days = [] if is_empty else self.days_of(batch)
-        if days or is_empty:
-            touched, keys = version.period.partitions(days), self.spec.keys
-            stored_days = [day for day in days if version.period.partitions([day]) <= version.write_of_partition.keys()]
-            candidates = self.conform(batch.where(on_days(self.spec.day_column, stored_days)).select(*keys)).distinct()
-            stored, winners = self._read(version, touched), self._winners(batch, order)
-            merged = merge_by_key(stored, winners, keys, order if keep_later else (), candidates)
-            self._write(version, merged, replaced=touched)
+        version, winners = self._current(), self._winners(batch, order)
+        keys = self.conform(batch.select(*self.spec.keys))
+        sizes = bytes_per_day(keys, self.spec.day_column) if version.write_of_partition else {}
+        if sizes or not version.write_of_partition:
+            stored = self._split(version, keys, self.spec.day_column, sizes, split_by_key)
+            changed = upserted_rows(stored.matched, winners, self.spec.keys, order if keep_later else ())
+            self._write(version, changed.unionByName(stored.shuffled), version.period.partitions(sizes), stored.carried)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make the ``rows`` that fall on ``days`` the whole content of those days. Other days stay as they are."""
         version = self._current()
         if touched := version.period.partitions(days):
             is_replaced = on_days(self.spec.day_column, days)
-            others = self._read(version, () if version.period is Period.DAY else touched).where(~is_replaced)
-            self._write(version, union_batches([others, self.conform(rows).where(is_replaced)]), replaced=touched)
+            others = self._carry(version, () if version.period is Period.DAY else touched).where(~is_replaced)
+            self._write(version, self.conform(rows).where(is_replaced), touched, others)
 
     def replace_groups(self, rows: DataFrame, groups: DayGroups) -> None:
         """Make the ``rows`` that fall in ``groups`` the whole content of those groups. Others stay as they are."""
         version, day_column = self._current(), self.spec.day_column
+
+        def split(stored: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+            some = DayGroups(pairs, groups.sizes)
+            return some.outside(stored, day_column), some.inside(stored, day_column)
+
         if touched := version.period.partitions(groups.days):
-            others = groups.outside(self._read(version, touched), day_column)
-            self._write(version, union_batches([others, groups.inside(self.conform(rows), day_column)]), touched)
+            stored = self._split(version, groups.pairs, "day", groups.sizes, split)
+            fresh = groups.inside(self.conform(rows), day_column)
+            self._write(version, union_batches([fresh, stored.shuffled]), touched, stored.carried)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
@@ -134,11 +172,48 @@ class ParquetTable(KeyedTable):
     def _read(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
         return read_partitions(self.spark, version.spec, self._folders(version, partitions))
 
-    def _write(self, base: _Version, rows: DataFrame, replaced: Collection[str]) -> None:
-        write_id = uuid.uuid4().hex
+    def _carry(self, version: _Version, partitions: Collection[str]) -> DataFrame:
+        """Read by a number of tasks that does not follow that of the files, so that small files cannot pile up."""
+        rows = self._read(version, partitions)
+        return rows.coalesce(max(full_tasks(rows), len(partitions) // _PARTITIONS_PER_TASK))
+
+    def _split(
+        self,
+        version: _Version,
+        keys: DataFrame,
+        day_column: str,
+        sizes: Mapping[date, int],
+        split: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+    ) -> _Stored:
+        """``split`` the stored rows on the days of ``keys``, which has ``sizes`` bytes on each day."""
+        weights = Counter()
+        for day, size in sizes.items():
+            weights[version.period.partition(day)] += size
+        names = sorted(weights.keys() & version.write_of_partition.keys(), key=lambda name: (weights[name], name))
+        fitting = sum(total <= self.broadcast_bytes for total in accumulate(map(weights.get, names)))
+        light, heavy = set(names[:fitting]), set(names[fitting:])
+
+        def keys_in(partitions: set[str]) -> DataFrame:
+            days = [day for day in sizes if version.period.partition(day) in partitions]
+            return keys.where(on_days(day_column, days))
+
+        matched = carried = shuffled = version.spec.no_rows(self.spark)
+        if light:
+            carried, matched = split(self._carry(version, light), F.broadcast(keys_in(light)))
+        if heavy:
+            shuffled, also_matched = split(self._read(version, heavy), keys_in(heavy).distinct())
+            matched = matched.unionByName(also_matched)
+        return _Stored(matched, carried, shuffled)
+
+    def _write(
+        self, base: _Version, rows: DataFrame, replaced: Collection[str], carried: DataFrame | None = None
+    ) -> None:
+        write_id, supplied = uuid.uuid4().hex, rows.columns
         folder = f"{self.path}/data/{write_id}"
-        required = {key: F.expr(f"coalesce(`{key}`, raise_error('null key column {key}'))") for key in self.spec.keys}
-        write_partitions(rows.withColumns(required), self.spec.day_column, base.period, folder)
+        values = {name: f"`{name}`" for name in supplied}
+        values |= {key: f"coalesce(`{key}`, raise_error('null key column {key}'))" for key in self.spec.keys}
+        columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in base.spec.columns.items())
+        write_partitions(rows.selectExpr(*columns), self.spec.day_column, base.period, folder, carried)
 
         written = {name: write_id for name in Folder(self.spark, folder).names() if name.startswith(base.period)}
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}

@@ -21,9 +21,12 @@ class Period(StrEnum):
     DAY = "day"
     MONTH = "month"
 
+    def partition(self, day: date) -> str:
+        """The name of the partition folder that holds ``day``."""
+        return f"{self}={day if self is Period.DAY else day.replace(day=1)}"
+
     def partitions(self, days: Iterable[date]) -> set[str]:
-        """The names of the partition folders that hold ``days``."""
-        return {f"{self}={day if self is Period.DAY else day.replace(day=1)}" for day in days}
+        return set(map(self.partition, days))
 
 
 def partition_days(name: str) -> list[date]:
@@ -35,19 +38,31 @@ def partition_days(name: str) -> list[date]:
     return [first.replace(day=number + 1) for number in range(monthrange(first.year, first.month)[1])]
 
 
-def write_partitions(rows: DataFrame, day_column: str, period: Period, folder: str) -> None:
+def write_partitions(
+    rows: DataFrame, day_column: str, period: Period, folder: str, carried: DataFrame | None = None
+) -> None:
     """Add rows to the partitions under ``folder``.
 
     Every task writes a file for each partition that it has rows of. Months are few enough for that.
     Days are rebalanced first, which splits a big day over many tasks and gives a small one to one.
+    ``carried`` rows come from files that are partitioned already, so the tasks that read them write them.
     """
+    day = F.col(day_column).cast("date")
+    partition = day if period is Period.DAY else month_start(day)
+    placed = rows.withColumn(period.value, partition)
     if period is Period.DAY:
-        placed = rows.withColumn("day", F.col(day_column).cast("date")).hint("rebalance", "day")
-    else:
-        placed = rows.withColumn("month", month_start(F.col(day_column).cast("date")))
+        placed = placed.hint("rebalance", "day")
+    if carried is not None:
+        placed = placed.unionByName(carried.withColumn(period.value, partition))
     placed.write.partitionBy(period.value).parquet(folder, mode="append")
 
 
+def full_tasks(scan: DataFrame) -> int:
+    """How many tasks the files of a scan would fill. Spark itself makes at least one for each idle core."""
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size // scan.sparkSession._jconf.filesMaxPartitionBytes() + 1
+
+
 def read_partitions(spark: SparkSession, schema: Schema, folders: Iterable[str]) -> DataFrame:
     """Read all that lies under the given folders, of which there may be none. No other folder is listed."""
     paths = sorted(map(literal_path, folders))

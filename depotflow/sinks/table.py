@@ -7,12 +7,17 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.operators.constraints import refuse, split_on_reason
-from depotflow.operators.days import collect_days, loaded_dates
+from depotflow.operators.days import collect_days, loaded_dates, missing_dates, on_days
 from depotflow.operators.keyed import flag_repeats, last_write_wins
-from depotflow.schemas import TableSpec
+from depotflow.schemas import Schema, TableSpec
 from depotflow.session import checkpoint
+from depotflow.sinks.journal import Journal
+
+# The reason of a repeat that is no fault of the input: the very row that an earlier append stored.
+APPENDED_BEFORE = "appended_before"
 
 
 class KeyedTable(ABC):
@@ -30,6 +35,10 @@ class KeyedTable(ABC):
     def loaded_dates(self) -> DataFrame:
         """Each ``day`` on which the table has a row."""
 
+    def missing_days(self, start: date, end: date | None) -> list[date]:
+        """The days from ``start`` to ``end``, or to yesterday, on which the table has no row."""
+        return collect_days(missing_dates(self.loaded_dates(), "day", start, end))
+
     @abstractmethod
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only its rows on ``days``."""
@@ -44,15 +53,30 @@ class KeyedTable(ABC):
         """
 
     def append_strict(
-        self, batch: DataFrame, position: Sequence[str], on_repeats: Callable[[DataFrame], object] = refuse
+        self,
+        batch: DataFrame,
+        position: Sequence[str],
+        on_repeats: Callable[[DataFrame], object] = refuse,
+        receipts: Journal | None = None,
     ) -> None:
         """Append the first row, by the unique ``position`` columns, of each new key. Stored rows never change.
 
         The other rows go to ``on_repeats`` beforehand. By default any of them raises, and nothing is written.
+
+        ``receipts`` records the position and values of each appended row. If the same row comes
+        again, its reason is ``APPENDED_BEFORE``, so that a repeated run can be told from a real clash.
         """
-        judged = checkpoint(flag_repeats(batch, self.read(self.days_of(batch)), self.spec.keys, position))
+        days = self.days_of(batch)
+        judged = checkpoint(flag_repeats(batch, self.read(days), self.spec.keys, position))
         new, repeats = split_on_reason(judged)
+        receipt = new.select(*position, *(name for name in self.spec.columns if name not in position))
+        if receipts is not None and receipts.exists():
+            known = receipts.read(Schema(receipts.path, dict(receipt.dtypes)))
+            repeats = _mark_appended(repeats, known.where(on_days(self.spec.day_column, days)))
         on_repeats(repeats)
+        # Receipts come first: one without its row changes nothing, as only repeats are looked up.
+        if receipts is not None:
+            receipts.add(receipt)
         self.upsert(new.select(*self.spec.columns))
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -71,3 +95,10 @@ class KeyedTable(ABC):
         """One row per key in the table's types, without the columns that only served to order the batch."""
         winners = last_write_wins(batch, self.spec.keys, order) if order else batch
         return self.conform(winners.drop(*(name for name in order if name not in self.spec.columns)))
+
+
+def _mark_appended(repeats: DataFrame, receipts: DataFrame) -> DataFrame:
+    row = F.struct(*receipts.columns).alias("receipt")
+    known = receipts.select(row, F.lit(APPENDED_BEFORE).alias("known")).distinct()
+    marked = repeats.select("*", row).join(known, "receipt", "left")
+    return marked.withColumn("reason", F.coalesce("known", "reason")).select(*repeats.columns)

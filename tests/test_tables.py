@@ -222,7 +222,7 @@ def test_an_upsert_has_no_full_outer_join_and_new_days_have_no_join(spark, wareh
     plans, write = [], parquet.write_partitions
 
     def note_plan(rows, *arguments):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        plans.append(rows.unionByName(arguments[-1])._jdf.queryExecution().executedPlan().toString())
         write(rows, *arguments)
 
     monkeypatch.setattr(parquet, "write_partitions", note_plan)
