@@ -5,19 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depotflow.functions.labels import ROUTE_NAMES
 from depotflow.layouts import dispatch
 from depotflow.operators.constraints import refuse, split_on_reason
 from depotflow.operators.keyed import union_batches
 from depotflow.operators.sheets import ROW
-from depotflow.schemas import OPERATORS
+from depotflow.schemas import CELLS, OPERATORS, Schema
 from depotflow.session import checkpoint, stage
+from depotflow.sinks.table import APPENDED_BEFORE
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.workbooks import only_cells, scan_files, scan_workbook_cells, unreadable_files
 
 LOAD = "dispatch"
 
+# Each row that a load has appended, with the place in its workbook that it came from.
+RECEIPTS = Schema("dispatch_rows", {**{name: CELLS.columns[name] for name in ROW}, **OPERATORS.columns})
+
 
 def load_operator_assignments(
     warehouse: Warehouse,
@@ -29,10 +34,12 @@ def load_operator_assignments(
     """Append the assignments in one workbook, or in those directly in a folder. Stored rows never change.
 
     The first row of each new key is loaded. Repeats, keys already stored, rows that cannot be
-    stored and unreadable files go to the quarantine, so a second run adds nothing.
+    stored and unreadable files go to the quarantine. A row that an earlier run stored is passed over
+    while its file name, place and values are the same. So a second run changes neither table nor
+    quarantine, and a workbook that is sent again with one more day adds only that day.
 
-    With ``fail_on_repeats`` a repeated or stored key fails the load instead, and with ``strict``
-    any rejected input does. Either way nothing is written.
+    With ``fail_on_repeats`` a repeated or stored key fails the load instead, even in a second run,
+    and with ``strict`` any rejected input does. Either way nothing is written.
     """
     files = scan_files(warehouse.spark, path)
     decoded = stage(scan_workbook_cells(files, dispatch.DATED_SHEET, width=len(dispatch.COLUMNS)))
@@ -41,6 +48,7 @@ def load_operator_assignments(
     def set_aside(repeats: DataFrame) -> None:
         if fail_on_repeats:
             refuse(repeats)
-        warehouse.set_aside(LOAD, union_batches([unfit, repeats, unreadable_files(decoded)]), strict)
+        faults = repeats if strict else repeats.where(F.col("reason") != APPENDED_BEFORE)
+        warehouse.set_aside(LOAD, union_batches([unfit, faults, unreadable_files(decoded)]), strict)
 
-    warehouse.table(OPERATORS).append_strict(storable, ROW, on_repeats=set_aside)
+    warehouse.table(OPERATORS).append_strict(storable, ROW, set_aside, warehouse.journal(RECEIPTS.name))

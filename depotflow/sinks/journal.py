@@ -28,17 +28,17 @@ class Journal:
             rows.write.parquet(folder, mode="append")
         return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
-    def add_new(self, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Write the rows that no entry holds yet, and return them. Copies within ``rows`` all count.
+    def add_new(self, rows: DataFrame, day_column: str | None = None, entry: str | None = None) -> DataFrame:
+        """As ``add``, but only the rows that no entry holds yet. Copies within ``rows`` all count.
 
         Given a ``day_column`` that is never null, only the history of the rows' own days is compared.
         """
         if not self.exists():
-            return self.add(rows)
+            return self.add(rows, entry)
         history = self.read(Schema(self.path, dict(rows.dtypes)))
         if day_column:
             history = history.where(on_days(day_column, collect_days(loaded_dates(rows, day_column))))
-        return self.add(rows.exceptAll(history))
+        return self.add(rows.exceptAll(history), entry)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()

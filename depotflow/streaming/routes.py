@@ -62,7 +62,7 @@ def start_hourly_boardings(warehouse: Warehouse, lines: DataFrame, every: str |
         good, rejected = RIDERSHIP_FEED.check(batch, staged=True)
         reported, quarantine = warehouse.day_log(REPORTED_COUNTS), warehouse.quarantine(RIDERSHIP_FEED.name)
         entry = f"{HOURLY_BOARDINGS.name}-{batch_id}"
-        writes = partial(reported.add, good, "route"), partial(quarantine.add, rejected, entry)
+        writes = partial(reported.add, good, "route"), partial(quarantine.add_new, rejected, "report_date", entry)
         touched, _ = run_together(warehouse.spark, *writes)
         warehouse.parquet_table(HOURLY_BOARDINGS).replace_groups(hourly_boardings(reported.read(touched)), touched)
 

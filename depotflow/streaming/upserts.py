@@ -29,7 +29,7 @@ def start_feed_upsert(warehouse: Warehouse, lines: DataFrame, feed: Feed, every:
         good, rejected = feed.check(batch, staged=True)
         return Checked(with_write_order(good), rejected)
 
-    return _start_upsert(warehouse, feed.name, lines, check, feed.traced_table, LINE_ID, every)
+    return _start_upsert(warehouse, feed.name, lines, check, feed.traced_table, LINE_ID, every, "report_date")
 
 
 def start_ferry_upsert(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -55,6 +55,7 @@ def _start_upsert(
     spec: TableSpec,
     order: Sequence[str],
     every: str | None,
+    reject_day: str | None = None,
 ) -> StreamingQuery:
     name, table = f"{load}_upsert", warehouse.parquet_table(spec)
 
@@ -64,7 +65,7 @@ def _start_upsert(
         run_together(
             warehouse.spark,
             lambda: table.upsert(good, order, keep_later=True),
-            lambda: warehouse.quarantine(load).add(rejected, f"{name}-{batch_id}"),
+            lambda: warehouse.quarantine(load).add_new(rejected, reject_day, f"{name}-{batch_id}"),
         )
 
     return start_stream(warehouse, name, stream, handle, every)
