@@ -1,6 +1,6 @@
 """Half-open spans of wall-clock time.
 
-Spans are cut at midnight before anything else, so a window never holds more than one day of a key.
+Spans are cut into days or slices before anything else, so a window never holds the whole history of a key.
 """
 
 from __future__ import annotations
@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions import ColumnOrName, as_column
+from depotflow.functions.clock import HOUR_S, epoch_seconds
+from depotflow.operators.keyed import union_batches
+
+# A slice of time is a cell of level 0, and 64 cells make one of the next level. The levels span any timestamp.
+_LEVEL_BITS, _LAST_PLACE, _LEVELS = 6, 63, 8
 
 
 def last_instant(end: ColumnOrName) -> Column:
@@ -54,3 +59,62 @@ def trim_overlaps(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .drop("covered_to")
     )
+
+
+def latest_covering(
+    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str, slice_s: int = HOUR_S
+) -> DataFrame:
+    """Give each point the latest ``start`` among its key's spans that cover the instant ``at``; null if none does.
+
+    Points and spans meet in slices of ``slice_s`` seconds. A long span is held as a few cells of
+    ever coarser levels, and these are handed down only to the slices that have a point. So a span
+    of a thousand years costs a few hundred rows, and spans that overlap are never paired with points.
+    """
+    first, last, own = (F.floor(epoch_seconds(instant) / slice_s) for instant in (start, end, at))
+    spans = spans.where(F.isnotnull(key) & (F.col(end) > F.col(start)))
+    spans = spans.select(key, start, end, first.alias("first"), last.alias("last"))
+    asking, cells = points.withColumn("slice", own), _inner_cells(spans).select(key, "level", "cell", start)
+    ends = spans.select(
+        key, F.explode(F.array_distinct(F.array("first", "last"))).alias("slice"), F.struct(start, end).alias("span")
+    )
+    short = cells.where("level = 0").select(key, F.col("cell").alias("slice"), start)
+    long = _hand_down(cells.where("level > 0"), asking, key, start)
+
+    # Within a slice, the frame of a point holds all pieces of spans, and that of a piece holds nothing.
+    pieces = Window.partitionBy(key, "slice").orderBy("is_point").rangeBetween(Window.unboundedPreceding, -1)
+    partly = F.filter("partly", lambda span: (span[start] <= F.col(at)) & (F.col(at) < span[end]))
+    return (
+        union_batches([asking, ends, short, long])
+        .withColumn("is_point", (F.isnull(start) & F.isnull("span")).cast("int"))
+        .withColumns({"wholly": F.max(start).over(pieces), "partly": F.collect_list("span").over(pieces)})
+        .where("is_point = 1")
+        .select(*points.columns, F.greatest("wholly", F.array_max(partly[start])).alias(start))
+    )
+
+
+def _inner_cells(spans: DataFrame) -> DataFrame:
+    """The fewest cells, each a ``level`` and a ``cell``, that make up the slices between ``first`` and ``last``."""
+
+    def cells(low: str, high: str) -> str:
+        return f"IF({low} <= {high}, sequence({low}, {high}), array())"
+
+    opening, closing = (f"shiftright({name}, {_LEVEL_BITS} * level)" for name in ("first", "last"))
+    # A level takes the cells that share a parent with either end, and leaves the rest to the next one.
+    after = cells(f"{opening} + 1", f"least({opening} | {_LAST_PLACE}, {closing} - 1)")
+    before = cells(f"greatest({closing} & ~{_LAST_PLACE}, ({opening} | {_LAST_PLACE}) + 1)", f"{closing} - 1")
+    levels = spans.selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level").where(f"{opening} < {closing}")
+    return levels.selectExpr("*", f"explode(concat({after}, {before})) AS cell")
+
+
+def _hand_down(cells: DataFrame, points: DataFrame, key: str, start: str) -> DataFrame:
+    """The latest ``start`` of each coarse cell, for each ``slice`` in it that has a point."""
+    return (
+        points.groupBy(key, F.shiftright("slice", _LEVEL_BITS).alias("block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(slice & {_LAST_PLACE})))").alias("used"))
+        .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS - 1))))
+        .withColumn("cell", F.expr(f"shiftright(block, {_LEVEL_BITS} * (level - 1))"))
+        .join(cells.groupBy(key, "level", "cell").agg(F.max(start).alias(start)), [key, "level", "cell"])
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_LAST_PLACE))))
+        .where("getbit(used, place) = 1")
+        .select(key, (F.shiftleft("block", _LEVEL_BITS) + F.col("place")).alias("slice"), start)
+    )

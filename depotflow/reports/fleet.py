@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.clock import epoch_seconds, half_of_day, seconds_between, to_hours
+from depotflow.functions.clock import HOUR_S, half_of_day, seconds_between, to_hours
 from depotflow.functions.counts import usable_count
 from depotflow.functions.dates import month_start
-from depotflow.operators.intervals import last_instant, split_by_day, trim_overlaps
+from depotflow.operators.intervals import last_instant, latest_covering, split_by_day, trim_overlaps
 from depotflow.operators.keyed import union_batches
 from depotflow.operators.ranks import sample_per_group
 
@@ -66,38 +66,23 @@ def peak_fleet_in_service(runs: DataFrame) -> DataFrame:
     )
 
 
-def riders_per_run(runs: DataFrame, stop_counts: DataFrame, slice_s: int = 900) -> DataFrame:
+def riders_per_run(runs: DataFrame, stop_counts: DataFrame, slice_s: int = HOUR_S) -> DataFrame:
     """Every run with the door counts taken during it. Where runs overlap, the later sign-on gets the count.
 
-    A count meets only the runs of its bus that start or end in its own ``slice_s`` seconds, and
-    the latest of those that last through them.
+    The work follows the counts, not the length of the runs, so one may end as far off as 9999-12-31.
     """
-
-    def slice_of(instant: str) -> Column:
-        return F.floor(epoch_seconds(instant) / slice_s)
-
-    def inside(instant: str) -> Column:
-        return F.when(slice_of(instant) == F.col("slice"), F.col(instant))
-
-    at, measures = F.col("counted_at"), ["visits", "boardings", "alightings"]
-    pieces = (
-        runs.where(F.col("endtime") > F.col("starttime"))
-        .withColumn("slice", F.explode(F.sequence(slice_of("starttime"), slice_of("endtime"))))
-        .groupBy("busid", "slice", inside("starttime").alias("since"), inside("endtime").alias("until"))
-        .agg(F.max("starttime").alias("starttime"))
-    )
-    totals = (
-        stop_counts.groupBy(F.col("vehicle").alias("busid"), at)
-        .agg(F.count("*").alias("visits"), *(F.sum(usable_count(name)).alias(name) for name in measures[1:]))
-        .withColumn("slice", slice_of("counted_at"))
-        .join(pieces, ["busid", "slice"])
-        .where((F.isnull("since") | (F.col("since") <= at)) & (F.isnull("until") | (at < F.col("until"))))
-        .groupBy("busid", "slice", at, *measures)
-        .agg(F.max("starttime").alias("starttime"))
+    measures = ["boardings", "alightings"]
+    usable = (usable_count(name).alias(name) for name in measures)
+    counts = stop_counts.select(F.col("vehicle").alias("busid"), "counted_at", *usable)
+    matched = latest_covering(counts, runs, "busid", "counted_at", "starttime", "endtime", slice_s)
+    described = (F.max(name).alias(name) for name in runs.columns if name not in ("busid", "starttime"))
+    return (
+        union_batches([runs, matched.where(F.isnotnull("starttime"))])
         .groupBy("busid", "starttime")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*described, F.count("counted_at").alias("visits"), *(F.sum(name).alias(name) for name in measures))
+        .select(*runs.columns, "visits", *measures)
+        .fillna(0, measures)
     )
-    return runs.join(totals, ["busid", "starttime"], "left").select(*runs.columns, *measures).fillna(0, measures)
 
 
 def route_productivity(runs: DataFrame, stop_counts: DataFrame) -> DataFrame:
