@@ -20,7 +20,8 @@ def transfer_waits(
     one pass back through time carries the answer along. That pass covers ``slice_s`` seconds at a
     time, so its groups are bounded however many routes serve the hub.
     """
-    calls = observed_calls(arrivals).select("stop", "arrived_at", "route")
+    # One scan and one shuffle of the calls serve both the reduction and the join that brings the answers back.
+    calls = observed_calls(arrivals).select("stop", "arrived_at", "route").repartition("stop", "arrived_at")
     # A second in which several routes arrive has a null route: it suits every rider.
     only_route = F.when(F.min("route") == F.max("route"), F.min("route")).alias("route")
     seconds = calls.groupBy("stop", "arrived_at").agg(only_route)
@@ -32,15 +33,19 @@ def transfer_waits(
     onward = (
         time_slices(seconds, "arrived_at", after_s=longest_wait_s, slice_s=slice_s)
         .withColumn("change_s", F.when(route_changes, F.lag("second").over(backwards)))
-        .withColumn("other_route_s", F.min("change_s").over(backwards))
-        .withColumn("next", F.last(F.struct("second", "route", "other_route_s")).over(catchable))
+        .withColumns(
+            {
+                "next_route": F.last("route").over(catchable),
+                "until_next": F.min("second").over(catchable) - F.col("second"),
+                "until_other": F.min("change_s").over(catchable) - F.col("second"),
+            }
+        )
         .where("at_home")
-        .select("stop", "arrived_at", "second", "next")
+        .select("stop", "arrived_at", "next_route", "until_next", "until_other")
     )
-    departure = F.when(F.col("next.route") == F.col("route"), F.col("next.other_route_s"))
-    wait = departure.otherwise(F.col("next.second")) - F.col("second")
+    wait = F.when(F.col("next_route") == F.col("route"), F.col("until_other")).otherwise(F.col("until_next"))
     return (
-        calls.join(onward, ["stop", "arrived_at"])
+        calls.join(onward, ["stop", "arrived_at"], "left")
         .withColumn("wait_s", F.when(wait <= longest_wait_s, wait).cast("int"))
         .groupBy("stop", "route")
         .agg(
