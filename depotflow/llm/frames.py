@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import count
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, YearMonthIntervalType
 
 from depotflow.folder import literal_path
-from depotflow.llm.texts import small_batches
+from depotflow.llm.texts import TERM, small_batches
+from depotflow.operators.keyed import union_batches
 from depotflow.session import scratch_folder, ship_library
 
 # No result depends on these settings; they only save disk and memory.
@@ -43,6 +45,25 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def terms_of(column: str) -> Column:
+    """The terms of a text, as ``numbered_terms`` finds them in a task. Null has none."""
+    return F.regexp_extract_all(ascii_lower(utf8(column).cast("string")), F.lit(TERM), 0)
+
+
+def term_count(column: str) -> Column:
+    # Spark would count twice in order to rule out a null before a join.
+    return F.coalesce(F.regexp_count(F.col(column).cast("string"), F.lit(TERM)), F.lit(0))
+
+
+def type_of(rows: DataFrame, expression: str) -> str:
+    """The type of a column, or of an expression, as a schema would state it."""
+    return rows.selectExpr(expression).dtypes[0][1]
+
+
 def wrapped(rows: DataFrame, *without: str) -> Column:
     """The caller's columns in one struct named ``row``, where they cannot clash with working columns."""
     names = [name.replace("`", "``") for name in rows.columns if name.lower() not in without]
@@ -95,6 +116,24 @@ def _layout(rows: DataFrame, passed: Sequence[str], schema: str) -> tuple[Struct
     return fields, to_arrow_schema(fields)
 
 
+def _for_arrow(kind: DataType) -> DataType:
+    """The type with text in place of intervals of months, which Spark cannot hand to Python."""
+    match kind:
+        case YearMonthIntervalType():
+            return StringType()
+        case StructType():
+            return StructType([StructField(field.name, _for_arrow(field.dataType)) for field in kind])
+        case ArrayType():
+            return ArrayType(_for_arrow(kind.elementType))
+        case MapType():
+            return MapType(_for_arrow(kind.keyType), _for_arrow(kind.valueType))
+    return kind
+
+
+def _cast(rows: DataFrame, fields: StructType) -> DataFrame:
+    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in fields}) if fields else rows
+
+
 def map_stream(
     rows: DataFrame,
     function: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]],
@@ -103,8 +142,15 @@ def map_stream(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns: those named in ``passed``, then those of ``schema``."""
     ship_library(rows.sparkSession)
+    kept = [rows.schema[name] for name in passed]
+    foreign = StructType([field for field in kept if "interval" in field.dataType.simpleString()]).toNullable()
+    rows = _cast(rows, _for_arrow(foreign))
     fields, layout = _layout(rows, passed, schema)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(x), schema=layout) for x in function(batches)), fields)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), schema=layout) for columns in function(batches))
+
+    return _cast(rows.mapInArrow(run, fields), foreign)
 
 
 def map_texts(
@@ -122,6 +168,20 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
     return dealt.applyInArrow(lambda group: pa.table(list(function(group)), schema=layout), fields)
 
 
+def map_cogroups(
+    sides: Sequence[DataFrame], keys: Sequence[str], function: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """As ``map_groups``, for a function that gets a table, perhaps an empty one, from each of several frames."""
+    columns = [side.columns for side in sides]
+
+    def parted(group: pa.Table) -> Columns:
+        numbers = group["side"].to_numpy()
+        return function(*(group.select(names).filter(numbers == number) for number, names in enumerate(columns)))
+
+    rows = union_batches(side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))
+    return map_groups(rows, keys, parted, schema)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not a ``doc`` of ``unwanted``."""
     keys = materialize(unwanted.select("doc").distinct())

@@ -13,6 +13,8 @@ from depotflow.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# What stands between those bytes: a run of ASCII letters, digits and non-ASCII characters.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
@@ -103,3 +105,10 @@ class Words:
         """The bytes of each word."""
         edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
         return binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+
+
+def numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of some texts with A to Z lowered, each word's term number, and each text's number of words."""
+    words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
+    encoded = words.strings().dictionary_encode()
+    return encoded.dictionary.view(pa.string()), encoded.indices.to_numpy().astype(np.int64), words.counts
