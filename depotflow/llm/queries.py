@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from depotflow.folder import literal_path
 from depotflow.llm.decontamination import PositionalIndex, contamination
 from depotflow.llm.embedding_dedup import near_duplicate_vectors
-from depotflow.llm.frames import materialize
+from depotflow.llm.frames import materialize, workspace
 from depotflow.llm.html_extraction import ContentModel, labelled_by_markup
+from depotflow.llm.lexical_search import StratifiedIndex
 from depotflow.llm.minhash_dedup import TensoredMinHash
 from depotflow.llm.packing import pack_pieces, token_pieces
 from depotflow.llm.quality import FtrlTrainer
@@ -19,7 +20,9 @@ from depotflow.llm.substring_dedup import remove_repeated_passages
 from depotflow.llm.suffix_dedup import remove_repeated_bytes
 from depotflow.llm.token_shards import write_token_shards
 from depotflow.llm.tokens import Vocabulary
+from depotflow.llm.url_filter import UrlFilter, parse_rules
 from depotflow.llm.warc import WebArchive
+from depotflow.llm.whitening import Whitening, identity_error
 from depotflow.operators.joins import join_totals
 from depotflow.session import scratch_folder
 
@@ -27,6 +30,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The id that follows each document in packed sequences, and the tokenizer's own end-of-text id.
 SEPARATOR_ID, END_OF_TEXT_ID = 2, 50256
 
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
+
+# Embeddings are whitened in fixed point: in this many steps per unit, counted from this origin.
+STEPS_PER_UNIT, ORIGIN = 1024, 100_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
@@ -122,3 +130,60 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours at a cosine of 0.95, its group, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.9."""
+    index = StratifiedIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict. Other pages are allowed."""
+    rules = parse_rules(spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(URL_RULES))).alias("value")))
+    return UrlFilter.compile(rules).judge(read_table(spark, data_dir, "pages").select("page_id", "url")).drop("url")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector, in fixed point, along its eight leading components, and how white the result is.
+
+    ``deviation`` is the vector's squared distance from the mean, times ``n`` squared. From a few
+    million rows on that outgrows 64 bits and is null; ``wide_deviation`` holds it up to 38 digits.
+    A vector with an entry that is too large for fixed point is dropped like an infinite one.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        steps = entry.cast("double") * STEPS_PER_UNIT
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + ORIGIN)
+
+    vectors = read_table(spark, data_dir, "embeddings")
+    with workspace(spark) as keep:
+        vectors = keep(vectors.select("vec_id", F.transform("embedding", fixed_point).alias("embedding")))
+        model = Whitening.fit(vectors, components=8)
+        deviation = _deviation(model.usable(vectors), model.moments.count).alias("wide_deviation")
+        white = materialize(model.transform(vectors).select("vec_id", deviation, "whitened"))
+    return white.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        F.when(F.col("wide_deviation") <= 2**63 - 1, F.col("wide_deviation").cast("bigint")).alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """The exact sum of ``(count * x - S)^2`` over an ``embedding``, where ``S`` sums each entry ``x`` of all vectors.
+
+    With ``S = count * q + r``, the sums over the entries involve only ``x - q`` and ``r``, which are small.
+    """
+    sums = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38)")))
+    parts = [divmod(int(total), count) for _, total in sorted(sums.collect())]
+    means, rests = (F.lit([part[which] for part in parts]).cast("array<bigint>") for which in (0, 1))
+    offsets, zero = F.zip_with("embedding", means, F.try_subtract), F.lit(0).cast("bigint")
+    squares = F.aggregate(offsets, zero, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    mixed = F.aggregate(F.zip_with(offsets, rests, F.try_multiply), zero, F.try_add)
+    first, second, third = (F.expr(f"{n}BD") for n in (count**2, -2 * count, sum(rest**2 for _, rest in parts)))
+    return F.try_add(F.try_add(F.try_multiply(first, squares), F.try_multiply(second, mixed)), third).cast("decimal(38)")

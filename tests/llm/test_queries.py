@@ -1,13 +1,16 @@
 """The corpus queries on the sample tables, against plain SQL, brute force or held-out labels."""
 
 import html
+import math
 import re
 import zlib
 from hashlib import sha256
 from itertools import compress
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +18,7 @@ from depotflow.llm import queries
 from depotflow.llm.tokens import Vocabulary
 from tests.compare import assert_matches
 from tests.frames import records_of, rows_of
+from tests.llm.test_embedding_dedup import turned, unit
 from tests.llm.test_exact_dedup import count_spans, surviving
 from tests.llm.test_packing import expected_pieces
 
@@ -28,15 +32,82 @@ def read(data_dir, table, *columns):
     return sorted(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["substring_dedup", "minhash_near_dedup", "benchmark_decontamination", "warc_round_trip", "embedding_near_dedup"],
-)
-def test_query_matches_sql(spark, data_dir, name):
+def assert_matches_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        assert assert_matches(getattr(queries, name)(spark, data_dir), connection.sql(queries.plain_sql(name)))
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        result = getattr(queries, name)(spark, str(data_dir))
+        assert assert_matches(result, connection.sql(queries.plain_sql(name)))
+    return result
+
+
+def write(folder, table, **columns):
+    pq.write_table(pa.table(columns), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(path.stem for path in Path(queries.__file__).parent.glob("*.sql")))
+def test_query_matches_sql(spark, data_dir, name):
+    assert_matches_sql(spark, data_dir, name)
+
+
+def test_equal_pages_come_back_as_revisits_of_the_first(spark, tmp_path):
+    pages = ["<p>é", None, "<p>other", "<p>é", "", "<p>é"]
+    write(tmp_path, "pages", page_id=[9, 8, 7, 3, 4, 5], url=["https://example.org/"] * 6, html=pages)
+    revisits = assert_matches_sql(spark, tmp_path, "warc_round_trip").where("record_type = 'revisit'")
+    assert rows_of(revisits, "page_id", "refers_to", "payload_bytes") == [(5, 3, 5), (8, 4, 0), (9, 3, 5)]
+
+
+def test_near_copies_among_thousands_of_vectors_are_linked(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    vectors = unit(rng.standard_normal((2500, 96)))
+    vectors = np.vstack([vectors, vectors[:5], turned(rng, vectors[:80], 0.97), turned(rng, vectors[:80], 0.94)])
+    write(tmp_path, "embeddings", vec_id=np.arange(len(vectors)), embedding=list(vectors.astype(np.float32)))
+    assert assert_matches_sql(spark, tmp_path, "embedding_near_dedup").where("NOT kept").count() == 85
+
+
+def test_each_url_rule_wins_somewhere(spark, tmp_path):
+    hosts = ["www.example.com", "M.WWW.Example.com", "example.com", "myexample.com", "a.net", "a.net:80", "a.org", ""]
+    urls = [None, "a.net/es/", *(f"http://{host}{path}" for host in hosts for path in ("", "/en/1", "/es/", "/fr/?a"))]
+    write(tmp_path, "pages", page_id=np.arange(len(urls)), url=urls)
+    found = assert_matches_sql(spark, tmp_path, "url_verdicts").selectExpr("concat_ws(' ', verdict, rule)").distinct()
+    assert {rule for (rule,) in rows_of(found)} == {*queries.URL_RULES, "allow"}
+
+
+def assert_whitened(result, rows):
+    """Against exact sums in Python's integers, and a plain decomposition in double precision."""
+    x = np.array([[math.floor(1024 * entry) + 100_000 for entry in vector] for _, vector in rows], object)
+    scaled = len(x) * x - x.sum(axis=0)
+    centred = (scaled / len(x)).astype(float)
+    values, axes = np.linalg.eigh(centred.T @ centred / len(x))
+    shares, values, axes = values[::-1][:8] / values.sum(), values[::-1][:8], axes[:, ::-1][:, :8]
+    exact = [(vec_id, sum(row**2)) for (vec_id, _), row in zip(rows, scaled)]
+    assert rows_of(result, "vec_id", "component", "n", "deviation", "wide_deviation") == [
+        (vec_id, component + 1, len(x), total if total < 2**63 else None, total)
+        for vec_id, total in exact
+        for component in range(len(values))
+    ]
+    found = np.array(rows_of(result, "vec_id", "component", "whitened", "explained", "identity_error"))
+    white, explained, error = found.T[2:].reshape(3, len(x), -1)
+    expected = centred @ axes / np.sqrt(values)
+    assert np.allclose(white, expected * np.sign((white * expected).sum(axis=0)), rtol=0, atol=1e-9)
+    assert np.allclose(explained, shares, rtol=1e-12, atol=0) and len(np.unique(error)) == 1 and error.max() < 1e-12
+
+
+def test_whitening_matches_a_plain_decomposition(spark, data_dir):
+    assert_whitened(queries.embedding_whitening(spark, data_dir), read(data_dir, "embeddings", "vec_id", "embedding"))
+
+
+def test_whitening_drops_odd_vectors_and_keeps_huge_deviations_exact(spark, tmp_path):
+    good = list(enumerate((np.random.default_rng(1).standard_normal((30, 3)) * 60_000).tolist()))
+    odd = [None, [], [1.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [1.0, -math.inf, 1.0], [1.0, 1e30, 1.0]]
+    folder = write(tmp_path, "embeddings", vec_id=np.arange(37), embedding=[vector for _, vector in good] + odd)
+    result = queries.embedding_whitening(spark, folder)
+    assert_whitened(result, good)
+    assert 0 < result.where("deviation IS NULL").count() < result.count()
+
+    nothing = queries.embedding_whitening(spark, write(tmp_path, "embeddings", vec_id=[1], embedding=[[math.nan]]))
+    assert nothing.dtypes == result.dtypes and nothing.count() == 0
 
 
 def test_suffix_array_dedup_matches_a_count_of_all_strings(spark, data_dir):
