@@ -1,110 +1,42 @@
 """The main text of web pages as their maximum-scoring subsequence (after Pasternack and Roth, 2009).
 
-Every word scores above zero and every tag below, by weights learnt from pages whose content is
-known. One scan finds the contiguous run of tokens with the highest total. Furniture that the
-markup declares, such as an advert in the middle of an article, adds neither words nor text.
+Logistic models, learnt from labelled pages, give each word and tag a chance of being content (see
+``page_features``). A word scores above zero, the more the likelier it is, and a tag below zero, the
+more the unlikelier. One scan then finds the contiguous run of tokens with the highest total, and
+so bridges doubtful tokens within a story and leaves out likely ones that stand apart from it.
+
+A run has no holes, but a story may have an advert in its middle. A third model, which sees only
+what the markup calls things, takes such furniture out of the chosen run.
 """
 
 from __future__ import annotations
 
-import html
 import math
-from collections import Counter
-from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cache
-
+import re
+from array import array
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import repeat, takewhile
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm import markup
-from depotflow.llm.frames import Columns, map_stream, utf8, wrapped
-from depotflow.llm.texts import small_batches
-
-# A token's feature is its kind, which is a tag's name or what holds a word, and its zone. A page with an article
-# or main element is parted into "inside" and "outside" that, and any page into its "densest" box and "elsewhere".
-Feature = tuple[str, str]
-
-_PROSE_TAGS = frozenset("b blockquote br code em figure h1 h2 h3 h4 h5 h6 i img p pre strong sub sup".split())
-_TAG_KINDS = _PROSE_TAGS | frozenset("a dd div dl dt li ol section span table tbody td th tr ul".split())
-
-# The chances of being content that are assumed before any page is seen, and how many tokens they count for.
-_ZONE_PRIORS = {"inside": 0.999, "outside": 0.001, "densest": 0.95}
-_PRIORS_ELSEWHERE = {f"{box} word": 0.2 for box in markup.BOXES} | {"h1 word": 0.8} | dict.fromkeys(_PROSE_TAGS, 0.5)
-_PRIOR_TOKENS = 20
-
-# No amount of evidence from other pages makes one token decisive.
-_LEAST_DOUBT = {"inside": 0.001, "outside": 0.001, "densest": 0.05, "elsewhere": 0.02}
-
-
-class _Page:
-    """A page's tags and visible texts: their ``kinds``, word ``counts`` (1 for a tag), ``starts`` and ``texts``."""
-
-    def __init__(self, page: str, wrappers: Container[int] = ()):
-        rows, self._plain_words, self._headlines, self._doubted_headlines = [], Counter(), Counter(), []
-        self._box_places: dict[markup.Box, int] = {}
-        for name, place, box, start, end in markup.tokens(page, wrappers):
-            if name:
-                breaks = name not in markup.INLINE and (name in _TAG_KINDS or not place & markup.FURNITURE)
-                rows.append((name if name in _TAG_KINDS else "other tag", 1, start, "\n" * breaks, place, box))
-            elif not place & markup.FURNITURE:
-                text = html.unescape(page[start:end]).replace("\n", " ")
-                holder = "a" if place & markup.LINK else "h1" if place & markup.HEADLINE else box.name
-                rows.append((f"{holder} word", words := len(text.split()), start, text, place, box))
-                if words:
-                    (self._headlines if place & markup.HEADLINE else self._plain_words)[box] += words * (holder != "a")
-                    self._box_places[box] = place
-            elif place & markup.HEADLINE and place & markup.DOUBTFUL:
-                self._doubted_headlines.append(box)
-        self.kinds, self.counts, self.starts, self.texts, places, boxes = zip(*rows) if rows else [()] * 6
-        self.marked_zones, self.density_zones = self._marked_zones(places, boxes), self._density_zones(boxes)
+from depotflow.llm.arrays import merge_spans, offsets_of
+from depotflow.llm.frames import Columns, map_groups, map_stream, utf8, wrapped
+from depotflow.llm.page_features import Features, Page
+from depotflow.llm.starter_pages import starter_pages
+from depotflow.llm.texts import flat_bytes, small_batches
+from depotflow.operators.keyed import union_batches
 
-    @classmethod
-    def read(cls, source: str) -> _Page:
-        """Doubtful furniture that holds a headline and most of the page's words is only a wrapper."""
-        page, wrappers = cls(source), set()
-        for box in page._doubted_headlines:
-            while box and box.start not in wrappers:
-                wrappers.add(box.start)
-                box = box.parent
-        unwrapped = cls(source, wrappers) if wrappers else page
-        return unwrapped if unwrapped._plain_words.total() > 2 * page._plain_words.total() else page
-
-    def _own_article(self) -> int | None:
-        """The start of the article that is no comment or teaser: that with headline and text, or else the longest."""
-        articles, outside, headed = Counter(), Counter(), {box.story for box in self._headlines}
-        for box, place in self._box_places.items():
-            if place & markup.ARTICLE:
-                articles[box.story] += self._plain_words[box]
-            else:
-                outside[box] = self._plain_words[box]
-        own = max(articles, key=lambda start: (start in headed and articles[start] > 0, articles[start]), default=None)
-        if own is None or not headed.isdisjoint(articles):
-            return own
-        # The articles are only teasers if the headline leads into a longer text outside them.
-        for box, words in outside.most_common(1):
-            if words > articles[own] and (box in self._headlines or box.parent in self._headlines and box.start < own):
-                return None
-        return own
-
-    def _marked_zones(self, places: Sequence[int], boxes: Sequence[markup.Box]) -> list[str]:
-        if (article := self._own_article()) is not None:
-            return ["inside" if box.story == article else "outside" for box in boxes]
-        if any(place & markup.MAIN for place in self._box_places.values()):
-            marks = markup.MAIN | markup.ARTICLE
-            return ["inside" if place & marks == markup.MAIN else "outside" for place in places]
-        return []
-
-    def _density_zones(self, boxes: Sequence[markup.Box]) -> list[str]:
-        """The densest zone is the box with the most words, or the whole story of which that is a part."""
-        zones = ["elsewhere"] * len(boxes)
-        if self._box_places:
-            densest = max(self._box_places, key=lambda box: self._plain_words[box] + self._headlines[box])
-            story = densest.story
-            held = [at for at, box in enumerate(boxes) if (box is densest if story is None else box.story == story)]
-            zones[held[0] : held[-1] + 1] = ["densest"] * (held[-1] + 1 - held[0])
-        return zones
+WORD, TAG, FURNITURE = range(3)
+
+_OPTIONAL_LABELS = {"furniture": "array<struct<start: int, end: int>>", "label_tag": "int"}
+_LABELLING_TAG = re.compile(r"<(/?article|h1)[\s>]", re.IGNORECASE)
+_EPOCHS, _BATCH, _RATE = 5, 256, 0.2
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -119,63 +51,53 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def _pages(batch: pa.RecordBatch) -> Iterator[_Page]:
-    return (_Page.read(page.decode(errors="replace")) for page in batch["html"].to_pylist())
+def labelled_by_markup(pages: DataFrame) -> DataFrame:
+    """The pages that have exactly one article element, with the headline in it, and that element as their content."""
 
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in small_batches(batches, "html"):
+            rows = []
+            for row, page in enumerate(_sources(batch)):
+                tags = [(tag[1].lower(), tag.start()) for tag in _LABELLING_TAG.finditer(page)]
+                if re.fullmatch("(h1 )*article (h1 )+/article( h1)*", " ".join(name for name, _ in tags)):
+                    rows.append((row, dict(tags)["article"], dict(tags)["/article"]))
+            chosen, starts, ends = np.array(rows, int).reshape(-1, 3).T
+            yield batch["html"].take(chosen), starts, ends, starts
 
-def labelled_by_markup(pages: DataFrame) -> DataFrame:
-    """The pages that have exactly one article element, with that element as their known content."""
-    page = F.col("html").cast("string")
-    opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
-    start, end = (F.instr(page, F.regexp_substr(page, tag)) - 1 for tag in (opening, closing))
-    single = pages.where(F.regexp_count(page, opening) == 1)
-    return single.select("html", start.alias("content_start"), end.alias("content_end"))
+    return map_stream(pages.select(utf8("html")), label, "content_start int, content_end int, label_tag int", ["html"])
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """How often each feature was seen, and how often as content. Without any counts, the priors decide."""
+    """The weights of the features for ``WORD``, ``TAG`` and ``FURNITURE``. Without any, a word weighs as much as a tag."""
 
-    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
+    weights: Sequence[Mapping[int, float]] = ({}, {}, {})
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> ContentModel:
-        """Count the tokens of all pages (``html``) inside and outside ``content_start`` to ``content_end``.
+    def fit(cls, labelled: DataFrame, max_pages: int = 500, starters: int = 3000) -> ContentModel:
+        """Learn from pages (``html``) whose content lies from ``content_start`` to ``content_end``, in characters.
 
-        Those are offsets in characters, and a page that lacks either is skipped. The features are a fixed set.
-        """
+        A page that lacks either is skipped, and equal pages count once. ``max_pages`` bounds the
+        training set: beyond it, the pages with the lowest hashes are taken. As many ``starters`` (see
+        ``starter_pages``) are added for the layouts that they lack. Two more columns are read if they are there:
 
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            seen = Counter()
-            for batch in small_batches(batches, "html"):
-                for page, first, last in zip(_pages(batch), *(batch[n].to_pylist() for n in batch.schema.names[1:])):
-                    if first is not None and last is not None:
-                        for zones in (page.marked_zones, page.density_zones):
-                            for kind, zone, start, times in zip(page.kinds, zones, page.starts, page.counts):
-                                seen[kind, zone, first <= start < last] += times
-            rows = [(kind, zone, times, times * is_content) for (kind, zone, is_content), times in seen.items()]
-            if rows:
-                yield list(map(list, zip(*rows)))
-
-        pages = labelled.select(utf8("html"), "content_start", "content_end")
-        counted = map_stream(pages, count, "kind string, zone string, seen bigint, content bigint")
-        totals = counted.groupBy("kind", "zone").sum("seen", "content").collect()
-        return cls({(kind, zone): (seen, content) for kind, zone, seen, content in totals})
-
-    def weight(self, feature: Feature) -> float:
-        """For a word, the surprise of its not being content; for a tag, minus the surprise of its being content."""
-        (kind, zone), (seen, content) = feature, self.counts.get(feature, (0, 0))
-        doubt = _LEAST_DOUBT[zone]
-        prior = _ZONE_PRIORS.get(zone) or _PRIORS_ELSEWHERE.get(kind, doubt)
-        chance = min(max((content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS), doubt), 1 - doubt)
-        return -math.log(1 - chance) if kind.endswith("word") else math.log(chance)
+        - ``furniture``, the ``start`` and ``end`` of all that its own markup gives away as no content.
+        - ``label_tag``, the start of a tag that the label was taken from. It is hidden, so that the
+          weights rest on what also holds for pages without that tag.
+        """
+        pages = union_batches([_sample(labelled, max_pages), _as_labelled(starter_pages(labelled.sparkSession, starters))])
+        examples = map_stream(pages, _examples, "model int, draw bigint, label boolean, features binary")
+        found = map_groups(examples, ["model"], _train, "model int, feature int, weight double").toArrow()
+        weights = {}, {}, {}
+        for model, feature, weight in zip(*found.to_pydict().values()):
+            weights[model][feature] = weight
+        return cls(weights)
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Each row of ``pages`` with its main ``text`` in place of its ``html``.
 
         Character references are decoded, white space within a block becomes one space, and the
-        trimmed blocks are joined by line breaks; ``<br>`` ends a block. Of several article elements
-        only the page's own counts as content; the others are taken for comments or teasers.
+        trimmed blocks are joined by line breaks; ``<br>`` ends a block.
 
         Null html, or html of nothing but furniture, gives an empty text. Pages of any size are read whole, however
         broken, and of equally good runs the first wins. Rows are independent, so repeated ones give
@@ -184,16 +106,118 @@ class ContentModel:
         """
 
         def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            weight = cache(self.weight)
-
-            def main_text(page: _Page) -> str:
-                features = zip(page.kinds, page.marked_zones or page.density_zones)
-                content = best_run([weight(feature) * times for feature, times in zip(features, page.counts)])
-                blocks = "".join(page.texts[content]).split("\n")
-                return "\n".join(filter(None, [" ".join(block.split()) for block in blocks]))
-
+            reader = PageReader(self)
             for batch in small_batches(batches, "html"):
-                yield batch["row"], [main_text(page) for page in _pages(batch)]
+                yield batch["row"], list(map(reader.main_text, _sources(batch)))
 
         rows = pages.select(wrapped(pages, "html", "text"), utf8("html"))
         return map_stream(rows, extract, "text string", ["row"]).select("row.*", "text")
+
+
+class PageReader:
+    """A model at work in one task. Pages of one site repeat their features, so their sums are remembered."""
+
+    def __init__(self, model: ContentModel):
+        def log_odds(which: int, features: Features) -> float:
+            return sum(map(model.weights[which].get, features, repeat(0.0)))
+
+        self._log_odds = lru_cache(maxsize=1 << 15)(log_odds)
+
+    def scores(self, page: Page) -> list[float]:
+        """For each token: the surprise of its words' not being content, or minus that of its tag's being content."""
+        scores, log_odds = [], self._log_odds
+        for node, words, marks, setting in zip(page.nodes, page.words, page.marks, page.settings):
+            if node.name:
+                scores.append(-_surprise(-log_odds(TAG, marks) - log_odds(TAG, setting)))
+            else:
+                scores.append(words and words * _surprise(log_odds(WORD, marks) + log_odds(WORD, setting)))
+        return [scores[number] for number in page.tokens]
+
+    def text_of(self, page: Page, tokens: Iterable[int]) -> str:
+        """The text of some tokens, without the furniture among them."""
+        pieces, is_furniture = [], [False]
+        for node, marks in zip(page.nodes[1:], page.own_marks[1:]):
+            is_furniture.append(is_furniture[node.parent] or self._log_odds(FURNITURE, marks) > 0)
+        for number in tokens:
+            if (node := page.nodes[number]).name:
+                pieces.append("\n" * node.breaks)
+            elif not is_furniture[number]:
+                pieces.append(node.text.replace("\n", " "))
+        return "\n".join(filter(None, [" ".join(block.split()) for block in "".join(pieces).split("\n")]))
+
+    def main_text(self, source: str) -> str:
+        """The text of the best run. Where that starts or ends within a block, the whole block is taken."""
+        page = Page(source)
+        run = best_run(self.scores(page))
+        before, after = (page.tokens[: run.start][::-1], page.tokens[run.stop :]) if run.stop else ((), ())
+        before, after = (list(takewhile(lambda number: not page.nodes[number].breaks, side)) for side in (before, after))
+        return self.text_of(page, before[::-1] + page.tokens[run] + after)
+
+
+def _sources(batch: pa.RecordBatch) -> Iterator[str]:
+    return (page.decode(errors="replace") for page in batch["html"].to_pylist())
+
+
+def _surprise(log_odds: float) -> float:
+    """Minus the logarithm of the chance that something with these odds does not happen."""
+    return max(log_odds, 0) + math.log1p(math.exp(-abs(log_odds)))
+
+
+def _as_labelled(pages: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_LABELS.items() if name not in pages.columns}
+    labelled = pages.withColumns(absent).select(utf8("html"), "content_start", "content_end", *_OPTIONAL_LABELS)
+    return labelled.withColumn("draw", F.xxhash64("html"))
+
+
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """The pages with the lowest hashes. Only the hashes are ranked, so no other page is shuffled."""
+    pages = _as_labelled(labelled).dropna(subset=["content_start", "content_end"])
+    lowest = pages.select("draw").distinct().orderBy("draw").limit(size)
+    return pages.join(F.broadcast(lowest), "draw", "left_semi").dropDuplicates(["draw"])
+
+
+def _page_examples(labelled: Mapping) -> set[tuple[int, bool, Features]]:
+    """Each model's examples on a page. Equal ones count once, so a long page weighs no more than a short one."""
+    page, examples = Page(labelled["html"].decode(errors="replace"), labelled["label_tag"]), set()
+    spans = np.array([(span["start"], span["end"]) for span in labelled["furniture"] or ()], int).reshape(-1, 2)
+    edges = np.stack(merge_spans(*spans.T), axis=1).ravel().tolist()
+    furniture, content = [bisect(edges, node.start) % 2 == 1 for node in page.nodes], set()
+    span = range(labelled["content_start"] + (labelled["content_start"] == labelled["label_tag"]), labelled["content_end"])
+    for number, node in reversed(list(enumerate(page.nodes))):
+        if not node.name and page.words[number] and node.start in span and not furniture[number] or number in content:
+            content |= {number, node.parent}
+        if node.name or page.words[number]:
+            model, label = (TAG, node.start in span) if node.name else (WORD, number in content)
+            examples.add((model, label, page.marks[number] + page.settings[number]))
+        # Only the outermost element of some furniture need show what it is.
+        if labelled["furniture"] is not None and (number in content or furniture[number] > furniture[node.parent]):
+            examples.add((FURNITURE, furniture[number], page.own_marks[number]))
+    return {example for example in examples if example[2]}
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in small_batches(batches, "html"):
+        rows = [
+            (model, hash((page["draw"], label, features)), label, array("i", features).tobytes())
+            for page in batch.to_pylist()
+            for model, label, features in _page_examples(page)
+        ]
+        yield list(map(list, zip(*rows)))
+
+
+def _train(examples: pa.Table) -> Columns:
+    """Logistic regression by AdaGrad, on small batches in the order of their ``draw``."""
+    examples = examples.sort_by("draw")
+    (data, bounds), labels = flat_bytes(examples["features"]), examples["label"].to_numpy()
+    encoded = pa.array(data.view(np.int32)).dictionary_encode()
+    features, offsets, sizes = encoded.indices.to_numpy().astype(np.intp), bounds // 4, np.diff(bounds) // 4
+    weights, squares = np.zeros(len(encoded.dictionary)), np.ones(len(encoded.dictionary))
+    for start in list(range(0, len(labels), _BATCH)) * _EPOCHS:
+        part, edges = slice(start, start + _BATCH), offsets[start : start + _BATCH + 1]
+        used = features[edges[0] : edges[-1]]
+        errors = 1 / (1 + np.exp(-np.add.reduceat(weights[used], edges[:-1] - edges[0]))) - labels[part]
+        gradient = np.bincount(used, np.repeat(errors, sizes[part]))[used]
+        squares[used] += gradient**2
+        weights[used] -= _RATE * gradient / np.sqrt(squares[used])
+    kept = np.flatnonzero(np.abs(weights) > 0.01)
+    return np.full(len(kept), examples["model"][0].as_py()), encoded.dictionary.take(kept), weights[kept]

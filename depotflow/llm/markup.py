@@ -1,41 +1,22 @@
-"""A web page as a flat run of tags and texts, each with what the elements around it say about it."""
+"""A web page as a run of tags and visible texts, with the tree that they form. Nothing here judges content."""
 
 from __future__ import annotations
 
+import html
 import re
-from collections.abc import Container, Iterator
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
-# Where a token stands, as bits. Furniture is what the markup itself declares not to be the article. It is
-# doubtful where the same markup is also used to wrap whole pages. A story is an element named like an article.
-FURNITURE, LINK, HEADLINE, MAIN, ARTICLE, STORY, CODE, DOUBTFUL = (1 << bit for bit in range(8))
-_PLACES = {"a": LINK, "h1": HEADLINE, "article": ARTICLE, "code": CODE, "pre": CODE}
-
 # HTML's elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OPAQUE = "iframe noembed noframes noscript script style template textarea title".split()
+_OPAQUE = "iframe noembed noframes noscript script style svg template textarea title".split()
+_IMPLIED = frozenset("body head html link meta".split())
+_SIBLINGS = frozenset("a dd dt li option p td th tr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s "
-    "samp small span strike strong sub sup svg time tt u var wbr".split()
-)
-BOXES = frozenset("article body div form main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_SIBLINGS = frozenset("a dd dt li option p td th tr".split())
-
-# Elements, and words in class names, ids and roles, that mark page furniture.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead modal "
-    "navbar navigation newsletter notice pagination popup promo related replies sidenav sponsor sponsored subscribe "
-    "toolbar topbar topnav".split()
+    "samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Words that mark furniture as well, but also the wrappers that make room for it, as in "sidebar-left".
-_DOUBTFUL_WORDS = frozenset("ads comments menu nav share sharing sidebar social widget".split())
-_STORY_WORDS = frozenset("article entry post story".split())
-# Class names that start like this describe a wrapper's surroundings or an article's topic.
-_DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-")
 
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -44,99 +25,79 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile("class|id|role|style", re.IGNORECASE)
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}(?![\w-])[^>]*+>?", re.IGNORECASE) for name in _OPAQUE}
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-# The whole text of a heading that opens readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"[\s\d]*+(?:(?:readers?'? )?comments|leave a (?:comment|reply)|kommentare|commentaires|comentarios)[\s\d():]*+</h",
-    re.IGNORECASE,
-)
 
 
 @dataclass(eq=False, repr=False, slots=True)
-class Box:
-    """A layout element. ``story`` is the start of the nearest article around it, or else of the outermost story."""
+class Node:
+    """An element, or a text if it has no ``name``. Nodes are numbered in page order, from the root's 0."""
 
     name: str
     start: int
-    parent: Box | None = None
-    story: int | None = None
+    parent: int
+    # An element's class, id and role, and a text with its character references decoded.
+    attributes: tuple[str, str, str] = ("", "", "")
+    text: str = ""
 
-    def child(self, name: str, start: int, place: int) -> Box:
-        opens_story = name == "article" or (place & STORY and self.story is None)
-        return Box(name, start, self, start if opens_story else self.story)
+    @property
+    def breaks(self) -> bool:
+        """Whether its tags end a block of text."""
+        return bool(self.name) and self.name not in INLINE
 
 
 @lru_cache(maxsize=4096)
-def _place_inside(name: str, attributes: str, place: int, is_wrapper: bool) -> int:
-    """The place of an element's content, given the element's own."""
-    if name in ("html", "body"):
-        return 0
+def _naming(attributes: str) -> tuple[str, str, str] | None:
+    """The class, id and role among some attributes; None if they hide the element."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
     if is_hidden or re.search(r"(?i)display:\s*none", values.get("style", "")):
-        return place | FURNITURE
-    if name == "main" or values.get("role", "").lower() == "main":
-        return place & ~(FURNITURE | DOUBTFUL) | MAIN
-    # Classes in code are those of a syntax highlighter, and the id of a heading is made of its own words.
-    keys = () if place & CODE else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
-    names = " ".join(values.get(key, "") for key in keys).split()
-    names = " ".join(each for each in names if not each.lower().startswith(_DESCRIPTIONS))
-    # A name in camel case is read both ways: "cookieBar" tells by a part, and "sideBar" as a whole.
-    words = {word.lower() for word in _NAME_WORD.findall(f"{names} {names.lower()}")}
-    place |= _PLACES.get(name, 0) | (STORY if words & _STORY_WORDS else 0)
-    is_site_header = (name == "header" or "header" in words) and not place & (ARTICLE | MAIN | STORY)
-    if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS or is_site_header:
-        return place | FURNITURE
-    if (name == "form" or words & _DOUBTFUL_WORDS) and not is_wrapper:
-        return place | FURNITURE | DOUBTFUL
-    return place
-
-
-def tokens(page: str, wrappers: Container[int] = ()) -> Iterator[tuple[str, int, Box, int, int]]:
-    """The name (empty for a text), place, box, start and end of each tag and text, in linear time.
-
-    Comments, scripts, styles and the like are skipped. An end tag also closes the elements left
-    open inside it, and one without a start closes nothing. Elements that start at ``wrappers`` get
-    the benefit of the doubt. A heading over readers' comments makes the rest of its parent furniture.
-    """
-    stack, depths, at, place, box = [], {}, 0, 0, Box("body", -1)
+        return None
+    return values.get("class", ""), values.get("id", ""), values.get("role", "")
+
 
-    def close(name: str) -> tuple[int, Box]:
-        while True:
-            closed, outer = stack.pop()
+def parse(page: str) -> tuple[list[Node], list[int]]:
+    """The nodes, and the number of each token's node: a text's once, an element's where it starts and where it ends.
+
+    Comments, scripts, styles and hidden elements are left out. An end tag also closes the elements
+    left open inside it, and one without a start stands alone. This takes linear time.
+    """
+    nodes, tokens, stack, depths, at = [Node("body", -1, -1)], [], [("body", 0)], Counter(), 0
+
+    def add(name: str, start: int, naming: tuple[str, str, str] | None = ("", "", ""), text: str = "") -> int | None:
+        if naming is None or (parent := stack[-1][1]) is None:
+            return None
+        tokens.append(len(nodes))
+        nodes.append(Node(name, start, parent, naming, text))
+        return tokens[-1]
+
+    def close(name: str) -> None:
+        closed = None
+        while closed != name:
+            closed, number = stack.pop()
             depths[closed] -= 1
-            if closed == name:
-                return outer
+            if number:
+                tokens.append(number)
 
     while tag := _TAG.search(page, at):
-        start, end = tag.span()
-        if start > at:
-            yield "", place, box, at, start
-        at, (closing, name, attributes) = end, tag.groups()
-        if name is None:
+        if (start := tag.start()) > at:
+            add("", at, text=html.unescape(page[at:start]))
+        at, (closing, name, attributes) = tag.end(), tag.groups()
+        if name is None or (name := name.lower()) in _IMPLIED:
             continue
-        name = name.lower()
-        if closing:
-            yield name, place, box, start, end
-            if depths.get(name):
-                place, box = close(name)
-        elif name in _OPAQUE_ENDS:
-            if not attributes.endswith("/"):
+        if name in _OPAQUE_ENDS:
+            if not closing and not attributes.endswith("/"):
                 at = ending.end() if (ending := _OPAQUE_ENDS[name].search(page, at)) else len(page)
-        elif name in _VOID or (attributes.endswith("/") and name not in _SIBLINGS):
-            yield name, place, box, start, end
+        elif closing and depths[name]:
+            close(name)
+        elif closing or name in _VOID or (attributes.endswith("/") and name not in _SIBLINGS):
+            add(name, start)
         else:
-            if depths.get("p") and name not in INLINE and not depths.get("svg"):
-                place, box = close("p")
-            if stack and stack[-1][0] == name and name in _SIBLINGS:
-                place, box = close(name)
-            if name in _HEADINGS and name != "h1" and _COMMENTS_HEADING.match(page, at):
-                place |= FURNITURE
-            stack.append((name, (place, box)))
-            depths[name] = depths.get(name, 0) + 1
-            place = _place_inside(name, attributes if _TELLING.search(attributes) else "", place, start in wrappers)
-            box = box.child(name, start, place) if name in BOXES else box
-            yield name, place, box, start, end
+            if depths["p"] and name not in INLINE:
+                close("p")
+            if stack[-1][0] == name and name in _SIBLINGS:
+                close(name)
+            stack.append((name, add(name, start, _naming(attributes if _TELLING.search(attributes) else ""))))
+            depths[name] += 1
     if at < len(page):
-        yield "", place, box, at, len(page)
+        add("", at, text=html.unescape(page[at:]))
+    close("body")
+    return nodes, tokens

@@ -1,10 +1,15 @@
 """Main text extraction on made-up pages."""
 
+import math
 import random
 
-from depotflow.llm.html_extraction import ContentModel, best_run, labelled_by_markup
+import pytest
+
+from depotflow.llm.html_extraction import ContentModel, PageReader, best_run, labelled_by_markup
+from depotflow.llm.page_features import Page
 from tests.frames import frame, records_of, rows_of
 from tests.llm.corpus import prose
+from tests.llm.sites import TEMPLATES, page_of, precision_and_recall
 
 PAGES = "page_id bigint, html string"
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in "home news sport weather".split())
@@ -49,9 +54,38 @@ LAYOUTS = {
     "a story in several boxes": f'<div class="post"><div class="post-header"><h1>Late</h1></div><div>{TOLD}</div>',
     "an anchor that sounds like furniture": f'<article><h1 id="late-notice">Late</h1><p>{TOLD}</article>',
     "highlighted code": f'<article><h1>Late</h1><pre><span class="comment">{TOLD}</span></pre></article>',
+    **{
+        f"a wrapper called {name}": f'<div class="{name}"><nav>{MENU}</nav><article>{STORY}</article></div>'
+        for name in ("page header-fixed", "sticky-footer-wrapper", "ad-free")
+    },
+    "an article that is open to comment": f'<article class="post comment-open">{STORY}</article>',
+    "a lesser headline and a teaser": f"<div><h2>Late</h2><p>{TOLD}</p></div><article>{REMARK}</article>",
+    **{
+        f"bare links {where} the story in {name}": f"<{name}>{layout}</{name}>"
+        for name in ("main", "article")
+        for where, layout in {"before": f"<ul>{MENU}</ul>{STORY}", "after": f"{STORY}<ul>{MENU}</ul>"}.items()
+    },
+}
+
+# Layouts of a story with three paragraphs.
+LONGER_LAYOUTS = {
+    "sibling sections": f"<nav>{MENU}</nav><section>{STORY}</section>" + f"<section><p>{TOLD}</p></section>" * 2,
+    "sections under a headline": "<div><h1>Late</h1>" + f"<section><p>{TOLD}</p></section>" * 3,
+    "a box for each paragraph": f"<ul>{MENU}</ul><div><h1>Late</h1>" + f"<div><p>{TOLD}</p></div>" * 3,
+    "a box in place of each paragraph": "<div><h1>Late</h1>" + f"<div>{TOLD}</div>" * 3 + "</div><footer>Legal</footer>",
+    "a headline in the first box": f"<div><div>{STORY}</div>" + f"<div><p>{TOLD}</p></div>" * 2,
+    "topics that sound like furniture": f'<article>{STORY}<section id="related-work"><p>{TOLD}</section>'
+    f'<section id="social-impact"><p>{TOLD}</section></article>',
+    "a long box of links in the middle": f"<div>{STORY}<aside><ul>{MENU * 10}</ul></aside><p>{TOLD}<p>{TOLD}</div>",
 }
 
 
+@pytest.fixture(scope="module")
+def starter_model(spark):
+    """What a corpus without any labelled page gets."""
+    return ContentModel.fit(labelled_by_markup(frame(spark, PAGES, [])))
+
+
 def test_the_scan_finds_the_best_run():
     rng = random.Random(1)
     for _ in range(300):
@@ -61,26 +95,27 @@ def test_the_scan_finds_the_best_run():
     assert best_run([2, -3, 2]) == slice(0, 1)
 
 
-def test_worked_examples_with_and_without_training(spark):
+def test_worked_examples_with_and_without_labels_of_their_own(spark, starter_model):
     pages = frame(spark, PAGES, list(enumerate(CASES)))
-    for model in (ContentModel(), ContentModel.fit(labelled_by_markup(pages))):
+    for model in (starter_model, ContentModel.fit(labelled_by_markup(pages))):
         assert rows_of(model.extract(pages), "page_id", "text") == list(enumerate(CASES.values()))
 
 
-def test_misleading_layouts_give_the_story_and_nothing_else(spark):
-    pages = frame(spark, "layout string, html string", list(LAYOUTS.items()))
-    for model in (ContentModel(), ContentModel.fit(labelled_by_markup(pages))):
-        assert dict(rows_of(model.extract(pages))) == dict.fromkeys(LAYOUTS, f"Late\n{TOLD}")
+def test_misleading_layouts_give_the_story_and_nothing_else(spark, starter_model):
+    pages = frame(spark, "layout string, html string", list((LAYOUTS | LONGER_LAYOUTS).items()))
+    expected = dict.fromkeys(LAYOUTS, f"Late\n{TOLD}") | dict.fromkeys(LONGER_LAYOUTS, "Late" + f"\n{TOLD}" * 3)
+    for model in (starter_model, ContentModel.fit(labelled_by_markup(pages))):
+        assert dict(rows_of(model.extract(pages))) == expected
 
 
-def test_a_headline_alone_does_not_make_furniture_the_story(spark):
+def test_a_headline_alone_does_not_make_furniture_the_story(spark, starter_model):
     notice = f'<div class="cookie-notice"><h1>Your privacy</h1>{REMARK}</div>'
     beside = f'<div class="sidebar"><h1>About</h1>{REMARK}</div><div>{STORY}</div>'
-    texts = ContentModel().extract(frame(spark, PAGES, [(1, notice), (2, beside)]))
+    texts = starter_model.extract(frame(spark, PAGES, [(1, notice), (2, beside)]))
     assert rows_of(texts) == [(1, ""), (2, f"Late\n{TOLD}")]
 
 
-def test_weights_from_marked_pages_serve_layouts_that_give_no_hint(spark):
+def test_weights_from_marked_pages_serve_layouts_that_give_no_hint(spark, starter_model):
     rng, pages, stories = random.Random(3), [], []
     layouts = [
         "<nav>{menu}</nav><div>{notice}</div><article>{headline}{body}</article><div>{remarks}</div>",
@@ -94,7 +129,7 @@ def test_weights_from_marked_pages_serve_layouts_that_give_no_hint(spark):
         pages.append(layout.format(body="".join(f"<p>{block}</p>" for block in blocks), **parts))
         stories.append("\n".join(story))
     pages = frame(spark, PAGES, list(enumerate(pages)))
-    for model in (ContentModel(), ContentModel.fit(labelled_by_markup(pages))):
+    for model in (starter_model, ContentModel.fit(labelled_by_markup(pages))):
         assert rows_of(model.extract(pages), "page_id", "text") == list(enumerate(stories))
 
 
@@ -106,10 +141,47 @@ def test_labels_teach_which_tags_are_boilerplate(spark):
         rows.append((page_id, before + content + before, len(before), len(before + content)))
         truth.append((page_id, "\n".join(story)))
     pages = frame(spark, f"{PAGES}, content_start int, content_end int", rows)
-    model, held_out = ContentModel.fit(pages.where("page_id < 40")), pages.where("page_id >= 40")
+    model, held_out = ContentModel.fit(pages.where("page_id < 40"), starters=0), pages.where("page_id >= 40")
     assert rows_of(model.extract(held_out), "page_id", "text") == truth[40:]
     assert rows_of(ContentModel().extract(held_out), "page_id", "text") != truth[40:]
-    assert all((model.weight(feature) > 0) == feature[0].endswith("word") for feature in model.counts)
+
+
+def test_words_score_above_zero_and_tags_below(starter_model):
+    for template in TEMPLATES.values():
+        page = Page(page_of(template, 1)[0])
+        for number, score in zip(page.tokens, PageReader(starter_model).scores(page), strict=True):
+            assert score < 0 if page.nodes[number].name else (score > 0) == (page.words[number] > 0)
+
+
+def test_training_and_the_scan_each_improve_templates_that_were_held_out(starter_model):
+    pages, stories = zip(*(page_of(template, seed) for template in TEMPLATES.values() for seed in range(25)))
+    reader = PageReader(starter_model)
+
+    def without_scan(source):
+        page = Page(source)
+        scored = zip(page.tokens, reader.scores(page))
+        likely = [at for at, score in scored if page.nodes[at].name or score >= page.words[at] * math.log(2)]
+        return reader.text_of(page, likely)
+
+    def errors(main_text):
+        found = list(map(main_text, pages))
+        print("HELD OUT", precision_and_recall(found, stories), sum(a == b for a, b in zip(found, stories)))
+        return 2 - sum(precision_and_recall(found, stories))
+
+    trained, untrained, unscanned = map(errors, [reader.main_text, PageReader(ContentModel()).main_text, without_scan])
+    assert trained < 0.03 and untrained > 5 * trained and unscanned > trained
+
+
+def test_a_sample_of_a_sites_marked_pages_teaches_its_unmarked_ones(spark):
+    rng, rows, stories = random.Random(4), [], []
+    for page_id in range(320):
+        box, story = "article" if page_id < 300 else "div", (prose(rng, 5), prose(rng, 40))
+        blurb = f'<div class="kasten"><h1>{prose(rng, 5)}</h1><p>{prose(rng, 60)}</p></div>'
+        rows.append((page_id, f"{blurb}<{box}><h1>{story[0]}</h1><p>{story[1]}</p></{box}>"))
+        stories.append((page_id, "\n".join(story)))
+    pages = frame(spark, PAGES, rows)
+    model, unmarked = ContentModel.fit(labelled_by_markup(pages), 100, starters=0), pages.where("page_id >= 300")
+    assert rows_of(model.extract(unmarked)) == stories[300:] != rows_of(ContentModel().extract(unmarked))
 
 
 def test_other_columns_and_repeated_rows_pass_and_an_empty_table_stays_empty(spark):
