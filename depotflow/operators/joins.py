@@ -39,6 +39,21 @@ def join_totals(
     return salted.join(groups.withColumn("salt", F.explode(used)).drop("salts"), [*keys, "salt"]).drop("salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, words: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key is surely no row of ``wanted``, and the others.
+
+    Each wanted key sets three bits in one of so many 64-bit ``words``, which bounds the broadcast
+    however many keys there are. At four keys to a word, 1 in 100 unwanted rows gets through; with
+    ever more keys, all do. The key columns must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in wanted.columns)})"
+    word = F.expr(f"pmod({hashed} >> 18, {words}) AS _word")
+    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
+    mesh = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    tried, passes = rows.select("*", word).join(mesh, "_word", "left"), bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    return tried.where(~passes).drop("_word", "_bits"), tried.where(passes).drop("_word", "_bits")
+
+
 def time_slices(rows: DataFrame, instant: str, before_s: int = 0, after_s: int = 0, slice_s: int = DAY_S) -> DataFrame:
     """Give each row its ``second`` and its ``slice`` of time, and copy it into any other slice that needs it.
 

@@ -15,7 +15,7 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from depotflow.errors import ConcurrentWriteError
 from depotflow.folder import Folder
 from depotflow.operators.days import DayGroups, bytes_per_day, days_between, loaded_dates, on_days
+from depotflow.operators.joins import sieve
 from depotflow.operators.keyed import split_by_key, union_batches, upserted_rows
 from depotflow.schemas import TableSpec
 from depotflow.sinks.partitions import Period, full_tasks, read_partitions, write_partitions
@@ -49,7 +50,7 @@ class _Stored(NamedTuple):
 
     # Those with a key of the batch.
     matched: DataFrame
-    # The others: still in the tasks that read them, or shuffled because their partition had too many keys.
+    # The others: still in the tasks that read them, or shuffled because the sieve took them for matches.
     carried: DataFrame
     shuffled: DataFrame
 
@@ -61,7 +62,8 @@ class ParquetTable(KeyedTable):
     the columns that other writers have stored and ``spec`` does not list.
 
     A write broadcasts at most ``broadcast_bytes`` of keys, starting with the partitions that get the
-    fewest. The other partitions, such as a big day that is loaded again, meet theirs in a shuffle.
+    fewest. The keys of the other partitions go into a ``sieve`` of that size, which holds some thirty
+    times as many, and only the stored rows that get through it meet those keys in a shuffle.
     """
 
     def __init__(
@@ -124,7 +126,7 @@ class ParquetTable(KeyedTable):
         keys = self.conform(batch.select(*self.spec.keys))
         sizes = bytes_per_day(keys, self.spec.day_column) if version.write_of_partition else {}
         if sizes or not version.write_of_partition:
-            stored = self._split(version, keys, self.spec.day_column, sizes, split_by_key)
+            stored = self._split(version, keys, self.spec.day_column, sizes)
             changed = upserted_rows(stored.matched, winners, self.spec.keys, order if keep_later else ())
             self._write(version, changed.unionByName(stored.shuffled), version.period.partitions(sizes), stored.carried)
 
@@ -139,13 +141,8 @@ class ParquetTable(KeyedTable):
     def replace_groups(self, rows: DataFrame, groups: DayGroups) -> None:
         """Make the ``rows`` that fall in ``groups`` the whole content of those groups. Others stay as they are."""
         version, day_column = self._current(), self.spec.day_column
-
-        def split(stored: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-            some = DayGroups(pairs, groups.sizes)
-            return some.outside(stored, day_column), some.inside(stored, day_column)
-
         if touched := version.period.partitions(groups.days):
-            stored = self._split(version, groups.pairs, "day", groups.sizes, split)
+            stored = self._split(version, groups.pairs, "day", groups.sizes)
             fresh = groups.inside(self.conform(rows), day_column)
             self._write(version, union_batches([fresh, stored.shuffled]), touched, stored.carried)
 
@@ -177,33 +174,36 @@ class ParquetTable(KeyedTable):
         rows = self._read(version, partitions)
         return rows.coalesce(max(full_tasks(rows), len(partitions) // _PARTITIONS_PER_TASK))
 
-    def _split(
-        self,
-        version: _Version,
-        keys: DataFrame,
-        day_column: str,
-        sizes: Mapping[date, int],
-        split: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
-    ) -> _Stored:
-        """``split`` the stored rows on the days of ``keys``, which has ``sizes`` bytes on each day."""
+    def _split(self, version: _Version, keys: DataFrame, day_column: str, sizes: Mapping[date, int]) -> _Stored:
+        """The stored rows of the partitions that ``keys`` touch, which have ``sizes`` bytes on each day."""
+
+        def with_keys(partitions: set[str]) -> tuple[DataFrame, DataFrame]:
+            day = F.col(self.spec.day_column).cast(keys.schema[day_column].dataType)
+            days = [each for each in sizes if version.period.partition(each) in partitions]
+            return self._carry(version, partitions).withColumn(day_column, day), keys.where(on_days(day_column, days))
+
+        nothing, parts = version.spec.no_rows(self.spark), []
+        light, heavy = self._by_weight(version, sizes)
+        if light:
+            stored, wanted = with_keys(light)
+            carried, matched = split_by_key(stored, F.broadcast(wanted))
+            parts.append(_Stored(matched, carried, nothing))
+        if heavy:
+            stored, wanted = with_keys(heavy)
+            carried, suspects = sieve(stored, wanted, words=self.broadcast_bytes // 16 + 1)
+            shuffled, matched = split_by_key(suspects, wanted.distinct())
+            parts.append(_Stored(matched, carried, shuffled))
+        joined = (union_batches(frames).select(*version.spec.columns) for frames in zip(*parts))
+        return _Stored(*joined) if parts else _Stored(nothing, nothing, nothing)
+
+    def _by_weight(self, version: _Version, sizes: Mapping[date, int]) -> tuple[set[str], set[str]]:
+        """The stored partitions whose keys fit into one broadcast, lightest first, and the other touched ones."""
         weights = Counter()
         for day, size in sizes.items():
             weights[version.period.partition(day)] += size
         names = sorted(weights.keys() & version.write_of_partition.keys(), key=lambda name: (weights[name], name))
         fitting = sum(total <= self.broadcast_bytes for total in accumulate(map(weights.get, names)))
-        light, heavy = set(names[:fitting]), set(names[fitting:])
-
-        def keys_in(partitions: set[str]) -> DataFrame:
-            days = [day for day in sizes if version.period.partition(day) in partitions]
-            return keys.where(on_days(day_column, days))
-
-        matched = carried = shuffled = version.spec.no_rows(self.spark)
-        if light:
-            carried, matched = split(self._carry(version, light), F.broadcast(keys_in(light)))
-        if heavy:
-            shuffled, also_matched = split(self._read(version, heavy), keys_in(heavy).distinct())
-            matched = matched.unionByName(also_matched)
-        return _Stored(matched, carried, shuffled)
+        return set(names[:fitting]), set(names[fitting:])
 
     def _write(
         self, base: _Version, rows: DataFrame, replaced: Collection[str], carried: DataFrame | None = None

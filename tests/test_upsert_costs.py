@@ -68,14 +68,16 @@ def test_a_load_of_a_few_late_lines_shuffles_only_those(spark, warehouse, feed,
 
 
 @pytest.mark.parametrize("keep_later", [False, True])
-@pytest.mark.parametrize(("broadcast_bytes", "days_shuffled"), [(1 << 20, 0), (1000, 1), (0, DAYS)])
-def test_only_days_with_too_many_keys_are_shuffled(spark, warehouse, broadcast_bytes, days_shuffled, keep_later):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "is_sparing"), [(1 << 20, True), (1000, True), (0, False)], ids=["keys", "sieve", "full sieve"]
+)
+def test_keys_beyond_the_broadcast_limit_are_sieved(spark, warehouse, broadcast_bytes, is_sparing, keep_later):
     table, expected = filled_table(warehouse, broadcast_bytes=broadcast_bytes)
     batch = [row for day, buses in enumerate([2, 50, 3, 4]) for row in runs(day, range(-1, buses), "new", 1)]
     with shuffles_of_writes() as shuffled:
         table.upsert(frame(spark, NUMBERED_RUNS, batch), ["line"], keep_later)
     assert rows_of(table.read()) == sorted((expected | {(row[0], row[2]): row for row in batch}).values())
-    assert days_shuffled * ROWS_PER_DAY < sum(shuffled) < 3 * days_shuffled * ROWS_PER_DAY + 7 * len(batch)
+    assert len(batch) < sum(shuffled) and (sum(shuffled) < 8 * len(batch)) == is_sparing
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
@@ -85,7 +87,7 @@ def test_replacing_a_group_carries_the_rest_of_its_day_over(spark, warehouse, br
     rows = frame(spark, NUMBERED_RUNS, fresh)
     with shuffles_of_writes() as shuffled:
         table.replace_groups(rows, DayGroups.of(rows, "busid", "starttime"))
-    assert (sum(shuffled) < 10) == (broadcast_bytes > 0)
+    assert sum(shuffled) < 10
     assert rows_of(table.read()) == sorted((expected | {("7", FIRST): fresh[0]}).values())
 
 
