@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from depotflow.functions.labels import ROUTE_NAMES
 from depotflow.layouts import dispatch
@@ -14,7 +13,6 @@ from depotflow.operators.keyed import union_batches
 from depotflow.operators.sheets import ROW
 from depotflow.schemas import CELLS, OPERATORS, Schema
 from depotflow.session import checkpoint, stage
-from depotflow.sinks.table import APPENDED_BEFORE
 from depotflow.sinks.warehouse import Warehouse
 from depotflow.sources.workbooks import only_cells, scan_files, scan_workbook_cells, unreadable_files
 
@@ -48,7 +46,7 @@ def load_operator_assignments(
     def set_aside(repeats: DataFrame) -> None:
         if fail_on_repeats:
             refuse(repeats)
-        faults = repeats if strict else repeats.where(F.col("reason") != APPENDED_BEFORE)
+        faults = (repeats if strict else repeats.where("NOT appended_before")).drop("appended_before")
         warehouse.set_aside(LOAD, union_batches([unfit, faults, unreadable_files(decoded)]), strict)
 
     warehouse.table(OPERATORS).append_strict(storable, ROW, set_aside, warehouse.journal(RECEIPTS.name))

@@ -16,9 +16,6 @@ from depotflow.schemas import Schema, TableSpec
 from depotflow.session import checkpoint
 from depotflow.sinks.journal import Journal
 
-# The reason of a repeat that is no fault of the input: the very row that an earlier append stored.
-APPENDED_BEFORE = "appended_before"
-
 
 class KeyedTable(ABC):
     """A table with one row per key. Each write takes effect whole or not at all."""
@@ -63,14 +60,14 @@ class KeyedTable(ABC):
 
         The other rows go to ``on_repeats`` beforehand. By default any of them raises, and nothing is written.
 
-        ``receipts`` records the position and values of each appended row. If the same row comes
-        again, its reason is ``APPENDED_BEFORE``, so that a repeated run can be told from a real clash.
+        ``receipts`` records the position and values of each appended row. Repeats then also say whether
+        that very row was ``appended_before``, so that a repeated run can be told from a real clash.
         """
         days = self.days_of(batch)
         judged = checkpoint(flag_repeats(batch, self.read(days), self.spec.keys, position))
         new, repeats = split_on_reason(judged)
         receipt = new.select(*position, *(name for name in self.spec.columns if name not in position))
-        if receipts is not None and receipts.exists():
+        if receipts is not None:
             known = receipts.read(Schema(receipts.path, dict(receipt.dtypes)))
             repeats = _mark_appended(repeats, known.where(on_days(self.spec.day_column, days)))
         on_repeats(repeats)
@@ -99,6 +96,6 @@ class KeyedTable(ABC):
 
 def _mark_appended(repeats: DataFrame, receipts: DataFrame) -> DataFrame:
     row = F.struct(*receipts.columns).alias("receipt")
-    known = receipts.select(row, F.lit(APPENDED_BEFORE).alias("known")).distinct()
+    known = receipts.select(row, F.lit(True).alias("appended_before")).distinct()
     marked = repeats.select("*", row).join(known, "receipt", "left")
-    return marked.withColumn("reason", F.coalesce("known", "reason")).select(*repeats.columns)
+    return marked.select(*repeats.columns, "appended_before").fillna(False, "appended_before")

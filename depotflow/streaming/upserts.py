@@ -44,7 +44,9 @@ def _ferry_totals(deliveries: DataFrame) -> Checked:
     per_file, unread = ferry_load.read_ferry_logs(spread(deliveries).select(own_path, "file_bytes"))
     numbered = per_file.withColumn("delivery_id", F.substring_index("file_path", "/", 1).cast("bigint"))
     totals, overflows = split_overflows(numbered)
-    return Checked(totals.drop("file_path"), union_batches([unread, overflows]))
+    # Rejects go by the file's name, as in a load, so that a log which is sent again does not repeat them.
+    rejected = union_batches([unread, overflows]).withColumn("file_path", F.substring_index("file_path", "/", -1))
+    return Checked(totals.drop("file_path"), rejected.distinct())
 
 
 def _start_upsert(

@@ -163,10 +163,10 @@ def test_a_resumed_backfill_ends_like_an_unbroken_one(warehouse, run_lines):
 def test_a_backfill_repeats_reports_that_it_wrote_but_did_not_record(warehouse, run_lines, monkeypatch):
     backfill, add = Backfill(warehouse, RUNTIME_FEED, run_lines), Journal.add
 
-    def stop_at_progress(journal, rows):
+    def stop_at_progress(journal, rows, entry=None):
         if journal == backfill.progress:
             raise SystemExit
-        return add(journal, rows)
+        return add(journal, rows, entry)
 
     monkeypatch.setattr(Journal, "add", stop_at_progress)
     with pytest.raises(SystemExit):
