@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from depotflow.folder import literal_path
 from depotflow.llm.texts import TERM, small_batches
+from depotflow.operators.joins import sieve
 from depotflow.operators.keyed import union_batches
 from depotflow.session import scratch_folder, ship_library
 
@@ -54,11 +55,6 @@ def terms_of(column: str) -> Column:
     return F.regexp_extract_all(ascii_lower(utf8(column).cast("string")), F.lit(TERM), 0)
 
 
-def term_count(column: str) -> Column:
-    # Spark would count twice in order to rule out a null before a join.
-    return F.coalesce(F.regexp_count(F.col(column).cast("string"), F.lit(TERM)), F.lit(0))
-
-
 def type_of(rows: DataFrame, expression: str) -> str:
     """The type of a column, or of an expression, as a schema would state it."""
     return rows.selectExpr(expression).dtypes[0][1]
@@ -131,7 +127,9 @@ def _for_arrow(kind: DataType) -> DataType:
 
 
 def _cast(rows: DataFrame, fields: StructType) -> DataFrame:
-    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in fields}) if fields else rows
+    for field in fields:
+        rows = rows.withColumn(field.name, F.col(field.name).cast(field.dataType))
+    return rows
 
 
 def map_stream(
@@ -182,6 +180,11 @@ def map_cogroups(
     return map_groups(rows, keys, parted, schema)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys are among those of ``wanted``, and some others: few up to a million keys, then ever more."""
+    return sieve(rows, wanted.select(*keys))[1]
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not a ``doc`` of ``unwanted``."""
     keys = materialize(unwanted.select("doc").distinct())

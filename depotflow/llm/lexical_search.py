@@ -30,15 +30,15 @@ from depotflow.llm.frames import (
     Columns,
     map_cogroups,
     map_stream,
+    map_texts,
     materialize,
     shuffle_partitions,
-    term_count,
     terms_of,
     type_of,
     utf8,
     workspace,
 )
-from depotflow.llm.texts import binary_array, flat_bytes, numbered_terms, small_batches
+from depotflow.llm.texts import NOT_ALPHANUMERIC, Words, binary_array, flat_bytes, numbered_terms, small_batches
 from depotflow.operators.joins import salted_join
 
 _RUN = np.dtype([("stratum", "<i4"), ("tf", "<i4"), ("size", "<i4")])
@@ -97,10 +97,11 @@ class StratifiedIndex:
             for segment, batch in enumerate(small_batches(batches, "text", segment_bytes), first):
                 yield from _invert(segment, batch, scoring)
 
-        texts = docs.select("doc_id", utf8(), term_count("text").alias("length"))
         tasks = shuffle_partitions(docs.sparkSession)
+        texts = map_texts(docs.select("doc_id", utf8()), _with_length, "length bigint", ["doc_id", "text"])
         with workspace(docs.sparkSession) as keep:
-            lengths = texts.groupBy("length").agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes"))
+            lengths = map_texts(docs.select(utf8()), _measure, "length bigint, bytes bigint").groupBy("length")
+            lengths = lengths.agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
             lengths = keep(lengths).where("length > 0")
             totals = lengths.selectExpr("sum(rows)", "sum(rows * length)", "sum(bytes)").first()
             documents, all_terms, size = (total or 0 for total in totals)
@@ -176,6 +177,15 @@ class StratifiedIndex:
         return map_cogroups(sides, ["segment", "block"], partial(_answer, k=k), schema)
 
 
+def _measure(batch: pa.RecordBatch) -> Columns:
+    """Each text's terms and bytes. Counting by a regular expression in the JVM takes ten times as long."""
+    return Words.of(batch["text"], NOT_ALPHANUMERIC).counts, pc.binary_length(batch["text"])
+
+
+def _with_length(batch: pa.RecordBatch) -> Columns:
+    return *batch.columns, _measure(batch)[0]
+
+
 def _invert(segment: int, batch: pa.RecordBatch, scoring: Bm25) -> Iterator[Columns]:
     normalisers, stratum_of = np.unique(batch["normaliser"].to_numpy(), return_inverse=True)
     doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])

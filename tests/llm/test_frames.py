@@ -3,7 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from depotflow.llm.frames import map_stream, materialize, workspace
+from depotflow.llm.frames import map_stream, materialize, sifted, workspace
 
 
 def test_tasks_get_small_batches_and_the_session_keeps_its_settings(spark):
@@ -19,3 +19,9 @@ def test_a_workspace_removes_its_own_files_and_no_others(spark):
         lasting, files = materialize(passing), [Path(urlparse(uri).path) for uri in passing.inputFiles()]
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and not file.exists() for file in files)
     assert files and lasting.count() == 5
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000)
+    kept = sifted(rows, rows.where("id % 10 = 0"), "id")
+    assert kept.where("id % 10 = 0").count() == 20_000 and kept.count() < 20_200
