@@ -44,6 +44,9 @@ from depotflow.operators.joins import salted_join
 _RUN = np.dtype([("stratum", "<i4"), ("tf", "<i4"), ("size", "<i4")])
 _POSTINGS = "term string, df int, top_impact bigint, runs binary, docs binary"
 
+# What a document costs besides its text, so that short ones are shared out evenly as well.
+_ROW_BYTES = 256
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -101,7 +104,7 @@ class StratifiedIndex:
         texts = map_texts(docs.select("doc_id", utf8()), _with_length, "length bigint", ["doc_id", "text"])
         with workspace(docs.sparkSession) as keep:
             lengths = map_texts(docs.select(utf8()), _measure, "length bigint, bytes bigint").groupBy("length")
-            lengths = lengths.agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+            lengths = lengths.agg(F.count("*").alias("rows"), F.sum(F.col("bytes") + _ROW_BYTES).alias("bytes"))
             lengths = keep(lengths).where("length > 0")
             totals = lengths.selectExpr("sum(rows)", "sum(rows * length)", "sum(bytes)").first()
             documents, all_terms, size = (total or 0 for total in totals)
