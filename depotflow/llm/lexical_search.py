@@ -6,12 +6,13 @@ first. All documents of a run gain the same *impact*, which is worked out once f
 first runs of a query's terms bound the score of every document in the stratum.
 
 Neighbouring strata are stored together in *segments* of bounded size, and a big stratum fills many.
-A query first visits its segment with the highest bound. It then goes only to the segments whose
-bound reaches the last score on its list so far. Within a segment it takes the strata in the same way.
+Of S segments, a query first visits the sqrt(S) with the highest bounds. It then goes only to those
+whose bound reaches the last score on its list so far. Within a segment it takes the strata likewise.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -146,7 +147,7 @@ class StratifiedIndex:
         """
         if k < 1:
             raise ValueError("need k >= 1")
-        documents = self.segments.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
+        segments, documents = self.segments.selectExpr("count(*)", "coalesce(sum(size(doc_ids)), 0)").first()
         with workspace(queries.sparkSession) as keep:
             # In a struct, a null id is equal to itself.
             asked = queries.select(F.struct("item_id").alias("query"), F.explode(terms_of("text")).alias("term"))
@@ -159,16 +160,16 @@ class StratifiedIndex:
             bounds = salted_join(lists.select("segment", "term", "top_impact"), asked, ["term"], ["segment"])
             bounds = bounds.groupBy("query", "block", "segment").agg(F.expr("sum(weight * top_impact) AS bound"))
             bounds = keep(bounds)
-            opening = bounds.groupBy("query", "block").agg(F.expr("max(struct(bound, segment)).segment AS segment"))
-            opening = keep(opening.withColumn("floor", F.lit(1)))
-            found = keep(self._visit(opening, asked, lists, k))
+            place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("bound"), "segment"))
+            opening = bounds.withColumn("place", place).where(F.col("place") <= math.isqrt(segments))
+            opening = keep(opening.select("query", "block", "segment", F.lit(1).alias("floor")))
+            found = keep(_best(self._visit(opening, asked, lists, k), k))
 
             floors = found.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).otherwise(1).alias("floor"))
             onward = bounds.join(floors, "query").where("bound >= floor")
             onward = keep(onward.join(opening, ["query", "segment"], "left_anti").drop("bound"))
-            best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-            found = found.union(self._visit(onward, asked, lists, k)).withColumn("rank", F.row_number().over(best_first))
-            return materialize(found.where(F.col("rank") <= k).select("query.item_id", "rank", "doc_id", "score"))
+            found = _best(found.drop("rank").union(self._visit(onward, asked, lists, k)), k)
+            return materialize(found.select("query.item_id", "rank", "doc_id", "score"))
 
     def _visit(self, visits: DataFrame, asked: DataFrame, lists: DataFrame, k: int) -> DataFrame:
         """For each visit of a ``query`` to a ``segment``, the ``k`` best documents that reach its ``floor``."""
@@ -180,6 +181,11 @@ class StratifiedIndex:
         return map_cogroups(sides, ["segment", "block"], partial(_answer, k=k), schema)
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
 def _measure(batch: pa.RecordBatch) -> Columns:
     """Each text's terms and bytes. Counting by a regular expression in the JVM takes ten times as long."""
     return Words.of(batch["text"], NOT_ALPHANUMERIC).counts, pc.binary_length(batch["text"])

@@ -22,13 +22,13 @@ def brute_force(rows, queries, k=10, k1=8, b=90):
     docs, asked = [(doc_id, Counter(terms(text))) for doc_id, text in rows if terms(text)], defaultdict(set)
     count, size = len(docs), sum(tfs.total() for _, tfs in docs)
     dfs = Counter(term for _, tfs in docs for term in tfs)
+    weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * df + 1))) for term, df in dfs.items()}
     for item_id, text in queries:
         asked[item_id].update(terms(text))
 
     def score(query, tfs):
         m = 100 - b + b * tfs.total() * count // size
-        weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * dfs[term] + 1))) for term in query & set(tfs)}
-        return sum(weight * (10**9 * tfs[term] // (1000 * tfs[term] + k1 * m)) for term, weight in weights.items())
+        return sum(weights[term] * (10**9 * tfs[term] // (1000 * tfs[term] + k1 * m)) for term in query & set(tfs))
 
     for item_id, query in asked.items():
         ranked = sorted((-score(query, tfs), doc_id is None, doc_id or 0) for doc_id, tfs in docs)[:k]
@@ -62,7 +62,7 @@ def test_odd_rows_ties_and_a_text_that_fills_a_third_of_the_table(spark):
     odd = odd_rows(rng)
     rows = [*((i, "The Same_text, ÉÉ" if i % 3 == 0 else prose(rng, 4)) for i in rng.sample(range(300), 300)), *odd]
     rows += [(None, "a tie"), (7000, "a tie"), (7000, "a tie"), (-7000, "A TIE")]
-    queries = [(1, "same SAME text"), (1, "same SAME text"), (2, "éé"), (3, "ÉÉ"), (4, None), (5, " ?! "), (6, "absent")]
+    queries = [(1, "same SAME text")] * 2 + [(2, "éé"), (3, "ÉÉ"), (4, None), (5, " ?! "), (6, "absent")]
     queries += [(None, "tie"), (None, "one"), (7, odd[4][1]), (8, odd[5][1]), (9, odd[-1][1])]
     index = StratifiedIndex.build(documents(spark, rows, clashing=True), segment_bytes=600)
     assert rows_of(index.search(items(spark, queries))) == ordered(brute_force(rows, queries))
@@ -107,11 +107,12 @@ def test_bounds_spare_the_segments_and_strata_of_long_documents(spark, monkeypat
 
     monkeypatch.setattr(lexical_search, "map_cogroups", noting_visits)
     assert rows_of(index.search(items(spark, [(1, "needle")]))) == ordered(brute_force(rows, [(1, "needle")]))
-    assert index.segments.count() > 1 and [len(visits) for _, _, visits in sides] == [1, 0]
+    assert index.segments.count() == 4 and [len(visits) for _, _, visits in sides] == [2, 0]
 
     monkeypatch.setattr(lexical_search._Segment, "_add", noting_runs)
-    lexical_search._answer(*sides[0], k=10)
-    assert len(scored) == 5 and len(sides[0][0]["dampings"][0]) > 40
+    shortest = [side.filter(side["segment"].to_numpy() == 0) for side in sides[0]]
+    lexical_search._answer(*shortest, k=10)
+    assert len(scored) == 5 and len(shortest[0]["dampings"][0]) > 30
 
 
 def test_empty_tables_give_no_rows_and_senseless_settings_are_refused(spark):
