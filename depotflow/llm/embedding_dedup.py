@@ -1,12 +1,9 @@
-"""Near-duplicate vectors by counting collisions on sorted projections (after Huang et al., 2015).
+"""Near-duplicate vectors by counting collisions on sorted projections.
 
-Vectors are projected on many random lines, and each line is sorted. Two vectors collide on a line
-if one lies in the window centred on the other. Pairs with enough collisions, a number that follows
-from the wanted recall, have their cosine computed.
-
-A window always holds a fixed share of its line, so counting over a whole table would be quadratic.
-The table is therefore first dealt, several times over, into cells of a fixed mean size by random
-hyperplanes. The chance that a pair shares no cell is part of the same recall budget.
+Pairs with enough collisions (see ``collision_counting``), a number that follows from the wanted
+recall, have their cosine computed. A window always holds a fixed share of its line, so counting over
+a whole table would be quadratic. The table is therefore first dealt into small cells (see
+``vector_cells``). The chance that a pair shares no cell is part of the same recall budget.
 
 Only a byte for each line travels to the cells. A vector itself, which may be a hundred times that
 size, is fetched only where it has a candidate that no earlier deal has shown it.
@@ -15,33 +12,37 @@ size, is fetched only where it has a candidate that no earlier deal has shown it
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import lowest_connected, portions
-from depotflow.llm.frames import Columns, Keep, digest, map_groups, map_stream, materialize, workspace
+from depotflow.llm.arrays import lowest_connected
+from depotflow.llm.collision_counting import CollisionCount
+from depotflow.llm.frames import Columns, Keep, digest, map_groups, map_stream, materialize, sifted, workspace
 from depotflow.llm.groups import block_of, into_tiles, with_component_ids
 from depotflow.llm.texts import binary_array, flat_bytes
+from depotflow.llm.vector_cells import Cells
+from depotflow.llm.vectors import as_matrix
 from depotflow.operators.graphs import connected_components
-from depotflow.operators.joins import join_totals, salted_join
+from depotflow.operators.joins import salted_join
 from depotflow.operators.keyed import union_batches
 
-# A window reaches this many standard deviations of the projected distance of a pair at the threshold.
-_REACH = 1.5
-
-# Projections of unit vectors are standard normal, so in these steps a byte holds four standard deviations.
-_STEPS_PER_UNIT = 32
-
 # Each deal shuffles a copy of the sketches, and a job's shuffles are freed before the next one starts.
 _DEALS_PER_JOB = 8
 
-_TILE = ("deal", "cell", "low", "high")
-_SEATS = "deal int, cell bigint, low bigint, high bigint, block bigint, node binary"
+# The numbers of lines to choose from, and the share of unrelated pairs that may reach the count.
+_LINES, _FALSE_ALARMS = (32, 64, 96, 128, 256), 2e-4
+
+# Whole vectors meet in smaller blocks than their sketches, so that a dense group is shared among many tasks.
+_VECTORS_PER_BLOCK = 128
+
+_CELL = ("length", "deal", "cell")
+_TILE = (*_CELL, "low", "high")
+_SEATS = "length int, deal int, cell int, low bigint, high bigint, block bigint, node binary"
 
 
 @dataclass(frozen=True)
@@ -49,85 +50,71 @@ class CollisionPlan:
     """The settings under which a pair at ``min_cosine`` is found with a given chance; closer pairs fare better."""
 
     min_cosine: float
-    planes: int
-    deals: int
-    lines: int
-    half_width: int
-    min_collisions: int
+    cells: Cells
+    count: CollisionCount
 
     @classmethod
-    def calibrated(cls, vectors: int, min_cosine: float, recall: float, lines: int, cell_rows: int) -> CollisionPlan:
-        """Spend half of the allowed misses on the cells and half on the count."""
+    def fit(
+        cls, sample: np.ndarray, rows: int, min_cosine: float, recall: float, lines: int | None, cell_rows: int
+    ) -> CollisionPlan:
+        """Spend half of the allowed misses on the cells and half on the count.
+
+        The closer the unrelated unit vectors of the ``sample`` lie, the more lines it takes to tell them apart.
+        """
         if not (0 < min_cosine <= 1 and 0 < recall < 1):
             raise ValueError("need 0 < min_cosine <= 1 and 0 < recall < 1")
-        allowed, planes = (1 - recall) / 2, math.ceil(math.log2(max(vectors / cell_rows, 1)))
-        parted = 1 - (1 - math.acos(min_cosine) / math.pi) ** planes
-        deals = math.ceil(math.log(allowed) / math.log(parted)) if parted else 1
-        hit = math.erf(_REACH / math.sqrt(2))
-        at_most = np.cumsum([math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)])
-        # Rounded up, a window keeps every collision that the exact projections would have.
-        half_width = math.ceil(_STEPS_PER_UNIT * _REACH * math.sqrt(2 - 2 * min_cosine + 1e-12))
-        return cls(min_cosine, planes, deals, lines, half_width, int(np.searchsorted(at_most, allowed)))
-
-    def project(self, vectors: np.ndarray) -> np.ndarray:
-        """Where each vector's direction falls on each line, in whole steps."""
-        directions = np.random.default_rng(2).standard_normal((self.lines, vectors.shape[1]))
-        steps = _STEPS_PER_UNIT * (vectors @ directions.T) / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.clip(np.rint(steps), -127, 127).astype(np.int8)
-
-    def sketch(self, batch: pa.RecordBatch) -> Columns:
-        """The batch with each vector's cell in every deal, and its projections. Unequal lengths share no cell."""
-        lengths, cells = batch["embedding"].value_lengths().to_numpy(), np.zeros((len(batch), self.deals), np.int64)
-        sketches, edges = np.zeros((len(batch), self.lines), np.int8), np.arange(len(batch) + 1)
-        for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            vectors = _matrix(batch["embedding"].take(rows))
-            normals = np.random.default_rng(1).standard_normal((length, self.deals * self.planes))
-            sides = (vectors @ normals > 0).reshape(len(rows), self.deals, self.planes)
-            cells[rows] = sides @ (1 << np.arange(self.planes)) + (length << self.planes)
-            sketches[rows] = self.project(vectors)
-        cells = pa.ListArray.from_arrays(edges * self.deals, cells.ravel())
-        return *batch.columns, cells, binary_array(sketches.ravel(), edges * self.lines)
-
-    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For projected vectors, the number of lines on which each of ``others`` lies in each query's window."""
-        counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.lines))
-        ranks = np.empty(len(others), np.min_scalar_type(len(others)))
-        for centres, line in zip(queries.T.astype(np.int16), others.T):
-            order = np.argsort(line, kind="stable")
-            ranks[order] = np.arange(len(order))
-            edges = np.searchsorted(line[order], [centres - self.half_width, centres + self.half_width + 1])
-            first, beyond = edges.astype(ranks.dtype)[:, :, None]
-            # Unsigned, a rank below the window wraps round to one above it.
-            counts += (ranks - first < beyond - first).view(np.uint8)
-        return counts
+        distance, misses = math.sqrt(2 - 2 * min_cosine + 1e-12), (1 - recall) / 2
+        pairs, edges = np.histogram(np.sqrt(np.maximum(2 - 2 * sample @ sample.T, 0)), 60, (1.5 * distance, 2.2))
+        for count in (CollisionCount.calibrated(number, distance, misses) for number in ([lines] if lines else _LINES)):
+            if pairs @ list(map(count.pass_chance, (edges[1:] + edges[:-1]) / 2)) <= _FALSE_ALARMS * len(sample) ** 2:
+                break
+        return cls(min_cosine, Cells.fit(sample, rows, distance, misses, cell_rows), count)
+
+    def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """The rows with each vector's length, its cells and its projections."""
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                rows = batch.filter(lengths == length)
+                units = _units(rows["embedding"])
+                sketches = binary_array(self.count.sketch(units).ravel(), np.arange(len(rows) + 1) * self.count.lines)
+                yield *rows.columns, np.full(len(rows), length), self.cells.of(units), sketches
 
     def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a tile's rows that collide often enough. A pair counts only in its first common cell."""
         deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-        sketches, blocks = flat_bytes(tile["sketch"])[0].view(np.int8).reshape(len(tile), -1), tile["block"].to_numpy()
-        queries, others = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        passed = self.collisions(sketches[queries], sketches[others]) >= self.min_collisions
-        a, b = np.nonzero(np.triu(passed, 1) if low == high else passed)
-        a, b = queries[a], others[b]
-        for earlier in tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), deal).T:
-            apart = earlier[a] != earlier[b]
-            a, b = a[apart], b[apart]
-        return a, b
+        sketches, blocks = flat_bytes(tile["sketch"])[0].reshape(len(tile), -1), tile["block"].to_numpy()
+        queries, others, found = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high), [np.zeros((2, 0), int)]
+        earlier_cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), deal).T
+        for a, b in self.count.pairs(sketches[queries], None if low == high else sketches[others]):
+            a, b = queries[a], others[b]
+            for cells in earlier_cells if len(a) else ():
+                apart = cells[a] != cells[b]
+                a, b = a[apart], b[apart]
+            found.append([a, b])
+        return tuple(np.hstack(found))
 
     def suspects(self, tile: pa.Table) -> Columns:
-        """The seats in this tile of the nodes that have a candidate there. The pairs themselves are never listed."""
-        rows = np.flatnonzero(np.bincount(np.concatenate(self.candidates(tile))))
-        return [tile[name].take(rows) for name in (*_TILE, "block", "node")]
+        """Seats in smaller tiles for the nodes that have a candidate in this one. The pairs themselves never travel."""
+        (a, b), blocks = self.candidates(tile), tile["block"].to_numpy().astype(np.int64) << 16
+        suspected = np.bincount(np.append(a, b), minlength=len(tile)) > 0
+        for block in np.unique(blocks):
+            rows = np.flatnonzero(suspected & (blocks == block))
+            blocks[rows] += np.arange(len(rows)) // _VECTORS_PER_BLOCK
+        names, numbers = np.unique(blocks, return_inverse=True)
+        meets = np.zeros((len(tile), len(names)), bool)
+        meets[a, numbers[b]] = meets[b, numbers[a]] = True
+        rows, partners = np.nonzero(meets)
+        tiles = np.sort([blocks[rows], names[partners]], axis=0)
+        return *(tile[name].take(rows) for name in _CELL), *tiles, blocks[rows], tile["node"].take(rows)
 
     def link(self, tile: pa.Table) -> Columns:
         """Each linked node's number of linked rows in this tile, and a node that it is connected with."""
-        vectors, nodes = _matrix(tile["embedding"].combine_chunks()), tile["node"].combine_chunks()
-        norms, copies, (a, b) = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy(), self.candidates(tile)
-        linked = np.zeros(len(a), bool)
-        for part in portions(np.full(len(a), vectors.shape[1]), 1 << 18):
-            dots = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
-            linked[part] = dots / (norms[a[part]] * norms[b[part]]) >= self.min_cosine
+        vectors, nodes = _scaled(tile["embedding"].combine_chunks()), tile["node"].combine_chunks()
+        squares, copies, (a, b) = np.vecdot(vectors, vectors), tile["copies"].to_numpy(), self.candidates(tile)
+        # Where candidates are dense, one matrix product is cheaper than gathering the vectors of each.
+        dots = (vectors @ vectors.T)[a, b] if len(a) > 8 * len(tile) else np.vecdot(vectors[a], vectors[b])
+        linked = dots / np.sqrt(squares[a] * squares[b]) >= self.min_cosine
         a, b = a[linked], b[linked]
 
         links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
@@ -135,40 +122,63 @@ class CollisionPlan:
         return nodes.take(rows), links[rows], nodes.take(lowest_connected(len(tile), a, b)[rows])
 
 
-def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+def _scaled(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that its squares stay in range."""
-    vectors = embeddings.flatten().cast(pa.float64()).to_numpy().reshape(len(embeddings), -1)
+    vectors = as_matrix(embeddings)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(embeddings: pa.ListArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _fingerprint(column: str) -> Column:
+    """128 bits of hash, for which the numbers need not be turned into text."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), column)), 16, "0") for seed in (1, 2))))
+
+
+def _sample(nodes: DataFrame, count: int, size: int) -> np.ndarray:
+    """Of the ``size`` nodes with the lowest hashes, those of the commonest length, as unit vectors."""
+    bound = min(2 * size * 2**64 // max(count, 1), 2**64 - 1).to_bytes(8, "big")
+    lowest = nodes.where(F.col("node") < bound).orderBy("node").limit(size)
+    vectors = lowest.select("embedding").toArrow()["embedding"].combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    return _units(vectors.filter(lengths == np.bincount(lengths).argmax())) if len(vectors) else np.zeros((0, 0))
+
+
 def _compare(nodes: DataFrame, plan: CollisionPlan, block_rows: int, keep: Keep) -> DataFrame:
     """The results of ``CollisionPlan.link`` for all tiles of all cells."""
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    places = nodes.select("node", F.posexplode("cells").alias("deal", "cell"))
-    crowded = join_totals(places, ["deal", "cell"], ["node"], blocks, having="blocks > 1").groupBy("node")
-    crowded = crowded.agg(F.map_from_entries(F.collect_list(F.struct("deal", "blocks"))).alias("blocks"))
-    sketches, found = keep(nodes.select("node", "cells", "sketch").join(crowded, "node", "left")), []
-
-    deal, blocks = F.col("deal"), F.coalesce(F.try_element_at("blocks", "deal"), F.lit(1))
-    earlier_cells = F.slice("cells", 1, deal)
-    for first in range(0, plan.deals, _DEALS_PER_JOB):
-        dealt = sketches.withColumn("deal", F.explode(F.lit(list(range(first, plan.deals))[:_DEALS_PER_JOB])))
-        tiles = into_tiles(dealt.withColumn("cell", F.get("cells", deal)), block_of(blocks), blocks)
+    places = nodes.select("length", F.posexplode("cells").alias("deal", "cell"))
+    crowded = keep(places.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1"))
+    blocks, earlier_cells, seats = F.coalesce("blocks", F.lit(1)), F.slice("cells", 1, "deal"), []
+    for first in range(0, plan.cells.deals + 1, _DEALS_PER_JOB):
+        deals = F.sequence(F.lit(first), F.least(F.lit(first + _DEALS_PER_JOB), F.size("cells")) - 1)
+        dealt = nodes.where(F.size("cells") > first).withColumn("deal", F.explode(deals))
+        dealt = salted_join(dealt.withColumn("cell", F.get("cells", "deal")), crowded, _CELL, ["node"], "left")
+        tiles = into_tiles(dealt, block_of(blocks), blocks)
         tiles = tiles.select(*_TILE, "block", "node", "sketch", earlier_cells.alias("cells"))
-        suspects = keep(map_groups(tiles, _TILE, plan.suspects, _SEATS))
-        tiles = suspects.join(nodes, "node").withColumn("cells", earlier_cells)
-        found.append(keep(map_groups(tiles, _TILE, plan.link, "node binary, links bigint, b binary")))
-    return union_batches(found)
+        seats.append(keep(map_groups(tiles, _TILE, plan.suspects, _SEATS)))
+    seats = union_batches(seats)
+    tiles = seats.join(sifted(nodes, seats, "node").hint("merge"), ["node", "length"])
+    tiles = tiles.withColumn("cells", earlier_cells)
+    return keep(map_groups(tiles, _TILE, plan.link, "node binary, links bigint, b binary"))
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, lines: int = 32, cell_rows: int = 512
+    embeddings: DataFrame,
+    min_cosine: float = 0.95,
+    recall: float = 0.999,
+    lines: int | None = None,
+    cell_rows: int = 512,
+    sample_rows: int = 1024,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` (the lowest id that links reach) and ``kept``.
 
     A link is a cosine of ``min_cosine`` or more, in double precision, between two ``embedding``
     arrays of the same length. No false link is made, and each true one is found with a chance of at
     least ``recall``. Crowded cells are cut into blocks that all meet, so no number of links is capped.
+    At most ``sample_rows`` vectors are collected, to choose the cheapest cells and number of ``lines``.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with
     nothing. Equal vectors, repeated rows included, are always linked. Rows that share the lowest id
@@ -177,19 +187,19 @@ def near_duplicate_vectors(
     """
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    node = F.when(F.col("usable"), digest("embedding")).otherwise(digest("vec_id", "usable"))
+    node = F.when(F.col("usable"), _fingerprint("embedding")).otherwise(digest("vec_id", "usable"))
     vectors = embeddings.select("vec_id", "embedding", usable.alias("usable")).withColumn("node", node)
     with workspace(embeddings.sparkSession) as keep:
-        rows = keep(vectors.drop("embedding"))
-        distinct = rows.where("usable").select("node").distinct().count()
-        plan = CollisionPlan.calibrated(distinct, min_cosine, recall, lines, cell_rows)
-        nodes = vectors.where("usable").groupBy("node")
-        nodes = nodes.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-        nodes = keep(map_stream(nodes, partial(map, plan.sketch), "cells array<bigint>, sketch binary", nodes.columns))
-        found = _compare(nodes, plan, 2 * cell_rows, keep)
+        rows, nodes = keep(vectors.select("vec_id", "node")), vectors.where("usable").groupBy("node")
+        with workspace(embeddings.sparkSession) as keep_briefly:
+            nodes = keep_briefly(nodes.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
+            count = nodes.count()
+            plan = CollisionPlan.fit(_sample(nodes, count, sample_rows), count, min_cosine, recall, lines, cell_rows)
+            nodes = keep(map_stream(nodes, plan.sketch, "length int, cells array<int>, sketch binary", nodes.columns))
+        found = _compare(nodes, plan, 4 * cell_rows, keep)
 
         links = found.select("node", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
         links = links.groupBy("node").agg(F.sum("links").alias("n_links"))
-        counted = salted_join(rows.select("vec_id", "node"), links, ["node"], ["vec_id"], "left").fillna(0, "n_links")
+        counted = salted_join(rows, links, ["node"], ["vec_id"], "left").fillna(0, "n_links")
         named = with_component_ids(counted, connected_components(found.withColumnRenamed("node", "a")), "vec_id")
         return materialize(named.select("vec_id", "n_links", "component_id", "kept"))

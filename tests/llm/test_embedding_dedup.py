@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from depotflow.llm.collision_counting import CollisionCount
 from depotflow.llm.embedding_dedup import CollisionPlan, near_duplicate_vectors
 from depotflow.llm.frames import map_groups
 from tests.frames import rows_of
@@ -39,18 +40,70 @@ def test_links_and_components_match_brute_force_with_a_crowded_cell(spark):
     assert rows_of(near_duplicate_vectors(rows, recall=0.999999, cell_rows=20)) == expected
 
 
-def test_recall_at_the_threshold_is_as_calibrated(spark):
+def leaning(rng, count, mean_cosine, dimensions=64):
+    """Unit vectors that share a direction, as many text embeddings do."""
+    spread = unit(rng.standard_normal((count, dimensions)))
+    return unit(math.sqrt(mean_cosine / dimensions) + math.sqrt(1 - mean_cosine) * spread)
+
+
+def passing(count, *sketches):
+    return sorted((a, b) for some in count.pairs(*sketches) for a, b in zip(*some))
+
+
+@pytest.mark.parametrize(("mean_cosine", "dimensions"), [(0, 64), (0.7, 64), (0.7, 384)])
+def test_recall_at_the_threshold_is_as_calibrated(spark, mean_cosine, dimensions):
     rng = np.random.default_rng(2)
-    first = unit(rng.standard_normal((1500, 64)))
+    first = leaning(rng, 1500, mean_cosine, dimensions)
     rows = table(spark, list(enumerate(np.vstack([first, turned(rng, first, 0.9501)]).tolist())))
     assert near_duplicate_vectors(rows, cell_rows=64).where("n_links = 1").count() >= 0.995 * 3000
 
 
-def test_few_unrelated_pairs_reach_the_count():
-    plan = CollisionPlan.calibrated(600, 0.95, 0.999, 32, 512)
-    vectors = plan.project(np.random.default_rng(3).standard_normal((600, 64)))
-    assert (plan.collisions(vectors[:300], vectors[300:]) >= plan.min_collisions).mean() < 0.001
-    assert (plan.collisions(vectors, vectors).diagonal() == 32).all()
+@pytest.mark.parametrize("mean_cosine", [0, 0.7])
+def test_few_unrelated_pairs_reach_the_count(mean_cosine):
+    vectors = leaning(np.random.default_rng(3), 600, mean_cosine)
+    count = CollisionPlan.fit(vectors, 600, 0.95, 0.999, None, 512).count
+    sketches = count.sketch(vectors)
+    assert len(passing(count, sketches[:300], sketches[300:])) < 0.001 * 300**2
+    assert set(passing(count, sketches, sketches)) >= {(row, row) for row in range(600)}
+
+
+@pytest.mark.parametrize(("lines", "min_collisions"), [(1, 1), (2, 0), (7, 4), (32, 13), (32, 32)])
+def test_the_count_equals_that_of_every_pair_on_every_line(lines, min_collisions):
+    count = CollisionCount(lines, 70, 40, min_collisions)
+    sketches = np.tile(np.random.default_rng(lines).integers(0, 256, (330, lines), np.uint8), (2, 1))
+    gaps = np.abs(sketches[:, None].astype(np.int16) - sketches)
+    passes = (gaps[:, :, 0] <= 70) & ((gaps <= 40).sum(axis=2) >= min_collisions)
+    assert passing(count, sketches[:300], sketches[300:]) == list(zip(*np.nonzero(passes[:300, 300:])))
+    assert sorted(map(sorted, passing(count, sketches))) == np.argwhere(np.triu(passes, 1)).tolist()
+    assert passing(count, sketches, sketches[:0]) == passing(count, sketches[:0], sketches) == []
+
+
+def test_cells_stay_small_when_the_vectors_share_a_direction():
+    def share_of_pairs_met(rows):
+        vectors = leaning(np.random.default_rng(5), rows, 0.7)
+        cells = CollisionPlan.fit(vectors[:1024], rows, 0.95, 0.999, None, 512).cells.of(vectors)
+        deals = np.arange(len(cells.values)) - np.repeat(cells.offsets[:-1], cells.value_lengths())
+        sizes = np.unique(deals << 32 | cells.values.to_numpy(), return_counts=True)[1]
+        assert sizes.max() < rows / 8
+        return (sizes**2).sum() / rows**2
+
+    assert share_of_pairs_met(200_000) < 0.25 < share_of_pairs_met(50_000) < 0.7
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7, 0.9, 0.999])
+def test_close_pairs_share_a_cell_wherever_they_lie_and_whatever_the_sample_was(mean_cosine):
+    rng = np.random.default_rng(6)
+    cells = CollisionPlan.fit(leaning(rng, 1024, 0.7), 10**6, 0.95, 0.999, None, 512).cells
+    first = leaning(rng, 5000, mean_cosine)
+    pairs = zip(cells.of(first).to_pylist(), cells.of(turned(rng, first, 0.95)).to_pylist())
+    assert cells.planes > 7 and sum(all(x != y for x, y in zip(*pair)) for pair in pairs) <= 5
+
+
+def test_a_cosine_equal_to_the_threshold_is_a_link(spark):
+    # The second vector has a length of exactly 20, and the third is a little longer.
+    vectors = [[1.0, 0, 0, 0, 0], [19.0, 5, 3, 2, 1], [19.0, -5, -3, -2, -1.000001]]
+    rows = table(spark, [(vec_id, list(map(float, vector))) for vec_id, vector in enumerate(vectors)])
+    assert rows_of(near_duplicate_vectors(rows), "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]
 
 
 def test_a_vector_travels_only_to_the_first_cell_in_which_it_has_a_candidate(spark, monkeypatch):
@@ -79,4 +132,4 @@ def test_odd_vectors(spark):
 def test_an_empty_table_stays_empty_and_a_certain_recall_is_refused(spark):
     assert near_duplicate_vectors(table(spark, [])).count() == 0
     with pytest.raises(ValueError):
-        CollisionPlan.calibrated(10, 0.95, 1.0, 32, 512)
+        CollisionPlan.fit(np.eye(10), 10, 0.95, 1.0, 32, 512)
