@@ -5,9 +5,13 @@ of one hash table (Andoni and Indyk, 2005). The defaults make 378 tables of six
 minhashes instead of 2,268, and miss a pair at the threshold with a chance of 5 in a million.
 
 Candidates are never listed as pairs. Each bucket takes its best-connected member as its *pivot*, and
-all buckets of one pivot form a *star*. A star's sets are sent to one task, which confirms its
-candidates and returns only enough links to connect them. A star that is too big for that is cut
-into blocks, and only what the blocks leave unconnected is then compared across them.
+all buckets of one pivot form a *star*. Sets are sent to tasks in groups, and a task confirms the
+candidates among them and returns only enough links to connect them. This takes two rounds:
+
+1. A set goes to just two of its stars: that of its best-connected pivot, its *hub*, and that of its
+   closest one. This connects nearly all that belongs together, even if a set is in dozens of stars.
+2. A star is settled if its members are now connected, or have all met. The others are compared in
+   full, and those with a common hub as one group if that moves fewer sets. So no candidate is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import chain, gram_hashes, mix, offsets_of, owners_of, ranges, run_starts
@@ -29,6 +33,7 @@ from depotflow.llm.frames import (
     map_groups,
     map_texts,
     materialize,
+    sifted,
     utf8,
     workspace,
     wrapped,
@@ -77,13 +82,14 @@ class TensoredMinHash:
             # Documents with equal sets are one node from here on.
             nodes = profiles.where("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size"))
             nodes = keep(nodes.agg(F.min("doc").alias("doc"), F.first("halves").alias("halves")))
-            stars = keep(self._stars(nodes, keep).join(nodes.drop("halves"), "node"))
+            stars = keep(self._stars(nodes, keep))
+            suspects = keep(_favourites(stars).join(nodes, "node"))
 
-            # Only the texts of candidates are shingled again. A hash join spares the others a sort.
-            wanted = texts.join(stars.select("doc", "node").distinct().hint("shuffle_hash"), "doc")
-            wanted = wanted.dropDuplicates(["doc"]).select("node", "text")
-            sets = keep(map_texts(wanted, self._set, "shingles array<bigint>, size bigint", ["node"]))
-            roots = self._connect(stars, sets, keep)
+            # Only the texts of candidates are shingled again, and hardly any others are shuffled.
+            wanted = sifted(texts, suspects, "doc").dropDuplicates(["doc"]).join(suspects.hint("shuffle_hash"), "doc")
+            wanted = wanted.select("node", "halves", "text")
+            sets = keep(map_texts(wanted, self._set, "shingles array<bigint>, size bigint", ["node", "halves"]))
+            roots = self._connect(stars, suspects, sets, keep)
             named = with_component_ids(profiles.drop("halves"), roots, "doc_id")
             return materialize(named.select("doc_id", "n_shingles", "component_id", "kept", "doc", "root"))
 
@@ -123,10 +129,11 @@ class TensoredMinHash:
 
     def _set(self, batch: pa.RecordBatch) -> Columns:
         shingles, offsets = self._shingles(batch["text"])
-        return batch["node"], pa.ListArray.from_arrays(offsets, shingles.view(np.int64)), np.diff(offsets)
+        sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        return batch["node"], batch["halves"], sets, np.diff(offsets)
 
     def _stars(self, nodes: DataFrame, keep: Keep) -> DataFrame:
-        """Each ``pivot``'s members, itself included, with a ``mask`` of the half keys that they share with it."""
+        """Each ``pivot``'s ``reach`` and members, itself included, and how many half keys are ``shared`` with each."""
         members = F.count("*").alias("members")
         # A half key that no other node has cannot be part of a collision, so it enters no table.
         halves = nodes.select("node", F.posexplode("halves").alias("half", "key"))
@@ -141,34 +148,55 @@ class TensoredMinHash:
             .selectExpr("node", "reach", *table)
         )
         # The original of some near copies is the pivot of nearly all their buckets, so each copy is in few stars.
-        pivot = F.max(F.struct("reach", "node"))["node"].alias("pivot")
-        buckets = join_totals(keep(buckets), ["bucket"], ["node"], members, pivot, having="members > 1")
-        return buckets.groupBy("pivot", "node").agg(F.bit_or("mask").alias("mask"))
+        best = F.max(F.struct("reach", F.col("node").alias("pivot"))).alias("best")
+        buckets = join_totals(keep(buckets), ["bucket"], ["node"], members, best, having="members > 1")
+        return buckets.groupBy("best.reach", "best.pivot", "node").agg(F.bit_count(F.bit_or("mask")).alias("shared"))
 
-    def _connect(self, stars: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
+    def _connect(self, stars: DataFrame, suspects: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
         """The ``root`` of each ``node`` that confirmed links lead away from."""
-        weighed = stars.select("pivot", "node", "mask", (F.col("size") + _SET_WEIGHT).alias("weight"))
-        blocks = F.ceil(F.sum("weight") / self.block_weight).alias("blocks")
-        members = keep(join_totals(weighed, ["pivot"], ["node"], blocks))
+        suspects = suspects.select("node", "hub", "closest", (F.col("size") + _SET_WEIGHT).alias("weight"))
+        seats = suspects.selectExpr("stack(4, hub, node, closest, node, hub, hub, closest, closest) AS (pivot, node)")
+        seats = seats.dropna().distinct().join(suspects, "node")
+        seats = keep(join_totals(seats, ["pivot"], ["node"], self._blocks()))
 
         # The pivot joins every block, which is all that it takes to connect a big group of close copies.
-        everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(block_of(F.col("blocks")))
-        block = F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(own))
-        dealt = members.select("pivot", "node", "mask", F.col("node").alias("root"), block.alias("block"))
+        everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), block_of(F.col("blocks"))
+        block = F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(F.array(own)))
+        dealt = seats.select("pivot", "node", F.col("node").alias("root"), block.alias("block"))
         links = map_groups(dealt.join(sets, "node"), ["pivot", "block"], self._confirm, "a binary, b binary")
-        roots, split = connected_components(keep(links)), members.where("blocks > 1 AND node != pivot")
-        if split.isEmpty():
-            return roots
+        roots = connected_components(keep(links))
 
-        split = keep(split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        unsettled = keep(_between_roots(split, "pivot").select("node", "root").distinct().join(sets, "node"))
-        tiles = self._tiles(keep(split.join(self._linkable(unsettled), "node", "left_semi")))
-        tiles = tiles.join(unsettled, ["node", "root"])
-        links = map_groups(tiles, ["pivot", "low", "high"], self._confirm, "a binary, b binary")
-        merged = connected_components(keep(links))
+        homes = seats.where("pivot = hub").select("node", "hub", "weight", F.xxhash64("hub", own).alias("home"))
+        homes = homes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        groups = self._unsettled(stars.select("pivot", "node").join(homes, "node"), keep)
+        tiles = groups.where("blocks = 1").selectExpr("pivot", "0 AS low", "0 AS high", "0 AS block", "node", "root")
+        if not (split := groups.where("blocks > 1")).isEmpty():
+            linkable = self._linkable(split.select("node", "root").distinct().join(sets, "node"))
+            tiles = tiles.union(self._tiles(keep(split.join(linkable, "node", "left_semi"))))
+        links = map_groups(tiles.join(sets, "node"), ["pivot", "low", "high"], self._confirm, "a binary, b binary")
+        if (links := keep(links)).isEmpty():
+            return roots
+        merged = connected_components(links)
         moved = salted_join(roots, merged.toDF("root", "new_root"), ["root"], ["node"], "left")
         return keep(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged))
 
+    def _blocks(self) -> Column:
+        return F.ceil(F.sum("weight") / self.block_weight).alias("blocks")
+
+    def _unsettled(self, members: DataFrame, keep: Keep) -> DataFrame:
+        """Groups, each named by a ``pivot``, that hold every candidate pair that has neither met nor been connected."""
+        is_open = F.expr("min(root) < max(root) AND min(home) < max(home) AS is_open")
+        family = F.expr("max(IF(node = pivot, hub, NULL)) AS family")
+        members = join_totals(members, ["pivot"], ["node"], is_open, family, self._blocks(), having="is_open")
+        members = members.groupBy("family", "node", "root", "weight")
+        members = keep(members.agg(F.collect_list("pivot").alias("pivots"), F.sum("blocks").alias("trips")))
+
+        # A set makes about as many trips as its group has blocks.
+        cheaper = (self._blocks() <= F.expr("sum(weight * double(trips)) / sum(weight)")).alias("as_one")
+        group = F.explode(F.when(F.col("as_one"), F.array("family")).otherwise(F.col("pivots"))).alias("pivot")
+        groups = join_totals(members, ["family"], ["node"], cheaper).select(group, "node", "root", "weight").distinct()
+        return keep(join_totals(groups, ["pivot"], ["node"], self._blocks()))
+
     def _linkable(self, sets: DataFrame) -> DataFrame:
         """The nodes that share enough shingles with all other components together for a link with any.
 
@@ -179,7 +207,10 @@ class TensoredMinHash:
         return foreign.where(100 * F.col("count") >= self.min_percent * F.col("size"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Pair the blocks of each star, except that those of its heaviest component need not meet each other."""
+        """Pair the blocks of each star, except that those of its heaviest component need not meet each other.
+
+        A block meets itself where it meets the next one, which saves each set a trip.
+        """
         parts = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
         stars = parts.groupBy("pivot").agg(
             F.max(F.struct("weight", "root"))["root"].alias("core"),
@@ -190,19 +221,21 @@ class TensoredMinHash:
         block = F.when(in_core, strays + block_of(cores)).otherwise(block_of(strays))
         placed = salted_join(members, stars.where(strays > 0), ["pivot"], ["node"])
         tiles = into_tiles(placed, block, F.when(in_core, strays).otherwise(strays + cores))
-        return tiles.select("pivot", "low", "high", "block", "node", "root", "mask")
+        return tiles.where("low < high").select("pivot", "low", "high", "block", "node", "root")
 
     def _confirm(self, tile: pa.Table) -> Columns:
         """Compare the full sets of the candidates that are not connected yet, and link each root to the lowest."""
         tile = tile.sort_by("root")
         roots, sets = tile["root"].combine_chunks().dictionary_encode(), tile["shingles"].combine_chunks()
-        masks, sizes, blocks = (tile[name].to_numpy() for name in ("mask", "size", "block"))
-        turns = blocks if blocks.min() < blocks.max() else np.arange(len(tile))
+        sizes, blocks = (tile[name].to_numpy() for name in ("size", "block"))
+        halves = tile["halves"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        turns = blocks if blocks.max() - blocks.min() > 1 else np.arange(len(tile))
         shingles, offsets = sets.flatten().dictionary_encode().indices.to_numpy(), offsets_of(sizes)
         holder, own, merged = np.full(len(shingles), -1), roots.indices.to_numpy(), np.arange(len(roots.dictionary))
         for row in range(len(tile)):
-            agreed, labels = masks & masks[row], merged[own]
-            others = np.flatnonzero((agreed & (agreed - 1) != 0) & (labels != labels[row]) & (turns > turns[row]))
+            labels = merged[own]
+            others = np.flatnonzero((labels != labels[row]) & (turns > turns[row]))
+            others = others[(halves[others] == halves[row]).sum(axis=1) >= 2]
             if len(others):
                 holder[shingles[offsets[row] : offsets[row + 1]]] = row
                 found = holder[shingles[ranges(offsets[others], sizes[others])]] == row
@@ -215,6 +248,14 @@ class TensoredMinHash:
         return roots.dictionary.take(moved), roots.dictionary.take(merged[moved])
 
 
+def _favourites(stars: DataFrame) -> DataFrame:
+    """Each node's best-connected pivot, as ``hub``, and the ``closest`` one other than itself, if there is any."""
+    return stars.groupBy("node").agg(
+        F.expr("max(struct(reach, pivot)).pivot AS hub"),
+        F.expr("max(IF(pivot != node, struct(shared, reach, pivot), NULL)).pivot AS closest"),
+    )
+
+
 def _between_roots(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` also occurs with another ``root``."""
     bounds = F.min("root").alias("first"), F.max("root").alias("last")

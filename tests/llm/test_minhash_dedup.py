@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from depotflow.llm.frames import map_groups
 from depotflow.llm.minhash_dedup import TensoredMinHash
 from tests.frames import records_of, rows_of
 from tests.llm.corpus import CLASHING, documents, edited, lowest_reachable, odd_rows, ordered, prose
@@ -46,6 +47,28 @@ def test_crowded_stars_lose_no_link(spark):
     assert found(spark, rows, block_weight=25_000) == brute_force(rows)
 
 
+def form_letters(count, choices):
+    """Made-up letters of 200 words that differ in ten fields. Nearly every pair of them is a candidate."""
+    rng = random.Random(count)
+    words = prose(rng, 200).split()
+    for doc_id in range(count):
+        words[10::20] = [f"field{rng.randrange(choices)}" for _ in range(10)]
+        yield doc_id, " ".join(words)
+
+
+@pytest.mark.parametrize(("count", "choices"), [(500, 4), (1200, 4), (1200, 9)])
+def test_the_set_of_a_form_letter_travels_only_a_few_times(spark, monkeypatch, count, choices):
+    rows, sent = list(form_letters(count, choices)), []
+
+    def counting(sets, *arguments):
+        sent.append(sets.count())
+        return map_groups(sets, *arguments)
+
+    monkeypatch.setattr("depotflow.llm.minhash_dedup.map_groups", counting)
+    assert found(spark, rows) == brute_force(rows)
+    assert count <= sum(sent) <= 5 * count
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(3), 80)
     docs = documents(spark, [(5, text), (3, text + " more"), (3, text), (3, text), (8, ""), (9, None)], clashing=True)
