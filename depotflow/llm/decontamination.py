@@ -3,37 +3,49 @@
 The index is partitioned by document: each *segment* covers a few megabytes of whole documents,
 whose words are numbered in one sequence. Even the commonest term's postings are therefore short,
 building needs no shuffle, and a phrase is always resolved inside one segment.
+
+A search starts from each window's two rarest terms, its *probe*. Their short lists are intersected in
+every segment, and the other lists are fetched only where the two stand at the right distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from depotflow.folder import literal_path
 from depotflow.llm.arrays import merge_spans, offsets_of, owners_of, portions, ranges
-from depotflow.llm.frames import Columns, document_key, map_stream, materialize, utf8
-from depotflow.llm.texts import NOT_ALPHANUMERIC, Words, binary_array, flat_bytes, small_batches
-from depotflow.operators.keyed import union_batches
-from depotflow.session import ship_library
+from depotflow.llm.frames import (
+    Columns,
+    digest,
+    document_key,
+    map_cogroups,
+    map_groups,
+    map_stream,
+    materialize,
+    sifted,
+    terms_of,
+    type_of,
+    utf8,
+    workspace,
+)
+from depotflow.llm.texts import binary_array, flat_bytes, numbered_terms, small_batches
 
 _ENTRIES = "segment bigint, base bigint, n_words bigint, term string, gaps binary"
 _LOW, _NOWHERE = 0xFFFFFFFF, 1 << 31
 
-
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of some texts, the term number of each word, and each text's number of words."""
-    words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
-    encoded = words.strings().dictionary_encode()
-    return encoded.dictionary.view(pa.string()), encoded.indices.to_numpy().astype(np.int64), words.counts
+# A task gets one segment and the windows of one block of items.
+_SEAT = ("segment", "block")
+# A window's rarest term, its second rarest, and how many words later that one stands.
+_PROBE = ("block", "term", "partner", "shift")
 
 
 @dataclass(frozen=True)
@@ -68,8 +80,8 @@ class PositionalIndex:
 
     @property
     def postings(self) -> DataFrame:
-        """Each ``term``'s positions in each ``segment``, as little-endian 32-bit ``gaps``."""
-        return self.entries.where("term IS NOT NULL").select("segment", "term", "gaps")
+        """Each ``term``'s ``n_words`` positions in each ``segment``, as little-endian 32-bit ``gaps``."""
+        return self.entries.where("term IS NOT NULL").select("segment", "term", "n_words", "gaps")
 
     def search(self, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20) -> DataFrame:
         """Where windows of ``items`` (``item_id``, ``text``) occur: ``doc_id``, ``item_id``, ``start`` and ``end``.
@@ -77,33 +89,60 @@ class PositionalIndex:
         A window is ``window`` consecutive words of an item, or all words of a shorter one. It occurs
         where its words stand in order with at most ``slop`` other words among them: 0 asks for the
         exact phrase. An item's occurrences in a document are merged into maximal spans of words.
-        Items are broadcast in blocks of about ``block_bytes``, and each block reads the index once.
+
+        However many items there are, none is collected and the postings are scanned three times: for
+        the terms' counts, the probes and the rest. A task gets about ``block_bytes`` of items at most.
         """
         if window < 1 or slop < 0:
             raise ValueError("need a window of at least one word, and a slop that is not negative")
-        ship_library(items.sparkSession)
-        items = items.select("item_id", utf8()).distinct()
-        blocks = (items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        return union_batches(self._search_block(items.where(block == number), window, slop) for number in range(blocks))
-
-    def _search_block(self, items: DataFrame, window: int, slop: int) -> DataFrame:
-        spark, block = items.sparkSession, items.toArrow()
-        terms, words, counts = _terms(block["text"])
-        phrases = spark.sparkContext.broadcast(_Phrases(block["item_id"], terms, words, counts, window, slop))
-        wanted = F.broadcast(spark.createDataFrame(pa.table({"term": terms})))
-        postings = self.postings.join(wanted, "term", "left_semi")
-        schema = StructType.fromDDL("start bigint, end bigint, segment bigint, base bigint")
-        schema = StructType([self.entries.schema["doc_id"], items.schema["item_id"], *schema]).toNullable()
-        segments = postings.groupBy("segment").cogroup(self.documents.toDF(*self.documents.columns).groupBy("segment"))
-        try:
-            return materialize(segments.applyInArrow(lambda lists, docs: phrases.value.find(lists, docs), schema))
-        finally:
-            phrases.destroy()
+        with workspace(items.sparkSession) as keep:
+            blocks = (items.select(utf8()).agg(F.sum(F.length("text") + 16)).first()[0] or 0) // block_bytes + 1
+            windows = keep(self._windows(items, window).withColumn("block", F.pmod(F.hash("item"), F.lit(blocks))))
+            leads = self._leads(windows, slop).join(windows, list(_PROBE))
+            leads = keep(leads.select(*_SEAT, "item", "item_id", "terms"))
+
+            needed = leads.select(*_SEAT, F.explode("terms").alias("term"))
+            lists = sifted(sifted(self.postings, leads, "segment"), needed, "segment", "term")
+            lists = lists.join(needed.distinct().hint("shuffle_hash"), ["segment", "term"]).drop("n_words")
+            documents = self.documents.join(leads.select(*_SEAT).distinct(), "segment").drop("doc")
+            ids = f"doc_id {type_of(documents, 'doc_id')}, item_id {type_of(items, 'item_id')}"
+            schema = f"{ids}, start bigint, end bigint, segment bigint, base bigint"
+            return materialize(map_cogroups([documents, lists, leads], _SEAT, partial(_find, slop=slop), schema))
+
+    def _windows(self, items: DataFrame, window: int) -> DataFrame:
+        """The ``terms`` and the probe of each window of each ``item``, unless the corpus lacks one of its terms."""
+        items = items.select("item_id", digest("item_id", "text").alias("item"), terms_of("text").alias("terms"))
+        width = F.least(F.size("terms"), F.lit(window)).alias("width")
+        words = items.dropDuplicates(["item"]).select("item", "item_id", width, "terms")
+        words = words.select("item", "item_id", "width", F.posexplode("terms").alias("place", "term"))
+        counts = sifted(self.postings, items.select(F.explode("terms").alias("term")), "term").groupBy("term")
+        ahead = Window.partitionBy("item").orderBy("place").rangeBetween(0, window - 1)
+        return (
+            words.join(counts.agg(F.sum("n_words").alias("count")), "term")
+            .withColumn("words", F.collect_list(F.struct("count", "place", "term")).over(ahead))
+            .where("size(words) = width")
+            .withColumn("rarest", F.slice(F.sort_array("words"), 1, 2))
+            .selectExpr(
+                "item",
+                "item_id",
+                "words.term AS terms",
+                "rarest[0].term AS term",
+                "element_at(rarest, -1).term AS partner",
+                "element_at(rarest, -1).place - rarest[0].place AS shift",
+            )
+        )
+
+    def _leads(self, windows: DataFrame, slop: int) -> DataFrame:
+        """Each probe with each ``segment`` in which its two terms stand at the right distance."""
+        roles = windows.selectExpr("block", "stack(2, term, struct(partner, shift), partner, NULL) AS (term, probe)")
+        probes = roles.groupBy("block", "term").agg(F.collect_set("probe").alias("probes"))
+        lists = sifted(self.postings, roles, "term").join(probes, "term")
+        schema = "segment bigint, block int, term string, partner string, shift int"
+        return map_groups(lists, _SEAT, partial(_probe, slop=slop), schema)
 
 
 def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    terms, words, counts = _terms(batch["text"])
+    terms, words, counts = numbered_terms(batch["text"])
     # One position is left out after each document, so that none shares its base and no spans touch.
     bases = offsets_of(counts + 1)[:-1]
     nothing = pa.nulls(len(batch))
@@ -113,77 +152,77 @@ def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     gaps = np.diff(positions, prepend=0)
     gaps[offsets[:-1]] = positions[offsets[:-1]]
     nothing, gaps = pa.nulls(len(terms)), binary_array(gaps.astype("<u4"), offsets)
-    yield nothing, nothing, np.full(len(terms), segment), nothing, nothing, terms, gaps
+    yield nothing, nothing, np.full(len(terms), segment), nothing, np.diff(offsets), terms, gaps
 
 
 class _PostingLists:
     """Some decoded lists of one segment, followed by an empty one for the terms that it lacks."""
 
-    def __init__(self, gaps: pa.ChunkedArray):
-        data, bounds = flat_bytes(gaps)
+    def __init__(self, postings: pa.Table):
+        self._terms, (data, bounds) = postings["term"], flat_bytes(postings["gaps"])
         totals, self.offsets = offsets_of(data.view("<u4")), bounds // 4
         self.sizes = np.append(np.diff(self.offsets), 0)
         self.positions = totals[1:] - np.repeat(totals[self.offsets], self.sizes)
         self._keys = np.append(owners_of(self.sizes) << 32 | self.positions, 1 << 62)
 
+    def numbers(self, terms: pa.Array) -> np.ndarray:
+        return pc.index_in(terms, self._terms).fill_null(len(self._terms)).to_numpy().astype(np.int64)
+
+    def entries(self, lists: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each position of some lists beside the place of its list among them, about ``limit`` at a time."""
+        for part in portions(self.sizes[lists], limit):
+            sizes = self.sizes[lists[part]]
+            yield part.start + owners_of(sizes), self.positions[ranges(self.offsets[lists[part]], sizes)]
+
     def next_at(self, lists: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The first entry of each list that is not before the position."""
         return np.minimum(self._keys[np.searchsorted(self._keys, (lists << 32) + positions)] - (lists << 32), _NOWHERE)
 
 
-@dataclass(frozen=True)
-class _Phrases:
-    """A block of items as term numbers."""
-
-    item_ids: pa.ChunkedArray
-    terms: pa.Array
-    words: np.ndarray
-    counts: np.ndarray
-    window: int
-    slop: int
-
-    def find(self, postings: pa.Table, documents: pa.Table) -> pa.Table:
-        lists, documents = _PostingLists(postings["gaps"]), documents.sort_by("base")
-        bases = documents["base"].to_numpy()
-        limits = bases + documents["n_words"].to_numpy()
-        list_of = pc.index_in(self.terms, postings["term"]).fill_null(len(postings)).to_numpy().astype(np.int64)
-
-        widths = np.minimum(self.counts, self.window)
-        windows = np.where(widths > 0, self.counts - widths + 1, 0)
-        items, firsts = owners_of(windows), ranges(offsets_of(self.counts)[:-1], windows)
-        starts = ends = np.zeros(0, np.int64)
-        for width in np.unique(widths[items]):
-            chosen = np.flatnonzero(widths[items] == width)
-            words = self.words[firsts[chosen, None] + np.arange(width)]
-            for row, start, end in self._occurrences(lists, list_of[words]):
-                inside = end <= limits[np.searchsorted(bases, start, "right") - 1]
-                item = items[chosen[row[inside]]] << 32
-                starts, ends = merge_spans(np.append(starts, item | start[inside]), np.append(ends, item | end[inside]))
-
-        rows = np.searchsorted(bases, starts & _LOW, "right") - 1
-        found = {"doc_id": documents["doc_id"].take(rows), "item_id": self.item_ids.take(starts >> 32)}
-        found |= {"start": (starts & _LOW) - bases[rows], "end": (ends & _LOW) - bases[rows]}
-        return pa.table(found | {"segment": documents["segment"].take(rows), "base": bases[rows]})
-
-    def _occurrences(self, lists: _PostingLists, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Intersect each window's lists, shifted by their offsets, from the rarest term to the commonest."""
-        by_rarity = np.argsort(lists.sizes[windows], axis=1)
-        rarest, slack = windows[np.arange(len(windows)), by_rarity[:, 0]], np.arange(self.slop + 1)
-        for part in portions(lists.sizes[rarest] * len(slack), 1 << 19):
-            sizes = lists.sizes[rarest[part]]
-            row = part.start + owners_of(sizes)
-            start = lists.positions[ranges(lists.offsets[rarest[part]], sizes)] - by_rarity[row, 0]
-            row, start = np.repeat(row, len(slack)), (start[:, None] - slack).ravel()
-            for offsets in by_rarity.T[1:]:
-                due = start + offsets[row]
-                near = lists.next_at(windows[row, offsets[row]], due) <= due + self.slop
-                row, start = row[near], start[near]
-            # Every word is near its place; what remains to be seen is whether they stand in order.
-            end = start
-            for column in windows.T:
-                end = lists.next_at(column[row], end) + 1
-            found = (lists.next_at(windows[row, 0], start) == start) & (end - start <= windows.shape[1] + self.slop)
-            yield row[found], start[found], end[found]
+def _probe(postings: pa.Table, slop: int) -> Columns:
+    lists, probes = _PostingLists(postings), postings["probes"].combine_chunks()
+    (names, shifts), rarest = probes.flatten().flatten(), owners_of(probes.value_lengths().to_numpy())
+    partners, met = lists.numbers(names), np.zeros(len(rarest), bool)
+    for row, position in lists.entries(rarest):
+        due = position + shifts.to_numpy()[row]
+        met[row[lists.next_at(partners[row], due - slop) <= due + slop]] = True
+    return *(postings[name].take(rarest[met]) for name in (*_SEAT, "term")), names.filter(met), shifts.filter(met)
+
+
+def _find(documents: pa.Table, postings: pa.Table, windows: pa.Table, slop: int) -> Columns:
+    lists, documents, terms = _PostingLists(postings), documents.sort_by("base"), windows["terms"].combine_chunks()
+    bases, widths = documents["base"].to_numpy(), terms.value_lengths().to_numpy()
+    limits = bases + documents["n_words"].to_numpy()
+    items = pc.index_in(windows["item"], windows["item"]).to_numpy().astype(np.int64)
+    starts = ends = np.zeros(0, np.int64)
+    for width in np.unique(widths):
+        chosen = np.flatnonzero(widths == width)
+        numbers = lists.numbers(terms.take(chosen).flatten()).reshape(-1, width)
+        for row, start, end in _occurrences(lists, numbers, slop):
+            inside = end <= limits[np.searchsorted(bases, start, "right") - 1]
+            item = items[chosen[row[inside]]] << 32
+            starts, ends = merge_spans(np.append(starts, item | start[inside]), np.append(ends, item | end[inside]))
+
+    rows = np.searchsorted(bases, starts & _LOW, "right") - 1
+    ids, base = (documents["doc_id"].take(rows), windows["item_id"].take(starts >> 32)), bases[rows]
+    return *ids, (starts & _LOW) - base, (ends & _LOW) - base, documents["segment"].take(rows), base
+
+
+def _occurrences(lists: _PostingLists, windows: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Intersect each window's lists, shifted by their offsets, from the rarest term to the commonest."""
+    by_rarity, slack = np.argsort(lists.sizes[windows], axis=1), np.arange(slop + 1)
+    for row, position in lists.entries(windows[np.arange(len(windows)), by_rarity[:, 0]], (1 << 19) // len(slack)):
+        row, start = np.repeat(row, len(slack)), ((position - by_rarity[row, 0])[:, None] - slack).ravel()
+        for offsets in by_rarity.T[1:]:
+            due = start + offsets[row]
+            near = lists.next_at(windows[row, offsets[row]], due) <= due + slop
+            row, start = row[near], start[near]
+        # Every word is near its place; what remains to be seen is whether they stand in order.
+        end = start
+        for column in windows.T:
+            end = lists.next_at(column[row], end) + 1
+        found = (lists.next_at(windows[row, 0], start) == start) & (end - start <= windows.shape[1] + slop)
+        yield row[found], start[found], end[found]
 
 
 def contamination(index: PositionalIndex, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:

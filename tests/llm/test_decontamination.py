@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from depotflow.llm import decontamination
 from depotflow.llm.decontamination import PositionalIndex, contamination
 from tests.frames import frame, rows_of
 from tests.llm.corpus import documents, odd_rows, ordered, prose
@@ -67,6 +69,42 @@ def test_a_stored_index_gives_spans_however_the_items_are_blocked(spark, tmp_pat
     assert rows_of(index.search(items, slop=1), *spans) == [(1, 7, 1, 4), (1, 8, 0, 1), (2, 7, 1, 3)]
 
 
+def test_many_blocks_of_items_need_no_more_scans_than_one(spark, monkeypatch):
+    rng, write = random.Random(3), DataFrameWriter.parquet
+    rows = [(doc_id, prose(rng, 40)) for doc_id in range(100)]
+    index, items = PositionalIndex.build(documents(spark, rows)), frame(spark, ITEMS, rows[::2])
+
+    def scans(block_bytes):
+        plans = []
+
+        def noting(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+        found = rows_of(index.search(items, block_bytes=block_bytes), "doc_id", "item_id", "start", "end")
+        assert found == [(doc_id, doc_id, 0, 40) for doc_id, _ in rows[::2]]
+        return len(re.findall("Relation .*gaps#", "".join(plans)))
+
+    assert scans(1 << 20) == scans(300) == 4
+
+
+def test_common_words_are_fetched_only_where_the_rare_ones_meet(spark, monkeypatch):
+    rows = [(i, "the fox and the hound of the day " * 9 + ("quick fox brown" if i % 2 else "")) for i in range(60)]
+    index = PositionalIndex.build(documents(spark, [*rows, (77, "see the quick brown fox")]), segment_bytes=600)
+    fetched, group, cogroup = [], decontamination.map_groups, decontamination.map_cogroups
+
+    def noting(lists, grouped):
+        fetched.append([term for (term,) in rows_of(lists, "term")])
+        return grouped
+
+    monkeypatch.setattr(decontamination, "map_groups", lambda rows, *rest: noting(rows, group(rows, *rest)))
+    monkeypatch.setattr(decontamination, "map_cogroups", lambda sides, *rest: noting(sides[1], cogroup(sides, *rest)))
+    found = index.search(frame(spark, ITEMS, [(1, "the quick brown fox"), (2, "the absent fox")]))
+    assert rows_of(found, "doc_id", "start", "end") == [(77, 1, 5)]
+    assert set(fetched[0]) == {"quick", "brown"} and fetched[1] == ["brown", "fox", "quick", "the"]
+
+
 def test_empty_tables(spark):
     assert_matches(spark, [], [(1, "a b")])
     assert_matches(spark, [(1, "a b"), (2, None)], [])
