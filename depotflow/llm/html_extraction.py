@@ -6,7 +6,7 @@ more the unlikelier. One scan then finds the contiguous run of tokens with the h
 so bridges doubtful tokens within a story and leaves out likely ones that stand apart from it.
 
 A run has no holes, but a story may have an advert in its middle. A third model, which sees only
-what the markup calls things, takes such furniture out of the chosen run.
+what the markup calls things, finds such furniture. It scores next to nothing, and is taken out of the run.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from bisect import bisect
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat, takewhile
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,15 @@ from depotflow.llm.frames import Columns, map_groups, map_stream, utf8, wrapped
 from depotflow.llm.page_features import Features, Page
 from depotflow.llm.starter_pages import starter_pages
 from depotflow.llm.texts import flat_bytes, small_batches
-from depotflow.operators.keyed import union_batches
 
 WORD, TAG, FURNITURE = range(3)
 
 _OPTIONAL_LABELS = {"furniture": "array<struct<start: int, end: int>>", "label_tag": "int"}
 _LABELLING_TAG = re.compile(r"<(/?article|h1)[\s>]", re.IGNORECASE)
-_EPOCHS, _BATCH, _RATE = 5, 256, 0.2
+_EPOCHS, _BATCH, _RATE = 5, 256, 0.25
+
+# What a word or tag of furniture scores: too little to draw the run to itself, or to cut a story in two.
+_FAINT = 1e-6
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -69,7 +71,7 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The weights of the features for ``WORD``, ``TAG`` and ``FURNITURE``. Without any, a word weighs as much as a tag."""
+    """Feature weights for ``WORD``, ``TAG`` and ``FURNITURE``. Without any, a word weighs what a tag does."""
 
     weights: Sequence[Mapping[int, float]] = ({}, {}, {})
 
@@ -85,7 +87,7 @@ class ContentModel:
         - ``label_tag``, the start of a tag that the label was taken from. It is hidden, so that the
           weights rest on what also holds for pages without that tag.
         """
-        pages = union_batches([_sample(labelled, max_pages), _as_labelled(starter_pages(labelled.sparkSession, starters))])
+        pages = _sample(labelled, max_pages).unionByName(_as_labelled(starter_pages(labelled.sparkSession, starters)))
         examples = map_stream(pages, _examples, "model int, draw bigint, label boolean, features binary")
         found = map_groups(examples, ["model"], _train, "model int, feature int, weight double").toArrow()
         weights = {}, {}, {}
@@ -123,21 +125,34 @@ class PageReader:
 
         self._log_odds = lru_cache(maxsize=1 << 15)(log_odds)
 
-    def scores(self, page: Page) -> list[float]:
-        """For each token: the surprise of its words' not being content, or minus that of its tag's being content."""
+    def furniture(self, page: Page) -> list[bool]:
+        """For each node, whether the marks of any element around it, or its own, are likelier furniture than not."""
+        found = [False]
+        for node, marks in zip(page.nodes[1:], page.own_marks[1:]):
+            found.append(found[node.parent] or self._log_odds(FURNITURE, marks) > 0)
+        return found
+
+    def scores(self, page: Page, is_furniture: Sequence[bool]) -> list[float]:
+        """Each token's score. A word gets its chance of being content, times the surprise if it were not.
+
+        So a long, doubtful text adds up to little. The two tags of an element share minus the surprise
+        of its being content.
+        """
         scores, log_odds = [], self._log_odds
-        for node, words, marks, setting in zip(page.nodes, page.words, page.marks, page.settings):
+        for node, words, marks, setting, faint in zip(page.nodes, page.words, page.marks, page.settings, is_furniture):
             if node.name:
-                scores.append(-_surprise(-log_odds(TAG, marks) - log_odds(TAG, setting)))
+                scores.append(-_FAINT if faint else -_surprise(-log_odds(TAG, marks) - log_odds(TAG, setting)) / 2)
+            elif faint or not words:
+                scores.append(words * _FAINT)
             else:
-                scores.append(words and words * _surprise(log_odds(WORD, marks) + log_odds(WORD, setting)))
+                surprise = _surprise(log_odds(WORD, marks) + log_odds(WORD, setting))
+                scores.append(words * -math.expm1(-surprise) * surprise)
         return [scores[number] for number in page.tokens]
 
-    def text_of(self, page: Page, tokens: Iterable[int]) -> str:
+    @staticmethod
+    def text_of(page: Page, tokens: Iterable[int], is_furniture: Sequence[bool]) -> str:
         """The text of some tokens, without the furniture among them."""
-        pieces, is_furniture = [], [False]
-        for node, marks in zip(page.nodes[1:], page.own_marks[1:]):
-            is_furniture.append(is_furniture[node.parent] or self._log_odds(FURNITURE, marks) > 0)
+        pieces = []
         for number in tokens:
             if (node := page.nodes[number]).name:
                 pieces.append("\n" * node.breaks)
@@ -148,10 +163,14 @@ class PageReader:
     def main_text(self, source: str) -> str:
         """The text of the best run. Where that starts or ends within a block, the whole block is taken."""
         page = Page(source)
-        run = best_run(self.scores(page))
-        before, after = (page.tokens[: run.start][::-1], page.tokens[run.stop :]) if run.stop else ((), ())
-        before, after = (list(takewhile(lambda number: not page.nodes[number].breaks, side)) for side in (before, after))
-        return self.text_of(page, before[::-1] + page.tokens[run] + after)
+        is_furniture, tokens = self.furniture(page), page.tokens
+        run = best_run(self.scores(page, is_furniture))
+        start, stop = run.start, run.stop
+        while start > 0 and not page.nodes[tokens[start - 1]].breaks:
+            start -= 1
+        while 0 < stop < len(tokens) and not page.nodes[tokens[stop]].breaks:
+            stop += 1
+        return self.text_of(page, tokens[start:stop], is_furniture)
 
 
 def _sources(batch: pa.RecordBatch) -> Iterator[str]:
@@ -166,7 +185,8 @@ def _surprise(log_odds: float) -> float:
 def _as_labelled(pages: DataFrame) -> DataFrame:
     absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_LABELS.items() if name not in pages.columns}
     labelled = pages.withColumns(absent).select(utf8("html"), "content_start", "content_end", *_OPTIONAL_LABELS)
-    return labelled.withColumn("draw", F.xxhash64("html"))
+    whole_spans = F.filter("furniture", lambda span: span["start"] < span["end"])
+    return labelled.withColumns({"furniture": whole_spans, "draw": F.xxhash64("html")})
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -178,15 +198,16 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 def _page_examples(labelled: Mapping) -> set[tuple[int, bool, Features]]:
     """Each model's examples on a page. Equal ones count once, so a long page weighs no more than a short one."""
-    page, examples = Page(labelled["html"].decode(errors="replace"), labelled["label_tag"]), set()
-    spans = np.array([(span["start"], span["end"]) for span in labelled["furniture"] or ()], int).reshape(-1, 2)
+    start, end, label_tag = (labelled[name] for name in ("content_start", "content_end", "label_tag"))
+    page, span = Page(labelled["html"].decode(errors="replace"), label_tag), range(start + (start == label_tag), end)
+    spans = np.array([(each["start"], each["end"]) for each in labelled["furniture"] or ()], int).reshape(-1, 2)
     edges = np.stack(merge_spans(*spans.T), axis=1).ravel().tolist()
-    furniture, content = [bisect(edges, node.start) % 2 == 1 for node in page.nodes], set()
-    span = range(labelled["content_start"] + (labelled["content_start"] == labelled["label_tag"]), labelled["content_end"])
+    furniture, content, examples = [bisect(edges, node.start) % 2 == 1 for node in page.nodes], set(), set()
+    # Children come first, so an element is known to hold content by the time that it is reached.
     for number, node in reversed(list(enumerate(page.nodes))):
-        if not node.name and page.words[number] and node.start in span and not furniture[number] or number in content:
+        if number in content or (node.text.strip() and node.start in span and not furniture[number]):
             content |= {number, node.parent}
-        if node.name or page.words[number]:
+        if (node.name or page.words[number]) and not furniture[number]:
             model, label = (TAG, node.start in span) if node.name else (WORD, number in content)
             examples.add((model, label, page.marks[number] + page.settings[number]))
         # Only the outermost element of some furniture need show what it is.
@@ -206,18 +227,23 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _train(examples: pa.Table) -> Columns:
-    """Logistic regression by AdaGrad, on small batches in the order of their ``draw``."""
+    """Logistic regression by AdaGrad, on small batches in the order of their ``draw``.
+
+    The weights are averaged over the last epoch, so that they hardly depend on that order.
+    """
     examples = examples.sort_by("draw")
     (data, bounds), labels = flat_bytes(examples["features"]), examples["label"].to_numpy()
     encoded = pa.array(data.view(np.int32)).dictionary_encode()
     features, offsets, sizes = encoded.indices.to_numpy().astype(np.intp), bounds // 4, np.diff(bounds) // 4
-    weights, squares = np.zeros(len(encoded.dictionary)), np.ones(len(encoded.dictionary))
-    for start in list(range(0, len(labels), _BATCH)) * _EPOCHS:
+    (weights, squares, mean), starts = np.zeros((3, len(encoded.dictionary))), range(0, len(labels), _BATCH)
+    for epoch, start in product(range(_EPOCHS), starts):
         part, edges = slice(start, start + _BATCH), offsets[start : start + _BATCH + 1]
         used = features[edges[0] : edges[-1]]
         errors = 1 / (1 + np.exp(-np.add.reduceat(weights[used], edges[:-1] - edges[0]))) - labels[part]
         gradient = np.bincount(used, np.repeat(errors, sizes[part]))[used]
         squares[used] += gradient**2
-        weights[used] -= _RATE * gradient / np.sqrt(squares[used])
-    kept = np.flatnonzero(np.abs(weights) > 0.01)
-    return np.full(len(kept), examples["model"][0].as_py()), encoded.dictionary.take(kept), weights[kept]
+        weights[used] -= _RATE * gradient / np.sqrt(1 + squares[used])
+        if epoch == _EPOCHS - 1:
+            mean += weights / len(starts)
+    kept = np.flatnonzero(np.abs(mean) > 0.01)
+    return np.full(len(kept), examples["model"][0].as_py()), encoded.dictionary.take(kept), mean[kept]

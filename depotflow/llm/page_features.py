@@ -91,24 +91,26 @@ class Page:
         for child in children:
             self.marks[child], self.settings[child] = marks, setting
         wordy = [child for child in children if tallies[child].words]
-        if nodes[parent].name in _RUNNING:
+        # Old pages wrap their whole layout in elements like ``font``, so a name alone does not make running text.
+        has_layout = (nodes[at].name not in _RUNNING or nodes[at].breaks > nodes[parent].breaks for at in wordy)
+        if nodes[parent].name in _RUNNING and not any(has_layout):
             for child in wordy:
                 if name := nodes[child].name:
                     self.own_marks[child] = _inner_marks(name, nodes[child].attributes[0])
                     self.marks[child] = _inherit(marks, self.own_marks[child])
             return
-        shapes, caption = {child: self._shape(child) for child in wordy}, ""
+        shapes, caption = {number: self._shape(number) for number in (parent, *wordy)}, ""
         before, after = self._landmarks(wordy, shapes), self._landmarks(wordy[::-1], shapes)[::-1]
         for child, *sides in zip(wordy, before, after):
             tally = tallies[child]
             if tally.rank < _UNRANKED and (not tally.prose or tally.rank == tallies[0].rank):
                 caption = tally.caption * (tally.rank > 1)
-            # A name can mean something else on an element that opens the story and has its headline or much of its text.
+            # A name may mean something else on an element that leads, with the headline or much of the text.
             shape = shapes[child]
             standing = shape.leads and (shape.heading in (1, 2)) + 2 * (5 * tally.prose > 2 * tallies[parent].prose)
             own = _marks(shape, standing, nodes[child].attributes, caption, tally.caption * bool(tally.prose))
-            self.own_marks[child], self.marks[child] = own, _inherit(marks, own)
-            self.settings[child] = _inherit(setting, _setting(shape, _code(nodes[parent].name), *sides))
+            self.own_marks[child], self.marks[child] = own, _inherit(marks, own + _nesting(shape.name, marks))
+            self.settings[child] = _inherit(setting, _setting(shape, shapes[parent], *sides))
 
     def _landmarks(self, siblings: Sequence[int], shapes: dict[int, _Shape]) -> list[tuple]:
         """For each sibling, three of those before it: the nearest, the best headed and the longest."""
@@ -126,13 +128,19 @@ class Page:
         return found
 
 
+def _word_count(text: str) -> int:
+    """Scripts without spaces are counted by their bytes."""
+    words = text.split()
+    return len(words) if 20 * len(words) > len(text) else max(len(words), len("".join(words).encode()) // 8)
+
+
 def _tally(nodes: Sequence[Node]) -> list[_Tally]:
     tallies, around, pending = [_Tally() for _ in nodes], [(False, _UNRANKED)], _UNRANKED
     for number, node in enumerate(nodes[1:], 1):
         (in_link, rank), tally = around[node.parent], tallies[number]
         around.append((in_link or node.name == "a", _RANKS.get(node.name, rank)))
         tallies[node.parent].children.append(number)
-        if words := len(node.text.split()):
+        if words := node.text and _word_count(node.text):
             tally.words, tally.linked, tally.rank, pending = words, words * in_link, rank, min(pending, rank)
             if words <= _CAPTION_WORDS and not in_link:
                 tally.caption = " ".join(_LETTERS.findall(node.text.strip()[:50].lower()))
@@ -187,7 +195,7 @@ def _marks(shape: _Shape, standing: int, attributes: tuple[str, str, str], capti
     # An id of several words is often the title of a section, so those words are features of their own.
     is_phrase = "-" in anchor or "_" in anchor
     words = _name_words(f"{classes} {role} {anchor * (not is_phrase)}")
-    content = bool(shape.heading), min(shape.body, 2), bool(shape.links)
+    content = bool(shape.heading), shape.body if standing else min(shape.body, 2), bool(shape.links)
     marks = _ALWAYS + _hashed("standing", (standing,))
     marks += _hashed("element", (shape.name,), (shape.name, standing), (shape.name, standing, content))
     for word in words:
@@ -197,7 +205,13 @@ def _marks(shape: _Shape, standing: int, attributes: tuple[str, str, str], capti
     return marks + _hashed(f"under {caption}", (), ()) * bool(caption) + _hashed(f"says {text}", (), ()) * bool(text)
 
 
-def _setting(shape: _Shape, parent: int, before: tuple, after: tuple) -> Features:
+@lru_cache(maxsize=1 << 14)
+def _nesting(name: int, outer: Features) -> Features:
+    """The marks of an element within another of its name."""
+    return _hashed("nested", (name,), (name,)) if _hashed("element", (name,))[0] in outer else ()
+
+
+def _setting(shape: _Shape, parent: _Shape, before: tuple, after: tuple) -> Features:
     flanks = tuple([side and (side[1][0].heading, side[2][0].body) for side in (before, after)])
     setting = _place(shape, parent, flanks)
     for side, landmarks in enumerate((before, after)):
@@ -208,13 +222,15 @@ def _setting(shape: _Shape, parent: int, before: tuple, after: tuple) -> Feature
 
 
 @lru_cache(maxsize=1 << 14)
-def _place(shape: _Shape, parent: int, flanks: tuple) -> Features:
+def _place(shape: _Shape, parent: _Shape, flanks: tuple) -> Features:
     return _hashed(
         "place",
         (shape.depth, shape.body, shape.links, shape.heading, shape.leads),
         (shape.depth, shape.heading, shape.share, shape.leads),
-        (parent, shape.name),
-        (parent, shape.depth, shape.heading, *map(bool, flanks)),
+        (parent.name, shape.name),
+        (parent.name, shape.depth, shape.heading, *map(bool, flanks)),
+        (parent.depth, parent.share, parent.body, shape.depth, shape.heading),
+        (parent.depth, parent.share >= 3, parent.heading, shape.heading),
         (shape.depth, shape.links, flanks),
     )
 

@@ -20,24 +20,32 @@ from depotflow.llm.frames import Columns, map_stream
 _PARTS = {
     "page": """{top}{columns}{bottom} | {top}{columns}{bottom} | {top}{columns}{bottom} | {columns} | {column}
         | <div {wrapper}>{top}{columns}{bottom}</div> | {top}<div {wrapper}>{top}{columns}</div>{bottom}
-        | <div {wrapper}><div {wrapper}>{top}{columns}</div>{bottom}</div>{some} | {rare page}""",
+        | <div {wrapper}><div {wrapper}>{top}{columns}</div>{bottom}</div>{some} | {rare page} | {rare page}""",
     "rare page": """<form {plain}>{top}{columns}{bottom}</form> | {some}{notice}{some} | {menu}{footer} | [{text}]
         | {top}<table><tr><td>{links}</td><td>[{headline}{body}]</td><td>{loose}{after}</td></tr></table>{bottom}
-        | <table><tr><td>{top}</td></tr><tr><td>{links}</td><td>[{headline}{body}]</td></tr><tr><td>{6}</td></tr></table>
-        | {menu}{some}[<h1>{6}</h1>{blocks}]{trail}{footer} | (<nav>{links}</nav>){furniture}{footer}""",
+        | <table><tr><td>{top}</td></tr><tr><td>{links}</td><td>[{headline}{body}]</td></tr>
+            <tr><td>{6}</td></tr></table>
+        | {menu}{some}[<h1>{6}</h1>{blocks}]{trail}{footer} | (<nav>{links}</nav>){furniture}{footer}
+        | {menu}<div>[<p>{20}</p>{blocks}]</div>{footer} | {menu}[<p>{20}</p>{blocks}]{footer} | {notice}""",
     "top": " | {masthead} | {menu} | {masthead}{menu} | {furniture}{top} | {menu}{furniture} | {menu}{loose}",
     "bottom": " | {footer} | {footer} | {furniture}{bottom} | {links} | <div {plain}>{links}<p>{6}</p></div>",
     "columns": """{column} | {column} | <main {wrapper}>{column}</main>{side} | <div {wrapper}>{column}</div>{side}
         | <div {wrapper}>{side}{column}{side}</div> | {side}<div {wrapper}>{column}</div> | {box}{loose}""",
     "column": """{box} | {box} | {box}{after} | {box}{after} | {some}{box}{after}{after} | {edge}[{chapters}]{trail}
         | <div {wrapper}>{side}[{headline}{blocks}]{trail}</div> | {untitled}{after}""",
-    "box": """<article {wrapper}>{story}</article> | <article {wrapper}>{story}</article> | <main {wrapper}>{story}</main>
-        | <div {wrapper}>{story}</div> | <div {wrapper}>{story}</div> | <section {wrapper}>{story}</section>""",
-    "untitled": """<article {plain}>[{body}]</article> | <main>[{body}]</main> | <div {plain}>[{blocks}<p>{90}</p>]</div>
-        | {site}<article>[{body}]</article> | <h1>{2}</h1><main>[{body}]</main>
+    "box": """<article {wrapper}>{story}</article> | <article {wrapper}>{story}</article>
+        | <main {wrapper}>{story}</main>
+        | <div {wrapper}>{story}</div> | <div {wrapper}>{story}</div> | <section {wrapper}>{story}</section>
+        | <article {plain}>[{headline}{body}]{replied}</article>""",
+    "untitled": """<article {plain}>[{body}]</article> | <main>[{body}]</main>
+        | <div {plain}>[{blocks}<p>{90}</p>]</div>
+        | <div {plain}>[<p>{30}</p><p>{30}</p>]</div> | {site}<article>[{body}]</article>
+        | <h1>{2}</h1><main>[{body}]</main>
         | <h1>{1}</h1><article>[<p>{text}</p>]</article> | <h1>{2}</h1><article>[<p>{5}</p>]</article>""",
     "story": """[{headline}{body}] | {edge}[{headline}{some}{body}]{trail} | [{headline}{body}]{trail}
         | {edge}[{headline}{body}] | [{headline}{brief}]""",
+    "replied": """<section>{teasers}</section> | <section><article>{blocks}<p>{90}</p></article></section> | {teasers}
+        | <div><article><p>{60}</p><p>{60}</p></article></div>""",
     "brief": "<p>{3}</p> | <p><b>{4}</b></p> | <div {plain}>{10}</div> | <p>{12}</p>",
     "headline": """<h1 {anchor}>{6}</h1> | <h1>{6}</h1> | <h1>{2}</h1> | <h2 {plain}>{6}</h2> | <h1>{6}</h1>{byline}
         | <header {plain}><h1>{6}</h1>{byline}</header> | <div class="{subject}-header"><h1>{6}</h1>{byline}</div>
@@ -46,7 +54,8 @@ _PARTS = {
     "body": """{blocks} | {blocks} | {blocks} | <p>{text}</p> | <div {inner}>{blocks}</div> | <div {inner}>{text}</div>
         | <div {inner}><div {plain}>{blocks}</div></div> | {text}<br><br>{text} | {blocks}{section}{section}
         | {section}{section} | {boxed}{boxed}{some}{boxed} | <div>{text}</div><div>{text}</div><div>{text}</div>
-        | <div class="text">{blocks}</div>{some}<div class="text">{blocks}</div>""",
+        | <div class="text">{blocks}</div>{some}<div class="text">{blocks}</div> | {nested}{nested}{nested}""",
+    "nested": '<div><div class="text"><p>{text}</p></div></div>',
     "chapters": """<section {anchor}><h1>{6}</h1>{blocks}</section>{some}{section}{section}
         | <section><h1>{6}</h1><p>{text}</p></section>{section} | <div><h1>{6}</h1><p>{30}</p></div>{boxed}{boxed}
         | <div {plain}><h1>{6}</h1></div>{boxed}{boxed} | <h1>{6}</h1>{body}""",
@@ -66,7 +75,8 @@ _PARTS = {
     "text": """{3} | {12} | {20} | {30} | {60} | {120} | {15} <a>{2}</a> {15} | {3} <a>{3}</a> {2} | <b>{20}</b>
         | <em>{2}</em> {25} <strong>{1}</strong> | {10} <span {plain}>{3}</span> {6} <a>{2}</a> | {20}<br>{4}""",
     "edge": " | | {links} | {furniture}",
-    "trail": " | {links} | {furniture} | {furniture}{trail} | {comments} | {subhead}{links} | <section>{teasers}</section>",
+    "trail": """ | {links} | {furniture} | {furniture}{trail} | {comments} | {subhead}{links}
+        | <section>{teasers}</section>""",
     "after": "{furniture} | {comments} | {teasers} | <div {plain}>{teasers}</div> | {loose} | <div>{remarks}</div>",
     "side": """ | | (<aside {plain}>{filling}</aside>) | (<div {sidebar}>{filling}</div>) | <div {plain}>{links}</div>
         | (<div {sidebar}><h1>{1}</h1><p>{8}</p></div>) | (<div {sidebar}>{filling}{filling}</div>)""",
@@ -77,9 +87,12 @@ _PARTS = {
     "menu": '(<nav {plain}>{links}</nav>) | (<nav>{links}</nav>) | (<div class="{navigation}">{links}</div>) | {links}',
     "navigation": "nav | navbar | menu | navigation | breadcrumb | breadcrumbs | pagination | toolbar | topbar | tags",
     "links": """<ul>{items}</ul> | <ul>{items}</ul> | <div {plain}><ul>{items}</ul></div> | <p><a>{1}</a> <a>{2}</a></p>
-        | <div><a>{1}</a> <a>{1}</a> <a>{2}</a></div> | <div><a>{1}</a> / <a>{1}</a> / <a>{1}</a></div>""",
-    "items": "<li><a>{1}</a></li><li><a>{1}</a></li> | <li><a>{6}</a></li><li><a>{6}</a></li> | <li><a>{2}</a></li>{items}",
-    "loose": "<div>{10}</div> | <div {plain}>{4}</div> | <div><div>{2}</div></div> | <div {plain}><p>{6}</p>{links}</div>",
+        | <div><a>{1}</a> <a>{1}</a> <a>{2}</a></div> | <div><a>{1}</a> / <a>{1}</a> / <a>{1}</a></div>
+        | <p><a>{1}</a> - <a>{1}</a></p>""",
+    "items": """<li><a>{1}</a></li><li><a>{1}</a></li> | <li><a>{6}</a></li><li><a>{6}</a></li>
+        | <li><a>{2}</a></li>{items}""",
+    "loose": """<div>{10}</div> | <div {plain}>{4}</div> | <div><div>{2}</div></div>
+        | <div {plain}><p>{6}</p>{links}</div>""",
     "teasers": "<article {plain}>{teaser}</article> | <article>{teaser}</article>{teasers}",
     "teaser": """<h2><a>{5}</a></h2><p>{15}</p> | <h3><a>{5}</a></h3><p>{15}</p> | <h3>{5}</h3><p>{10} <a>{2}</a></p>
         | <p>{10}</p> | <p>{30}</p><p>{30}</p> | <h3>{4}</h3><p>{10}</p> | <h2>{4}</h2><p>{6}</p>""",
@@ -96,7 +109,8 @@ _PARTS = {
         | Commentaires | Comentarios | Related articles | Related posts""",
     "footer": """(<footer {plain}>{filling}</footer>) | (<footer>{6}</footer>) | (<div id="footer">{filling}</div>)
         | (<div class="site-footer" role="contentinfo">{filling}</div>) | (<p class="copyright">{6}</p>)""",
-    "notice": '(<div class="cookie-{suffix}"><h1>{2}</h1><p>{12}</p></div>) | (<div class="consent">{filling}</div>)',
+    "notice": """(<div class="cookie-{suffix}"><h1>{2}</h1><p>{12}</p></div>) | (<div class="consent">{filling}</div>)
+        | (<div class="{kind}-notice"><h1>{2}</h1><p>{12}</p></div>)""",
     "some": " | | {furniture}",
     "furniture": """(<div class="{named}">{filling}</div>) | (<div class="{named}">{filling}</div>) | {control}
         | (<div class="{named}">{filling}</div>) | (<p class="{named}">{6}</p>) | (<div id="{kind}">{filling}</div>)
@@ -113,13 +127,17 @@ _PARTS = {
         | promo | related | share | sharing | social | sponsored | subscribe | sidebar | widget | alert | comments""",
     "suffix": "box | bar | slot | links | wrapper | container | banner | notice | posts | {1}",
     "subject": "post | entry | article | story | page | main | content | {1}",
-    "look": "row | col | container | wrapper | inner | clearfix | wide | left | right | text | block | meta | {1} | {1}",
+    "look": """row | col | container | wrapper | inner | clearfix | wide | left | right | text | block | meta | {1}
+        | {1}""",
     "plain": ' | | | class="{look}" | class="{look} {look}" | id="{look}"',
-    "inner": '{plain} | class="{subject}-body" | class="{subject}-content" | class="content" | class="{subject} {state}"',
+    "inner": """{plain} | class="{subject}-body" | class="{subject}-content" | class="content"
+        | class="{subject} {state}" """,
     "wrapper": '{plain} | {plain} | class="{subject}" | id="{subject}" | class="{subject} {state}" | class="{state}"',
     # Wrappers are often named after the furniture that they make room for, and anchors after any topic.
-    "state": "{1}-{around} | {around}-{1} | {around}-{look}",
-    "around": "header | footer | sidebar | sidebar | nav | menu | comment | comments | ad | ads | share | social | banner",
+    "state": "{1}-{around} | {around}-{1} | {around}-{look} | {1}-{around}-{look}",
+    "around": """{kind} | {kind} | {kind} | {kind} | {kind} | {navigation} | header | footer | footer
+        | header | footer | sidebar | sidebar | nav | menu | comment | comments | ad | ads | share | social
+        | banner""",
     "anchor": ' | | id="{1}" | id="{topic}-{1}" | id="{1}-{topic}"',
     "topic": "related | social | {kind} | {kind} | {navigation}",
 }

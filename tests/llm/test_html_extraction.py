@@ -72,7 +72,7 @@ LONGER_LAYOUTS = {
     "sibling sections": f"<nav>{MENU}</nav><section>{STORY}</section>" + f"<section><p>{TOLD}</p></section>" * 2,
     "sections under a headline": "<div><h1>Late</h1>" + f"<section><p>{TOLD}</p></section>" * 3,
     "a box for each paragraph": f"<ul>{MENU}</ul><div><h1>Late</h1>" + f"<div><p>{TOLD}</p></div>" * 3,
-    "a box in place of each paragraph": "<div><h1>Late</h1>" + f"<div>{TOLD}</div>" * 3 + "</div><footer>Legal</footer>",
+    "boxes as paragraphs": "<div><h1>Late</h1>" + f"<div>{TOLD}</div>" * 3 + "</div><footer>Legal</footer>",
     "a headline in the first box": f"<div><div>{STORY}</div>" + f"<div><p>{TOLD}</p></div>" * 2,
     "topics that sound like furniture": f'<article>{STORY}<section id="related-work"><p>{TOLD}</section>'
     f'<section id="social-impact"><p>{TOLD}</section></article>',
@@ -148,8 +148,8 @@ def test_labels_teach_which_tags_are_boilerplate(spark):
 
 def test_words_score_above_zero_and_tags_below(starter_model):
     for template in TEMPLATES.values():
-        page = Page(page_of(template, 1)[0])
-        for number, score in zip(page.tokens, PageReader(starter_model).scores(page), strict=True):
+        page, reader = Page(page_of(template, 1)[0]), PageReader(starter_model)
+        for number, score in zip(page.tokens, reader.scores(page, reader.furniture(page)), strict=True):
             assert score < 0 if page.nodes[number].name else (score > 0) == (page.words[number] > 0)
 
 
@@ -159,17 +159,16 @@ def test_training_and_the_scan_each_improve_templates_that_were_held_out(starter
 
     def without_scan(source):
         page = Page(source)
-        scored = zip(page.tokens, reader.scores(page))
-        likely = [at for at, score in scored if page.nodes[at].name or score >= page.words[at] * math.log(2)]
-        return reader.text_of(page, likely)
+        scored = zip(page.tokens, reader.scores(page, reader.furniture(page)))
+        likely = [at for at, score in scored if page.nodes[at].name or score >= page.words[at] * math.log(2) / 2]
+        return reader.text_of(page, likely, reader.furniture(page))
 
     def errors(main_text):
         found = list(map(main_text, pages))
-        print("HELD OUT", precision_and_recall(found, stories), sum(a == b for a, b in zip(found, stories)))
         return 2 - sum(precision_and_recall(found, stories))
 
     trained, untrained, unscanned = map(errors, [reader.main_text, PageReader(ContentModel()).main_text, without_scan])
-    assert trained < 0.03 and untrained > 5 * trained and unscanned > trained
+    assert trained < 0.01 and untrained > 10 * trained and unscanned > trained
 
 
 def test_a_sample_of_a_sites_marked_pages_teaches_its_unmarked_ones(spark):
