@@ -186,4 +186,5 @@ def _deviation(vectors: DataFrame, count: int) -> Column:
     squares = F.aggregate(offsets, zero, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
     mixed = F.aggregate(F.zip_with(offsets, rests, F.try_multiply), zero, F.try_add)
     first, second, third = (F.expr(f"{n}BD") for n in (count**2, -2 * count, sum(rest**2 for _, rest in parts)))
-    return F.try_add(F.try_add(F.try_multiply(first, squares), F.try_multiply(second, mixed)), third).cast("decimal(38)")
+    total = F.try_add(F.try_multiply(first, squares), F.try_multiply(second, mixed))
+    return F.try_add(total, third).cast("decimal(38)")

@@ -108,7 +108,7 @@ class Words:
 
 
 def numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of some texts with A to Z lowered, each word's term number, and each text's number of words."""
+    """The distinct terms of some texts, with A to Z lowered, each word's term number, and each text's length."""
     words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
     encoded = words.strings().dictionary_encode()
     return encoded.dictionary.view(pa.string()), encoded.indices.to_numpy().astype(np.int64), words.counts

@@ -57,7 +57,8 @@ def canonical_parts(url: Column) -> tuple[Column, Column]:
 def parse_rules(lines: DataFrame) -> DataFrame:
     """Rules from the ``value`` of lines like ``allow example.com/en/``, as ``spark.read.text`` gives them.
 
-    A line without a verdict blocks, so a plain list of domains will do. Blank lines and all from a ``#`` on are skipped.
+    A line without a verdict blocks, so a plain list of domains will do. Blank lines and all from
+    a ``#`` on are skipped.
     """
     words = lines.select(F.regexp_extract_all(F.substring_index("value", "#", 1), F.lit(r"\S+"), 0).alias("words"))
     rule, verdict = F.try_element_at("words", F.lit(-1)), F.try_element_at("words", F.lit(-2))
@@ -112,7 +113,7 @@ class UrlFilter:
         return cls(table, prefix_bits, count <= max_broadcast, *map(sorted, shapes))
 
     def judge(self, pages: DataFrame, default: str = ALLOW, canonical: bool = False) -> DataFrame:
-        """Each row of ``pages`` with the ``host`` and ``path`` of its ``url``, the winning ``rule`` and the ``verdict``.
+        """Each page with the ``host`` and ``path`` of its ``url``, the winning ``rule`` and the ``verdict``.
 
         A rule fits its host and all subdomains, if the URL's path starts with the rule's. The
         longest rule wins, and on a tie the one with the longer host. Where none fits, ``rule`` is

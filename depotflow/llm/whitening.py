@@ -124,7 +124,8 @@ class Whitening:
             for batch in _in_pieces(batches, len(mean)):
                 yield *batch.columns, as_lists((as_matrix(batch["vector"]) - mean) @ matrix)
 
-        vectors = self.usable(rows, column).select(wrapped(rows, column.lower(), "whitened"), F.col(column).alias("vector"))
+        others = wrapped(rows, column.lower(), "whitened")
+        vectors = self.usable(rows, column).select(others, F.col(column).alias("vector"))
         projected = map_stream(vectors, project, "whitened array<double>", vectors.columns)
         return projected.select("row.*", F.col("vector").alias(column), "whitened")
 

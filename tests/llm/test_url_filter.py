@@ -93,7 +93,8 @@ def test_other_columns_pass_and_empty_tables_stay_empty(spark):
     pages, rules = pages.withColumns({name: F.lit("mine") for name in mine}), compiled(spark, "allow a/")
     assert records_of(rules.keep_allowed(pages, default="block")) == [{"page_id": 1, "url": "h://a/", **mine}]
     results = {"host": "b", "path": "/", "rule": None, "verdict": "block"}
-    assert records_of(rules.judge(pages, "block").where("page_id = 2")) == [{"page_id": 2, "url": "h://b/"} | mine | results]
+    (judged,) = records_of(rules.judge(pages, "block").where("page_id = 2"))
+    assert judged == {"page_id": 2, "url": "h://b/"} | mine | results
     assert rules.judge(pages.limit(0)).count() == 0
     assert rows_of(compiled(spark).judge(pages), "rule", "verdict") == [(None, "allow")] * 2
 
