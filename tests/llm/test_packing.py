@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,37 @@ def test_a_full_cache_changes_no_id(vocabulary, rows):
         assert ids.tolist() == encoder.tokenizer.encode(text or "").ids
 
 
+def plain_best_two_fit(lengths, capacity):
+    """One bin and one piece at a time, trying every pair."""
+    waiting = sorted(lengths, reverse=True)
+    while waiting:
+        held = []
+        for length in list(waiting):
+            if sum(held) + length <= capacity:
+                held.append(length)
+                waiting.remove(length)
+        while len(held) > 1:
+            shortest = min(held)
+            pairs = [pair for pair in combinations(waiting, 2) if 0 < sum(pair) - shortest <= capacity - sum(held)]
+            if not pairs:
+                break
+            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+                held.append(length)
+                waiting.remove(length)
+            held.remove(shortest)
+            waiting = sorted([*waiting, shortest], reverse=True)
+        yield Counter(held)
+
+
+def test_packing_a_histogram_equals_packing_piece_by_piece():
+    rng = random.Random(5)
+    for _ in range(300):
+        capacity = rng.choice([10, 37, 100])
+        lengths = rng.choices([rng.randint(1, capacity) for _ in range(rng.randint(1, 20))], k=rng.randrange(80))
+        bins = [contents for contents, times in best_two_fit(Counter(lengths), capacity) for _ in range(times)]
+        assert bins == list(plain_best_two_fit(lengths, capacity))
+
+
 def test_two_pieces_replace_the_smallest_where_they_fit_better():
     # First-fit-decreasing would make 5+4, 4+3+2 and 2.
     assert list(best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]

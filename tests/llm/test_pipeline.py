@@ -77,3 +77,33 @@ def test_odd_rows_are_all_packed(spark, data_dir):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, data_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), data_dir).count() == 0
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_passes_columns_that_python_cannot_hold(spark, data_dir, name):
+    months = "INTERVAL '-1-2' YEAR TO MONTH AS age", "array(INTERVAL '3' MONTH, NULL) AS ages", "INTERVAL '1' DAY AS d"
+    docs = documents(spark, list(CLEAN.items())[:3]).selectExpr("*", *months)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert kept.dtypes == docs.dtypes and kept.intersect(docs).count() == 3
+
+
+def test_without_labels_every_score_is_a_tie_and_every_document_stays(spark, data_dir):
+    docs = documents(spark, [(doc_id + 1000, text) for doc_id, text in JUNK.items()])
+    assert rows_of(corpus_pipeline.keep_good_quality(spark, docs, data_dir)) == rows_of(docs)
+
+
+def test_an_item_that_several_documents_quote_is_cut_out_of_each_and_reaches_no_sequence(spark, tmp_path):
+    frame(spark, "item_id bigint, text string", [(1, PASSAGE)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [(doc_id, PLANTED[doc_id]) for doc_id in AROUND])
+    assert corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).count() == 0
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    left = rows_of(corpus_pipeline.drop_contaminated(spark, cut, str(tmp_path)))
+    assert left == [(doc_id, before + after) for doc_id, (before, after) in AROUND.items()]
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, data_dir, tmp_path):
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert "sequence_id" in packed.columns and packed.count() == 0

@@ -1,8 +1,13 @@
 """The quality classifier on held-out texts."""
 
+import math
 import random
+from collections import Counter
 
-from depotflow.llm.quality import FtrlTrainer
+import pyarrow as pa
+import pytest
+
+from depotflow.llm.quality import FtrlTrainer, hashed_features
 from tests.frames import frame, records_of, rows_of
 from tests.llm.corpus import CLASHING, documents, junk, odd_rows, prose
 
@@ -14,6 +19,40 @@ def graded(count):
     return [(i, prose(rng, rng.randrange(20, 200)) if i % 4 else junk(rng)) for i in range(count)]
 
 
+def plain_ftrl(examples, alpha, beta, l1, l2):
+    """FTRL-Proximal as published, one feature at a time. Returns the model as a function of a sparse vector."""
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    def predict(vector):
+        return 1 / (1 + math.exp(-sum(weight(i) * value for i, value in vector.items())))
+
+    for vector, label in examples:
+        error = predict(vector) - label
+        for i, value in vector.items():
+            gradient = error * value
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / alpha * weight(i)
+            n[i] += gradient**2
+    return predict
+
+
+def test_one_shard_learns_what_plain_ftrl_does(spark):
+    def vector(text):
+        entries = Counter()
+        for _, feature, value in zip(*hashed_features(pa.array([text]), 20, 2)):
+            entries[feature] += value
+        return entries
+
+    rows, settings = graded(80), {"alpha": 0.5, "beta": 2.0, "l1": 0.03, "l2": 0.2}
+    docs, labels = documents(spark, rows), frame(spark, LABELS, [(i, int(i % 4 > 0)) for i in range(60)])
+    drawn = rows_of(docs.join(labels, "doc_id").selectExpr("xxhash64(doc_id)", "text", "quality"))
+    predict = plain_ftrl([(vector(text), label) for _, text, label in drawn] * 2, **settings)
+    scores = rows_of(FtrlTrainer(epochs=2, **settings).fit(docs, labels).score(docs), "doc_id", "score")
+    assert dict(scores) == pytest.approx({doc_id: predict(vector(text)) for doc_id, text in rows}, abs=1e-6)
+
+
 def test_held_out_texts_are_told_apart_with_several_shards_and_a_bounded_sample(spark):
     docs, labels = documents(spark, graded(900)), frame(spark, LABELS, [(i, int(i % 4 > 0)) for i in range(600)])
     model = FtrlTrainer(max_examples=400, shard_bytes=100_000).fit(docs, labels)

@@ -134,6 +134,12 @@ def test_the_classifier_is_accurate_on_held_out_labels_and_does_not_learn_from_t
     assert rows_of(queries.quality_classifier(spark, str(tmp_path))) == scored
 
 
+def test_a_score_of_exactly_one_half_is_predicted_good(spark, tmp_path):
+    write(tmp_path, "documents", doc_id=[1], text=["some text"])
+    scored = queries.quality_classifier(spark, write(tmp_path, "labels", doc_id=[2], quality=[0]))
+    assert rows_of(scored, "score", "predicted") == [(0.5, 1)]
+
+
 def test_extraction_gives_the_blocks_of_each_sample_pages_article(spark, data_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", ""))
@@ -153,7 +159,11 @@ def test_packing_keeps_every_id_and_wastes_next_to_nothing(spark, data_dir):
     assert packed.selectExpr("sum(length) / count(DISTINCT sequence_id) / 1024").first()[0] > 0.99
 
 
-def test_shards_are_nearly_full(spark, data_dir):
-    manifest = records_of(queries.token_shards(spark, data_dir))
+def test_shards_hold_every_piece_and_are_nearly_full(spark, data_dir):
+    vocabulary = Vocabulary.from_file(queries.TOKENIZER_FILE, queries.END_OF_TEXT_ID)
+    pieces = expected_pieces(vocabulary, read(data_dir, "documents", "doc_id", "text"), 2048, short_first=False)
+    written = queries.token_shards(spark, data_dir)
+    assert rows_of(written, "doc_id", "piece", "start", "length") == [(*place, len(ids)) for *place, ids in pieces]
+    manifest = records_of(written)
     rows = {(piece["shard"], piece["row"]) for piece in manifest}
     assert sum(piece["length"] for piece in manifest) > 0.98 * 2048 * len(rows)
