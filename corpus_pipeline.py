@@ -55,7 +55,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Each row is judged by its own text."""
+    """Drop the documents that hold ten consecutive words of a benchmark item. Each row is judged by its own text.
+
+    In the pipeline, that text has already lost its repeated passages. So a long item that several
+    documents quote is cut out of each of them, and they stay with the rest of their text, which may
+    hold its answer. To drop those documents as well, also apply this stage before the cut.
+    """
     with passing_folder(spark) as folder:
         found = contamination(PositionalIndex.build(docs, folder), read_table(spark, sf_dir, "benchmark"))
         return without_documents(docs, found.where("contaminated"))
