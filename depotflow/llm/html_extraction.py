@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import merge_spans, offsets_of
+from depotflow.llm.arrays import merge_spans
 from depotflow.llm.frames import Columns, map_groups, map_stream, utf8, wrapped
 from depotflow.llm.page_features import Features, Page
 from depotflow.llm.starter_pages import starter_pages
