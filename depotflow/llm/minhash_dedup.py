@@ -33,7 +33,6 @@ from depotflow.llm.frames import (
     map_groups,
     map_texts,
     materialize,
-    sifted,
     utf8,
     workspace,
     wrapped,
@@ -85,9 +84,9 @@ class TensoredMinHash:
             stars = keep(self._stars(nodes, keep))
             suspects = keep(_favourites(stars).join(nodes, "node"))
 
-            # Only the texts of candidates are shingled again, and hardly any others are shuffled.
-            wanted = sifted(texts, suspects, "doc").dropDuplicates(["doc"]).join(suspects.hint("shuffle_hash"), "doc")
-            wanted = wanted.select("node", "halves", "text")
+            # Only the texts of candidates are shingled again. A hash join spares the others a sort.
+            wanted = texts.join(suspects.select("doc", "node", "halves").hint("shuffle_hash"), "doc")
+            wanted = wanted.dropDuplicates(["doc"]).select("node", "halves", "text")
             sets = keep(map_texts(wanted, self._set, "shingles array<bigint>, size bigint", ["node", "halves"]))
             roots = self._connect(stars, suspects, sets, keep)
             named = with_component_ids(profiles.drop("halves"), roots, "doc_id")
@@ -212,10 +211,13 @@ class TensoredMinHash:
         A block meets itself where it meets the next one, which saves each set a trip.
         """
         parts = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
+        # A few strays are cheap to copy, so their core is shared among more tasks.
+        stray_weight = F.sum("weight") - F.max("weight")
+        core_block = F.least(F.greatest(stray_weight, F.lit(self.block_weight // 4)), F.lit(self.block_weight))
         stars = parts.groupBy("pivot").agg(
             F.max(F.struct("weight", "root"))["root"].alias("core"),
-            F.ceil(F.max("weight") / self.block_weight).alias("core_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.block_weight).alias("stray_blocks"),
+            F.ceil(F.max("weight") / core_block).alias("core_blocks"),
+            F.ceil(stray_weight / self.block_weight).alias("stray_blocks"),
         )
         cores, strays, in_core = F.col("core_blocks"), F.col("stray_blocks"), F.col("root") == F.col("core")
         block = F.when(in_core, strays + block_of(cores)).otherwise(block_of(strays))
