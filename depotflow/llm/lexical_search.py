@@ -101,7 +101,6 @@ class StratifiedIndex:
             for segment, batch in enumerate(small_batches(batches, "text", segment_bytes), first):
                 yield from _invert(segment, batch, scoring)
 
-        tasks = shuffle_partitions(docs.sparkSession)
         texts = map_texts(docs.select("doc_id", utf8()), _with_length, "length bigint", ["doc_id", "text"])
         with workspace(docs.sparkSession) as keep:
             lengths = map_texts(docs.select(utf8()), _measure, "length bigint, bytes bigint").groupBy("length")
@@ -109,6 +108,8 @@ class StratifiedIndex:
             lengths = keep(lengths).where("length > 0")
             totals = lengths.selectExpr("sum(rows)", "sum(rows * length)", "sum(bytes)").first()
             documents, all_terms, size = (total or 0 for total in totals)
+            # Every segment repeats the common terms, so no task gets much less than a quarter of one.
+            tasks = min(shuffle_partitions(docs.sparkSession), 4 * size // segment_bytes + 1)
 
             # A corpus of L terms has fewer than sqrt(2 L) different lengths, which bounds the window and the broadcast.
             before = F.sum("bytes").over(Window.orderBy("length")) - F.col("bytes")

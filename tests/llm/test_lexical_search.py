@@ -74,8 +74,7 @@ def test_a_term_that_nearly_every_document_has_weighs_nothing(spark):
     assert found == ordered(brute_force(rows, queries)) and [row[:3] for row in found] == [(2, 1, 5)]
 
 
-def test_a_stored_index_has_strata_of_equal_length_and_runs_of_falling_frequency(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lexical_search, "shuffle_partitions", lambda _: 1)
+def test_a_stored_index_has_strata_of_equal_length_and_runs_of_falling_frequency(spark, tmp_path):
     rows = [("d", "x y y y"), ("a", "x y"), ("c", "x x x y"), ("b", "y x"), ("e", "z x z z")]
     StratifiedIndex.build(frame(spark, "doc_id string, text string", rows), str(tmp_path / "index"))
     index = StratifiedIndex.open(spark, str(tmp_path / "index"))
@@ -87,14 +86,14 @@ def test_a_stored_index_has_strata_of_equal_length_and_runs_of_falling_frequency
 
 
 def test_one_length_is_spread_over_all_tasks(spark):
-    index = StratifiedIndex.build(documents(spark, [(i, "the same text") for i in range(2000)]))
+    index = StratifiedIndex.build(documents(spark, [(i, "the same text") for i in range(2000)]), segment_bytes=400_000)
     sizes = [len(segment["doc_ids"]) for segment in records_of(index.segments)]
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
 def test_bounds_spare_the_segments_and_strata_of_long_documents(spark, monkeypatch):
     rows = [(i, ("needle " if i % 2 else "straw ") + "hay " * (i // 8)) for i in range(800)]
-    index, sides, scored = StratifiedIndex.build(documents(spark, rows)), [], []
+    index, sides, scored = StratifiedIndex.build(documents(spark, rows), segment_bytes=300_000), [], []
     visit, add = lexical_search.map_cogroups, lexical_search._Segment._add
 
     def noting_visits(frames, *arguments):
