@@ -15,8 +15,9 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -122,13 +123,21 @@ class ParquetTable(KeyedTable):
         With ``keep_later``, the table must store the ``order`` columns, and a stored row that comes
         later than the batch's is spared. Batches can then be applied in any order.
         """
+        self.prepare_upsert(batch, order, keep_later)()
+
+    def prepare_upsert(
+        self, batch: DataFrame, order: Sequence[str] = (), keep_later: bool = False
+    ) -> Callable[[], None]:
+        """Write the files of an ``upsert``. The table stays as it is until the returned function is called."""
         version, winners = self._current(), self._winners(batch, order)
         keys = self.conform(batch.select(*self.spec.keys))
         sizes = bytes_per_day(keys, self.spec.day_column) if version.write_of_partition else {}
-        if sizes or not version.write_of_partition:
-            stored = self._split(version, keys, self.spec.day_column, sizes)
-            changed = upserted_rows(stored.matched, winners, self.spec.keys, order if keep_later else ())
-            self._write(version, changed.unionByName(stored.shuffled), version.period.partitions(sizes), stored.carried)
+        if version.write_of_partition and not sizes:
+            return lambda: None
+        stored, touched = self._split(version, keys, self.spec.day_column, sizes), version.period.partitions(sizes)
+        changed = upserted_rows(stored.matched, winners, self.spec.keys, order if keep_later else ())
+        written = self._write(version, changed.unionByName(stored.shuffled), touched, stored.carried)
+        return partial(self._publish, written)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make the ``rows`` that fall on ``days`` the whole content of those days. Other days stay as they are."""
@@ -136,7 +145,7 @@ class ParquetTable(KeyedTable):
         if touched := version.period.partitions(days):
             is_replaced = on_days(self.spec.day_column, days)
             others = self._carry(version, () if version.period is Period.DAY else touched).where(~is_replaced)
-            self._write(version, self.conform(rows).where(is_replaced), touched, others)
+            self._publish(self._write(version, self.conform(rows).where(is_replaced), touched, others))
 
     def replace_groups(self, rows: DataFrame, groups: DayGroups) -> None:
         """Make the ``rows`` that fall in ``groups`` the whole content of those groups. Others stay as they are."""
@@ -144,12 +153,12 @@ class ParquetTable(KeyedTable):
         if touched := version.period.partitions(groups.days):
             stored = self._split(version, groups.pairs, "day", groups.sizes)
             fresh = groups.inside(self.conform(rows), day_column)
-            self._write(version, union_batches([fresh, stored.shuffled]), touched, stored.carried)
+            self._publish(self._write(version, union_batches([fresh, stored.shuffled]), touched, stored.carried))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
         version = self._current()
-        self._write(version, self.conform(rows), replaced=version.write_of_partition)
+        self._publish(self._write(version, self.conform(rows), replaced=version.write_of_partition))
 
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
@@ -207,7 +216,7 @@ class ParquetTable(KeyedTable):
 
     def _write(
         self, base: _Version, rows: DataFrame, replaced: Collection[str], carried: DataFrame | None = None
-    ) -> None:
+    ) -> _Version:
         write_id, supplied = uuid.uuid4().hex, rows.columns
         folder = f"{self.path}/data/{write_id}"
         values = {name: f"`{name}`" for name in supplied}
@@ -219,7 +228,7 @@ class ParquetTable(KeyedTable):
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}
         if kept.keys() & written.keys():
             raise ConcurrentWriteError(f"the batch for {self.path} changed while it was being written")
-        self._publish(_Version(base.number + 1, base.period, kept | written, base.spec))
+        return _Version(base.number + 1, base.period, kept | written, base.spec)
 
     def _publish(self, version: _Version) -> None:
         saved = {

@@ -160,6 +160,16 @@ def test_a_resumed_backfill_ends_like_an_unbroken_one(warehouse, run_lines):
     assert rows_of(resumed.account()) == [(FIRST, 2, 2, 0, 1), (SECOND, 1, 3, 1, 1), (THIRD, 1, 2, 1, 1)]
 
 
+def test_no_day_counts_as_loaded_until_its_rejects_are_in_the_quarantine(warehouse, run_lines, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("no room for rejects")
+
+    monkeypatch.setattr(Journal, "add", fail)
+    with pytest.raises(OSError, match="no room"):
+        load_lines(warehouse, RUNTIME_FEED, run_lines)
+    assert stored_routes(warehouse) == []
+
+
 def test_a_backfill_repeats_reports_that_it_wrote_but_did_not_record(warehouse, run_lines, monkeypatch):
     backfill, add = Backfill(warehouse, RUNTIME_FEED, run_lines), Journal.add
 

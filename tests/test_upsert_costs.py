@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from depotflow.layouts.feeds import ARRIVAL_FEED, RIDERSHIP_FEED, RUNTIME_FEED
 from depotflow.operators.days import DayGroups
