@@ -72,7 +72,7 @@ def ingest_files_once(
     """Upsert the counts of the workbooks that the ledger of processed files does not list yet.
 
     ``files`` are stamped files with a ``file_name`` and a ``file_order``. Only those whose stamp is
-    new are read. Of several counts for one key, the last by file order, sheet, row and column wins.
+    new are read, once. Of several counts for one key, the last by file order, sheet, row and column wins.
 
     Returns each file's ``sha256``, ``keys_written`` and ``outcome``: ``skipped`` if the same version
     was loaded before, ``unreadable``, ``failed`` if a sheet stopped it (its earlier sheets are
@@ -81,14 +81,7 @@ def ingest_files_once(
     ledger = warehouse.journal(LEDGER.name)
     known = ledger.read(LEDGER).groupBy(*STAMP).agg(F.max("sha256").alias("sha256"))
     listed = stage(files.drop("file_bytes").join(known, list(STAMP), "left"))
-    changed = only_files(files, listed.where("sha256 IS NULL")).withColumn("sha256", F.sha2("file_bytes", 256))
-    pending = changed.select("file_path", "file_order", *VERSION, "file_bytes")
-    pending = pending.join(processed_grids(warehouse), VERSION, "left_anti")
-    hashed, decoded = run_together(
-        warehouse.spark,
-        lambda: stage(changed.drop("file_bytes")),
-        lambda: stage(scan_workbook_cells(pending, layout.sheet_pattern)),
-    )
+    hashed, decoded = _read_once(only_files(files, listed.where("sha256 IS NULL")), processed_grids(warehouse), layout)
 
     attempts, records = run_together(
         warehouse.spark,
@@ -113,6 +106,19 @@ def ingest_files_once(
     )
 
 
+def _read_once(files: DataFrame, processed: DataFrame, layout: GridLayout) -> tuple[DataFrame, DataFrame]:
+    """Each file's stamp and version, and the cells of the versions that are not ``processed``, from one reading.
+
+    A processed version reaches the decoder without its bytes, so all that it gives is the marker of its file.
+    """
+    hashed = files.withColumn("sha256", F.sha2("file_bytes", 256)).select("file_order", *LEDGER.columns, "file_bytes")
+    marked = hashed.join(processed.withColumn("is_processed", F.lit(True)), VERSION, "left")
+    marked = marked.withColumn("file_bytes", F.expr("IF(is_processed, X'', file_bytes)"))
+    cells = stage(scan_workbook_cells(marked, layout.sheet_pattern))
+    pending = cells.where("is_processed IS NULL").drop("is_processed", "size_bytes", "modified_at")
+    return decoded_files(cells).select("file_order", *LEDGER.columns), pending
+
+
 def _store(warehouse: Warehouse, records: DataFrame, attempts: DataFrame) -> None:
     """Upsert the records, and only then note the files that were stored in part."""
     failures, failure_id = warehouse.journal(PARTLY_STORED.name), list(PARTLY_STORED.columns)
