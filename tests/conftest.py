@@ -38,6 +38,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def no_broadcasts_by_size(spark):
+    """Plans as for big tables, in which only what has a hint is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 class DataFolders(dict):
     """Looks for the sample tables only when a test asks for them."""
 

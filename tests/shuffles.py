@@ -1,4 +1,4 @@
-"""How many rows a plan really shuffles, by the counters of its exchanges."""
+"""How many rows and bytes a plan really shuffles, by the counters of its exchanges."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -19,20 +19,28 @@ def _steps(plan):
         yield from _steps(child)
 
 
-def shuffled_rows(dataframe):
+def _total(dataframe, counter):
     plan = dataframe.select("*")._jdf.queryExecution().executedPlan()
     plan.execute().count()
     exchanges = (step for kind, step in _steps(plan) if kind == "ShuffleExchangeExec")
-    return sum(exchange.longMetric("shuffleRecordsWritten").value() for exchange in exchanges)
+    return sum(exchange.longMetric(counter).value() for exchange in exchanges)
+
+
+def shuffled_rows(dataframe):
+    return _total(dataframe, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(dataframe):
+    return _total(dataframe, "dataSize")
 
 
 @contextmanager
-def shuffles_of_writes():
-    """A list that gets the ``shuffled_rows`` of each Parquet write in the block."""
+def shuffles_of_writes(measure=shuffled_rows):
+    """A list that gets the ``measure`` of each Parquet write in the block."""
     counts, write = [], DataFrameWriter.parquet
 
     def counting(writer, *arguments, **options):
-        counts.append(shuffled_rows(writer._df))
+        counts.append(measure(writer._df))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", counting):

@@ -27,13 +27,7 @@ LINE_VALUES = {
     "latitude": "39",
 }
 
-
-@pytest.fixture(autouse=True)
-def no_broadcast_by_estimate(spark):
-    """As on a cluster, where no table looks small to the planner."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+pytestmark = pytest.mark.usefixtures("no_broadcasts_by_size")
 
 
 def lines_of(spark, feed, count):
