@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from depotflow.folder import Folder, literal_path
 from depotflow.llm.arrays import offsets_of
-from depotflow.llm.frames import Columns, digest, map_stream, materialize, shuffle_partitions, utf8
+from depotflow.llm.frames import Columns, Keep, digest, map_stream, materialize, shuffle_partitions, utf8, workspace
 from depotflow.llm.texts import small_batches
-from depotflow.operators.joins import join_totals
+from depotflow.operators.joins import join_totals, sieve
+from depotflow.operators.keyed import union_batches
 from depotflow.task_files import TaskFolder
 
 # The magic numbers and layouts of the seekable format: a skippable frame that ends in a footer.
@@ -61,6 +62,7 @@ class WebArchive:
         min_revisit_bytes: int = 0,
         frame_bytes: int = 256 << 10,
         bundle_bytes: int = 32 << 20,
+        sieve_bytes: int = 32 << 20,
     ) -> WebArchive:
         """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) into a new folder.
 
@@ -71,6 +73,10 @@ class WebArchive:
         Null html is an empty payload, and a page of any size is stored whole. A null URL is written
         as ``about:blank``, and characters that a URI cannot hold are percent-encoded. Other columns
         are ignored, and an empty table gives an archive without bundles.
+
+        Revisits are found on digests. The other pages are written by the tasks that read them, but
+        for those that a broadcast ``sieve`` of at most ``sieve_bytes`` takes for revisits: by default
+        1 in 100 at eight million revisits, and ever more beyond.
         """
         spark, date = pages.sparkSession, f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         Folder(spark, folder).create()
@@ -83,7 +89,9 @@ class WebArchive:
                 files.write(name, content)
                 yield *map(list, zip(*entries)), [name] * len(entries)
 
-        materialize(map_stream(_with_originals(pages, min_revisit_bytes), write_bundles, _INDEX), f"{folder}/index")
+        with workspace(spark) as keep:
+            records = _with_originals(pages, min_revisit_bytes, sieve_bytes, keep)
+            materialize(map_stream(records, write_bundles, _INDEX), f"{folder}/index")
         return cls(spark, folder)
 
     @property
@@ -118,16 +126,25 @@ class WebArchive:
         return map_stream(dealt.sortWithinPartitions("bundle", "frame"), read_frames, _RECORDS)
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _with_originals(pages: DataFrame, min_revisit_bytes: int, sieve_bytes: int, keep: Keep) -> DataFrame:
     """Each page's ``record_id``, and for a revisit that of its ``original``."""
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html"))
+    # The sieve goes by a key that is cheap to compute, so each of its two sides hashes only its own payloads.
+    rows = rows.withColumn("address", F.xxhash64("page_id", "url"))
+    digests = keep(_identified(rows.where(F.length("html") >= min_revisit_bytes)).drop("url", "html"))
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"].alias("original")
+    copies = join_totals(digests, ["payload"], ["address"], first, F.count("*").alias("pages"), having="pages > 1")
+    revisits = keep(copies.where("original != record_id").select("address", "record_id", "original").distinct())
+
+    responses, suspects = map(_identified, sieve(rows, revisits.select("address"), words=sieve_bytes // 16 + 1))
+    suspects = suspects.join(revisits.drop("address"), "record_id", "left")
+    return union_batches([responses, suspects]).select("record_id", "page_id", "url", "html", "original")
+
+
+def _identified(rows: DataFrame) -> DataFrame:
+    """Add the hash of each ``payload`` and the ``record_id``."""
     rows = rows.withColumn("payload", F.sha2("html", 256))
-    rows = rows.withColumn("record_id", _as_urn(digest("page_id", "url", "payload")))
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"].alias("first")
-    is_revisit = (F.col("first") != F.col("record_id")) & (F.length("html") >= min_revisit_bytes)
-    original = F.when(is_revisit, F.col("first")).alias("original")
-    rows = join_totals(rows, ["payload"], ["page_id", "url"], first)
-    return rows.select("record_id", "page_id", "url", "html", original)
+    return rows.withColumn("record_id", _as_urn(digest("page_id", "url", "payload")))
 
 
 def _as_urn(bits: Column) -> Column:

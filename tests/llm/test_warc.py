@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from depotflow.llm.warc import WebArchive
 from tests.frames import frame, records_of, rows_of
 from tests.llm.corpus import prose
+from tests.shuffles import shuffled_bytes, shuffles_of_writes
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -47,10 +48,11 @@ def test_a_bundle_is_plain_zstandard_with_a_true_seek_table(spark, pages, tmp_pa
         assert record.endswith(pages[entry["page_id"]][2].encode() + b"\r\n\r\n")
 
 
-def test_equal_payloads_revisit_the_lowest_id(spark, tmp_path):
+@pytest.mark.parametrize("sieve_bytes", [0, 1 << 20])
+def test_equal_payloads_revisit_the_lowest_id(spark, tmp_path, sieve_bytes):
     rows = [(7, "u", "same"), (3, "a b\r\nX: é", "same"), (None, None, "same"), (7, "u", "same")]
     rows += [(4, "u", None), (5, "u", "")]
-    records = records_of(archive_of(spark, rows, tmp_path).read())
+    records = records_of(archive_of(spark, rows, tmp_path, sieve_bytes=sieve_bytes).read())
     page_of = {record["record_id"]: record["page_id"] for record in records}
     found = [
         (each["page_id"] or 0, each["url"], each["record_type"], page_of.get(each["refers_to_record"]), each["payload"])
@@ -65,6 +67,24 @@ def test_equal_payloads_revisit_the_lowest_id(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("sieve_bytes", [0, 1 << 20])
+def test_a_page_that_looks_like_a_revisit_keeps_its_payload(spark, tmp_path, sieve_bytes):
+    rows = [(i, "u", text) for i in range(300) for text in ("same", f"page {i}")]
+    records = archive_of(spark, rows, tmp_path, sieve_bytes=sieve_bytes).read()
+    responses = [(0, b"same"), *((i, b"page %d" % i) for i in range(300))]
+    assert rows_of(records.where("record_type = 'response'"), "page_id", "payload") == sorted(responses)
+    assert rows_of(records.where("record_type = 'revisit'"), "page_id") == [(i,) for i in range(1, 300)]
+
+
+def test_only_the_payloads_of_revisits_are_shuffled(spark, tmp_path, no_broadcasts_by_size):
+    rng = random.Random(1)
+    texts = [rng.randbytes(20_000).hex() for _ in range(100)]
+    with shuffles_of_writes(shuffled_bytes) as sizes:
+        archive = archive_of(spark, [(i, "u", text) for i, text in enumerate([*texts, texts[0]])], tmp_path)
+    assert sum(sizes) < 5 * len(texts[0])
+    assert rows_of(archive.read().where("record_type = 'revisit'"), "page_id") == [(100,)]
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     rows = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
     records = archive_of(spark, rows, tmp_path, min_revisit_bytes=4).read()
