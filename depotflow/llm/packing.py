@@ -2,7 +2,8 @@
 
 Pieces of one length are interchangeable, so the packing is decided on the histogram of lengths,
 which has at most ``capacity`` entries however big the corpus is. The result is that of one packer
-that sees every piece. Spark then numbers the pieces of each length and joins them to their places.
+that sees every piece. Each task numbers its own pieces of each length, so only counts have to be
+shuffled to rank them all, and a rank gives a place.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import offsets_of
-from depotflow.llm.frames import Columns, map_stream, materialize, shuffle_partitions, utf8, wrapped
+from depotflow.llm.frames import Columns, map_stream, materialize, utf8, wrapped
 from depotflow.llm.texts import binary_array, small_batches
 from depotflow.llm.tokens import Vocabulary, cut
 
@@ -86,21 +87,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     of equal length, repeated ones included, get separate places in no particular order. Other
     columns pass unchanged unless they have a result's name, and an empty table gives an empty one.
     """
-    spark = pieces.sparkSession
-    # The serial number is written down with its row, so a task that is repeated later gives it the same place.
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(pieces.select(wrapped(pieces, "sequence_id", "offset"), F.col("length").cast("bigint"), serial))
-    rows = rows.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(shuffle_partitions(spark))))
-    if not rows.where(F.col("length").isNull() | ~F.col("length").between(1, capacity)).isEmpty():
+    rows = pieces.select(wrapped(pieces, "sequence_id", "offset"), F.col("length").cast("bigint"))
+    # The numbers are written down with their row, so a task that is repeated later gives it the same place.
+    numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    rows = materialize(rows.sortWithinPartitions("length").withColumns(numbers))
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    if None in (histogram := dict(rows.groupBy(fitting).count().collect())):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    places = _places(dict(rows.groupBy("length").count().collect()), capacity)
-
-    # Ranking a length in salted parts keeps a common one, such as that of full pieces, out of any single task.
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    parts = rows.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
-    ranked = rows.join(parts, ["length", "salt"]).withColumn("rank", rank)
-    placed = ranked.join(F.broadcast(spark.createDataFrame(places)), "length")
+    places = pieces.sparkSession.createDataFrame(_places(histogram, capacity))
+
+    # Full pieces need one count per task, which can be broadcast even where the other lengths' counts cannot.
+    is_full = F.col("length") == capacity
+    placed = _ranked(rows.where(is_full)).union(_ranked(rows.where(~is_full))).join(F.broadcast(places), "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div each AS sequence_id",
@@ -108,6 +106,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     )
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` in its ``length``, given that one ``task``'s rows of a length have consecutive serials.
+
+    Written down, the counts have a known size, and Spark broadcasts them if that is small. If not,
+    the rows are shuffled by length and task, which still spreads a common length over the cluster.
+    """
+    runs = rows.groupBy("length", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("length").orderBy("task")) - F.col("size")
+    shifts = materialize(runs.select("length", "task", (before - F.col("first")).alias("shift")))
+    return rows.join(shifts, ["length", "task"]).selectExpr("row", "length", "serial + shift AS rank")
+
+
 def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     """Which ranks of each length go into which run of like sequences. Its size depends on ``capacity`` alone."""
     places, ranked, sequence = [], defaultdict(int), 0

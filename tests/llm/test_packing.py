@@ -14,6 +14,7 @@ from depotflow.llm.token_shards import best_fit_decreasing, write_token_shards
 from depotflow.llm.tokens import Vocabulary, CachingEncoder
 from tests.frames import frame, records_of
 from tests.llm.corpus import documents, odd_rows, ordered, prose
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +148,21 @@ def test_empty_tables_stay_empty(spark, vocabulary, tmp_path):
     assert pack_pieces(token_pieces(documents(spark, []), vocabulary)).count() == 0
     assert write_token_shards(documents(spark, []), str(tmp_path), vocabulary).count() == 0
     assert not list(tmp_path.glob("*.npy"))
+
+
+def mostly_full_pieces(spark):
+    """Of 3,000 pieces in seven tasks, 300 are shorter than 64."""
+    return spark.range(0, 3000, 1, 7).selectExpr("id", "IF(id % 10 = 0, id % 63 + 1, 64) AS length", "0 AS task")
+
+
+def test_pieces_are_placed_without_a_shuffle(spark):
+    assert shuffled_rows(pack_pieces(mostly_full_pieces(spark), 64)) == 0
+
+
+def test_pieces_get_gapless_places_where_no_counts_can_be_broadcast(spark, no_broadcasts_by_size):
+    packed, filled = records_of(pack_pieces(mostly_full_pieces(spark), 64)), defaultdict(int)
+    for piece in sorted(packed, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert sorted((piece["id"], piece["task"]) for piece in packed) == [(i, 0) for i in range(3000)]
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 64
