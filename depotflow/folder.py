@@ -44,9 +44,12 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        return self.read_file(name).decode()
+
+    def read_file(self, name: str) -> bytes:
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
