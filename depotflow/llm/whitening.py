@@ -6,14 +6,16 @@ matrix, whose size depends on the dimension alone, is collected and decomposed (
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.folder import Folder
 from depotflow.llm.arrays import portions
 from depotflow.llm.eigen_refinement import decompose
 from depotflow.llm.frames import Columns, map_stream, wrapped
@@ -25,6 +27,8 @@ _LARGEST_ENTRY = 1e100
 # A variance under this share of the largest cannot be told from rounding noise.
 _LEAST_VARIANCE = 1e-11
 
+_MODEL_FILE = "whitening.npz"
+
 
 def _is_usable(vector: Column) -> Column:
     return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry.cast("double")) < _LARGEST_ENTRY)
@@ -75,14 +79,24 @@ class Moments:
         # The centred vectors' own mean is what rounding has left of the first one.
         return cls(count, centre + drift, upper + np.triu(upper, 1).T - np.outer(drift, drift))
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both lists of vectors together (Chan, Golub and LeVeque, 1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        count, step = self.count + other.count, other.mean - self.mean
+        mine, theirs = self.count / count, other.count / count
+        covariance = mine * self.covariance + theirs * other.covariance + mine * theirs * np.outer(step, step)
+        return Moments(count, self.mean + theirs * step, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
-    """Principal ``axes``, as unit columns, with their falling ``variances``."""
+    """Principal ``axes``, as unit columns, with their falling ``variances``. At most ``components`` are kept."""
 
     moments: Moments
     variances: np.ndarray
     axes: np.ndarray
+    components: int | None
 
     @classmethod
     def fit(cls, rows: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
@@ -95,11 +109,32 @@ class Whitening:
         """
         if components is not None and components < 1:
             raise ValueError("need at least one component")
-        moments = Moments.of(rows, column)
+        return cls._from_moments(Moments.of(rows, column), components)
+
+    @classmethod
+    def _from_moments(cls, moments: Moments, components: int | None) -> Whitening:
         variances, axes = decompose(moments.covariance) if moments.count else (np.zeros(0), np.zeros((0, 0)))
         resolution = np.sum(np.spacing(moments.mean) ** 2)
         kept = np.flatnonzero(variances > max(_LEAST_VARIANCE * variances.max(initial=0), resolution))[:components]
-        return cls(moments, variances[kept], axes[:, kept])
+        return cls(moments, variances[kept], axes[:, kept], components)
+
+    def extended(self, rows: DataFrame, column: str = "embedding") -> Whitening:
+        """The fit of the earlier vectors and the ``usable`` ones of ``rows`` together. Only ``rows`` are read."""
+        added = Moments.of(self.usable(rows, column) if self.moments.count else rows, column)
+        return self._from_moments(self.moments + added, self.components) if added.count else self
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that later jobs whiten along the very same axes. A stored one is never replaced."""
+        content, fitted = io.BytesIO(), {"variances": self.variances, "axes": self.axes}
+        np.savez(content, **vars(self.moments), **fitted, components=self.components or 0)
+        if not Folder(spark, folder).create_file(_MODEL_FILE, content.getvalue()):
+            raise FileExistsError(f"{folder} already holds a model")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Whitening:
+        saved = np.load(io.BytesIO(Folder(spark, folder).read_file(_MODEL_FILE)))
+        moments = Moments(int(saved["count"]), saved["mean"], saved["covariance"])
+        return cls(moments, saved["variances"], saved["axes"], int(saved["components"]) or None)
 
     @property
     def explained(self) -> np.ndarray:

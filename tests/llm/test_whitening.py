@@ -111,3 +111,27 @@ def test_without_variance_there_are_no_components(spark, vectors):
     usable = sum(vector is not None for vector in vectors)
     assert Moments.of(rows).count == usable
     assert rows_of(Whitening.fit(rows).transform(rows), "whitened") == [([],)] * usable
+
+
+def test_a_model_extended_batch_by_batch_equals_one_fit_of_all_rows(spark):
+    vectors = np.random.default_rng(4).standard_normal((90, 4)) * [1, 5, 20, 0.1] + 1e5
+    vectors[70:] += 30
+    rows, longer = table(spark, list(enumerate(vectors.tolist()))), table(spark, [(0, [1.0] * 5)] * 99)
+    model, whole = Whitening.fit(rows.limit(0), components=3), Whitening.fit(rows, components=3)
+    for batch in rows.where("vec_id < 70"), rows.limit(0), rows.where("vec_id >= 70").union(longer):
+        model = model.extended(batch)
+    assert model.moments.count == 90 and np.allclose(model.variances, whole.variances, rtol=1e-10, atol=0)
+    assert np.allclose(whitened(model.transform(rows)), whitened(whole.transform(rows)), rtol=0, atol=1e-8)
+
+
+@pytest.mark.parametrize(("count", "components"), [(0, None), (20, 2)])
+def test_a_stored_model_comes_back_exactly_and_is_not_replaced(spark, tmp_path, count, components):
+    rows = table(spark, list(enumerate(np.random.default_rng(5).standard_normal((count, 4)).tolist())))
+    model, folder = Whitening.fit(rows, components), str(tmp_path / "model")
+    model.save(spark, folder)
+    opened = Whitening.open(spark, folder)
+    assert (opened.moments.count, opened.components) == (count, components)
+    assert np.array_equal(opened.moments.covariance, model.moments.covariance)
+    assert rows_of(opened.transform(rows), "whitened") == rows_of(model.transform(rows), "whitened")
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
