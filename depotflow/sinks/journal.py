@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +17,27 @@ from depotflow.schemas import DatedSchema, Schema
 from depotflow.session import run_together
 from depotflow.sinks.partitions import Period, read_partitions, write_partitions
 
+_DATED_ENTRY = re.compile(r".*\.from-(\d{4}-\d\d-\d\d)-to-(\d{4}-\d\d-\d\d)")
+
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder with a subfolder per entry."""
+    """A folder with a subfolder per entry.
+
+    An entry's name may end with the first and last day of its rows. A job on a few days then opens
+    only the entries that can hold them, however many runs and micro-batches came before it.
+    """
 
     spark: SparkSession
     path: str
 
-    def add(self, rows: DataFrame, entry: str | None = None) -> DataFrame:
-        """Write ``rows`` and return them as written. A named entry is written once, however often it is added."""
-        folder = f"{self.path}/{entry or uuid.uuid4().hex}"
+    def add(self, rows: DataFrame, entry: str | None = None, days: Collection[date] = ()) -> DataFrame:
+        """Write ``rows`` and return them as written. A named entry is written once, however often it is added.
+
+        ``days``, if any are given, must include the day of every row.
+        """
+        span = f".from-{min(days)}-to-{max(days)}" if days else ""
+        folder = f"{self.path}/{entry or uuid.uuid4().hex}{span}"
         if not Folder(self.spark, folder).has("_SUCCESS"):
             rows.write.parquet(folder, mode="append")
         return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
@@ -31,14 +45,17 @@ class Journal:
     def add_new(self, rows: DataFrame, day_column: str | None = None, entry: str | None = None) -> DataFrame:
         """As ``add``, but only the rows that no entry holds yet. Copies within ``rows`` all count.
 
-        Given a ``day_column`` that is never null, only the history of the rows' own days is compared.
+        Given a ``day_column`` that is never null, only the history of the rows' own days is compared,
+        and a journal that exists gets no entry if there are no rows.
         """
         if not self.exists():
             return self.add(rows, entry)
-        history = self.read(Schema(self.path, dict(rows.dtypes)))
-        if day_column:
-            history = history.where(on_days(day_column, collect_days(loaded_dates(rows, day_column))))
-        return self.add(rows.exceptAll(history), entry)
+        if day_column is None:
+            return self.add(rows.exceptAll(self.read(Schema(self.path, dict(rows.dtypes)))), entry)
+        if not (days := collect_days(loaded_dates(rows, day_column))):
+            return rows.limit(0)
+        history = self.read_days(DatedSchema(self.path, dict(rows.dtypes), day_column=day_column), days)
+        return self.add(rows.exceptAll(history), entry, days)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
@@ -49,6 +66,17 @@ class Journal:
             return self.spark.read.parquet(literal_path(self.path), recursiveFileLookup=True, mergeSchema=True)
         return read_partitions(self.spark, schema, [self.path] if self.exists() else [])
 
+    def read_days(self, schema: DatedSchema, days: Collection[date]) -> DataFrame:
+        """The rows on ``days``. Entries that are named for other days are not opened."""
+        wanted = sorted(map(date.isoformat, days))
+        folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if _may_hold(name, wanted)]
+        return read_partitions(self.spark, schema, folders).where(on_days(schema.day_column, days))
+
+
+def _may_hold(entry: str, sorted_days: Sequence[str]) -> bool:
+    span = _DATED_ENTRY.fullmatch(entry)
+    return span is None or bisect_left(sorted_days, span[1]) < bisect_right(sorted_days, span[2])
+
 
 @dataclass(frozen=True)
 class DayLog:

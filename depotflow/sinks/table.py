@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.operators.constraints import refuse, split_on_reason
 from depotflow.operators.days import collect_days, loaded_dates, missing_dates, on_days
 from depotflow.operators.keyed import flag_repeats, last_write_wins
-from depotflow.schemas import Schema, TableSpec
+from depotflow.schemas import DatedSchema, TableSpec
 from depotflow.session import checkpoint
 from depotflow.sinks.journal import Journal
 
@@ -68,12 +68,14 @@ class KeyedTable(ABC):
         new, repeats = split_on_reason(judged)
         receipt = new.select(*position, *(name for name in self.spec.columns if name not in position))
         if receipts is not None:
-            known = receipts.read(Schema(receipts.path, dict(receipt.dtypes)))
-            repeats = _mark_appended(repeats, known.where(on_days(self.spec.day_column, days)))
+            layout = DatedSchema(receipts.path, dict(receipt.dtypes), day_column=self.spec.day_column)
+            repeats = _mark_appended(repeats, receipts.read_days(layout, days))
         on_repeats(repeats)
+        if not (new_days := self.days_of(new)):
+            return
         # Receipts come first: one without its row changes nothing, as only repeats are looked up.
         if receipts is not None:
-            receipts.add(receipt)
+            receipts.add(receipt, days=new_days)
         self.upsert(new.select(*self.spec.columns))
 
     def conform(self, rows: DataFrame) -> DataFrame:

@@ -173,10 +173,10 @@ def test_no_day_counts_as_loaded_until_its_rejects_are_in_the_quarantine(warehou
 def test_a_backfill_repeats_reports_that_it_wrote_but_did_not_record(warehouse, run_lines, monkeypatch):
     backfill, add = Backfill(warehouse, RUNTIME_FEED, run_lines), Journal.add
 
-    def stop_at_progress(journal, rows, entry=None):
+    def stop_at_progress(journal, *arguments):
         if journal == backfill.progress:
             raise SystemExit
-        return add(journal, rows, entry)
+        return add(journal, *arguments)
 
     monkeypatch.setattr(Journal, "add", stop_at_progress)
     with pytest.raises(SystemExit):

@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from depotflow.layouts.feeds import ARRIVAL_FEED, RIDERSHIP_FEED, RUNTIME_FEED
 from depotflow.operators.days import DayGroups
 from depotflow.plans.feed_load import load_feed, load_lines
-from depotflow.schemas import RUNTIMES
+from depotflow.schemas import RUNTIMES, DatedSchema
 from depotflow.sinks.parquet import ParquetTable
 from depotflow.sinks.partitions import Period
 from tests.frames import frame, rows_of
@@ -107,6 +108,43 @@ def test_a_big_day_is_still_carried_by_many_tasks(spark, warehouse):
     assert len(table.read().inputFiles()) > 3
 
 
+def files_under(folder):
+    return sorted(Path(folder).rglob("*"))
+
+
+def test_a_journal_opens_only_the_entries_that_can_hold_the_wanted_days(spark, warehouse):
+    notes, journal = DatedSchema("notes", {"day": "date"}, day_column="day"), warehouse.journal("notes")
+    for entry, numbers in {"early": (1, 2), "around": (2, 9), "between": (5,), "late": (7, 8), "undated": (3,)}.items():
+        days = [date(2024, 3, number) for number in numbers]
+        journal.add(frame(spark, notes, list(zip(days))), entry, () if entry == "undated" else days)
+    found = journal.read_days(notes, [date(2024, 3, 7), date(2024, 3, 3)])
+    assert rows_of(found) == [(date(2024, 3, 3),), (date(2024, 3, 7),)]
+    assert {Path(file).parent.stem for file in found.inputFiles()} == {"around", "late", "undated"}
+
+
+def test_rejects_are_filed_by_their_days_and_a_clean_load_adds_no_entry(spark, warehouse):
+    lines, quarantine = lines_of(spark, RUNTIME_FEED, DAYS), warehouse.quarantine(RUNTIME_FEED.name)
+    for chosen in ("seq = 0", "seq = 1", "seq >= 1"):
+        warehouse.set_aside(RUNTIME_FEED.name, lines.where(chosen), day_column="report_date")
+    spans = sorted(entry.suffix for entry in Path(quarantine.path).iterdir())
+    assert spans == ["", ".from-2024-03-02-to-2024-03-02", ".from-2024-03-02-to-2024-03-03"]
+    before = files_under(quarantine.path)
+    load_lines(warehouse, RUNTIME_FEED, lines)
+    assert files_under(quarantine.path) == before and rows_of(quarantine.read(), "seq") == [(0,), (1,), (2,)]
+
+
+def test_a_repeated_append_finds_its_receipts_and_writes_nothing(spark, warehouse):
+    table, receipts, seen = warehouse.parquet_table(RUNTIMES), warehouse.journal("receipts"), []
+    batch = frame(spark, NUMBERED_RUNS, runs(0, [1], "new", 1) + runs(1, [1], "new", 2))
+
+    def append(rows):
+        table.append_strict(rows, ["line"], lambda repeats: seen.append(rows_of(repeats, "appended_before")), receipts)
+        return files_under(warehouse.root)
+
+    assert append(batch.where("line = 1")) != append(batch) == append(batch)
+    assert seen == [[], [(True,)], [(True,), (True,)]] and table.read().count() == 2
+
+
 def test_a_load_with_no_day_to_fetch_starts_no_job(spark, warehouse):
     load_lines(warehouse, RUNTIME_FEED, lines_of(spark, RUNTIME_FEED, DAYS))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "idle load")
