@@ -4,19 +4,37 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
 # HTML's elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OPAQUE = "iframe noembed noframes noscript script style svg template textarea title".split()
+_OPAQUE = "iframe noembed noframes noscript script style template textarea title".split()
+_EMBEDDED = frozenset("audio canvas datalist object svg video".split())
 _IMPLIED = frozenset("body head html link meta".split())
-_SIBLINGS = frozenset("a dd dt li option p td th tr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
+_TEXT_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary td th".split())
+_BLOCKS = _TEXT_BLOCKS | frozenset(
+    "address article aside br center colgroup details dialog div dl fieldset figure footer form header hgroup hr "
+    "main menu nav ol optgroup option search section select table tbody tfoot thead tr ul".split()
+)
+_KNOWN, _HOLDS_TEXT = INLINE | _BLOCKS, INLINE | _TEXT_BLOCKS
+
+# Elements whose end tag may be left out: the open ones that each closes, and the containers that shield them.
+_CLOSES = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "option": (("option",), ("select",)),
+    "tr": (("tr", "td", "th"), ("table",)),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr"), ("table",))),
+}
+_NEVER_EMPTY = frozenset({"a", "p", *_CLOSES})
 
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -57,23 +75,35 @@ def _naming(attributes: str) -> tuple[str, str, str] | None:
 def parse(page: str) -> tuple[list[Node], list[int]]:
     """The nodes, and the number of each token's node: a text's once, an element's where it starts and where it ends.
 
-    Comments, scripts, styles and hidden elements are left out. An end tag also closes the elements
-    left open inside it, and one without a start stands alone. This takes linear time.
+    Comments, scripts, styles, hidden elements and all within embedded media are left out. An end tag
+    also closes the elements left open inside it, and one without a start stands alone. An item, row
+    or cell closes the one before it. An unknown element is a ``span`` within text, and a block
+    elsewhere. This takes linear time.
     """
-    nodes, tokens, stack, depths, at = [Node("body", -1, -1)], [], [("body", 0)], Counter(), 0
+    nodes, tokens, with_words, at = [Node("body", -1, -1)], [], set(), 0
+    stack, depths = [("body", 0)], defaultdict(list, body=[0])
 
     def add(name: str, start: int, naming: tuple[str, str, str] | None = ("", "", ""), text: str = "") -> int | None:
         if naming is None or (parent := stack[-1][1]) is None:
             return None
+        if text and not text.isspace():
+            with_words.add(parent)
+        elif name and name not in _KNOWN and (parent in with_words or nodes[parent].name in _HOLDS_TEXT):
+            name = "span"
         tokens.append(len(nodes))
         nodes.append(Node(name, start, parent, naming, text))
         return tokens[-1]
 
+    def close_open(names: Iterable[str], shields: Iterable[str]) -> None:
+        for name in names:
+            if depths[name] and all(depths[shield][-1:] < depths[name][-1:] for shield in shields):
+                close(name)
+
     def close(name: str) -> None:
         closed = None
         while closed != name:
             closed, number = stack.pop()
-            depths[closed] -= 1
+            depths[closed].pop()
             if number:
                 tokens.append(number)
 
@@ -88,15 +118,18 @@ def parse(page: str) -> tuple[list[Node], list[int]]:
                 at = ending.end() if (ending := _OPAQUE_ENDS[name].search(page, at)) else len(page)
         elif closing and depths[name]:
             close(name)
-        elif closing or name in _VOID or (attributes.endswith("/") and name not in _SIBLINGS):
+        elif closing or name in _VOID or (attributes.endswith("/") and name not in _NEVER_EMPTY):
             add(name, start)
         else:
-            if depths["p"] and name not in INLINE:
+            if depths["p"] and name in _BLOCKS:
                 close("p")
-            if stack[-1][0] == name and name in _SIBLINGS:
+            if name in _CLOSES:
+                close_open(*_CLOSES[name])
+            elif stack[-1][0] == name == "a":
                 close(name)
-            stack.append((name, add(name, start, _naming(attributes if _TELLING.search(attributes) else ""))))
-            depths[name] += 1
+            naming = None if name in _EMBEDDED else _naming(attributes if _TELLING.search(attributes) else "")
+            depths[name].append(len(stack))
+            stack.append((name, add(name, start, naming)))
     if at < len(page):
         add("", at, text=html.unescape(page[at:]))
     close("body")

@@ -36,14 +36,17 @@ _PARTS = {
     "box": """<article {wrapper}>{story}</article> | <article {wrapper}>{story}</article>
         | <main {wrapper}>{story}</main>
         | <div {wrapper}>{story}</div> | <div {wrapper}>{story}</div> | <section {wrapper}>{story}</section>
-        | <article {plain}>[{headline}{body}]{replied}</article>""",
+        | <article {plain}>[{headline}{body}]{replied}</article> | {parted}""",
+    "parted": """<main {plain}>[{headline}<article {plain}>{body}</article>]</main>
+        | <div {plain}>[<div class="{state}"><div {wrapper}><h1>{6}</h1></div></div>
+            <div class="{state}"><div {wrapper}><p>{30}</p>{blocks}</div></div>]</div>""",
     "untitled": """<article {plain}>[{body}]</article> | <main>[{body}]</main>
         | <div {plain}>[{blocks}<p>{90}</p>]</div>
         | <div {plain}>[<p>{30}</p><p>{30}</p>]</div> | {site}<article>[{body}]</article>
         | <h1>{2}</h1><main>[{body}]</main>
         | <h1>{1}</h1><article>[<p>{text}</p>]</article> | <h1>{2}</h1><article>[<p>{5}</p>]</article>""",
     "story": """[{headline}{body}] | {edge}[{headline}{some}{body}]{trail} | [{headline}{body}]{trail}
-        | {edge}[{headline}{body}] | [{headline}{brief}]""",
+        | {edge}[{headline}{body}] | [{headline}{brief}] | {edge}[{headline}{blocks}]{links}""",
     "replied": """<section>{teasers}</section> | <section><article>{blocks}<p>{90}</p></article></section> | {teasers}
         | <div><article><p>{60}</p><p>{60}</p></article></div>""",
     "brief": "<p>{3}</p> | <p><b>{4}</b></p> | <div {plain}>{10}</div> | <p>{12}</p>",
@@ -66,18 +69,25 @@ _PARTS = {
     "subhead": "<h2 {anchor}>{3}</h2> | <h2>{3}</h2> | <h3>{3}</h3>",
     "blocks": """<p>{text}</p> | <p>{text}</p>{block} | <p>{text}</p>{blocks} | <p>{text}</p>{block}{blocks}
         | <p>{text}</p>{furniture}{blocks} | <p>{text}</p>{furniture}{some}<p>{2}</p>""",
+    "cited": """<ul><li><a>{5}</a></li></ul> | <ul><li><a>{5}</a></li><li><a>{5}</a></li></ul> | <p><a>{5}</a></p>
+        | <div {plain}><a>{5}</a></div>""",
     "block": """<p>{text}</p> | <p {plain}>{2}</p> | {subhead}<p>{text}</p> | <ul><li>{4}</li><li>{text}</li></ul>
         | <ol><li>{2}</li><li>{2}</li><li>{2}</li></ol> | <blockquote><p>{text}</p></blockquote> | <hr><p>{text}</p>
         | <figure {plain}><img><figcaption>{8}</figcaption></figure> | <div {plain}><p>{text}</p></div>
         | <table><tr><th>{1}</th><th>{1}</th></tr><tr><td>{2}</td><td>{1}</td></tr></table>
         | <pre><code>{4} <span class="comment">{8}</span></code></pre> | <pre><span class="comment">{12}</span></pre>
-        | <dl><dt>{1}</dt><dd>{9}</dd></dl> | <ul><li>{2}</li><li>{2}</li></ul>""",
+        | <dl><dt>{1}</dt><dd>{9}</dd></dl> | <ul><li>{2}</li><li>{2}</li></ul> | {cited}<p>{text}</p>""",
     "text": """{3} | {12} | {20} | {30} | {60} | {120} | {15} <a>{2}</a> {15} | {3} <a>{3}</a> {2} | <b>{20}</b>
         | <em>{2}</em> {25} <strong>{1}</strong> | {10} <span {plain}>{3}</span> {6} <a>{2}</a> | {20}<br>{4}""",
     "edge": " | | {links} | {furniture}",
     "trail": """ | {links} | {furniture} | {furniture}{trail} | {comments} | {subhead}{links}
         | <section>{teasers}</section>""",
-    "after": "{furniture} | {comments} | {teasers} | <div {plain}>{teasers}</div> | {loose} | <div>{remarks}</div>",
+    "after": """{furniture} | {comments} | {teasers} | <div {plain}>{teasers}</div> | {loose} | <div>{remarks}</div>
+        | <div {plain}>{subhead}{signed}{signed}</div> | <section {plain}>{subhead}{signed}{signed}</section>
+        | {subhead}<ul><li>{signature}<p>{25}</p></li><li>{signature}<p>{40}</p></li></ul>""",
+    "signed": "<div {plain}>{signature}<p>{25}</p></div> | <div>{signature}<p>{60}</p></div>{signed}",
+    "unsigned": "<p>{60}</p><p>{60}</p> | <p>{10}</p>{unsigned} | <p>{40}</p>{unsigned}",
+    "signature": "<span {plain}>{1}</span> | <b>{2}</b> | <div {plain}>{2}</div> | <cite>{1}</cite> | <a>{1}</a>",
     "side": """ | | (<aside {plain}>{filling}</aside>) | (<div {sidebar}>{filling}</div>) | <div {plain}>{links}</div>
         | (<div {sidebar}><h1>{1}</h1><p>{8}</p></div>) | (<div {sidebar}>{filling}{filling}</div>)""",
     "sidebar": 'class="sidebar" | id="sidebar" | class="widget-area" | role="complementary" | class="sideBar"',
@@ -99,7 +109,8 @@ _PARTS = {
     "remarks": "<div><p>{18}</p></div><div><p>{18}</p></div> | <div><b>{1}</b><p>{25}</p></div>{remarks}",
     "comments": """(<section id="{replies}">{subhead}{remarks}</section>) | (<div class="{replies}">{remarks}</div>)
         | (<div id="{replies}"><p>{40}</p><p>{40}</p></div>) | (<section class="{replies}">{subhead}{teasers}</section>)
-        | (<div>{reply heading}{remarks}</div>) | (<div>{reply heading}<p>{40}</p><p>{40}</p></div>)
+        | <div>({reply heading}{remarks})</div> | <div>({reply heading}<p>{40}</p><p>{40}</p>)</div>
+        | <div {plain}>({reply heading}{unsigned})</div> | <section>({reply heading}{unsigned})</section>
         | ({reply heading}<p>{20}</p><p>{20}</p>) | (<ol class="comment-list"><li class="comment">{20}</li></ol>)
         | (<article class="comment"><p>{20}</p></article><div class="comment"><p>{40}</p></div>)
         | <article><p>{40}</p><p>{40}</p></article><article><p>{15}</p></article>""",

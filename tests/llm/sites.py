@@ -48,6 +48,11 @@ TEMPLATES = {
     "shop": """<div class="strip">{line}</div><div class="hd">{menu}</div><div class="bd"><div class="rail">{menu}{menu}
         </div><div class="pane"><h1>{title}</h1><p>{a}</p><p>{b}</p><ul><li>{c}</li></ul><p>{d}</p></div>
         <div class="rail">{teasers}</div></div><div class="ft"><p>{remark}</p></div>""",
+    # In these two, one block of the story looks like furniture, and only its place says otherwise.
+    "press office": """<div class="bar">{menu}</div><div class="release"><h1>{title}</h1><p>{a}</p><p>{b}</p>
+        <ul><li><a href=report.pdf>{c}</a></li></ul><p>{d}</p></div><div class="base">{menu}</div>""",
+    "letter": """<header>{menu}</header><main><h1>{title}</h1><p>{a}</p><p>{b}</p>
+        <div class="centred"><a href=#>{c}</a></div><p>{d}</p></main><footer>{line}</footer>""",
 }
 
 

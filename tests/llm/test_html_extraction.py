@@ -58,6 +58,8 @@ LAYOUTS = {
         f"a wrapper called {name}": f'<div class="{name}"><nav>{MENU}</nav><article>{STORY}</article></div>'
         for name in ("page header-fixed", "sticky-footer-wrapper", "ad-free")
     },
+    "a headline before the article": f"<nav>{MENU}</nav><main><h1>Late</h1><article><p>{TOLD}</p></article></main>",
+    "signed remarks under any heading": f"<div>{STORY}</div><div><h3>Voices</h3>" + f"<div><b>Al</b>{REMARK}</div>" * 6,
     "an article that is open to comment": f'<article class="post comment-open">{STORY}</article>',
     "a lesser headline and a teaser": f"<div><h2>Late</h2><p>{TOLD}</p></div><article>{REMARK}</article>",
     **{
