@@ -57,11 +57,16 @@ def collect_days(days: DataFrame) -> list[date]:
     return sorted(row.day for row in days.select("day").collect())
 
 
-def bytes_per_day(keys: DataFrame, day_column: str) -> Counter[date]:
-    """For each day, no less than the bytes that its rows of ``keys``, which has no nested column, take in a join."""
+def join_bytes(keys: DataFrame) -> Column:
+    """No less than the bytes that a row of ``keys``, which has no nested column, takes in a join."""
     sizes = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in keys.dtypes if kind in ("string", "binary"))
-    size = F.expr(" + ".join([f"{16 * (len(keys.columns) + 1)}L", *sizes]))
-    return Counter(dict(keys.groupBy(calendar_day(keys, day_column).alias("day")).agg(F.sum(size)).dropna().collect()))
+    return F.expr(" + ".join([f"{16 * (len(keys.columns) + 1)}L", *sizes]))
+
+
+def bytes_per_day(keys: DataFrame, day_column: str) -> Counter[date]:
+    """For each day, the ``join_bytes`` of its rows of ``keys``."""
+    sizes = keys.groupBy(calendar_day(keys, day_column).alias("day")).agg(F.sum(join_bytes(keys)))
+    return Counter(dict(sizes.dropna().collect()))
 
 
 def shifted_days(days: Iterable[date], *offsets: int) -> set[date]:

@@ -73,9 +73,15 @@ class Backfill:
         self.table.upsert(with_write_order(good), WRITE_ORDER, keep_later=True)
         self.warehouse.set_aside(self.feed.name, rejected, day_column="report_date")
 
-        seen = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")]).distinct()
-        tally = seen.groupBy("report_date").agg(
-            F.lit(run_no).alias("run_no"), F.count("*").alias("lines_read"), F.count("reason").alias("lines_rejected")
+        # Each line sets one bit of a 64-bit word, so that copies count once without a group for every line.
+        seen = union_batches([good.select(*LINE_ID), rejected.select(*LINE_ID, "reason")])
+        words = seen.groupBy("report_date", "reason", F.shiftright("seq", 6)).agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, int(coalesce(seq, 0) & 63)))) AS lines")
+        )
+        tally = words.groupBy("report_date").agg(
+            F.lit(run_no).alias("run_no"),
+            F.sum("lines").alias("lines_read"),
+            F.sum(F.expr("IF(reason IS NULL, 0, lines)")).alias("lines_rejected"),
         )
         # Recorded after the rows, and as one file, so that the reports count as done together or not at all.
         self.progress.add(tally.repartition(1))

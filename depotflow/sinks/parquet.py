@@ -6,7 +6,8 @@ one small file, ``versions/<number>.json``, then says which write holds each par
 file exists, readers see the table as it was.
 
 Most rows of a rewritten partition do not change. They are *carried* over: filtered by a broadcast
-of the keys that do change, and written by the tasks that read them. Only the batch is shuffled.
+of the keys that do change, and written by the tasks that read them. Only the batch and the rows that
+it may replace are shuffled, once: the task that settles a key also writes it.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.errors import ConcurrentWriteError
 from depotflow.folder import Folder
-from depotflow.operators.days import DayGroups, bytes_per_day, days_between, loaded_dates, on_days
+from depotflow.operators.days import DayGroups, days_between, loaded_dates, on_days
 from depotflow.operators.joins import sieve
-from depotflow.operators.keyed import split_by_key, union_batches, upserted_rows
+from depotflow.operators.keyed import last_write_wins, split_by_key, union_batches
+from depotflow.operators.shares import DayCounts, share_out_days
 from depotflow.schemas import TableSpec
 from depotflow.sinks.partitions import Period, full_tasks, read_partitions, write_partitions
 from depotflow.sinks.table import KeyedTable
@@ -49,11 +51,12 @@ class _Version(NamedTuple):
 class _Stored(NamedTuple):
     """The rows of the partitions that a write touches."""
 
-    # Those with a key of the batch.
-    matched: DataFrame
-    # The others: still in the tasks that read them, or shuffled because the sieve took them for matches.
+    # Those with a key of the batch, and any that the sieve took for such.
+    suspects: DataFrame
+    # The others, still in the tasks that read them.
     carried: DataFrame
-    shuffled: DataFrame
+    # The suspects that a join shows to have no key of the batch after all.
+    cleared: DataFrame
 
 
 class ParquetTable(KeyedTable):
@@ -65,6 +68,8 @@ class ParquetTable(KeyedTable):
     A write broadcasts at most ``broadcast_bytes`` of keys, starting with the partitions that get the
     fewest. The keys of the other partitions go into a ``sieve`` of that size, which holds some thirty
     times as many, and only the stored rows that get through it meet those keys in a shuffle.
+
+    A task of an upsert gets about ``rows_per_task`` rows of the batch at most, and their stored rivals.
     """
 
     def __init__(
@@ -74,10 +79,12 @@ class ParquetTable(KeyedTable):
         path: str,
         period: Period = Period.DAY,
         broadcast_bytes: int = 64 << 20,
+        rows_per_task: int = 250_000,
     ):
         super().__init__(spark, spec)
         self.path = path
         self.broadcast_bytes = broadcast_bytes
+        self.rows_per_task = rows_per_task
         self._period = Period(period)
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -129,14 +136,23 @@ class ParquetTable(KeyedTable):
         self, batch: DataFrame, order: Sequence[str] = (), keep_later: bool = False
     ) -> Callable[[], None]:
         """Write the files of an ``upsert``. The table stays as it is until the returned function is called."""
-        version, winners = self._current(), self._winners(batch, order)
-        keys = self.conform(batch.select(*self.spec.keys))
-        sizes = bytes_per_day(keys, self.spec.day_column) if version.write_of_partition else {}
-        if version.write_of_partition and not sizes:
+        version, keys = self._current(), self.conform(batch.select(*self.spec.keys))
+        if keep_later and (unstored := set(order) - self.spec.columns.keys()):
+            raise ValueError(f"{self.spec.name} has no columns {sorted(unstored)}")
+        fresh, ranks = self._ranked(batch, order)
+        counts = DayCounts.of(keys, self.spec.day_column)
+        if version.write_of_partition and not counts.rows:
             return lambda: None
-        stored, touched = self._split(version, keys, self.spec.day_column, sizes), version.period.partitions(sizes)
-        changed = upserted_rows(stored.matched, winners, self.spec.keys, order if keep_later else ())
-        written = self._write(version, changed.unionByName(stored.shuffled), touched, stored.carried)
+
+        # A key with more repeats than one task should get is first settled by each of the tasks that read it.
+        if order and (crowded := [day for day, repeats in counts.repeats.items() if repeats > self.rows_per_task]):
+            is_crowded = on_days(self.spec.day_column, crowded).eqNullSafe(True)
+            fresh = fresh.where(~is_crowded).union(last_write_wins(fresh.where(is_crowded), self.spec.keys, ranks))
+
+        stored = self._split(version, keys, self.spec.day_column, counts.key_bytes)
+        precedence = [*ranks, "_is_new"] if keep_later else ["_is_new", *ranks]
+        changed = self._settle(stored.suspects, fresh, precedence, counts.rows)
+        written = self._write(version, changed, version.period.partitions(counts.rows), stored.carried)
         return partial(self._publish, written)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -153,7 +169,7 @@ class ParquetTable(KeyedTable):
         if touched := version.period.partitions(groups.days):
             stored = self._split(version, groups.pairs, "day", groups.sizes)
             fresh = groups.inside(self.conform(rows), day_column)
-            self._publish(self._write(version, union_batches([fresh, stored.shuffled]), touched, stored.carried))
+            self._publish(self._write(version, union_batches([fresh, stored.cleared]), touched, stored.carried))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
@@ -183,6 +199,27 @@ class ParquetTable(KeyedTable):
         rows = self._read(version, partitions)
         return rows.coalesce(max(full_tasks(rows), len(partitions) // _PARTITIONS_PER_TASK))
 
+    def _ranked(self, batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The batch in the table's types, and its ``order`` columns, renamed if they serve only to order it."""
+        extras = {name: f"_rank{place}" for place, name in enumerate(order) if name not in self.spec.columns}
+        typed = (f"CAST(`{name}` AS {kind})" for name, kind in self.conform(batch.drop(*extras)).dtypes)
+        renamed = (f"`{name}` AS {rank}" for name, rank in extras.items())
+        return batch.selectExpr(*typed, *renamed), [extras.get(name, name) for name in order]
+
+    def _settle(
+        self, stored: DataFrame, fresh: DataFrame, precedence: Sequence[str], counts: Mapping[date, int]
+    ) -> DataFrame:
+        """The last row of each key by ``precedence``, in the task that is to write it."""
+        keys = self.spec.keys
+        rivals = union_batches([stored, fresh.withColumn("_is_new", F.lit(True))])
+        rivals = share_out_days(rivals, keys, self.spec.day_column, counts, self.rows_per_task)
+        # A sort is fast where its first column decides. Without the last key, like rows stay together and compress.
+        rivals, group = rivals.withColumn("_lead", F.xxhash64(*keys[:-1], "_task")), ["_lead", "_task", *keys]
+        same_key = Window.partitionBy(*group).orderBy(*map(F.desc, precedence))
+        all_rows = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        unsupplied = {name: F.first(name, True).over(all_rows) for name in stored.columns if name not in fresh.columns}
+        return last_write_wins(rivals.withColumns(unsupplied), group, precedence).select(*stored.columns, "_task")
+
     def _split(self, version: _Version, keys: DataFrame, day_column: str, sizes: Mapping[date, int]) -> _Stored:
         """The stored rows of the partitions that ``keys`` touch, which have ``sizes`` bytes on each day."""
 
@@ -200,8 +237,8 @@ class ParquetTable(KeyedTable):
         if heavy:
             stored, wanted = with_keys(heavy)
             carried, suspects = sieve(stored, wanted, words=self.broadcast_bytes // 16 + 1)
-            shuffled, matched = split_by_key(suspects, wanted.distinct())
-            parts.append(_Stored(matched, carried, shuffled))
+            cleared, _ = split_by_key(suspects, wanted.distinct())
+            parts.append(_Stored(suspects, carried, cleared))
         joined = (union_batches(frames).select(*version.spec.columns) for frames in zip(*parts))
         return _Stored(*joined) if parts else _Stored(nothing, nothing, nothing)
 
@@ -222,7 +259,8 @@ class ParquetTable(KeyedTable):
         values = {name: f"`{name}`" for name in supplied}
         values |= {key: f"coalesce(`{key}`, raise_error('null key column {key}'))" for key in self.spec.keys}
         columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in base.spec.columns.items())
-        write_partitions(rows.selectExpr(*columns), self.spec.day_column, base.period, folder, carried)
+        typed = rows.selectExpr(*columns, *({"_task"} & set(supplied)))
+        write_partitions(typed, self.spec.day_column, base.period, folder, carried)
 
         written = {name: write_id for name in Folder(self.spark, folder).names() if name.startswith(base.period)}
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}

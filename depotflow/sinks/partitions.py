@@ -44,13 +44,16 @@ def write_partitions(
     """Add rows to the partitions under ``folder``.
 
     Every task writes a file for each partition that it has rows of. Months are few enough for that.
-    Days are rebalanced first, which splits a big day over many tasks and gives a small one to one.
+    Days are rebalanced first, which splits a big day over many tasks and gives a small one to one,
+    unless the rows have the ``_task`` of ``share_out_days``, which has done so already.
     ``carried`` rows come from files that are partitioned already, so the tasks that read them write them.
     """
     day = F.col(day_column).cast("date")
     partition = day if period is Period.DAY else month_start(day)
     placed = rows.withColumn(period.value, partition)
-    if period is Period.DAY:
+    if "_task" in rows.columns:
+        placed = placed.drop("_task")
+    elif period is Period.DAY:
         placed = placed.hint("rebalance", "day")
     if carried is not None:
         placed = placed.unionByName(carried.withColumn(period.value, partition))

@@ -160,6 +160,14 @@ def test_a_resumed_backfill_ends_like_an_unbroken_one(warehouse, run_lines):
     assert rows_of(resumed.account()) == [(FIRST, 2, 2, 0, 1), (SECOND, 1, 3, 1, 1), (THIRD, 1, 2, 1, 1)]
 
 
+def test_a_backfill_counts_each_line_once_whatever_its_number(spark, warehouse):
+    numbers = [-(2**63), -65, -1, 0, 1, 63, 64, 127, 2**40, 2**63 - 1]
+    lines = [(FIRST, seq, "CC1" if seq % 2 else None, None, datetime(2024, 3, 1, 6), None) for seq in numbers]
+    backfill = Backfill(warehouse, RUNTIME_FEED, frame(spark, RUNTIME_LINES, lines * 2))
+    backfill.run()
+    assert rows_of(backfill.account()) == [(FIRST, 1, 10, 4, 1)]
+
+
 def test_no_day_counts_as_loaded_until_its_rejects_are_in_the_quarantine(warehouse, run_lines, monkeypatch):
     def fail(*_arguments):
         raise OSError("no room for rejects")

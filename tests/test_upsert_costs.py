@@ -108,6 +108,39 @@ def test_a_big_day_is_still_carried_by_many_tasks(spark, warehouse):
     assert len(table.read().inputFiles()) > 3
 
 
+def rows_per_file(table):
+    return [count for _, count in table.read().groupBy("_metadata.file_path").count().collect()]
+
+
+@pytest.mark.parametrize("keep_later", [False, True])
+def test_an_upsert_shuffles_its_batch_and_the_rows_that_it_replaces_once(spark, warehouse, keep_later):
+    table, expected = filled_table(warehouse)
+    batch = runs(0, range(100), "new", 1) + runs(DAYS, range(500), "new", 1)
+    with shuffles_of_writes() as shuffled:
+        table.upsert(frame(spark, NUMBERED_RUNS, batch), ["line"], keep_later)
+    assert shuffled == [len(batch) + 100]
+    assert rows_of(table.read()) == sorted((expected | {(row[0], row[2]): row for row in batch}).values())
+
+
+@pytest.mark.parametrize("buses", [600, 3000])
+def test_a_bigger_day_takes_more_tasks_and_not_bigger_ones(spark, warehouse, buses):
+    table = ParquetTable(spark, NUMBERED_RUNS, warehouse.root, rows_per_task=300)
+    batch = runs(0, range(5), "new") + runs(1, range(buses), "new") + runs(2, range(5), "new")
+    table.upsert(frame(spark, NUMBERED_RUNS, batch), ["line"], keep_later=True)
+    sizes = rows_per_file(table)
+    assert len(sizes) == buses // 300 + 2 and max(sizes) < 360
+    assert rows_of(table.read()) == sorted(batch)
+
+
+def test_the_repeats_of_one_key_do_not_gather_in_one_task(spark, warehouse):
+    table = ParquetTable(spark, NUMBERED_RUNS, warehouse.root, rows_per_task=300)
+    repeats, others = [row for line in range(1000) for row in runs(0, [7], "new", line)], runs(1, range(5), "new")
+    with shuffles_of_writes() as shuffled:
+        table.upsert(frame(spark, NUMBERED_RUNS, repeats + others), ["line"])
+    assert sum(shuffled) < 20
+    assert rows_of(table.read()) == sorted([repeats[-1], *others])
+
+
 def files_under(folder):
     return sorted(Path(folder).rglob("*"))
 
