@@ -152,7 +152,8 @@ class ParquetTable(KeyedTable):
         stored = self._split(version, keys, self.spec.day_column, counts.key_bytes)
         precedence = [*ranks, "_is_new"] if keep_later else ["_is_new", *ranks]
         changed = self._settle(stored.suspects, fresh, precedence, counts.rows)
-        written = self._write(version, changed, version.period.partitions(counts.rows), stored.carried)
+        touched = version.period.partitions(counts.rows)
+        written = self._write(version, changed, touched, stored.carried, shared_out=True)
         return partial(self._publish, written)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -218,7 +219,7 @@ class ParquetTable(KeyedTable):
         same_key = Window.partitionBy(*group).orderBy(*map(F.desc, precedence))
         all_rows = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         unsupplied = {name: F.first(name, True).over(all_rows) for name in stored.columns if name not in fresh.columns}
-        return last_write_wins(rivals.withColumns(unsupplied), group, precedence).select(*stored.columns, "_task")
+        return last_write_wins(rivals.withColumns(unsupplied), group, precedence).select(*stored.columns)
 
     def _split(self, version: _Version, keys: DataFrame, day_column: str, sizes: Mapping[date, int]) -> _Stored:
         """The stored rows of the partitions that ``keys`` touch, which have ``sizes`` bytes on each day."""
@@ -232,6 +233,8 @@ class ParquetTable(KeyedTable):
         light, heavy = self._by_weight(version, sizes)
         if light:
             stored, wanted = with_keys(light)
+            # Spark would add this filter to only one of the two joins, which then could not share a broadcast.
+            wanted = wanted.where(" AND ".join(f"`{name}` IS NOT NULL" for name in wanted.columns))
             carried, matched = split_by_key(stored, F.broadcast(wanted))
             parts.append(_Stored(matched, carried, nothing))
         if heavy:
@@ -252,15 +255,19 @@ class ParquetTable(KeyedTable):
         return set(names[:fitting]), set(names[fitting:])
 
     def _write(
-        self, base: _Version, rows: DataFrame, replaced: Collection[str], carried: DataFrame | None = None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        replaced: Collection[str],
+        carried: DataFrame | None = None,
+        shared_out: bool = False,
     ) -> _Version:
         write_id, supplied = uuid.uuid4().hex, rows.columns
         folder = f"{self.path}/data/{write_id}"
         values = {name: f"`{name}`" for name in supplied}
         values |= {key: f"coalesce(`{key}`, raise_error('null key column {key}'))" for key in self.spec.keys}
         columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in base.spec.columns.items())
-        typed = rows.selectExpr(*columns, *({"_task"} & set(supplied)))
-        write_partitions(typed, self.spec.day_column, base.period, folder, carried)
+        write_partitions(rows.selectExpr(*columns), self.spec.day_column, base.period, folder, shared_out, carried)
 
         written = {name: write_id for name in Folder(self.spark, folder).names() if name.startswith(base.period)}
         kept = {name: write for name, write in base.write_of_partition.items() if name not in replaced}

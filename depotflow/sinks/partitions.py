@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from enum import StrEnum
 
@@ -14,6 +16,9 @@ from depotflow.folder import literal_path
 from depotflow.functions.dates import month_start
 from depotflow.schemas import Schema
 
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+_listing_lock = threading.Lock()
+
 
 class Period(StrEnum):
     """The time that one partition covers. It is also the least that an upsert rewrites."""
@@ -39,34 +44,60 @@ def partition_days(name: str) -> list[date]:
 
 
 def write_partitions(
-    rows: DataFrame, day_column: str, period: Period, folder: str, carried: DataFrame | None = None
+    rows: DataFrame,
+    day_column: str,
+    period: Period,
+    folder: str,
+    shared_out: bool = False,
+    carried: DataFrame | None = None,
 ) -> None:
     """Add rows to the partitions under ``folder``.
 
     Every task writes a file for each partition that it has rows of. Months are few enough for that.
     Days are rebalanced first, which splits a big day over many tasks and gives a small one to one,
-    unless the rows have the ``_task`` of ``share_out_days``, which has done so already.
+    unless the rows are ``shared_out`` in that way already.
     ``carried`` rows come from files that are partitioned already, so the tasks that read them write them.
     """
     day = F.col(day_column).cast("date")
     partition = day if period is Period.DAY else month_start(day)
     placed = rows.withColumn(period.value, partition)
-    if "_task" in rows.columns:
-        placed = placed.drop("_task")
-    elif period is Period.DAY:
+    if period is Period.DAY and not shared_out:
         placed = placed.hint("rebalance", "day")
     if carried is not None:
         placed = placed.unionByName(carried.withColumn(period.value, partition))
     placed.write.partitionBy(period.value).parquet(folder, mode="append")
 
 
-def full_tasks(scan: DataFrame) -> int:
+def full_tasks(scan: DataFrame, task_bytes: int | None = None) -> int:
     """How many tasks the files of a scan would fill. Spark itself makes at least one for each idle core."""
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size // scan.sparkSession._jconf.filesMaxPartitionBytes() + 1
+    return size // (task_bytes or scan.sparkSession._jconf.filesMaxPartitionBytes()) + 1
 
 
 def read_partitions(spark: SparkSession, schema: Schema, folders: Iterable[str]) -> DataFrame:
     """Read all that lies under the given folders, of which there may be none. No other folder is listed."""
     paths = sorted(map(literal_path, folders))
-    return spark.read.schema(schema.ddl).parquet(*paths, recursiveFileLookup=True) if paths else schema.no_rows(spark)
+    if not paths:
+        return schema.no_rows(spark)
+    with _listing_by_cores(spark, len(paths)):
+        return spark.read.schema(schema.ddl).parquet(*paths, recursiveFileLookup=True)
+
+
+@contextmanager
+def _listing_by_cores(spark: SparkSession, folders: int) -> Iterator[None]:
+    """List many folders with a task per core, unless the session says otherwise.
+
+    Spark would start a task per folder, which costs far more than the listing. No reader option changes that.
+    """
+    if folders <= int(spark.conf.get(f"{_LISTING}.threshold")):
+        yield
+        return
+    with _listing_lock:
+        setting = f"{_LISTING}.parallelism"
+        if is_default := spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if is_default:
+                spark.conf.unset(setting)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from depotflow.folder import Folder, literal_path
 from depotflow.functions.clock import DAY_S, add_seconds
+from depotflow.sinks.partitions import full_tasks
 from depotflow.sources import xlsx
 
 # The decoder travels with the job, so executors need not have this package installed.
@@ -38,6 +39,9 @@ STAMP = {"file_path": "string", "size_bytes": "bigint", "modified_at": "timestam
 # File names are hashed to this many slots, which bounds the list that ``only_files`` collects.
 _SLOTS = 1 << 18
 
+# Spark gives a task some thirty files however small they are. This many bytes take seconds to decode.
+_BYTES_PER_TASK = 4 << 20
+
 
 def storable_name(name: Column) -> Column:
     """A file name as it is, or escaped if Spark would hide it or a file system might refuse it."""
@@ -57,6 +61,7 @@ def scan_stamped_files(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
     """As ``scan_files``, with each file's ``STAMP`` and ``slot``. No file is opened unless its bytes are used."""
     scan = _binary_files(spark.read, path, glob)
     files = _named(scan.where(_directly_in(spark, path, "_metadata.file_path")), "_metadata.file_name")
+    files = files.coalesce(max(full_tasks(scan, _BYTES_PER_TASK), 2 * spark.sparkContext.defaultParallelism))
 
     # The scan passes over empty files, but an empty delivery must be reported. Its listing still has them.
     listed = _listing(scan).where(_directly_in(spark, path, "value")).selectExpr(

@@ -34,6 +34,12 @@ def shuffled_bytes(dataframe):
     return _total(dataframe, "dataSize")
 
 
+def broadcasts(dataframe):
+    plan = dataframe.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return sum(kind == "BroadcastExchangeExec" for kind, _ in _steps(plan))
+
+
 @contextmanager
 def shuffles_of_writes(measure=shuffled_rows):
     """A list that gets the ``measure`` of each Parquet write in the block."""

@@ -11,9 +11,10 @@ from depotflow.operators.days import DayGroups
 from depotflow.plans.feed_load import load_feed, load_lines
 from depotflow.schemas import RUNTIMES, DatedSchema
 from depotflow.sinks.parquet import ParquetTable
-from depotflow.sinks.partitions import Period
+from depotflow.sinks.partitions import Period, read_partitions
+from depotflow.sources.workbooks import scan_files
 from tests.frames import frame, rows_of
-from tests.shuffles import shuffles_of_writes
+from tests.shuffles import broadcasts, shuffles_of_writes
 
 DAYS, ROWS_PER_DAY = 3, 2000
 FIRST = datetime(2024, 3, 1, 6)
@@ -141,6 +142,47 @@ def test_the_repeats_of_one_key_do_not_gather_in_one_task(spark, warehouse):
     assert rows_of(table.read()) == sorted([repeats[-1], *others])
 
 
+def test_an_upsert_broadcasts_its_keys_once(spark, warehouse):
+    load_lines(warehouse, RUNTIME_FEED, lines_of(spark, RUNTIME_FEED, 60))
+    with shuffles_of_writes(broadcasts) as counts:
+        load_lines(warehouse, RUNTIME_FEED, lines_of(spark, RUNTIME_FEED, 6))
+    assert sum(counts) == 1
+
+
+@pytest.mark.parametrize("chosen", [None, "7"])
+def test_many_folders_are_listed_by_a_task_per_core_unless_the_session_says_otherwise(spark, tmp_path, chosen):
+    session, context, listing = spark.newSession(), spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery"
+    session.conf.set(f"{listing}.threshold", 32)
+    if chosen:
+        session.conf.set(f"{listing}.parallelism", chosen)
+    folders = [tmp_path / str(number) for number in range(50)]
+    for folder in folders:
+        folder.mkdir()
+    context.setLocalProperty("spark.jobGroup.id", f"listing {chosen}")
+    try:
+        read_partitions(session, RUNTIMES, folders)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(f"listing {chosen}")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == int(chosen or context.defaultParallelism)
+    assert session.conf.get(f"{listing}.parallelism", None) == chosen
+
+
+def test_small_workbooks_share_tasks_by_their_size_and_not_their_number(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.xlsx").write_bytes(bytes([number]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        files = scan_files(spark, str(tmp_path))
+        tasks = set(files.selectExpr("spark_partition_id()").collect())
+        assert len(tasks) == 2 * spark.sparkContext.defaultParallelism
+        assert rows_of(files) == sorted((f"{number}.xlsx", bytes([number])) for number in range(40))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def files_under(folder):
     return sorted(Path(folder).rglob("*"))
 
